@@ -19,7 +19,11 @@ def stage_timeline(events: DataFrame, deals: DataFrame) -> DataFrame:
     first_moves = events.groupBy("opportunity_id").agg(
         F.expr(f"min({departure}).old_stage AS left_stage"), F.lit(True).alias("has_moved")
     )
-    beginnings = deals.join(first_moves, "opportunity_id", "left").selectExpr(
+    # A deal that has moved, but never out of a named stage, says nothing about its beginning.
+    traceable = deals.join(first_moves, "opportunity_id", "left").where(
+        "has_moved IS NULL OR left_stage IS NOT NULL"
+    )
+    beginnings = traceable.selectExpr(
         "contact_id",
         "created_at AS observed_at",
         "false AS is_move",
