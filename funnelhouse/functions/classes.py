@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnLike, first_fit
+from funnelhouse.functions.columns import first_fit
 from funnelhouse.functions.rules import Rule, classify
 from funnelhouse.functions.text import is_filled
 
@@ -87,23 +87,23 @@ SYDNEY = Rule("Sydney", contains=("sydney", "wales"), equals=("nsw",))
 REGIONS = ("Melbourne", "Sydney", "Others", "Unidentified")
 
 
-def source_class(source: ColumnLike) -> Column:
+def source_class(source: str) -> Column:
     return classify(source, SOURCE_CLASSES, "other")
 
 
-def loss_class(reason: ColumnLike) -> Column:
+def loss_class(reason: str) -> Column:
     return classify(reason, LOSS_CLASSES, "other")
 
 
-def outcome(status: ColumnLike) -> Column:
+def outcome(status: str) -> Column:
     return classify(status, OUTCOMES, "pending")
 
 
-def funnel_step(stage_name: ColumnLike) -> Column:
+def funnel_step(stage_name: str) -> Column:
     return classify(stage_name, FUNNEL_STEPS, "other")
 
 
-def channel(last_message_type: ColumnLike, conversation_type: ColumnLike) -> Column:
+def channel(last_message_type: str, conversation_type: str) -> Column:
     """A thread's channel. A messaging app stays its channel after a later call or e-mail."""
     return F.coalesce(
         classify(last_message_type, MESSAGING_CHANNELS),
@@ -112,15 +112,14 @@ def channel(last_message_type: ColumnLike, conversation_type: ColumnLike) -> Col
     )
 
 
-def visa_bucket(visa_type: ColumnLike) -> Column:
+def visa_bucket(visa_type: str) -> Column:
     unmatched = F.when(F.isnull(visa_type), "Unspecified").otherwise("Other")
-    return classify(visa_type, VISA_BUCKETS, unmatched)
+    return F.coalesce(classify(visa_type, VISA_BUCKETS), unmatched)
 
 
-def region(city: ColumnLike) -> Column:
+def region(city: str) -> Column:
     """The region of a free-text city. Text that names both regions belongs to neither."""
-    lowered = F.lower(city)
-    melbourne, sydney = MELBOURNE.fits(lowered), SYDNEY.fits(lowered)
+    melbourne, sydney = F.expr(MELBOURNE.condition(city)), F.expr(SYDNEY.condition(city))
     return first_fit(
         [
             (~is_filled(city), "Unidentified"),

@@ -19,6 +19,13 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def sql_literal(value: str | int | None) -> str:
+    """A value as it is written in Spark SQL."""
+    if isinstance(value, str):
+        return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
+    return "NULL" if value is None else str(value)
+
+
 def named(**columns: ColumnLike) -> list[Column]:
     """The columns under the names of their keywords, for `select` and `agg`."""
     return [as_column(column).alias(name) for name, column in columns.items()]

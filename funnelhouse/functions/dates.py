@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnLike, as_column
-from funnelhouse.functions.text import filled_or, trimmed
+from funnelhouse.functions.text import trimmed
 
 UTC = timezone.utc
 
@@ -17,11 +17,10 @@ LOCAL = timezone(timedelta(hours=10))
 
 GRAINS = ("day", "week", "saturday_week", "tier", "month", "quarter", "year")
 
-# Groups: date, hours and minutes, seconds, offset.
-_ISO_TIME = (
-    r"^(\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-)
+_ISO_TIME = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+
+# How to complete ISO text that lacks the time of day, the seconds or the offset.
+_ISO_DEFAULTS = {r"^.{10}$": "$0T00:00", r"^.{16}(?!:)": "$0:00", r"^.{19}[.\d]*$": "$0Z"}
 
 # Epoch seconds of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
@@ -82,15 +81,11 @@ def parse_time(text: ColumnLike) -> Column:
     millis = text.try_cast("bigint")
     epoch = F.timestamp_millis(F.when(millis < (_LAST_SECOND + 1) * 1000, millis))
 
-    day, minutes, seconds, offset = (F.regexp_extract(text, _ISO_TIME, n) for n in range(1, 5))
-    spelled_out = F.concat(
-        day,
-        F.lit("T"),
-        filled_or(minutes, "00:00"),
-        filled_or(seconds, ":00"),
-        filled_or(offset, "Z"),
-    )
-    return F.when(text.rlike(r"^\d+\z"), epoch).when(day != "", spelled_out.try_cast("timestamp"))
+    # A cast would take a missing offset from the session, so everything left out is spelled out.
+    iso = F.regexp_substr(text, F.lit(_ISO_TIME))
+    for shortened, in_full in _ISO_DEFAULTS.items():
+        iso = F.regexp_replace(iso, shortened, in_full)
+    return F.when(text.rlike(r"^\d+\z"), epoch).otherwise(iso.try_cast("timestamp"))
 
 
 def parse_iso_date(text: ColumnLike) -> Column:

@@ -34,8 +34,8 @@ def phone_key(phone: ColumnLike) -> Column:
     return F.when(F.length(digits) >= 8, digits)
 
 
-def phone_country(phone: ColumnLike) -> Column:
-    return classify(F.translate(phone, " -", ""), PHONE_COUNTRIES, "Other")
+def phone_country(phone: str) -> Column:
+    return classify(f"translate({phone}, ' -', '')", PHONE_COUNTRIES, "Other")
 
 
 def is_auto_responder(contact_name: ColumnLike) -> Column:

@@ -14,9 +14,9 @@ def or_zero(number: ColumnLike) -> Column:
     return F.zeroifnull(number)
 
 
-def parse_figure(text: ColumnLike, data_type: str = "bigint") -> Column:
+def parse_figure(column: str, data_type: str = "bigint") -> Column:
     """A figure sent as text; 0 if it is missing or unreadable."""
-    return or_zero(as_column(text).try_cast(data_type)).cast(data_type)
+    return F.expr(f"coalesce(try_cast({column} AS {data_type}), CAST(0 AS {data_type}))")
 
 
 def money(amount: ColumnLike) -> Column:

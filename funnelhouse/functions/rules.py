@@ -1,4 +1,8 @@
-"""Ordered keyword rules that sort free text into classes."""
+"""Ordered keyword rules that sort free text into classes.
+
+A rule table becomes one SQL expression. Built from Column calls it would take hundreds of trips
+to the JVM, which every report would pay for before it starts.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +12,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnLike, any_of, first_fit
+from funnelhouse.functions.columns import sql_literal
+
+Label = str | int
 
 
 @dataclass(frozen=True)
 class Rule:
     """Gives `label` to text that contains, equals or starts with a lower-case keyword."""
 
-    label: str | int
+    label: Label
     contains: tuple[str, ...] = ()
     equals: tuple[str, ...] = ()
     starts: tuple[str, ...] = ()
 
-    def fits(self, lowered: Column) -> Column:
-        return any_of(
-            [lowered.contains(word) for word in self.contains]
-            + [lowered == word for word in self.equals]
-            + [lowered.startswith(word) for word in self.starts]
+    def condition(self, text: str) -> str:
+        """SQL that tests the column or SQL expression `text`, in any case."""
+        return " OR ".join(
+            [f"contains(lower({text}), {sql_literal(word)})" for word in self.contains]
+            + [f"lower({text}) = {sql_literal(word)}" for word in self.equals]
+            + [f"startswith(lower({text}), {sql_literal(word)})" for word in self.starts]
         )
 
 
-def classify(text: ColumnLike, rules: Iterable[Rule], default: object = None) -> Column:
-    """The label of the first rule that fits the text in any case, else `default`."""
-    lowered = F.lower(text)
-    return first_fit([(rule.fits(lowered), rule.label) for rule in rules], default)
+def classify(text: str, rules: Iterable[Rule], default: Label | None = None) -> Column:
+    """The label of the first rule that fits the column or SQL expression `text`, else `default`."""
+    cases = " ".join(f"WHEN {r.condition(text)} THEN {sql_literal(r.label)}" for r in rules)
+    return F.expr(f"CASE {cases} ELSE {sql_literal(default)} END")

@@ -50,10 +50,7 @@ def refresh_daily_kpis(wh: Warehouse, store: Store, period: Period) -> None:
 
 
 def refresh_daily_crm(store: Store, period: Period) -> None:
-    """Move the daily CRM figures by what changed: a replaced record leaves its old day.
-
-    `period` must stay the same from one refresh to the next.
-    """
+    """Move the daily CRM figures by what changed: a replaced record leaves its old day."""
     figures = {
         tables.CONTACTS: rollup.contact_figures,
         tables.APPOINTMENTS: rollup.appointment_figures,
@@ -68,7 +65,8 @@ def refresh_daily_crm(store: Store, period: Period) -> None:
         moves = (of(changed, F.col("sign")) for of, changed in zip(figures.values(), changes))
         return rollup.sum_by_day(period, target.read(), *moves)
 
-    _catch_up(target, sources, rebuild, update)
+    settings = (period.since.toordinal(), period.until.toordinal())
+    _catch_up(target, sources, settings, rebuild, update)
 
 
 def refresh_timeline(store: Store) -> None:
@@ -91,7 +89,8 @@ def refresh_timeline(store: Store) -> None:
         # A contact with no days left keeps an empty row, which withdraws the stored ones.
         return stale.join(days, "contact_id", "left")
 
-    _catch_up(store.table(tables.TIMELINE), [events, deals], rebuild, update)
+    settings = (catalog.stage_checksum(),)
+    _catch_up(store.table(tables.TIMELINE), [events, deals], settings, rebuild, update)
 
 
 def _touched_contacts(changed_events: DataFrame, changed_deals: DataFrame, deals: Table) -> DataFrame:
@@ -109,16 +108,20 @@ def _ids_ever_with(table: Table, values: DataFrame) -> DataFrame:
 def _catch_up(
     target: Table,
     sources: Sequence[Table],
+    settings: tuple[int, ...],
     rebuild: Callable[[], DataFrame],
     update: Callable[..., DataFrame],
 ) -> None:
-    """Upsert `update(changes of each source)`, or `rebuild()` if the changes are not known."""
-    versions, reflected = tuple(source.version for source in sources), target.built_from
-    if reflected == versions:
+    """Upsert `update(changes of each source)` if they are few and known, else `rebuild()`.
+
+    `settings` stand for all else that the target depends on. If they differ, it is rebuilt too.
+    """
+    wanted, reflected = (*(source.version for source in sources), *settings), target.built_from
+    if reflected == wanted:
         return
     changes = [source.changes_since(version) for source, version in zip(sources, reflected)]
-    if changes and all(changed is not None for changed in changes):
-        target.upsert(update(*changes), built_from=versions)
+    if reflected[len(sources) :] == settings and all(rows is not None for rows in changes):
+        target.upsert(update(*changes), built_from=wanted)
         target.compact()
     else:
-        target.replace(rebuild(), built_from=versions)
+        target.replace(rebuild(), built_from=wanted)

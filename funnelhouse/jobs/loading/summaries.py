@@ -28,39 +28,41 @@ def table_versions(store: Store, specs: Iterable[TableSpec]) -> dict[str, int]:
 
 
 def merge_counts(store: Store, feed_names: Sequence[str], before: Mapping[str, int]) -> DataFrame:
-    """Per feed, the records inserted, replaced and kept since the table versions `before`."""
-    records = (
-        _record_versions(store, feed_names, before)
-        .groupBy("feed", "record_id")
-        .agg(F.expr("max(IF(is_new, NULL, seq)) AS old_seq"), F.expr("max(seq) AS new_seq"))
+    """Per feed, the records inserted, replaced and kept since the table versions `before`.
+
+    Only the records written since are compared; all others are merely counted.
+    """
+    keys = ["feed", "record_id"]
+    stored = stack(
+        *(
+            _records(feed, spec, store.table(spec).as_of(before[spec.name]).read())
+            for feed in feed_names
+            for spec in RECORD_TABLES[feed]
+        )
     )
-    fates = records.selectExpr(
-        "feed",
-        "old_seq IS NOT NULL AS rows_before",
-        "old_seq IS NULL AS inserted",
-        "new_seq > old_seq AS replaced",
-        "new_seq = old_seq AS kept",
-        "true AS rows_after",
+    batch = loaded_records(store, feed_names, before).withColumnRenamed("seq", "new_seq")
+    totals = add_up(
+        ["feed"],
+        one_row(store.spark).select(each_label(feed_names).alias("feed")),
+        stored.selectExpr("feed", "true AS rows_before"),
+        batch.selectExpr("feed", "true AS offered"),
+        stored.join(batch, keys).selectExpr("feed", "true AS known", "new_seq > seq AS replaced"),
+    )
+    return totals.selectExpr(
+        *("feed", "rows_before", "offered - known AS inserted", "replaced"),
+        *("rows_before - replaced AS kept", "rows_before + offered - known AS rows_after"),
     )
-    return add_up(["feed"], one_row(store.spark).select(each_label(feed_names).alias("feed")), fates)
 
 
 def loaded_records(store: Store, feed_names: Sequence[str], before: Mapping[str, int]) -> DataFrame:
     """`feed`, `record_id` and `seq` of what was written since the table versions `before`."""
-    return _record_versions(store, feed_names, before).where("is_new").drop("is_new")
+    parts = []
+    for feed in feed_names:
+        for spec in RECORD_TABLES[feed]:
+            written = store.table(spec).history().where(F.col("written_in") > before[spec.name])
+            parts.append(_records(feed, spec, spec.without_withdrawals(written)))
+    return stack(*parts)
 
 
-def _record_versions(
-    store: Store, feed_names: Sequence[str], before: Mapping[str, int]
-) -> DataFrame:
-    parts = [
-        spec.without_withdrawals(store.table(spec).history()).selectExpr(
-            f"'{feed}' AS feed",
-            f"{spec.key[0]} AS record_id",
-            "seq",
-            f"written_in > {before[spec.name]} AS is_new",
-        )
-        for feed in feed_names
-        for spec in RECORD_TABLES[feed]
-    ]
-    return stack(*parts)
+def _records(feed: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"'{feed}' AS feed", f"{spec.key[0]} AS record_id", "seq")

@@ -2,98 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import named
+from funnelhouse.functions.columns import each_fit, named
 from funnelhouse.functions.stages import has_known_stage
 from funnelhouse.model.bridge import match_ad_leads
+from funnelhouse.model.catalog import Catalog
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.totals import add_up, each_label, one_row, stack
+from funnelhouse.operators.totals import each_label, one_row, stack
 from funnelhouse.periods import Period
 from funnelhouse.sources import feeds
 from funnelhouse.sources.feeds import Feeds
 
+BRIDGE = "ad_lead_bridge"
+
 
 def audit(landing: Feeds, wh: Warehouse, history: Period) -> DataFrame:
-    """Per table and rule, the rows `checked` and the `violations`, and when a feed was last pulled."""
-    findings = stack(
-        _id_checks(landing),
-        _contact_checks(wh),
-        _row_checks(feeds.OPPORTUNITIES, wh.deals, stage_unknown=~has_known_stage()),
-        _calendar_check(wh),
-        _row_checks(
+    """Per table and rule, the rows `checked`, the `violations` and the feed's `last_pulled`."""
+    return stack(
+        _key_checks(landing, wh),
+        _sum_checks(
             "daily_kpi_rollup",
             wh.daily_kpis(history),
             lead_identity=F.expr("total_leads != paid_leads + organic_leads"),
             negative_value=F.least("ad_spend", "value_added", "won_value") < 0,
         ),
-        _row_checks(
+        _sum_checks(
             "load_ad_windows",
             wh.ad_windows,
             lead_identity=F.expr("total_leads != form_leads + pixel_leads + pixel_custom"),
         ),
     )
-    last_pulled = F.max("last_pulled").over(Window.partitionBy("table_name"))
-    return findings.select(
-        "table_name", "rule", "checked", "violations", last_pulled.alias("last_pulled")
-    )
 
 
-def _row_checks(table_name: str, rows: DataFrame, **violated: Column) -> DataFrame:
+def _sum_checks(table_name: str, rows: DataFrame, **violated: Column) -> DataFrame:
     counts = {rule: F.count_if(condition) for rule, condition in violated.items()}
     totals = rows.agg(*named(table_name=F.lit(table_name), checked=F.count("*"), **counts))
     return totals.unpivot(["table_name", "checked"], list(violated), "rule", "violations")
 
 
-def _id_checks(landing: Feeds) -> DataFrame:
-    """Over all landed rows of each CRM feed: those without an id, and those that repeat one."""
-    rows = [
-        landing.read(feed).select(
-            "pulled_at", *named(table_name=F.lit(feed), id=feeds.record_id(feed), landed=F.lit(1))
+def _key_checks(landing: Feeds, wh: Warehouse) -> DataFrame:
+    """All id and link rules from one pass over each feed: rows to records, contacts and totals."""
+    records = (
+        stack(*(_landed_rows(landing, wh.catalog, feed) for feed in feeds.CRM))
+        .groupBy("id", "table_name")
+        .agg(
+            F.expr("count(*) AS landed"),
+            F.expr("max(pulled_at) AS last_pulled"),
+            F.expr("max_by((contact_id, is_unlisted), seq) AS current"),
+        )
+        .selectExpr(
+            *("table_name", "current.contact_id", "last_pulled", "landed"),
+            "IF(id IS NULL, landed, 0) AS without_id",
+            "int(id IS NOT NULL) AS records",
+            "int(id IS NOT NULL AND current.is_unlisted) AS unlisted",
         )
-        for feed in feeds.CRM
-    ]
-    every_feed = one_row(landing.spark).select(each_label(feeds.CRM).alias("table_name"))
-    totals = named(
-        checked=F.count("landed"),
-        last_pulled=F.max("pulled_at"),
-        id_missing=F.count("landed") - F.count("id"),
-        id_repeated=F.count("id") - F.count_distinct("id"),
     )
-    return (
-        stack(*rows, every_feed)
-        .groupBy("table_name")
+    links = match_ad_leads(wh.ad_leads, wh.contacts).where("contact_id IS NOT NULL")
+    totals = [F.expr("max(last_pulled) AS last_pulled")] + [
+        F.expr(f"coalesce(sum({count}), 0) AS {count}")
+        for count in ("landed", "without_id", "records", "unlisted")
+    ]
+    tables = (
+        stack(records, links.selectExpr(f"'{BRIDGE}' AS table_name", "contact_id", "1 AS records"))
+        .groupBy("table_name", "contact_id")
         .agg(*totals)
-        .unpivot(["table_name", "checked", "last_pulled"], None, "rule", "violations")
+        .join(wh.contact_ids.withColumn("is_known", F.lit(True)), "contact_id", "left")
+        .unionByName(
+            one_row(wh.spark).select(each_label([*feeds.CRM, BRIDGE]).alias("table_name")),
+            allowMissingColumns=True,
+        )
+        .groupBy("table_name")
+        .agg(*totals, F.expr("coalesce(sum(IF(is_known, 0, records)), 0) AS strangers"))
     )
+    return tables.withColumn("finding", _findings()).select("table_name", "finding.*", "last_pulled")
 
 
-def _contact_checks(wh: Warehouse) -> DataFrame:
-    """Records whose contact is not known. They are counted per contact before the look-up."""
-    linked = {
-        feeds.OPPORTUNITIES: wh.opportunities,
-        feeds.CONVERSATIONS: wh.conversations,
-        feeds.MESSAGES: wh.messages,
-        feeds.APPOINTMENTS: wh.appointments,
-        feeds.PAYMENTS: wh.payments,
-        feeds.SUBMISSIONS: wh.submissions,
-        "ad_lead_bridge": match_ad_leads(wh.ad_leads, wh.contacts).where("contact_id IS NOT NULL"),
-    }
-    uses = stack(
-        *(rows.selectExpr(f"'{name}' AS table_name", "contact_id") for name, rows in linked.items())
-    )
-    counts = (
-        uses.groupBy("table_name", "contact_id")
-        .count()
-        .join(wh.contact_ids.withColumn("known", F.lit(True)), "contact_id", "left")
-        .selectExpr("table_name", "count AS checked", "IF(known, 0, count) AS violations")
+def _landed_rows(landing: Feeds, catalog: Catalog, feed: str) -> DataFrame:
+    """A feed's rows with their ids, and `is_unlisted` if the catalog lacks a stage or calendar."""
+    rows, is_unlisted = landing.read(feed), F.lit(False)
+    if feed == feeds.OPPORTUNITIES:
+        rows, is_unlisted = catalog.with_stage(rows), ~has_known_stage()
+    elif feed == feeds.APPOINTMENTS:
+        calendars = catalog.of_kind("calendar").selectExpr("id AS calendar_id", "true AS listed")
+        rows = rows.join(catalog.small(calendars), "calendar_id", "left")
+        is_unlisted = F.isnull("listed")
+    columns = named(
+        table_name=F.lit(feed),
+        id=feeds.record_id(feed),
+        contact_id="id" if feed == feeds.CONTACTS else "contact_id",
+        is_unlisted=is_unlisted,
     )
-    every_table = one_row(wh.spark).select(each_label(linked).alias("table_name"))
-    return add_up(["table_name"], counts, every_table).withColumn("rule", F.lit("contact_unknown"))
+    return rows.select(*columns, "seq", "pulled_at")
 
 
-def _calendar_check(wh: Warehouse) -> DataFrame:
-    calendars = wh.catalog.of_kind("calendar").selectExpr("id AS calendar_id", "true AS listed")
-    appointments = wh.appointments.join(wh.catalog.small(calendars), "calendar_id", "left")
-    return _row_checks(feeds.APPOINTMENTS, appointments, calendar_unknown=F.isnull("listed"))
+def _findings() -> Column:
+    """Generator: one row for each rule that applies to the table."""
+
+    def finding(rule: str, checked: str, violations: str) -> Column:
+        return F.expr(f"struct('{rule}' AS rule, {checked} AS checked, {violations} AS violations)")
+
+    table = F.col("table_name")
+    return each_fit(
+        [
+            (table != BRIDGE, finding("id_missing", "landed", "without_id")),
+            (table != BRIDGE, finding("id_repeated", "landed", "landed - without_id - records")),
+            (table != feeds.CONTACTS, finding("contact_unknown", "records", "strangers")),
+            (table == feeds.OPPORTUNITIES, finding("stage_unknown", "records", "unlisted")),
+            (table == feeds.APPOINTMENTS, finding("calendar_unknown", "records", "unlisted")),
+        ]
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import named
+from funnelhouse.functions.columns import named, sql_literal
 from funnelhouse.functions.dates import parse_iso_date
 from funnelhouse.functions.numbers import from_minor_units, or_zero, parse_figure
 from funnelhouse.functions.text import filled_or, or_else
@@ -63,7 +63,7 @@ def window_delivery(raw: DataFrame) -> DataFrame:
             pixel_custom=_sum_of("actions", PIXEL_CUSTOM),
             messenger_leads=_sum_of("actions", MESSENGER_LEAD),
             call_leads=_sum_of("actions", CALL_LEAD),
-            video_3s=_last_count(VIDEO_VIEW),
+            video_3s=F.expr(_last_count(sql_literal(VIDEO_VIEW))),
             video_thruplay=_sum_of("video_thruplay"),
             video_p50=_sum_of("video_p50"),
             video_p95=_sum_of("video_p95"),
@@ -137,35 +137,26 @@ def _delivery_columns() -> list[Column | str]:
 
 def _sum_of(actions: str, *types: str) -> Column:
     """The total of an action list, or of its entries of the given types, repeats included."""
-    entries = F.filter(actions, lambda a: a.action_type.isin(*types)) if types else actions
-    zero = F.lit(0).cast("bigint")
-    return or_zero(F.aggregate(entries, zero, lambda total, a: total + parse_figure(a.value)))
+    value = "try_cast(action.value AS bigint)"
+    if types:
+        value = f"IF(action.action_type IN ({', '.join(map(sql_literal, types))}), {value}, 0)"
+    return F.expr(f"nvl(aggregate({actions}, 0L, (total, action) -> total + nvl({value}, 0)), 0)")
 
 
-def _last_count(action_type: Column | str) -> Column:
-    of_type = F.filter("actions", lambda action: action.action_type == action_type)
-    return parse_figure(F.try_element_at(of_type, F.lit(-1))["value"])
+def _last_count(action_type: str) -> str:
+    """SQL for the value of the last action whose type is the SQL expression `action_type`."""
+    last = f"try_element_at(filter(actions, action -> action.action_type = {action_type}), -1)"
+    return f"nvl(try_cast({last}.value AS bigint), 0)"
 
 
 def _result() -> Column:
-    """The event that the network shows as the row's result, or null if no event qualifies.
+    """The `event` that the network shows as the row's result and its `count`, or null.
 
     Form leads come first, then pixel leads, then the most frequent off-site conversion.
     """
-
-    def candidate(event: Column, position: Column) -> Column:
-        return F.struct(
-            *named(
-                is_form=event == FORM_LEAD,
-                is_pixel=event == PIXEL_LEAD,
-                count=_last_count(event),
-                listed_first=-position,
-                event=event,
-            )
-        )
-
-    events = F.filter(
-        F.array_distinct("actions.action_type"),
-        lambda event: (event == FORM_LEAD) | event.startswith(OFFSITE_PREFIX),
-    )
-    return F.array_max(F.filter(F.transform(events, candidate), lambda c: c["count"] > 0))
+    events = f"""filter(array_distinct(actions.action_type),
+        event -> event = '{FORM_LEAD}' OR startswith(event, '{OFFSITE_PREFIX}'))"""
+    candidates = f"""transform({events}, (event, position) -> struct(
+        event = '{FORM_LEAD}' AS is_form, event = '{PIXEL_LEAD}' AS is_pixel,
+        {_last_count("event")} AS count, -position AS listed_first, event AS event))"""
+    return F.expr(f"array_max(filter({candidates}, candidate -> candidate.count > 0))")

@@ -28,7 +28,7 @@ def match_ad_leads(ad_leads: DataFrame, contacts: DataFrame) -> DataFrame:
     matches = salted_join(tries, owners, "key", spread_by="lead_id", how="left")
 
     method = F.when(F.isnotnull("contact_id"), F.col("key.method"))
-    best = first_per_key(matches, ["lead_id"], F.asc_nulls_last(method))
+    best = first_per_key(matches, ["lead_id"], "contact_id IS NULL", "key.method != 'email'")
     return best.select(
         "lead_id",
         "contact_id",

@@ -160,10 +160,15 @@ class Catalog:
         )
 
     def field_keys(self) -> Column:
-        """A map from custom field id to key, for look-ups inside a row's list of fields."""
-        entry = F.struct("id", first_filled("field_key", "name"))
+        """A map from custom field id to lower-case key, for look-ups inside a row's list."""
+        entry = F.struct("id", F.lower(first_filled("field_key", "name")))
         return self.of_kind("field").agg(F.map_from_entries(F.collect_list(entry))).scalar()
 
+    def stage_checksum(self) -> int:
+        """A number that changes whenever the stages of any pipeline do."""
+        checksums = self.of_kind("pipeline").selectExpr("bit_xor(xxhash64(id, to_json(stages)))")
+        return abs(checksums.first()[0] or 0)
+
     def small(self, rows: DataFrame) -> DataFrame:
         """Mark rows drawn from the catalog for broadcast, provided that the catalog is small."""
         return F.broadcast(rows) if self._fits_broadcast else rows

@@ -16,11 +16,7 @@ from funnelhouse.operators.latest import current_records
 # A custom field belongs to the first of these topics that its key mentions.
 FIELD_TOPICS = ("utm_source", "utm_medium", "utm_campaign", "visa")
 
-_FILLED_FIELDS = """filter(
-    transform(custom_fields, entry -> struct(
-        lower(coalesce(field_keys[entry.id], entry.id)) AS key,
-        coalesce(entry.value, entry.field_value) AS value)),
-    field -> field.value != '')"""
+_FIELD_KEY = "coalesce(field_keys[field.id], lower(field.id))"
 
 _FOLLOW_UP_LEVEL = """array_max(transform(
     regexp_extract_all(lower(array_join(tags, ' ')), 'follow-up-([0-9]+)'),
@@ -31,7 +27,6 @@ def contacts(raw: DataFrame, catalog: Catalog) -> DataFrame:
     """Current contacts, with their first and last marketing touch and their custom fields."""
     unpacked = raw.withColumn("field_keys", catalog.field_keys()).selectExpr(
         "*",
-        f"{_FILLED_FIELDS} AS fields",
         "try_element_at(attributions, 1) AS first",
         "try_element_at(attributions, -1) AS latest",
     )
@@ -80,5 +75,7 @@ def _touch_value(*fields: str) -> Column:
 def _custom_value(topic: str) -> Column:
     """The last value among the custom fields on `topic`."""
     claimed = FIELD_TOPICS[: FIELD_TOPICS.index(topic)] if topic in FIELD_TOPICS else ()
-    on_topic = " AND NOT ".join(f"contains(field.key, '{word}')" for word in (topic, *claimed))
-    return F.expr(f"try_element_at(filter(fields, field -> {on_topic}), -1).value")
+    on_topic = " AND NOT ".join(f"contains({_FIELD_KEY}, '{word}')" for word in (topic, *claimed))
+    value = "coalesce(field.value, field.field_value)"
+    keep_last = f"(kept, field) -> IF({value} != '' AND {on_topic}, {value}, kept)"
+    return F.expr(f"aggregate(custom_fields, string(NULL), {keep_last})")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import local_day
+from funnelhouse.operators.totals import stack
 
 
 def stage_timeline(events: DataFrame, deals: DataFrame) -> DataFrame:
@@ -15,7 +16,9 @@ def stage_timeline(events: DataFrame, deals: DataFrame) -> DataFrame:
     and from the stage in which each deal began. That is the one its first move left, or its
     present one if it never moved. On equal times a move beats a deal, then the greater id wins.
     """
-    departure = "IF(changed_at IS NULL OR old_stage IS NULL, NULL, (changed_at, event_id, old_stage))"
+    # Both uses of the events carry all their columns, so that Spark serves them from one pass.
+    whole_event = "(changed_at, event_id, old_stage, new_stage, contact_id)"
+    departure = f"IF(changed_at IS NULL OR old_stage IS NULL, NULL, {whole_event})"
     first_moves = events.groupBy("opportunity_id").agg(
         F.expr(f"min({departure}).old_stage AS left_stage"), F.lit(True).alias("has_moved")
     )
@@ -36,11 +39,12 @@ def stage_timeline(events: DataFrame, deals: DataFrame) -> DataFrame:
         "true AS is_move",
         "event_id AS id",
         "new_stage AS stage",
+        "old_stage",
     )
-    last_known = "max(IF(stage IS NULL, NULL, (observed_at, is_move, id, stage))).stage AS stage"
+    sighting = "IF(stage IS NULL, NULL, (observed_at, is_move, id, stage, old_stage))"
     return (
-        beginnings.unionByName(moves)
+        stack(beginnings, moves)
         .where("contact_id IS NOT NULL AND observed_at IS NOT NULL")
         .groupBy("contact_id", local_day("observed_at").alias("obs_date"))
-        .agg(F.expr(last_known))
+        .agg(F.expr(f"max({sighting}).stage AS stage"))
     )

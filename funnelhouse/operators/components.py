@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.skew import hot_keys, salted_join
+from funnelhouse.operators import skew
 from funnelhouse.session import cut_lineage
 
 
@@ -26,17 +26,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = cut_lineage(links.where("node != neighbour").select(both_ways))
 
-    moves: list[DataFrame] = []
-    while not moves or not edges.isEmpty():
-        hubs = hot_keys(edges, "node")
-        moves.append(cut_lineage(_choose_targets(edges, hubs, seed=len(moves))))
-        edges = cut_lineage(_contract(edges, moves[-1], hubs))
+    moves: list[tuple[DataFrame, bool]] = []
+    while (edge_count := edges.count()) or not moves:
+        # Only a graph too large for one task can have nodes that are.
+        is_large = edge_count > skew.ROWS_PER_SALT
+        hubs = cut_lineage(skew.hot_keys(edges, "node")) if is_large else None
+        targets = cut_lineage(_choose_targets(edges, hubs, seed=len(moves)))
+        edges = cut_lineage(_contract(edges, targets, hubs))
+        moves.append((targets, is_large))
 
     settled = cut_lineage(_follow(moves))
     components = settled.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return salted_join(settled, components, "target", spread_by="node").drop("target")
+    return skew.salted_join(settled, components, "target", spread_by="node").drop("target")
+
+
+def _look_up(edges: DataFrame, per_node: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    if hubs is None:
+        return edges.join(per_node, "node")
+    return skew.salted_join(edges, per_node, "node", spread_by="neighbour", hot=hubs)
 
 
 def _choose_targets(edges: DataFrame, hubs: DataFrame, seed: int) -> DataFrame:
@@ -48,23 +57,26 @@ def _choose_targets(edges: DataFrame, hubs: DataFrame, seed: int) -> DataFrame:
     near = edges.groupBy("node").agg(
         F.min(F.least(priority("node"), priority("neighbour"))).alias("best")
     )
-    offers = salted_join(edges, near, "node", spread_by="neighbour", hot=hubs)
+    offers = _look_up(edges, near, hubs)
     return offers.groupBy(F.col("neighbour").alias("node")).agg(F.min("best")["id"].alias("target"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame, hubs: DataFrame) -> DataFrame:
     """The edges between different targets. Each step moves one end and turns the edge around."""
     for _ in range(2):
-        moved = salted_join(edges, targets, "node", spread_by="neighbour", hot=hubs)
+        moved = _look_up(edges, targets, hubs)
         edges = moved.selectExpr("neighbour AS node", "target AS neighbour").distinct()
     return edges.where("node != neighbour")
 
 
-def _follow(moves: list[DataFrame]) -> DataFrame:
+def _follow(moves: list[tuple[DataFrame, bool]]) -> DataFrame:
     """Where each original node ends up, working back from the last and smallest pass."""
-    *earlier, settled = moves
-    for move in reversed(earlier):
+    *earlier, (settled, _) = moves
+    for targets, is_large in reversed(earlier):
         onward = settled.selectExpr("node AS target", "target AS destination")
-        joined = salted_join(move, onward, "target", spread_by="node", how="left")
+        if is_large:
+            joined = skew.salted_join(targets, onward, "target", spread_by="node", how="left")
+        else:
+            joined = targets.join(onward, "target", "left")
         settled = joined.selectExpr("node", "coalesce(destination, target) AS target")
     return settled

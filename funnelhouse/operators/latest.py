@@ -8,28 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from funnelhouse.functions.columns import ColumnLike
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The first row of each key under the SQL sort terms `order`, which should leave no ties."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
-    """The first row of each key under `order`, which should end in a unique column."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], *by: ColumnLike) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], *by: str) -> DataFrame:
     """The row of each key with the greatest `by` columns; nulls are chosen last."""
-    return first_per_key(rows, keys, *map(F.desc_nulls_last, by))
+    return first_per_key(rows, keys, *(f"{column} DESC NULLS LAST" for column in by))
 
 
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], *by: ColumnLike) -> DataFrame:
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], *by: str) -> DataFrame:
     """The row of each key with the smallest `by` columns; nulls are chosen last."""
-    return first_per_key(rows, keys, *map(F.asc_nulls_last, by))
+    return first_per_key(rows, keys, *(f"{column} ASC NULLS LAST" for column in by))
 
 
 def current_records(versions: DataFrame, id_column: str) -> DataFrame:
     """The last landed version of each record. Rows without an id are no records."""
-    return latest_per_key(versions.where(F.isnotnull(id_column)), [id_column], "seq")
+    return latest_per_key(versions.where(f"{id_column} IS NOT NULL"), [id_column], "seq")

@@ -20,9 +20,8 @@ def campaign_accounts(wh: Warehouse) -> DataFrame:
     """One labelled account per campaign key: where it last ran, else where it was last listed."""
     sightings = stack(delivered_campaigns(wh), _keyed(wh.ad_campaigns, "list"))
     labelled = wh.catalog.with_account_label(sightings).where("account_label IS NOT NULL")
-    best = first_per_key(
-        labelled, ["campaign_key"], F.col("origin") != "delivery", F.desc("seq"), F.asc("account_id")
-    )
+    order = ("origin != 'delivery'", "seq DESC", "account_id")
+    best = first_per_key(labelled, ["campaign_key"], *order)
     return best.select("campaign_key", "origin", "account_id", "account_label")
 
 

@@ -21,7 +21,7 @@ from funnelhouse.periods import Period
 from funnelhouse.plans.ads.accounts import campaign_accounts
 from funnelhouse.plans.leads.attribution import attributed_leads, is_fresh_lead, is_paid_lead
 from funnelhouse.plans.per_contact import attach, newest_deal, per_contact, recent_leads
-from funnelhouse.plans.revenue.conversions import converted_contacts
+from funnelhouse.plans.revenue.conversions import has_converted
 
 DEAL_STATUSES = ("open", "won", "lost", "abandoned")
 
@@ -50,8 +50,8 @@ def campaign_performance(wh: Warehouse, period: Period, exchange_rate: Decimal)
         *("spend", "impressions", "link_clicks"),
         *named(campaign_key=campaign_key("campaign_name"), ad_rows=F.lit(True)),
     )
-    paid = attributed_leads(wh, period.alone()).where(is_paid_lead() & is_fresh_lead())
-    leads = attach(paid, converted_contacts(wh, period)).select(
+    cohort = attributed_leads(wh, period.alone(), converted=has_converted(period))
+    leads = cohort.where(is_paid_lead() & is_fresh_lead()).select(
         *("booked", "showed", "converted"),
         *named(
             campaign_key=campaign_key("campaign"),

@@ -64,10 +64,7 @@ def later_lead_activity(wh: Warehouse, period: Period) -> DataFrame:
     }
     end = midnight(period.until + DAY, LOCAL)
     kinds = F.concat_ws(", ", *(F.when(F.col(time) >= end, k) for k, time in last_times.items()))
-    leads = attach(
-        attributed_leads(wh, period.alone()).where(is_fresh_lead()),
-        per_contact(wh.opportunities, deal_updated_at=F.max("updated_at")),
-    )
-    return leads.select(
+    leads = attributed_leads(wh, period.alone(), deal_updated_at=F.max("updated_at"))
+    return leads.where(is_fresh_lead() & (kinds != "")).select(
         "contact_id", "email", "lead_date", "lead_source", kinds.alias("later_activity")
-    ).where("later_activity != ''")
+    )

@@ -70,7 +70,7 @@ def stated_source(event_source: ColumnLike) -> Column:
     return F.when(source == V.DIRECT_TRAFFIC, V.DIRECT).otherwise(source)
 
 
-def attributed_leads(wh: Warehouse, periods: Periods) -> DataFrame:
+def attributed_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
     """The cohorts with all signals and a `lead_source`: hard evidence first, hints after."""
     lead = Evidence()
     from_listing = is_listing_campaign("campaign")
@@ -87,7 +87,7 @@ def attributed_leads(wh: Warehouse, periods: Periods) -> DataFrame:
         (lead.classed_website, V.ORGANIC_SEARCH),
         (lead.is_returning, V.RETURNING_CLIENT),
     ]
-    leads = with_activity_signals(wh, cohorts(wh, periods))
+    leads = with_activity_signals(wh, cohorts(wh, periods), **over_deals)
     return leads.withColumn("lead_source", first_fit(ladder, V.UNKNOWN))
 
 
@@ -109,9 +109,9 @@ def source_group(source: str = "lead_source") -> Column:
     return first_fit([(name == key, group) for key, group in SOURCE_GROUPS.items()], V.OTHERS)
 
 
-def traced_leads(wh: Warehouse, periods: Periods) -> DataFrame:
+def traced_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
     """Attributed leads with `is_headline`, and for paid ones `campaign_key` and `account_label`."""
-    keyed = attributed_leads(wh, periods).withColumn(
+    keyed = attributed_leads(wh, periods, **over_deals).withColumn(
         "campaign_key", F.when(is_paid_lead(), campaign_key("campaign"))
     )
     accounts = campaign_accounts(wh).select("campaign_key", "account_label")
@@ -121,9 +121,9 @@ def traced_leads(wh: Warehouse, periods: Periods) -> DataFrame:
     return traced.withColumn("is_headline", is_fresh_lead() & is_traceable)
 
 
-def counted_leads(wh: Warehouse, periods: Periods) -> DataFrame:
+def counted_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
     """The headline leads of each period, with all their signals."""
-    return traced_leads(wh, periods).where("is_headline")
+    return traced_leads(wh, periods, **over_deals).where("is_headline")
 
 
 def lead_attribution(wh: Warehouse, period: Period) -> DataFrame:

@@ -83,7 +83,11 @@ LEGACY_CLIENT = "Legacy CRM"
 
 
 def detailed_leads(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
-    """The columns of `lead_detail` for each period `tag`."""
+    """The columns of `lead_detail` for each period `tag`.
+
+    Count by `refined_source` rather than filter on it. A filter gets a second copy of the ladder,
+    and the generated code then grows too large for the JVM to compile.
+    """
     leads = with_activity_signals(wh, cohorts(wh, periods, ("appointment_status", "title")))
     tagged_campaign = first_filled(
         "form_campaign", decoded("url_campaign", CAMPAIGN_ESCAPES), campaign_of("stored_source")
@@ -141,19 +145,19 @@ def lead_detail(wh: Warehouse, period: Period, today: date) -> DataFrame:
 
 def lead_drilldown(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
     """Fresh leads by detailed source; social ones also by platform, paid ones by campaign."""
-    source = F.col("refined_source")
+    source, is_fresh = F.col("refined_source"), is_fresh_lead("refined_source")
 
     def under(dimension: str, label: Column | str) -> Column:
         return F.struct(*named(dimension=F.lit(dimension), label=label))
 
     segments = each_fit(
         [
-            (F.lit(True), under("source", source)),
-            (source == V.SOCIAL_MEDIA, under("social_platform", "social_platform")),
-            (source == V.PAID_SOCIAL, under("campaign", or_else("campaign", V.NONE))),
+            (is_fresh, under("source", source)),
+            (is_fresh & (source == V.SOCIAL_MEDIA), under("social_platform", "social_platform")),
+            (is_fresh & (source == V.PAID_SOCIAL), under("campaign", or_else("campaign", V.NONE))),
         ]
     )
-    leads = detailed_leads(wh, periods, today).where(is_fresh_lead("refined_source"))
+    leads = detailed_leads(wh, periods, today)
     counts = leads.withColumn("segment", segments).selectExpr(
         *("tag", "segment.*", "true AS leads", "n_opps AS opportunities"),
         *("appt_booked AS booked", "appt_showed AS showed", "appt_upcoming AS upcoming"),
@@ -189,8 +193,9 @@ def lead_outcomes(wh: Warehouse, period: Period, today: date) -> DataFrame:
         "no_opportunity": ~flag(has_status("open", "lost", "abandoned", "won")),
         "booked": F.col("appt_booked"),
     }
-    leads = lead_detail(wh, period, today).where(is_real_lead("refined_source"))
-    totals = add_up([], leads.select(*named(size=F.lit(True), **outcomes)))
+    is_real = is_real_lead("refined_source")
+    flags = named(size=is_real, **{name: is_real & fits for name, fits in outcomes.items()})
+    totals = add_up([], lead_detail(wh, period, today).select(*flags))
     return totals.unpivot("size", list(outcomes), "outcome", "leads").select(
         "outcome", "leads", or_zero(ratio("leads", "size")).alias("share")
     )

@@ -26,8 +26,8 @@ from funnelhouse.plans.leads.attribution import (
     traced_leads,
 )
 from funnelhouse.plans.leads.cohort import is_upcoming
-from funnelhouse.plans.per_contact import attach, of_known_contacts
-from funnelhouse.plans.revenue.conversions import conversions, converted_contacts
+from funnelhouse.plans.per_contact import of_known_contacts
+from funnelhouse.plans.revenue.conversions import conversions, has_converted
 from funnelhouse.plans.revenue.payments import net_payments
 
 EXECUTIVE_METRICS = {
@@ -64,7 +64,7 @@ USUAL_THRESHOLDS = ChangeThresholds()
 
 def source_scorecard(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """Headline leads per source group and in total, and how many booked, showed, won or lost."""
-    leads = attach(counted_leads(wh, period.alone()), converted_contacts(wh, period))
+    leads = counted_leads(wh, period.alone(), converted=has_converted(period))
     counts = named(
         source_group=and_total(source_group(), V.TOTAL),
         leads=F.lit(True),

@@ -69,8 +69,11 @@ def intake_signals(
     )
 
 
-def with_activity_signals(wh: Warehouse, contacts: DataFrame) -> DataFrame:
-    """Add the contact's channel, the state of its sales deal, its deal counts and `has_paid`."""
+def with_activity_signals(wh: Warehouse, contacts: DataFrame, **over_deals: Column) -> DataFrame:
+    """Add the contact's channel, the state of its sales deal, its deal counts and `has_paid`.
+
+    `over_deals` names further aggregates over the contact's deals, taken in the same pass.
+    """
     handles_query = in_pipeline(QUERY_HANDLING)
     deal = F.struct("updated_at", "opportunity_id", *DEAL_STATE)
     deals = per_contact(
@@ -79,6 +82,7 @@ def with_activity_signals(wh: Warehouse, contacts: DataFrame) -> DataFrame:
         n_opps=F.count("*"),
         first_deal_at=F.min("created_at"),
         is_query_only=F.bool_and(handles_query),
+        **over_deals,
     )
     payers = per_contact(wh.succeeded_payments, has_paid=F.lit(True))
     return attach(contacts, best_conversation(wh), deals, payers).withColumns(

@@ -46,7 +46,7 @@ def attach(rows: DataFrame, *facts: DataFrame) -> DataFrame:
     return rows
 
 
-def _latest(rows: DataFrame, by: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+def _latest(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     latest = latest_per_key(with_contact(rows), ["contact_id"], *by)
     return latest.selectExpr("contact_id", *columns)
 
@@ -73,8 +73,9 @@ def active_deal(deals: DataFrame, *columns: str) -> DataFrame:
 def best_conversation(wh: Warehouse, preferred: Sequence[str] = SOCIAL_CHANNELS) -> DataFrame:
     """`channel` and `last_message_type` of a thread on a preferred channel, else of the latest."""
     preference = F.array_position(F.lit(list(reversed(preferred))), F.col("channel"))
-    by = (preference, "last_message_at", "conversation_id")
-    return _latest(wh.conversations, by, ("channel", "last_message_type"))
+    threads = wh.conversations.withColumn("preference", preference)
+    by = ("preference", "last_message_at", "conversation_id")
+    return _latest(threads, by, ("channel", "last_message_type"))
 
 
 def submission_history(wh: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
 from funnelhouse.functions.classes import MELBOURNE, SYDNEY, region
-from funnelhouse.functions.columns import first_fit, named
+from funnelhouse.functions.columns import ever, first_fit, named
 from funnelhouse.functions.dates import local_day, utc_day
 from funnelhouse.functions.stages import (
     at_stage,
@@ -31,45 +31,46 @@ from funnelhouse.plans.per_contact import (
 
 NO_OWNER = "(unassigned)"
 
+ENROLLING_STAGES = (V.COE_RECEIVED, V.INITIAL_RECEIVED)
+APPLYING_STAGES = (V.APPLICATION_SUBMITTED, V.ACKNOWLEDGMENT_SENT)
 
-def conversion_events(wh: Warehouse) -> DataFrame:
-    """Converted deals, with `conv_type` and the local `changed_date` on which they converted.
 
-    Any later edit moves `updated_at`, so it dates a conversion only if nothing better does.
-    """
-    enrolling = (V.COE_RECEIVED, V.INITIAL_RECEIVED)
-    applying = (V.APPLICATION_SUBMITTED, V.ACKNOWLEDGMENT_SENT)
-    won = has_status("won")
-    conv_type = first_fit(
+def _conversion_type() -> Column:
+    """'COE' or 'POC' for a converted deal, else null."""
+    won = has_status("won") & has_known_stage()
+    return first_fit(
         [
-            (in_pipeline(V.EDUCATION, V.ADMISSION) & (at_stage(*enrolling) | won), "COE"),
-            (in_pipeline(V.VISA_SERVICE) & (at_stage(*applying) | won), "POC"),
+            (in_pipeline(V.EDUCATION, V.ADMISSION) & (at_stage(*ENROLLING_STAGES) | won), "COE"),
+            (in_pipeline(V.VISA_SERVICE) & (at_stage(*APPLYING_STAGES) | won), "POC"),
         ]
     )
+
+
+def _conversion_day() -> Column:
+    """Any later edit moves `updated_at`, so it dates a conversion only if nothing better does."""
     changed_at = F.coalesce(
-        F.when(at_stage(*enrolling, *applying), F.col("last_stage_change_at")),
-        F.when(won, F.col("last_status_change_at")),
+        F.when(at_stage(*ENROLLING_STAGES, *APPLYING_STAGES), F.col("last_stage_change_at")),
+        F.when(has_status("won"), F.col("last_status_change_at")),
         "updated_at",
     )
-    deals = with_contact(wh.deals).withColumns(
-        {"conv_type": conv_type, "changed_date": local_day(changed_at)}
-    )
-    return deals.where(has_known_stage() & F.isnotnull("conv_type"))
+    return local_day(changed_at)
+
+
+def has_converted(period: Period) -> Column:
+    """Aggregate over deals: whether any of them converted in the period."""
+    return ever(_conversion_type().isNotNull() & period.has_day(_conversion_day()))
 
 
 def conversions(wh: Warehouse, periods: Periods) -> DataFrame:
-    """Per period, known contact and type, the last conversion inside that period."""
-    inside = tag_periods(conversion_events(wh), "changed_date", periods)
+    """Per period, known contact and `conv_type`, the last conversion inside that period."""
+    deals = with_contact(wh.deals).withColumns(
+        {"conv_type": _conversion_type(), "changed_date": _conversion_day()}
+    )
+    inside = tag_periods(deals.where("conv_type IS NOT NULL"), "changed_date", periods)
     keys = ["contact_id", "tag", "conv_type"]
     return of_known_contacts(wh, latest_per_key(inside, keys, "changed_date", "opportunity_id"))
 
 
-def converted_contacts(wh: Warehouse, period: Period) -> DataFrame:
-    """The contacts with any conversion in the period, marked `converted`."""
-    inside = conversion_events(wh).where(period.has_day("changed_date"))
-    return per_contact(inside, converted=F.lit(True))
-
-
 def contact_conversions(wh: Warehouse, period: Period) -> DataFrame:
     """The period's conversions, one per contact and type."""
     return conversions(wh, period.alone()).select(

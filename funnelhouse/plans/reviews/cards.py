@@ -84,8 +84,8 @@ def performance_extremes(wh: Warehouse, period: Period, exchange_rate: Decimal)
         _contests(campaigns, _finding("cheapest_campaign", min_support=2, lowest=True)),
     )
     # Scaled to whole numbers first, equal quotients are equal doubles and tie properly.
-    standing = ratio(F.expr("IF(lowest, total, -total) * 10000"), "support")
-    winners = first_per_key(candidates, ["finding"], standing, F.desc("support"), F.asc("subject"))
+    standing = "double(IF(lowest, total, -total) * 10000) / support"
+    winners = first_per_key(candidates, ["finding"], standing, "support DESC", "subject")
     return winners.select("finding", "subject", ratio("total", "support").alias("measure"), "support")
 
 

@@ -92,8 +92,9 @@ def web_daily_trend(wh: Warehouse, period: Period) -> DataFrame:
 
 def traffic_by_region(wh: Warehouse, period: Period) -> DataFrame:
     """Daily sessions by the region of the visitor's city."""
-    rows = _rows(wh, period, _is_report("sessions")).select(
-        region(F.nullif("city", F.lit(NONE))).alias("region"),
+    visits = _rows(wh, period, _is_report("sessions"))
+    rows = visits.withColumn("city", F.nullif("city", F.lit(NONE))).select(
+        region("city").alias("region"),
         *("report_date", "sessions", _engaged_sessions().alias("engaged_sessions")),
         *("active_users", "key_events"),
     )

@@ -42,7 +42,7 @@ def export(rows: DataFrame, path: str, file_format: str) -> DataFrame:
 
 def hold_same_rows(copies: Sequence[DataFrame]) -> bool:
     """Whether the frames agree in row count and checksum. One scan each; no rows are shuffled."""
-    checksum = F.xxhash64(F.to_json(F.struct("*"), _ISO_TIMES)).cast("decimal(20,0)")
+    checksum = F.xxhash64("*").cast("decimal(20,0)")
     parts = [
         rows.select(F.lit(True).alias(f"rows_{n}"), checksum.alias(f"checksum_{n}"))
         for n, rows in enumerate(copies)

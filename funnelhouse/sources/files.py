@@ -18,6 +18,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     """Whether the frame is read from files that together are no larger than `max_bytes`."""
     paths, total = rows.inputFiles(), 0

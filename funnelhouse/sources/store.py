@@ -10,6 +10,8 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -28,6 +30,13 @@ from funnelhouse.sources import files
 # Compacting sooner rewrites the table more often; compacting later makes reads merge more.
 MAX_DELTAS = 8
 
+# Deltas up to this share of the base are handled apart from it. For larger ones, singling out
+# their keys costs more than going over the whole table.
+SMALL_SHARE = 0.1
+
+# Up to this size on disk, the keys of small deltas are broadcast and the base is not shuffled.
+MAX_BROADCAST_BYTES = 32 << 20
+
 _SEGMENT_NAME = re.compile(r"(\d+)-(base|delta)((?:\.\d+)*)-[0-9a-f]+")
 
 
@@ -68,6 +77,11 @@ class Table:
     spark: SparkSession
     folder: str
     spec: TableSpec
+    last_version: float = math.inf
+
+    def as_of(self, version: int) -> Table:
+        """The table as it was after that many writes, for reading."""
+        return dataclasses.replace(self, last_version=version)
 
     @property
     def version(self) -> int:
@@ -82,10 +96,12 @@ class Table:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of `keys`, in which case no others are merged."""
         segments = self._segments()
-        rows = self._scan(segments)
+        rows, deltas = self._scan(segments), segments[:-1]
         if keys is not None:
             rows = rows.join(keys, list(self.spec.key), "left_semi")
-        if len(segments) > 1:
+        if deltas and keys is None and self._bytes(deltas) <= self._broadcast_limit(segments[-1]):
+            rows = self._newest_where_touched(rows, self._scan(deltas))
+        elif deltas:
             rows = self._newest(rows)
         return self.spec.without_withdrawals(rows).drop("written_in")
 
@@ -100,13 +116,16 @@ class Table:
     def changes_since(self, version: int) -> DataFrame | None:
         """The rows that left (`sign` -1) and entered (+1) the table after `version`.
 
-        None if the table has been replaced or compacted since, which loses that distinction.
+        None if whatever depends on the table is better rebuilt: when the table has been replaced
+        or compacted since, or a large share of it has been written.
         """
-        segments = self._segments()
-        if segments and segments[-1].version > version:
+        segments, key = self._segments(), list(self.spec.key)
+        later = [segment for segment in segments if segment.version > version]
+        if later and self._bytes(later) > SMALL_SHARE * self._bytes(segments[-1:]):
             return None
-        key = list(self.spec.key)
-        written = self._scan([segment for segment in segments if segment.version > version])
+        if any(segment.is_base for segment in later):
+            return None
+        written = self._scan(later)
         rows = (
             self._scan(segments)
             .join(written.select(*key), key, "left_semi")
@@ -163,6 +182,8 @@ class Table:
         """The finished segments back to the last base, newest first."""
         live = []
         for segment in self._listed():
+            if segment.version > self.last_version:
+                continue
             if files.exists(self.spark, f"{segment.path}/_SUCCESS"):
                 live.append(segment)
                 if segment.is_base:
@@ -182,6 +203,19 @@ class Table:
         placed = rows.withColumn("_place", self._place(*self.spec.key))
         return placed.where("_place = 1").drop("_place")
 
+    def _newest_where_touched(self, rows: DataFrame, deltas: DataFrame) -> DataFrame:
+        """Like `_newest`, but rows whose key is in no delta go straight through."""
+        key = F.struct(*self.spec.key)
+        touched, is_touched = F.broadcast(deltas.select(key.alias("_key"))), key == F.col("_key")
+        merged = self._newest(rows.join(touched, is_touched, "left_semi"))
+        return rows.join(touched, is_touched, "left_anti").unionByName(merged)
+
+    def _bytes(self, segments: Sequence[Segment]) -> int:
+        return sum(files.size(self.spark, segment.path) for segment in segments)
+
+    def _broadcast_limit(self, base: Segment) -> float:
+        return min(SMALL_SHARE * self._bytes([base]), MAX_BROADCAST_BYTES)
+
     def _place(self, *group: str) -> Column:
         age = ["seq", "written_in"] if "seq" in self.spec.schema.names else ["written_in"]
         return F.rank().over(Window.partitionBy(*group).orderBy(*map(F.desc, age)))

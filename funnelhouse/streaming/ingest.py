@@ -8,13 +8,13 @@ replays, overlapping pulls and the order of arrival cannot change the outcome.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelhouse.jobs.loading.scopes import Scope
+from funnelhouse.jobs.loading.scopes import NO_LOOKBACK, Lookback
 from funnelhouse.model.tables import FeedTable
 from funnelhouse.model.warehouse import StoredWarehouse
 from funnelhouse.operators.totals import stack
@@ -31,7 +31,7 @@ class Ingest:
 
     store: Store
     specs: Sequence[FeedTable]
-    scope: Scope = field(default_factory=Scope)
+    lookback: Lookback = NO_LOOKBACK
     after_batch: Sequence[Callable[[Store], None]] = ()
 
     @property
@@ -46,7 +46,8 @@ class Ingest:
         All feeds run as one query, so each derived table has a single writer. Starting again with
         the same `checkpoint_dir` resumes at the first unfinished batch.
         """
-        rows = stack(*(streams[feed].select(F.struct("*").alias(feed)) for feed in self.feeds))
+        accepted = {feed: self.lookback.select(feed, streams[feed]) for feed in self.feeds}
+        rows = stack(*(raw.select(F.struct("*").alias(feed)) for feed, raw in accepted.items()))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(lambda batch, _: self._apply(batch))
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
@@ -63,8 +64,7 @@ class Ingest:
 
     def _upsert(self, spec: FeedTable, batch: DataFrame) -> None:
         raw = batch.where(F.isnotnull(spec.feed)).select(f"{spec.feed}.*")
-        accepted = self.scope.select(spec.feed, raw)
         table = self.store.table(spec)
         # Compacting first leaves this batch as a delta, for the derived tables to pick up.
         table.compact()
-        table.upsert(spec.build(accepted, lambda: StoredWarehouse(self.store).catalog))
+        table.upsert(spec.build(raw, lambda: StoredWarehouse(self.store).catalog))
