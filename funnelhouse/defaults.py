@@ -18,6 +18,7 @@ PREVIOUS_MONTH = Period.month_of(REPORT_MONTH.since - DAY)
 # The CRM holds records from before the feeds were first pulled.
 CRM_HISTORY = Period(date(2024, 1, 1), TODAY)
 FIRST_PULL = date(2025, 10, 1)
+CLOSED_MONTHS = Period(FIRST_PULL, REPORT_MONTH.until)
 
 # Whole Monday weeks for the business review, Saturday weeks for the capacity report.
 REVIEW_WEEKS = Period(date(2026, 3, 2), date(2026, 8, 2))

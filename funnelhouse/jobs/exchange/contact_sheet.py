@@ -20,8 +20,8 @@ def contact_sheet(wh: Warehouse) -> DataFrame:
     """Every contact with its newest deal, owner, phone country and follow-up level."""
     contacts = with_owner(wh, attach(wh.contacts, newest_deal(wh.deals, *DEAL_STATE, "owner_id")))
     sheet = contacts.select(
-        *("contact_id", "contact_name", "email", local_day("date_added").alias("added_date")),
-        *(*DEAL_STATE, "owner", *named(phone_country=phone_country("phone")), "follow_up_level"),
+        "contact_id", "contact_name", "email", local_day("date_added").alias("added_date"),
+        *DEAL_STATE, "owner", *named(phone_country=phone_country("phone")), "follow_up_level",
     )
     # CSV cannot tell empty text from null, so the sheet does not either.
     return sheet.withColumns({name: non_empty(name) for name, t in sheet.dtypes if t == "string"})

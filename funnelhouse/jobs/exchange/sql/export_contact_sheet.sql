@@ -7,7 +7,8 @@ SELECT nullif(contact_id, '') AS contact_id, nullif(contact_name, '') AS contact
             WHEN regexp_matches(translate(phone, ' -', ''), '^(\+|00)91') THEN 'India'
             WHEN regexp_matches(translate(phone, ' -', ''), '^(\+61|0)') THEN 'Australia'
             ELSE 'Other' END AS phone_country,
-       list_max(flatten([regexp_extract_all(lower(tag), 'follow-up-(\d+)', 1) FOR tag IN tags])::INT[])
+       list_max(flatten([regexp_extract_all(lower(tag), 'follow-up-(\d+)', 1)
+           FOR tag IN tags])::INT[])
            AS follow_up_level
 FROM current_contacts c
 LEFT JOIN newest_deals d USING (contact_id)

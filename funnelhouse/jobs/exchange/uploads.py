@@ -51,8 +51,8 @@ def reconcile_lists(wh: Warehouse, files: DataFrame) -> DataFrame:
     )
     known = attach(addresses, deals, payment_history(wh))
     return salted_join(listed, known, "email", spread_by="file_name", how="left").select(
-        *("file_name", "email", "owner", "owner_conflict", or_zero("matches").alias("matches")),
-        *("contact_id", "stage_name"),
+        "file_name", "email", "owner", "owner_conflict", or_zero("matches").alias("matches"),
+        "contact_id", "stage_name",
         *named(total_payment=money("total_payment"), has_coe=flag("has_coe")),
     )
 
@@ -62,7 +62,7 @@ def export_reconciliation(wh: Warehouse, files: DataFrame, path: str) -> DataFra
     rows = cut_lineage(reconcile_lists(wh, files))
     export(rows, path, "csv")
     totals = rows.selectExpr("count(*)", "count_if(owner_conflict)", "count_if(matches = 0)")
-    log.info("Of %d listed e-mails, %d have conflicting owners and %d were not found", *totals.first())
+    log.info("Of %d listed e-mails, %d have several owners and %d were not found", *totals.first())
     return rows
 
 

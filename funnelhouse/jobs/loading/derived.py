@@ -24,7 +24,9 @@ from funnelhouse.sources.store import Store, Table, TableSpec
 log = logging.getLogger(__name__)
 
 # The contacts whose timeline the running update has to work out again.
-STALE_CONTACTS = TableSpec(name="work_stale_contacts", key=("contact_id",), columns="contact_id string")
+STALE_CONTACTS = TableSpec(
+    name="work_stale_contacts", key=("contact_id",), columns="contact_id string"
+)
 
 
 class BridgeCoverage(NamedTuple):
@@ -93,7 +95,9 @@ def refresh_timeline(store: Store) -> None:
     _catch_up(store.table(tables.TIMELINE), [events, deals], settings, rebuild, update)
 
 
-def _touched_contacts(changed_events: DataFrame, changed_deals: DataFrame, deals: Table) -> DataFrame:
+def _touched_contacts(
+    changed_events: DataFrame, changed_deals: DataFrame, deals: Table
+) -> DataFrame:
     """An event touches its own contact and, by deciding where it began, that of its deal."""
     moved = deals.history().join(changed_events, "opportunity_id", "left_semi")
     ids = stack(*(rows.select("contact_id") for rows in (changed_events, changed_deals, moved)))

@@ -21,10 +21,10 @@ from funnelhouse.sources.store import Store
 
 # The star schema proper, without the working tables around it.
 STAR_SCHEMA = (
-    *(tables.PIPELINES, tables.STAGES, tables.CALENDARS, tables.USERS),
+    tables.PIPELINES, tables.STAGES, tables.CALENDARS, tables.USERS,
     *tables.fed_by(*feeds.CRM, feeds.AD_INSIGHTS),
     *tables.KNOWN_WEB_REPORTS,
-    *(tables.TIMELINE, tables.BRIDGE, tables.DAILY_KPIS),
+    tables.TIMELINE, tables.BRIDGE, tables.DAILY_KPIS,
 )
 
 BACKFILL_FEEDS = (
@@ -125,8 +125,8 @@ def load_stages(spark: SparkSession, data_dir: str, store_dir: str | None = None
     wh = load_tables(spark, data_dir, store_dir, tables.PIPELINES, tables.STAGES)
     stages = wh.table(tables.STAGES).join(wh.table(tables.PIPELINES), "pipeline_id")
     return stages.select(
-        *("pipeline_id", "stage_order", "pipeline_name", "pipeline_type", "is_canonical"),
-        *("stage_id", "stage_name", "funnel_step"),
+        "pipeline_id", "stage_order", "pipeline_name", "pipeline_type", "is_canonical",
+        "stage_id", "stage_name", "funnel_step",
     )
 
 
@@ -139,9 +139,9 @@ def load_calendars(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def load_contacts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Contacts with their first and last marketing touch and resolved custom fields."""
     return load_tables(spark, data_dir, store_dir, tables.CONTACTS).contacts.select(
-        *("contact_id", "email", "phone", "city", "date_added"),
-        *("first_source", "latest_source", "first_medium", "latest_medium"),
-        *("first_form", "latest_form", "attribution_campaign", "visa_type"),
+        "contact_id", "email", "phone", "city", "date_added",
+        "first_source", "latest_source", "first_medium", "latest_medium",
+        "first_form", "latest_form", "attribution_campaign", "visa_type",
     )
 
 
@@ -151,9 +151,9 @@ def load_opportunities(
     """Opportunities with stage names, source class and loss reason class."""
     wh = load_tables(spark, data_dir, store_dir, tables.OPPORTUNITIES, tables.CATALOG)
     return wh.deals.select(
-        *("opportunity_id", "contact_id", "pipeline_name", "stage_name", "stage_order", "status"),
-        *("monetary_value", "source_class", "loss_class", "country", "city"),
-        *("created_at", "updated_at"),
+        "opportunity_id", "contact_id", "pipeline_name", "stage_name", "stage_order", "status",
+        "monetary_value", "source_class", "loss_class", "country", "city",
+        "created_at", "updated_at",
     )
 
 
@@ -177,18 +177,20 @@ def load_appointments(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Appointments with outcome, consultant and the amount paid, wherever the feed put it."""
-    wh = load_tables(spark, data_dir, store_dir, tables.APPOINTMENTS, tables.CALENDARS)
-    return wh.appointments.join(wh.table(tables.CALENDARS), "calendar_id", "left").select(
-        *("appointment_id", "contact_id", "calendar_id", "consultant_id", "outcome"),
-        *("start_time", "date_added", "amount_paid"),
+    specs = (tables.APPOINTMENTS, tables.CALENDARS, tables.CATALOG)
+    wh = load_tables(spark, data_dir, store_dir, *specs)
+    calendars = wh.catalog.small(wh.table(tables.CALENDARS))
+    return wh.appointments.join(calendars, "calendar_id", "left").select(
+        "appointment_id", "contact_id", "calendar_id", "consultant_id", "outcome",
+        "start_time", "date_added", "amount_paid",
     )
 
 
 def load_payments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """CRM payments under whichever id they carry, so that a refund replaces the earlier row."""
     return load_tables(spark, data_dir, store_dir, tables.PAYMENTS).payments.select(
-        *("transaction_id", "contact_id", "amount", "amount_refunded", "currency", "status"),
-        *("provider", "created_at", "fulfilled_at"),
+        "transaction_id", "contact_id", "amount", "amount_refunded", "currency", "status",
+        "provider", "created_at", "fulfilled_at",
     )
 
 
@@ -196,9 +198,9 @@ def load_submissions(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Forms and surveys as one list with name, attribution and normalised page path."""
     wh = load_tables(spark, data_dir, store_dir, tables.FORMS, tables.SURVEYS, tables.CATALOG)
     return wh.named_submissions.select(
-        *("submission_id", "kind", "contact_id", "form_id", "form_name", "submitted_at"),
-        *("session_source", "campaign", "utm_content", "event_source"),
-        *("referrer", "page_url", "page_path"),
+        "submission_id", "kind", "contact_id", "form_id", "form_name", "submitted_at",
+        "session_source", "campaign", "utm_content", "event_source",
+        "referrer", "page_url", "page_path",
     )
 
 
@@ -206,9 +208,9 @@ def load_ad_daily(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Daily ad delivery, with leads counted from the action lists and each row's result."""
     wh = load_tables(spark, data_dir, store_dir, tables.AD_DAILY, tables.CATALOG)
     return wh.catalog.with_account_label(wh.ad_daily).select(
-        *("account_id", "campaign_id", "report_date", "country", "account_label", "campaign_name"),
-        *("spend", "impressions", "clicks", "total_leads"),
-        *("result_event", "result_count", "result_leads"),
+        "account_id", "campaign_id", "report_date", "country", "account_label", "campaign_name",
+        "spend", "impressions", "clicks", "total_leads",
+        "result_event", "result_count", "result_leads",
     )
 
 
@@ -216,9 +218,9 @@ def load_ad_windows(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Campaign totals per pull window, with each campaign's newest window marked."""
     wh = load_tables(spark, data_dir, store_dir, tables.AD_WINDOWS)
     return ads.mark_latest_windows(wh.ad_windows).select(
-        *("account_id", "campaign_id", "date_start", "date_stop", "spend", "reach"),
-        *("form_leads", "pixel_leads", "pixel_custom", "messenger_leads", "call_leads"),
-        *("total_leads", "video_3s", "video_thruplay", "video_p50", "video_p95", "is_latest"),
+        "account_id", "campaign_id", "date_start", "date_stop", "spend", "reach",
+        "form_leads", "pixel_leads", "pixel_custom", "messenger_leads", "call_leads",
+        "total_leads", "video_3s", "video_thruplay", "video_p50", "video_p95", "is_latest",
     )
 
 

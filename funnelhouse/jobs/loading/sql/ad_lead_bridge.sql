@@ -19,4 +19,5 @@ WITH leads AS (
 )
 SELECT * FROM matches
 QUALIFY row_number() OVER (
-    PARTITION BY lead_id ORDER BY match_method, contact_created DESC NULLS LAST, contact_id DESC) = 1
+    PARTITION BY lead_id
+    ORDER BY match_method, contact_created DESC NULLS LAST, contact_id DESC) = 1

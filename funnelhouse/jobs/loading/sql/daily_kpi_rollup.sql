@@ -29,7 +29,8 @@ WITH days AS (
     SELECT report_date AS day, sum(click_count) AS clicks, sum(impressions) AS impressions
     FROM load_web_reports WHERE report = 'search' AND dimension_name = 'device' GROUP BY day
 )
-SELECT day AS kpi_date, coalesce(people.n, 0) AS total_leads, coalesce(people.paid, 0) AS paid_leads,
+SELECT day AS kpi_date, coalesce(people.n, 0) AS total_leads,
+       coalesce(people.paid, 0) AS paid_leads,
        total_leads - paid_leads AS organic_leads, coalesce(meetings.n, 0) AS bookings,
        coalesce(came, 0) AS shows, coalesce(missed, 0) AS no_shows,
        coalesce(opened.n, 0) AS new_opportunities,
@@ -37,7 +38,8 @@ SELECT day AS kpi_date, coalesce(people.n, 0) AS total_leads, coalesce(people.pa
        coalesce(won_worth, 0)::DECIMAL(18, 2) AS won_value,
        coalesce(requested, 0) AS initials_requested, coalesce(moved.paid, 0) AS paid_count,
        coalesce(confirmed, 0) AS coe_voe, coalesce(spend, 0)::DECIMAL(18, 2) AS ad_spend,
-       coalesce(visits.n, 0)::BIGINT AS web_sessions, coalesce(users, 0)::BIGINT AS web_active_users,
+       coalesce(visits.n, 0)::BIGINT AS web_sessions,
+       coalesce(users, 0)::BIGINT AS web_active_users,
        coalesce(clicks, 0)::BIGINT AS search_clicks,
        coalesce(impressions, 0)::BIGINT AS search_impressions,
        coalesce(ad_spend / nullif(total_leads, 0), 0) AS cpl

@@ -4,7 +4,8 @@ WITH counts AS (
            sum(value) FILTER (type = 'lead') AS form,
            sum(value) FILTER (type = 'offsite_conversion.fb_pixel_lead') AS pixel,
            sum(value) FILTER (type = 'offsite_conversion.fb_pixel_custom') AS custom,
-           sum(value) FILTER (type = 'onsite_conversion.messaging_conversation_started_7d') AS chats,
+           sum(value) FILTER (type = 'onsite_conversion.messaging_conversation_started_7d')
+               AS chats,
            sum(value) FILTER (type = 'offsite_lead_add_20_s_calls') AS calls,
            arg_max(value, n) FILTER (type = 'video_view') AS views
     FROM ad_actions GROUP BY seq

@@ -1,7 +1,7 @@
 -- uses: current_contacts, custom_values
 WITH topics AS (
-    SELECT *, [t FOR t IN ['utm_source', 'utm_medium', 'utm_campaign', 'visa'] IF contains(key, t)][1]
-                  AS topic
+    SELECT *, [t FOR t IN ['utm_source', 'utm_medium', 'utm_campaign', 'visa']
+               IF contains(key, t)][1] AS topic
     FROM custom_values
 ), custom AS (
     SELECT contact_id,

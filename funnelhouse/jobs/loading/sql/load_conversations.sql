@@ -7,7 +7,8 @@ WITH threads AS (
 ), parsed AS (
     SELECT *,
            [CASE WHEN regexp_full_match(t, '\d+') THEN try(epoch_ms(t::BIGINT)) AT TIME ZONE 'UTC'
-                 WHEN regexp_matches(t, '^\d{4}-.*:.*(Z|[+-][\d:]+)$') THEN try_cast(t AS TIMESTAMPTZ)
+                 WHEN regexp_matches(t, '^\d{4}-.*:.*(Z|[+-][\d:]+)$')
+                     THEN try_cast(t AS TIMESTAMPTZ)
                  WHEN regexp_matches(t, '^\d{4}-') THEN try_cast(t AS TIMESTAMP) AT TIME ZONE 'UTC'
             END FOR t IN texts] AS times,
            [CASE WHEN regexp_matches(t, 'FACEBOOK|^TYPE_FB_MESSENGER$') THEN 'Facebook'
@@ -22,7 +23,8 @@ WITH threads AS (
 SELECT id AS conversation_id, contact_id,
        coalesce(apps[1], apps[2],
                 CASE WHEN contains(upper(last_message_type), 'EMAIL') THEN 'Email'
-                     WHEN regexp_matches(upper(last_message_type), 'SMS|CALL|PHONE|VOICEMAIL|NO_SHOW')
+                     WHEN regexp_matches(upper(last_message_type),
+                         'SMS|CALL|PHONE|VOICEMAIL|NO_SHOW')
                          THEN 'Phone/SMS'
                      ELSE 'Other' END) AS channel,
        times[1] AS last_message_at, times[2] AS date_added

@@ -1,7 +1,8 @@
 -- uses: page_records, daily_ad_rows
 SELECT 'search' AS network, record ->> '$.campaign.id' AS campaign_id,
        try_cast(record ->> '$.segments.date' AS DATE) AS report_date,
-       (coalesce((record ->> '$.metrics.cost_micros')::BIGINT, 0) * 0.000001)::DECIMAL(18, 6) AS spend,
+       (coalesce((record ->> '$.metrics.cost_micros')::BIGINT, 0) * 0.000001)::DECIMAL(18, 6)
+           AS spend,
        coalesce((record ->> '$.metrics.impressions')::BIGINT, 0) AS impressions,
        coalesce((record ->> '$.metrics.clicks')::BIGINT, 0) AS clicks,
        coalesce((record ->> '$.metrics.conversions')::DOUBLE, 0) AS conversions

@@ -17,4 +17,5 @@ SELECT contact_id, (seen_at AT TIME ZONE 'UTC' + INTERVAL 10 HOUR)::DATE AS obs_
 FROM observations
 WHERE contact_id IS NOT NULL AND seen_at IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY contact_id, obs_date ORDER BY stage IS NULL, seen_at DESC, priority DESC, id DESC) = 1
+    PARTITION BY contact_id, obs_date
+    ORDER BY stage IS NULL, seen_at DESC, priority DESC, id DESC) = 1

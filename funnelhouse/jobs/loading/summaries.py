@@ -49,8 +49,8 @@ def merge_counts(store: Store, feed_names: Sequence[str], before: Mapping[str, i
         stored.join(batch, keys).selectExpr("feed", "true AS known", "new_seq > seq AS replaced"),
     )
     return totals.selectExpr(
-        *("feed", "rows_before", "offered - known AS inserted", "replaced"),
-        *("rows_before - replaced AS kept", "rows_before + offered - known AS rows_after"),
+        "feed", "rows_before", "offered - known AS inserted", "replaced",
+        "rows_before - replaced AS kept", "rows_before + offered - known AS rows_after",
     )
 
 

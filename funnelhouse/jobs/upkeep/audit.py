@@ -53,7 +53,7 @@ def _key_checks(landing: Feeds, wh: Warehouse) -> DataFrame:
             F.expr("max_by((contact_id, is_unlisted), seq) AS current"),
         )
         .selectExpr(
-            *("table_name", "current.contact_id", "last_pulled", "landed"),
+            "table_name", "current.contact_id", "last_pulled", "landed",
             "IF(id IS NULL, landed, 0) AS without_id",
             "int(id IS NOT NULL) AS records",
             "int(id IS NOT NULL AND current.is_unlisted) AS unlisted",
@@ -76,7 +76,8 @@ def _key_checks(landing: Feeds, wh: Warehouse) -> DataFrame:
         .groupBy("table_name")
         .agg(*totals, F.expr("coalesce(sum(IF(is_known, 0, records)), 0) AS strangers"))
     )
-    return tables.withColumn("finding", _findings()).select("table_name", "finding.*", "last_pulled")
+    findings = tables.withColumn("finding", _findings())
+    return findings.select("table_name", "finding.*", "last_pulled")
 
 
 def _landed_rows(landing: Feeds, catalog: Catalog, feed: str) -> DataFrame:

@@ -22,6 +22,7 @@ SELECT contact_id, stored_value,
        basis,
        CASE WHEN stored_value IS NULL THEN 'new' WHEN is_weak THEN 'overwrite_generic'
             ELSE 'overwrite_real' END AS action,
-       (SELECT count(*) FROM current_deals d WHERE d.contact_id = chosen.contact_id) AS opportunities
+       (SELECT count(*) FROM current_deals d WHERE d.contact_id = chosen.contact_id)
+           AS opportunities
 FROM chosen
 WHERE basis IS NOT NULL AND new_value IS DISTINCT FROM stored_value

@@ -8,4 +8,5 @@ WITH latest AS (
 )
 SELECT 'contact' AS target, contact_id AS target_id, contact_id, latest_source FROM latest
 UNION ALL
-SELECT 'opportunity', id, contact_id, latest_source FROM latest JOIN current_deals USING (contact_id)
+SELECT 'opportunity', id, contact_id, latest_source
+FROM latest JOIN current_deals USING (contact_id)

@@ -13,7 +13,8 @@ WITH landed AS (
     UNION ALL SELECT feed, 'id_repeated', n, with_id - ids FROM landed
     UNION ALL
     SELECT feed, 'contact_unknown', count(record_id), count(record_id) - count(c.id)
-    FROM crm_feed_names LEFT JOIN records USING (feed) LEFT JOIN current_contacts c USING (contact_id)
+    FROM crm_feed_names LEFT JOIN records USING (feed)
+    LEFT JOIN current_contacts c USING (contact_id)
     WHERE feed <> 'crm_contacts' GROUP BY feed
     UNION ALL
     SELECT 'crm_opportunities', 'stage_unknown', count(*), count(*) - count(stage_order)

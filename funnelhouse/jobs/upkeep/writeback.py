@@ -91,7 +91,7 @@ def source_corrections(wh: Warehouse) -> DataFrame:
         [(stored.isNull(), "new"), (says_nothing, "overwrite_generic")], "overwrite_real"
     )
     corrections = contacts.withColumn("best", best).select(
-        *("contact_id", stored.alias("stored_value"), "best.*"),
+        "contact_id", stored.alias("stored_value"), "best.*",
         *named(action=action, opportunities=or_zero("deals")),
     )
     return corrections.where("new_value IS NOT NULL AND NOT new_value <=> stored_value")
@@ -119,7 +119,7 @@ def backfill_sources(wh: Warehouse, store: Store) -> DataFrame:
 
 
 def _form_labels(wh: Warehouse, forms: DataFrame) -> DataFrame:
-    """The `form_label` of each contact's latest form; the form's name stands in for a generic one."""
+    """The `form_label` of each contact's latest form, whose name replaces a generic label."""
     latest = latest_submission(forms.withColumn("label", submission_label()), "label", "form_id")
     label = F.col("label")
     better = F.coalesce(F.when(_is_specific(label), label), non_empty("listed_name"), label)

@@ -123,7 +123,7 @@ def _of_grain(raw: DataFrame, grain: str) -> DataFrame:
 
 def _delivery_columns() -> list[Column | str]:
     return [
-        *("account_id", "campaign_name", "objective", "seq"),
+        "account_id", "campaign_name", "objective", "seq",
         *named(
             campaign_id=or_else("campaign_id", ""),
             spend=parse_figure("spend", "decimal(12,2)"),

@@ -38,7 +38,7 @@ def match_ad_leads(ad_leads: DataFrame, contacts: DataFrame) -> DataFrame:
                 method == "phone", F.col("phone")
             ),
         ),
-        *("ad_id", "campaign_id", "form_id", "lead_created"),
+        "ad_id", "campaign_id", "form_id", "lead_created",
         F.col("date_added").alias("contact_created"),
     )
 

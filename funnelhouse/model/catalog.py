@@ -122,7 +122,7 @@ class Catalog:
         return rows.join(self.small(names), id_column, "left")
 
     def with_stage(self, opportunities: DataFrame) -> DataFrame:
-        """Add `pipeline_name`, and `stage_name` and `stage_order` if that pipeline has the stage."""
+        """Add `pipeline_name`, and `stage_name` and `stage_order` if the stage is known."""
         pipelines = self.of_kind("pipeline").selectExpr(
             "id AS pipeline_id",
             "name AS pipeline_name",

@@ -46,8 +46,8 @@ def contacts(raw: DataFrame, catalog: Catalog) -> DataFrame:
 
     versions = unpacked.select(
         F.col("id").alias("contact_id"),
-        *("contact_name", "email", "phone", "date_added", "date_updated", "source"),
-        *("assigned_to", "country", "city", "seq"),
+        "contact_name", "email", "phone", "date_added", "date_updated", "source",
+        "assigned_to", "country", "city", "seq",
         *named(
             source_class=source_class("source"),
             **touches,

@@ -40,8 +40,8 @@ def _distinct_filled(entries: ColumnLike) -> Column:
 
 def opportunities(raw: DataFrame) -> DataFrame:
     versions = raw.select(
-        *("contact_id", "pipeline_id", "stage_id", "status", "source", "lost_reason", "seq"),
-        *("created_at", "updated_at", "last_stage_change_at", "last_status_change_at"),
+        "contact_id", "pipeline_id", "stage_id", "status", "source", "lost_reason", "seq",
+        "created_at", "updated_at", "last_stage_change_at", "last_status_change_at",
         *named(
             opportunity_id="id",
             opportunity_name="name",
@@ -63,7 +63,7 @@ def followers(raw: DataFrame) -> DataFrame:
 
 def conversations(raw: DataFrame) -> DataFrame:
     versions = raw.select(
-        *("contact_id", "conv_type", "last_message_type", "seq"),
+        "contact_id", "conv_type", "last_message_type", "seq",
         *named(
             conversation_id="id",
             channel=channel("last_message_type", "conv_type"),
@@ -76,7 +76,7 @@ def conversations(raw: DataFrame) -> DataFrame:
 
 def messages(raw: DataFrame) -> DataFrame:
     versions = raw.select(
-        *("conversation_id", "contact_id", "user_id", "direction", "date_added", "seq"),
+        "conversation_id", "contact_id", "user_id", "direction", "date_added", "seq",
         *named(message_id="id", message_type=first_filled("message_type", "alt_type")),
     )
     return current_records(versions, "message_id")
@@ -103,8 +103,8 @@ def stage_events(raw: DataFrame) -> DataFrame:
 def appointments(raw: DataFrame) -> DataFrame:
     amounts = [f"nullif({place}.{name}, 0)" for place in AMOUNT_PLACES for name in AMOUNT_NAMES]
     versions = raw.select(
-        *("contact_id", "calendar_id", "appointment_status", "title", "seq"),
-        *("start_time", "end_time", "date_added"),
+        "contact_id", "calendar_id", "appointment_status", "title", "seq",
+        "start_time", "end_time", "date_added",
         *named(
             appointment_id="id",
             outcome=outcome("appointment_status"),
@@ -116,8 +116,8 @@ def appointments(raw: DataFrame) -> DataFrame:
 
 def payments(raw: DataFrame) -> DataFrame:
     versions = raw.select(
-        *("contact_id", "contact_email", "amount", "currency", "status", "provider", "seq"),
-        *("entity_type", "entity_source_name", "created_at", "fulfilled_at"),
+        "contact_id", "contact_email", "amount", "currency", "status", "provider", "seq",
+        "entity_type", "entity_source_name", "created_at", "fulfilled_at",
         *named(
             transaction_id=feeds.record_id(feeds.PAYMENTS),
             amount_refunded=or_zero("amount_refunded"),
@@ -137,7 +137,7 @@ def submissions(raw: DataFrame) -> DataFrame:
         F.when(from_chat, CHAT_WIDGET_FORM),
     )
     versions = raw.select(
-        *("kind", "contact_id", "form_id", "email", "seq"),
+        "kind", "contact_id", "form_id", "email", "seq",
         "details.last_attribution.session_source",
         "details.last_attribution.campaign",
         "details.last_attribution.utm_content",
@@ -184,7 +184,7 @@ def ad_leads(raw: DataFrame) -> DataFrame:
         return F.get(F.try_element_at(answered, F.lit(-1))["answers"], 0)
 
     versions = raw.select(
-        *("ad_id", "campaign_id", "form_id", "seq"),
+        "ad_id", "campaign_id", "form_id", "seq",
         *named(
             lead_id="id",
             lead_created="created_time",

@@ -14,7 +14,7 @@ from funnelhouse.sources.pages import COPY_ORDER, page_records
 def charges(landed_files: DataFrame) -> DataFrame:
     """Every charge, settled or not, with its amount `net` of refunds."""
     return _current_copies(landed_files, "charges").select(
-        *("status", "paid", "description", "seq"),
+        "status", "paid", "description", "seq",
         *named(
             charge_id="id",
             contact_id="metadata.contactId",
@@ -28,7 +28,7 @@ def charges(landed_files: DataFrame) -> DataFrame:
 def ledger(landed_files: DataFrame) -> DataFrame:
     """Movements of the account balance. Refunds are negative."""
     return _current_copies(landed_files, "balance").select(
-        *("type", "reporting_category", "currency", "description", "seq"),
+        "type", "reporting_category", "currency", "description", "seq",
         *named(
             entry_id="id",
             source_id="source",

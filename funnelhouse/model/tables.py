@@ -270,12 +270,12 @@ KNOWN_WEB_REPORTS = tuple(map(_web_table, web.REPORTS))
 WEB_REPORTS = (*KNOWN_WEB_REPORTS, _web_table(None))
 
 FEED_TABLES = (
-    *(CATALOG, PIPELINES, STAGES, CALENDARS, USERS),
-    *(CONTACTS, TAGS, OPPORTUNITIES, FOLLOWERS, CONVERSATIONS, MESSAGES, STAGE_EVENTS),
-    *(APPOINTMENTS, PAYMENTS, FORMS, SURVEYS),
-    *(AD_DAILY, AD_WINDOWS, AD_LEADS),
+    CATALOG, PIPELINES, STAGES, CALENDARS, USERS,
+    CONTACTS, TAGS, OPPORTUNITIES, FOLLOWERS, CONVERSATIONS, MESSAGES, STAGE_EVENTS,
+    APPOINTMENTS, PAYMENTS, FORMS, SURVEYS,
+    AD_DAILY, AD_WINDOWS, AD_LEADS,
     *WEB_REPORTS,
-    *(AD_CAMPAIGNS, SEARCH_ADS, CHARGES, LEDGER, UNREADABLE_PAGES),
+    AD_CAMPAIGNS, SEARCH_ADS, CHARGES, LEDGER, UNREADABLE_PAGES,
 )
 
 # For each feed with record ids, the tables that together hold one row per record.

@@ -51,7 +51,7 @@ def report_date() -> Column:
 def report_rows(raw: DataFrame) -> DataFrame:
     """The newest figures per site, report, day and labels. Restatements replace, never add."""
     versions = raw.withColumn("report_date", report_date()).selectExpr(
-        *("site", "report", "report_date"),
+        "site", "report", "report_date",
         *(f"IF({label} != '', {label}, '{NONE}') AS {label}" for label in LABELS),
         *(f"coalesce({figure}, 0) AS {figure}" for figure in FIGURES),
         "seq",

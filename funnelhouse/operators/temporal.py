@@ -43,7 +43,8 @@ def nearest_join(left: DataFrame, right: DataFrame, key: str, day: str) -> DataF
 def _merge(left: DataFrame, right: DataFrame, key: str, day: str) -> DataFrame:
     """Both sides in one frame. Right rows carry their values in `_candidate`."""
     candidate = F.struct(*(name for name in right.columns if name != key))
-    return stack(left, right.where(F.isnotnull(key)).select(key, day, candidate.alias("_candidate")))
+    candidates = right.where(F.isnotnull(key)).select(key, day, candidate.alias("_candidate"))
+    return stack(left, candidates)
 
 
 def _last_candidate(key: str, direction: Column) -> Column:

@@ -75,13 +75,16 @@ class Period:
     def with_prior(self) -> Periods:
         return {CURRENT: self, PRIOR: self.prior()}
 
-    def months(self) -> list[Period]:
-        """The period cut at the first of each month."""
-        return self._cut_at({1})
+    def split(self, grain: str) -> list[Period]:
+        """The period cut into days, Monday weeks, months or tiers (from the 1st, 11th and 21st)."""
+        later_days = (self.since + n * DAY for n in range(1, self.days))
+        starts = [self.since, *(day for day in later_days if opens(grain, day))]
+        ends = [*(start - DAY for start in starts[1:]), self.until]
+        return [Period(start, end) for start, end in zip(starts, ends)]
 
-    def tiers(self) -> list[Period]:
-        """The period cut into ten-day tiers: days 1-10, 11-20 and 21 to the month's end."""
-        return self._cut_at({1, 11, 21})
+    def is_whole(self, grain: str) -> bool:
+        """Whether the period starts and ends on borders of the grain."""
+        return opens(grain, self.since) and opens(grain, self.until + DAY)
 
     def has_day(self, day: ColumnLike) -> Column:
         return as_column(day).between(self.since, self.until)
@@ -99,11 +102,18 @@ class Period:
         time = as_column(time)
         return (time >= midnight(self.since, zone)) & (time < midnight(self.until + DAY, zone))
 
-    def _cut_at(self, days_of_month: set[int]) -> list[Period]:
-        later_days = (self.since + n * DAY for n in range(1, self.days))
-        starts = [self.since, *(day for day in later_days if day.day in days_of_month)]
-        ends = [*(start - DAY for start in starts[1:]), self.until]
-        return [Period(start, end) for start, end in zip(starts, ends)]
+
+def opens(grain: str, day: date) -> bool:
+    """Whether a bucket of the grain starts on this day."""
+    firsts = {
+        "day": True,
+        "week": day.weekday() == 0,
+        "tier": day.day in (1, 11, 21),
+        "month": day.day == 1,
+    }
+    if grain not in firsts:
+        raise ValueError(f"Cannot split by {grain!r}; choose from {', '.join(firsts)}")
+    return firsts[grain]
 
 
 # Periods by tag. Reports that take several evaluate them all in one pass over the data.

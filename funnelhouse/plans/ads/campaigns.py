@@ -47,12 +47,12 @@ USUAL_TARGETS = CampaignTargets()
 def campaign_performance(wh: Warehouse, period: Period, exchange_rate: Decimal) -> DataFrame:
     """Per campaign key, the period's delivery, its headline leads and the costs that follow."""
     ads = wh.ad_daily.where(period.has_day("report_date")).select(
-        *("spend", "impressions", "link_clicks"),
+        "spend", "impressions", "link_clicks",
         *named(campaign_key=campaign_key("campaign_name"), ad_rows=F.lit(True)),
     )
     cohort = attributed_leads(wh, period.alone(), converted=has_converted(period))
     leads = cohort.where(is_paid_lead() & is_fresh_lead()).select(
-        *("booked", "showed", "converted"),
+        "booked", "showed", "converted",
         *named(
             campaign_key=campaign_key("campaign"),
             leads=F.lit(True),
@@ -74,7 +74,7 @@ def campaign_performance(wh: Warehouse, period: Period, exchange_rate: Decimal)
         .withColumn("spend", converted("spend", exchange_rate))
     )
     return campaigns.select(
-        *("campaign_key", "account_label", "spend", "impressions", "link_clicks", *lead_figures),
+        "campaign_key", "account_label", "spend", "impressions", "link_clicks", *lead_figures,
         *named(
             cpl=ratio("spend", "leads"),
             cpa=ratio("spend", "booked"),
@@ -108,7 +108,8 @@ def campaign_crm_outcomes(wh: Warehouse, period: Period) -> DataFrame:
         ),
         *(has_status(status).alias(f"{status}_count") for status in DEAL_STATUSES),
     )
-    ads = wh.ad_daily.where(period.has_day("report_date") & F.isnotnull("campaign_name")).selectExpr(
+    delivery = wh.ad_daily.where(period.has_day("report_date") & F.isnotnull("campaign_name"))
+    ads = delivery.selectExpr(
         "campaign_name AS campaign", "spend", "impressions", "result_leads AS ad_leads"
     )
     return add_up(["campaign"], leads, ads).withColumns(
@@ -137,7 +138,7 @@ def campaign_verdicts(
     )
     running = campaign_crm_outcomes(wh, period).where("impressions > 0")
     return running.select(
-        *("campaign", "spend", "bookings"),
+        "campaign", "spend", "bookings",
         *named(
             cpl=ratio(spend, "ad_leads"),
             cost_per_booking=ratio(spend, bookings),

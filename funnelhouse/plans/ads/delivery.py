@@ -46,7 +46,7 @@ def ad_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
     """Delivery per period and account, and the same for campaigns with a lead objective."""
     is_for_leads = F.col("objective").isin(*LEAD_OBJECTIVES)
     rows = _labelled(wh, tag_periods(wh.ad_daily, "report_date", periods)).select(
-        *("tag", "spend", "impressions", "clicks"),
+        "tag", "spend", "impressions", "clicks",
         *named(
             account_label=and_total("account_label", V.ALL),
             leads="result_leads",
@@ -55,7 +55,7 @@ def ad_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
         ),
     )
     return _with_rates(add_up(["tag", "account_label"], rows)).select(
-        *("tag", "account_label", "spend", "impressions", "clicks", "leads", "ctr", "cpl"),
+        "tag", "account_label", "spend", "impressions", "clicks", "leads", "ctr", "cpl",
         *named(
             objective_spend=money("objective_spend"),
             objective_leads="objective_leads",

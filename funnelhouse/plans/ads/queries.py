@@ -59,6 +59,11 @@ def aligned_social_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.aligned_social_leads(open_feeds(spark, data_dir), REPORT_MONTH.with_prior())
 
 
+def cost_per_social_deal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per lead by the CRM's count of paid deals, now and in the prior period."""
+    return social.cost_per_social_deal(open_feeds(spark, data_dir), REPORT_MONTH.with_prior())
+
+
 def returning_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Social leads who came back, with their old sources and the new one."""
     return social.returning_leads(open_feeds(spark, data_dir), REPORT_MONTH)

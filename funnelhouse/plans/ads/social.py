@@ -1,4 +1,4 @@
-"""Contacts whose latest marketing touch was social, and the deals they opened. Days are UTC."""
+"""Contacts who came through social media, and the deals they opened. Days are UTC."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from funnelhouse import vocabulary as V
 from funnelhouse.functions.classes import region
 from funnelhouse.functions.columns import named
 from funnelhouse.functions.dates import midnight, utc_day
-from funnelhouse.functions.numbers import ratio
+from funnelhouse.functions.numbers import money, ratio
+from funnelhouse.functions.stages import in_pipeline
 from funnelhouse.functions.text import filled_or, is_filled, is_one_of, trimmed
 from funnelhouse.functions.tracking import campaign_of, campaign_with_ad
 from funnelhouse.model.warehouse import Warehouse
@@ -17,6 +18,7 @@ from funnelhouse.operators.periods import for_each_period, in_own_period, period
 from funnelhouse.operators.skew import salted_join
 from funnelhouse.operators.totals import add_up
 from funnelhouse.periods import Period, Periods
+from funnelhouse.plans.ads.delivery import LEAD_OBJECTIVES
 from funnelhouse.plans.per_contact import per_contact, with_contact
 
 
@@ -34,11 +36,11 @@ def aligned_social_leads(wh: Warehouse, periods: Periods) -> DataFrame:
     The network counts every form. So beside new deals, this counts old deals whose contact sent
     a form again, and new contacts for whom no deal was opened.
     """
-    created = utc_day("created_at")
+    added, created = utc_day("date_added"), utc_day("created_at")
     per_period = add_up(
         ["contact_id", "tag"],
         for_each_period(wh.contacts.where(_is_social()), periods).select(
-            "contact_id", "tag", *named(social=F.lit(True), added=in_own_period(utc_day("date_added")))
+            "contact_id", "tag", *named(social=F.lit(True), added=in_own_period(added))
         ),
         for_each_period(wh.opportunities, periods).select(
             "contact_id",
@@ -49,6 +51,7 @@ def aligned_social_leads(wh: Warehouse, periods: Periods) -> DataFrame:
             "contact_id", "tag", "true AS forms"
         ),
     )
+    ads = tag_periods(wh.ad_daily, "report_date", periods)
     totals = add_up(
         ["tag"],
         period_rows(wh.spark, periods).select("tag"),
@@ -58,15 +61,33 @@ def aligned_social_leads(wh: Warehouse, periods: Periods) -> DataFrame:
             "IF(forms > 0, old, 0) AS returning_opps",
             "added > 0 AND deals = 0 AS contacts_no_opp",
         ),
-        tag_periods(wh.ad_daily, "report_date", periods).selectExpr("tag", "result_leads ad_leads"),
+        ads.selectExpr("tag", "result_leads AS ad_leads"),
     )
     aligned = F.expr("opps_in_range + returning_opps + contacts_no_opp")
     return totals.select(
-        *("tag", "opps_in_range", "returning_opps", "contacts_no_opp"),
+        "tag", "opps_in_range", "returning_opps", "contacts_no_opp",
         *named(aligned_leads=aligned, ad_leads="ad_leads", match_rate=ratio(aligned, "ad_leads")),
     )
 
 
+def cost_per_social_deal(wh: Warehouse, periods: Periods) -> DataFrame:
+    """Spend on lead campaigns per new education deal whose contact first came through an ad.
+
+    This is the cost per lead by the CRM's count, as a check on the ad network's own.
+    """
+    opened = tag_periods(wh.deals.where(in_pipeline(V.EDUCATION)), utc_day("created_at"), periods)
+    from_ads = wh.contacts.where(is_one_of("first_source", V.PAID_SOCIAL, "paid_social"))
+    deals = add_up(["contact_id", "tag"], opened.selectExpr("contact_id", "tag", "true AS deals"))
+    ads = wh.ad_daily.where(F.col("objective").isin(*LEAD_OBJECTIVES))
+    totals = add_up(
+        ["tag"],
+        period_rows(wh.spark, periods).select("tag"),
+        tag_periods(ads, "report_date", periods).select("tag", "spend"),
+        deals.join(from_ads, "contact_id", "left_semi").select("tag", "deals"),
+    )
+    return totals.withColumns({"spend": money("spend"), "cost_per_deal": ratio("spend", "deals")})
+
+
 def returning_leads(wh: Warehouse, period: Period) -> DataFrame:
     """Per e-mail address with an older deal and a form in the period: old and new campaigns."""
     campaign = F.struct("submitted_at", "submission_id", campaign_with_ad().alias("label"))
@@ -94,7 +115,7 @@ def returning_leads(wh: Warehouse, period: Period) -> DataFrame:
 def opportunity_mix(wh: Warehouse, period: Period) -> DataFrame:
     """The period's new deals of known contacts, broken down by each of seven dimensions."""
     deals = wh.deals.where(period.has_utc("created_at")).select(
-        *("opportunity_id", "contact_id", "status"),
+        "opportunity_id", "contact_id", "status",
         *named(pipeline="pipeline_name", campaign=_deal_campaign()),
     )
     touches = ["first_source", "latest_source", "latest_medium"]

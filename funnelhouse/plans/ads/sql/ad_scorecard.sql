@@ -12,7 +12,8 @@ WITH totals AS (
     JOIN periods ON report_date BETWEEN since AND until
     GROUP BY tag, label
 )
-SELECT tag, account_label, spend, impressions, clicks, leads, clicks / nullif(impressions, 0) AS ctr,
+SELECT tag, account_label, spend, impressions, clicks, leads,
+       clicks / nullif(impressions, 0) AS ctr,
        spend / nullif(leads, 0) AS cpl, objective_spend, objective_leads,
        objective_spend / nullif(objective_leads, 0) AS objective_cpl
 FROM totals

@@ -5,7 +5,8 @@ WITH totals AS (
            coalesce(account, '(all)') AS account_label, coalesce(campaign, day, '(all)') AS item,
            (1.52 * coalesce(sum(spend), 0))::DECIMAL(18, 4) AS spend,
            coalesce(sum(impressions), 0)::BIGINT AS impressions,
-           coalesce(sum(clicks), 0)::BIGINT AS clicks, coalesce(sum(total_leads), 0)::BIGINT AS leads
+           coalesce(sum(clicks), 0)::BIGINT AS clicks,
+           coalesce(sum(total_leads), 0)::BIGINT AS leads
     FROM (SELECT *, coalesce(account_label, '(none)') AS account,
                  coalesce(campaign_name, '(none)') AS campaign, report_date::VARCHAR AS day
           FROM month_ad_rows)

@@ -3,7 +3,8 @@ WITH deals AS (FROM current_deals SEMI JOIN social_contacts USING (contact_id)),
 totals AS (
     SELECT tag,
            (SELECT count(*) FROM deals WHERE created_utc BETWEEN since AND until) AS opps_in_range,
-           (SELECT count(DISTINCT opportunity_id) FROM deals JOIN current_submissions USING (contact_id)
+           (SELECT count(DISTINCT opportunity_id) FROM deals
+           JOIN current_submissions USING (contact_id)
             WHERE created_utc < since AND kind = 'form' AND sent_utc BETWEEN since AND until)
                AS returning_opps,
            (SELECT count(*) FROM social_contacts ANTI JOIN deals USING (contact_id)

@@ -20,4 +20,5 @@ WITH crm AS (
     FROM month_ad_rows WHERE campaign_name IS NOT NULL GROUP BY 1
 )
 SELECT *, ad_leads - crm_leads AS lead_gap
-FROM (SELECT campaign, coalesce(COLUMNS(* EXCLUDE (campaign)), 0) FROM crm FULL JOIN ads USING (campaign))
+FROM (SELECT campaign, coalesce(COLUMNS(* EXCLUDE (campaign)), 0) FROM crm
+FULL JOIN ads USING (campaign))

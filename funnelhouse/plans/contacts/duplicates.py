@@ -36,9 +36,9 @@ def duplicate_opportunities(wh: Warehouse) -> DataFrame:
         ),
     )
     return salted_join(numbered, pools, "pool", spread_by="opportunity_id", how="left").selectExpr(
-        *("opportunity_id", "contact_id", "int(opp_number) AS opp_number"),
-        *("opp_number > 1 AS is_duplicate", "email"),
-        *("email_opportunities", "same_pipeline_opportunities"),
+        "opportunity_id", "contact_id", "int(opp_number) AS opp_number",
+        "opp_number > 1 AS is_duplicate", "email",
+        "email_opportunities", "same_pipeline_opportunities",
     )
 
 

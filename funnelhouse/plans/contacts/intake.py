@@ -53,17 +53,17 @@ def new_contact_detail(wh: Warehouse, period: Period) -> DataFrame:
         _new_contacts(wh, period), submission_labels(wh), newest_deal(wh.deals, *DEAL_STATE)
     )
     return contacts.select(
-        *("contact_id", "email", "date_added", "source_class", "region", "visa_bucket"),
+        "contact_id", "email", "date_added", "source_class", "region", "visa_bucket",
         F.coalesce("submission_label", "latest_source").alias("latest_source"),
         *DEAL_STATE,
     )
 
 
 def unified_leads(wh: Warehouse, period: Period) -> DataFrame:
-    """Created and revived leads in the marketing team's buckets, with meetings held in the period."""
+    """Created and revived leads in the marketing team's buckets, with the period's meetings."""
     form = latest_submission(
         wh.named_submissions.withColumn("submission_label", submission_label()),
-        *("kind", "form_name", "campaign", "event_source", "submission_label"),
+        "kind", "form_name", "campaign", "event_source", "submission_label",
     )
     meetings = per_contact(
         wh.tracked_appointments.where(period.has_utc("start_time")),
@@ -77,7 +77,7 @@ def unified_leads(wh: Warehouse, period: Period) -> DataFrame:
         newest_deal(wh.deals, *DEAL_STATE),
     )
     return leads.select(
-        *("contact_id", "email", "lead_date", "kind", "form_name", "campaign", "event_source"),
+        "contact_id", "email", "lead_date", "kind", "form_name", "campaign", "event_source",
         *named(
             source_bucket=_source_bucket(),
             latest_source=F.coalesce("submission_label", "latest_source"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import first_fit, named, translated
+from funnelhouse.functions.columns import first_fit, translated
 from funnelhouse.functions.text import (
     first_filled,
     is_filled,

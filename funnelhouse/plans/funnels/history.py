@@ -93,7 +93,7 @@ def history_funnel_detail(wh: Warehouse, period: Period) -> DataFrame:
         latest_meeting(wh.valid_appointments, "calendar_id"),
     )
     return wh.catalog.with_calendar_name(leads).select(
-        *("contact_id", "contact_name", "email", "phone", *HISTORY_STEPS, *DEAL_STATE),
+        "contact_id", "contact_name", "email", "phone", *HISTORY_STEPS, *DEAL_STATE,
         local_day("last_stage_change_at").alias("stage_date"),
         "calendar_name",
     )

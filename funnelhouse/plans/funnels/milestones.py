@@ -107,16 +107,16 @@ def pipeline_cohort(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """`milestone_flags` with what is needed to slice them: source, owner and present deal."""
     form = latest_submission(
         wh.named_submissions.withColumn("submission_label", submission_label()),
-        *("kind", "form_name", "campaign", "session_source", "event_source", "submission_label"),
+        "kind", "form_name", "campaign", "session_source", "event_source", "submission_label",
     )
     deal = active_deal(wh.deals, *DEAL_STATE, "created_at", "updated_at")
     leads = attach(_leads_with_milestones(wh, period, today), form, deal)
     days_to_stage = F.greatest(F.datediff(utc_day("updated_at"), utc_day("created_at")), F.lit(0))
     return with_owner_office(wh, leads, "assigned_to").select(
-        *("contact_id", "email", "lead_date", "is_created", "is_revived", "source_class"),
-        *(_source_bucket().alias("source_bucket"), "submission_label", "owner_name", "office"),
+        "contact_id", "email", "lead_date", "is_created", "is_revived", "source_class",
+        _source_bucket().alias("source_bucket"), "submission_label", "owner_name", "office",
         *MILESTONES,
-        *(*DEAL_STATE, days_to_stage.alias("days_to_stage"), "age_days", "total_payment"),
+        *DEAL_STATE, days_to_stage.alias("days_to_stage"), "age_days", "total_payment",
     )
 
 
@@ -155,7 +155,7 @@ def _in_play(wh: Warehouse, period: Period, deals: DataFrame, **aggregates: Colu
 
 def intake_summary(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """One row: what came in, who has two booking milestones, and the wait after consultation."""
-    contacts = wh.contacts.where(period.has_local("date_added") & ~is_auto_responder("contact_name"))
+    people = wh.contacts.where(period.has_local("date_added") & ~is_auto_responder("contact_name"))
     new_deals = wh.opportunities.where(period.has_local("created_at")).select(
         *named(opps_created=F.lit(True), open_opps=has_status("open") | F.isnull("status")),
         *(has_status(status).alias(f"{status}_opps") for status in ("won", "lost", "abandoned")),
@@ -177,10 +177,11 @@ def intake_summary(wh: Warehouse, period: Period, today: date) -> DataFrame:
         "links > 0 AS link_shared",
         "links > 0 AND visas > 0 AS link_and_visa",
         "waiting > 0 AS post_consultation",
-        *("wait_days", "waits"),
+        "wait_days", "waits",
     )
-    totals = add_up([], contacts.selectExpr("true AS contacts_created"), new_deals, progress)
-    return totals.withColumn("mean_wait_days", ratio("wait_days", "waits")).drop("wait_days", "waits")
+    totals = add_up([], people.selectExpr("true AS contacts_created"), new_deals, progress)
+    mean_wait = ratio("wait_days", "waits")
+    return totals.withColumn("mean_wait_days", mean_wait).drop("wait_days", "waits")
 
 
 def stage_levels(wh: Warehouse, period: Period) -> DataFrame:
@@ -189,12 +190,10 @@ def stage_levels(wh: Warehouse, period: Period) -> DataFrame:
     `contacts` stand on exactly that level and `at_or_past` on it or higher.
     """
     stages = wh.catalog.stages().join(wh.catalog.pipelines(), "pipeline_id")
-    opens_level = first_fit(
-        [(in_pipeline(pipeline) & at_stage(stage), level) for level, pipeline, stage in LEVEL_STAGES],
-        1,
-    )
+    gates = [(in_pipeline(name) & at_stage(stage), level) for level, name, stage in LEVEL_STAGES]
     so_far = Window.partitionBy("pipeline_id").orderBy("stage_order")
-    levels = stages.select("pipeline_id", "stage_order", F.max(opens_level).over(so_far).alias("level"))
+    last_gate = F.max(first_fit(gates, 1)).over(so_far)
+    levels = stages.select("pipeline_id", "stage_order", last_gate.alias("level"))
 
     deals = wh.deals.join(wh.catalog.small(levels), ["pipeline_id", "stage_order"])
     level = F.when(has_status("won"), TOP_LEVEL).otherwise(F.col("level"))

@@ -9,7 +9,8 @@ cohort AS (
     WHERE created_utc BETWEEN '2026-07-01' AND '2026-07-31'
        OR sent_local BETWEEN '2026-07-01' AND '2026-07-31'
 ), linked AS (
-    FROM cohort INTERSECT SELECT contact_id FROM education WHERE stage_order >= 4 AND stage_order <> 12
+    FROM cohort INTERSECT SELECT contact_id FROM education WHERE stage_order >= 4
+        AND stage_order <> 12
 ), attended AS (
     SELECT contact_id FROM meetings WHERE outcome = 'show'
 )

@@ -2,13 +2,15 @@
 WITH steps AS (
     SELECT count(DISTINCT contact_id) AS leads,
            count(DISTINCT contact_id) FILTER (id IS NOT NULL) AS in_education,
-           count(DISTINCT contact_id) FILTER (stage_order >= 4 AND stage_order <> 12) AS link_shared,
+           count(DISTINCT contact_id) FILTER (stage_order >= 4 AND stage_order <> 12)
+               AS link_shared,
            count(DISTINCT contact_id) FILTER (stage_order >= 5 AND stage_order <> 12) AS booked,
            count(DISTINCT contact_id) FILTER (stage_name = 'COE Received') AS enrolled,
            count(DISTINCT contact_id) FILTER (stage_name IN ('COE Received', 'Initial Received'))
                AS initial,
            count(DISTINCT contact_id) FILTER (stage_name IN (
-               'COE Received', 'Initial Received', 'Initial Requested', 'Post Consultation')) AS showed
+               'COE Received', 'Initial Received', 'Initial Requested', 'Post Consultation'))
+                   AS showed
     FROM fresh_contacts
     LEFT JOIN (FROM current_deals WHERE pipeline_name = 'L2C-Education') USING (contact_id)
 )

@@ -8,7 +8,8 @@ WITH linked AS (
     FROM deals_in_play WHERE stage_name = 'Post Consultation'
 )
 SELECT (SELECT count(*) FROM current_contacts
-        WHERE added_local BETWEEN '2026-07-01' AND '2026-07-31' AND NOT is_robot) AS contacts_created,
+        WHERE added_local BETWEEN '2026-07-01' AND '2026-07-31' AND NOT is_robot)
+            AS contacts_created,
        count(*) AS opps_created,
        count(*) FILTER (coalesce(lower(status), 'open') = 'open') AS open_opps,
        count(*) FILTER (lower(status) = 'won') AS won_opps,

@@ -9,13 +9,14 @@ WITH deals AS (
     FROM current_deals WHERE created_local BETWEEN '2026-07-01' AND '2026-07-31'
 ), links AS (
     SELECT id, unnest(followers) AS follower_id FROM deals UNION SELECT id, '(all)' FROM deals
+    UNION SELECT NULL, '(all)'
 )
-SELECT follower_id, count(*) AS total_opps, count(*) FILTER (rank >= 2) AS presales_1,
+SELECT follower_id, count(deals.id) AS total_opps, count(*) FILTER (rank >= 2) AS presales_1,
        count(*) FILTER (rank >= 3) AS presales_2, count(*) FILTER (rank >= 4) AS link_shared,
        count(*) FILTER (rank >= 5) AS post_consultation,
        count(*) FILTER (stage_name ILIKE 'no show%') AS no_show,
        count(*) FILTER (lower(status) = 'lost') AS lost,
        count(*) FILTER (lower(status) = 'open') AS open_opps
-FROM links JOIN deals USING (id)
+FROM links LEFT JOIN deals USING (id)
 WHERE follower_id <> ''
 GROUP BY follower_id

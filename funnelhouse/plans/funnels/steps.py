@@ -163,4 +163,5 @@ def rank_funnel_by_follower(wh: Warehouse, period: Period) -> DataFrame:
         lost=has_status("lost"),
         open_opps=has_status("open"),
     )
-    return add_up(["follower_id"], deals.select(*counts))
+    overall = one_row(wh.spark).withColumn("follower_id", F.lit(V.EVERY))
+    return add_up(["follower_id"], deals.select(*counts), overall)

@@ -55,8 +55,8 @@ def journey_leads(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """Each lead's days to its first booking, show and payment; negative if that came earlier."""
     leads = attach(_journeys(wh, period), active_deal(wh.deals, *DEAL_STATE))
     return leads.select(
-        *("contact_id", "contact_name", "email", "lead_date", "is_created", "is_revived"),
-        *(*DEAL_STATE, money("total_payment").alias("total_payment")),
+        "contact_id", "contact_name", "email", "lead_date", "is_created", "is_revived",
+        *DEAL_STATE, money("total_payment").alias("total_payment"),
         *named(
             age_days=days_until(today, "lead_date"),
             days_to_booking=F.datediff("booked_date", "lead_date"),
@@ -88,11 +88,11 @@ def furthest_stages(wh: Warehouse, period: Period, today: date) -> DataFrame:
     furthest = latest_per_key(
         with_contact(deals),
         ["contact_id", "pipeline_name"],
-        *("stage_order", "updated_at", "opportunity_id"),
+        "stage_order", "updated_at", "opportunity_id",
     )
     updated = utc_day("updated_at")
     return furthest.join(recent_leads(wh, period).select("contact_id"), "contact_id").select(
-        *("contact_id", "pipeline_name", "stage_order", "stage_name"),
+        "contact_id", "pipeline_name", "stage_order", "stage_name",
         *named(
             days_to_reach=F.datediff(updated, utc_day("created_at")),
             days_in_stage=days_until(today, updated),

@@ -134,7 +134,7 @@ def lead_attribution(wh: Warehouse, period: Period) -> DataFrame:
 def headline_leads(wh: Warehouse, period: Period) -> DataFrame:
     """The leads that scorecards count: fresh ones, and if paid, traceable to an ad account."""
     return counted_leads(wh, period.alone()).select(
-        *("contact_id", "lead_date", "lead_source"),
+        "contact_id", "lead_date", "lead_source",
         source_group().alias("source_group"),
-        *("campaign_key", "account_label", "booked", "showed"),
+        "campaign_key", "account_label", "booked", "showed",
     )

@@ -68,13 +68,14 @@ def cohorts(wh: Warehouse, periods: Periods, booking_details: Sequence[str] = ()
 
 def is_upcoming(today: date) -> Column:
     """Whether the lead's appointment is still to come, which keeps a young show rate low."""
-    return flag(F.expr("booking.outcome = 'pending'") & (F.col("booking.start_time") > midnight(today)))
+    booking = F.col("booking")
+    return flag((booking["outcome"] == "pending") & (booking["start_time"] > midnight(today)))
 
 
 def lead_cohort(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """The leads of the period, how each entered it, and the appointment it led to."""
     return cohorts(wh, period.alone()).select(
-        *("contact_id", "lead_date", "is_created", "is_revived"),
-        *("booked", "booked_date", "calendar_id", "showed"),
+        "contact_id", "lead_date", "is_created", "is_revived",
+        "booked", "booked_date", "calendar_id", "showed",
         is_upcoming(today).alias("upcoming"),
     )

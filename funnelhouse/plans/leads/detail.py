@@ -109,8 +109,8 @@ def detailed_leads(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
     leads = replicated_join(leads, running.distinct(), "campaign_key", "contact_id", "left")
 
     return wh.catalog.with_calendar_name(leads).select(
-        *("tag", "contact_id", "email", "contact_name", "phone", "lead_date", "created_date"),
-        *("booked_in_range", "is_created", "is_revived", "form_source"),
+        "tag", "contact_id", "email", "contact_name", "phone", "lead_date", "created_date",
+        "booked_in_range", "is_created", "is_revived", "form_source",
         *named(
             utm_source=first_filled(F.lower("url_source")),
             dm_channel="channel",
@@ -159,8 +159,8 @@ def lead_drilldown(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
     )
     leads = detailed_leads(wh, periods, today)
     counts = leads.withColumn("segment", segments).selectExpr(
-        *("tag", "segment.*", "true AS leads", "n_opps AS opportunities"),
-        *("appt_booked AS booked", "appt_showed AS showed", "appt_upcoming AS upcoming"),
+        "tag", "segment.*", "true AS leads", "n_opps AS opportunities",
+        "appt_booked AS booked", "appt_showed AS showed", "appt_upcoming AS upcoming",
     )
     return add_up(["tag", "dimension", "label"], counts).withColumns(
         {"booking_rate": ratio("booked", "leads"), "show_rate": ratio("showed", "booked")}

@@ -35,7 +35,7 @@ def lead_detail_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads and rates by detailed source, social platform and campaign, against the prior period."""
+    """Leads and rates by detailed source, platform and campaign, now and in the prior period."""
     return detail.lead_drilldown(open_feeds(spark, data_dir), REPORT_MONTH.with_prior(), TODAY)
 
 

@@ -42,22 +42,19 @@ def intake_signals(
     """
     form = latest_submission(
         lead_submissions(wh),
-        *("submission_id", "submitted_at", "form_name", "referrer"),
-        *("event_source AS form_source", "campaign AS form_campaign"),
-        *("url_source", "url_medium", "url_campaign"),
+        "submission_id", "submitted_at", "form_name", "referrer",
+        "event_source AS form_source", "campaign AS form_campaign",
+        "url_source", "url_medium", "url_campaign",
     )
     booking = F.struct(
         "date_added", "appointment_id", "calendar_id", "outcome", "start_time", *booking_details
     )
-    by_tag = [
-        entry
-        for tag, period in periods.items()
-        for entry in (F.lit(tag), F.max(F.when(period.has_local("date_added"), booking)))
-    ]
+    tags = F.lit(list(periods)).cast("array<string>")
+    last_within = [F.max(F.when(p.has_local("date_added"), booking)) for p in periods.values()]
     bookings = per_contact(
         wh.valid_appointments,
         last_booking=F.max(booking),
-        period_bookings=F.create_map(*by_tag),
+        period_bookings=F.map_from_arrays(tags, F.array(*last_within)),
         walked_in=ever(mentions("title", "walk-in", "walk in")),
     )
     return attach(wh.contacts, form, bookings).withColumns(
@@ -98,7 +95,7 @@ def with_activity_signals(wh: Warehouse, contacts: DataFrame, **over_deals: Colu
 def contact_signals(wh: Warehouse) -> DataFrame:
     """The signals from forms, conversations, deals, appointments and payments, per contact."""
     return with_activity_signals(wh, intake_signals(wh, {})).select(
-        *("contact_id", "submission_id", "submitted_at", "form_source", "form_campaign"),
-        *("campaign", "channel", *DEAL_STATE),
-        *("n_opps", "has_paid", "has_appointment", "walked_in"),
+        "contact_id", "submission_id", "submitted_at", "form_source", "form_campaign",
+        "campaign", "channel", *DEAL_STATE,
+        "n_opps", "has_paid", "has_appointment", "walked_in",
     )

@@ -52,6 +52,7 @@ REPORTS: dict[str, Report] = {
         origins.conversions_by_source,
         payments.revenue_by_payer,
         payments.revenue_by_source,
+        payments.revenue_by_campaign,
         payments.revenue_by_service_region,
         gateway.gateway_balance_report,
         gateway.paid_consultations,
@@ -83,6 +84,7 @@ REPORTS: dict[str, Report] = {
         campaigns.campaign_crm_outcomes,
         campaigns.campaign_verdicts,
         social.aligned_social_leads,
+        social.cost_per_social_deal,
         social.returning_leads,
         social.opportunity_mix,
         traffic.web_scorecard,
@@ -103,6 +105,7 @@ REPORTS: dict[str, Report] = {
         consultants.consultant_show_rates,
         consultants.show_rate_benchmark,
         consultants.consultant_matrix,
+        consultants.consultation_takings,
         consultants.calendar_results,
         activity.follower_activity,
         activity.follower_activity_detail,
@@ -117,8 +120,10 @@ REPORTS: dict[str, Report] = {
         periodic.consultant_enrolments,
         periodic.tier_lead_metrics,
         periodic.booking_trend_overlay,
+        periodic.period_figures,
         periodic.goal_tracking,
         forecasts.forecast_daily_metrics,
+        forecasts.forecast_period_figures,
         forecasts.forecast_campaign_weekly,
     )
 }

@@ -119,7 +119,7 @@ def enrolment_detail(wh: Warehouse, period: Period) -> DataFrame:
         _credited_enrolments(wh, period)
         .join(wh.contacts, "contact_id")
         .select(
-            *("contact_id", "email", "owner_name", "office", "pipeline_name", "stage_name"),
+            "contact_id", "email", "owner_name", "office", "pipeline_name", "stage_name",
             *named(
                 touch_source=first_filled("latest_source", "first_source"),
                 moved_date=utc_day("updated_at"),

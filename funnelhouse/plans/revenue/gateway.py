@@ -28,13 +28,13 @@ def gateway_balance_report(wh: Warehouse, period: Period) -> DataFrame:
     """Gross, fees and net per local day and payee, for entries created on the period's UTC days."""
     entries = wh.ledger.where(period.has_utc("created_at")).select(
         *named(local_day=local_day("created_at"), payee=_payee(), transactions=F.lit(True)),
-        *("gross", "fee", "net"),
+        "gross", "fee", "net",
     )
     totals = wh.catalog.with_consultant_named_in(add_up(["local_day", "payee"], entries), "payee")
     is_nobody = F.col("payee").isin(BILLING_PAYEE, OTHER_PAYEE)
     office = F.when(is_nobody, "-").otherwise(or_else("office", HEAD_OFFICE))
     return totals.select(
-        *("local_day", "payee", office.alias("office"), "transactions"),
+        "local_day", "payee", office.alias("office"), "transactions",
         *(money(amount).alias(amount) for amount in ("gross", "fee", "net")),
     )
 
@@ -74,9 +74,9 @@ def paid_consultations(wh: Warehouse, period: Period) -> DataFrame:
     first_of_day = earliest_per_key(
         paid.withColumn("day", utc_day("date_added")),
         ["contact_id", "day"],
-        *("date_added", "appointment_id"),
+        "date_added", "appointment_id",
     ).select(
-        *("contact_id", "day", "calendar_id", "consultant_id"),
+        "contact_id", "day", "calendar_id", "consultant_id",
         *named(meeting_date=meeting_date, counts=counts),
     )
 

@@ -31,7 +31,7 @@ def conversion_detail(wh: Warehouse, period: Period) -> DataFrame:
     """Each conversion with the contact's source and the calendar of their last meeting."""
     form = latest_submission(
         wh.named_submissions,
-        *("campaign", "event_source", "form_name", "referrer", "url_source", "url_campaign"),
+        "campaign", "event_source", "form_name", "referrer", "url_source", "url_campaign",
     )
     people = attach(
         wh.contacts,
@@ -48,8 +48,8 @@ def conversion_detail(wh: Warehouse, period: Period) -> DataFrame:
     )
     converted = contact_conversions(wh, period).join(people, "contact_id")
     return wh.catalog.with_calendar_name(converted).select(
-        *("contact_id", "conv_type", "email", "changed_date", *DEAL_STATE),
-        *("calendar_id", "calendar_name"),
+        "contact_id", "conv_type", "email", "changed_date", *DEAL_STATE,
+        "calendar_id", "calendar_name",
         *named(source=_source(), source_detail=origin),
     )
 

@@ -11,7 +11,8 @@ from funnelhouse.functions.columns import first_fit, named
 from funnelhouse.functions.dates import utc_day
 from funnelhouse.functions.numbers import money
 from funnelhouse.functions.stages import in_pipeline
-from funnelhouse.functions.text import is_filled, is_one_of
+from funnelhouse.functions.text import filled_or, is_filled, is_one_of
+from funnelhouse.functions.tracking import campaign_of
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import tag_periods
 from funnelhouse.operators.totals import share_of_total
@@ -77,6 +78,16 @@ def revenue_by_source(wh: Warehouse, period: Period) -> DataFrame:
     return sources.withColumn("revenue_share", share_of_total("revenue"))
 
 
+def revenue_by_campaign(wh: Warehouse, period: Period) -> DataFrame:
+    """Payers and net cash by the campaign in the payer's stored source label."""
+    campaign = filled_or(campaign_of("stored_source"), V.NO_CAMPAIGN)
+    return (
+        _payers(wh, period)
+        .groupBy(campaign.alias("campaign"))
+        .agg(*named(payers=F.count("*"), revenue=money(F.sum("revenue"))))
+    )
+
+
 def revenue_by_service_region(wh: Warehouse, period: Period) -> DataFrame:
     """Payers and net cash by region and by the service line of the payer's newest deal."""
     deal = newest_deal(wh.deals.where("pipeline_name IS NOT NULL"), "pipeline_name")

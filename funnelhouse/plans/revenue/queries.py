@@ -51,6 +51,11 @@ def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.revenue_by_source(open_feeds(spark, data_dir), REPORT_MONTH)
 
 
+def revenue_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net cash by the campaign that the CRM holds for the payer."""
+    return payments.revenue_by_campaign(open_feeds(spark, data_dir), REPORT_MONTH)
+
+
 def revenue_by_service_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net cash by the payer's service line and region."""
     return payments.revenue_by_service_region(open_feeds(spark, data_dir), REPORT_MONTH)

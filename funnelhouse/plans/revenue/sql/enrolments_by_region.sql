@@ -5,6 +5,7 @@ WITH enrolled AS (
     WHERE is_enrolled AND created_utc BETWEEN '2026-07-01' AND '2026-07-31'
     GROUP BY contact_id
 )
-SELECT coalesce(office, replace(c.region, 'Unidentified', 'Others')) AS region, count(*) AS enrolments
+SELECT coalesce(office, replace(c.region, 'Unidentified', 'Others')) AS region,
+       count(*) AS enrolments
 FROM enrolled JOIN current_contacts c USING (contact_id)
 GROUP BY ALL

@@ -1,13 +1,6 @@
--- uses: load_gateway_charges, current_appointments
-WITH matched AS (
-    SELECT * FROM load_gateway_charges JOIN current_appointments USING (contact_id)
-    WHERE net > 0 AND created_date IS NOT NULL AND is_valid AND is_paid
-    QUALIFY row_number() OVER (
-        PARTITION BY charge_id ORDER BY abs(booked_utc - created_date) NULLS LAST, date_added, id) = 1
-)
+-- uses: matched_charges
 SELECT contact_id, calendar_id, held_utc AS meeting_date, consultant_id, count(*) AS charges,
        sum(amount)::DECIMAL(18, 2) AS amount, sum(net)::DECIMAL(18, 2) AS net
-FROM matched
-WHERE NOT regexp_matches(lower(coalesce(title, '')), 'follow[- ]?up')
-  AND held_utc BETWEEN '2026-07-01' AND '2026-07-31' AND isodow(held_utc) <= 5
+FROM matched_charges
+WHERE held_utc BETWEEN '2026-07-01' AND '2026-07-31'
 GROUP BY ALL

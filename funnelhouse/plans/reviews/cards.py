@@ -40,24 +40,29 @@ def executive_cards_by_region(wh: Warehouse, periods: Periods, today: date) -> D
     )
     bookings = tag_periods(wh.appointments, utc_day("date_added"), periods)
     booking_counts = named(
-        bookings=F.lit(True), meetings=is_resolved, attended=is_resolved & F.expr("outcome = 'show'")
+        bookings=F.lit(True),
+        meetings=is_resolved,
+        attended=is_resolved & F.expr("outcome = 'show'"),
     )
 
     keys = ["contact_id", "tag"]
-    contacts = add_up(keys, deals.select(*keys, *deal_counts), bookings.select(*keys, *booking_counts))
+    contacts = add_up(
+        keys, deals.select(*keys, *deal_counts), bookings.select(*keys, *booking_counts)
+    )
     regions = wh.contacts.select("contact_id", region("city").alias("region"))
     figures = (
         contacts.join(regions, "contact_id")
         .withColumn("region", and_total("region", V.ALL))
         .selectExpr(
-            *("tag", "region", "leads", "value AS opportunity_value"),
+            "tag", "region", "leads", "value AS opportunity_value",
             "IF(bookings > 0, leads, 0) AS booked",
-            *("enrolments > 0 AS coes", "voes"),
+            "enrolments > 0 AS coes", "voes",
             "IF(education_deals > 0, meetings, 0) AS resolved",
             "IF(education_deals > 0, attended, 0) AS shows",
         )
     )
-    cards = period_rows(wh.spark, periods).select("tag", each_label([*REGIONS, V.ALL]).alias("region"))
+    every_region = each_label([*REGIONS, V.ALL]).alias("region")
+    cards = period_rows(wh.spark, periods).select("tag", every_region)
     return add_up(["tag", "region"], figures, cards).withColumns(
         {
             "opportunity_value": money("opportunity_value"),
@@ -86,11 +91,14 @@ def performance_extremes(wh: Warehouse, period: Period, exchange_rate: Decimal)
     # Scaled to whole numbers first, equal quotients are equal doubles and tie properly.
     standing = "double(IF(lowest, total, -total) * 10000) / support"
     winners = first_per_key(candidates, ["finding"], standing, "support DESC", "subject")
-    return winners.select("finding", "subject", ratio("total", "support").alias("measure"), "support")
+    measure = ratio("total", "support").alias("measure")
+    return winners.select("finding", "subject", measure, "support")
 
 
 def _finding(name: str, min_support: int, lowest: bool) -> Column:
-    return F.struct(*named(finding=F.lit(name), min_support=F.lit(min_support), lowest=F.lit(lowest)))
+    return F.struct(
+        *named(finding=F.lit(name), min_support=F.lit(min_support), lowest=F.lit(lowest))
+    )
 
 
 def _contests(subjects: DataFrame, *findings: Column) -> DataFrame:

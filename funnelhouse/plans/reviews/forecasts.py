@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.forecast import fill_gaps, forecast
 from funnelhouse.operators.totals import add_up, and_total, stack
 from funnelhouse.periods import Period
+from funnelhouse.plans.reviews.periodic import period_figures
 
 _BAND = ("forecast", "lower_bound", "upper_bound")
 
@@ -70,3 +72,22 @@ def forecast_campaign_weekly(wh: Warehouse, today: date, horizon: int = 3) -> Da
     return forecast(fill_gaps(series, keys), keys, horizon).select(
         *keys, week_start.alias("week_start"), "points", *_BAND
     )
+
+
+def forecast_period_figures(
+    wh: Warehouse, period: Period, exchange_rate: Decimal, grain: str = "month", horizon: int = 3
+) -> DataFrame:
+    """Each of the `period_figures`, continued from the period's whole days, weeks or months."""
+    buckets = [bucket for bucket in period.split(grain) if bucket.is_whole(grain)]
+    figures = period_figures(wh, {str(n): b for n, b in enumerate(buckets)}, exchange_rate)
+    series = figures.drop("since", "until").unpivot("tag", None, "metric", "value")
+    ahead = forecast(
+        series.selectExpr("metric", "int(tag) AS step", "double(value) AS value"),
+        ["metric"],
+        horizon,
+        season=7 if grain == "day" else 1,
+    )
+    first_day = buckets[0].since if buckets else period.since
+    calendar = Period(first_day, period.until + timedelta(days=31 * horizon)).split(grain)
+    starts = F.lit([bucket.since for bucket in calendar[: len(buckets) + horizon]])
+    return ahead.select("metric", F.get(starts, "step").alias("period_start"), "points", *_BAND)

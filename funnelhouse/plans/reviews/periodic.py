@@ -13,9 +13,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import named
+from funnelhouse import vocabulary as V
+from funnelhouse.functions.columns import ever, named
 from funnelhouse.functions.dates import bucket_start
 from funnelhouse.functions.numbers import converted, exact, ratio
+from funnelhouse.functions.stages import at_or_past
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import period_rows, tag_periods
 from funnelhouse.operators.totals import add_up
@@ -30,7 +32,6 @@ from funnelhouse.plans.leads.attribution import (
 )
 from funnelhouse.plans.per_contact import attach, latest_meeting
 from funnelhouse.plans.revenue.conversions import conversions
-from funnelhouse.vocabulary import UNASSIGNED
 
 _LEAD_COUNTS = ("true AS leads", "booked", "showed")
 
@@ -63,14 +64,14 @@ def business_review(
     )
     ads = wh.catalog.with_account_label(wh.ad_daily.where(period.has_day("report_date"))).select(
         bucket_start("report_date", grain).alias(start),
-        *(*named(block=F.lit("paid"), segment="account_label"), "spend", "link_clicks"),
+        *named(block=F.lit("paid"), segment="account_label"), "spend", "link_clicks",
     )
     totals = add_up(keys, segments.selectExpr(*keys, *_LEAD_COUNTS), ads)
 
     is_paid = F.col("block") == "paid"
     spend = F.when(is_paid, converted("spend", exchange_rate))
     return totals.where("segment IS NOT NULL").select(
-        *(*keys, "leads", "booked", "showed"),
+        *keys, "leads", "booked", "showed",
         *named(
             show_rate=ratio("showed", "booked"),
             spend=spend,
@@ -87,7 +88,7 @@ def consultant_enrolments(wh: Warehouse, period: Period, grain: str = "week") ->
     met = wh.catalog.with_consultant(latest_meeting(wh.valid_appointments, "calendar_id"))
     return (
         attach(enrolments, met)
-        .fillna(UNASSIGNED, "consultant_id")
+        .fillna(V.UNASSIGNED, "consultant_id")
         .groupBy(bucket_start("changed_date", grain).alias(f"{grain}_start"), "consultant_id")
         .agg(F.count("*").alias("enrolments"))
     )
@@ -108,7 +109,7 @@ def period_lead_metrics(wh: Warehouse, periods: Iterable[Period]) -> DataFrame:
 
 def tier_lead_metrics(wh: Warehouse, period: Period) -> DataFrame:
     """`period_lead_metrics` for the ten-day tiers of the period."""
-    return period_lead_metrics(wh, period.tiers())
+    return period_lead_metrics(wh, period.split("tier"))
 
 
 def booking_trend_overlay(wh: Warehouse, period: Period) -> DataFrame:
@@ -124,22 +125,30 @@ def booking_trend_overlay(wh: Warehouse, period: Period) -> DataFrame:
     return add_up(["grain", "bucket_start", "tag"], rows)
 
 
+def period_figures(wh: Warehouse, periods: Periods, exchange_rate: Decimal) -> DataFrame:
+    """The main figures of each period. Leads here include contacts who only booked."""
+    visa_booked = ever(at_or_past(V.VISA, V.VISA_BOOKED_ORDER))
+    leads = attributed_leads(wh, periods, visa_booked=visa_booked).where(is_real_lead())
+    kinds = named(leads=F.lit(True), paid_leads=is_paid_lead(), organic_leads=~is_paid_lead())
+    keys = ["tag", "since", "until"]
+    totals = add_up(
+        keys,
+        period_rows(wh.spark, periods),
+        leads.select(*keys, *kinds, "booked", "showed", "visa_booked"),
+        conversions(wh, periods).selectExpr(*keys, "conv_type = 'COE' AS coes"),
+        tag_periods(wh.ad_daily, "report_date", periods).selectExpr(*keys, "spend AS ad_spend"),
+    )
+    return totals.withColumn("ad_spend", converted("ad_spend", exchange_rate))
+
+
 def goal_tracking(
     wh: Warehouse, period: Period, exchange_rate: Decimal, goal: Goal = USUAL_GOAL
 ) -> DataFrame:
     """Each month's enrolments against a compounding target, with costs and the leads it takes."""
-    months = tagged(period.months())
-    totals = add_up(
-        ["since"],
-        period_rows(wh.spark, months).select("since"),
-        attributed_leads(wh, months).select("since", is_real_lead().alias("leads")),
-        conversions(wh, months).selectExpr("since", "conv_type = 'COE' AS coes"),
-        tag_periods(wh.ad_daily, "report_date", months).select("since", "spend"),
-    )
-
+    totals = period_figures(wh, tagged(period.split("month")), exchange_rate)
     by_month = Window.partitionBy().orderBy("since")
     target = goal.first_target * F.pow(F.lit(goal.growth), F.row_number().over(by_month) - 1)
-    spend, leads = converted("spend", exchange_rate), F.col("leads")
+    spend, leads = F.col("ad_spend"), F.col("leads")
     best_recent = F.greatest(leads, F.lag(leads).over(by_month), F.lit(1))
     return totals.select(
         *named(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.defaults import (
+    CLOSED_MONTHS,
     EXCHANGE_RATE,
     FIRST_PULL,
     PREVIOUS_MONTH,
@@ -13,7 +14,7 @@ from funnelhouse.defaults import (
     TODAY,
 )
 from funnelhouse.model.warehouse import open_feeds
-from funnelhouse.periods import DAY, Period
+from funnelhouse.periods import DAY, Period, tagged
 from funnelhouse.plans.reviews import cards, forecasts, periodic
 
 
@@ -40,7 +41,7 @@ def weekly_consultant_enrolments(spark: SparkSession, data_dir: str) -> DataFram
 
 def period_lead_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, bookings and shows for the ten-day tiers of the last two closed months."""
-    tiers = Period(PREVIOUS_MONTH.since, REPORT_MONTH.until).tiers()
+    tiers = Period(PREVIOUS_MONTH.since, REPORT_MONTH.until).split("tier")
     return periodic.period_lead_metrics(open_feeds(spark, data_dir), tiers)
 
 
@@ -51,8 +52,19 @@ def booking_trend_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments against the growth target, for every closed month since the first pull."""
-    months = Period(FIRST_PULL, REPORT_MONTH.until)
-    return periodic.goal_tracking(open_feeds(spark, data_dir), months, EXCHANGE_RATE)
+    return periodic.goal_tracking(open_feeds(spark, data_dir), CLOSED_MONTHS, EXCHANGE_RATE)
+
+
+def monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, bookings, enrolments and spend of every closed month, each with its own cohort."""
+    months = tagged(CLOSED_MONTHS.split("month"))
+    return periodic.period_figures(open_feeds(spark, data_dir), months, EXCHANGE_RATE).drop("tag")
+
+
+def forecast_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly figures, continued for the three months after the last closed one."""
+    wh = open_feeds(spark, data_dir)
+    return forecasts.forecast_period_figures(wh, CLOSED_MONTHS, EXCHANGE_RATE)
 
 
 def forecast_daily_metrics(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:

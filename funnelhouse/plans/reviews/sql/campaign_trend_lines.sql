@@ -12,7 +12,8 @@ WITH weekly AS (
            coalesce(leads, 0) AS leads
     FROM grid LEFT JOIN weekly USING (campaign_id, week)
 ), fits AS (
-    SELECT campaign_id, metric, max(week) + unnest([7, 14, 21]) AS week_start, count(*)::INT AS points,
+    SELECT campaign_id, metric, max(week) + unnest([7, 14, 21]) AS week_start,
+           count(*)::INT AS points,
            regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
     FROM series UNPIVOT (y FOR metric IN (spend, leads)) GROUP BY campaign_id, metric
 )

@@ -6,7 +6,8 @@ WITH places AS (
            sum(monetary_value) FILTER (pipeline_name = 'L2C-Education') AS worth,
            count(*) FILTER (pipeline_name = 'L2C-Education' AND EXISTS (
                FROM current_appointments a
-               WHERE a.contact_id = d.contact_id AND booked_utc BETWEEN since AND until)) AS bookers,
+               WHERE a.contact_id = d.contact_id AND booked_utc BETWEEN since AND until))
+                   AS bookers,
            count(DISTINCT contact_id) FILTER (is_enrolled) AS enrolled,
            count(*) FILTER (pipeline_name = 'L2C-Visa' AND stage_name = 'Visa Appointment Booked')
                AS visas
@@ -21,7 +22,8 @@ WITH places AS (
       AND contact_id IN (SELECT contact_id FROM current_deals WHERE pipeline_name = 'L2C-Education')
     GROUP BY tag, region
 )
-SELECT tag, region, coalesce(n, 0) AS leads, coalesce(worth, 0)::DECIMAL(18, 2) AS opportunity_value,
+SELECT tag, region, coalesce(n, 0) AS leads,
+       coalesce(worth, 0)::DECIMAL(18, 2) AS opportunity_value,
        coalesce(bookers, 0) AS booked, coalesce(enrolled, 0) AS coes, coalesce(visas, 0) AS voes,
        coalesce(held, 0) AS resolved, coalesce(came, 0) AS shows,
        booked / nullif(leads, 0) AS booking_rate, shows / nullif(resolved, 0) AS show_rate

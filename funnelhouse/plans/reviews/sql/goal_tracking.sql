@@ -10,7 +10,8 @@ WITH totals AS (
 )
 SELECT *, 50 * pow(1.16, date_diff('month', DATE '2025-10-01', month_start)) AS coe_target,
        coes / coe_target AS attainment, ad_spend / nullif(leads, 0) AS cost_per_lead,
-       ad_spend / nullif(coes, 0) AS cost_per_coe, coe_target * leads / nullif(coes, 0) AS leads_needed,
+       ad_spend / nullif(coes, 0) AS cost_per_coe,
+       coe_target * leads / nullif(coes, 0) AS leads_needed,
        round(1.16 * greatest(leads, lag(leads) OVER (ORDER BY month_start), 1))::BIGINT
            AS suggested_leads
 FROM totals

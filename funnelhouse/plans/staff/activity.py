@@ -103,8 +103,8 @@ def follower_activity_detail(wh: Warehouse, period: Period) -> DataFrame:
         wh.contacts.select("contact_id", "contact_name", "email", "phone"),
     )
     return salted_join(wh.deals, contacts, "contact_id", spread_by="opportunity_id").select(
-        *("opportunity_id", "opportunity_name", "contact_id", "contact_name", "email", "phone"),
-        *(*DEAL_STATE, "users", "worked_by"),
+        "opportunity_id", "opportunity_name", "contact_id", "contact_name", "email", "phone",
+        *DEAL_STATE, "users", "worked_by",
     )
 
 
@@ -130,7 +130,7 @@ def staged_activity(
     )
     in_scope = origins.where(F.col("origin_pipeline").isin(*pipelines))
     return staged.join(in_scope, "contact_id").select(
-        *("user_id", "contact_id", "day", "origin_pipeline"),
+        "user_id", "contact_id", "day", "origin_pipeline",
         classify("stage", STAGE_LABELS, LATER_STAGE).alias("stage_label"),
     )
 
@@ -164,5 +164,5 @@ def staff_reach_approx(wh: Warehouse) -> DataFrame:
     )
     return levels.select(
         *named(user_id=or_else("user_id", V.EVERY), period=or_else("month", "all")),
-        *("first_day", "last_day", "contacts"),
+        "first_day", "last_day", "contacts",
     )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
 from funnelhouse.functions.columns import named
+from funnelhouse.functions.dates import bucket_start
 from funnelhouse.functions.numbers import money, or_zero, ratio
 from funnelhouse.functions.stages import is_enrolled, is_visa_booked
 from funnelhouse.functions.text import or_else
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.totals import add_up
+from funnelhouse.operators.totals import add_up, stack
 from funnelhouse.periods import DAY, Period
 from funnelhouse.plans.per_contact import attach, per_contact, with_contact
 from funnelhouse.plans.revenue.gateway import paid_consultations
@@ -29,7 +30,9 @@ SHOW_RATE_WEIGHT = Fraction(3, 5)
 
 
 def _show_rates(wh: Warehouse, appointments: DataFrame, min_per_calendar: int) -> DataFrame:
-    counts = appointments.selectExpr("calendar_id", "true AS appointments", "outcome = 'show' shows")
+    counts = appointments.selectExpr(
+        "calendar_id", "true AS appointments", "outcome = 'show' AS shows"
+    )
     calendars = add_up(["calendar_id"], counts).where(F.col("appointments") >= min_per_calendar)
     staffed = wh.catalog.with_consultant(calendars).where("consultant_id IS NOT NULL")
     totals = add_up(["consultant_id"], staffed.select("consultant_id", "appointments", "shows"))
@@ -63,7 +66,7 @@ def consultant_matrix(
 ) -> DataFrame:
     """Every consultant's meetings, use of capacity, conversions and takings, with a rank."""
     meetings = wh.catalog.with_calendar_name(consultant_meetings(wh, period)).select(
-        *("contact_id", "consultant_id", "appointments", "showed", "noshow"),
+        "contact_id", "consultant_id", "appointments", "showed", "noshow",
         F.when(is_online(), F.col("appointments")).alias("online"),
     )
     totals = add_up(
@@ -86,7 +89,7 @@ def consultant_matrix(
         or_zero(score).desc(), appointments.desc(), "consultant_id"
     )
     return totals.select(
-        *("consultant_id", "appointments", "showed", "noshow", "online"),
+        "consultant_id", "appointments", "showed", "noshow", "online",
         *named(
             slots=F.lit(slots).cast("bigint"),
             utilisation=ratio(appointments, F.lit(slots)),
@@ -100,6 +103,19 @@ def consultant_matrix(
     )
 
 
+def consultation_takings(wh: Warehouse, period: Period, grain: str = "saturday_week") -> DataFrame:
+    """Per bucket and charging consultant: weekday meetings, paid ones and their takings."""
+    meetings = wh.catalog.with_consultant(on_weekdays(wh.valid_appointments, period))
+    keys = ["meeting_date", "consultant_id"]
+    rows = stack(
+        meetings.where("is_paid").selectExpr(*keys, "true AS booked", "outcome = 'show' AS showed"),
+        paid_consultations(wh, period).selectExpr(*keys, "true AS paid_count", "net AS paid_total"),
+    )
+    buckets = rows.withColumn("period_start", bucket_start("meeting_date", grain))
+    totals = add_up(["period_start", "consultant_id"], buckets.drop("meeting_date"))
+    return totals.withColumn("paid_total", money("paid_total"))
+
+
 def calendar_results(wh: Warehouse, period: Period) -> DataFrame:
     """Per calendar: the contacts it met on weekdays, their conversions and their CRM payments.
 

@@ -81,7 +81,7 @@ def opportunity_breakdown(wh: Warehouse, period: Period) -> DataFrame:
         .withColumn("label", and_total("label", V.TOTAL))
     )
     per_lead = add_up(["contact_id", "section", "label"], labelled).selectExpr(
-        *("section", "label", "true AS contacts", "deals AS opportunities"),
-        *("deals - 1 AS duplicates", "booked > 0 AS booked", "showed > 0 AS showed"),
+        "section", "label", "true AS contacts", "deals AS opportunities",
+        "deals - 1 AS duplicates", "booked > 0 AS booked", "showed > 0 AS showed",
     )
     return add_up(["section", "label"], per_lead)

@@ -35,7 +35,7 @@ def is_online() -> Column:
 def known_meeting_counts(wh: Warehouse, period: Period, *keys: str) -> DataFrame:
     """Weekday meetings by status and amount paid, per known contact and `keys`."""
     rows = on_weekdays(wh.tracked_appointments, period).select(
-        *("contact_id", *keys, F.lit(True).alias("appointments")),
+        "contact_id", *keys, F.lit(True).alias("appointments"),
         *(is_one_of("appointment_status", status).alias(status) for status in STATUSES),
         *named(paid_count=F.col("amount_paid") > 0, paid_total="amount_paid"),
     )
@@ -55,9 +55,9 @@ def appointment_detail(wh: Warehouse, period: Period) -> DataFrame:
     meetings = on_weekdays(wh.tracked_appointments, period)
     people = labelled_contacts(wh).select("contact_id", "contact_name", "email", "latest_source")
     return salted_join(meetings, people, "contact_id", spread_by="appointment_id").selectExpr(
-        *("appointment_id", "contact_id", "calendar_id", "contact_name", "email"),
-        *("appointment_status", "outcome", "start_time", "date_added AS booked_at"),
-        *("amount_paid", "latest_source"),
+        "appointment_id", "contact_id", "calendar_id", "contact_name", "email",
+        "appointment_status", "outcome", "start_time", "date_added AS booked_at",
+        "amount_paid", "latest_source",
     )
 
 
@@ -91,15 +91,14 @@ def slot_utilisation(
     grain: str = "saturday_week",
     slots_per_day: int = V.SLOTS_PER_DAY,
 ) -> DataFrame:
-    """Paid and organic bookings against the consultants' capacity, for each bucket of the period."""
+    """Paid and organic bookings against the consultants' capacity, per bucket of the period."""
     week = bucket_start("meeting_date", grain).alias("week_start")
     meetings = on_weekdays(wh.valid_appointments, period).select(
         "contact_id", week, *named(bookings=F.lit(True), shows=F.col("outcome") == "show")
     )
     paid = wh.contacts.where(F.col("source_class") == PAID_CLASS)
-    bookings = attach(
-        add_up(["contact_id", "week_start"], meetings), paid.selectExpr("contact_id", "true AS paid")
-    ).selectExpr(
+    by_contact = add_up(["contact_id", "week_start"], meetings)
+    bookings = attach(by_contact, paid.selectExpr("contact_id", "true AS paid")).selectExpr(
         "week_start",
         "IF(paid, bookings, 0) AS paid_bookings",
         "IF(paid, shows, 0) AS paid_shows",

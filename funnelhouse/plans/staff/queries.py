@@ -49,6 +49,11 @@ def consultant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return consultants.consultant_matrix(open_feeds(spark, data_dir), REPORT_MONTH, TODAY)
 
 
+def weekly_consultation_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meetings and gateway takings of the consultants who charge, per Saturday-to-Friday week."""
+    return consultants.consultation_takings(open_feeds(spark, data_dir), CAPACITY_WEEKS)
+
+
 def calendar_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions and CRM payments of the contacts that each calendar met."""
     return consultants.calendar_results(open_feeds(spark, data_dir), REPORT_MONTH)

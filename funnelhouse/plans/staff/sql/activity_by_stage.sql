@@ -1,2 +1,3 @@
 -- uses: staged_activity
-SELECT user_id, stage_label, count(DISTINCT contact_id) AS contacts FROM staged_activity GROUP BY ALL
+SELECT user_id, stage_label, count(DISTINCT contact_id) AS contacts
+FROM staged_activity GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: weekday_meetings, current_contacts, clients, show_rate_benchmark, paid_consultations
 WITH totals AS (
     SELECT k.id AS consultant_id, count(m.id) AS appointments,
-           count(*) FILTER (state = 'showed') AS showed, count(*) FILTER (state = 'noshow') AS noshow,
+           count(*) FILTER (state = 'showed') AS showed,
+           count(*) FILTER (state = 'noshow') AS noshow,
            count(*) FILTER (calendar_name ILIKE '%online%') AS online, 299::BIGINT AS slots,
            appointments / 299 AS utilisation, showed / nullif(appointments, 0) AS show_rate,
            show_rate - (SELECT max(benchmark) FROM show_rate_benchmark) AS benchmark_gap,

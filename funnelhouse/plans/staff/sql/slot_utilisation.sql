@@ -10,7 +10,8 @@ WITH weekdays AS (
     FROM current_appointments LEFT JOIN current_contacts USING (contact_id) WHERE is_valid
 ), totals AS (
     SELECT week_start, count(*) FILTER (paid) AS paid_bookings,
-           count(*) FILTER (paid AND came) AS paid_shows, count(*) FILTER (NOT paid) AS organic_bookings,
+           count(*) FILTER (paid AND came) AS paid_shows,
+           count(*) FILTER (NOT paid) AS organic_bookings,
            count(*) FILTER (NOT paid AND came) AS organic_shows,
            13 * count(DISTINCT day) * (SELECT count(*) FROM crm_catalog WHERE kind = 'consultant')
                AS slots

@@ -8,7 +8,8 @@ WITH views AS (
     FROM current_submissions
     WHERE kind = 'form' AND sent_utc BETWEEN '2026-07-01' AND '2026-07-31' GROUP BY ALL
 )
-SELECT page_path, coalesce(seen, 0)::BIGINT AS page_views, coalesce(users, 0)::BIGINT AS active_users,
+SELECT page_path, coalesce(seen, 0)::BIGINT AS page_views,
+       coalesce(users, 0)::BIGINT AS active_users,
        coalesce(forms, 0) AS form_fills, coalesce(people, 0) AS form_contacts,
        form_fills / nullif(active_users, 0) AS conv_rate
 FROM views FULL JOIN fills USING (page_path)

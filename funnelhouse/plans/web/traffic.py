@@ -68,8 +68,8 @@ def web_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
         *_search_figures(),
     )
     return add_up(["tag"], rows).select(
-        *("tag", *site, ratio("engaged_sessions", "sessions").alias("engagement_rate")),
-        *("key_events", "search_clicks", "search_impressions"),
+        "tag", *site, ratio("engaged_sessions", "sessions").alias("engagement_rate"),
+        "key_events", "search_clicks", "search_impressions",
         ratio("position_weight", "search_impressions").alias("avg_position"),
     )
 
@@ -95,8 +95,8 @@ def traffic_by_region(wh: Warehouse, period: Period) -> DataFrame:
     visits = _rows(wh, period, _is_report("sessions"))
     rows = visits.withColumn("city", F.nullif("city", F.lit(NONE))).select(
         region("city").alias("region"),
-        *("report_date", "sessions", _engaged_sessions().alias("engaged_sessions")),
-        *("active_users", "key_events"),
+        "report_date", "sessions", _engaged_sessions().alias("engaged_sessions"),
+        "active_users", "key_events",
     )
     totals = add_up(["region", "report_date"], rows)
     return totals.withColumn("engaged_sessions", F.col("engaged_sessions").cast("decimal(18,4)"))
@@ -106,7 +106,7 @@ def page_conversion(wh: Warehouse, period: Period) -> DataFrame:
     """Form fills against visitors for every page but the home page."""
     views = _rows(wh, period, _is_report("pages")).select(
         F.regexp_replace(F.lower("page_path"), r"/\z", "").alias("page_path"),
-        *("page_views", "active_users"),
+        "page_views", "active_users",
     )
     fills = wh.forms.where(period.has_utc("submitted_at"))
     totals = named(
@@ -133,6 +133,6 @@ def top_search_results(wh: Warehouse, period: Period, k: int = 40) -> DataFrame:
     )
     order = [F.desc("clicks"), F.desc("impressions"), F.asc("dimension_value")]
     return top_k(add_up(keys, rows), k, order, per=["dimension_name"]).select(
-        *("dimension_name", "rank", "dimension_value", "clicks", "impressions"),
+        "dimension_name", "rank", "dimension_value", "clicks", "impressions",
         ratio("position_weight", "impressions").alias("avg_position"),
     )

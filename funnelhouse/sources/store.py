@@ -106,7 +106,7 @@ class Table:
         return self.spec.without_withdrawals(rows).drop("written_in")
 
     def history(self) -> DataFrame:
-        """All rows since the last base, replaced ones too, with the version each was `written_in`."""
+        """All rows since the last base, replaced ones too, and the version `written_in`."""
         return self._scan(self._segments())
 
     def last_write(self) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_opportunity_upsert(
     wh = StoredWarehouse(store)
     links = wh.followers.groupBy("opportunity_id").count()
     return wh.opportunities.join(links, "opportunity_id", "left").select(
-        *("opportunity_id", "seq", "contact_id", "stage_id", "status", "monetary_value"),
+        "opportunity_id", "seq", "contact_id", "stage_id", "status", "monetary_value",
         "updated_at",
         or_zero("count").alias("followers"),
     )
@@ -52,7 +52,7 @@ def stream_message_ingest(
     wh = StoredWarehouse(store)
     events = wh.stage_events.select("event_id")
     return wh.messages.join(events, F.expr("message_id = event_id"), "left").select(
-        *("message_id", "conversation_id", "contact_id", "user_id", "message_type", "direction"),
+        "message_id", "conversation_id", "contact_id", "user_id", "message_type", "direction",
         "date_added",
         F.isnotnull("event_id").alias("is_stage_event"),
     )
@@ -68,8 +68,8 @@ def stream_ad_restatements(
     store = Store.at(spark, store_dir)
     replay(Feeds(spark, data_dir), Ingest(store, [tables.AD_DAILY], lookback))
     return StoredWarehouse(store).ad_daily.select(
-        *("account_id", "campaign_id", "report_date", "country", "seq"),
-        *("spend", "impressions", "clicks"),
+        "account_id", "campaign_id", "report_date", "country", "seq",
+        "spend", "impressions", "clicks",
     )
 
 
@@ -86,7 +86,7 @@ def stream_web_restatements(
     rows = StoredWarehouse(store).web_reports.selectExpr(
         *keys,
         "true AS stored_rows",
-        *("sessions", "page_views", "event_count", "click_count AS clicks", "impressions"),
+        "sessions", "page_views", "event_count", "click_count AS clicks", "impressions",
     )
     return add_up(keys, rows)
 
@@ -102,8 +102,8 @@ def stream_daily_kpis(
     replay(landing, Ingest(store, specs, after_batch=[refresh_figures]))
     figures = store.table(tables.DAILY_CRM).read()
     return figures.select(
-        *("kpi_date", "total_leads", "bookings", "shows", "no_shows"),
-        *("new_opportunities", "won_opportunities", "value_added"),
+        "kpi_date", "total_leads", "bookings", "shows", "no_shows",
+        "new_opportunities", "won_opportunities", "value_added",
     )
 
 

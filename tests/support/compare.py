@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from funnelhouse import plain_sql
+from funnelhouse.functions.text import WHITE_SPACE
 from funnelhouse.sources.feeds import SCHEMAS
 
 
@@ -55,17 +58,26 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, name: str) -> None:
-    actual, expected = rows.toArrow(), sql_table(data_dir, name)
+def assert_matches_sql(actual: pa.Table, data_dir: str, name: str) -> None:
+    expected = sql_table(data_dir, name)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text, one operator per line."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().replace(WHITE_SPACE, "<white space>")
+
+
 def _comparable(row: dict) -> tuple:
-    return tuple(
-        (name, float(f"{round(value, 11):.10g}") if isinstance(value, float) else value)
-        for name, value in sorted(row.items())
-    )
+    def plain(value):
+        if isinstance(value, float):
+            return float(f"{round(value, 11):.10g}")
+        return tuple(value) if isinstance(value, list) else value
+
+    return tuple((name, plain(value)) for name, value in sorted(row.items()))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

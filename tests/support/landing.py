@@ -23,9 +23,9 @@ TODAY = date(2026, 8, 5)
 
 PIPELINES = {
     "L2C-Education": [
-        *("New Lead", "Qualifier", "Pre Sales (1)", "Pre Sales (2)", "Booking Link Shared"),
-        *("Appointment Booked", "No Show", "Post Consultation", "Initial Requested"),
-        *("Initial Received", "Deposit Paid", "COE Received", "Cold Leads"),
+        "New Lead", "Qualifier", "Pre Sales (1)", "Pre Sales (2)", "Booking Link Shared",
+        "Appointment Booked", "No Show", "Post Consultation", "Initial Requested",
+        "Initial Received", "Deposit Paid", "COE Received", "Cold Leads",
     ],
     "L2C-Visa": ["New Lead", "Visa Appointment Booked", "Post Consultation", "Fee Paid"],
     "L2C-Skills": ["New Lead", "Follow up 1", "Pre Sales", "Appointment Booked"],
@@ -128,7 +128,9 @@ class Landing:
         return self.record(feeds.APPOINTMENTS, **(usual | times | fields))
 
     def thread(self, contact_id: str, message_type: str) -> dict:
-        return self.record(feeds.CONVERSATIONS, contact_id=contact_id, last_message_type=message_type)
+        return self.record(
+            feeds.CONVERSATIONS, contact_id=contact_id, last_message_type=message_type
+        )
 
     def move(self, deal: dict, old: str | None, new: str, when: str, **fields) -> dict:
         """Log a stage change of a deal."""

@@ -21,10 +21,10 @@ from tests.support.landing import PIPELINES, Landing, at
 
 CONTACTS = 260
 DAYS = (
-    *("2023-12-31", "2025-10-01", "2026-03-02", "2026-05-07", "2026-05-30", "2026-05-31"),
-    *("2026-06-10", "2026-06-20", "2026-06-30", "2026-06-30", "2026-07-01", "2026-07-05"),
-    *("2026-07-06", "2026-07-10", "2026-07-14", "2026-07-15", "2026-07-20", "2026-07-22"),
-    *("2026-07-30", "2026-07-31", "2026-08-02", "2026-08-03", "2026-08-05"),
+    "2023-12-31", "2025-10-01", "2026-03-02", "2026-05-07", "2026-05-30", "2026-05-31",
+    "2026-06-10", "2026-06-20", "2026-06-30", "2026-06-30", "2026-07-01", "2026-07-05",
+    "2026-07-06", "2026-07-10", "2026-07-14", "2026-07-15", "2026-07-20", "2026-07-22",
+    "2026-07-30", "2026-07-31", "2026-08-02", "2026-08-03", "2026-08-05",
 )
 CLOCKS = ("00:00:00", "03:00:00", "13:59:59.999999", "14:00:00", "23:59:59")
 USERS = ("u_ada", "u_bo", "u_cy", "u_nameless", "u_gone")
@@ -32,21 +32,21 @@ CALENDARS = ("k_ada", "k_ada", "k_bo", "k_bo", "k_desk", "k_unnamed", "k_gone")
 CITIES = ("Melbourne", "VIC", "vic ", "New South Wales", "nsw", "Sydney or Melb", "Zürich", "")
 CAMPAIGNS = ("Study | MEL", "study%20%7C%20mel", "Visa 18+", "Only Listed", "gmb_maps", "é", "")
 TRAFFIC = (
-    *("Paid Social", "paid social", "Organic Search", "Organic Search", "Social media", "Referral"),
-    *("Direct traffic", "Direct", "Email Marketing", "Podcast", "CRM UI", "", "", ""),
+    "Paid Social", "paid social", "Organic Search", "Organic Search", "Social media", "Referral",
+    "Direct traffic", "Direct", "Email Marketing", "Podcast", "CRM UI", "", "", "",
 )
 SOURCES = (
-    *("Facebook", "lead FB", "fb", "ig", "IG_story", "SEO", "Website", "Contact Us", "chat"),
-    *("Referred", "Quiz", "Check-in App", "Front desk", "Import", "", ""),
+    "Facebook", "lead FB", "fb", "ig", "IG_story", "SEO", "Website", "Contact Us", "chat",
+    "Referred", "Quiz", "Check-in App", "Front desk", "Import", "", "",
 )
 MESSAGE_TYPES = (
-    *("TYPE_SMS", "TYPE_CALL", "type_email", "TYPE_FB_MESSENGER", "TYPE_INSTAGRAM", "TYPE_GMB"),
-    *("TYPE_WHATSAPP", "TYPE_TIKTOK", "TYPE_LIVE_CHAT", "type_activity_contact", ""),
+    "TYPE_SMS", "TYPE_CALL", "type_email", "TYPE_FB_MESSENGER", "TYPE_INSTAGRAM", "TYPE_GMB",
+    "TYPE_WHATSAPP", "TYPE_TIKTOK", "TYPE_LIVE_CHAT", "type_activity_contact", "",
 )
 ACTIONS = (
-    *("lead", "offsite_conversion.fb_pixel_lead", "offsite_conversion.fb_pixel_custom"),
-    *("offsite_conversion.view", "onsite_conversion.messaging_conversation_started_7d"),
-    *("offsite_lead_add_20_s_calls", "video_view"),
+    "lead", "offsite_conversion.fb_pixel_lead", "offsite_conversion.fb_pixel_custom",
+    "offsite_conversion.view", "onsite_conversion.messaging_conversation_started_7d",
+    "offsite_lead_add_20_s_calls", "video_view",
 )
 PATHS = ("", "/", "/Courses/", "/courses", "/visa//", "/blog/é")
 
@@ -80,7 +80,9 @@ def messy_landing(spark: SparkSession, folder: Path, seed: int) -> Landing:
 
 
 def _odd_catalog_rows() -> list[dict]:
-    twice = [{"id": "a", "name": None}, None, {"id": "a", "name": "Won"}, {"id": "b", "name": "Won"}]
+    twice = [
+        {"id": "a", "name": None}, None, {"id": "a", "name": "Won"}, {"id": "b", "name": "Won"}
+    ]
     return [
         {"kind": "pipeline", "id": "unnamed", "stages": twice},
         {"kind": "pipeline", "id": "draft", "name": "Accounts", "stages": []},
@@ -128,7 +130,7 @@ class _Inventor(random.Random):
 
     def email(self) -> str:
         address = f"p{self.randrange(400)}@example.com"
-        return self.choice((*[address] * 8, address.upper(), f"{address} ", "", " "))
+        return self.choice((*[address] * 8, address.upper(), f"{address} ", "", "\u00a0"))
 
     def phone(self) -> str:
         number = f"9{self.randrange(500):08d}"
@@ -164,9 +166,9 @@ class _Inventor(random.Random):
             )
             return self.fields(id=field, value=values, field_value=values)
 
-        tags = (" VIP ", "vip", "", "Follow-Up-2", "x-follow-up-10 follow-up-3", "follow-up-x")
+        tags = (" VIP\u2003", "vip", "", "Follow-Up-2", "x-follow-up-10 follow-up-3", "follow-up-x")
         return self.fields(
-            contact_name=(*["Zoë Example"] * 12, " Insta User ", ' a,"b"\r\nc\\ ', ""),
+            contact_name=(*["Zoë Example"] * 12, " Insta User\u00a0", ' a,"b"\r\nc\\ ', ""),
             email=self.email(),
             phone=self.phone(),
             date_added=self.time(),
@@ -190,7 +192,7 @@ class _Inventor(random.Random):
             status=("open", "open", "OPEN", "won", "Won", "lost", "abandoned", "paused"),
             monetary_value=self.amount(),
             assigned_to=USERS,
-            source=(*SOURCES[:4], " Study | MEL -- Reel ", "Visa  -- ", " "),
+            source=(*SOURCES[:4], " Study | MEL -- Reel ", "Visa  -- ", "\u00a0"),
             lost_reason=("Not eligible", "GHOSTED, price", "too expensive", "other agent", "moved"),
             country=("AU", ""),
             city=CITIES,
@@ -203,7 +205,7 @@ class _Inventor(random.Random):
         def written() -> tuple[str, ...]:
             time = self.time()
             millis, plain = str(int(time.timestamp() * 1000)), time.strftime("%Y-%m-%dT%H:%M:%S")
-            readable = (millis, f" {millis} ", f"{plain}.250Z", f"{plain}+10:00", plain)
+            readable = (millis, f"\u00a0{millis} ", f"{plain}.250Z", f"{plain}+10:00", plain)
             return (*readable, plain[:10], "2026-13-40T25:00:00Z", "soon", "9" * 25, "")
 
         return self.fields(
@@ -241,8 +243,8 @@ class _Inventor(random.Random):
             contact_id=self.person(),
             calendar_id=CALENDARS,
             appointment_status=(
-                *("confirmed", "confirmed", "showed", "showed", "Showed", "show", "noshow"),
-                *("No Show", "cancelled", "Canceled", "Invalid"),
+                "confirmed", "confirmed", "showed", "showed", "Showed", "show", "noshow",
+                "No Show", "cancelled", "Canceled", "Invalid",
             ),
             start_time=self.time(),
             date_added=self.time(),
@@ -271,7 +273,9 @@ class _Inventor(random.Random):
             "utm_campaign": (*CAMPAIGNS, "Visa+18%2B"),
             "utm_content": ("Reel+1", ""),
         }
-        query = "&".join(f"{k}={self.choice(v)}" for k, v in parameters.items() if self.random() < 0.3)
+        query = "&".join(
+            f"{k}={self.choice(v)}" for k, v in parameters.items() if self.random() < 0.3
+        )
         url = f"https://www.example.com{self.choice(PATHS)}?{query}{self.choice(('', '#top'))}"
         attribution = self.fields(
             session_source=TRAFFIC,
@@ -280,7 +284,7 @@ class _Inventor(random.Random):
             form_name=("Study Plan", "Study Plan", "Query Management (staff)", "", ""),
         )
         event = self.fields(
-            parent_name=(" Ask us ", " ", ""),
+            parent_name=("\u00a0Ask us ", "\u00a0", ""),
             event_source=TRAFFIC,
             referrer=(*[""] * 6, "https://l.Instagram.example", "m.fb.example", "bing", "youtube"),
             page=self.fields(url=(url, url, url, "")),
@@ -335,8 +339,8 @@ class _Inventor(random.Random):
         if report != "search":
             right, wrong = wrong, right
         figures = (
-            *("sessions", "engaged_sessions", "total_users", "active_users", "new_users"),
-            *("page_views", "key_events", "event_count", "click_count", "impressions"),
+            "sessions", "engaged_sessions", "total_users", "active_users", "new_users",
+            "page_views", "key_events", "event_count", "click_count", "impressions",
         )
         labels = {
             "sessions": {"city": (*CITIES, "(none)"), "session_source": ("google", "")},
@@ -391,8 +395,8 @@ class _Inventor(random.Random):
             **dict.fromkeys(("amount", "fee", "net"), (22000, 404, -1999)),
             created=int(self.time().timestamp()),
             description=(
-                *(" Ada Example  - Call - 1", "Refund for charge (BO - Call)", "Cy - Call", "Tip"),
-                *("Ada - INVOICE 7", "REFUND FOR CHARGE (", " "),
+                " Ada Example  - Call - 1", "Refund for charge (BO - Call)", "Cy - Call", "Tip",
+                "Ada - INVOICE 7", "REFUND FOR CHARGE (", "\u00a0",
             ),
         )
 
