@@ -65,5 +65,6 @@ def each_fit(steps: Steps) -> Column:
 
 
 def each_of(*values: ColumnLike) -> Column:
-    """Generator: one row for every value that is not null."""
-    return F.explode(F.array_compact(F.array(*values)))
+    """Generator: one row for every distinct value that is not null."""
+    # array_compact would drop the nulls too, but is interpreted, and with it all of its input.
+    return F.explode(F.array_except(F.array(*values), F.array(F.lit(None))))

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import named
-from funnelhouse.functions.identity import phone_key
-from funnelhouse.functions.text import non_empty
 from funnelhouse.operators.latest import first_per_key, latest_per_key
 from funnelhouse.operators.skew import salted_join
 
@@ -18,36 +15,21 @@ def match_ad_leads(ad_leads: DataFrame, contacts: DataFrame) -> DataFrame:
     Of several contacts the newest is taken. They are reduced to that one before the join, so a
     placeholder address shared by many leads and many contacts causes no fan-out.
     """
-    owners = latest_per_key(
-        contacts.select("contact_id", "date_added", _match_keys()).where("key IS NOT NULL"),
-        ["key"],
-        "date_added",
-        "contact_id",
-    )
+    holders = contacts.select("contact_id", "date_added", _match_keys())
+    owners = latest_per_key(holders.where("key IS NOT NULL"), ["key"], "date_added", "contact_id")
     tries = ad_leads.select("*", _match_keys())
-    matches = salted_join(tries, owners, "key", spread_by="lead_id", how="left")
-
-    method = F.when(F.isnotnull("contact_id"), F.col("key.method"))
-    best = first_per_key(matches, ["lead_id"], "contact_id IS NULL", "key.method != 'email'")
-    return best.select(
-        "lead_id",
-        "contact_id",
-        *named(
-            match_method=method,
-            matched_value=F.when(method == "email", F.col("email")).when(
-                method == "phone", F.col("phone")
-            ),
-        ),
-        "ad_id", "campaign_id", "form_id", "lead_created",
-        F.col("date_added").alias("contact_created"),
+    matches = salted_join(tries, owners.drop("attempt"), "key", spread_by="lead_id", how="left")
+
+    best = first_per_key(matches, ["lead_id"], "contact_id IS NULL", "attempt")
+    return best.withColumn("attempt", F.expr("IF(contact_id IS NULL, NULL, attempt)")).selectExpr(
+        "lead_id", "contact_id",
+        "get(array('email', 'phone'), attempt) AS match_method",
+        "get(array(email, phone), attempt) AS matched_value",
+        "ad_id", "campaign_id", "form_id", "lead_created", "date_added AS contact_created",
     )
 
 
 def _match_keys() -> Column:
-    """Generator: a row's e-mail and phone keys as `key`, or one null if it has neither."""
-    values = {"email": F.lower(non_empty("email")), "phone": phone_key("phone")}
-    keys = [
-        F.when(value.isNotNull(), F.struct(*named(method=F.lit(method), value=value)))
-        for method, value in values.items()
-    ]
-    return F.explode_outer(F.array_compact(F.array(*keys))).alias("key")
+    """Generator: the `key` to try first, the e-mail, as `attempt` 0 and then the phone as 1."""
+    keys = F.expr("array(lower(nullif(email, '')) || ':email', phone_key || ':phone')")
+    return F.posexplode(keys).alias("attempt", "key")

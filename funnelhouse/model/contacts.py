@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.classes import source_class
 from funnelhouse.functions.columns import named
+from funnelhouse.functions.identity import phone_key
 from funnelhouse.functions.text import trimmed
 from funnelhouse.functions.tracking import is_organic_medium
 from funnelhouse.model.catalog import Catalog
@@ -49,6 +50,7 @@ def contacts(raw: DataFrame, catalog: Catalog) -> DataFrame:
         "contact_name", "email", "phone", "date_added", "date_updated", "source",
         "assigned_to", "country", "city", "seq",
         *named(
+            phone_key=phone_key("phone"),
             source_class=source_class("source"),
             **touches,
             attribution_campaign=F.coalesce(campaign, _custom_value("utm_campaign")),

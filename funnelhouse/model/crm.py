@@ -6,12 +6,15 @@ shuffled. The tables hold catalog ids and no catalog names, so a rename needs no
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.classes import channel, loss_class, outcome, source_class
 from funnelhouse.functions.columns import ColumnLike, named
 from funnelhouse.functions.dates import parse_time
+from funnelhouse.functions.identity import phone_key
 from funnelhouse.functions.numbers import or_zero
 from funnelhouse.functions.text import first_filled, mentions, non_empty, trimmed
 from funnelhouse.functions.tracking import page_path, url_parameter
@@ -179,7 +182,7 @@ def _withdrawn_unless(raw: DataFrame, belongs: Column) -> DataFrame:
 def ad_leads(raw: DataFrame) -> DataFrame:
     """Lead forms from the ad network, where each form names its fields differently."""
 
-    def last_answer(asks_for) -> Column:
+    def last_answer(asks_for: Callable[[Column], Column]) -> Column:
         answered = F.filter("field_data", lambda f: (F.size(f.answers) > 0) & asks_for(f["name"]))
         return F.get(F.try_element_at(answered, F.lit(-1))["answers"], 0)
 
@@ -192,4 +195,4 @@ def ad_leads(raw: DataFrame) -> DataFrame:
             phone=last_answer(lambda name: mentions(name, "phone") & ~mentions(name, "email")),
         ),
     )
-    return current_records(versions, "lead_id")
+    return current_records(versions.withColumn("phone_key", phone_key("phone")), "lead_id")

@@ -69,7 +69,7 @@ USERS = FeedTable(
 CONTACTS = FeedTable(
     name="fact_contacts",
     key=("contact_id",),
-    columns="""contact_id string, contact_name string, email string, phone string,
+    columns="""contact_id string, contact_name string, email string, phone string, phone_key string,
         date_added timestamp, date_updated timestamp, source string, source_class string,
         assigned_to string, country string, city string, first_source string,
         latest_source string, first_medium string, latest_medium string, first_form string,
@@ -201,7 +201,7 @@ AD_LEADS = FeedTable(
     name="fact_ad_leads",
     key=("lead_id",),
     columns="""lead_id string, ad_id string, campaign_id string, form_id string,
-        lead_created timestamp, email string, phone string, seq bigint""",
+        lead_created timestamp, email string, phone string, phone_key string, seq bigint""",
     feed=feeds.AD_LEADS,
     normalise=crm.ad_leads,
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import each_of, named
-from funnelhouse.functions.identity import email_key, phone_key
+from funnelhouse.functions.identity import email_key
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.ranking import number_rows
@@ -49,7 +49,7 @@ def contact_identity_clusters(wh: Warehouse) -> DataFrame:
     a placeholder that a million contacts share costs a million links.
     """
     keys = each_of(
-        F.concat(F.lit("email:"), email_key("email")), F.concat(F.lit("phone:"), phone_key("phone"))
+        F.concat(email_key("email"), F.lit(":email")), F.concat("phone_key", F.lit(":phone"))
     )
     holders = wh.contacts.select(*named(node="contact_id", key=keys))
     shared = (

@@ -49,7 +49,12 @@ from funnelhouse.plans.leads.signals import with_activity_signals
 from funnelhouse.plans.per_contact import SOCIAL_CHANNELS
 
 # Search engines and chat assistants. The CRM files visits from some of them as referrals.
-SEARCH_ENGINES = ("google", "bing", "duckduckgo", "yahoo", "yandex", "brave", "claude")
+SEARCH_SITES = (
+    "google", "bing", "chatgpt", "perplexity", "gemini", "duckduckgo", "yahoo", "yandex", "brave",
+    "claude",
+)
+
+# Those of them that send their whole domain as utm_source.
 ASSISTANTS = ("chatgpt", "perplexity", "gemini")
 
 # The escapes that ad links use inside a campaign name.
@@ -219,10 +224,9 @@ def _refined_source() -> Column:
 def _tracked_sources(lead: Evidence) -> Steps:
     """What a click or a form recorded. Paid tracking outranks organic tracking."""
     form_source = F.col("form_source")
-    searchers = (*SEARCH_ENGINES, *ASSISTANTS)
     searched = (
-        mentions("referrer", *searchers)
-        | is_one_of("url_source", *SEARCH_ENGINES)
+        mentions("referrer", *SEARCH_SITES)
+        | is_one_of("url_source", *SEARCH_SITES)
         | mentions("url_source", *ASSISTANTS)
     )
     return [

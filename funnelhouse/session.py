@@ -49,9 +49,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="funnelhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelhouse-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -61,9 +60,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write `rows` once to the shared folder, where they outlive a lost executor.
+
+    Unlike a checkpoint, a written table has a true size. A checkpoint inherits the planner's
+    estimate, which in a loop of joins grows until merely computing it stalls the job.
+    """
+    spark = rows.sparkSession
+    path = new_run_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(

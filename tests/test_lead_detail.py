@@ -181,7 +181,7 @@ def verdicts(row: dict, ran_as_ad: bool):
         )
 
     organic_touch = organic(["attribution_campaign"], ["first_medium", "latest_medium"])
-    engines, assistants = "|".join(detail.SEARCH_ENGINES), "|".join(detail.ASSISTANTS)
+    sites, assistants = "|".join(detail.SEARCH_SITES), "|".join(detail.ASSISTANTS)
 
     yield row["stage_name"] == "Junk Leads" and "No Activity"
     yield (stated == "Paid Social" or has("form_campaign", "^(?!gmb|gbp).")) and "Paid Social"
@@ -193,9 +193,7 @@ def verdicts(row: dict, ran_as_ad: bool):
     yield (ran_as_ad or row["email"] and (on_facebook or channel == "Facebook")) and "Paid Social"
     if organic_touch or organic(["form_campaign", "url_campaign"], ["url_medium"]):
         yield "Organic Search"
-    if has("referrer", f"{engines}|{assistants}") or has(
-        "url_source", f"^({engines})$|{assistants}"
-    ):
+    if has("referrer", sites) or has("url_source", f"^({sites})$|{assistants}"):
         yield stated == "Referral" and "Organic Search"
     yield traffic.get(stated)
     yield row["walked_in"] and "Walk-in"

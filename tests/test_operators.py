@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from datetime import date, timedelta
@@ -148,14 +149,15 @@ def test_components_of_a_graph_with_a_hub_loops_and_repeats(spark, chance, monke
 
 
 def test_a_long_chain_takes_logarithmically_many_passes(spark, monkeypatch):
-    checkpoints = []
+    writes = []
     monkeypatch.setattr(
-        components, "cut_lineage", lambda rows: checkpoints.append(1) or cut_lineage(rows)
+        components, "cut_lineage", lambda rows: writes.append(1) or cut_lineage(rows)
     )
-    chain = spark.range(2000).selectExpr("string(id) AS node", "string(id + 1) AS neighbour")
+    chain = spark.range(50_000).selectExpr("string(id) AS node", "string(id + 1) AS neighbour")
     found = components.connected_components(chain)
-    assert Counter(tuples(found, "component", "size")) == {("0", 2001): 2001}
-    assert len(checkpoints) <= 2 + 2 * 9
+    assert Counter(tuples(found, "component", "size")) == {("0", 50_001): 50_001}
+    # A pass writes at most three tables, and should leave about a third of the chain.
+    assert len(writes) <= 3 * math.log(50_000, 3)
 
 
 def test_a_move_of_exactly_the_threshold_does_not_pass_it(spark):

@@ -9,10 +9,11 @@ from funnelhouse.session import cut_lineage, new_run_folder, run_together, share
 
 
 def unconfigured_session(master: str) -> Mock:
-    session = Mock()
+    session, folders = Mock(), [None]
     session.conf.get.return_value = None
-    session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = master
+    session.sparkContext = Mock(
+        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
+    )
     return session
 
 
@@ -20,9 +21,9 @@ def test_working_data_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert new_run_folder(spark, "export").startswith(f"{configured}/export-")
 
-    before = set(Path(configured).glob("*/rdd-*"))
+    before = set(Path(configured).glob("rows-*"))
     assert cut_lineage(spark.range(3)).count() == 3
-    assert len(set(Path(configured).glob("*/rdd-*")) - before) == 1
+    assert len(set(Path(configured).glob("rows-*")) - before) == 1
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
