@@ -1,4 +1,4 @@
-"""The command line: load the warehouse, keep it current from a stream, and export reports."""
+"""The command line: load the warehouse, keep it current and in order, and export reports."""
 
 from __future__ import annotations
 
@@ -16,9 +16,10 @@ from funnelhouse.jobs.exchange.requests import Request, serve
 from funnelhouse.jobs.loading import derived
 from funnelhouse.jobs.loading.refresh import load, refresh
 from funnelhouse.jobs.loading.scopes import NO_LOOKBACK, DateRange, Full, Incremental, Lookback
+from funnelhouse.jobs.upkeep import audit, refetch, writeback
 from funnelhouse.model import tables
 from funnelhouse.model.regional import RegionalWarehouse
-from funnelhouse.model.warehouse import open_feeds, open_store
+from funnelhouse.model.warehouse import StoredWarehouse, open_feeds, open_store
 from funnelhouse.periods import PRESETS, Period
 from funnelhouse.plans.registry import REPORTS
 from funnelhouse.session import build_session
@@ -38,24 +39,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     """Load the landed feeds into the store: the last two days of pulls, unless told otherwise."""
-    spark = build_session()
     if options.full:
         scope = Full()
     else:
         scope = DateRange(options.range) if options.range else Incremental(options.today)
-    landing, store = Feeds(spark, options.landing, options.feed_format), Store(spark, options.store)
-    failures = refresh(landing, store, scope, Period(defaults.CRM_HISTORY.since, options.today))
+    failures = refresh(*_places(options), scope, _history(options.today))
     return 1 if failures else 0
 
 
 def _stream(options: argparse.Namespace) -> int:
     """Upsert files as they land, and keep the timeline and the daily CRM figures in step."""
-    spark = build_session()
-    landing, store = Feeds(spark, options.landing, options.feed_format), Store(spark, options.store)
+    landing, store = _places(options)
     load(landing, store, tables.fed_by(feeds.CATALOG))
 
     # A stream outlives the day it starts on, so its daily figures run to the end of next year.
-    days = Period(defaults.CRM_HISTORY.since, date(options.today.year + 1, 12, 31))
+    days = _history(date(options.today.year + 1, 12, 31))
     ingest = Ingest(
         store,
         [spec for spec in tables.FEED_TABLES if spec.feed != feeds.CATALOG],
@@ -63,7 +61,19 @@ def _stream(options: argparse.Namespace) -> int:
         after_batch=[derived.refresh_timeline, partial(derived.refresh_daily_crm, period=days)],
     )
     streams = {feed: landing.stream(feed, options.files_per_batch) for feed in ingest.feeds}
-    ingest.start(streams, f"{options.store}/_stream", options.every).awaitTermination()
+    ingest.start(streams, f"{options.store}/work_stream", options.every).awaitTermination()
+    return 0
+
+
+def _upkeep(options: argparse.Namespace) -> int:
+    """After a load, write the CRM's source updates, the refetch list and the audit to the store."""
+    landing, store = _places(options)
+    wh, today = StoredWarehouse(store), options.today
+    writeback.sync_sources(wh, store, Period(Incremental(today).since, today))
+    if options.backfill:
+        writeback.backfill_sources(wh, store)
+    refetch.write_refetch_list(wh, store, today)
+    store.table(audit.FINDINGS).replace(audit.audit(landing, wh, _history(today)))
     return 0
 
 
@@ -88,6 +98,15 @@ def _list(options: argparse.Namespace) -> int:
     return 0
 
 
+def _places(options: argparse.Namespace) -> tuple[Feeds, Store]:
+    spark = build_session()
+    return Feeds(spark, options.landing, options.feed_format), Store(spark, options.store)
+
+
+def _history(until: date) -> Period:
+    return Period(defaults.CRM_HISTORY.since, until)
+
+
 def _period(text: str) -> Period:
     since, _, until = text.partition("..")
     return Period(date.fromisoformat(since), date.fromisoformat(until))
@@ -117,6 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--backfill", action="store_true", help="accept restatements of any age")
 
+    command = commands.add_parser("upkeep", parents=[loading], help=_upkeep.__doc__)
+    command.set_defaults(run=_upkeep)
+    command.add_argument("--backfill", action="store_true", help="also correct older contacts")
+
     command = commands.add_parser("report", parents=[shared], help=_report.__doc__)
     command.set_defaults(run=_report)
     command.add_argument("names", nargs="+", metavar="NAME")

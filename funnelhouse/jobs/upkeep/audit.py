@@ -14,9 +14,17 @@ from funnelhouse.operators.totals import each_label, one_row, stack
 from funnelhouse.periods import Period
 from funnelhouse.sources import feeds
 from funnelhouse.sources.feeds import Feeds
+from funnelhouse.sources.store import TableSpec
 
 BRIDGE = "ad_lead_bridge"
 
+FINDINGS = TableSpec(
+    name="out_audit",
+    key=("table_name", "rule"),
+    columns="""table_name string, rule string, checked bigint, violations bigint,
+        last_pulled timestamp""",
+)
+
 
 def audit(landing: Feeds, wh: Warehouse, history: Period) -> DataFrame:
     """Per table and rule, the rows `checked`, the `violations` and the feed's `last_pulled`."""

@@ -32,9 +32,8 @@ def missing_contact_refetch(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """The contacts to fetch again: those never delivered, and those with unpulled stage moves."""
-    table = Store.at(spark, store_dir).table(refetch.REFETCH_LIST)
-    table.replace(refetch.contacts_to_refetch(open_feeds(spark, data_dir), TODAY))
-    return table.read()
+    wh = open_feeds(spark, data_dir)
+    return refetch.write_refetch_list(wh, Store.at(spark, store_dir), TODAY)
 
 
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from funnelhouse.functions.stages import in_pipeline
 from funnelhouse.jobs.loading.scopes import OVERLAP_DAYS
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.totals import add_up
-from funnelhouse.sources.store import TableSpec
+from funnelhouse.sources.store import Store, TableSpec
 
 REFETCH_LIST = TableSpec(
     name="out_contact_refetch",
@@ -65,3 +65,10 @@ def contacts_to_refetch(
         .where("contact_id != '' AND uses > 0")
         .select("reason", "contact_id", "uses")
     )
+
+
+def write_refetch_list(wh: Warehouse, store: Store, today: date) -> DataFrame:
+    """Write `contacts_to_refetch` as the current list, and return that."""
+    table = store.table(REFETCH_LIST)
+    table.replace(contacts_to_refetch(wh, today))
+    return table.read()

@@ -25,7 +25,7 @@ from funnelhouse.functions.stages import (
 from funnelhouse.functions.text import begins_with, filled_or, or_else
 from funnelhouse.functions.tracking import campaign_of
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.totals import add_up, each_label, one_row, stack
+from funnelhouse.operators.totals import add_up, each_label, one_row
 from funnelhouse.periods import Period
 from funnelhouse.plans.per_contact import (
     DEAL_STATE,
@@ -113,11 +113,7 @@ def _fresh_cohort(wh: Warehouse, period: Period) -> DataFrame:
         wh.catalog.with_consultant(wh.tracked_appointments),
         offices=F.collect_set(or_else("office", V.HEAD_OFFICE)),
     )
-    facts = stack(deals, senders, offices)
-    merged = facts.groupBy("contact_id").agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in facts.columns[1:])
-    )
-    return merged.where("is_waiting OR sent")
+    return attach(deals.join(senders, "contact_id", "full").where("is_waiting OR sent"), offices)
 
 
 def fresh_cohort_funnel(wh: Warehouse, period: Period) -> DataFrame:

@@ -18,12 +18,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files under a folder."""
-    file_system, location = _resolve(spark, folder)
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """Path, bytes and time of the last change, by which to recognise an unchanged input."""
+    file_system, location = _resolve(spark, path)
+    return path, size(spark, path), file_system.getFileStatus(location).getModificationTime()
+
+
 def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     """Whether the frame is read from files that together are no larger than `max_bytes`."""
     paths, total = rows.inputFiles(), 0

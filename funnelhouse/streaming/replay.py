@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from math import ceil
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.session import new_run_folder, run_together
+from funnelhouse.session import run_together
+from funnelhouse.sources import files
 from funnelhouse.sources.feeds import Feeds
 from funnelhouse.streaming.ingest import Ingest
 
 BATCHES = 3
+BYTES_PER_PIECE = 32 << 20
 
 
-def replay(landing: Feeds, ingest: Ingest, batches: int = BATCHES) -> None:
-    """Stream every row of the ingest's feeds, and return once the last batch is stored."""
-    spark = landing.spark
-    folder = new_run_folder(spark, "replay")
+def replay(landing: Feeds, ingest: Ingest) -> None:
+    """Stream every row of the ingest's feeds, and return once the last batch is stored.
+
+    Called again for the same store and unchanged feeds, it resumes where it stopped.
+    """
+    spark, folder = landing.spark, _work_folder(landing, ingest)
 
     def stream(feed: str) -> DataFrame:
-        return _in_batches(landing, Feeds(spark, folder), feed, batches)
+        return _in_batches(landing, Feeds(spark, folder), feed)
 
     streams = dict(zip(ingest.feeds, run_together(spark, stream, ingest.feeds)))
     ingest.start(streams, f"{folder}/checkpoint").awaitTermination()
 
 
-def _in_batches(landing: Feeds, scratch: Feeds, feed: str, batches: int) -> DataFrame:
+def _work_folder(landing: Feeds, ingest: Ingest) -> str:
+    """A folder in the store that is the same exactly as long as input and settings are."""
+    inputs = [files.signature(landing.spark, landing.path(feed)) for feed in ingest.feeds]
+    job = (inputs, [spec.name for spec in ingest.specs], ingest.lookback)
+    return f"{ingest.store.folder}/work_replays/{sha256(repr(job).encode()).hexdigest()[:16]}"
+
+
+def _in_batches(landing: Feeds, pieces: Feeds, feed: str) -> DataFrame:
     """A batch is made of whole files, so a feed archived in too few of them is split first."""
-    rows = landing.read(feed)
-    if len(rows.inputFiles()) < batches:
-        pieces = max(batches, rows.rdd.getNumPartitions())
-        rows.repartition(pieces, "seq").write.parquet(scratch.path(feed))
-        landing = scratch
-    file_count = len(landing.read(feed).inputFiles())
-    return landing.stream(feed, files_per_batch=ceil(file_count / batches))
+    spark, rows, source = landing.spark, landing.read(feed), landing
+    if len(rows.inputFiles()) < BATCHES:
+        source = pieces
+        if not files.exists(spark, f"{pieces.path(feed)}/_SUCCESS"):
+            per_batch = files.size(spark, landing.path(feed)) // (BATCHES * BYTES_PER_PIECE) + 1
+            # Whatever a stopped attempt left here only repeats rows, which changes nothing.
+            rows.repartition(BATCHES * per_batch, "seq").write.parquet(pieces.path(feed), "append")
+    file_count = len(source.read(feed).inputFiles())
+    return source.stream(feed, files_per_batch=ceil(file_count / BATCHES))

@@ -4,23 +4,34 @@ import json
 from pathlib import Path
 
 from funnelhouse.cli import main
+from funnelhouse.jobs.upkeep.audit import FINDINGS
+from funnelhouse.jobs.upkeep.refetch import REFETCH_LIST
+from funnelhouse.jobs.upkeep.writeback import SOURCE_UPDATES
 from funnelhouse.plans.registry import REPORTS
+from tests.support.compare import tuples
 
 
 def exported(folder: Path) -> list[dict]:
     return [json.loads(line) for file in folder.glob("*.json") for line in file.open()]
 
 
-def test_load_stream_and_report(landing, tmp_path):
+def test_load_stream_upkeep_and_report(landing, store, tmp_path):
     landing.contact("c1", city="VIC")
-    places = ["--landing", landing.write(), "--store", str(tmp_path / "store")]
+    places = ["--landing", landing.write(), "--store", store.folder]
     assert main(["refresh", "--full", *places]) == 0
 
     landing.contact("c2", city="Melbourne")
     landing.contact("c3", city="Sydney")
+    landing.form("missed", "2026-08-04", campaign="Spring")
     landing.write()
     assert main(["stream", *places]) == 0
 
+    assert main(["upkeep", "--today", "2026-08-05", *places]) == 0
+    assert tuples(store.table(SOURCE_UPDATES).read(), "latest_source") == [("Spring",)]
+    assert tuples(store.table(REFETCH_LIST).read()) == [("missing_contact", "missed", 1)]
+    faults = store.table(FINDINGS).read().where("violations > 0")
+    assert tuples(faults, "table_name", "rule") == [("crm_submissions", "contact_unknown")]
+
     wanted = ["--range", "2026-07-01..2026-07-31", "--region", "Melbourne"]
     out = tmp_path / "out"
     assert main(["report", "new_contact_profile", *places[2:], *wanted, "--out", str(out)]) == 0

@@ -36,12 +36,22 @@ def always_update(monkeypatch):
     monkeypatch.setattr(store_module, "SMALL_SHARE", 1000)
 
 
-def test_a_feed_in_one_file_is_replayed_in_several_batches(landing, store):
+def test_a_feed_in_one_file_is_replayed_in_batches_and_resumes_after_a_stop(landing, store):
     for n in range(60):
         landing.deal(f"c{n}")
-    replay(landing.feeds(), Ingest(store, [tables.OPPORTUNITIES]))
-    table = store.table(tables.OPPORTUNITIES)
-    assert (table.version, table.read().count()) == (BATCHES, 60)
+    source, table = landing.feeds(), store.table(tables.OPPORTUNITIES)
+
+    def stop_in_second_batch(_) -> None:
+        if table.version == 2:
+            raise InterruptedError
+
+    ingest = Ingest(store, [table.spec], after_batch=[stop_in_second_batch])
+    with pytest.raises(StreamingQueryException):
+        replay(source, ingest)
+    replay(source, ingest)
+    replay(source, ingest)
+    # Only the batch that was stopped has been written twice.
+    assert (table.version, table.read().count()) == (BATCHES + 1, 60)
 
 
 def test_a_stop_between_facts_and_rollup_doubles_nothing(landing, store, catch_up, always_update):
