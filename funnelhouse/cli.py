@@ -84,6 +84,8 @@ def _report(options: argparse.Namespace) -> int:
         wh = open_store(spark, options.store)
     else:
         wh = open_feeds(spark, options.landing, options.feed_format)
+    if options.complete_attribution:
+        wh = wh.with_complete_attribution()
     if options.region:
         wh = RegionalWarehouse(wh, options.region)
     presets = options.preset or ["custom" if options.range else "last_30_days"]
@@ -151,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--preset", action="append", choices=PRESETS)
     command.add_argument("--range", type=_period, metavar="SINCE..UNTIL")
     command.add_argument("--region", choices=REGIONS)
+    command.add_argument("--complete-attribution", action="store_true", help="use all evidence")
     command.add_argument("--exchange-rate", type=Decimal, default=defaults.EXCHANGE_RATE)
 
     commands.add_parser("list", help=_list.__doc__).set_defaults(run=_list)

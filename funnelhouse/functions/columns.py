@@ -45,9 +45,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def translated(text: Column, labels: Mapping[str, str]) -> Steps:
-    """Steps that give each listed value of the text its label."""
-    return [(text == value, label) for value, label in labels.items()]
+def translated(text: ColumnLike, labels: Mapping[str, str]) -> Column:
+    """The label that is listed for the text, else null."""
+    entries = ", ".join(sql_literal(word) for entry in labels.items() for word in entry)
+    return F.expr(f"map({entries})")[as_column(text)]
+
+
+def if_any(value: Column) -> tuple[Column, Column]:
+    """A step that leads to `value` unless that is null."""
+    return value.isNotNull(), value
 
 
 def first_fit(steps: Steps, default: object = None) -> Column:
@@ -68,3 +74,12 @@ def each_of(*values: ColumnLike) -> Column:
     """Generator: one row for every distinct value that is not null."""
     # array_compact would drop the nulls too, but is interpreted, and with it all of its input.
     return F.explode(F.array_except(F.array(*values), F.array(F.lit(None))))
+
+
+def computed_once(value: Column) -> Column:
+    """Generator: the row as it is, with `value`.
+
+    Spark copies a plain column's expression into every filter on that column. With a long one the
+    generated code then grows too large for the JVM to compile. A generator is never copied.
+    """
+    return F.explode(F.array(value))

@@ -18,6 +18,7 @@ def at_stage(*names: str) -> Column:
 
 
 def has_status(*statuses: str) -> Column:
+    """Whether the status is one of these, in any case."""
     return is_one_of("status", *statuses)
 
 
@@ -36,6 +37,7 @@ def education_progress(order: int) -> Column:
 
 
 def is_enrolled() -> Column:
+    """A confirmed enrolment, which either the sales or the admission pipeline may record."""
     return in_pipeline(V.EDUCATION, V.ADMISSION) & at_stage(V.COE_RECEIVED)
 
 

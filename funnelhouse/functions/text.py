@@ -15,6 +15,7 @@ WHITE_SPACE = (
 
 
 def trimmed(text: ColumnLike) -> Column:
+    """The text without outer white space of any kind."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

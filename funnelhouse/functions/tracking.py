@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from funnelhouse.functions.text import (
     first_filled,
     is_filled,
     is_one_of,
+    mentions,
     non_empty,
 )
 
@@ -71,6 +72,11 @@ def submission_label() -> Column:
     )
 
 
+def came_from(referrers: Sequence[str], sources: Sequence[str]) -> Column:
+    """Whether a submission's referrer mentions one of `referrers`, or its utm_source is listed."""
+    return mentions("referrer", *referrers) | is_one_of("url_source", *sources)
+
+
 def is_listing_campaign(campaign: ColumnLike) -> Column:
     return flag(begins_with(campaign, *LISTING_PREFIXES))
 

@@ -44,6 +44,7 @@ def load_tables(
     *specs: FeedTable,
     scope: Scope | None = None,
 ) -> StoredWarehouse:
+    """Upsert these tables from the feeds, and open the store for reading them back."""
     return load(Feeds(spark, data_dir), Store.at(spark, store_dir), specs, scope)
 
 

@@ -42,6 +42,7 @@ def _distinct_filled(entries: ColumnLike) -> Column:
 
 
 def opportunities(raw: DataFrame) -> DataFrame:
+    """Deals with their source and loss classes, and the nested contact's place if it has one."""
     versions = raw.select(
         "contact_id", "pipeline_id", "stage_id", "status", "source", "lost_reason", "seq",
         "created_at", "updated_at", "last_stage_change_at", "last_status_change_at",
@@ -61,10 +62,12 @@ def opportunities(raw: DataFrame) -> DataFrame:
 
 
 def followers(raw: DataFrame) -> DataFrame:
+    """The staff who follow each current deal."""
     return current_links(raw, "opportunity_id", "followers", "follower_id")
 
 
 def conversations(raw: DataFrame) -> DataFrame:
+    """Threads with their channel. The feed sends times as epoch milliseconds or as ISO text."""
     versions = raw.select(
         "contact_id", "conv_type", "last_message_type", "seq",
         *named(
@@ -78,6 +81,7 @@ def conversations(raw: DataFrame) -> DataFrame:
 
 
 def messages(raw: DataFrame) -> DataFrame:
+    """Who sent what kind of message to whom, and when."""
     versions = raw.select(
         "conversation_id", "contact_id", "user_id", "direction", "date_added", "seq",
         *named(message_id="id", message_type=first_filled("message_type", "alt_type")),
@@ -104,6 +108,7 @@ def stage_events(raw: DataFrame) -> DataFrame:
 
 
 def appointments(raw: DataFrame) -> DataFrame:
+    """Appointments with their outcome and the first amount that is neither missing nor 0."""
     amounts = [f"nullif({place}.{name}, 0)" for place in AMOUNT_PLACES for name in AMOUNT_NAMES]
     versions = raw.select(
         "contact_id", "calendar_id", "appointment_status", "title", "seq",
@@ -118,6 +123,7 @@ def appointments(raw: DataFrame) -> DataFrame:
 
 
 def payments(raw: DataFrame) -> DataFrame:
+    """Payments of any status. A refund arrives as a new version of its payment."""
     versions = raw.select(
         "contact_id", "contact_email", "amount", "currency", "status", "provider", "seq",
         "entity_type", "entity_source_name", "created_at", "fulfilled_at",
@@ -162,10 +168,12 @@ def submissions(raw: DataFrame) -> DataFrame:
 
 
 def form_submissions(raw: DataFrame) -> DataFrame:
+    """The submissions that are not surveys."""
     return submissions(_withdrawn_unless(raw, ~is_survey()))
 
 
 def survey_submissions(raw: DataFrame) -> DataFrame:
+    """The submissions that are surveys."""
     return submissions(_withdrawn_unless(raw, is_survey()))
 
 

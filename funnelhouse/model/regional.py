@@ -23,6 +23,7 @@ class RegionalWarehouse(Warehouse):
             raise ValueError(f"Unknown region {name!r}; choose from {', '.join(REGIONS)}")
         super().__init__(whole.spark)
         self.whole, self.name = whole, name
+        self.complete_attribution = whole.complete_attribution
 
     def table(self, spec: FeedTable) -> DataFrame:
         rows = self.whole.table(spec)

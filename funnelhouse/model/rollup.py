@@ -19,6 +19,7 @@ from funnelhouse.periods import Period
 
 
 def contact_figures(contacts: DataFrame, weight: Column) -> DataFrame:
+    """A contact is a lead of the day it was added."""
     is_paid = F.col("source_class") == PAID_CLASS
     return contacts.select(
         *named(
@@ -31,6 +32,7 @@ def contact_figures(contacts: DataFrame, weight: Column) -> DataFrame:
 
 
 def appointment_figures(appointments: DataFrame, weight: Column) -> DataFrame:
+    """An appointment, even an invalid one, is a booking of the day it is held."""
     outcome = F.col("outcome")
     return appointments.select(
         *named(
@@ -43,6 +45,7 @@ def appointment_figures(appointments: DataFrame, weight: Column) -> DataFrame:
 
 
 def opportunity_figures(opportunities: DataFrame, weight: Column) -> DataFrame:
+    """A deal counts on the day it was created, also once it is won."""
     is_won = F.col("status") == "won"
     value = F.col("monetary_value") * weight
     return opportunities.select(

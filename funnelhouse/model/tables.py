@@ -118,6 +118,7 @@ CONVERSATIONS = FeedTable(
 MESSAGES = FeedTable(
     name="fact_messages",
     key=("message_id",),
+    sorted_by="date_added",
     columns="""message_id string, conversation_id string, contact_id string, user_id string,
         message_type string, direction string, date_added timestamp, seq bigint""",
     feed=feeds.MESSAGES,
@@ -135,6 +136,7 @@ STAGE_EVENTS = FeedTable(
 APPOINTMENTS = FeedTable(
     name="fact_appointments",
     key=("appointment_id",),
+    sorted_by="start_time",
     columns="""appointment_id string, contact_id string, calendar_id string,
         appointment_status string, outcome string, start_time timestamp, end_time timestamp,
         date_added timestamp, amount_paid decimal(12,2), title string, seq bigint""",
@@ -144,6 +146,7 @@ APPOINTMENTS = FeedTable(
 PAYMENTS = FeedTable(
     name="fact_payments",
     key=("transaction_id",),
+    sorted_by="created_at",
     columns="""transaction_id string, contact_id string, contact_email string,
         amount decimal(12,2), amount_refunded decimal(12,2), currency string, status string,
         entity_type string, entity_source_name string, provider string, created_at timestamp,
@@ -233,6 +236,7 @@ CHARGES = FeedTable(
 LEDGER = FeedTable(
     name="fact_gateway_ledger",
     key=("entry_id",),
+    sorted_by="created_at",
     columns="""entry_id string, type string, reporting_category string, gross decimal(12,2),
         fee decimal(12,2), net decimal(12,2), currency string, created_at timestamp,
         description string, source_id string, seq bigint""",
@@ -292,6 +296,7 @@ RECORD_TABLES = {
 
 
 def fed_by(*feed_names: str) -> tuple[FeedTable, ...]:
+    """The tables that are built from these feeds."""
     return tuple(table for table in FEED_TABLES if table.feed in feed_names)
 
 

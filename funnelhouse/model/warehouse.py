@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,13 @@ class Warehouse(ABC):
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
+        self.complete_attribution = False
+
+    def with_complete_attribution(self) -> Warehouse:
+        """The same tables, but every lead report on them uses the complete attribution ladder."""
+        other = copy(self)
+        other.complete_attribution = True
+        return other
 
     @abstractmethod
     def table(self, spec: FeedTable) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
 from funnelhouse.functions.classes import PAID_CLASS, WEBSITE_CLASSES, region, visa_bucket
-from funnelhouse.functions.columns import ever, first_fit, flag, named, translated
+from funnelhouse.functions.columns import ever, first_fit, flag, if_any, named, translated
 from funnelhouse.functions.identity import is_auto_responder
 from funnelhouse.functions.text import first_filled, is_filled, mentions, or_else
 from funnelhouse.functions.tracking import submission_label
@@ -90,17 +90,17 @@ def unified_leads(wh: Warehouse, period: Period) -> DataFrame:
 
 def _source_bucket() -> Column:
     stated, source_class = F.col("event_source"), F.col("source_class")
-    by_form = first_fit(translated(F.lower(stated), UNPAID_BUCKETS))
+    by_form = translated(F.lower(stated), UNPAID_BUCKETS)
     # Facebook is a paid channel here, even where a form calls the visit plain social media.
     paid_by_channel = (F.col("channel") == "Facebook") & ~flag(by_form != SOCIAL_BUCKET)
     return first_fit(
         [
             (is_filled("campaign") | (stated == V.PAID_SOCIAL) | paid_by_channel, PAID_BUCKET),
-            (by_form.isNotNull(), by_form),
+            if_any(by_form),
             (mentions("form_name", "chat"), "Chatbot"),
             (source_class == PAID_CLASS, PAID_BUCKET),
             (source_class.isin(*WEBSITE_CLASSES), ORGANIC_BUCKET),
-            *translated(F.lower("first_source"), UNPAID_BUCKETS),
+            if_any(translated(F.lower("first_source"), UNPAID_BUCKETS)),
         ],
         or_else(first_filled(stated, "first_source"), "Other"),
     )

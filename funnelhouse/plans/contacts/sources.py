@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import first_fit, translated
+from funnelhouse.functions.columns import first_fit, if_any, translated
 from funnelhouse.functions.text import (
     first_filled,
     is_filled,
@@ -15,7 +15,7 @@ from funnelhouse.functions.text import (
     non_empty,
     or_else,
 )
-from funnelhouse.functions.tracking import decoded, submission_label
+from funnelhouse.functions.tracking import came_from, decoded, submission_label
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.plans.per_contact import (
     PLATFORM_CHANNELS,
@@ -101,7 +101,7 @@ def lead_platform(wh: Warehouse) -> DataFrame:
     channel = F.col("channel")
     by_channel = first_fit(
         [
-            *translated(channel, {"Facebook": META, "Google Business": "Google"}),
+            if_any(translated(channel, {"Facebook": META, "Google Business": "Google"})),
             (channel != "Other", channel),
         ],
         V.OTHER_OR_UNKNOWN,
@@ -112,10 +112,6 @@ def lead_platform(wh: Warehouse) -> DataFrame:
 
 def _form_platform() -> Column:
     trail = F.concat_ws(" ", "referrer", "url_source")
-
-    def came_from(referrers: tuple[str, ...], sources: tuple[str, ...]) -> Column:
-        return mentions("referrer", *referrers) | is_one_of("url_source", *sources)
-
     return first_fit(
         [
             (came_from(("instagram",), ("ig", "instagram")), "Instagram"),
@@ -124,6 +120,6 @@ def _form_platform() -> Column:
             (came_from(("google",), ("google",)), "Google"),
             (mentions("referrer", "bing"), "Bing"),
             (is_one_of("url_source", "email"), "Email"),
-            *translated(F.col("event_source"), PLATFORM_OF_TRAFFIC),
+            if_any(translated("event_source", PLATFORM_OF_TRAFFIC)),
         ]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import ever, first_fit, flag, named, translated
+from funnelhouse.functions.columns import ever, first_fit, flag, if_any, named, translated
 from funnelhouse.functions.dates import days_until, local_day, utc_day
 from funnelhouse.functions.identity import is_auto_responder
 from funnelhouse.functions.numbers import money, ratio
@@ -58,7 +58,8 @@ LEVEL_STAGES = (
 )
 TOP_LEVEL = 6
 
-# Buckets for a contact's source class, and for the source of its first touch.
+# Buckets for a form's kind of traffic, a contact's source class and its first touch.
+TRAFFIC_BUCKETS = {**UNPAID_BUCKETS, "email marketing": "Email Marketing"}
 CLASS_BUCKETS = {
     "meta_paid": PAID_BUCKET,
     "website_form": "Website Form",
@@ -130,11 +131,11 @@ def _source_bucket() -> Column:
     return first_fit(
         [
             (came_by_ad, PAID_BUCKET),
-            *translated(F.lower(stated), {**UNPAID_BUCKETS, "email marketing": "Email Marketing"}),
+            if_any(translated(F.lower(stated), TRAFFIC_BUCKETS)),
             (is_survey() & F.isnotnull("form_name"), "Survey"),
             (is_filled(stated), stated),
-            *translated(F.col("source_class"), CLASS_BUCKETS),
-            *translated(F.lower("first_source"), FIRST_TOUCH_BUCKETS),
+            if_any(translated("source_class", CLASS_BUCKETS)),
+            if_any(translated(F.lower("first_source"), FIRST_TOUCH_BUCKETS)),
         ],
         "Other",
     )

@@ -37,7 +37,7 @@ TRANSITIONS = {
 STUCK_DAYS = 30
 
 # The approximate quantiles are off by at most one part in this many, in rank.
-QUANTILE_ACCURACY = 1_000
+QUANTILE_ACCURACY = 10_000
 
 
 def _journeys(wh: Warehouse, period: Period) -> DataFrame:

@@ -6,18 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.classes import PAID_CLASS, WEBSITE_CLASSES
-from funnelhouse.functions.columns import ColumnLike, as_column, first_fit, flag
-from funnelhouse.functions.dates import local_day
+from funnelhouse.functions.columns import translated
 from funnelhouse.functions.identity import is_reachable
-from funnelhouse.functions.text import is_filled
-from funnelhouse.functions.tracking import campaign_key, is_listing_campaign
+from funnelhouse.functions.text import or_else
+from funnelhouse.functions.tracking import campaign_key
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.skew import replicated_join
 from funnelhouse.periods import Period, Periods
 from funnelhouse.plans.ads.accounts import campaign_accounts
-from funnelhouse.plans.leads.cohort import cohorts
-from funnelhouse.plans.leads.signals import with_activity_signals
+from funnelhouse.plans.leads.ladders import by_complete_ladder, by_core_ladder
 
 # The scorecards' names for the main sources; any other source is shown as Others.
 SOURCE_GROUPS = {
@@ -30,68 +27,14 @@ SOURCE_GROUPS = {
 }
 
 
-class Evidence:
-    """What a lead's signals say, as conditions that the attribution ladders share."""
-
-    def __init__(self) -> None:
-        channel, source_class = F.col("channel"), F.col("source_class")
-        self.has_form = F.isnotnull("submission_id")
-        self.has_deal = F.isnotnull("pipeline_name")
-        self.has_email = is_filled("email")
-
-        # An e-mail thread is usually a confirmation that staff sent, not somebody asking.
-        self.has_asked = flag(channel != "Email")
-        self.wrote_on_facebook = channel == "Facebook"
-        self.wrote_on_other_social = channel.isin("Instagram", "WhatsApp", "TikTok")
-
-        self.classed_paid = source_class == PAID_CLASS
-        self.classed_website = source_class.isin(*WEBSITE_CLASSES)
-        self.filled_paid_form = (F.col("form_source") == V.PAID_SOCIAL) | (
-            is_filled("form_campaign") & ~is_listing_campaign("form_campaign")
-        )
-        self.is_returning = local_day("first_deal_at") < F.col("since")
-        self.did_nothing = ~(
-            self.has_form
-            | self.has_deal
-            | F.expr("has_appointment OR has_paid")
-            | self.classed_paid
-            | self.classed_website
-        )
-
-        # A new contact stays a lead even if the automation that should follow up has failed.
-        self.idle_label = first_fit(
-            [(self.has_asked, V.QUERIES), (F.col("is_created"), V.UNKNOWN)], V.NO_ACTIVITY
-        )
-
-
-def stated_source(event_source: ColumnLike) -> Column:
-    """The source that a form names, with the CRM's 'Direct traffic' shortened."""
-    source = as_column(event_source)
-    return F.when(source == V.DIRECT_TRAFFIC, V.DIRECT).otherwise(source)
-
-
 def attributed_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
-    """The cohorts with all signals and a `lead_source`: hard evidence first, hints after."""
-    lead = Evidence()
-    from_listing = is_listing_campaign("campaign")
-    ladder = [
-        (F.col("stage_name") == V.JUNK_LEADS, V.NO_ACTIVITY),
-        (lead.filled_paid_form, V.PAID_SOCIAL),
-        (lead.did_nothing & ~from_listing, lead.idle_label),
-        (lead.wrote_on_facebook & lead.has_email, V.PAID_SOCIAL),
-        (from_listing, V.ORGANIC_SEARCH),
-        (is_filled("form_source"), stated_source("form_source")),
-        (F.col("walked_in"), V.WALK_IN),
-        (lead.wrote_on_other_social & lead.has_email, V.SOCIAL_MEDIA),
-        (lead.classed_paid, V.PAID_SOCIAL),
-        (lead.classed_website, V.ORGANIC_SEARCH),
-        (lead.is_returning, V.RETURNING_CLIENT),
-    ]
-    leads = with_activity_signals(wh, cohorts(wh, periods), **over_deals)
-    return leads.withColumn("lead_source", first_fit(ladder, V.UNKNOWN))
+    """The cohorts with all signals and a `lead_source`, by the ladder that `wh` is opened with."""
+    by_ladder = by_complete_ladder if wh.complete_attribution else by_core_ladder
+    return by_ladder(wh, periods, **over_deals)
 
 
 def is_real_lead(source: str = "lead_source") -> Column:
+    """Whether the contact is no junk and did more than ask a question."""
     return ~F.col(source).isin(V.NO_ACTIVITY, V.QUERIES)
 
 
@@ -104,9 +47,8 @@ def is_paid_lead() -> Column:
     return F.col("lead_source") == V.PAID_SOCIAL
 
 
-def source_group(source: str = "lead_source") -> Column:
-    name = F.col(source)
-    return first_fit([(name == key, group) for key, group in SOURCE_GROUPS.items()], V.OTHERS)
+def source_group() -> Column:
+    return or_else(translated("lead_source", SOURCE_GROUPS), V.OTHERS)
 
 
 def traced_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:

@@ -17,7 +17,9 @@ from funnelhouse.periods import Period, Periods
 from funnelhouse.plans.leads.signals import intake_signals
 
 
-def cohorts(wh: Warehouse, periods: Periods, booking_details: Sequence[str] = ()) -> DataFrame:
+def cohorts(
+    wh: Warehouse, periods: Periods, booking_details: Sequence[str] = (), **form_details: Column
+) -> DataFrame:
     """One row per period `tag` and lead, with its intake signals. All periods share one pass.
 
     A revival goes by the contact's latest submission ever, so a later form moves a lead out of an
@@ -25,7 +27,7 @@ def cohorts(wh: Warehouse, periods: Periods, booking_details: Sequence[str] = ()
     `lead_date`: an old appointment is no result of this lead.
     """
     contacts = (
-        intake_signals(wh, periods, booking_details)
+        intake_signals(wh, periods, booking_details, **form_details)
         .where(~is_auto_responder("contact_name"))
         .withColumns(
             {"created_date": local_day("date_added"), "submitted_date": local_day("submitted_at")}

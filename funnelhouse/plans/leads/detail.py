@@ -1,9 +1,4 @@
-"""The wide lead table, with the complete attribution ladder, and the drill-downs made from it.
-
-The core ladder in `attribution` leaves a lead Unknown once forms, channels and source classes
-are used up. This one also reads referrers, tracking parameters, marketing touches and what staff
-entered by hand, and so names a source for more leads.
-"""
+"""The wide lead table, always by the complete ladder, and the drill-downs made from it."""
 
 from __future__ import annotations
 
@@ -13,115 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import (
-    Steps,
-    any_of,
-    each_fit,
-    first_fit,
-    flag,
-    named,
-    translated,
-)
+from funnelhouse.functions.columns import flag, named
 from funnelhouse.functions.dates import local_day
 from funnelhouse.functions.numbers import or_zero, ratio
 from funnelhouse.functions.stages import has_status
-from funnelhouse.functions.text import first_filled, is_filled, is_one_of, mentions, or_else
-from funnelhouse.functions.tracking import (
-    campaign_key,
-    campaign_of,
-    decoded,
-    is_listing_campaign,
-    is_organic_medium,
-)
+from funnelhouse.functions.text import is_filled, or_else
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.skew import replicated_join
 from funnelhouse.operators.totals import add_up, and_total
 from funnelhouse.periods import Period, Periods
-from funnelhouse.plans.ads.accounts import delivered_campaigns
-from funnelhouse.plans.leads.attribution import (
-    Evidence,
-    is_fresh_lead,
-    is_real_lead,
-    stated_source,
-)
-from funnelhouse.plans.leads.cohort import cohorts, is_upcoming
-from funnelhouse.plans.leads.signals import with_activity_signals
+from funnelhouse.plans.leads.attribution import is_fresh_lead, is_real_lead
+from funnelhouse.plans.leads.cohort import is_upcoming
+from funnelhouse.plans.leads.ladders import by_complete_ladder
 from funnelhouse.plans.per_contact import SOCIAL_CHANNELS
 
-# Search engines and chat assistants. The CRM files visits from some of them as referrals.
-SEARCH_SITES = (
-    "google", "bing", "chatgpt", "perplexity", "gemini", "duckduckgo", "yahoo", "yandex", "brave",
-    "claude",
-)
-
-# Those of them that send their whole domain as utm_source.
-ASSISTANTS = ("chatgpt", "perplexity", "gemini")
-
-# The escapes that ad links use inside a campaign name.
-CAMPAIGN_ESCAPES = {"%7C": "|", "%2F": "/", "%2B": "+", "%20": " ", "+": " "}
-
-# Sources of a marketing touch, lower-cased.
-TOUCH_SOURCES = {
-    "paid social": V.PAID_SOCIAL,
-    "organic search": V.ORGANIC_SEARCH,
-    "referral": V.REFERRAL,
-    "social media": V.SOCIAL_MEDIA,
-    "direct": V.DIRECT,
-    "direct traffic": V.DIRECT,
-}
-
-# The choices of the lead source field that staff fill in.
-DECLARED_SOURCES = {
-    "Walk-in": V.WALK_IN,
-    "Meta Ads": V.PAID_SOCIAL,
-    "Social Media DM": V.SOCIAL_MEDIA,
-    "Website Form": V.ORGANIC_SEARCH,
-    "Chatbot": "Web Chat",
-    "Email Marketing": "Email",
-}
-
-# The source that the tablet at reception gives to a contact.
-RECEPTION_APP = "Check-in App"
-
-DIRECT_BOOKINGS = "Direct Bookings"
-LEGACY_CLIENT = "Legacy CRM"
-
 
 def detailed_leads(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
-    """The columns of `lead_detail` for each period `tag`.
-
-    Count by `refined_source` rather than filter on it. A filter gets a second copy of the ladder,
-    and the generated code then grows too large for the JVM to compile.
-    """
-    leads = with_activity_signals(wh, cohorts(wh, periods, ("appointment_status", "title")))
-    tagged_campaign = first_filled(
-        "form_campaign", decoded("url_campaign", CAMPAIGN_ESCAPES), campaign_of("stored_source")
-    )
-    leads = leads.withColumns(
-        {
-            "campaign": first_filled(tagged_campaign, "attribution_campaign"),
-            "campaign_key": campaign_key(tagged_campaign),
-            "has_organic_touch": is_listing_campaign("attribution_campaign")
-            | is_organic_medium("first_medium")
-            | is_organic_medium("latest_medium"),
-            "has_organic_form": is_listing_campaign("form_campaign")
-            | is_listing_campaign("url_campaign")
-            | is_organic_medium("url_medium"),
-            "query_channel": _query_channel(),
-        }
-    )
-    running = delivered_campaigns(wh).select("campaign_key", F.lit(True).alias("ran_as_ad"))
-    leads = replicated_join(leads, running.distinct(), "campaign_key", "contact_id", "left")
-
-    return wh.catalog.with_calendar_name(leads).select(
+    """The columns of `lead_detail` for each period `tag`."""
+    return wh.catalog.with_calendar_name(by_complete_ladder(wh, periods)).select(
         "tag", "contact_id", "email", "contact_name", "phone", "lead_date", "created_date",
-        "booked_in_range", "is_created", "is_revived", "form_source",
+        "booked_in_range", "is_created", "is_revived", "form_source", "utm_source",
         *named(
-            utm_source=first_filled(F.lower("url_source")),
             dm_channel="channel",
             query_channel="query_channel",
             social_platform=_social_platform(),
-            refined_source=_refined_source(),
+            refined_source="lead_source",
             pipeline="pipeline_name",
             stage="stage_name",
             status="status",
@@ -135,7 +45,7 @@ def detailed_leads(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
             notes=F.expr("coalesce(period_bookings[tag], last_booking).title"),
             n_opps="n_opps",
             campaign="campaign",
-            is_google_organic=F.expr("has_organic_touch OR has_organic_form"),
+            is_google_organic=F.col("has_organic_touch") | flag("has_organic_form"),
             is_query_only="is_query_only",
             form_name="form_name",
             visa="visa_type",
@@ -150,23 +60,22 @@ def lead_detail(wh: Warehouse, period: Period, today: date) -> DataFrame:
 
 def lead_drilldown(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
     """Fresh leads by detailed source; social ones also by platform, paid ones by campaign."""
-    source, is_fresh = F.col("refined_source"), is_fresh_lead("refined_source")
-
-    def under(dimension: str, label: Column | str) -> Column:
-        return F.struct(*named(dimension=F.lit(dimension), label=label))
-
-    segments = each_fit(
-        [
-            (is_fresh, under("source", source)),
-            (is_fresh & (source == V.SOCIAL_MEDIA), under("social_platform", "social_platform")),
-            (is_fresh & (source == V.PAID_SOCIAL), under("campaign", or_else("campaign", V.NONE))),
-        ]
+    source = F.col("refined_source")
+    dimensions = named(
+        source=source,
+        social_platform=F.when(source == V.SOCIAL_MEDIA, F.col("social_platform")),
+        campaign=F.when(source == V.PAID_SOCIAL, or_else("campaign", V.NONE)),
     )
-    leads = detailed_leads(wh, periods, today)
-    counts = leads.withColumn("segment", segments).selectExpr(
-        "tag", "segment.*", "true AS leads", "n_opps AS opportunities",
-        "appt_booked AS booked", "appt_showed AS showed", "appt_upcoming AS upcoming",
+    figures = named(
+        tag="tag",
+        leads=F.lit(True),
+        opportunities="n_opps",
+        booked="appt_booked",
+        showed="appt_showed",
+        upcoming="appt_upcoming",
     )
+    leads = detailed_leads(wh, periods, today).where(is_fresh_lead("refined_source"))
+    counts = leads.unpivot(figures, dimensions, "dimension", "label").where("label IS NOT NULL")
     return add_up(["tag", "dimension", "label"], counts).withColumns(
         {"booking_rate": ratio("booked", "leads"), "show_rate": ratio("showed", "booked")}
     )
@@ -198,122 +107,15 @@ def lead_outcomes(wh: Warehouse, period: Period, today: date) -> DataFrame:
         "no_opportunity": ~flag(has_status("open", "lost", "abandoned", "won")),
         "booked": F.col("appt_booked"),
     }
-    is_real = is_real_lead("refined_source")
-    flags = named(size=is_real, **{name: is_real & fits for name, fits in outcomes.items()})
-    totals = add_up([], lead_detail(wh, period, today).select(*flags))
+    leads = lead_detail(wh, period, today).where(is_real_lead("refined_source"))
+    totals = add_up([], leads.select(*named(size=F.lit(True), **outcomes)))
     return totals.unpivot("size", list(outcomes), "outcome", "leads").select(
         "outcome", "leads", or_zero(ratio("leads", "size")).alias("share")
     )
 
 
-def _refined_source() -> Column:
-    lead = Evidence()
-    return first_fit(
-        [
-            (F.col("stage_name") == V.JUNK_LEADS, V.NO_ACTIVITY),
-            *_tracked_sources(lead),
-            *_contact_made(lead),
-            *_sources_on_record(lead),
-            *_sources_by_behaviour(lead),
-            *_last_resorts(),
-        ],
-        V.UNKNOWN,
-    )
-
-
-def _tracked_sources(lead: Evidence) -> Steps:
-    """What a click or a form recorded. Paid tracking outranks organic tracking."""
-    form_source = F.col("form_source")
-    searched = (
-        mentions("referrer", *SEARCH_SITES)
-        | is_one_of("url_source", *SEARCH_SITES)
-        | mentions("url_source", *ASSISTANTS)
-    )
-    return [
-        (lead.filled_paid_form, V.PAID_SOCIAL),
-        (lead.did_nothing & ~F.col("has_organic_touch"), lead.idle_label),
-        ((lead.wrote_on_facebook | _clicked_on_facebook()) & lead.has_email, V.PAID_SOCIAL),
-        (F.col("ran_as_ad"), V.PAID_SOCIAL),
-        (F.expr("has_organic_touch OR has_organic_form"), V.ORGANIC_SEARCH),
-        ((form_source == V.REFERRAL) & searched, V.ORGANIC_SEARCH),
-        (form_source.isin(*V.TRAFFIC_SOURCES), stated_source(form_source)),
-    ]
-
-
-def _contact_made(lead: Evidence) -> Steps:
-    """How the lead got in touch. Without an e-mail address a chat is only a question."""
-    return [
-        (F.col("walked_in"), V.WALK_IN),
-        (lead.wrote_on_other_social & lead.has_email, V.SOCIAL_MEDIA),
-        (is_filled("form_source"), F.col("form_source")),
-        (_only_asked(lead) & ~lead.has_email, V.QUERIES),
-    ]
-
-
-def _sources_on_record(lead: Evidence) -> Steps:
-    """What the contact record says, which covers lead forms filled inside the ad network."""
-    return [
-        (lead.classed_paid, V.PAID_SOCIAL),
-        (lead.classed_website, V.ORGANIC_SEARCH),
-        *translated(F.lower("first_source"), TOUCH_SOURCES),
-        *translated(F.lower("latest_source"), TOUCH_SOURCES),
-    ]
-
-
-def _sources_by_behaviour(lead: Evidence) -> Steps:
-    """What can be told from deals, bookings and payments alone."""
-    unannounced = ~lead.has_form & ~lead.has_asked
-    pipeline = F.col("pipeline_name")
-    in_funnel = any_of(pipeline.startswith(prefix) for prefix in V.FUNNEL_PREFIXES)
-    return [
-        (lead.is_returning, V.RETURNING_CLIENT),
-        (unannounced & F.col("has_appointment"), DIRECT_BOOKINGS),
-        # A payer outside every funnel was carried over from the previous CRM.
-        (unannounced & F.col("has_paid"), F.when(in_funnel, V.UNKNOWN).otherwise(LEGACY_CLIENT)),
-        (_only_asked(lead), V.QUERIES),
-    ]
-
-
-def _last_resorts() -> Steps:
-    """Hand-entered sources, and in the end the bare channel."""
-    channels = {"SMS": "SMS", "Call": "Direct call", "Web Chat": "Web Chat", "Email": "Email"}
-    return [
-        *translated(F.col("declared_source"), DECLARED_SOURCES),
-        (F.col("source") == RECEPTION_APP, V.WALK_IN),
-        (is_one_of("source", "fb", "facebook"), V.PAID_SOCIAL),
-        (is_one_of("source", "ig", "instagram"), V.SOCIAL_MEDIA),
-        (F.col("pipeline_name").startswith(V.LEGACY_PREFIX), V.UNKNOWN),
-        *translated(F.col("query_channel"), channels),
-    ]
-
-
-def _only_asked(lead: Evidence) -> Column:
-    return lead.has_asked & ~lead.has_form & ~lead.has_deal
-
-
-def _clicked_on_facebook() -> Column:
-    return mentions("referrer", "facebook", "fb.") | is_one_of("url_source", "fb", "facebook")
-
-
-def _query_channel() -> Column:
-    """The channel, with texts and calls told apart."""
-    by_phone = F.when(F.col("last_message_type") == "TYPE_SMS", "SMS").otherwise("Call")
-    return F.when(F.col("channel") == "Phone/SMS", by_phone).otherwise(F.col("channel"))
-
-
 def _social_platform() -> Column:
     """The network the lead wrote on, else the one its form was reached from."""
     channel = F.col("channel")
-    trail = F.concat_ws(" ", "referrer", "url_source")
-    on_instagram = mentions("referrer", "instagram") | is_one_of("url_source", "ig", "instagram")
-    return first_fit(
-        [
-            (channel.isin(*SOCIAL_CHANNELS), channel),
-            (on_instagram, "Instagram"),
-            (mentions(trail, "linkedin"), "LinkedIn"),
-            (mentions(trail, "tiktok"), "TikTok"),
-            (mentions("referrer", "youtube"), "YouTube"),
-            (_clicked_on_facebook(), "Facebook"),
-        ],
-        "Other social",
-    )
+    wrote_on = F.when(channel.isin(*SOCIAL_CHANNELS), channel)
+    return F.coalesce(wrote_on, "click_network", F.lit("Other social"))

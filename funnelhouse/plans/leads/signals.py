@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ever, flag
@@ -33,18 +33,18 @@ def lead_submissions(wh: Warehouse) -> DataFrame:
 
 
 def intake_signals(
-    wh: Warehouse, periods: Periods, booking_details: Sequence[str] = ()
+    wh: Warehouse, periods: Periods, booking_details: Sequence[str] = (), **form_details: Column
 ) -> DataFrame:
-    """Contacts with their latest lead submission and their bookings.
+    """Contacts with their latest lead submission, its further `form_details`, and their bookings.
 
     `last_booking` is the valid appointment booked last, and `period_bookings` maps each period's
     tag to the one booked last within it. Both carry the further `booking_details` asked for.
     """
+    submissions = lead_submissions(wh)
     form = latest_submission(
-        lead_submissions(wh),
-        "submission_id", "submitted_at", "form_name", "referrer",
+        submissions.withColumns(form_details) if form_details else submissions,
+        "submission_id", "submitted_at", "form_name", "url_campaign", *form_details,
         "event_source AS form_source", "campaign AS form_campaign",
-        "url_source", "url_medium", "url_campaign",
     )
     booking = F.struct(
         "date_added", "appointment_id", "calendar_id", "outcome", "start_time", *booking_details

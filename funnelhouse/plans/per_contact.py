@@ -28,6 +28,7 @@ PLATFORM_CHANNELS = (*SOCIAL_CHANNELS, "Google Business")
 
 
 def per_contact(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """The named aggregates for each contact. Rows without a contact are left out."""
     return with_contact(rows).groupBy("contact_id").agg(*named(**aggregates))
 
 
@@ -36,6 +37,7 @@ def with_contact(rows: DataFrame) -> DataFrame:
 
 
 def of_known_contacts(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows whose contact is in the contact table. Reduce them per contact first."""
     return rows.join(wh.contact_ids, "contact_id", "left_semi")
 
 
@@ -52,6 +54,7 @@ def _latest(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataF
 
 
 def latest_submission(submissions: DataFrame, *columns: str) -> DataFrame:
+    """Columns, or SQL expressions, of the submission made last."""
     return _latest(submissions, ("submitted_at", "submission_id"), columns)
 
 

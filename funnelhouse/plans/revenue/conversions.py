@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
 from funnelhouse.functions.classes import MELBOURNE, SYDNEY, region
-from funnelhouse.functions.columns import ever, first_fit, named
+from funnelhouse.functions.columns import computed_once, ever, first_fit, named
 from funnelhouse.functions.dates import local_day, utc_day
 from funnelhouse.functions.stages import (
     at_stage,
@@ -63,10 +63,13 @@ def has_converted(period: Period) -> Column:
 
 def conversions(wh: Warehouse, periods: Periods) -> DataFrame:
     """Per period, known contact and `conv_type`, the last conversion inside that period."""
-    deals = with_contact(wh.deals).withColumns(
-        {"conv_type": _conversion_type(), "changed_date": _conversion_day()}
+    deals = (
+        with_contact(wh.deals)
+        .withColumn("conv_type", _conversion_type())
+        .where("conv_type IS NOT NULL")
+        .withColumn("changed_date", computed_once(_conversion_day()))
     )
-    inside = tag_periods(deals.where("conv_type IS NOT NULL"), "changed_date", periods)
+    inside = tag_periods(deals, "changed_date", periods)
     keys = ["contact_id", "tag", "conv_type"]
     return of_known_contacts(wh, latest_per_key(inside, keys, "changed_date", "opportunity_id"))
 

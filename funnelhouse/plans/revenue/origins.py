@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
 from funnelhouse.functions.classes import PAID_CLASS, WEBSITE_CLASSES
-from funnelhouse.functions.columns import first_fit, named, translated
+from funnelhouse.functions.columns import first_fit, if_any, named, translated
 from funnelhouse.functions.stages import has_status
 from funnelhouse.functions.text import first_filled, is_filled, mentions
 from funnelhouse.functions.tracking import decoded
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.totals import add_up, share_of_total
 from funnelhouse.periods import Period
-from funnelhouse.plans.leads.attribution import stated_source
-from funnelhouse.plans.leads.detail import CAMPAIGN_ESCAPES, TOUCH_SOURCES
+from funnelhouse.plans.leads.ladders import CAMPAIGN_ESCAPES, TOUCH_SOURCES, stated_source
 from funnelhouse.plans.per_contact import (
     DEAL_STATE,
     SOCIAL_CHANNELS,
@@ -83,7 +82,7 @@ def _source() -> Column:
             (is_filled(stated), stated),
             (source_class == PAID_CLASS, V.PAID_SOCIAL),
             (source_class.isin(*WEBSITE_CLASSES), V.ORGANIC_SEARCH),
-            *translated(F.lower("first_source"), TOUCH_SOURCES),
+            if_any(translated(F.lower("first_source"), TOUCH_SOURCES)),
         ],
         V.OTHER_OR_UNKNOWN,
     )

@@ -26,13 +26,15 @@ def forecast_daily_metrics(wh: Warehouse, period: Period, horizon: int = 14) ->
     Each series is learned from the period's days alone, as a trend with a weekly pattern.
     """
     keys = ["segment", "metric"]
-    daily = _daily_counts(wh, period.since)
-
-    # A zero on the first and last day makes every series span the whole training period.
     last_step = period.days - 1
     in_training = F.col("step").between(0, last_step)
-    ends = daily.selectExpr("segment", f"explode(array(0, {last_step})) AS step")
-    series = add_up(["segment", "step"], daily, ends).unpivot(
+
+    # A zero on the first and last day makes every series span the whole training period.
+    ends = [f"(int({step}) AS step, 0L AS leads, 0L AS bookings)" for step in (0, last_step)]
+    daily = _daily_counts(wh, period.since).selectExpr(
+        "segment", f"inline(array((step, leads, bookings), {', '.join(ends)}))"
+    )
+    series = add_up(["segment", "step"], daily).unpivot(
         ["segment", "step"], ["leads", "bookings"], "metric", "value"
     )
     ahead = forecast(fill_gaps(series.where(in_training), keys), keys, horizon, season=7)

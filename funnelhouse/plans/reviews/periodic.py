@@ -21,7 +21,7 @@ from funnelhouse.functions.stages import at_or_past
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import period_rows, tag_periods
 from funnelhouse.operators.totals import add_up
-from funnelhouse.periods import Period, tagged
+from funnelhouse.periods import Period, Periods, tagged
 from funnelhouse.plans.leads.attribution import (
     attributed_leads,
     counted_leads,

@@ -115,7 +115,8 @@ class Feeds:
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The files in a feed's folder as a stream, each read once as it lands."""
-        reader = self.spark.readStream
+        # By default Spark would skip a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(self.path(feed), self.file_format, SCHEMAS[feed])

@@ -46,12 +46,15 @@ class TableSpec:
 
     If there is a `seq` column, the highest one wins whenever it arrives; otherwise the last write
     wins. A key is emptied by writing a withdrawal for it: a row whose `content` column is null.
+    Whenever the whole table is written, its files are put in the order of `sorted_by`, so that a
+    filter on that column skips most of each file.
     """
 
     name: str
     key: tuple[str, ...]
     columns: str
     content: str | None = None
+    sorted_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -146,14 +149,14 @@ class Table:
 
     def replace(self, rows: DataFrame, built_from: Sequence[int] = ()) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, self.version + 1, "base", built_from)
+        self._write(self._in_order(rows), self.version + 1, "base", built_from)
 
     def compact(self, max_deltas: int = MAX_DELTAS) -> None:
         """Fold the deltas into a new base if there are more than `max_deltas`."""
         segments = self._segments()
         if len(segments) - 1 > max_deltas:
             # Withdrawals are kept: an older version of their key may still arrive.
-            merged = self._newest(self._scan(segments))
+            merged = self._in_order(self._newest(self._scan(segments)))
             self._write(merged, segments[0].version, "base", segments[0].built_from)
 
     def superseded_folders(self) -> list[str]:
@@ -161,6 +164,9 @@ class Table:
         live = self._segments()
         return [segment.path for segment in self._listed() if live and segment < live[-1]]
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
+
     def _write(self, rows: DataFrame, version: int, kind: str, built_from: Sequence[int]) -> None:
         sources = "".join(f".{source}" for source in built_from)
         path = f"{self.folder}/{version:08d}-{kind}{sources}-{uuid.uuid4().hex[:12]}"

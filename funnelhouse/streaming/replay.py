@@ -45,6 +45,6 @@ def _in_batches(landing: Feeds, pieces: Feeds, feed: str) -> DataFrame:
         if not files.exists(spark, f"{pieces.path(feed)}/_SUCCESS"):
             per_batch = files.size(spark, landing.path(feed)) // (BATCHES * BYTES_PER_PIECE) + 1
             # Whatever a stopped attempt left here only repeats rows, which changes nothing.
-            rows.repartition(BATCHES * per_batch, "seq").write.parquet(pieces.path(feed), "append")
+            rows.repartition(BATCHES * per_batch).write.parquet(pieces.path(feed), "append")
     file_count = len(source.read(feed).inputFiles())
     return source.stream(feed, files_per_batch=ceil(file_count / BATCHES))

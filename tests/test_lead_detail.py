@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from funnelhouse.plans.leads import detail, queries
+from funnelhouse import open_feeds
+from funnelhouse.plans.leads import attribution, detail, ladders, queries
 from tests.support.compare import assert_same_rows, by_key, dicts, sql_rows
 from tests.support.landing import JULY, TODAY, Landing
 
@@ -105,6 +106,28 @@ def test_each_step_of_the_ladder(cases, name):
     assert cases[name]["refined_source"] == CASES[name][0]
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("facebook_click", "social_platform", "Facebook"),
+        ("social_chat", "social_platform", "WhatsApp"),
+        ("texted", "social_platform", "Other social"),
+        ("called", "query_channel", "Call"),
+        ("running_campaign", "campaign", "spring | SALE"),
+        ("assistant", "utm_source", "chatgpt.com"),
+        ("assistant", "is_google_organic", False),
+        ("bare_deal", "is_google_organic", False),
+        ("listing_form", "is_google_organic", True),
+        ("listing_touch", "is_google_organic", True),
+        ("walk_in", "notes", "Walk-in"),
+        ("walk_in", "calendar_name", "Ada - Online"),
+        ("walk_in", "appt_upcoming", True),
+    ],
+)
+def test_descriptive_columns(cases, name, column, expected):
+    assert cases[name][column] == expected
+
+
 @pytest.mark.parametrize("name", ["unnamed_form", "question", "moved_on", "robot"])
 def test_who_is_no_lead_of_the_period(cases, name):
     assert name not in cases
@@ -181,7 +204,7 @@ def verdicts(row: dict, ran_as_ad: bool):
         )
 
     organic_touch = organic(["attribution_campaign"], ["first_medium", "latest_medium"])
-    sites, assistants = "|".join(detail.SEARCH_SITES), "|".join(detail.ASSISTANTS)
+    sites, assistants = "|".join(ladders.SEARCH_SITES), "|".join(ladders.ASSISTANTS)
 
     yield row["stage_name"] == "Junk Leads" and "No Activity"
     yield (stated == "Paid Social" or has("form_campaign", "^(?!gmb|gbp).")) and "Paid Social"
@@ -210,7 +233,7 @@ def verdicts(row: dict, ran_as_ad: bool):
             "Unknown" if has("pipeline_name", "^(l2c|clt)") else "Legacy CRM"
         )
     yield only_asked and "Queries"
-    yield detail.DECLARED_SOURCES.get(row["declared_source"])
+    yield ladders.DECLARED_SOURCES.get(row["declared_source"])
     yield {"check-in app": "Walk-in", "fb": "Paid Social", "ig": "Social media"}.get(low["source"])
     if not has("pipeline_name", "^legacy"):
         by_phone = "SMS" if row["last_message_type"] == "TYPE_SMS" else "Direct call"
@@ -222,16 +245,30 @@ def is_real(lead: dict) -> bool:
     return lead["refined_source"] not in ("No Activity", "Queries")
 
 
+def is_fresh(lead: dict) -> bool:
+    has_email = bool((lead["email"] or "").strip())
+    return is_real(lead) and has_email and (lead["is_created"] or lead["is_revived"])
+
+
+def test_scorecards_can_use_the_complete_ladder(spark, data_dir, leads):
+    wh = open_feeds(spark, data_dir).with_complete_attribution()
+    counted = by_key(dicts(attribution.headline_leads(wh, JULY)))
+    for lead in filter(is_fresh, leads):
+        source = lead["refined_source"]
+        if source != "Paid Social" or lead["contact_id"] in counted:
+            assert counted.pop(lead["contact_id"])["lead_source"] == source
+    assert counted == {}
+
+
 def test_the_drilldown_counts_the_fresh_leads_of_the_detail(spark, data_dir, leads):
     counts, bookings = Counter(), Counter()
-    for lead in filter(is_real, leads):
-        if (lead["is_created"] or lead["is_revived"]) and (lead["email"] or "").strip():
-            source = lead["refined_source"]
-            segments = [("source", source)]
-            segments += [("social_platform", lead["social_platform"])] * (source == "Social media")
-            segments += [("campaign", lead["campaign"] or "(none)")] * (source == "Paid Social")
-            counts.update(segments)
-            bookings.update(segments * lead["appt_booked"])
+    for lead in filter(is_fresh, leads):
+        source = lead["refined_source"]
+        segments = [("source", source)]
+        segments += [("social_platform", lead["social_platform"])] * (source == "Social media")
+        segments += [("campaign", lead["campaign"] or "(none)")] * (source == "Paid Social")
+        counts.update(segments)
+        bookings.update(segments * lead["appt_booked"])
     rows = dicts(queries.lead_drilldown(spark, data_dir).where("tag = 'current'"))
     found = {(row["dimension"], row["label"]): (row["leads"], row["booked"]) for row in rows}
     assert found == {segment: (counts[segment], bookings[segment]) for segment in counts}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import dataclasses
 from pathlib import Path
 
 import pytest
@@ -108,6 +109,12 @@ def test_compaction_waits_until_due_and_keeps_rows_and_version(store, rows):
     assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
 
 
+def test_a_whole_table_is_written_in_its_declared_order(store, rows):
+    table = store.table(dataclasses.replace(RECORDS, sorted_by="value"))
+    table.replace(rows(("a", "z", 1), ("b", "x", 1), ("c", "y", 1)).coalesce(1))
+    assert [row.value for row in table.read().collect()] == ["x", "y", "z"]
+
+
 def test_a_small_delta_is_merged_without_shuffling_the_base(large_table, rows):
     large_table.upsert(rows(("1", "new", 6), ("2", "older", 4), (None, "new", 6)).coalesce(1))
     current = large_table.read()
