@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ever, flag, named
+from funnelhouse.functions.columns import computed_once, ever, flag, named
 from funnelhouse.functions.numbers import money, or_zero, ratio
 from funnelhouse.functions.stages import is_enrolled
 from funnelhouse.functions.text import trimmed
@@ -71,22 +71,25 @@ def compare_reports(files: DataFrame) -> DataFrame:
 
     A report whose first header cell is 'Period' has a line per period; any other, one per metric.
     """
-    table = files.select("file_name", sheets.lines("body").alias("lines")).select(
-        "file_name", "lines", sheets.cells(F.get("lines", 0)).alias("header")
+    lines = (
+        sheets.sheet_lines(files)
+        .where("line_no > 0")
+        .withColumn("header", sheets.written_cells("first_line"))
+        .withColumn("cells", sheets.written_cells("line"))
+        .withColumn("lists_periods", sheets.unquoted(F.get("header", 0)) == "Period")
+        .withColumn("line_label", sheets.unquoted(F.get("cells", 0)))
     )
     cells = (
-        table.select("file_name", "header", F.posexplode("lines").alias("line_no", "line"))
-        .where("line_no > 0")
-        .withColumn("cells", sheets.cells("line"))
-        .selectExpr("*", "cells[0] AS line_label", "posexplode(cells) AS (column_no, cell)")
+        lines.selectExpr("*", "posexplode(cells) AS (column_no, cell)")
         .where("column_no > 0 AND column_no < size(header)")
-        .withColumn("column_label", F.get("header", "column_no"))
+        .withColumn("column_label", sheets.unquoted(F.get("header", "column_no")))
     )
 
     def oriented(lines_are_periods: str, lines_are_metrics: str) -> Column:
-        return F.expr(f"IF(header[0] = 'Period', {lines_are_periods}, {lines_are_metrics})")
+        return F.expr(f"IF(lists_periods, {lines_are_periods}, {lines_are_metrics})")
 
-    number = F.regexp_substr(trimmed(F.translate("cell", ",$%", "")), F.lit(_PLAIN_NUMBER))
+    figure = trimmed(F.translate(sheets.unquoted(F.col("cell")), ",$%", ""))
+    number = F.regexp_substr(figure, F.lit(_PLAIN_NUMBER))
     amounts = cells.select(
         "file_name",
         *named(
@@ -94,7 +97,7 @@ def compare_reports(files: DataFrame) -> DataFrame:
             period_no=oriented("line_no", "column_no"),
             metric=oriented("column_label", "line_label"),
             period=oriented("line_label", "column_label"),
-            amount=number.cast("double"),
+            amount=computed_once(number.cast("double")),
         ),
     ).where("amount IS NOT NULL")
 

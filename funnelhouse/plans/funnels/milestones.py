@@ -104,7 +104,7 @@ def milestone_flags(wh: Warehouse, period: Period, today: date) -> DataFrame:
     return leads.select("contact_id", *MILESTONES, "age_days", "total_payment")
 
 
-def pipeline_cohort(wh: Warehouse, period: Period, today: date) -> DataFrame:
+def milestone_detail(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """`milestone_flags` with what is needed to slice them: source, owner and present deal."""
     form = latest_submission(
         wh.named_submissions.withColumn("submission_label", submission_label()),

@@ -34,9 +34,9 @@ def milestone_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return milestones.milestone_flags(open_feeds(spark, data_dir), REPORT_MONTH, TODAY)
 
 
-def pipeline_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def milestone_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lead's milestones beside its source, owner, office and present deal."""
-    return milestones.pipeline_cohort(open_feeds(spark, data_dir), REPORT_MONTH, TODAY)
+    return milestones.milestone_detail(open_feeds(spark, data_dir), REPORT_MONTH, TODAY)
 
 
 def intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:

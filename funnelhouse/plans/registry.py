@@ -61,7 +61,7 @@ REPORTS: dict[str, Report] = {
         steps.fresh_cohort_bookings,
         steps.rank_funnel_by_follower,
         milestones.milestone_flags,
-        milestones.pipeline_cohort,
+        milestones.milestone_detail,
         milestones.intake_summary,
         milestones.stage_levels,
         history.history_funnel,

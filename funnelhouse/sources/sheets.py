@@ -31,18 +31,27 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def lines(body: ColumnLike) -> Column:
-    """The lines of a CSV text, without the blank ones. A quoted line break ends no line."""
-    return F.regexp_extract_all(body, F.lit(_LINE), 0)
+def sheet_lines(sheets: DataFrame) -> DataFrame:
+    """One row per non-blank `line` of each file, with its `line_no` from 0 and the `first_line`.
+
+    A quoted line break ends no line. Lines are spread over all tasks, so that one large file is
+    not taken apart by one task alone.
+    """
+    lines = sheets.select("file_name", F.regexp_extract_all("body", F.lit(_LINE), 0).alias("lines"))
+    return (
+        lines.withColumn("first_line", F.get("lines", 0))
+        .select("file_name", "first_line", F.posexplode("lines").alias("line_no", "line"))
+        .repartition("file_name", "line_no")
+    )
 
 
-def cells(line: ColumnLike) -> Column:
-    """The cells of a CSV line, unquoted."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.transform(written, _unquoted)
+def written_cells(line: ColumnLike) -> Column:
+    """The cells of a line as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
 
 
-def _unquoted(cell: Column) -> Column:
+def unquoted(cell: Column) -> Column:
+    """The text of a written cell."""
     parts = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, parts, 2)
@@ -51,11 +60,9 @@ def _unquoted(cell: Column) -> Column:
 
 def sheet_rows(sheets: DataFrame, columns: Sequence[str], header: bool = False) -> DataFrame:
     """One row per `file_name` and `line_no`, with its cells padded with '' or cut to `columns`."""
-    rows = sheets.select("file_name", F.posexplode(lines("body")).alias("line_no", "line"))
-    if header:
-        rows = rows.where("line_no > 0")
-    return rows.withColumn("cells", cells("line")).select(
+    lines = sheet_lines(sheets).where(F.col("line_no") >= int(header))
+    return lines.withColumn("cells", written_cells("line")).select(
         "file_name",
         "line_no",
-        *(or_else(F.get("cells", n), "").alias(name) for n, name in enumerate(columns)),
+        *(or_else(unquoted(F.get("cells", n)), "").alias(name) for n, name in enumerate(columns)),
     )

@@ -1,4 +1,4 @@
-"""Build a landing folder from rows written out in a test."""
+"""Build a landing folder from rows written out in a test. The people in it are made up."""
 
 from __future__ import annotations
 

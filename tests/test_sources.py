@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from funnelhouse import open_feeds
 from funnelhouse.sources import feeds, pages, sheets
@@ -41,9 +42,9 @@ def test_any_text_splits_as_pythons_csv_reader_splits_it(spark):
     chance = random.Random(5)
     pieces = ["a", "b ", ",", ",", '"', '""', "\n", "\r\n", "é"]
     bodies = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(1500)]
-    texts = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
-    parsed = texts.selectExpr("n", "body").withColumn("lines", sheets.lines("body"))
-    rows = parsed.selectExpr("n", "posexplode(lines)").select("n", "pos", sheets.cells("col"))
+    files = spark.createDataFrame(list(enumerate(bodies)), ["file_name", "body"])
+    cells = F.transform(sheets.written_cells("line"), sheets.unquoted)
+    rows = sheets.sheet_lines(files).select("file_name", "line_no", cells)
 
     expected = [
         (n, position, cells)
