@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import os
+import time
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +18,7 @@ from funnelhouse.sources import store as store_module
 from funnelhouse.streaming.ingest import Ingest
 from funnelhouse.streaming.replay import BATCHES, replay
 from tests.support.compare import tuples
-from tests.support.landing import JULY, at
+from tests.support.landing import JULY, Landing, at
 
 
 @pytest.fixture
@@ -101,3 +104,22 @@ def test_restatements_count_only_within_the_lookback(landing, store, catch_up, l
         landing.write()
     catch_up(Ingest(store, [tables.AD_DAILY], lookback))
     assert tuples(store.table(tables.AD_DAILY).read(), "spend") == [(Decimal(spend),)]
+
+
+def test_a_running_stream_picks_up_a_late_file_however_old(landing, store, tmp_path):
+    landing.deal("c1")
+    source, spec = landing.feeds(), tables.OPPORTUNITIES
+    streams = {spec.feed: source.stream(spec.feed)}
+    query = Ingest(store, [spec]).start(streams, str(tmp_path / "checkpoint"), "1 second")
+    try:
+        query.processAllAvailable()
+        archive = Landing(landing.spark, tmp_path / "archive")
+        archive.deal("c2", id="restored")
+        (old_file,) = Path(archive.feeds().path(spec.feed)).iterdir()
+        last_year = time.time() - 365 * 86_400
+        os.utime(old_file, (last_year, last_year))
+        os.link(old_file, Path(source.path(spec.feed)) / "restored.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(store.table(spec).read(), "contact_id") == [("c1",), ("c2",)]
