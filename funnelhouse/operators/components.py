@@ -26,14 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = cut_lineage(links.where("node != neighbour").select(both_ways))
 
-    moves: list[tuple[DataFrame, bool]] = []
-    while (edge_count := edges.count()) or not moves:
-        # Only a graph too large for one task can have nodes that are.
-        is_large = edge_count > skew.ROWS_PER_SALT
-        hubs = cut_lineage(skew.hot_keys(edges, "node")) if is_large else None
+    moves: list[DataFrame] = []
+    while not moves or not edges.isEmpty():
+        hubs = cut_lineage(skew.hot_keys(edges, "node"))
         targets = cut_lineage(_choose_targets(edges, hubs, seed=len(moves)))
         edges = cut_lineage(_contract(edges, targets, hubs))
-        moves.append((targets, is_large))
+        moves.append(targets)
 
     settled = cut_lineage(_follow(moves))
     components = settled.groupBy("target").agg(
@@ -42,9 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return skew.salted_join(settled, components, "target", spread_by="node").drop("target")
 
 
-def _look_up(edges: DataFrame, per_node: DataFrame, hubs: DataFrame | None) -> DataFrame:
-    if hubs is None:
-        return edges.join(per_node, "node")
+def _look_up(edges: DataFrame, per_node: DataFrame, hubs: DataFrame) -> DataFrame:
     return skew.salted_join(edges, per_node, "node", spread_by="neighbour", hot=hubs)
 
 
@@ -69,14 +65,11 @@ def _contract(edges: DataFrame, targets: DataFrame, hubs: DataFrame) -> DataFram
     return edges.where("node != neighbour")
 
 
-def _follow(moves: list[tuple[DataFrame, bool]]) -> DataFrame:
+def _follow(moves: list[DataFrame]) -> DataFrame:
     """Where each original node ends up, working back from the last and smallest pass."""
-    *earlier, (settled, _) = moves
-    for targets, is_large in reversed(earlier):
+    *earlier, settled = moves
+    for targets in reversed(earlier):
         onward = settled.selectExpr("node AS target", "target AS destination")
-        if is_large:
-            joined = skew.salted_join(targets, onward, "target", spread_by="node", how="left")
-        else:
-            joined = targets.join(onward, "target", "left")
+        joined = skew.salted_join(targets, onward, "target", spread_by="node", how="left")
         settled = joined.selectExpr("node", "coalesce(destination, target) AS target")
     return settled
