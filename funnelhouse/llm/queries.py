@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.llm import frames, mixing, packing, quality
+from funnelhouse.llm import frames, mixing, packing, quality, suffix_dedup
+from funnelhouse.llm.chat import format_chats
+from funnelhouse.llm.embedding_dedup import group_near_vectors
+from funnelhouse.llm.jaccard_join import JaccardJoin
 from funnelhouse.llm.license_templates import NAMES
 from funnelhouse.llm.licenses import scan_licenses
+from funnelhouse.llm.main_text import extract_main_text
 from funnelhouse.llm.token_counts import count_tokens
 from funnelhouse.llm.tokenizer import Tokenizer
 from funnelhouse.session import new_run_folder
@@ -48,6 +52,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(checked, SEQUENCE_TOKENS)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of each document.
 
@@ -78,6 +88,26 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_documents(docs.select("doc_id", "text"), labels).drop("text")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the group that they put it in."""
+    grouped = group_near_vectors(read_table(spark, data_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated 200-byte strings takes from each document, and what it leaves."""
+    marked = suffix_dedup.find_repeats(read_table(spark, data_dir, "documents"))
+    text = frames.text_of("text")
+    cut = marked.withColumn("rest", suffix_dedup.remaining_bytes(text, F.col("repeats")))
+    return cut.select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        (F.octet_length(text) - F.length("rest")).cast("long").alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, packed into as few sequences of 4,096 tokens as possible."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
@@ -92,7 +122,18 @@ def token_counts(spark: SparkSession, data_dir: str, cache_path: str | None = No
     return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their five-word shingles."""
+    grouped = JaccardJoin().group(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
     taken = planned_mix(read_table(spark, data_dir, "documents")).taken()
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in ChatML, with its roles put into a legal order by the cheapest edits."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
