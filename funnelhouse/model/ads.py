@@ -88,7 +88,7 @@ def search_delivery(landed_files: DataFrame) -> DataFrame:
             report_date=parse_iso_date("segments.date"),
             campaign_id="campaign.id",
             campaign_name="campaign.name",
-            spend=from_minor_units("metrics.cost_micros", 6).cast("decimal(18,6)"),
+            spend=from_minor_units("metrics.cost_micros", 6).try_cast("decimal(18,6)"),
             impressions=or_zero("metrics.impressions"),
             clicks=or_zero("metrics.clicks"),
             conversions=or_zero("metrics.conversions"),

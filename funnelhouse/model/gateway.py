@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from funnelhouse.functions.columns import ColumnLike, named
 from funnelhouse.functions.dates import from_epoch_seconds, local_day
-from funnelhouse.functions.numbers import from_minor_units, or_zero
+from funnelhouse.functions.numbers import from_minor_units
 from funnelhouse.operators.latest import latest_per_key
 from funnelhouse.sources.pages import COPY_ORDER, page_records
 
@@ -19,7 +19,7 @@ def charges(landed_files: DataFrame) -> DataFrame:
             charge_id="id",
             contact_id="metadata.contactId",
             amount=_units("amount"),
-            net=_units(or_zero("amount") - or_zero("amount_refunded")),
+            net=_units("amount", less="amount_refunded"),
             created_date=local_day(from_epoch_seconds("created")),
         ),
     )
@@ -45,5 +45,7 @@ def _current_copies(landed_files: DataFrame, feed: str) -> DataFrame:
     return latest_per_key(copies, ["id"], *COPY_ORDER)
 
 
-def _units(cents: ColumnLike) -> Column:
-    return from_minor_units(cents, 2).cast("decimal(12,2)")
+def _units(cents: ColumnLike, less: ColumnLike | None = None) -> Column:
+    """Cents as currency units; null for an amount too large to be true."""
+    units = from_minor_units(cents, 2)
+    return (units if less is None else units - from_minor_units(less, 2)).try_cast("decimal(12,2)")

@@ -35,9 +35,9 @@ def page_records(landed_files: DataFrame, feed: str) -> DataFrame:
 
 def unreadable_pages(landed_files: DataFrame) -> DataFrame:
     """The pages that hold no list of records, and the `problem` with each."""
+    is_broken = ~_is_one_value() | F.isnull(F.try_parse_json("body"))
     problem = first_fit(
-        [(F.isnull("body"), "no body"), (F.isnull(F.try_parse_json("body")), "broken JSON")],
-        "no record list",
+        [(F.isnull("body"), "no body"), (is_broken, "broken JSON")], "no record list"
     )
     return (
         landed_files.where(F.col("feed").isin(*RECORD_SCHEMAS) & _records("id string").isNull())
@@ -48,4 +48,10 @@ def unreadable_pages(landed_files: DataFrame) -> DataFrame:
 
 def _records(record_schema: str) -> Column:
     page_schema = f"data array<struct<{record_schema}>>"
-    return F.from_json("body", page_schema, {"allowSingleQuotes": "false"})["data"]
+    page = F.from_json("body", page_schema, {"allowSingleQuotes": "false"})
+    return F.when(_is_one_value(), page["data"])
+
+
+def _is_one_value() -> Column:
+    """Spark's parsers stop after the first value. Inside a list, whatever follows it is seen."""
+    return F.json_array_length(F.concat(F.lit("["), "body", F.lit(", 0]"))).eqNullSafe(2)

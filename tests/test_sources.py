@@ -32,6 +32,16 @@ def test_a_page_cut_off_anywhere_gives_no_records(landing):
     assert pages.unreadable_pages(landed).count() == len(body)
 
 
+def test_a_page_with_anything_after_it_gives_no_records(landing):
+    page = json.dumps({"data": [{"id": "a"}]})
+    tails = ["<html>502", page[:9], page, f",{page}", "]", "}", ","]
+    for tail in [*tails, " \n"]:
+        landing.file("charges", page + tail)
+    landed = landing.feeds().read(feeds.LANDED_FILES)
+    assert pages.page_records(landed, "charges").count() == 1
+    assert tuples(pages.unreadable_pages(landed), "problem") == [("broken JSON",)] * len(tails)
+
+
 def test_a_mistyped_field_costs_only_itself(landing):
     landing.page("charges", {"id": "a", "amount": "lots"}, {"id": "b", "amount": 5, "metadata": []})
     records = pages.page_records(landing.feeds().read(feeds.LANDED_FILES), "charges")
