@@ -10,7 +10,7 @@ from datetime import date, timedelta, timezone
 from pyspark.sql import Column
 
 from funnelhouse.functions.columns import ColumnLike, as_column
-from funnelhouse.functions.dates import LOCAL, UTC, midnight
+from funnelhouse.functions.dates import GRAINS, LOCAL, UTC, midnight
 
 DAY = timedelta(days=1)
 PRESETS = ("month_to_date", "last_30_days", "last_7_days", "custom")
@@ -41,6 +41,16 @@ class Period:
         ends = [day for period in periods for day in (period.since, period.until)]
         return cls(min(ends), max(ends))
 
+    @classmethod
+    def last(cls, count: int, grain: str, today: date) -> Period:
+        """The last `count` buckets of the grain up to `today`, the running one included."""
+        since = today + DAY
+        for _ in range(count):
+            since -= DAY
+            while not opens(grain, since):
+                since -= DAY
+        return cls(since, today)
+
     @classmethod
     def from_preset(cls, preset: str, today: date, custom: Period | None = None) -> Period:
         """Resolve one of `PRESETS`. All but 'custom' end today."""
@@ -76,7 +86,7 @@ class Period:
         return {CURRENT: self, PRIOR: self.prior()}
 
     def split(self, grain: str) -> list[Period]:
-        """The period cut into days, Monday weeks, months or tiers (from the 1st, 11th and 21st)."""
+        """The period cut by one of `GRAINS`. Tiers start on the 1st, 11th and 21st."""
         later_days = (self.since + n * DAY for n in range(1, self.days))
         starts = [self.since, *(day for day in later_days if opens(grain, day))]
         ends = [*(start - DAY for start in starts[1:]), self.until]
@@ -108,11 +118,14 @@ def opens(grain: str, day: date) -> bool:
     firsts = {
         "day": True,
         "week": day.weekday() == 0,
+        "saturday_week": day.weekday() == 5,
         "tier": day.day in (1, 11, 21),
         "month": day.day == 1,
+        "quarter": day.day == 1 and day.month % 3 == 1,
+        "year": day.day == day.month == 1,
     }
-    if grain not in firsts:
-        raise ValueError(f"Cannot split by {grain!r}; choose from {', '.join(firsts)}")
+    if grain not in GRAINS:
+        raise ValueError(f"Cannot split by {grain!r}; choose from {', '.join(GRAINS)}")
     return firsts[grain]
 
 

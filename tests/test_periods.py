@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from funnelhouse import Period
-from funnelhouse.operators.periods import period_rows, tag_periods
+from funnelhouse.functions.dates import GRAINS, bucket_start
+from funnelhouse.operators.periods import day_rows, period_rows, tag_periods
 from tests.support.compare import tuples
 from tests.support.landing import JULY, TODAY
 
@@ -64,3 +65,11 @@ def test_a_row_counts_in_every_period_that_holds_it(spark):
 
 def test_no_periods_give_no_rows(spark):
     assert period_rows(spark, {}).count() == 0
+
+
+@pytest.mark.parametrize("grain", GRAINS)
+def test_periods_split_where_spark_starts_their_buckets(spark, grain):
+    period = Period.last(3, grain, TODAY)
+    starts = day_rows(spark, period, "day").select(bucket_start("day", grain)).distinct()
+    assert [(part.since,) for part in period.split(grain)] == tuples(starts)
+    assert len(period.split(grain)) == 3 and period.until == TODAY
