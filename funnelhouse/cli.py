@@ -7,15 +7,13 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
-from functools import partial
 
 from funnelhouse import defaults
 from funnelhouse.functions.classes import REGIONS
 from funnelhouse.functions.dates import UTC
 from funnelhouse.jobs.exchange.requests import Request, serve
-from funnelhouse.jobs.loading import derived
+from funnelhouse.jobs.loading import derived, scopes
 from funnelhouse.jobs.loading.refresh import load, refresh
-from funnelhouse.jobs.loading.scopes import NO_LOOKBACK, DateRange, Full, Incremental, Lookback
 from funnelhouse.jobs.upkeep import audit, refetch, writeback
 from funnelhouse.model import tables
 from funnelhouse.model.regional import RegionalWarehouse
@@ -38,27 +36,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    """Load the landed feeds into the store: the last two days of pulls, unless told otherwise."""
+    """Load the landed feeds into the store: all that is new to it, unless told otherwise."""
     if options.full:
-        scope = Full()
+        scope = scopes.Full()
     else:
-        scope = DateRange(options.range) if options.range else Incremental(options.today)
-    failures = refresh(*_places(options), scope, _history(options.today))
-    return 1 if failures else 0
+        scope = scopes.DateRange(options.range) if options.range else scopes.CatchUp()
+    return 1 if refresh(*_places(options), scope) else 0
 
 
 def _stream(options: argparse.Namespace) -> int:
-    """Upsert files as they land, and keep the timeline and the daily CRM figures in step."""
+    """Upsert files as they land, and keep the timeline, the bridge and the rollup in step."""
     landing, store = _places(options)
     load(landing, store, tables.fed_by(feeds.CATALOG))
 
-    # A stream outlives the day it starts on, so its daily figures run to the end of next year.
-    days = _history(date(options.today.year + 1, 12, 31))
     ingest = Ingest(
         store,
         [spec for spec in tables.FEED_TABLES if spec.feed != feeds.CATALOG],
-        NO_LOOKBACK if options.backfill else Lookback(),
-        after_batch=[derived.refresh_timeline, partial(derived.refresh_daily_crm, period=days)],
+        scopes.NO_LOOKBACK if options.backfill else scopes.Lookback(),
+        after_batch=[derived.refresh_timeline, derived.refresh_bridge, derived.refresh_daily_kpis],
     )
     streams = {feed: landing.stream(feed, options.files_per_batch) for feed in ingest.feeds}
     ingest.start(streams, f"{options.store}/work_stream", options.every).awaitTermination()
@@ -69,11 +64,11 @@ def _upkeep(options: argparse.Namespace) -> int:
     """After a load, write the CRM's source updates, the refetch list and the audit to the store."""
     landing, store = _places(options)
     wh, today = StoredWarehouse(store), options.today
-    writeback.sync_sources(wh, store, Period(Incremental(today).since, today))
+    writeback.sync_sources(wh, store, writeback.days_to_sync(store, today))
     if options.backfill:
         writeback.backfill_sources(wh, store)
     refetch.write_refetch_list(wh, store, today)
-    store.table(audit.FINDINGS).replace(audit.audit(landing, wh, _history(today)))
+    store.table(audit.FINDINGS).replace(audit.audit(landing, wh))
     return 0
 
 
@@ -105,10 +100,6 @@ def _places(options: argparse.Namespace) -> tuple[Feeds, Store]:
     return Feeds(spark, options.landing, options.feed_format), Store(spark, options.store)
 
 
-def _history(until: date) -> Period:
-    return Period(defaults.CRM_HISTORY.since, until)
-
-
 def _period(text: str) -> Period:
     since, _, until = text.partition("..")
     return Period(date.fromisoformat(since), date.fromisoformat(until))

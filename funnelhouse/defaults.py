@@ -20,6 +20,15 @@ CRM_HISTORY = Period(date(2024, 1, 1), TODAY)
 FIRST_PULL = date(2025, 10, 1)
 CLOSED_MONTHS = Period(FIRST_PULL, REPORT_MONTH.until)
 
+# The UTC days before which two scheduled loads ran, with an outage between them.
+RUN_CUTS = (date(2026, 7, 30), date(2026, 8, 4))
+
+# The daily forecast leaves out the last two weeks, to show how close it comes to them.
+FORECAST_TRAINING = Period(FIRST_PULL, date(2026, 7, 21))
+
+# People on a hand-kept list are looked up among the leads of these days.
+LIST_LEADS = Period(date(2025, 1, 1), date(2026, 12, 31))
+
 # Whole Monday weeks for the business review, Saturday weeks for the capacity report.
 REVIEW_WEEKS = Period(date(2026, 3, 2), date(2026, 8, 2))
 CAPACITY_WEEKS = Period(date(2025, 10, 4), TODAY)

@@ -1,7 +1,7 @@
 """Upkeep of the tables that are derived from other tables.
 
-The timeline and the daily CRM figures note the versions of the tables they reflect. A refresh
-applies only what changed after those, and so can be stopped, repeated or skipped at any point.
+Each notes the versions of the stored tables that it reflects. A refresh applies only what changed
+after those, and so can be stopped, repeated or skipped at any point.
 """
 
 from __future__ import annotations
@@ -10,23 +10,25 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.model import rollup, tables
-from funnelhouse.model.bridge import match_ad_leads
+from funnelhouse.model import bridge, rollup, tables
 from funnelhouse.model.timeline import stage_timeline
 from funnelhouse.model.warehouse import StoredWarehouse, Warehouse
 from funnelhouse.operators.totals import stack
 from funnelhouse.periods import Period
-from funnelhouse.sources.store import Store, Table, TableSpec
+from funnelhouse.sources.layout import TableSpec
+from funnelhouse.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
-# The contacts whose timeline the running update has to work out again.
+# What the running update has to work out again. Once written, such a list has a known size, and
+# Spark broadcasts it if that is small.
 STALE_CONTACTS = TableSpec(
     name="work_stale_contacts", key=("contact_id",), columns="contact_id string"
 )
+STALE_LEADS = TableSpec(name="work_stale_leads", key=("lead_id",), columns=tables.AD_LEADS.columns)
 
 
 class BridgeCoverage(NamedTuple):
@@ -34,24 +36,63 @@ class BridgeCoverage(NamedTuple):
     total: int
 
 
-def refresh_bridge(wh: Warehouse, store: Store) -> BridgeCoverage:
-    """Upsert every ad lead's link to a contact. A lead that no longer matches loses its link."""
+def link_ad_leads(wh: Warehouse, store: Store) -> BridgeCoverage:
+    """Upsert the link of every ad lead in `wh`. A lead that no longer matches loses its link."""
     table = store.table(tables.BRIDGE)
-    table.upsert(match_ad_leads(wh.ad_leads, wh.contacts))
-    coverage = BridgeCoverage(*table.last_write().agg(F.count("contact_id"), F.count("*")).first())
-    log.info("Matched %d of %d ad leads to contacts", *coverage)
-    table.compact(max_deltas=0)
-    return coverage
+    table.compact()
+    table.upsert(bridge.match_ad_leads(wh.ad_leads, wh.contacts))
+    return _report_coverage(table)
 
 
-def refresh_daily_kpis(wh: Warehouse, store: Store, period: Period) -> None:
-    """Upsert the period's days into the rollup, stamped with the time of the refresh."""
+def write_daily_kpis(wh: Warehouse, store: Store, period: Period) -> None:
+    """Work the period's days out from `wh`, and upsert them with the time of the refresh."""
     table = store.table(tables.DAILY_KPIS)
-    table.upsert(wh.daily_kpis(period).withColumn("refreshed_at", F.current_timestamp()))
+    table.upsert(_stamped(wh.daily_kpis(period)))
     table.compact()
 
 
-def refresh_daily_crm(store: Store, period: Period) -> None:
+def refresh_bridge(store: Store) -> None:
+    """Match the changed ad leads again, and those with an address of a changed contact."""
+    leads, contacts = (store.table(spec).loaded() for spec in (tables.AD_LEADS, tables.CONTACTS))
+    target = store.table(tables.BRIDGE)
+
+    def rebuild() -> DataFrame:
+        return bridge.match_ad_leads(leads.read(), contacts.read())
+
+    def update(changed_leads: DataFrame, changed_contacts: DataFrame) -> DataFrame:
+        touched = bridge.sharing_an_address(leads.read(), changed_contacts)
+        work_list = store.table(STALE_LEADS)
+        work_list.replace(stack(changed_leads.where("sign > 0").drop("sign"), touched).distinct())
+        stale = work_list.read()
+        return bridge.match_ad_leads(stale, bridge.sharing_an_address(contacts.read(), stale))
+
+    if _catch_up(target, [leads, contacts], (), rebuild, update, sized_like=leads):
+        _report_coverage(target)
+
+
+def refresh_daily_kpis(store: Store, period: Period | None = None) -> None:
+    """Move the daily rollup by what changed. Without a `period` it covers every day on record."""
+    specs = (tables.CONTACTS, tables.APPOINTMENTS, tables.OPPORTUNITIES, tables.AD_DAILY)
+    sources = [store.table(spec).loaded() for spec in (*specs, *tables.TRAFFIC_REPORTS)]
+    target, catalog = store.table(tables.DAILY_KPIS), StoredWarehouse(store).catalog
+
+    def figures(weight: Column, rows: Sequence[DataFrame]) -> list[DataFrame]:
+        contacts, appointments, opportunities, ad_daily, *web = rows
+        deals = catalog.with_stage(opportunities)
+        return rollup.all_figures(weight, contacts, appointments, deals, ad_daily, stack(*web))
+
+    def rebuild() -> DataFrame:
+        current = [source.read() for source in sources]
+        return _stamped(rollup.daily_kpis(period, *figures(F.lit(1), current)))
+
+    def update(*changes: DataFrame) -> DataFrame:
+        before = target.read().drop("cpl", "refreshed_at")
+        return _stamped(rollup.daily_kpis(period, before, *figures(F.col("sign"), changes)))
+
+    _catch_up(target, sources, (catalog.stage_checksum(), *_as_numbers(period)), rebuild, update)
+
+
+def refresh_daily_crm(store: Store, period: Period | None = None) -> None:
     """Move the daily CRM figures by what changed: a replaced record leaves its old day."""
     figures = {
         tables.CONTACTS: rollup.contact_figures,
@@ -67,32 +108,33 @@ def refresh_daily_crm(store: Store, period: Period) -> None:
         moves = (of(changed, F.col("sign")) for of, changed in zip(figures.values(), changes))
         return rollup.sum_by_day(period, target.read(), *moves)
 
-    settings = (period.since.toordinal(), period.until.toordinal())
-    _catch_up(target, sources, settings, rebuild, update)
+    _catch_up(target, sources, _as_numbers(period), rebuild, update)
 
 
 def refresh_timeline(store: Store) -> None:
     """Work the stage timeline out again for the contacts that changed events and deals touch."""
-    events, deals = store.table(tables.STAGE_EVENTS), store.table(tables.OPPORTUNITIES)
+    events, deals = (store.table(s).loaded() for s in (tables.STAGE_EVENTS, tables.OPPORTUNITIES))
     catalog = StoredWarehouse(store).catalog
 
     def rebuild() -> DataFrame:
         return stage_timeline(events.read(), catalog.with_stage(deals.read()))
 
     def update(changed_events: DataFrame, changed_deals: DataFrame) -> DataFrame:
-        # Once written, the list has a known size, and Spark broadcasts it if that is small.
         work_list = store.table(STALE_CONTACTS)
         work_list.replace(_touched_contacts(changed_events, changed_deals, deals))
         stale = work_list.read()
 
-        deal_ids = _ids_ever_with(deals, stale)
-        event_ids = stack(_ids_ever_with(events, stale), _ids_ever_with(events, deal_ids))
-        days = stage_timeline(events.read(event_ids), catalog.with_stage(deals.read(deal_ids)))
+        # Any stored version may be the one that ties a record to a stale contact.
+        is_stale = F.col("contact_id").isin(stale)
+        deal_ids = deals.history().where(is_stale).select("opportunity_id")
+        event_ids = events.history().where(is_stale | F.col("opportunity_id").isin(deal_ids))
+        own_deals = catalog.with_stage(deals.read_keys(deal_ids))
+        days = stage_timeline(events.read_keys(event_ids), own_deals)
         # A contact with no days left keeps an empty row, which withdraws the stored ones.
         return stale.join(days, "contact_id", "left")
 
-    settings = (catalog.stage_checksum(),)
-    _catch_up(store.table(tables.TIMELINE), [events, deals], settings, rebuild, update)
+    target, settings = store.table(tables.TIMELINE), (catalog.stage_checksum(),)
+    _catch_up(target, [events, deals], settings, rebuild, update, sized_like=deals)
 
 
 def _touched_contacts(
@@ -104,9 +146,18 @@ def _touched_contacts(
     return ids.dropna().distinct()
 
 
-def _ids_ever_with(table: Table, values: DataFrame) -> DataFrame:
-    """The keys of the records that have one of the `values` in any of their stored versions."""
-    return table.history().join(values, values.columns, "left_semi").select(*table.spec.key)
+def _report_coverage(table: Table) -> BridgeCoverage:
+    coverage = BridgeCoverage(*table.last_write().agg(F.count("contact_id"), F.count("*")).first())
+    log.info("Matched %d of %d ad leads to contacts", *coverage)
+    return coverage
+
+
+def _stamped(days: DataFrame) -> DataFrame:
+    return days.withColumn("refreshed_at", F.current_timestamp())
+
+
+def _as_numbers(period: Period | None) -> tuple[int, int]:
+    return (period.since.toordinal(), period.until.toordinal()) if period else (0, 0)
 
 
 def _catch_up(
@@ -115,17 +166,21 @@ def _catch_up(
     settings: tuple[int, ...],
     rebuild: Callable[[], DataFrame],
     update: Callable[..., DataFrame],
-) -> None:
-    """Upsert `update(changes of each source)` if they are few and known, else `rebuild()`.
+    sized_like: Table | None = None,
+) -> bool:
+    """Upsert `update(changes of each source)` if they are known, else write `rebuild()`.
 
     `settings` stand for all else that the target depends on. If they differ, it is rebuilt too.
+    `sized_like` is a source that it grows with. Returns whether there was anything to do.
     """
     wanted, reflected = (*(source.version for source in sources), *settings), target.built_from
     if reflected == wanted:
-        return
+        return False
     changes = [source.changes_since(version) for source, version in zip(sources, reflected)]
-    if reflected[len(sources) :] == settings and all(rows is not None for rows in changes):
-        target.upsert(update(*changes), built_from=wanted)
+    are_known = changes and all(rows is not None for rows in changes)
+    if are_known and reflected[len(sources) :] == settings:
         target.compact()
+        target.upsert(update(*changes), built_from=wanted)
     else:
-        target.replace(rebuild(), built_from=wanted)
+        target.replace(rebuild(), wanted, size=sized_like.size if sized_like else 0)
+    return True

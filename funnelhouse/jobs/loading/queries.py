@@ -6,15 +6,21 @@ from there. Without a `store_dir` it writes to a new folder in the session's sha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from funnelhouse.defaults import CRM_HISTORY, REPORT_MONTH, TODAY
+from funnelhouse.defaults import CRM_HISTORY, REPORT_MONTH, RUN_CUTS, TODAY
+from funnelhouse.functions.numbers import money
 from funnelhouse.jobs.loading import derived, summaries
 from funnelhouse.jobs.loading.refresh import load, refresh
-from funnelhouse.jobs.loading.scopes import DateRange, Full, Incremental, PagesOf, Scope
+from funnelhouse.jobs.loading.scopes import CatchUp, DateRange, Full, Incremental, PagesOf, Scope
 from funnelhouse.model import ads, tables
 from funnelhouse.model.tables import FeedTable
 from funnelhouse.model.warehouse import StoredWarehouse, open_feeds
+from funnelhouse.operators.totals import add_up
 from funnelhouse.sources import feeds
 from funnelhouse.sources.feeds import Feeds
 from funnelhouse.sources.store import Store
@@ -27,6 +33,8 @@ STAR_SCHEMA = (
     tables.TIMELINE, tables.BRIDGE, tables.DAILY_KPIS,
 )
 
+PULLED_TABLES = [spec for spec in tables.FEED_TABLES if spec.feed != feeds.LANDED_FILES]
+
 BACKFILL_FEEDS = (
     feeds.CONTACTS,
     feeds.OPPORTUNITIES,
@@ -59,13 +67,36 @@ def load_pages(
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Build the star schema from all landed rows, and count the rows of each of its tables."""
+    """Build the star schema from all landed rows, and count the rows of each of its tables.
+
+    Steps that fail are listed in the store's table `log_load_failures`.
+    """
     store = Store.at(spark, store_dir)
-    specs = [spec for spec in tables.FEED_TABLES if spec.feed != feeds.LANDED_FILES]
-    refresh(Feeds(spark, data_dir), store, Full(), CRM_HISTORY, specs)
+    refresh(Feeds(spark, data_dir), store, Full(), CRM_HISTORY, PULLED_TABLES)
     return summaries.table_sizes(store, STAR_SCHEMA)
 
 
+def warehouse_scheduled_runs(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cuts: Sequence[date] = RUN_CUTS,
+) -> DataFrame:
+    """Run the scheduled load up to each of the `cuts`, then twice over everything.
+
+    Returns, per `run_no`, the rows it was first to see and what the warehouse held after it. Each
+    run goes on where the last one ended, so an outage loses nothing and the last run writes nothing.
+    """
+    landing, store = Feeds(spark, data_dir), Store.at(spark, store_dir)
+    pulled = sorted({spec.feed for spec in PULLED_TABLES} - {feeds.CATALOG})
+    parts = [summaries.first_sightings(landing, pulled, cuts).selectExpr("run_no", "true new_rows")]
+    for run_no, cut in enumerate([*cuts, None, None], start=1):
+        refresh(landing, store, CatchUp(cut), CRM_HISTORY, PULLED_TABLES)
+        parts.append(add_up([], *summaries.stored_figures(store)).withColumn("run_no", F.lit(run_no)))
+    runs = add_up(["run_no"], *parts)
+    return runs.withColumns({name: money(name) for name in ("won_value", "ad_spend")})
+
+
 def warehouse_incremental_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -110,14 +141,14 @@ def stage_timeline(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def ad_lead_bridge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Link the ad network's lead forms to CRM contacts by e-mail, falling back to phone."""
     store = Store.at(spark, store_dir)
-    derived.refresh_bridge(open_feeds(spark, data_dir), store)
+    derived.link_ad_leads(open_feeds(spark, data_dir), store)
     return store.table(tables.BRIDGE).read().drop("ad_id", "form_id")
 
 
 def daily_kpi_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Leads, bookings, deals, spend and traffic for every day of the CRM's history."""
     store = Store.at(spark, store_dir)
-    derived.refresh_daily_kpis(open_feeds(spark, data_dir), store, CRM_HISTORY)
+    derived.write_daily_kpis(open_feeds(spark, data_dir), store, CRM_HISTORY)
     return store.table(tables.DAILY_KPIS).read().drop("refreshed_at")
 
 

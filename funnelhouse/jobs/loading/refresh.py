@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from funnelhouse.jobs.loading import derived
 from funnelhouse.jobs.loading.scopes import Scope
@@ -14,43 +15,50 @@ from funnelhouse.model import tables
 from funnelhouse.model.catalog import Catalog
 from funnelhouse.model.tables import FeedTable
 from funnelhouse.model.warehouse import StoredWarehouse
+from funnelhouse.operators.totals import one_row
 from funnelhouse.periods import Period
 from funnelhouse.session import run_together
-from funnelhouse.sources import feeds
+from funnelhouse.sources import feeds, files
 from funnelhouse.sources.feeds import Feeds
+from funnelhouse.sources.layout import TableSpec
 from funnelhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# The steps that failed in the last refresh.
+LOAD_FAILURES = TableSpec(
+    name="log_load_failures",
+    key=("table_name",),
+    columns="table_name string, error string, failed_at timestamp",
+)
+
 
 def refresh(
     landing: Feeds,
     store: Store,
     scope: Scope,
-    history: Period,
+    history: Period | None = None,
     specs: Sequence[FeedTable] = tables.FEED_TABLES,
 ) -> dict[str, Exception]:
     """Run a full, incremental or date-range load, as `scope` says, and return what failed.
 
     The feed tables load side by side, then the timeline and the bridge, and last the daily
-    rollup over `history`. A step that fails leaves its table as it was and stops no other step,
-    so one broken source does not hold back the rest. Running again after any stop is safe.
+    rollup, over `history` or else over every day on record. A step that fails leaves its table as
+    it was, is listed in `LOAD_FAILURES` and stops no other step; but nothing is derived from a
+    table that has never been loaded. Running again after any stop is safe.
     """
     stages = [
         {spec.name: partial(_load_table, landing, store, scope, spec) for spec in specs},
         {
             tables.TIMELINE.name: partial(derived.refresh_timeline, store),
-            tables.BRIDGE.name: lambda: derived.refresh_bridge(StoredWarehouse(store), store),
-        },
-        {
-            tables.DAILY_KPIS.name: lambda: derived.refresh_daily_kpis(
-                StoredWarehouse(store), store, history
-            )
+            tables.BRIDGE.name: partial(derived.refresh_bridge, store),
         },
+        {tables.DAILY_KPIS.name: partial(derived.refresh_daily_kpis, store, history)},
     ]
     failures: dict[str, Exception] = {}
     for steps in stages:
         failures |= _run_steps(store.spark, steps)
+    _log_failures(store, failures)
     return failures
 
 
@@ -63,17 +71,21 @@ def load(
 
 
 def _load_table(landing: Feeds, store: Store, scope: Scope, spec: FeedTable) -> None:
-    raw = scope.select(spec.feed, landing.read(spec.feed))
-    rows = spec.build(raw, lambda: Catalog(landing.read(feeds.CATALOG)))
     table = store.table(spec)
-    if scope.replaces_tables:
-        table.replace(rows)
+    starts_anew = scope.replaces_tables or not table.version
+    raw, mark = scope.batch(spec.feed, landing.read(spec.feed), table.built_from)
+    if not starts_anew and raw.isEmpty():
+        return
+    rows = spec.build(raw, lambda: Catalog(landing.read(feeds.CATALOG)))
+    # The catalog always lands whole.
+    if starts_anew or spec.feed == feeds.CATALOG:
+        table.replace(rows, mark, size=files.size(store.spark, landing.path(spec.feed)))
     else:
         # Compacting first leaves this batch as a delta, for the derived tables to pick up.
         table.compact()
-        table.upsert(rows)
-    if spec is tables.UNREADABLE_PAGES and (pages := table.read().count()):
-        log.warning("%d landed pages could not be read; see %s", pages, table.folder)
+        table.upsert(rows, mark)
+    if spec.warning and (count := table.last_write().where(spec.warning.condition).count()):
+        log.warning("%d %s; see %s", count, spec.warning.text, table.folder)
 
 
 def _run_steps(
@@ -89,3 +101,13 @@ def _run_steps(
 
     errors = run_together(spark, attempt, steps)
     return {name: error for name, error in zip(steps, errors) if error is not None}
+
+
+def _log_failures(store: Store, failures: Mapping[str, Exception]) -> None:
+    table = store.table(LOAD_FAILURES)
+    if not failures and table.built_from == (0,):
+        return
+    entries = [F.struct(F.lit(name), F.lit(str(error))) for name, error in failures.items()]
+    listed = F.array(*entries).cast("array<struct<table_name string, error string>>")
+    rows = one_row(store.spark).select(F.inline(listed), F.current_timestamp().alias("failed_at"))
+    table.replace(rows, built_from=(len(failures),))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import named
 from funnelhouse.functions.dates import midnight, utc_day
 from funnelhouse.model import web
 from funnelhouse.operators.latest import current_records
@@ -18,6 +20,13 @@ from funnelhouse.sources import feeds
 OVERLAP_DAYS = 2
 
 
+class Batch(NamedTuple):
+    """The raw rows to load, and the mark to store with them for the next run."""
+
+    rows: DataFrame
+    mark: tuple[int, ...]
+
+
 class Scope:
     """All landed rows, upserted into what the tables already hold."""
 
@@ -26,19 +35,59 @@ class Scope:
     def select(self, feed: str, raw: DataFrame) -> DataFrame:
         return raw
 
+    def batch(self, feed: str, raw: DataFrame, mark: tuple[int, ...]) -> Batch:
+        """What to load into a table whose last load left `mark`."""
+        return Batch(self.select(feed, raw), mark)
+
 
 @dataclass(frozen=True)
-class Full(Scope):
-    """Rebuild the tables from all rows, or from those pulled `before` a UTC day."""
+class CatchUp(Scope):
+    """Whatever has landed since each table's last load, however long ago that was.
+
+    A table's mark holds the highest landing number loaded, the first day of the overlap with the
+    last pull, and the number of rows pulled since that day. A higher landing number is new. If the
+    overlap has gained other rows too, they landed out of order, and it is loaded again as a whole.
+    With `before`, rows pulled on or after that UTC day are left for a later run.
+    """
 
     before: date | None = None
-    replaces_tables = True
 
     def select(self, feed: str, raw: DataFrame) -> DataFrame:
         if self.before is None or feed == feeds.CATALOG:
             return raw
         return raw.where(F.col("pulled_at") < midnight(self.before))
 
+    def batch(self, feed: str, raw: DataFrame, mark: tuple[int, ...]) -> Batch:
+        rows = self.select(feed, raw)
+        if feed == feeds.CATALOG:
+            checksum = abs(rows.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0] or 0)
+            return Batch(rows.limit(0) if mark == (checksum,) else rows, (checksum,))
+
+        last_seq, first_day, rows_since = mark or (0, 1, 0)
+        is_new = F.col("seq") > last_seq if mark else F.lit(True)
+        rows = rows.where(is_new | (F.col("pulled_at") >= midnight(date.fromordinal(first_day))))
+        days = (
+            rows.groupBy(utc_day("pulled_at").alias("day"))
+            .agg(*named(seq=F.max("seq"), rows=F.count("*"), older=F.count_if(~is_new)))
+            .collect()
+        )
+        if sum(day.older for day in days) == rows_since:
+            rows = rows.where(is_new)
+
+        first_day = max([first_day, *(day.day.toordinal() - OVERLAP_DAYS for day in days)])
+        rows_since = sum(day.rows for day in days if day.day.toordinal() >= first_day)
+        return Batch(rows, (max([last_seq, *(day.seq for day in days)]), first_day, rows_since))
+
+
+@dataclass(frozen=True)
+class Full(CatchUp):
+    """Rebuild the tables from all rows, or from those pulled `before` a UTC day."""
+
+    replaces_tables = True
+
+    def batch(self, feed: str, raw: DataFrame, mark: tuple[int, ...]) -> Batch:
+        return super().batch(feed, raw, ())
+
 
 @dataclass(frozen=True)
 class Incremental(Scope):

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.dates import midnight
+from funnelhouse.model import tables
 from funnelhouse.model.tables import RECORD_TABLES
 from funnelhouse.operators.totals import add_up, each_label, one_row, stack
-from funnelhouse.sources.store import Store, TableSpec
+from funnelhouse.sources.feeds import Feeds
+from funnelhouse.sources.layout import TableSpec
+from funnelhouse.sources.store import Store
 
 
 def table_sizes(store: Store, specs: Sequence[TableSpec]) -> DataFrame:
@@ -22,6 +27,28 @@ def table_sizes(store: Store, specs: Sequence[TableSpec]) -> DataFrame:
     return add_up(["table_name"], names, *rows)
 
 
+def stored_figures(store: Store) -> list[DataFrame]:
+    """Rows that add up to the sizes of the main tables and the rollup's totals, as stored now."""
+    counted = {
+        "contacts": tables.CONTACTS,
+        "opportunities": tables.OPPORTUNITIES,
+        "messages": tables.MESSAGES,
+        "stage_observations": tables.TIMELINE,
+        "bridge_links": tables.BRIDGE,
+    }
+    sizes = [store.table(s).read().selectExpr(f"true AS {name}") for name, s in counted.items()]
+    totals = ("total_leads", "bookings", "shows", "won_value", "ad_spend", "web_sessions")
+    return [*sizes, store.table(tables.DAILY_KPIS).read().select(*totals)]
+
+
+def first_sightings(landing: Feeds, feed_names: Iterable[str], cuts: Sequence[date]) -> DataFrame:
+    """One row per landed row, repeats aside, with the first `run_no` whose cut is past its pull."""
+    later = ((F.col("pulled_at") >= midnight(cut)).cast("int") for cut in cuts)
+    run_no = sum(later, F.lit(1)).alias("run_no")
+    rows = stack(*(landing.read(f).select(F.lit(f).alias("feed"), "seq", run_no) for f in feed_names))
+    return rows.groupBy("feed", "seq").agg(F.min("run_no").alias("run_no"))
+
+
 def table_versions(store: Store, specs: Iterable[TableSpec]) -> dict[str, int]:
     """The version of each table now, to tell afterwards what a load added."""
     return {spec.name: store.table(spec).version for spec in specs}

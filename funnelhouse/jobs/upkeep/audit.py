@@ -14,7 +14,7 @@ from funnelhouse.operators.totals import each_label, one_row, stack
 from funnelhouse.periods import Period
 from funnelhouse.sources import feeds
 from funnelhouse.sources.feeds import Feeds
-from funnelhouse.sources.store import TableSpec
+from funnelhouse.sources.layout import TableSpec
 
 BRIDGE = "ad_lead_bridge"
 
@@ -26,7 +26,7 @@ FINDINGS = TableSpec(
 )
 
 
-def audit(landing: Feeds, wh: Warehouse, history: Period) -> DataFrame:
+def audit(landing: Feeds, wh: Warehouse, history: Period | None = None) -> DataFrame:
     """Per table and rule, the rows `checked`, the `violations` and the feed's `last_pulled`."""
     return stack(
         _key_checks(landing, wh),

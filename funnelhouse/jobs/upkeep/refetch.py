@@ -14,7 +14,8 @@ from funnelhouse.functions.stages import in_pipeline
 from funnelhouse.jobs.loading.scopes import OVERLAP_DAYS
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.totals import add_up
-from funnelhouse.sources.store import Store, TableSpec
+from funnelhouse.sources.layout import TableSpec
+from funnelhouse.sources.store import Store
 
 REFETCH_LIST = TableSpec(
     name="out_contact_refetch",

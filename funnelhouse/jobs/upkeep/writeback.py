@@ -6,6 +6,7 @@ The jobs only prepare the changes. Whatever calls the CRM reads them from the st
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from funnelhouse.functions.columns import first_fit, flag, named
 from funnelhouse.functions.numbers import or_zero
 from funnelhouse.functions.text import is_filled, non_empty
 from funnelhouse.functions.tracking import submission_label
+from funnelhouse.jobs.loading.scopes import Incremental
 from funnelhouse.model.crm import is_survey
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.skew import salted_join
 from funnelhouse.periods import Period
 from funnelhouse.plans.per_contact import attach, latest_meeting, latest_submission, per_contact
-from funnelhouse.sources.store import Store, TableSpec
+from funnelhouse.sources.layout import TableSpec
+from funnelhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +53,9 @@ CORRECTIONS_DONE = TableSpec(
     name="log_source_corrections", key=("contact_id",), columns="contact_id string, action string"
 )
 
+# The note on the log of a backfill that is under way.
+_UNFINISHED = (1,)
+
 
 def source_updates(wh: Warehouse, period: Period) -> DataFrame:
     """The label of each contact's last form in the period, for the contact and all its deals."""
@@ -100,21 +106,32 @@ def source_corrections(wh: Warehouse) -> DataFrame:
 def sync_sources(wh: Warehouse, store: Store, period: Period) -> DataFrame:
     """Write `source_updates` as the current change table, and return that."""
     table = store.table(SOURCE_UPDATES)
-    table.replace(source_updates(wh, period))
+    table.replace(source_updates(wh, period), built_from=(period.until.toordinal(),))
     return table.read()
 
 
+def days_to_sync(store: Store, today: date) -> Period:
+    """The days up to `today` that overlap the last sync, however long ago that was."""
+    synced = map(date.fromordinal, store.table(SOURCE_UPDATES).built_from)
+    return Period(Incremental(min([today, *synced])).since, today)
+
+
 def backfill_sources(wh: Warehouse, store: Store) -> DataFrame:
-    """Add `source_corrections` to their change table, skipping contacts logged as done.
+    """Write `source_corrections` to their change table, and log the contacts done.
 
-    Contacts are logged only after their changes are stored. A stop in between makes the next run
-    store the same changes again, which leaves the table as it is.
+    After a stop, the next call skips the logged contacts and ends with the same table. A backfill
+    that has finished closes its log, so the next one judges every contact anew.
     """
     changes, done = store.table(SOURCE_CORRECTIONS), store.table(CORRECTIONS_DONE)
-    changes.upsert(source_corrections(wh).join(done.read(), "contact_id", "left_anti"))
-    done.upsert(changes.last_write())
+    if done.built_from == _UNFINISHED:
+        changes.upsert(source_corrections(wh).join(done.read(), "contact_id", "left_anti"))
+        done.upsert(changes.last_write(), _UNFINISHED)
+    else:
+        changes.replace(source_corrections(wh))
+        done.replace(changes.read(), _UNFINISHED)
     for action, contacts in done.read().groupBy("action").count().collect():
         log.info("Source backfill: %d contacts with action %s", contacts, action)
+    done.replace(done.read())
     return changes.read()
 
 

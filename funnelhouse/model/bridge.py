@@ -29,6 +29,12 @@ def match_ad_leads(ad_leads: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def sharing_an_address(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The leads or contacts that have the e-mail or phone of one of the `others`, maybe twice."""
+    keys = others.select(_match_keys())
+    return rows.select("*", _match_keys()).join(keys, "key", "semi").drop("attempt", "key")
+
+
 def _match_keys() -> Column:
     """Generator: the `key` to try first, the e-mail, as `attempt` 0 and then the phone as 1."""
     keys = F.expr("array(lower(nullif(email, '')) || ':email', phone_key || ':phone')")

@@ -10,23 +10,29 @@ from funnelhouse.model import tables
 from funnelhouse.model.tables import FeedTable
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.skew import salted_join
+from funnelhouse.periods import Period
 
 
 class RegionalWarehouse(Warehouse):
     """The contacts who live in a region, their records, and the ad account named after it.
 
-    The catalog and the web reports are not divided by region and stay whole.
+    The catalog and the web reports are not divided by region. Campaigns are looked up in the
+    `whole` warehouse, since a lead may have answered an ad of another region's account.
     """
 
     def __init__(self, whole: Warehouse, name: str) -> None:
         if name not in REGIONS:
             raise ValueError(f"Unknown region {name!r}; choose from {', '.join(REGIONS)}")
         super().__init__(whole.spark)
-        self.whole, self.name = whole, name
+        self._whole, self.name = whole, name
         self.complete_attribution = whole.complete_attribution
 
-    def table(self, spec: FeedTable) -> DataFrame:
-        rows = self.whole.table(spec)
+    @property
+    def whole(self) -> Warehouse:
+        return self._whole
+
+    def table(self, spec: FeedTable, period: Period | None = None) -> DataFrame:
+        rows = self.whole.table(spec, period)
         if spec is tables.CONTACTS:
             return rows.where(region("city") == self.name)
         if "contact_id" in rows.columns:

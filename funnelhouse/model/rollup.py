@@ -6,7 +6,7 @@ definitions serve a rebuild (weight 1) and an update, where a replaced version h
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.classes import PAID_CLASS, funnel_step
@@ -59,49 +59,60 @@ def opportunity_figures(opportunities: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-def sum_by_day(period: Period, *contributions: DataFrame) -> DataFrame:
-    """One row per `kpi_date` of the period, with 0 where nothing contributes."""
-    days = day_rows(contributions[0].sparkSession, period, "kpi_date")
-    return add_up(["kpi_date"], days, *contributions).where(period.has_day("kpi_date"))
-
-
-def daily_kpis(
-    period: Period,
-    *,
+def all_figures(
+    weight: Column,
     contacts: DataFrame,
     appointments: DataFrame,
     deals: DataFrame,
     ad_daily: DataFrame,
     web_reports: DataFrame,
-) -> DataFrame:
-    """Leads, bookings, deals, milestones, ad spend and traffic for every day of the period."""
-    once = F.lit(1)
+) -> list[DataFrame]:
+    """The contributions to leads, bookings, deals, milestones, ad spend and traffic."""
     step = funnel_step("stage_name")
     milestones = deals.select(
         *named(
             kpi_date=utc_day("updated_at"),
-            initials_requested=step == "initial_requested",
-            paid_count=step == "paid",
-            coe_voe=step == "coe_voe",
+            initials_requested=F.when(step == "initial_requested", weight),
+            paid_count=F.when(step == "paid", weight),
+            coe_voe=F.when(step == "coe_voe", weight),
         )
     )
-    traffic = web_reports.where(
-        "report = 'sessions' OR (report = 'search' AND dimension_name = 'device')"
-    ).selectExpr(
-        "report_date AS kpi_date",
-        "IF(report = 'sessions', sessions, 0) AS web_sessions",
-        "IF(report = 'sessions', active_users, 0) AS web_active_users",
-        "IF(report = 'search', click_count, 0) AS search_clicks",
-        "IF(report = 'search', impressions, 0) AS search_impressions",
+    of_visits = F.col("report") == "sessions"
+    of_searches = F.expr("report = 'search' AND dimension_name = 'device'")
+    traffic = web_reports.where(of_visits | of_searches).select(
+        *named(
+            kpi_date="report_date",
+            web_sessions=F.when(of_visits, F.col("sessions") * weight),
+            web_active_users=F.when(of_visits, F.col("active_users") * weight),
+            search_clicks=F.when(of_searches, F.col("click_count") * weight),
+            search_impressions=F.when(of_searches, F.col("impressions") * weight),
+        )
     )
-    totals = sum_by_day(
-        period,
-        contact_figures(contacts, once),
-        appointment_figures(appointments, once),
-        opportunity_figures(deals, once),
+    return [
+        contact_figures(contacts, weight),
+        appointment_figures(appointments, weight),
+        opportunity_figures(deals, weight),
         milestones,
-        ad_daily.selectExpr("report_date AS kpi_date", "spend AS ad_spend"),
+        ad_daily.select(*named(kpi_date="report_date", ad_spend=F.col("spend") * weight)),
         traffic,
-    )
+    ]
+
+
+def sum_by_day(period: Period | None, *contributions: DataFrame) -> DataFrame:
+    """One row per `kpi_date` of the period, or without one from the first to the last on record."""
+    if period:
+        days = day_rows(contributions[0].sparkSession, period, "kpi_date")
+        return add_up(["kpi_date"], days, *contributions).where(period.has_day("kpi_date"))
+    totals = add_up(["kpi_date"], *contributions).dropna(subset="kpi_date")
+    last_before_next = F.ifnull(F.lead("kpi_date").over(Window.orderBy("kpi_date")) - 1, "kpi_date")
+    filled = totals.withColumn("days", F.sequence("kpi_date", last_before_next))
+    is_own = F.col("day") == F.col("kpi_date")
+    figures = {name: or_zero(F.when(is_own, F.col(name))) for name in totals.columns[1:]}
+    return filled.withColumn("day", F.explode("days")).select(*named(kpi_date="day", **figures))
+
+
+def daily_kpis(period: Period | None, *contributions: DataFrame) -> DataFrame:
+    """`sum_by_day` of `all_figures`, with each day's cost per lead."""
     amounts = {name: money(name) for name in ("value_added", "won_value", "ad_spend")}
-    return totals.withColumns({**amounts, "cpl": or_zero(ratio("ad_spend", "total_leads"))})
+    cost_per_lead = or_zero(ratio("ad_spend", "total_leads"))
+    return sum_by_day(period, *contributions).withColumns({**amounts, "cpl": cost_per_lead})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 from funnelhouse.model import ads, contacts, crm, gateway, web
 from funnelhouse.model.catalog import Catalog
 from funnelhouse.sources import feeds, pages
-from funnelhouse.sources.store import TableSpec
+from funnelhouse.sources.layout import TableSpec
+
+
+class LoadWarning(NamedTuple):
+    """Rows that a load stores all the same, but counts in the log."""
+
+    condition: str
+    text: str
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -21,6 +29,7 @@ class FeedTable(TableSpec):
     feed: str
     normalise: Callable[..., DataFrame]
     needs_catalog: bool = False
+    warning: LoadWarning | None = None
 
     def build(self, raw: DataFrame, open_catalog: Callable[[], Catalog]) -> DataFrame:
         """The table's rows for a batch, withdrawals included."""
@@ -90,6 +99,7 @@ TAGS = FeedTable(
 OPPORTUNITIES = FeedTable(
     name="fact_opportunities",
     key=("opportunity_id",),
+    sorted_by="created_at",
     columns="""opportunity_id string, contact_id string, opportunity_name string,
         pipeline_id string, stage_id string, status string, monetary_value decimal(12,2),
         owner_id string, follower_ids array<string>, source string, source_class string,
@@ -118,6 +128,7 @@ CONVERSATIONS = FeedTable(
 MESSAGES = FeedTable(
     name="fact_messages",
     key=("message_id",),
+    dated_by="date_added",
     sorted_by="date_added",
     columns="""message_id string, conversation_id string, contact_id string, user_id string,
         message_type string, direction string, date_added timestamp, seq bigint""",
@@ -128,6 +139,7 @@ STAGE_EVENTS = FeedTable(
     name="fact_opp_stage_events",
     key=("event_id",),
     content="opportunity_id",
+    sorted_by="changed_at",
     columns="""event_id string, opportunity_id string, contact_id string, pipeline_name string,
         old_stage string, new_stage string, changed_at timestamp, seq bigint""",
     feed=feeds.MESSAGES,
@@ -165,6 +177,7 @@ FORMS = FeedTable(
     name="fact_form_submissions",
     key=("submission_id",),
     content="kind",
+    sorted_by="submitted_at",
     columns=_SUBMISSION_COLUMNS,
     feed=feeds.SUBMISSIONS,
     normalise=crm.form_submissions,
@@ -173,6 +186,7 @@ SURVEYS = FeedTable(
     name="fact_survey_submissions",
     key=("submission_id",),
     content="kind",
+    sorted_by="submitted_at",
     columns=_SUBMISSION_COLUMNS,
     feed=feeds.SUBMISSIONS,
     normalise=crm.survey_submissions,
@@ -185,6 +199,8 @@ _DELIVERY_COLUMNS = """account_id string, campaign_id string, campaign_name stri
 AD_DAILY = FeedTable(
     name="fact_ad_daily",
     key=ads.DAILY_KEY,
+    dated_by="report_date",
+    sorted_by="report_date",
     columns=f"""report_date date, country string, {_DELIVERY_COLUMNS}, result_event string,
         result_count bigint, result_leads bigint, seq bigint""",
     feed=feeds.AD_INSIGHTS,
@@ -223,6 +239,7 @@ SEARCH_ADS = FeedTable(
         seq bigint""",
     feed=feeds.LANDED_FILES,
     normalise=ads.search_delivery,
+    warning=LoadWarning("spend IS NULL", "search ad costs are out of range"),
 )
 CHARGES = FeedTable(
     name="fact_gateway_charges",
@@ -232,6 +249,7 @@ CHARGES = FeedTable(
         seq bigint""",
     feed=feeds.LANDED_FILES,
     normalise=gateway.charges,
+    warning=LoadWarning("amount + net IS NULL", "charges have an amount out of range"),
 )
 LEDGER = FeedTable(
     name="fact_gateway_ledger",
@@ -242,6 +260,7 @@ LEDGER = FeedTable(
         description string, source_id string, seq bigint""",
     feed=feeds.LANDED_FILES,
     normalise=gateway.ledger,
+    warning=LoadWarning("gross + fee + net IS NULL", "ledger entries have an amount out of range"),
 )
 UNREADABLE_PAGES = FeedTable(
     name="log_unreadable_pages",
@@ -249,6 +268,7 @@ UNREADABLE_PAGES = FeedTable(
     columns="feed string, file_name string, seq bigint, pulled_at timestamp, problem string",
     feed=feeds.LANDED_FILES,
     normalise=pages.unreadable_pages,
+    warning=LoadWarning("true", "landed pages could not be read"),
 )
 
 
@@ -264,6 +284,8 @@ def _web_table(report: str | None) -> FeedTable:
     return FeedTable(
         name=f"fact_web_{report or 'other'}",
         key=web.KEY,
+        dated_by="report_date",
+        sorted_by="report_date",
         columns=f"site string, report string, report_date date, {labels}, {figures}, seq bigint",
         feed=feeds.WEB_REPORTS,
         normalise=normalise,
@@ -272,6 +294,7 @@ def _web_table(report: str | None) -> FeedTable:
 
 KNOWN_WEB_REPORTS = tuple(map(_web_table, web.REPORTS))
 WEB_REPORTS = (*KNOWN_WEB_REPORTS, _web_table(None))
+TRAFFIC_REPORTS = (_web_table("sessions"), _web_table("search"))
 
 FEED_TABLES = (
     CATALOG, PIPELINES, STAGES, CALENDARS, USERS,

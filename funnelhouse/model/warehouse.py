@@ -37,9 +37,28 @@ class Warehouse(ABC):
         other.complete_attribution = True
         return other
 
+    @property
+    def whole(self) -> Warehouse:
+        """The warehouse that this one is a part of, for look-ups that no filter may narrow."""
+        return self
+
     @abstractmethod
-    def table(self, spec: FeedTable) -> DataFrame:
-        """The current rows of one table."""
+    def table(self, spec: FeedTable, period: Period | None = None) -> DataFrame:
+        """The current rows of one table. With a `period`, those of other months may be left out."""
+
+    def ad_days(self, *periods: Period) -> DataFrame:
+        """The daily ad rows from the first of the periods to the last."""
+        span = Period.covering(periods)
+        return self.table(tables.AD_DAILY, span).where(span.has_day("report_date"))
+
+    def web_days(self, *periods: Period) -> DataFrame:
+        """The rows of `web_reports` from the first of the periods to the last."""
+        span = Period.covering(periods)
+        return self._web_rows(span).where(span.has_day("report_date"))
+
+    def messages_in(self, period: Period) -> DataFrame:
+        """The messages of the period's local days."""
+        return self.table(tables.MESSAGES, period).where(period.has_local("date_added"))
 
     contacts = _rows_of(tables.CONTACTS)
     tags = _rows_of(tables.TAGS)
@@ -110,36 +129,33 @@ class Warehouse(ABC):
     @cached_property
     def web_reports(self) -> DataFrame:
         """The rows of all web and search reports; always filter on `report`."""
-        return stack(*map(self.table, tables.WEB_REPORTS))
+        return self._web_rows(None)
+
+    def _web_rows(self, period: Period | None) -> DataFrame:
+        return stack(*(self.table(spec, period) for spec in tables.WEB_REPORTS))
 
     @cached_property
     def stage_observations(self) -> DataFrame:
         return stage_timeline(self.stage_events, self.deals)
 
-    def daily_kpis(self, period: Period) -> DataFrame:
-        return rollup.daily_kpis(
-            period,
-            contacts=self.contacts,
-            appointments=self.appointments,
-            deals=self.deals,
-            ad_daily=self.ad_daily,
-            web_reports=self.web_reports,
-        )
+    def daily_kpis(self, period: Period | None) -> DataFrame:
+        rows = (self.contacts, self.appointments, self.deals, self.ad_daily, self.web_reports)
+        return rollup.daily_kpis(period, *rollup.all_figures(F.lit(1), *rows))
 
 
 class StoredWarehouse(Warehouse):
-    """Tables written by the loads. Each is read as it was when first used here."""
+    """Tables written by the loads. Using one that has never been loaded is an error."""
 
     def __init__(self, store: Store) -> None:
         super().__init__(store.spark)
         self.store = store
 
-    def table(self, spec: FeedTable) -> DataFrame:
-        return self.store.table(spec).read()
+    def table(self, spec: FeedTable, period: Period | None = None) -> DataFrame:
+        return self.store.table(spec).loaded().read(period)
 
     @cached_property
     def stage_observations(self) -> DataFrame:
-        return self.store.table(tables.TIMELINE).read()
+        return self.store.table(tables.TIMELINE).loaded().read()
 
 
 class FeedWarehouse(Warehouse):
@@ -148,10 +164,13 @@ class FeedWarehouse(Warehouse):
     def __init__(self, landing: Feeds) -> None:
         super().__init__(landing.spark)
         self.landing = landing
+        self._plans: dict[str, DataFrame] = {}
 
-    def table(self, spec: FeedTable) -> DataFrame:
-        rows = spec.build(self.landing.read(spec.feed), lambda: self.catalog)
-        return spec.without_withdrawals(rows)
+    def table(self, spec: FeedTable, period: Period | None = None) -> DataFrame:
+        if spec.name not in self._plans:
+            rows = spec.build(self.landing.read(spec.feed), lambda: self.catalog)
+            self._plans[spec.name] = spec.without_withdrawals(rows)
+        return self._plans[spec.name]
 
     @cached_property
     def contact_ids(self) -> DataFrame:
@@ -164,8 +183,7 @@ class FeedWarehouse(Warehouse):
     def submissions(self) -> DataFrame:
         return crm.submissions(self.landing.read(feeds.SUBMISSIONS))
 
-    @cached_property
-    def web_reports(self) -> DataFrame:
+    def _web_rows(self, period: Period | None) -> DataFrame:
         return web.report_rows(self.landing.read(feeds.WEB_REPORTS))
 
 

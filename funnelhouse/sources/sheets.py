@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import ColumnLike
-from funnelhouse.functions.text import or_else
+from funnelhouse.functions.text import or_else, trimmed
 from funnelhouse.operators.latest import current_records
 
 # A quote is special only at the start of a cell. All repeats are possessive, so matching is
@@ -31,15 +31,18 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def sheet_lines(sheets: DataFrame) -> DataFrame:
-    """One row per non-blank `line` of each file, with its `line_no` from 0 and the `first_line`.
+def sheet_lines(sheets: DataFrame, skip_spaces: bool = False) -> DataFrame:
+    """One row per non-empty `line` of each file, with its `line_no` from 0 and the `first_line`.
 
     A quoted line break ends no line. Lines are spread over all tasks, so that one large file is
-    not taken apart by one task alone.
+    not taken apart by one task alone. `skip_spaces` also leaves out lines of mere white space.
     """
-    lines = sheets.select("file_name", F.regexp_extract_all("body", F.lit(_LINE), 0).alias("lines"))
+    lines = F.regexp_extract_all("body", F.lit(_LINE), 0)
+    if skip_spaces:
+        lines = F.filter(lines, lambda line: trimmed(line) != "")
     return (
-        lines.withColumn("first_line", F.get("lines", 0))
+        sheets.select("file_name", lines.alias("lines"))
+        .withColumn("first_line", F.get("lines", 0))
         .select("file_name", "first_line", F.posexplode("lines").alias("line_no", "line"))
         .repartition("file_name", "line_no")
     )
@@ -58,9 +61,11 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 
-def sheet_rows(sheets: DataFrame, columns: Sequence[str], header: bool = False) -> DataFrame:
+def sheet_rows(
+    sheets: DataFrame, columns: Sequence[str], header: bool = False, skip_spaces: bool = False
+) -> DataFrame:
     """One row per `file_name` and `line_no`, with its cells padded with '' or cut to `columns`."""
-    lines = sheet_lines(sheets).where(F.col("line_no") >= int(header))
+    lines = sheet_lines(sheets, skip_spaces).where(F.col("line_no") >= int(header))
     return lines.withColumn("cells", written_cells("line")).select(
         "file_name",
         "line_no",

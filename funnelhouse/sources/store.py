@@ -1,9 +1,9 @@
 """Keyed Parquet tables that take upserts without being rewritten.
 
 A table is a folder of numbered segments: a base with all rows, then one delta per upsert. An
-upsert writes only its batch, a read picks each key's newest rows, and compaction folds the deltas
-into a new base. A segment counts once Spark has put its _SUCCESS marker there, so a stopped write
-changes nothing and readers never see half a batch. Nothing is overwritten or removed.
+upsert writes only its batch, and a read joins the deltas to the base, which Spark has partitioned
+and bucketed so that it is never shuffled. A segment counts once Spark has put its _SUCCESS marker
+there, so a stopped write changes nothing. Nothing is overwritten or removed.
 
 A table takes one writer at a time.
 """
@@ -16,59 +16,42 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from funnelhouse.operators.totals import one_row, stack
+from funnelhouse.periods import Period
 from funnelhouse.session import new_run_folder
-from funnelhouse.sources import files
+from funnelhouse.sources import files, layout
+from funnelhouse.sources.layout import TableSpec
 
-# Compacting sooner rewrites the table more often; compacting later makes reads merge more.
+# More deltas than this are merged with each other.
 MAX_DELTAS = 8
 
-# Deltas up to this share of the base are handled apart from it. For larger ones, singling out
-# their keys costs more than going over the whole table.
-SMALL_SHARE = 0.1
+# They are folded into a new base only once they come to this share of its bytes.
+REWRITE_SHARE = 0.25
 
-# Up to this size on disk, the keys of small deltas are broadcast and the base is not shuffled.
+# Up to this size on disk, the keys of the deltas are broadcast instead of shuffled to the base.
 MAX_BROADCAST_BYTES = 32 << 20
 
-_SEGMENT_NAME = re.compile(r"(\d+)-(base|delta)((?:\.\d+)*)-[0-9a-f]+")
+_SEGMENT_NAME = re.compile(r"(\d+)-(base|delta)(\d*)((?:\.\d+)*)-[0-9a-f]+")
 
 
-@dataclass(frozen=True, kw_only=True)
-class TableSpec:
-    """A table's name, declared `columns` and the `key` whose rows are replaced together.
-
-    If there is a `seq` column, the highest one wins whenever it arrives; otherwise the last write
-    wins. A key is emptied by writing a withdrawal for it: a row whose `content` column is null.
-    Whenever the whole table is written, its files are put in the order of `sorted_by`, so that a
-    filter on that column skips most of each file.
-    """
-
-    name: str
-    key: tuple[str, ...]
-    columns: str
-    content: str | None = None
-    sorted_by: str | None = None
-
-    @cached_property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
-
-    def without_withdrawals(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull(self.content)) if self.content else rows
+class TableNotLoadedError(LookupError):
+    """A table is needed that has never been written."""
 
 
 class Segment(NamedTuple):
-    """One write. `built_from` holds the versions of the tables that its rows were derived from."""
+    """The outcome of the last `writes` up to `version`; a base has `buckets` and holds them all.
+
+    `built_from` is the writer's note of how far its sources are reflected.
+    """
 
     version: int
-    is_base: bool
+    writes: int
+    buckets: int
     built_from: tuple[int, ...]
     path: str
 
@@ -86,6 +69,12 @@ class Table:
         """The table as it was after that many writes, for reading."""
         return dataclasses.replace(self, last_version=version)
 
+    def loaded(self) -> Table:
+        """The table itself, unless it has never been written and would only seem empty."""
+        if not self.version:
+            raise TableNotLoadedError(f"Nothing has been loaded into {self.folder}")
+        return self
+
     @property
     def version(self) -> int:
         """The number of writes so far."""
@@ -93,23 +82,27 @@ class Table:
 
     @property
     def built_from(self) -> tuple[int, ...]:
-        """The source versions noted by the last write."""
+        """The note left by the last write."""
         return next((segment.built_from for segment in self._segments()), ())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of `keys`, in which case no others are merged."""
+    @property
+    def size(self) -> int:
+        """The bytes of the live segments."""
+        return self._bytes(self._segments())
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The current rows. With a `period`, those of other months may be left out."""
         segments = self._segments()
-        rows, deltas = self._scan(segments), segments[:-1]
-        if keys is not None:
-            rows = rows.join(keys, list(self.spec.key), "left_semi")
-        if deltas and keys is None and self._bytes(deltas) <= self._broadcast_limit(segments[-1]):
-            rows = self._newest_where_touched(rows, self._scan(deltas))
-        elif deltas:
-            rows = self._newest(rows)
+        rows = self._merged(segments, period) if segments else self._scan(segments)
+        return self.spec.without_withdrawals(rows).select(self.spec.schema.names)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys, without merging any others."""
+        rows = self._newest(self._versions_of(keys, self._segments()))
         return self.spec.without_withdrawals(rows).drop("written_in")
 
     def history(self) -> DataFrame:
-        """All rows since the last base, replaced ones too, and the version `written_in`."""
+        """All rows of the live segments, replaced ones too, and the version `written_in`."""
         return self._scan(self._segments())
 
     def last_write(self) -> DataFrame:
@@ -119,19 +112,14 @@ class Table:
     def changes_since(self, version: int) -> DataFrame | None:
         """The rows that left (`sign` -1) and entered (+1) the table after `version`.
 
-        None if whatever depends on the table is better rebuilt: when the table has been replaced
-        or compacted since, or a large share of it has been written.
+        None if that state has since been replaced or merged with later writes.
         """
-        segments, key = self._segments(), list(self.spec.key)
+        segments, key = self._segments(), self.spec.key
         later = [segment for segment in segments if segment.version > version]
-        if later and self._bytes(later) > SMALL_SHARE * self._bytes(segments[-1:]):
-            return None
-        if any(segment.is_base for segment in later):
+        if any(segment.buckets or segment.version - segment.writes < version for segment in later):
             return None
-        written = self._scan(later)
         rows = (
-            self._scan(segments)
-            .join(written.select(*key), key, "left_semi")
+            self._versions_of(self._scan(later), segments)
             .withColumn("_old", F.col("written_in") <= version)
             .withColumn("_now", self._place(*key) == 1)
             .withColumn("_before", F.col("_old") & (self._place(*key, "_old") == 1))
@@ -144,84 +132,108 @@ class Table:
 
         Columns that the batch lacks become null, and columns that the table lacks are dropped.
         """
-        version = self.version
-        self._write(rows, version + 1, "delta" if version else "base", built_from)
+        if version := self.version:
+            layout.write_delta(self.spec, rows, self._new_path(version + 1, "delta1", built_from))
+        else:
+            self.replace(rows, built_from)
 
-    def replace(self, rows: DataFrame, built_from: Sequence[int] = ()) -> None:
-        """Make `rows` the whole table."""
-        self._write(self._in_order(rows), self.version + 1, "base", built_from)
+    def replace(self, rows: DataFrame, built_from: Sequence[int] = (), size: int = 0) -> None:
+        """Make `rows` the whole table. Their rough `size` in bytes sets the number of buckets."""
+        self._write_base(rows, self.version + 1, built_from, size or self.size)
 
     def compact(self, max_deltas: int = MAX_DELTAS) -> None:
-        """Fold the deltas into a new base if there are more than `max_deltas`."""
+        """If there are over `max_deltas`, merge the newest of them, or all into a new base."""
         segments = self._segments()
-        if len(segments) - 1 > max_deltas:
-            # Withdrawals are kept: an older version of their key may still arrive.
-            merged = self._in_order(self._newest(self._scan(segments)))
-            self._write(merged, segments[0].version, "base", segments[0].built_from)
+        if len(segments) - 1 <= max_deltas:
+            return
+        *sizes, base_size = (self._bytes([segment]) for segment in segments)
+        version, built_from = segments[0].version, segments[0].built_from
+        # Withdrawals are kept either way: an older version of their key may still arrive.
+        if sum(sizes) >= REWRITE_SHARE * base_size:
+            rows = self._newest(self._scan(segments))
+            self._write_base(rows, version, built_from, base_size + sum(sizes))
+            return
+        # A delta is rewritten only together with as many newer bytes, and so only a few times.
+        count = next((n for n in range(2, len(sizes)) if sizes[n] > sum(sizes[:n])), len(sizes))
+        path = self._new_path(version, f"delta{version - segments[count].version}", built_from)
+        layout.write_delta(self.spec, self._newest(self._scan(segments[:count])), path)
 
     def superseded_folders(self) -> list[str]:
-        """Segments from before the current base, which a retention job may remove."""
+        """Segments that others have taken in, which a retention job may remove."""
         live = self._segments()
-        return [segment.path for segment in self._listed() if live and segment < live[-1]]
+        return [s.path for s in self._listed() if live and s < live[0] and s not in live]
 
-    def _in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
+    def _write_base(self, rows: DataFrame, version: int, note: Sequence[int], size: int) -> None:
+        buckets = layout.buckets_for(size)
+        layout.write_base(self.spec, rows, self._new_path(version, f"base{buckets}", note), buckets)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, built_from: Sequence[int]) -> None:
-        sources = "".join(f".{source}" for source in built_from)
-        path = f"{self.folder}/{version:08d}-{kind}{sources}-{uuid.uuid4().hex[:12]}"
-        writer = rows.to(self.spec.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    def _new_path(self, version: int, kind: str, built_from: Sequence[int]) -> str:
+        note = "".join(f".{number}" for number in built_from)
+        return f"{self.folder}/{version:08d}-{kind}{note}-{uuid.uuid4().hex[:12]}"
 
     def _listed(self) -> list[Segment]:
         """Every segment folder, finished or not, newest first."""
         segments = []
         for name in files.child_names(self.spark, self.folder):
             if match := _SEGMENT_NAME.fullmatch(name):
-                version, kind, sources = match.groups()
-                built_from = tuple(map(int, sources.split(".")[1:]))
-                path = f"{self.folder}/{name}"
-                segments.append(Segment(int(version), kind == "base", built_from, path))
+                version, count = int(match[1]), int(match[3] or 1)
+                writes, buckets = (version, count) if match[2] == "base" else (count, 0)
+                note = tuple(map(int, match[4].split(".")[1:]))
+                segments.append(Segment(version, writes, buckets, note, f"{self.folder}/{name}"))
         return sorted(segments, reverse=True)
 
     def _segments(self) -> list[Segment]:
-        """The finished segments back to the last base, newest first."""
-        live = []
+        """The finished segments that together hold every write once, newest first."""
+        live, wanted = [], self.last_version
         for segment in self._listed():
-            if segment.version > self.last_version:
-                continue
-            if files.exists(self.spark, f"{segment.path}/_SUCCESS"):
+            if segment.version <= wanted and files.exists(self.spark, f"{segment.path}/_SUCCESS"):
                 live.append(segment)
-                if segment.is_base:
-                    break
+                wanted = segment.version - segment.writes
         return live
 
+    def _open(self, segment: Segment) -> DataFrame:
+        rows = layout.read(self.spark, self.spec, segment.path, segment.buckets)
+        return rows.withColumn("written_in", F.lit(segment.version))
+
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        schema = self.spec.schema
         if not segments:
-            return one_row(self.spark).limit(0).to(schema).withColumn("written_in", F.lit(0))
-        reader = self.spark.read.schema(schema)
-        return stack(
-            *(reader.parquet(s.path).withColumn("written_in", F.lit(s.version)) for s in segments)
-        )
+            nothing = one_row(self.spark).limit(0).to(self.spec.schema)
+            return nothing.withColumn("written_in", F.lit(0))
+        return self._stack(*map(self._open, segments))
+
+    def _stack(self, *parts: DataFrame) -> DataFrame:
+        return stack(*(part.select(*self.spec.schema.names, "written_in") for part in parts))
+
+    def _merged(self, segments: Sequence[Segment], period: Period | None) -> DataFrame:
+        """The base rows that no delta beats, and the newest delta rows that the base does not."""
+        deltas, base = segments[:-1], self._open(segments[-1])
+        wanted = base.where(self.spec.in_partitions_for(period))
+        if not deltas:
+            return wanted
+        written, has_seq = self._scan(deltas), "seq" in self.spec.schema.names
+        key, seq = self.spec.whole_key(), F.col("seq") if has_seq else F.lit(0)
+        heads = written.groupBy(key.alias("_key")).agg(F.max(seq).alias("_seq"))
+        is_small = self._bytes(deltas) <= MAX_BROADCAST_BYTES
+        heads = heads.hint("broadcast" if is_small else "shuffle_hash")
+        same_key, batch = self.spec.has_key(F.col("_key")), self._newest(written)
+        if has_seq:
+            newer = base.join(heads, same_key & (seq > F.col("_seq")), "semi")
+            batch = batch.join(newer.select(key.alias("_key")), key == F.col("_key"), "anti")
+        return self._stack(wanted.join(heads, same_key & (seq <= F.col("_seq")), "anti"), batch)
+
+    def _versions_of(self, keys: DataFrame, segments: Sequence[Segment]) -> DataFrame:
+        wanted = keys.select(self.spec.whole_key().alias("_key"))
+        same_key = self.spec.has_key(F.col("_key"))
+        parts = (self._open(segment).join(wanted, same_key, "semi") for segment in segments)
+        return self._stack(self._scan([]), *parts)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         placed = rows.withColumn("_place", self._place(*self.spec.key))
         return placed.where("_place = 1").drop("_place")
 
-    def _newest_where_touched(self, rows: DataFrame, deltas: DataFrame) -> DataFrame:
-        """Like `_newest`, but rows whose key is in no delta go straight through."""
-        key = F.struct(*self.spec.key)
-        touched, is_touched = F.broadcast(deltas.select(key.alias("_key"))), key == F.col("_key")
-        merged = self._newest(rows.join(touched, is_touched, "left_semi"))
-        return rows.join(touched, is_touched, "left_anti").unionByName(merged)
-
     def _bytes(self, segments: Sequence[Segment]) -> int:
         return sum(files.size(self.spark, segment.path) for segment in segments)
 
-    def _broadcast_limit(self, base: Segment) -> float:
-        return min(SMALL_SHARE * self._bytes([base]), MAX_BROADCAST_BYTES)
-
     def _place(self, *group: str) -> Column:
         age = ["seq", "written_in"] if "seq" in self.spec.schema.names else ["written_in"]
         return F.rank().over(Window.partitionBy(*group).orderBy(*map(F.desc, age)))

@@ -65,6 +65,9 @@ class Ingest:
     def _upsert(self, spec: FeedTable, batch: DataFrame) -> None:
         raw = batch.where(F.isnotnull(spec.feed)).select(f"{spec.feed}.*")
         table = self.store.table(spec)
+        if table.version and raw.isEmpty():
+            return
         # Compacting first leaves this batch as a delta, for the derived tables to pick up.
         table.compact()
-        table.upsert(spec.build(raw, lambda: StoredWarehouse(self.store).catalog))
+        rows = spec.build(raw, lambda: StoredWarehouse(self.store).catalog)
+        table.upsert(rows, table.built_from)

@@ -1,4 +1,4 @@
-"""Every ready-made query of the library, found by walking its `queries` modules."""
+"""Every ready-made query of the warehouse, found by walking its `queries` modules."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ import importlib
 import inspect
 import pkgutil
 
-import funnelhouse
+from funnelhouse import jobs, plans, streaming
 
 QUERIES = {
     name: function
-    for found in pkgutil.walk_packages(funnelhouse.__path__, "funnelhouse.")
+    for package in (jobs, plans, streaming)
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     if found.name.endswith(".queries")
     for name, function in vars(importlib.import_module(found.name)).items()
     if inspect.isfunction(function)

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from pathlib import Path
 
 from funnelhouse.cli import main
 from funnelhouse.jobs.upkeep.audit import FINDINGS
 from funnelhouse.jobs.upkeep.refetch import REFETCH_LIST
 from funnelhouse.jobs.upkeep.writeback import SOURCE_UPDATES
+from funnelhouse.model.tables import DAILY_KPIS
 from funnelhouse.plans.registry import REPORTS
 from tests.support.compare import tuples
 
@@ -17,6 +19,7 @@ def exported(folder: Path) -> list[dict]:
 
 def test_load_stream_upkeep_and_report(landing, store, tmp_path):
     landing.contact("c1", city="VIC")
+    landing.contact("veteran", "2023-12-30")
     places = ["--landing", landing.write(), "--store", store.folder]
     assert main(["refresh", "--full", *places]) == 0
 
@@ -26,6 +29,11 @@ def test_load_stream_upkeep_and_report(landing, store, tmp_path):
     landing.write()
     assert main(["stream", *places]) == 0
 
+    days = tuples(store.table(DAILY_KPIS).read(), "kpi_date", "total_leads")
+    assert days[:2] + days[-1:] == [
+        (date(2023, 12, 30), 1), (date(2023, 12, 31), 0), (date(2026, 7, 10), 3)
+    ]
+
     assert main(["upkeep", "--today", "2026-08-05", *places]) == 0
     assert tuples(store.table(SOURCE_UPDATES).read(), "latest_source") == [("Spring",)]
     assert tuples(store.table(REFETCH_LIST).read()) == [("missing_contact", "missed", 1)]

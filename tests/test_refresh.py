@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import random
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -12,16 +13,15 @@ import pytest
 from funnelhouse import open_feeds, open_store
 from funnelhouse.defaults import CRM_HISTORY
 from funnelhouse.jobs.exchange.requests import Request, run_report
-from funnelhouse.jobs.loading import derived
-from funnelhouse.jobs.loading.refresh import load, refresh
-from funnelhouse.jobs.loading.scopes import DateRange, Full, Incremental
+from funnelhouse.jobs.loading import derived, queries
+from funnelhouse.jobs.loading.refresh import LOAD_FAILURES, load, refresh
+from funnelhouse.jobs.loading.scopes import CatchUp, DateRange, Full, Incremental
 from funnelhouse.jobs.upkeep import writeback
 from funnelhouse.model import tables
 from funnelhouse.session import run_together
 from funnelhouse.sources import feeds
-from funnelhouse.sources import store as store_module
 from funnelhouse.sources.feeds import Feeds
-from funnelhouse.sources.store import Store, Table
+from funnelhouse.sources.store import Store, Table, TableNotLoadedError
 from tests.support.compare import assert_same_rows, dicts, sql_rows, tuples
 from tests.support.landing import JULY, TODAY, Landing, at, small_catalog
 from tests.support.messy import messy_landing
@@ -29,13 +29,63 @@ from tests.support.messy import messy_landing
 
 @pytest.fixture(scope="module")
 def loaded(spark, messy_dir, tmp_path_factory) -> Store:
-    """The messy feeds, loaded as a first full run and an overlapping incremental one."""
+    """The messy feeds, loaded as a first full run and a second that catches up weeks later."""
     landing, store = Feeds(spark, messy_dir), Store(spark, str(tmp_path_factory.mktemp("store")))
     assert refresh(landing, store, Full(before=date(2026, 7, 15)), CRM_HISTORY) == {}
-    assert refresh(landing, store, Incremental(date(2026, 7, 12)), CRM_HISTORY) == {}
+    assert refresh(landing, store, CatchUp(), CRM_HISTORY) == {}
     return store
 
 
+def test_a_run_without_new_rows_writes_nothing(spark, messy_dir, loaded):
+    before = sorted(Path(loaded.folder).glob("*/*"))
+    assert refresh(Feeds(spark, messy_dir), loaded, CatchUp(), CRM_HISTORY) == {}
+    assert sorted(Path(loaded.folder).glob("*/*")) == before
+
+
+def test_catching_up_loads_only_new_rows_unless_some_landed_out_of_order(landing, store):
+    def written() -> list[str]:
+        load(landing.feeds(), store, [tables.CONTACTS], CatchUp())
+        return [name for (name,) in tuples(store.table(tables.CONTACTS).last_write(), "contact_id")]
+
+    landing.contact("early", pulled_at=at("2026-07-01"), seq=10)
+    landing.contact("last", pulled_at=at("2026-07-20"), seq=20)
+    assert written() == ["early", "last"]
+    landing.contact("in_the_gap", pulled_at=at("2026-07-21"), seq=30)
+    landing.contact("much_later", pulled_at=at("2026-07-26"), seq=40)
+    landing.contact("pulled_long_ago", pulled_at=at("2026-01-01"), seq=50)
+    assert written() == ["in_the_gap", "much_later", "pulled_long_ago"]
+    landing.contact("overtaken", pulled_at=at("2026-07-24"), seq=35)
+    assert written() == ["much_later", "overtaken"]
+
+
+def test_scheduled_runs_catch_up_after_an_outage(landing, store):
+    first, second, third = (at(f"2026-{day}") for day in ("07-29T23:59:59", "07-30", "08-04"))
+    landing.contact("c1", pulled_at=first)
+    deal = landing.deal("c1", monetary_value=Decimal(70), pulled_at=first)
+    landing.ad_day("Spring", "2026-07-01", "9.00", pulled_at=first)
+    answer = [{"name": "email", "answers": ["c2@example.com"]}]
+    landing.record(feeds.AD_LEADS, field_data=answer, pulled_at=first)
+
+    landing.pending[feeds.CONTACTS].append(landing.contact("c2", "2024-02-01", pulled_at=second))
+    landing.contact(None, pulled_at=second)
+    landing.deal("c1", id=deal["id"], status="won", monetary_value=Decimal(70), pulled_at=second)
+    landing.appointment("c1", "2026-07-01", "2026-07-06", "showed", pulled_at=second)
+
+    landing.ad_day("Spring", "2026-07-01", "4.00", pulled_at=third)
+    landing.contact("c2", "2023-02-01", email="moved@example.com", pulled_at=third)
+    landing.move(deal, "New Lead", "Qualifier", "2026-07-20", pulled_at=third)
+    visits = {"site": "s", "report": "sessions", "report_date": "20260701", "sessions": 8}
+    landing.add(feeds.WEB_REPORTS, **visits, pulled_at=third)
+
+    assert tuples(queries.warehouse_scheduled_runs(store.spark, landing.write(), store.folder)) == [
+        (1, 4, 1, 1, 0, 1, 0, 1, 0, 0, 0, 9, 0),
+        (2, 4, 2, 1, 0, 1, 1, 2, 1, 1, 70, 9, 0),
+        (3, 4, 2, 1, 1, 2, 0, 1, 1, 1, 70, 4, 8),
+        (4, 0, 2, 1, 1, 2, 0, 1, 1, 1, 70, 4, 8),
+    ]
+    assert store.table(tables.PAYMENTS).version == 1
+
+
 def test_an_incremental_load_gives_the_tables_of_a_full_one(spark, messy_dir, loaded):
     whole = open_feeds(spark, messy_dir)
 
@@ -87,6 +137,26 @@ def test_a_broken_feed_is_reported_and_stops_nothing_else(landing, store):
     assert store.table(tables.DAILY_KPIS).read().where("total_leads = 1").count() == 1
 
 
+def test_nothing_is_derived_or_reported_from_a_table_that_never_loaded(landing, store):
+    landing.contact("c1")
+    source, specs = landing.feeds(), [tables.CATALOG, tables.CONTACTS, tables.AD_LEADS]
+    (file,) = Path(source.path(feeds.CONTACTS)).iterdir()
+    sound = file.read_bytes()
+    # Deliberately corrupt, made up for the test.
+    file.write_text("not Parquet")
+
+    refresh(source, store, CatchUp(), JULY, specs)
+    failed = tuples(store.table(LOAD_FAILURES).read(), "table_name")
+    assert {(s.name,) for s in (tables.CONTACTS, tables.BRIDGE, tables.DAILY_KPIS)} <= set(failed)
+    assert store.table(tables.DAILY_KPIS).version == 0
+    with pytest.raises(TableNotLoadedError, match="fact_contacts"):
+        run_report(open_store(store.spark, store.folder), "contact_source_classes", Request([], TODAY))
+
+    file.write_bytes(sound)
+    assert tables.BRIDGE.name not in refresh(source, store, CatchUp(), JULY, specs)
+    assert store.table(tables.CONTACTS).read().count() == 1
+
+
 def test_a_date_range_loads_current_versions_and_leaves_the_rest(landing, store):
     landing.contact("outside", "2026-05-01", city="stored")
     load(landing.feeds(), store, [tables.CONTACTS])
@@ -109,19 +179,27 @@ def test_unreadable_pages_are_logged(landing, store, caplog):
     assert "1 landed pages could not be read" in caplog.text
 
 
+def test_an_absurd_amount_is_reported_and_stops_no_load(landing, store, caplog):
+    settled = {"status": "succeeded", "paid": True}
+    absurd = {"id": "b", "status": "failed", "amount": 2**63 - 1, "amount_refunded": -(10**13)}
+    landing.page("charges", {"id": "a", "amount": 250, **settled}, absurd)
+    wh = load(landing.feeds(), store, [tables.CHARGES])
+    assert tuples(wh.settled_charges, "charge_id", "net") == [("a", Decimal("2.50"))]
+    assert "1 charges have an amount out of range" in caplog.text
+
+
 def test_a_lead_that_no_longer_matches_loses_its_link(landing, store):
     landing.contact("c1")
     for address in ("C1@example.com", "nobody@example.com"):
         landing.record(feeds.AD_LEADS, field_data=[{"name": "email", "answers": [address]}])
-    assert derived.refresh_bridge(landing.warehouse(), store) == (1, 2)
+    assert derived.link_ad_leads(landing.warehouse(), store) == (1, 2)
 
     landing.contact("c1", email="moved@example.com")
-    assert derived.refresh_bridge(landing.warehouse(), store) == (0, 2)
+    assert derived.link_ad_leads(landing.warehouse(), store) == (0, 2)
     assert store.table(tables.BRIDGE).read().count() == 0
 
 
-def test_updating_derived_tables_equals_rebuilding_them(spark, tmp_path, store, monkeypatch):
-    monkeypatch.setattr(store_module, "SMALL_SHARE", 1000)
+def test_updating_derived_tables_equals_rebuilding_them(spark, tmp_path, store):
     specs = [tables.CONTACTS, tables.OPPORTUNITIES, tables.APPOINTMENTS, tables.STAGE_EVENTS]
     whole = messy_landing(spark, tmp_path / "whole", seed=2)
     batches = [Landing(spark, tmp_path / f"batch{n}") for n in range(3)]
@@ -148,7 +226,7 @@ def test_updating_derived_tables_equals_rebuilding_them(spark, tmp_path, store,
 
 def test_the_timeline_is_left_alone_until_a_source_or_a_stage_name_changes(landing, store):
     landing.deal("c1", "New Lead")
-    load(landing.feeds(), store, [tables.CATALOG, tables.OPPORTUNITIES])
+    load(landing.feeds(), store, [tables.CATALOG, tables.OPPORTUNITIES, tables.STAGE_EVENTS])
     timeline = store.table(tables.TIMELINE)
     derived.refresh_timeline(store)
     derived.refresh_timeline(store)
@@ -166,28 +244,40 @@ def test_the_timeline_is_left_alone_until_a_source_or_a_stage_name_changes(landi
 def test_a_stopped_source_backfill_resumes_to_the_same_table(landing, store, monkeypatch, caplog):
     landing.contact("c1")
     landing.form("c1", campaign="Spring")
-    writeback.backfill_sources(landing.warehouse(), store)
+    replace = Table.replace
 
-    landing.contact("c2")
-    landing.form("c2", campaign="Autumn")
-    wh, upsert = landing.warehouse(), Table.upsert
-
-    def stop_before_logging(table: Table, rows) -> None:
-        if table.spec is writeback.CORRECTIONS_DONE:
+    def stop_before_closing(table: Table, rows, built_from=()) -> None:
+        if table.spec is writeback.CORRECTIONS_DONE and not built_from:
             raise InterruptedError
-        upsert(table, rows)
+        replace(table, rows, built_from)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "upsert", stop_before_logging)
-        writeback.backfill_sources(wh, store)
+        patch.setattr(Table, "replace", stop_before_closing)
+        writeback.backfill_sources(landing.warehouse(), store)
 
+    landing.contact("c2")
+    landing.form("c2", campaign="Autumn")
     with caplog.at_level(logging.INFO, "funnelhouse"):
-        changes = writeback.backfill_sources(wh, store)
+        changes = writeback.backfill_sources(landing.warehouse(), store)
     assert tuples(changes, "contact_id", "new_value") == [("c1", "Spring"), ("c2", "Autumn")]
     assert tuples(store.table(writeback.SOURCE_CORRECTIONS).last_write(), "contact_id") == [("c2",)]
     assert "2 contacts with action new" in caplog.text
 
 
+def test_a_finished_source_backfill_blocks_no_later_one(landing, store):
+    landing.contact("c1")
+    for day, campaign in (("2026-07-01", "Spring"), ("2026-07-02", "Autumn")):
+        landing.form("c1", day, campaign=campaign)
+        changes = writeback.backfill_sources(landing.warehouse(), store)
+        assert tuples(changes, "new_value") == [(campaign,)]
+
+
+def test_a_source_sync_reaches_back_to_the_last_one(landing, store):
+    assert writeback.days_to_sync(store, TODAY).since == date(2026, 8, 3)
+    writeback.sync_sources(landing.warehouse(), store, JULY)
+    assert writeback.days_to_sync(store, TODAY).since == date(2026, 7, 29)
+
+
 def test_an_incremental_run_reaches_two_days_back(landing, store):
     landing.contact("too_early", pulled_at=at("2026-08-02T23:59:59"))
     landing.contact("in_overlap", pulled_at=at("2026-08-03T00:00:00"))

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
 import dataclasses
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from funnelhouse.sources.store import TableSpec
-from tests.support.compare import physical_plan, tuples
+from funnelhouse.sources import layout
+from funnelhouse.sources import store as store_module
+from funnelhouse.sources.layout import TableSpec
+from tests.support.compare import physical_plan, subtrees, tuples
+from tests.support.landing import JULY, JUNE
 
 RECORDS = TableSpec(name="records", key=("id",), columns="id string, value string, seq bigint")
 LINKS = TableSpec(name="links", key=("id",), content="value", columns=RECORDS.columns)
@@ -131,8 +136,58 @@ def test_changes_list_what_left_and_what_entered(large_table, rows):
     assert large_table.changes_since(3).count() == 0
 
 
-def test_changes_are_not_listed_after_a_large_write_or_a_new_base(large_table):
-    large_table.upsert(large_table.read())
-    assert large_table.changes_since(1) is None
-    large_table.replace(large_table.read().limit(0))
+def test_changes_are_not_listed_across_a_merge_or_a_new_base(large_table, rows):
+    for seq in (6, 7):
+        large_table.upsert(rows(("1", "new", seq)).coalesce(1))
+    large_table.compact(max_deltas=1)
     assert large_table.changes_since(2) is None
+    assert tuples(large_table.changes_since(1), "seq", "sign") == [(5, -1), (7, 1)]
+    large_table.replace(large_table.read().limit(0))
+    assert large_table.changes_since(3) is None
+
+
+def test_thirty_empty_or_tiny_batches_never_rewrite_the_base(spark, large_table):
+    for n in range(30):
+        large_table.compact()
+        large_table.upsert(spark.range(n, n + n % 2, 1, 1).selectExpr("string(id) id", "6L seq"))
+    assert len(list(Path(large_table.folder).glob("*-base*"))) == 1
+    assert len({Path(file).parent for file in large_table.history().inputFiles()}) <= 10
+    assert tuples(large_table.read().groupBy("seq").count()) == [(5, 4985), (6, 15)]
+
+
+@pytest.mark.parametrize("is_new_session", [False, True])
+def test_large_deltas_are_brought_to_the_buckets_of_the_base(
+    spark, store, configure, monkeypatch, is_new_session
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", 0)
+    table, ids = store.table(LINKS), spark.range(300).selectExpr("id n", "string(nullif(id, 0)) id")
+    table.replace(ids.selectExpr("id", "IF(n = 1, NULL, 'old') value", "5L seq"), size=3 * layout.BUCKET_BYTES)
+    table.upsert(ids.where("n < 200").selectExpr("id", "'new' value", "IF(n % 2 = 0, 6L, 4L) seq"))
+    if is_new_session:
+        for known in spark.catalog.listTables(pattern="links_*"):
+            spark.sql(f"DROP TABLE {known.name}")
+
+    assert tuples(table.read().groupBy("value").count()) == [("new", 100), ("old", 199)]
+    plan = physical_plan(table.read())
+    assert plan.count("Bucketed: true") == 2
+    for shuffled in subtrees(plan, "Exchange"):
+        assert "Bucketed: true" not in shuffled or "LeftSemi" in shuffled
+
+
+def test_a_record_whose_date_moves_to_another_month_appears_once(spark, store):
+    spec = TableSpec(name="dated", key=("id",), columns="id int, day date, seq int", dated_by="day")
+    table, may, july = store.table(spec), date(2026, 5, 1), JULY.until
+    table.replace(spark.createDataFrame([(1, may, 1), (2, may, 9), (3, None, 1)], spec.columns))
+    table.upsert(spark.createDataFrame([(1, july, 2), (2, july, 2)], spec.columns))
+    for _ in range(2):
+        assert tuples(table.read()) == [(1, july, 2), (2, may, 9), (3, None, 1)]
+        assert tuples(table.read(JULY).where(JULY.has_day("day")), "id") == [(1,)]
+        assert tuples(table.read(JUNE).where(F.col("day") == may), "id") == [(2,)]
+        table.compact(max_deltas=0)
+
+
+def test_reads_skip_the_partition_of_withdrawals(store, rows):
+    table = store.table(LINKS)
+    table.replace(rows(("a", "x", 1), ("b", None, 1)))
+    assert re.search(r"PartitionFilters: \[[^]]*withdrawn", physical_plan(table.read()))

@@ -14,7 +14,6 @@ from funnelhouse.jobs.loading import derived
 from funnelhouse.jobs.loading.refresh import load
 from funnelhouse.jobs.loading.scopes import NO_LOOKBACK, Lookback
 from funnelhouse.model import tables
-from funnelhouse.sources import store as store_module
 from funnelhouse.streaming.ingest import Ingest
 from funnelhouse.streaming.replay import BATCHES, replay
 from tests.support.compare import tuples
@@ -33,12 +32,6 @@ def catch_up(landing, tmp_path):
     return run
 
 
-@pytest.fixture
-def always_update(monkeypatch):
-    """Count every batch as small, so that derived tables are updated and not rebuilt."""
-    monkeypatch.setattr(store_module, "SMALL_SHARE", 1000)
-
-
 def test_a_feed_in_one_file_is_replayed_in_batches_and_resumes_after_a_stop(landing, store):
     for n in range(60):
         landing.deal(f"c{n}")
@@ -57,7 +50,15 @@ def test_a_feed_in_one_file_is_replayed_in_batches_and_resumes_after_a_stop(land
     assert (table.version, table.read().count()) == (BATCHES + 1, 60)
 
 
-def test_a_stop_between_facts_and_rollup_doubles_nothing(landing, store, catch_up, always_update):
+def test_a_batch_leaves_the_tables_of_other_feeds_unwritten(landing, store, catch_up):
+    ingest = Ingest(store, [tables.OPPORTUNITIES, tables.PAYMENTS])
+    for contact in ("c1", "c2", "c3"):
+        landing.deal(contact)
+        catch_up(ingest)
+    assert [store.table(spec).version for spec in ingest.specs] == [3, 1]
+
+
+def test_a_stop_between_facts_and_rollup_doubles_nothing(landing, store, catch_up):
     def stop(_) -> None:
         raise InterruptedError
 
@@ -77,7 +78,7 @@ def test_a_stop_between_facts_and_rollup_doubles_nothing(landing, store, catch_u
     assert store.table(tables.APPOINTMENTS).read().count() == 1
 
 
-def test_late_and_corrected_events_rewrite_the_timeline(landing, store, catch_up, always_update):
+def test_late_and_corrected_events_rewrite_the_timeline(landing, store, catch_up):
     specs = [tables.OPPORTUNITIES, tables.STAGE_EVENTS]
     ingest = Ingest(store, specs, after_batch=[derived.refresh_timeline])
 
