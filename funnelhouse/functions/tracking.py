@@ -55,6 +55,11 @@ def campaign_key(name: ColumnLike) -> Column:
     return F.regexp_replace(F.lower(name), _NOT_IN_CAMPAIGN_KEY, "")
 
 
+def campaign_letters(name: ColumnLike) -> Column:
+    """The name's letters and digits in lower case. Unlike in `campaign_key`, escapes leave theirs."""
+    return F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
+
+
 def campaign_of(source_label: ColumnLike) -> Column:
     """The campaign part of a 'campaign -- ad' label."""
     return F.substring_index(source_label, AD_SEPARATOR, 1)

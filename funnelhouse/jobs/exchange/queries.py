@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.defaults import REPORT_MONTH, TODAY
+from funnelhouse.defaults import LIST_LEADS, REPORT_MONTH, TODAY
 from funnelhouse.jobs.exchange import contact_sheet, requests, uploads
 from funnelhouse.model.warehouse import open_feeds
 from funnelhouse.periods import PRESETS
@@ -25,6 +25,16 @@ def reconcile_outside_list(
     return uploads.export_reconciliation(wh, lists, out_dir or new_run_folder(spark, "lists"))
 
 
+def outside_list_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Hand the e-mail lists back as CSV, with each person's source, bucket and platform added."""
+    wh = open_feeds(spark, data_dir)
+    lists = landed_sheets(wh.landing.read(LANDED_FILES), "outside_list")
+    folder = out_dir or new_run_folder(spark, "list-sources")
+    return uploads.export_list_sources(wh, lists, LIST_LEADS, folder)
+
+
 def compare_uploaded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded wide reports as metric and period rows, indexed to their first value."""
     landed_files = Feeds(spark, data_dir).read(LANDED_FILES)

@@ -73,12 +73,15 @@ def run_report(wh: Warehouse, name: str, request: Request) -> DataFrame:
 def serve(
     wh: Warehouse, names: Sequence[str], request: Request, folder: str, file_format: str = "json"
 ) -> Response:
-    """Export each named report to `folder/<name>`. An unknown name does not stop the others."""
+    """Export each named report to `folder/<name>`.
+
+    One that is unknown, or does not suit the period, is listed as an error and stops no other.
+    """
     plans, errors = {}, {}
     for name in names:
         try:
             plans[name] = run_report(wh, name, request)
-        except UnknownReportError as error:
+        except (UnknownReportError, ValueError) as error:
             log.error("%s", error)
             errors[name] = str(error)
 

@@ -7,12 +7,18 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import computed_once, ever, flag, named
+from funnelhouse import vocabulary as V
+from funnelhouse.functions.columns import computed_once, ever, first_fit, flag, named
 from funnelhouse.functions.numbers import money, or_zero, ratio
 from funnelhouse.functions.stages import is_enrolled
-from funnelhouse.functions.text import trimmed
+from funnelhouse.functions.text import or_else, trimmed
 from funnelhouse.model.warehouse import Warehouse
+from funnelhouse.operators.latest import latest_per_key
 from funnelhouse.operators.skew import salted_join
+from funnelhouse.periods import Period
+from funnelhouse.plans.leads.attribution import source_group
+from funnelhouse.plans.leads.detail import social_platform
+from funnelhouse.plans.leads.ladders import by_complete_ladder
 from funnelhouse.plans.per_contact import attach, payment_history, per_contact
 from funnelhouse.session import cut_lineage
 from funnelhouse.sources import sheets
@@ -23,6 +29,8 @@ log = logging.getLogger(__name__)
 # An outside list has ten fields and no header. Only the first two are compared with the CRM.
 LIST_FIELDS = ("email", "owner", *(f"field_{n}" for n in range(3, 11)))
 
+NOT_FOUND = "Not found"
+
 _PLAIN_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
 
@@ -66,6 +74,53 @@ def export_reconciliation(wh: Warehouse, files: DataFrame, path: str) -> DataFra
     return rows
 
 
+def lists_with_sources(wh: Warehouse, files: DataFrame, period: Period) -> DataFrame:
+    """Every line of the lists, with the source of the newest lead of `period` with its e-mail.
+
+    Adds that lead's `contact_id`, its `lead_source`, the scorecard's `bucket` for that, and the
+    `platform` of a social lead or an inquiry. `address` is the e-mail as it was looked up.
+    """
+    source = F.col("lead_source")
+    platform = first_fit(
+        [
+            (source.isin(V.PAID_SOCIAL, V.SOCIAL_MEDIA), social_platform()),
+            (source == V.QUERIES, F.col("query_channel")),
+        ]
+    )
+    leads = by_complete_ladder(wh, period.alone()).select(
+        "contact_id", "date_added", source, *named(address=F.lower("email"), platform=platform)
+    )
+    newest = latest_per_key(leads.where("address != ''"), ["address"], "date_added", "contact_id")
+
+    lines = sheets.sheet_rows(files, LIST_FIELDS, skip_spaces=True).withColumns(
+        {
+            "address": F.lower(trimmed("email")),
+            "line_no": (F.col("line_no") + 1).cast("long"),
+            "line_id": F.xxhash64("file_name", "line_no"),
+        }
+    )
+    found = salted_join(lines, newest, "address", spread_by="line_id", how="left")
+    bucket = F.when(source.isin(NOT_FOUND, V.NO_ACTIVITY, V.QUERIES), source)
+    return (
+        found.withColumn("lead_source", or_else(source, NOT_FOUND))
+        .withColumn("bucket", bucket.otherwise(source_group()))
+        .drop("line_id", "date_added")
+    )
+
+
+def export_list_sources(wh: Warehouse, files: DataFrame, period: Period, folder: str) -> DataFrame:
+    """Write `lists_with_sources` and the e-mails not found as CSV, and log the lines per bucket."""
+    rows = cut_lineage(lists_with_sources(wh, files, period))
+    place, findings = ("file_name", "line_no"), ("bucket", "platform")
+    lists = rows.select(*place, *LIST_FIELDS, F.col("lead_source").alias("source"), *findings)
+    export(lists.sort(*place), f"{folder}/lists", "csv")
+    missing = rows.where("contact_id IS NULL AND address != ''").selectExpr("address AS email")
+    export(missing.distinct(), f"{folder}/not_found", "csv")
+    for bucket, lines in rows.groupBy("bucket").count().collect():
+        log.info("Listed people: %d lines in bucket %s", lines, bucket)
+    return rows.selectExpr(*place, "address AS email", "contact_id", "lead_source", *findings)
+
+
 def compare_reports(files: DataFrame) -> DataFrame:
     """Wide reports as one row per metric and period, `rebased` so that each metric starts at 100.
 

@@ -38,8 +38,8 @@ def forecast(series: DataFrame, keys: Sequence[str], horizon: int, season: int =
     """Continue each series (`keys`, whole `step`, `value`) for `horizon` steps after its last.
 
     Returns the keys, `step`, the `points` fitted, the `forecast` and a 95% prediction band from
-    `lower_bound` to `upper_bound`, none below 0. Series under `MIN_POINTS` give no rows, and one
-    shorter than two seasons is fitted without the offsets.
+    `lower_bound` to `upper_bound`, none below 0. A series with fewer than `MIN_POINTS`, or
+    shorter than two seasons, gives no rows.
     """
     if not 1 <= horizon <= MAX_HORIZON:
         raise ValueError(f"The horizon must be 1 to {MAX_HORIZON} steps, not {horizon}")
@@ -48,7 +48,7 @@ def forecast(series: DataFrame, keys: Sequence[str], horizon: int, season: int =
     ahead = (
         _fit(series, keys, season)
         .withColumn("step", F.explode(steps_ahead))
-        .where("pmod(step, phases) = phase")
+        .where(F.pmod("step", F.lit(season)) == F.col("phase"))
     )
     estimate = F.expr("mean_value + slope * (step - mean_step)")
     spread = F.expr("sqrt(noise * (1 + 1 / phase_points + pow(step - mean_step, 2) / step_spread))")
@@ -70,9 +70,8 @@ def _fit(series: DataFrame, keys: Sequence[str], season: int) -> DataFrame:
     whole = Window.partitionBy(*keys)
     phases = (
         series.withColumn("points", F.count("*").over(whole))
-        .where(F.col("points") >= MIN_POINTS)
-        .withColumn("phases", F.when(F.col("points") >= 2 * season, season).otherwise(1))
-        .groupBy(*keys, "points", "phases", F.pmod("step", "phases").alias("phase"))
+        .where(F.col("points") >= max(MIN_POINTS, 2 * season))
+        .groupBy(*keys, "points", F.pmod("step", F.lit(season)).alias("phase"))
         .agg(
             F.expr("count(*) AS phase_points"),
             F.expr("max(step) AS last_step"),
@@ -84,7 +83,7 @@ def _fit(series: DataFrame, keys: Sequence[str], season: int) -> DataFrame:
         )
     )
     sxx, sxy, syy = (F.sum(name).over(whole) for name in ("sxx", "sxy", "syy"))
-    freedom = F.expr("points - phases - 1")
+    freedom = F.col("points") - season - 1
     return phases.withColumns(
         {
             "last_step": F.max("last_step").over(whole),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def in_own_period(day: ColumnLike) -> Column:
     return as_column(day).between(F.col("since"), F.col("until"))
 
 
+def per_period(periods: Periods, value: Callable[[Period], Column]) -> Column:
+    """A map from each period's tag to its `value`, which may be an aggregate."""
+    tags = F.lit(list(periods)).cast("array<string>")
+    return F.map_from_arrays(tags, F.array(*map(value, periods.values())))
+
+
 def tag_periods(rows: DataFrame, day: ColumnLike, periods: Periods) -> DataFrame:
     """Every row once per period that holds its `day`."""
     if periods:

@@ -12,13 +12,15 @@ from funnelhouse.operators.totals import stack
 
 
 def delivered_campaigns(wh: Warehouse) -> DataFrame:
-    """The `campaign_key` and account of every delivery row, daily or per window."""
-    return stack(_keyed(wh.ad_daily, "delivery"), _keyed(wh.ad_windows, "delivery"))
+    """The campaign name and account of every delivery row, daily or per window, in any region."""
+    rows = (wh.whole.ad_daily, wh.whole.ad_windows)
+    return stack(*(some.select("campaign_name", "account_id", "seq") for some in rows))
 
 
 def campaign_accounts(wh: Warehouse) -> DataFrame:
     """One labelled account per campaign key: where it last ran, else where it was last listed."""
-    sightings = stack(delivered_campaigns(wh), _keyed(wh.ad_campaigns, "list"))
+    delivered, listed = delivered_campaigns(wh), wh.whole.ad_campaigns
+    sightings = stack(_keyed(delivered, "delivery"), _keyed(listed, "list"))
     labelled = wh.catalog.with_account_label(sightings).where("account_label IS NOT NULL")
     order = ("origin != 'delivery'", "seq DESC", "account_id")
     best = first_per_key(labelled, ["campaign_key"], *order)

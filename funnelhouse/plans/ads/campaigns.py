@@ -20,6 +20,7 @@ from funnelhouse.operators.totals import add_up
 from funnelhouse.periods import Period
 from funnelhouse.plans.ads.accounts import campaign_accounts
 from funnelhouse.plans.leads.attribution import attributed_leads, is_fresh_lead, is_paid_lead
+from funnelhouse.plans.leads.signals import Extras
 from funnelhouse.plans.per_contact import attach, newest_deal, per_contact, recent_leads
 from funnelhouse.plans.revenue.conversions import has_converted
 
@@ -46,11 +47,12 @@ USUAL_TARGETS = CampaignTargets()
 
 def campaign_performance(wh: Warehouse, period: Period, exchange_rate: Decimal) -> DataFrame:
     """Per campaign key, the period's delivery, its headline leads and the costs that follow."""
-    ads = wh.ad_daily.where(period.has_day("report_date")).select(
+    ads = wh.ad_days(period).select(
         "spend", "impressions", "link_clicks",
         *named(campaign_key=campaign_key("campaign_name"), ad_rows=F.lit(True)),
     )
-    cohort = attributed_leads(wh, period.alone(), converted=has_converted(period))
+    extras = Extras(deals={"converted": has_converted(period)})
+    cohort = attributed_leads(wh, period.alone(), extras)
     leads = cohort.where(is_paid_lead() & is_fresh_lead()).select(
         "booked", "showed", "converted",
         *named(
@@ -108,7 +110,7 @@ def campaign_crm_outcomes(wh: Warehouse, period: Period) -> DataFrame:
         ),
         *(has_status(status).alias(f"{status}_count") for status in DEAL_STATUSES),
     )
-    delivery = wh.ad_daily.where(period.has_day("report_date") & F.isnotnull("campaign_name"))
+    delivery = wh.ad_days(period).where(F.isnotnull("campaign_name"))
     ads = delivery.selectExpr(
         "campaign_name AS campaign", "spend", "impressions", "result_leads AS ad_leads"
     )

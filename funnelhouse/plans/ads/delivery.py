@@ -45,7 +45,8 @@ def _with_rates(totals: DataFrame) -> DataFrame:
 def ad_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
     """Delivery per period and account, and the same for campaigns with a lead objective."""
     is_for_leads = F.col("objective").isin(*LEAD_OBJECTIVES)
-    rows = _labelled(wh, tag_periods(wh.ad_daily, "report_date", periods)).select(
+    days = tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
+    rows = _labelled(wh, days).select(
         "tag", "spend", "impressions", "clicks",
         *named(
             account_label=and_total("account_label", V.ALL),
@@ -67,14 +68,14 @@ def ad_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
 def ad_daily_trend(wh: Warehouse, period: Period) -> DataFrame:
     """Delivery and cost per lead for each day and account."""
     keys = ["report_date", "account_label"]
-    rows = _labelled(wh, wh.ad_daily.where(period.has_day("report_date")))
+    rows = _labelled(wh, wh.ad_days(period))
     return _with_rates(add_up(keys, rows.selectExpr(*keys, *_RESULTS)))
 
 
 def ad_campaign_metrics(wh: Warehouse, period: Period) -> DataFrame:
     """Delivery per campaign. `leads` are its results; `total_leads` count every lead action."""
     keys = ["account_label", "campaign_name"]
-    rows = _labelled(wh, wh.ad_daily.where(period.has_day("report_date")))
+    rows = _labelled(wh, wh.ad_days(period))
     return _with_rates(add_up(keys, rows.selectExpr(*keys, *_RESULTS, "total_leads")))
 
 
@@ -82,7 +83,8 @@ def ad_lead_type_mix(wh: Warehouse) -> DataFrame:
     """The kinds of lead per campaign that has any, from its newest pull window alone."""
     keys = ["account_label", "campaign_name"]
     newest = _labelled(wh, mark_latest_windows(wh.ad_windows).where("is_latest"))
-    return add_up(keys, newest.select(*keys, *LEAD_TYPES, "total_leads")).where("total_leads > 0")
+    totals = add_up(keys, newest.select(*keys, *LEAD_TYPES, "total_leads"))
+    return totals.where(sum(map(F.col, LEAD_TYPES)) > 0)
 
 
 def ad_spend_report(wh: Warehouse, period: Period, exchange_rate: Decimal) -> DataFrame:
@@ -99,7 +101,7 @@ def ad_spend_report(wh: Warehouse, period: Period, exchange_rate: Decimal) -> Da
         line("account", "account_label", every),
         total,
     )
-    rows = _labelled(wh, wh.ad_daily.where(period.has_day("report_date")))
+    rows = _labelled(wh, wh.ad_days(period))
     totals = add_up(
         ["level", "account_label", "item"],
         rows.select(F.inline(lines), "spend", "impressions", "clicks", *named(leads="total_leads")),

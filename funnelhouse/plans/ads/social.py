@@ -51,7 +51,7 @@ def aligned_social_leads(wh: Warehouse, periods: Periods) -> DataFrame:
             "contact_id", "tag", "true AS forms"
         ),
     )
-    ads = tag_periods(wh.ad_daily, "report_date", periods)
+    ads = tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
     totals = add_up(
         ["tag"],
         period_rows(wh.spark, periods).select("tag"),
@@ -78,7 +78,7 @@ def cost_per_social_deal(wh: Warehouse, periods: Periods) -> DataFrame:
     opened = tag_periods(wh.deals.where(in_pipeline(V.EDUCATION)), utc_day("created_at"), periods)
     from_ads = wh.contacts.where(is_one_of("first_source", V.PAID_SOCIAL, "paid_social"))
     deals = add_up(["contact_id", "tag"], opened.selectExpr("contact_id", "tag", "true AS deals"))
-    ads = wh.ad_daily.where(F.col("objective").isin(*LEAD_OBJECTIVES))
+    ads = wh.ad_days(*periods.values()).where(F.col("objective").isin(*LEAD_OBJECTIVES))
     totals = add_up(
         ["tag"],
         period_rows(wh.spark, periods).select("tag"),

@@ -6,4 +6,4 @@ SELECT coalesce(account_label, '(none)') AS account_label,
 FROM load_ad_windows w JOIN current_ad_rows a USING (account_id, campaign_id, date_start)
 WHERE is_latest AND grain = 'window' AND a.date_stop IS NOT DISTINCT FROM w.date_stop
 GROUP BY ALL
-HAVING sum(total_leads) > 0
+HAVING sum(form_leads + pixel_leads + pixel_custom + messenger_leads + call_leads) > 0

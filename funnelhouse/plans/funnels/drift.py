@@ -11,6 +11,7 @@ from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.skew import salted_join
 from funnelhouse.periods import DAY, Period
 from funnelhouse.plans.leads.attribution import attributed_leads, is_fresh_lead
+from funnelhouse.plans.leads.signals import Extras
 from funnelhouse.plans.leads.signals import lead_submissions
 from funnelhouse.plans.per_contact import attach, per_contact
 
@@ -64,7 +65,8 @@ def later_lead_activity(wh: Warehouse, period: Period) -> DataFrame:
     }
     end = midnight(period.until + DAY, LOCAL)
     kinds = F.concat_ws(", ", *(F.when(F.col(time) >= end, k) for k, time in last_times.items()))
-    leads = attributed_leads(wh, period.alone(), deal_updated_at=F.max("updated_at"))
+    extras = Extras(deals={"deal_updated_at": F.max("updated_at")})
+    leads = attributed_leads(wh, period.alone(), extras)
     return leads.where(is_fresh_lead() & (kinds != "")).select(
         "contact_id", "email", "lead_date", "lead_source", kinds.alias("later_activity")
     )

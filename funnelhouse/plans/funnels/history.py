@@ -86,9 +86,10 @@ def history_funnel(wh: Warehouse, period: Period) -> DataFrame:
 
 
 def history_funnel_detail(wh: Warehouse, period: Period) -> DataFrame:
-    """The known contacts behind `history_funnel`, and where each stands now."""
+    """The contacts behind `history_funnel`, known or not, and where each stands now."""
     leads = attach(
-        _history_cohort(wh, period).join(wh.contacts, "contact_id"),
+        _history_cohort(wh, period),
+        wh.contacts,
         active_deal(wh.deals, *DEAL_STATE, "last_stage_change_at"),
         latest_meeting(wh.valid_appointments, "calendar_id"),
     )

@@ -133,11 +133,10 @@ def fresh_cohort_funnel(wh: Warehouse, period: Period) -> DataFrame:
 
 
 def fresh_cohort_bookings(wh: Warehouse, period: Period) -> DataFrame:
-    """The known contacts behind the office counts of `fresh_cohort_funnel`."""
+    """The contacts behind the office counts of `fresh_cohort_funnel`, known or not."""
     booked = _fresh_cohort(wh, period).select("contact_id", F.explode("offices").alias("office"))
-    contacts = attach(wh.contacts, newest_deal(wh.deals, *DEAL_STATE))
     campaign = filled_or(campaign_of("stored_source"), V.NO_CAMPAIGN)
-    return booked.join(contacts, "contact_id").select(
+    return attach(booked, wh.contacts, newest_deal(wh.deals, *DEAL_STATE)).select(
         "contact_id", "office", "email", campaign.alias("campaign"), *DEAL_STATE
     )
 

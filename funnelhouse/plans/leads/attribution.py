@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import translated
+from funnelhouse.functions.columns import ColumnLike, flag, named, translated
 from funnelhouse.functions.identity import is_reachable
 from funnelhouse.functions.text import or_else
 from funnelhouse.functions.tracking import campaign_key
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.skew import replicated_join
+from funnelhouse.operators.totals import add_up
 from funnelhouse.periods import Period, Periods
 from funnelhouse.plans.ads.accounts import campaign_accounts
 from funnelhouse.plans.leads.ladders import by_complete_ladder, by_core_ladder
+from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras
 
 # The scorecards' names for the main sources; any other source is shown as Others.
 SOURCE_GROUPS = {
@@ -27,10 +31,10 @@ SOURCE_GROUPS = {
 }
 
 
-def attributed_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
+def attributed_leads(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """The cohorts with all signals and a `lead_source`, by the ladder that `wh` is opened with."""
     by_ladder = by_complete_ladder if wh.complete_attribution else by_core_ladder
-    return by_ladder(wh, periods, **over_deals)
+    return by_ladder(wh, periods, extras)
 
 
 def is_real_lead(source: str = "lead_source") -> Column:
@@ -47,25 +51,32 @@ def is_paid_lead() -> Column:
     return F.col("lead_source") == V.PAID_SOCIAL
 
 
-def source_group() -> Column:
-    return or_else(translated("lead_source", SOURCE_GROUPS), V.OTHERS)
+def source_group(
+    source: ColumnLike = "lead_source", groups: Mapping[str, str] = SOURCE_GROUPS
+) -> Column:
+    return or_else(translated(source, groups), V.OTHERS)
 
 
-def traced_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
-    """Attributed leads with `is_headline`, and for paid ones `campaign_key` and `account_label`."""
-    keyed = attributed_leads(wh, periods, **over_deals).withColumn(
-        "campaign_key", F.when(is_paid_lead(), campaign_key("campaign"))
-    )
-    accounts = campaign_accounts(wh).select("campaign_key", "account_label")
-    # One evergreen campaign can bring most paid leads.
-    traced = replicated_join(keyed, accounts, "campaign_key", spread_by="contact_id", how="left")
-    is_traceable = ~is_paid_lead() | F.isnotnull("account_label")
-    return traced.withColumn("is_headline", is_fresh_lead() & is_traceable)
+def lead_totals(
+    wh: Warehouse, leads: DataFrame, keys: Sequence[str], /, **figures: ColumnLike
+) -> DataFrame:
+    """Sums of `figures` by `keys`, and apart by `is_headline`, `is_paid` and `account_label`.
+
+    One evergreen campaign can bring most paid leads. So leads are added up per campaign first, and
+    only those totals are traced to an ad account; add them up again for a report.
+    """
+    traits = {"is_fresh": flag(is_fresh_lead()), **_ad_traits()}
+    rows = leads.select(*keys, *named(**traits, **figures))
+    traced = add_up([*keys, *traits], rows).join(_accounts(wh), "campaign_key", "left")
+    is_headline = (F.col("is_fresh") & _is_traceable()).alias("is_headline")
+    return traced.select(*keys, is_headline, "is_paid", "account_label", *figures)
 
 
-def counted_leads(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
-    """The headline leads of each period, with all their signals."""
-    return traced_leads(wh, periods, **over_deals).where("is_headline")
+def headline_totals(
+    wh: Warehouse, leads: DataFrame, keys: Sequence[str], /, **figures: ColumnLike
+) -> DataFrame:
+    """The `keys` and `figures` of those `lead_totals` that scorecards count."""
+    return lead_totals(wh, leads, keys, **figures).where("is_headline").select(*keys, *figures)
 
 
 def lead_attribution(wh: Warehouse, period: Period) -> DataFrame:
@@ -75,8 +86,25 @@ def lead_attribution(wh: Warehouse, period: Period) -> DataFrame:
 
 def headline_leads(wh: Warehouse, period: Period) -> DataFrame:
     """The leads that scorecards count: fresh ones, and if paid, traceable to an ad account."""
-    return counted_leads(wh, period.alone()).select(
+    fresh = attributed_leads(wh, period.alone()).where(is_fresh_lead()).withColumns(_ad_traits())
+    traced = replicated_join(fresh, _accounts(wh), "campaign_key", "contact_id", "left")
+    return traced.where(_is_traceable()).select(
         "contact_id", "lead_date", "lead_source",
         source_group().alias("source_group"),
         "campaign_key", "account_label", "booked", "showed",
     )
+
+
+def _ad_traits() -> dict[str, Column]:
+    return {
+        "is_paid": flag(is_paid_lead()),
+        "campaign_key": F.when(is_paid_lead(), campaign_key("campaign")),
+    }
+
+
+def _accounts(wh: Warehouse) -> DataFrame:
+    return campaign_accounts(wh).select("campaign_key", "account_label")
+
+
+def _is_traceable() -> Column:
+    return ~F.col("is_paid") | F.isnotnull("account_label")

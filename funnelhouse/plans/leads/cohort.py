@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import first_fit, flag
-from funnelhouse.functions.dates import local_day, midnight
+from funnelhouse.functions.dates import LOCAL, local_day, midnight
 from funnelhouse.functions.identity import is_auto_responder
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import for_each_period, in_own_period
 from funnelhouse.periods import Period, Periods
-from funnelhouse.plans.leads.signals import intake_signals
+from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras, all_signals
 
 
-def cohorts(
-    wh: Warehouse, periods: Periods, booking_details: Sequence[str] = (), **form_details: Column
-) -> DataFrame:
-    """One row per period `tag` and lead, with its intake signals. All periods share one pass.
+def cohorts(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
+    """One row per period `tag` and lead, with all its signals. All periods share one pass.
 
     A revival goes by the contact's latest submission ever, so a later form moves a lead out of an
     earlier period. `booking` is the lead's appointment, but null if that was booked before the
-    `lead_date`: an old appointment is no result of this lead.
+    `lead_date`: an old appointment is no result of this lead. `is_lead` is false only for the rows
+    that `extras` keep.
     """
+    is_person = ~is_auto_responder("contact_name")
+    was_active = _was_active(Period.covering(periods.values())) if periods else F.lit(False)
     contacts = (
-        intake_signals(wh, periods, booking_details, **form_details)
-        .where(~is_auto_responder("contact_name"))
+        all_signals(wh, periods, extras)
+        .where(is_person & was_active | F.expr(extras.keep))
         .withColumns(
             {"created_date": local_day("date_added"), "submitted_date": local_day("submitted_at")}
         )
@@ -43,7 +43,8 @@ def cohorts(
                 "booking": F.expr("coalesce(period_bookings[tag], last_booking)"),
             }
         )
-        .where("is_created OR is_resubmitted OR booked_in_range")
+        .withColumn("is_lead", is_person & F.expr("is_created OR is_resubmitted OR booked_in_range"))
+        .where(F.col("is_lead") | F.expr(extras.keep))
     )
 
     booked_date = local_day("booking.date_added")
@@ -68,6 +69,12 @@ def cohorts(
     )
 
 
+def _was_active(span: Period) -> Column:
+    """Whether the contact can be a lead of any period within the span."""
+    has_booked = F.col("last_booking.date_added") >= midnight(span.since, LOCAL)
+    return span.has_local("date_added") | span.has_local("submitted_at") | has_booked
+
+
 def is_upcoming(today: date) -> Column:
     """Whether the lead's appointment is still to come, which keeps a young show rate low."""
     booking = F.col("booking")

@@ -8,29 +8,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import flag, named
+from funnelhouse.functions.columns import ColumnLike, flag, named
 from funnelhouse.functions.dates import local_day
 from funnelhouse.functions.numbers import or_zero, ratio
 from funnelhouse.functions.stages import has_status
-from funnelhouse.functions.text import is_filled, or_else
+from funnelhouse.functions.text import is_filled
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.totals import add_up, and_total
 from funnelhouse.periods import Period, Periods
-from funnelhouse.plans.leads.attribution import is_fresh_lead, is_real_lead
+from funnelhouse.plans.leads.attribution import headline_totals, is_real_lead, lead_totals
 from funnelhouse.plans.leads.cohort import is_upcoming
 from funnelhouse.plans.leads.ladders import by_complete_ladder
 from funnelhouse.plans.per_contact import SOCIAL_CHANNELS
 
 
-def detailed_leads(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
-    """The columns of `lead_detail` for each period `tag`."""
-    return wh.catalog.with_calendar_name(by_complete_ladder(wh, periods)).select(
-        "tag", "contact_id", "email", "contact_name", "phone", "lead_date", "created_date",
+def lead_detail(wh: Warehouse, period: Period, today: date) -> DataFrame:
+    """One row per contact created, revived or booked in the period, with all that is known."""
+    return wh.catalog.with_calendar_name(by_complete_ladder(wh, period.alone())).select(
+        "contact_id", "email", "contact_name", "phone", "lead_date", "created_date",
         "booked_in_range", "is_created", "is_revived", "form_source", "utm_source",
         *named(
             dm_channel="channel",
             query_channel="query_channel",
-            social_platform=_social_platform(),
+            social_platform=social_platform(),
             refined_source="lead_source",
             pipeline="pipeline_name",
             stage="stage_name",
@@ -45,7 +45,7 @@ def detailed_leads(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
             notes=F.expr("coalesce(period_bookings[tag], last_booking).title"),
             n_opps="n_opps",
             campaign="campaign",
-            is_google_organic=F.col("has_organic_touch") | flag("has_organic_form"),
+            is_google_organic="is_google_organic",
             is_query_only="is_query_only",
             form_name="form_name",
             visa="visa_type",
@@ -53,48 +53,51 @@ def detailed_leads(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
     )
 
 
-def lead_detail(wh: Warehouse, period: Period, today: date) -> DataFrame:
-    """One row per contact created, revived or booked in the period, with all that is known."""
-    return detailed_leads(wh, period.alone(), today).drop("tag")
-
-
 def lead_drilldown(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
-    """Fresh leads by detailed source; social ones also by platform, paid ones by campaign."""
-    source = F.col("refined_source")
-    dimensions = named(
-        source=source,
-        social_platform=F.when(source == V.SOCIAL_MEDIA, F.col("social_platform")),
-        campaign=F.when(source == V.PAID_SOCIAL, or_else("campaign", V.NONE)),
-    )
-    figures = named(
-        tag="tag",
-        leads=F.lit(True),
-        opportunities="n_opps",
-        booked="appt_booked",
-        showed="appt_showed",
-        upcoming="appt_upcoming",
-    )
-    leads = detailed_leads(wh, periods, today).where(is_fresh_lead("refined_source"))
-    counts = leads.unpivot(figures, dimensions, "dimension", "label").where("label IS NOT NULL")
-    return add_up(["tag", "dimension", "label"], counts).withColumns(
+    """Headline leads by detailed source; social ones also by platform, paid ones by campaign."""
+    source = F.col("lead_source")
+    dimensions = {
+        "source": source,
+        "social_platform": F.when(source == V.SOCIAL_MEDIA, social_platform()),
+        "campaign": F.when(source == V.PAID_SOCIAL, F.col("campaign")),
+    }
+    figures = lead_figures(today)
+    leads = by_complete_ladder(wh, periods).withColumn("labels", F.struct(*named(**dimensions)))
+    totals = headline_totals(wh, leads, ["tag", "labels"], **figures).select("*", "labels.*")
+    counts = totals.unpivot(["tag", *figures], list(dimensions), "dimension", "label")
+    return add_up(["tag", "dimension", "label"], counts.dropna(subset="label")).withColumns(
         {"booking_rate": ratio("booked", "leads"), "show_rate": ratio("showed", "booked")}
     )
 
 
-def inquiry_channels(wh: Warehouse, period: Period, today: date) -> DataFrame:
-    """The period's contacts by the channel they wrote on, and how many of them booked and showed.
+def lead_figures(today: date) -> dict[str, ColumnLike]:
+    """What a scorecard and its drill-down count of each lead."""
+    return {
+        "leads": F.lit(True),
+        "opportunities": "n_opps",
+        "booked": "booked",
+        "showed": "showed",
+        "upcoming": is_upcoming(today),
+    }
+
+
+def inquiry_channels(wh: Warehouse, period: Period) -> DataFrame:
+    """Headline leads and mere inquirers by the channel they wrote on, with bookings and shows.
 
     Only appointments on a named calendar count.
     """
     on_calendar = is_filled("calendar_name")
-    inquiries = lead_detail(wh, period, today).where("query_channel IS NOT NULL")
-    counts = named(
-        channel=and_total("query_channel", V.TOTAL),
-        inquiries=F.lit(True),
-        booked=F.col("appt_booked") & on_calendar,
-        showed=F.col("appt_showed") & on_calendar,
-    )
-    return add_up(["channel"], inquiries.select(*counts))
+    figures = {
+        "inquiries": F.lit(True),
+        "booked": F.col("booked") & on_calendar,
+        "showed": F.col("showed") & on_calendar,
+    }
+    leads = wh.catalog.with_calendar_name(by_complete_ladder(wh, period.alone()))
+    totals = lead_totals(wh, leads, ["query_channel", "lead_source"], **figures)
+    is_counted = F.col("is_headline") | (F.col("lead_source") == V.QUERIES)
+    inquiries = totals.where(is_counted & is_filled("query_channel"))
+    channel = and_total("query_channel", V.TOTAL).alias("channel")
+    return add_up(["channel"], inquiries.select(channel, *figures))
 
 
 def lead_outcomes(wh: Warehouse, period: Period, today: date) -> DataFrame:
@@ -114,7 +117,7 @@ def lead_outcomes(wh: Warehouse, period: Period, today: date) -> DataFrame:
     )
 
 
-def _social_platform() -> Column:
+def social_platform() -> Column:
     """The network the lead wrote on, else the one its form was reached from."""
     channel = F.col("channel")
     wrote_on = F.when(channel.isin(*SOCIAL_CHANNELS), channel)

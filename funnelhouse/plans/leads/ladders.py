@@ -7,6 +7,8 @@ and so leaves fewer leads Unknown.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,14 @@ from funnelhouse.functions.columns import (
     first_fit,
     flag,
     if_any,
+    named,
     translated,
 )
 from funnelhouse.functions.dates import local_day
 from funnelhouse.functions.text import first_filled, is_filled, is_one_of, mentions, non_empty
 from funnelhouse.functions.tracking import (
     came_from,
-    campaign_key,
+    campaign_letters,
     campaign_of,
     decoded,
     is_listing_campaign,
@@ -38,7 +41,7 @@ from funnelhouse.operators.skew import replicated_join
 from funnelhouse.periods import Periods
 from funnelhouse.plans.ads.accounts import delivered_campaigns
 from funnelhouse.plans.leads.cohort import cohorts
-from funnelhouse.plans.leads.signals import with_activity_signals
+from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras, all_signals
 
 # Search engines and chat assistants. The CRM files visits from some of them as referrals.
 SEARCH_SITES = (
@@ -119,7 +122,7 @@ def stated_source(event_source: ColumnLike) -> Column:
     return F.when(source == V.DIRECT_TRAFFIC, V.DIRECT).otherwise(source)
 
 
-def by_core_ladder(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
+def by_core_ladder(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """The cohorts with all signals and a `lead_source`: hard evidence first, hints after."""
     lead = Evidence()
     from_listing = is_listing_campaign("campaign")
@@ -135,39 +138,78 @@ def by_core_ladder(wh: Warehouse, periods: Periods, **over_deals: Column) -> Dat
         (lead.classed_website, V.ORGANIC_SEARCH),
         (lead.is_returning, V.RETURNING_CLIENT),
     ]
-    return _with_source(with_activity_signals(wh, cohorts(wh, periods), **over_deals), ladder)
+    return _with_source(cohorts(wh, periods, extras), ladder)
 
 
-def by_complete_ladder(wh: Warehouse, periods: Periods, **over_deals: Column) -> DataFrame:
+def by_complete_ladder(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """Like `by_core_ladder`, with the further evidence and the bookings' status and title."""
-    members = cohorts(wh, periods, ("appointment_status", "title"), **_click_evidence())
-    tagged_campaign = first_filled("form_campaign", "link_campaign", campaign_of("stored_source"))
-    leads = with_activity_signals(wh, members, **over_deals).withColumns(
-        {
-            "campaign": F.coalesce(tagged_campaign, "attribution_campaign"),
-            "campaign_key": campaign_key(tagged_campaign),
-            "has_organic_touch": is_listing_campaign("attribution_campaign")
-            | is_organic_medium("first_medium")
-            | is_organic_medium("latest_medium"),
-            "query_channel": _query_channel(),
-        }
+    extras = replace(
+        extras,
+        form={**extras.form, **_click_evidence()},
+        booking=(*extras.booking, "appointment_status", "title"),
     )
-    running = delivered_campaigns(wh).select("campaign_key", F.lit(True).alias("ran_as_ad"))
-    leads = replicated_join(leads, running.distinct(), "campaign_key", "contact_id", "left")
-
     lead = Evidence()
     ladder = [
         *_tracked_sources(lead),
         *_contact_made(lead),
         *_sources_on_record(lead),
+        (lead.is_returning, V.RETURNING_CLIENT),
         *_sources_by_behaviour(lead),
         *_last_resorts(),
     ]
-    return _with_source(leads, ladder)
+    return _with_source(_with_further_evidence(wh, cohorts(wh, periods, extras)), ladder)
+
+
+def contact_tracking_evidence(wh: Warehouse) -> DataFrame:
+    """What tracking says of each contact: its campaign, and marks of a social or search origin."""
+    contacts = _with_further_evidence(wh, all_signals(wh, {}, Extras(form=_click_evidence())))
+    return contacts.select(
+        "contact_id", non_empty("form_name").alias("form_name"), "utm_source", "campaign",
+        *named(
+            ran_as_ad=flag("ran_as_ad"),
+            from_facebook=flag(Evidence().wrote_on_facebook | F.col("clicked_on_facebook")),
+            from_search=flag("searched"),
+        ),
+        "is_google_organic", "is_query_only",
+    )
+
+
+def contact_crm_evidence(wh: Warehouse) -> DataFrame:
+    """The source that the CRM's own records suggest for each contact, if tracking says nothing."""
+    lead = Evidence()
+    return all_signals(wh, {}).withColumn("query_channel", _query_channel()).select(
+        "contact_id", "query_channel",
+        *named(
+            touch_source=first_fit(_sources_on_record(lead)),
+            fallback_source=first_fit([*_sources_by_behaviour(lead), *_last_resorts()], V.UNKNOWN),
+        ),
+    )
+
+
+def _with_further_evidence(wh: Warehouse, contacts: DataFrame) -> DataFrame:
+    tagged_campaign = first_filled("form_campaign", "link_campaign", campaign_of("stored_source"))
+    has_organic_touch = (
+        is_listing_campaign("attribution_campaign")
+        | is_organic_medium("first_medium")
+        | is_organic_medium("latest_medium")
+    )
+    contacts = contacts.withColumns(
+        {
+            "campaign": F.coalesce(tagged_campaign, "attribution_campaign"),
+            "letters": campaign_letters(tagged_campaign),
+            "has_organic_touch": has_organic_touch,
+            "is_google_organic": has_organic_touch | flag("has_organic_form"),
+            "query_channel": _query_channel(),
+        }
+    )
+    running = delivered_campaigns(wh).where(is_filled("campaign_name"))
+    names = running.select(*named(letters=campaign_letters("campaign_name"), ran_as_ad=F.lit(True)))
+    return replicated_join(contacts, names.distinct(), "letters", "contact_id", "left")
 
 
 def _with_source(leads: DataFrame, ladder: Steps) -> DataFrame:
-    source = first_fit([(F.col("stage_name") == V.JUNK_LEADS, V.NO_ACTIVITY), *ladder], V.UNKNOWN)
+    overrides = [(~F.col("is_lead"), None), (F.col("stage_name") == V.JUNK_LEADS, V.NO_ACTIVITY)]
+    source = first_fit([*overrides, *ladder], V.UNKNOWN)
     return leads.withColumn("lead_source", computed_once(source))
 
 
@@ -203,7 +245,7 @@ def _tracked_sources(lead: Evidence) -> Steps:
         (lead.did_nothing & ~F.col("has_organic_touch"), lead.idle_label),
         ((lead.wrote_on_facebook | F.col("clicked_on_facebook")) & lead.has_email, V.PAID_SOCIAL),
         (F.col("ran_as_ad"), V.PAID_SOCIAL),
-        (F.expr("has_organic_touch OR has_organic_form"), V.ORGANIC_SEARCH),
+        (F.col("is_google_organic"), V.ORGANIC_SEARCH),
         ((form_source == V.REFERRAL) & searched, V.ORGANIC_SEARCH),
         (form_source.isin(*V.TRAFFIC_SOURCES), stated_source(form_source)),
     ]
@@ -235,7 +277,6 @@ def _sources_by_behaviour(lead: Evidence) -> Steps:
     pipeline = F.col("pipeline_name")
     in_funnel = any_of(pipeline.startswith(prefix) for prefix in V.FUNNEL_PREFIXES)
     return [
-        (lead.is_returning, V.RETURNING_CLIENT),
         (unannounced & F.col("has_appointment"), DIRECT_BOOKINGS),
         # A payer outside every funnel was carried over from the previous CRM.
         (unannounced & F.col("has_paid"), F.when(in_funnel, V.UNKNOWN).otherwise(LEGACY_CLIENT)),

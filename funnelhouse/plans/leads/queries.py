@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.defaults import EXCHANGE_RATE, REPORT_MONTH, TODAY
 from funnelhouse.model.warehouse import open_feeds
-from funnelhouse.plans.leads import attribution, cohort, detail, scorecards, signals
+from funnelhouse.plans.leads import (
+    attribution,
+    cohort,
+    detail,
+    ladders,
+    regions,
+    scorecards,
+    signals,
+)
 
 
 def contact_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +22,16 @@ def contact_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.contact_signals(open_feeds(spark, data_dir))
 
 
+def contact_tracking_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact's campaign, whether it ran as an ad, and marks of a social or search origin."""
+    return ladders.contact_tracking_evidence(open_feeds(spark, data_dir))
+
+
+def contact_crm_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source that touches, bookings, payments, staff and conversations suggest per contact."""
+    return ladders.contact_crm_evidence(open_feeds(spark, data_dir))
+
+
 def lead_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's leads, counting only appointments booked since they became leads."""
     return cohort.lead_cohort(open_feeds(spark, data_dir), REPORT_MONTH, TODAY)
@@ -41,7 +59,7 @@ def lead_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inquiry_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inquiries, bookings and shows by conversation channel."""
-    return detail.inquiry_channels(open_feeds(spark, data_dir), REPORT_MONTH, TODAY)
+    return detail.inquiry_channels(open_feeds(spark, data_dir), REPORT_MONTH)
 
 
 def lead_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +72,17 @@ def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.source_scorecard(open_feeds(spark, data_dir), REPORT_MONTH, TODAY)
 
 
+def regional_lead_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, conversions and cost by region and source, this month and in the prior period."""
+    wh = open_feeds(spark, data_dir)
+    return regions.regional_lead_scorecard(wh, REPORT_MONTH, TODAY, EXCHANGE_RATE)
+
+
+def lead_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That scorecard's leads of the month by source and by the consultant they booked."""
+    return regions.lead_breakdown(open_feeds(spark, data_dir), REPORT_MONTH)
+
+
 def daily_leads_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily leads of the six largest sources, and of all others together."""
     return scorecards.daily_leads_top_sources(open_feeds(spark, data_dir), REPORT_MONTH)
@@ -64,6 +93,12 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.executive_kpis(open_feeds(spark, data_dir), REPORT_MONTH, EXCHANGE_RATE)
 
 
+def executive_kpis_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive figures with every lead attributed by the complete ladder."""
+    wh = open_feeds(spark, data_dir).with_complete_attribution()
+    return scorecards.executive_kpis(wh, REPORT_MONTH, EXCHANGE_RATE)
+
+
 def kpi_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notable moves in lead volume, rates and cost, overall and per ad account."""
     return scorecards.kpi_change_flags(open_feeds(spark, data_dir), REPORT_MONTH, EXCHANGE_RATE)

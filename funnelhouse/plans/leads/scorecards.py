@@ -15,20 +15,19 @@ from funnelhouse.functions.numbers import converted, or_zero, ratio
 from funnelhouse.functions.stages import has_status
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.compare import Metric, as_double, compare_periods, passes
-from funnelhouse.operators.periods import period_rows, tag_periods
+from funnelhouse.operators.periods import per_period, period_rows, tag_periods
 from funnelhouse.operators.ranking import fold_small_labels
 from funnelhouse.operators.totals import add_up, and_total, each_label, one_row, stack
-from funnelhouse.periods import Period
+from funnelhouse.periods import Period, Periods
 from funnelhouse.plans.leads.attribution import (
-    counted_leads,
-    is_paid_lead,
+    attributed_leads,
+    headline_totals,
+    lead_totals,
     source_group,
-    traced_leads,
 )
 from funnelhouse.plans.leads.cohort import is_upcoming
-from funnelhouse.plans.per_contact import of_known_contacts
-from funnelhouse.plans.revenue.conversions import conversions, has_converted
-from funnelhouse.plans.revenue.payments import net_payments
+from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras
+from funnelhouse.plans.revenue.conversions import conversion_count, has_converted
 
 EXECUTIVE_METRICS = {
     "leads": Metric("leads"),
@@ -64,9 +63,11 @@ USUAL_THRESHOLDS = ChangeThresholds()
 
 def source_scorecard(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """Headline leads per source group and in total, and how many booked, showed, won or lost."""
-    leads = counted_leads(wh, period.alone(), converted=has_converted(period))
-    counts = named(
-        source_group=and_total(source_group(), V.TOTAL),
+    leads = attributed_leads(wh, period.alone(), Extras(deals={"converted": has_converted(period)}))
+    counts = headline_totals(
+        wh,
+        leads.withColumn("source_group", and_total(source_group(), V.TOTAL)),
+        ["source_group"],
         leads=F.lit(True),
         opportunities="n_opps",
         booked="booked",
@@ -80,7 +81,7 @@ def source_scorecard(wh: Warehouse, period: Period, today: date) -> DataFrame:
     )
     total_row = one_row(wh.spark).withColumn("source_group", F.lit(V.TOTAL))
     all_leads = F.max("leads").over(Window.partitionBy())
-    return add_up(["source_group"], leads.select(*counts), total_row).withColumns(
+    return add_up(["source_group"], counts, total_row).withColumns(
         {
             "booking_rate": or_zero(ratio("booked", "leads")),
             "show_rate": or_zero(ratio("showed", "booked")),
@@ -91,22 +92,27 @@ def source_scorecard(wh: Warehouse, period: Period, today: date) -> DataFrame:
 
 def daily_leads_top_sources(wh: Warehouse, period: Period, sources: int = 6) -> DataFrame:
     """Headline leads per day for the largest sources, with the rest as one series."""
-    leads = counted_leads(wh, period.alone())
+    leads = attributed_leads(wh, period.alone()).withColumn("source", F.col("lead_source"))
     keys = ["lead_date", "source"]
-    daily = add_up(keys, leads.selectExpr("lead_date", "lead_source AS source", "true AS leads"))
+    daily = add_up(keys, headline_totals(wh, leads, keys, leads=F.lit(True)))
     return add_up(keys, fold_small_labels(daily, "source", "leads", sources, V.OTHERS))
 
 
 def executive_kpis(wh: Warehouse, period: Period, exchange_rate: Decimal) -> DataFrame:
     """One row per headline metric, against the equally long period before."""
     periods = period.with_prior()
+    # Clients convert and pay long after they were leads, so the pass over the contacts keeps them.
+    extras = Extras(
+        deals={"converted": per_period(periods, conversion_count)},
+        payments={"paid": per_period(periods, _net_paid)},
+        keep="array_max(map_values(converted)) > 0 OR array_max(map_values(paid)) IS NOT NULL",
+    )
+    results = {"conversions": F.expr("converted[tag]"), "revenue": F.expr("paid[tag]")}
     totals = add_up(
         ["tag"],
         period_rows(wh.spark, periods).select("tag"),
-        traced_leads(wh, periods).select("tag", *_lead_counts()),
-        conversions(wh, periods).selectExpr("tag", "true AS conversions"),
-        tag_periods(wh.ad_daily, "report_date", periods).select("tag", "spend"),
-        of_known_contacts(wh, net_payments(wh, periods)).select("tag", "revenue"),
+        _lead_counts(wh, periods, extras, **results).drop("account_label"),
+        _ad_spend(wh, periods).select("tag", "spend"),
     ).withColumn("ad_spend", converted("spend", exchange_rate))
 
     metric, move = F.col("metric"), F.col("in_points.top")
@@ -172,26 +178,38 @@ def _segment_totals(wh: Warehouse, period: Period, exchange_rate: Decimal) -> Da
     periods = period.with_prior()
     segments = each_of(F.lit(V.ALL), "account_label").alias("segment")
     accounts = wh.catalog.of_kind("ad_account").selectExpr("name AS account_label")
-    ads = wh.catalog.with_account_label(tag_periods(wh.ad_daily, "report_date", periods))
+    ads = wh.catalog.with_account_label(_ad_spend(wh, periods))
     return add_up(
         ["segment", "tag"],
         stack(accounts, one_row(wh.spark)).select(segments).withColumn("tag", each_label(periods)),
-        traced_leads(wh, periods).select(segments, "tag", *_lead_counts()),
+        _lead_counts(wh, periods).select(segments, "*").drop("account_label"),
         ads.select(segments, "tag", "spend"),
     ).withColumn("ad_spend", converted("spend", exchange_rate))
 
 
-def _lead_counts() -> list[Column]:
+def _lead_counts(
+    wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS, **of_anyone: Column
+) -> DataFrame:
+    """Partial totals by `tag` and `account_label`. `of_anyone` also count other contacts."""
+    of_leads = {"leads": F.lit(True), "booked": "booked", "showed": "showed"}
+    of_anyone["queries"] = F.col("lead_source") == V.QUERIES
+    leads = attributed_leads(wh, periods, extras)
     counted = F.col("is_headline")
-    return named(
-        leads=counted,
-        booked=counted & F.col("booked"),
-        showed=counted & F.col("showed"),
-        paid_leads=counted & is_paid_lead(),
-        queries=F.col("lead_source") == V.QUERIES,
+    return lead_totals(wh, leads, ["tag"], **of_leads, **of_anyone).select(
+        "tag", "account_label", *of_anyone,
+        *(F.when(counted, F.col(name)).alias(name) for name in of_leads),
+        F.when(counted & F.col("is_paid"), F.col("leads")).alias("paid_leads"),
     )
 
 
+def _ad_spend(wh: Warehouse, periods: Periods) -> DataFrame:
+    return tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
+
+
+def _net_paid(period: Period) -> Column:
+    return F.sum(F.when(period.has_utc("created_at"), F.col("net")))
+
+
 def _is_welcome(move: Column) -> Column:
     """A rise is welcome, except in a cost."""
     return (move > 0) != F.col("metric").isin(*COSTS)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from funnelhouse.functions.numbers import or_zero
 from funnelhouse.functions.stages import has_known_stage, in_pipeline
 from funnelhouse.functions.text import first_filled, mentions
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.periods import Periods
+from funnelhouse.operators.periods import per_period
+from funnelhouse.periods import Period, Periods
 from funnelhouse.plans.per_contact import (
     DEAL_STATE,
     attach,
@@ -23,6 +25,25 @@ from funnelhouse.plans.per_contact import (
 from funnelhouse.vocabulary import QUERY_HANDLING
 
 
+@dataclass(frozen=True)
+class Extras:
+    """What a report wants beside the usual signals, to be taken in the same pass over each feed.
+
+    `form` names expressions over the latest submission and `booking` columns of the appointments;
+    `deals` and `payments` name aggregates over the contact's own. A contact who is no lead of a
+    period is kept for it all the same if `keep` holds.
+    """
+
+    form: Mapping[str, Column] = field(default_factory=dict)
+    booking: Sequence[str] = ()
+    deals: Mapping[str, Column] = field(default_factory=dict)
+    payments: Mapping[str, Column] = field(default_factory=dict)
+    keep: str = "false"
+
+
+NO_EXTRAS = Extras()
+
+
 def lead_submissions(wh: Warehouse) -> DataFrame:
     """Submissions that show interest: neither an unnamed form nor the logging of a question."""
     name = F.col("form_name")
@@ -32,69 +53,63 @@ def lead_submissions(wh: Warehouse) -> DataFrame:
     return wh.named_submissions.where(counts)
 
 
-def intake_signals(
-    wh: Warehouse, periods: Periods, booking_details: Sequence[str] = (), **form_details: Column
-) -> DataFrame:
-    """Contacts with their latest lead submission, its further `form_details`, and their bookings.
+def all_signals(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
+    """Contacts with their latest lead submission, bookings, channel, sales deal and payments.
 
     `last_booking` is the valid appointment booked last, and `period_bookings` maps each period's
-    tag to the one booked last within it. Both carry the further `booking_details` asked for.
+    tag to the one booked last within it.
     """
-    submissions = lead_submissions(wh)
+    # Joining to the contacts applies any region filter, once and after the reductions.
+    facts = wh.whole
     form = latest_submission(
-        submissions.withColumns(form_details) if form_details else submissions,
-        "submission_id", "submitted_at", "form_name", "url_campaign", *form_details,
+        lead_submissions(facts).withColumns(dict(extras.form)),
+        "submission_id", "submitted_at", "form_name", "url_campaign", *extras.form,
         "event_source AS form_source", "campaign AS form_campaign",
     )
-    booking = F.struct(
-        "date_added", "appointment_id", "calendar_id", "outcome", "start_time", *booking_details
-    )
-    tags = F.lit(list(periods)).cast("array<string>")
-    last_within = [F.max(F.when(p.has_local("date_added"), booking)) for p in periods.values()]
-    bookings = per_contact(
-        wh.valid_appointments,
-        last_booking=F.max(booking),
-        period_bookings=F.map_from_arrays(tags, F.array(*last_within)),
-        walked_in=ever(mentions("title", "walk-in", "walk in")),
-    )
-    return attach(wh.contacts, form, bookings).withColumns(
+    payers = per_contact(facts.succeeded_payments, has_paid=F.lit(True), **extras.payments)
+    bookings, deals = _bookings(facts, periods, extras.booking), _deals(facts, extras.deals)
+    return attach(wh.contacts, form, bookings, best_conversation(facts), deals, payers).withColumns(
         {
             "campaign": first_filled("form_campaign", "url_campaign", "attribution_campaign"),
             "has_appointment": F.isnotnull("walked_in"),
-            "walked_in": flag("walked_in"),
+            **{name: flag(name) for name in ("walked_in", "is_query_only", "has_paid")},
+            **{name: F.col(f"deal.{name}") for name in DEAL_STATE},
+            "n_opps": or_zero("n_opps"),
         }
     )
 
 
-def with_activity_signals(wh: Warehouse, contacts: DataFrame, **over_deals: Column) -> DataFrame:
-    """Add the contact's channel, the state of its sales deal, its deal counts and `has_paid`.
+def _bookings(wh: Warehouse, periods: Periods, details: Sequence[str]) -> DataFrame:
+    usual = ("date_added", "appointment_id", "calendar_id", "outcome", "start_time")
+    booking = F.struct(*usual, *details)
 
-    `over_deals` names further aggregates over the contact's deals, taken in the same pass.
-    """
+    def last_within(period: Period) -> Column:
+        return F.max(F.when(period.has_local("date_added"), booking))
+
+    return per_contact(
+        wh.valid_appointments,
+        last_booking=F.max(booking),
+        period_bookings=per_period(periods, last_within),
+        walked_in=ever(mentions("title", "walk-in", "walk in")),
+    )
+
+
+def _deals(wh: Warehouse, more: Mapping[str, Column]) -> DataFrame:
     handles_query = in_pipeline(QUERY_HANDLING)
     deal = F.struct("updated_at", "opportunity_id", *DEAL_STATE)
-    deals = per_contact(
+    return per_contact(
         wh.deals,
         deal=F.max(F.when(has_known_stage() & ~flag(handles_query), deal)),
         n_opps=F.count("*"),
         first_deal_at=F.min("created_at"),
         is_query_only=F.bool_and(handles_query),
-        **over_deals,
-    )
-    payers = per_contact(wh.succeeded_payments, has_paid=F.lit(True))
-    return attach(contacts, best_conversation(wh), deals, payers).withColumns(
-        {
-            **{name: F.col(f"deal.{name}") for name in DEAL_STATE},
-            "n_opps": or_zero("n_opps"),
-            "is_query_only": flag("is_query_only"),
-            "has_paid": flag("has_paid"),
-        }
+        **more,
     )
 
 
 def contact_signals(wh: Warehouse) -> DataFrame:
     """The signals from forms, conversations, deals, appointments and payments, per contact."""
-    return with_activity_signals(wh, intake_signals(wh, {})).select(
+    return all_signals(wh, {}).select(
         "contact_id", "submission_id", "submitted_at", "form_source", "form_campaign",
         "campaign", "channel", *DEAL_STATE,
         "n_opps", "has_paid", "has_appointment", "walked_in",

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from funnelhouse.plans.ads import accounts, campaigns, delivery, social
 from funnelhouse.plans.contacts import duplicates, intake, sources
 from funnelhouse.plans.funnels import drift, history, milestones, steps, timing
-from funnelhouse.plans.leads import attribution, cohort, detail, scorecards, signals
+from funnelhouse.plans.leads import (
+    attribution,
+    cohort,
+    detail,
+    ladders,
+    regions,
+    scorecards,
+    signals,
+)
 from funnelhouse.plans.revenue import conversions, gateway, origins, payments
 from funnelhouse.plans.reviews import cards, forecasts, periodic
 from funnelhouse.plans.staff import activity, consultants, credit, meetings
@@ -23,6 +31,8 @@ REPORTS: dict[str, Report] = {
     report.__name__: report
     for report in (
         signals.contact_signals,
+        ladders.contact_tracking_evidence,
+        ladders.contact_crm_evidence,
         cohort.lead_cohort,
         attribution.lead_attribution,
         attribution.headline_leads,
@@ -31,6 +41,8 @@ REPORTS: dict[str, Report] = {
         detail.inquiry_channels,
         detail.lead_outcomes,
         scorecards.source_scorecard,
+        regions.regional_lead_scorecard,
+        regions.lead_breakdown,
         scorecards.daily_leads_top_sources,
         scorecards.executive_kpis,
         scorecards.kpi_change_flags,
@@ -117,6 +129,7 @@ REPORTS: dict[str, Report] = {
         cards.executive_cards_by_region,
         cards.performance_extremes,
         periodic.business_review,
+        periodic.management_period_report,
         periodic.consultant_enrolments,
         periodic.tier_lead_metrics,
         periodic.booking_trend_overlay,

@@ -56,6 +56,12 @@ def _conversion_day() -> Column:
     return local_day(changed_at)
 
 
+def conversion_count(period: Period) -> Column:
+    """Aggregate over a contact's deals: of how many types any converted in the period."""
+    is_inside = period.has_day(_conversion_day())
+    return sum(ever((_conversion_type() == name) & is_inside).cast("int") for name in ("COE", "POC"))
+
+
 def has_converted(period: Period) -> Column:
     """Aggregate over deals: whether any of them converted in the period."""
     return ever(_conversion_type().isNotNull() & period.has_day(_conversion_day()))
@@ -117,10 +123,10 @@ def conversions_by_office(wh: Warehouse, period: Period) -> DataFrame:
 
 
 def enrolment_detail(wh: Warehouse, period: Period) -> DataFrame:
-    """The known contacts behind `conversions_by_office`."""
+    """The contacts behind `conversions_by_office`, known or not."""
     return (
         _credited_enrolments(wh, period)
-        .join(wh.contacts, "contact_id")
+        .join(wh.contacts, "contact_id", "left")
         .select(
             "contact_id", "email", "owner_name", "office", "pipeline_name", "stage_name",
             *named(

@@ -23,21 +23,26 @@ from funnelhouse.plans.per_contact import (
     latest_meeting,
     latest_submission,
 )
-from funnelhouse.plans.revenue.conversions import contact_conversions
+from funnelhouse.plans.revenue.conversions import conversions
 
 
 def conversion_detail(wh: Warehouse, period: Period) -> DataFrame:
     """Each conversion with the contact's source and the calendar of their last meeting."""
+    last_meeting = latest_meeting(wh.valid_appointments, "calendar_id")
+    converted = attach(sourced_conversions(wh, period.alone()), last_meeting)
+    return wh.catalog.with_calendar_name(converted).select(
+        "contact_id", "conv_type", "email", "changed_date", *DEAL_STATE,
+        "calendar_id", "calendar_name", "source", "source_detail",
+    )
+
+
+def sourced_conversions(wh: Warehouse, periods: Periods) -> DataFrame:
+    """Each period's conversions with their contact, its `source` and the `source_detail`."""
     form = latest_submission(
         wh.named_submissions,
         "campaign", "event_source", "form_name", "referrer", "url_source", "url_campaign",
     )
-    people = attach(
-        wh.contacts,
-        form,
-        best_conversation(wh),
-        latest_meeting(wh.valid_appointments, "calendar_id"),
-    )
+    people = attach(wh.contacts, form, best_conversation(wh))
     channel = F.col("channel")
     origin = first_filled(
         "campaign",
@@ -45,12 +50,9 @@ def conversion_detail(wh: Warehouse, period: Period) -> DataFrame:
         "form_name",
         F.when(channel.isin(*SOCIAL_CHANNELS), channel),
     )
-    converted = contact_conversions(wh, period).join(people, "contact_id")
-    return wh.catalog.with_calendar_name(converted).select(
-        "contact_id", "conv_type", "email", "changed_date", *DEAL_STATE,
-        "calendar_id", "calendar_name",
-        *named(source=_source(), source_detail=origin),
-    )
+    facts = ("tag", "contact_id", "conv_type", "changed_date", *DEAL_STATE)
+    converted = conversions(wh, periods).select(*facts).join(people, "contact_id")
+    return converted.withColumns({"source": _source(), "source_detail": origin})
 
 
 def conversions_by_source(wh: Warehouse, period: Period) -> DataFrame:

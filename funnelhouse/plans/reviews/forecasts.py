@@ -20,11 +20,15 @@ from funnelhouse.plans.reviews.periodic import period_figures
 _BAND = ("forecast", "lower_bound", "upper_bound")
 
 
-def forecast_daily_metrics(wh: Warehouse, period: Period, horizon: int = 14) -> DataFrame:
+def forecast_daily_metrics(
+    wh: Warehouse, period: Period, horizon: int = 14, weekly_pattern: bool = True
+) -> DataFrame:
     """Daily leads and bookings per source class for the days after `period`, and the `actual`.
 
-    Each series is learned from the period's days alone, as a trend with a weekly pattern.
+    Each series is learned from the period's days alone, as a trend and, unless turned off, a
+    `weekly_pattern`. That takes a period of two weeks or more.
     """
+    season = _week_in(period) if weekly_pattern else 1
     keys = ["segment", "metric"]
     last_step = period.days - 1
     in_training = F.col("step").between(0, last_step)
@@ -37,7 +41,7 @@ def forecast_daily_metrics(wh: Warehouse, period: Period, horizon: int = 14) ->
     series = add_up(["segment", "step"], daily).unpivot(
         ["segment", "step"], ["leads", "bookings"], "metric", "value"
     )
-    ahead = forecast(fill_gaps(series.where(in_training), keys), keys, horizon, season=7)
+    ahead = forecast(fill_gaps(series.where(in_training), keys), keys, horizon, season)
     return ahead.join(series, [*keys, "step"], "left").select(
         *keys,
         *named(forecast_date=F.date_add(F.lit(period.since), "step"), actual=or_zero("value")),
@@ -45,6 +49,12 @@ def forecast_daily_metrics(wh: Warehouse, period: Period, horizon: int = 14) ->
     )
 
 
+def _week_in(period: Period) -> int:
+    if period.days < 14:
+        raise ValueError(f"A weekly pattern takes 14 days to learn; the period has {period.days}")
+    return 7
+
+
 def _daily_counts(wh: Warehouse, first_day: date) -> DataFrame:
     """`leads` and `bookings` per `segment` and `step`, the local days since `first_day`."""
     step = F.datediff(local_day("date_added"), F.lit(first_day)).alias("step")
@@ -79,17 +89,18 @@ def forecast_campaign_weekly(wh: Warehouse, today: date, horizon: int = 3) -> Da
 def forecast_period_figures(
     wh: Warehouse, period: Period, exchange_rate: Decimal, grain: str = "month", horizon: int = 3
 ) -> DataFrame:
-    """Each of the `period_figures`, continued from the period's whole days, weeks or months."""
+    """Each of the `period_figures`, continued from the period's whole buckets of the grain."""
     buckets = [bucket for bucket in period.split(grain) if bucket.is_whole(grain)]
+    if not buckets:
+        raise ValueError(f"The period holds no whole {grain} to learn from")
     figures = period_figures(wh, {str(n): b for n, b in enumerate(buckets)}, exchange_rate)
     series = figures.drop("since", "until").unpivot("tag", None, "metric", "value")
     ahead = forecast(
         series.selectExpr("metric", "int(tag) AS step", "double(value) AS value"),
         ["metric"],
         horizon,
-        season=7 if grain == "day" else 1,
+        season=_week_in(period) if grain == "day" else 1,
     )
-    first_day = buckets[0].since if buckets else period.since
-    calendar = Period(first_day, period.until + timedelta(days=31 * horizon)).split(grain)
+    calendar = Period(buckets[0].since, period.until + timedelta(days=366 * horizon)).split(grain)
     starts = F.lit([bucket.since for bucket in calendar[: len(buckets) + horizon]])
     return ahead.select("metric", F.get(starts, "step").alias("period_start"), "points", *_BAND)

@@ -6,15 +6,16 @@ each. So a report either works out one cohort and buckets it, or one cohort per
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import ever, named
+from funnelhouse.functions.columns import ever, first_fit, named
 from funnelhouse.functions.dates import bucket_start
 from funnelhouse.functions.numbers import converted, exact, ratio
 from funnelhouse.functions.stages import at_or_past
@@ -24,16 +25,25 @@ from funnelhouse.operators.totals import add_up
 from funnelhouse.periods import Period, Periods, tagged
 from funnelhouse.plans.leads.attribution import (
     attributed_leads,
-    counted_leads,
+    headline_totals,
     is_fresh_lead,
     is_paid_lead,
     is_real_lead,
+    lead_totals,
     source_group,
 )
+from funnelhouse.plans.leads.signals import Extras
 from funnelhouse.plans.per_contact import attach, latest_meeting
 from funnelhouse.plans.revenue.conversions import conversions
 
-_LEAD_COUNTS = ("true AS leads", "booked", "showed")
+# The views of the management report: each one's grain, and how many periods of it are shown.
+MANAGEMENT_VIEWS = {
+    "day": ("day", 14),
+    "week": ("saturday_week", 8),
+    "month": ("month", 6),
+    "quarter": ("quarter", 4),
+    "year": ("year", 2),
+}
 
 
 @dataclass(frozen=True)
@@ -52,21 +62,18 @@ def business_review(
 ) -> DataFrame:
     """Paid, organic and consultant results per bucket, from one cohort over the whole period."""
     start = f"{grain}_start"
-    leads = wh.catalog.with_consultant(counted_leads(wh, period.alone()))
-    blocks = named(
-        paid="account_label",
-        organic=F.when(~is_paid_lead(), source_group()),
-        consultant="consultant_id",
+    leads = wh.catalog.with_consultant(attributed_leads(wh, period.alone())).withColumns(
+        {start: bucket_start("lead_date", grain), "organic": F.when(~is_paid_lead(), source_group())}
     )
+    counts = lead_totals(wh, leads, [start, "organic", "consultant_id"], **_lead_counts())
+    blocks = named(paid="account_label", organic="organic", consultant="consultant_id")
     keys = [start, "block", "segment"]
-    segments = leads.withColumn(start, bucket_start("lead_date", grain)).unpivot(
-        [start, "booked", "showed"], blocks, "block", "segment"
-    )
-    ads = wh.catalog.with_account_label(wh.ad_daily.where(period.has_day("report_date"))).select(
+    segments = counts.where("is_headline").unpivot([start, *_lead_counts()], blocks, *keys[1:])
+    ads = wh.catalog.with_account_label(wh.ad_days(period)).select(
         bucket_start("report_date", grain).alias(start),
         *named(block=F.lit("paid"), segment="account_label"), "spend", "link_clicks",
     )
-    totals = add_up(keys, segments.selectExpr(*keys, *_LEAD_COUNTS), ads)
+    totals = add_up(keys, segments, ads)
 
     is_paid = F.col("block") == "paid"
     spend = F.when(is_paid, converted("spend", exchange_rate))
@@ -82,6 +89,55 @@ def business_review(
     )
 
 
+def management_period_report(
+    wh: Warehouse,
+    today: date,
+    exchange_rate: Decimal,
+    views: Mapping[str, tuple[str, int]] = MANAGEMENT_VIEWS,
+) -> DataFrame:
+    """Paid and organic leads, conversions and ad cost over the last periods of several grains.
+
+    Each view has one cohort over all its periods, by the complete ladder; the running period ends
+    today. A paid lead needs no ad account here.
+    """
+    spans = {name: Period.last(count, grain, today) for name, (grain, count) in views.items()}
+
+    def place(day: str) -> list[Column]:
+        starts = [(F.col("tag") == name, bucket_start(day, view[0])) for name, view in views.items()]
+        return named(grain="tag", period_start=first_fit(starts))
+
+    leads = attributed_leads(wh.with_complete_attribution(), spans).where(is_fresh_lead())
+    by_kind = {
+        f"{kind}_{name}": is_kind & figure
+        for kind, is_kind in (("paid", is_paid_lead()), ("organic", ~is_paid_lead()))
+        for name, figure in _lead_counts().items()
+    }
+    types = named(coes=F.col("conv_type") == "COE", pocs=F.col("conv_type") == "POC")
+    ads = tag_periods(wh.ad_days(*spans.values()), "report_date", spans)
+    days = period_rows(wh.spark, spans).withColumn("day", F.explode(F.sequence("since", "until")))
+    totals = add_up(
+        ["grain", "period_start"],
+        days.select(*place("day"), F.lit(True).alias("days")),
+        leads.select(*place("lead_date"), *named(**by_kind)),
+        conversions(wh, spans).select(*place("changed_date"), *types),
+        ads.select(*place("report_date"), "spend", "link_clicks"),
+    )
+
+    spend, booked = converted("spend", exchange_rate), F.expr("paid_booked + organic_booked")
+    return totals.select(
+        "grain", "period_start", F.expr("period_start + int(days - 1) AS period_end"),
+        *by_kind, "coes", "pocs",
+        *named(
+            ad_spend=spend,
+            link_clicks="link_clicks",
+            cpl=ratio(spend, "paid_leads"),
+            cost_per_booking=ratio(spend, "paid_booked"),
+            booking_rate=ratio(booked, F.expr("paid_leads + organic_leads")),
+            show_rate=ratio(F.expr("paid_showed + organic_showed"), booked),
+        ),
+    )
+
+
 def consultant_enrolments(wh: Warehouse, period: Period, grain: str = "week") -> DataFrame:
     """Enrolments per bucket, credited to the consultant whom the client met last."""
     enrolments = conversions(wh, period.alone()).where("conv_type = 'COE'")
@@ -97,10 +153,11 @@ def consultant_enrolments(wh: Warehouse, period: Period, grain: str = "week") ->
 def period_lead_metrics(wh: Warehouse, periods: Iterable[Period]) -> DataFrame:
     """Fresh leads, bookings and shows, with the cohort worked out separately for each period."""
     by_tag, keys = tagged(periods), ["since", "until"]
+    leads = attributed_leads(wh, by_tag).where(is_fresh_lead())
     totals = add_up(
         keys,
         period_rows(wh.spark, by_tag).select(*keys),
-        attributed_leads(wh, by_tag).where(is_fresh_lead()).selectExpr(*keys, *_LEAD_COUNTS),
+        leads.select(*keys, *named(**_lead_counts())),
     )
     return totals.withColumnsRenamed({"since": "period_start", "until": "period_end"}).withColumns(
         {"booking_rate": ratio("booked", "leads"), "show_rate": ratio("showed", "booked")}
@@ -115,11 +172,9 @@ def tier_lead_metrics(wh: Warehouse, period: Period) -> DataFrame:
 def booking_trend_overlay(wh: Warehouse, period: Period) -> DataFrame:
     """Bookings and shows by day, week and month, the prior period shifted onto the current one."""
     shift = F.datediff(F.lit(period.since), "since")
-    bookings = (
-        counted_leads(wh, period.with_prior())
-        .withColumn("day", F.date_add("booked_date", shift))
-        .where(period.has_day("day"))
-    )
+    leads = attributed_leads(wh, period.with_prior())
+    dated = leads.withColumn("day", F.date_add("booked_date", shift)).where(period.has_day("day"))
+    bookings = headline_totals(wh, dated, ["tag", "day"], booked="booked", showed="showed")
     buckets = [bucket_start("day", grain).alias(grain) for grain in ("day", "week", "month")]
     rows = bookings.unpivot(["tag", "booked", "showed"], buckets, "grain", "bucket_start")
     return add_up(["grain", "bucket_start", "tag"], rows)
@@ -127,8 +182,9 @@ def booking_trend_overlay(wh: Warehouse, period: Period) -> DataFrame:
 
 def period_figures(wh: Warehouse, periods: Periods, exchange_rate: Decimal) -> DataFrame:
     """The main figures of each period. Leads here include contacts who only booked."""
-    visa_booked = ever(at_or_past(V.VISA, V.VISA_BOOKED_ORDER))
-    leads = attributed_leads(wh, periods, visa_booked=visa_booked).where(is_real_lead())
+    extras = Extras(deals={"visa_booked": ever(at_or_past(V.VISA, V.VISA_BOOKED_ORDER))})
+    ads = tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
+    leads = attributed_leads(wh, periods, extras).where(is_real_lead())
     kinds = named(leads=F.lit(True), paid_leads=is_paid_lead(), organic_leads=~is_paid_lead())
     keys = ["tag", "since", "until"]
     totals = add_up(
@@ -136,7 +192,7 @@ def period_figures(wh: Warehouse, periods: Periods, exchange_rate: Decimal) -> D
         period_rows(wh.spark, periods),
         leads.select(*keys, *kinds, "booked", "showed", "visa_booked"),
         conversions(wh, periods).selectExpr(*keys, "conv_type = 'COE' AS coes"),
-        tag_periods(wh.ad_daily, "report_date", periods).selectExpr(*keys, "spend AS ad_spend"),
+        ads.selectExpr(*keys, "spend AS ad_spend"),
     )
     return totals.withColumn("ad_spend", converted("ad_spend", exchange_rate))
 
@@ -164,3 +220,7 @@ def goal_tracking(
             suggested_leads=F.bround(best_recent * exact(goal.growth)).cast("bigint"),
         )
     )
+
+
+def _lead_counts() -> dict[str, Column]:
+    return {"leads": F.lit(True), "booked": F.col("booked"), "showed": F.col("showed")}

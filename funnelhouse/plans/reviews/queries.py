@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.defaults import (
     CLOSED_MONTHS,
     EXCHANGE_RATE,
-    FIRST_PULL,
+    FORECAST_TRAINING,
     PREVIOUS_MONTH,
     REPORT_MONTH,
     REVIEW_WEEKS,
     TODAY,
 )
 from funnelhouse.model.warehouse import open_feeds
-from funnelhouse.periods import DAY, Period, tagged
+from funnelhouse.periods import Period, tagged
 from funnelhouse.plans.reviews import cards, forecasts, periodic
 
 
@@ -34,6 +34,11 @@ def weekly_business_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return periodic.business_review(open_feeds(spark, data_dir), REVIEW_WEEKS, EXCHANGE_RATE)
 
 
+def management_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid and organic results over recent days, Saturday weeks, months, quarters and years."""
+    return periodic.management_period_report(open_feeds(spark, data_dir), TODAY, EXCHANGE_RATE)
+
+
 def weekly_consultant_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments per consultant over the weeks of the business review."""
     return periodic.consultant_enrolments(open_feeds(spark, data_dir), REVIEW_WEEKS)
@@ -68,9 +73,8 @@ def forecast_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_metrics(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
-    """Forecast the `horizon` days before today from the days before them, to show the accuracy."""
-    training = Period(FIRST_PULL, TODAY - (horizon + 1) * DAY)
-    return forecasts.forecast_daily_metrics(open_feeds(spark, data_dir), training, horizon)
+    """Forecast `horizon` days from two weeks before today on, beside what then happened."""
+    return forecasts.forecast_daily_metrics(open_feeds(spark, data_dir), FORECAST_TRAINING, horizon)
 
 
 def forecast_campaign_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

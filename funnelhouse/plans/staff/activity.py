@@ -57,19 +57,19 @@ OUTREACH_PIPELINES = (V.EDUCATION, V.SKILLS)
 SKETCH_PRECISION = 14
 
 
-def _staff_messages(wh: Warehouse) -> DataFrame:
-    by_staff = wh.messages.where("user_id IS NOT NULL AND contact_id IS NOT NULL")
+def _staff_messages(messages: DataFrame) -> DataFrame:
+    by_staff = messages.where("user_id IS NOT NULL AND contact_id IS NOT NULL")
     return by_staff.where(~flag(begins_with("message_type", LOG_PREFIX)))
 
 
-def _outreach(wh: Warehouse) -> DataFrame:
+def _outreach(messages: DataFrame) -> DataFrame:
     """Staff messages that are not inbound, with their local `day`."""
-    outbound = _staff_messages(wh).where(~flag(is_one_of("direction", "inbound")))
+    outbound = _staff_messages(messages).where(~flag(is_one_of("direction", "inbound")))
     return outbound.withColumn("day", local_day("date_added"))
 
 
 def _worked_contacts(wh: Warehouse, period: Period) -> DataFrame:
-    messages = _staff_messages(wh).where(period.has_local("date_added"))
+    messages = _staff_messages(wh.messages_in(period))
     return messages.select("contact_id", "user_id").distinct()
 
 
@@ -115,7 +115,7 @@ def staged_activity(
 
     Only contacts whose first education or skills deal is in one of `pipelines` count.
     """
-    work = _outreach(wh).where(period.has_local("date_added"))
+    work = _outreach(wh.messages_in(period))
     stages = wh.stage_observations.where(F.col("obs_date") <= period.until)
     staged = asof_join(
         work.select("contact_id", "day", "user_id").distinct(),
@@ -150,7 +150,7 @@ def staff_reach_approx(wh: Warehouse) -> DataFrame:
     """
     month = F.col("day").cast("string").substr(1, 7)
     monthly = (
-        _outreach(wh)
+        _outreach(wh.messages)
         .where("day IS NOT NULL")
         .groupBy("user_id", month.alias("month"))
         .agg(

@@ -55,13 +55,13 @@ def _search_figures() -> list[Column]:
 
 
 def _rows(wh: Warehouse, period: Period, condition: Column) -> DataFrame:
-    return wh.web_reports.where(period.has_day("report_date") & condition)
+    return wh.web_days(period).where(condition)
 
 
 def web_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
     """Traffic, engagement, key events and search totals for each period that has data."""
     site = ("sessions", "engaged_sessions", "total_users", "active_users")
-    rows = tag_periods(wh.web_reports, "report_date", periods).select(
+    rows = tag_periods(wh.web_days(*periods.values()), "report_date", periods).select(
         "tag",
         *_only(_is_report("daily"), **{name: name for name in site}),
         *_only(_is_key_event(), key_events="event_count"),

@@ -9,8 +9,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from funnelhouse import Period
 from funnelhouse.operators.forecast import fill_gaps, forecast
 from funnelhouse.plans.funnels.queries import stage_age_quantiles_approx
+from funnelhouse.plans.reviews import forecasts
 from funnelhouse.plans.reviews.queries import (
     forecast_campaign_weekly,
     forecast_daily_metrics,
@@ -146,10 +148,11 @@ def test_a_line_with_a_weekly_pattern_is_continued_exactly(spark):
         assert band == pytest.approx([value(row["step"])] * 3, abs=1e-5)
 
 
-def test_short_series_get_a_plain_line_or_nothing(spark):
+def test_a_series_too_short_for_its_model_gives_nothing(spark):
     points = [("three", 0, 1), ("three", 2, 1), ("four", 0, 0), ("four", 3, 10)]
     series = fill_gaps(spark.createDataFrame(points, "k string, step int, value int"), ["k"])
-    ahead = forecast(series, ["k"], horizon=1, season=7)
+    assert forecast(series, ["k"], horizon=1, season=7).count() == 0
+    ahead = forecast(series, ["k"], horizon=1)
     assert tuples(ahead, "k", "step", "points", "forecast") == [("four", 4, 4, pytest.approx(10))]
 
 
@@ -157,3 +160,18 @@ def test_short_series_get_a_plain_line_or_nothing(spark):
 def test_the_horizon_is_limited(spark, horizon):
     with pytest.raises(ValueError):
         forecast(spark.range(1), [], horizon)
+
+
+@pytest.mark.parametrize("horizon", [1, 7, 24])
+def test_every_horizon_starts_after_the_same_training_days(landing, horizon):
+    landing.contact("c1")
+    days = tuples(forecast_daily_metrics(landing.spark, landing.write(), horizon), "forecast_date")
+    assert (days[0][0], len(set(days))) == (date(2026, 7, 22), horizon)
+
+
+def test_a_short_period_needs_the_weekly_pattern_turned_off(landing):
+    landing.contact("c1")
+    wh, week = landing.warehouse(), Period.ending(date(2026, 7, 12), 7)
+    with pytest.raises(ValueError, match="14 days"):
+        forecasts.forecast_daily_metrics(wh, week)
+    assert forecasts.forecast_daily_metrics(wh, week, 1, weekly_pattern=False).count() == 4

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from funnelhouse import open_feeds
+from funnelhouse import Period, open_feeds
 from funnelhouse.plans.leads import attribution, detail, ladders, queries
-from tests.support.compare import assert_same_rows, by_key, dicts, sql_rows
+from funnelhouse.plans.revenue.conversions import contact_conversions
+from funnelhouse.plans.reviews.queries import management_period_report
+from tests.support.compare import assert_same_rows, by_key, dicts, sql_rows, tuples
 from tests.support.landing import JULY, TODAY, Landing
 
 OLD = "2026-01-05"
@@ -171,10 +175,10 @@ def test_cohort_and_signals_agree_with_plain_sql(data_dir, leads):
 
 
 def test_sources_agree_with_a_walk_down_the_ladder(data_dir, leads):
-    def key(name: str | None) -> str:
-        return re.sub(r"%(7c|2f|2b|20|26)|[^a-z0-9]", "", (name or "").lower())
+    def key(name: str | None) -> str | None:
+        return re.sub("[^a-z0-9]", "", name.lower()) if name else None
 
-    running = {key(row["campaign_name"]) for row in sql_rows(data_dir, "current_ad_rows")} - {""}
+    running = {key(row["campaign_name"]) for row in sql_rows(data_dir, "current_ad_rows")} - {None}
     expected = {
         row["contact_id"]: next(filter(None, verdicts(row, key(row["tagged_campaign"]) in running)))
         for row in sql_rows(data_dir, "lead_evidence")
@@ -250,23 +254,32 @@ def is_fresh(lead: dict) -> bool:
     return is_real(lead) and has_email and (lead["is_created"] or lead["is_revived"])
 
 
-def test_scorecards_can_use_the_complete_ladder(spark, data_dir, leads):
+@pytest.fixture(scope="module")
+def is_headline(data_dir):
+    traceable = {row["campaign_key"] for row in sql_rows(data_dir, "campaign_accounts")}
+
+    def test(lead: dict) -> bool:
+        key = re.sub(r"%(7c|2f|2b|20|26)|[^a-z0-9]", "", (lead["campaign"] or "").lower())
+        return is_fresh(lead) and (lead["refined_source"] != "Paid Social" or key in traceable)
+
+    return test
+
+
+def test_scorecards_can_use_the_complete_ladder(spark, data_dir, leads, is_headline):
     wh = open_feeds(spark, data_dir).with_complete_attribution()
-    counted = by_key(dicts(attribution.headline_leads(wh, JULY)))
-    for lead in filter(is_fresh, leads):
-        source = lead["refined_source"]
-        if source != "Paid Social" or lead["contact_id"] in counted:
-            assert counted.pop(lead["contact_id"])["lead_source"] == source
-    assert counted == {}
+    expected = sorted((lead["contact_id"], lead["refined_source"]) for lead in filter(is_headline, leads))
+    assert tuples(attribution.headline_leads(wh, JULY), "contact_id", "lead_source") == expected
+    figures = dict(tuples(queries.executive_kpis_complete(spark, data_dir), "metric", "current_value"))
+    assert figures["leads"] == len(expected)
 
 
-def test_the_drilldown_counts_the_fresh_leads_of_the_detail(spark, data_dir, leads):
+def test_the_drilldown_counts_the_headline_leads(spark, data_dir, leads, is_headline):
     counts, bookings = Counter(), Counter()
-    for lead in filter(is_fresh, leads):
+    for lead in filter(is_headline, leads):
         source = lead["refined_source"]
         segments = [("source", source)]
         segments += [("social_platform", lead["social_platform"])] * (source == "Social media")
-        segments += [("campaign", lead["campaign"] or "(none)")] * (source == "Paid Social")
+        segments += [("campaign", lead["campaign"])] * (source == "Paid Social")
         counts.update(segments)
         bookings.update(segments * lead["appt_booked"])
     rows = dicts(queries.lead_drilldown(spark, data_dir).where("tag = 'current'"))
@@ -274,8 +287,9 @@ def test_the_drilldown_counts_the_fresh_leads_of_the_detail(spark, data_dir, lea
     assert found == {segment: (counts[segment], bookings[segment]) for segment in counts}
 
 
-def test_inquiries_count_the_contacts_with_a_channel(spark, data_dir, leads):
-    channels = Counter(lead["query_channel"] for lead in leads if lead["query_channel"])
+def test_inquiries_count_headline_leads_and_queries(spark, data_dir, leads, is_headline):
+    counted = [lead for lead in leads if is_headline(lead) or lead["refined_source"] == "Queries"]
+    channels = Counter(lead["query_channel"] for lead in counted if lead["query_channel"])
     rows = dicts(queries.inquiry_channels(spark, data_dir))
     assert {r["channel"]: r["inquiries"] for r in rows} == {**channels, "Total": channels.total()}
 
@@ -288,3 +302,85 @@ def test_outcomes_split_the_real_leads(spark, data_dir, leads):
         expected.update(["all", outcome, *["booked"] * lead["appt_booked"]])
     rows = dicts(queries.lead_outcomes(spark, data_dir))
     assert Counter({row["outcome"]: row["leads"] for row in rows}) == expected
+
+
+def group_of(source: str, **more: str) -> str:
+    renamed = {"Social media": "Social Media", "Referral": "Referrals", **more}
+    return renamed.get(source, source if source in ("Organic Search", "Walk-in", "Direct") else "Others")
+
+
+def test_the_regional_scorecard_counts_the_detail_rows(spark, data_dir, leads, is_headline):
+    homes = {row["contact_id"]: row["region"] for row in sql_rows(data_dir, "current_contacts")}
+    paid, expected = dict.fromkeys(("Paid Social", "Paid Search"), "Paid Leads"), Counter()
+
+    def count(row: dict, source: str, **figures: int) -> None:
+        for region in (homes[row["contact_id"]], "All"):
+            for group in {group_of(source, **paid), "Total"} if source else {"Total"}:
+                expected.update({(region, group, name): n for name, n in figures.items()})
+
+    for lead in leads:
+        count(lead, None, queries=lead["refined_source"] == "Queries")
+        if is_headline(lead):
+            flags = {name: lead[f"appt_{name}"] for name in ("booked", "showed", "upcoming")}
+            count(lead, lead["refined_source"], leads=1, opportunities=lead["n_opps"], **flags)
+    for row in sql_rows(data_dir, "conversion_detail"):
+        count(row, row["source"], conversions=1)
+    for row in sql_rows(data_dir, "ad_scorecard"):
+        if row["tag"] == "current" and row["account_label"] in ("All", "Melbourne", "Sydney"):
+            expected[row["account_label"], "Total", "ad_spend"] = row["spend"] * Decimal("1.52")
+
+    rows = dicts(queries.regional_lead_scorecard(spark, data_dir))
+    names = {name for _, _, name in expected}
+    current = [row for row in rows if row["tag"] == "current"]
+    found = {(r["region"], r["source_group"], name): r[name] or 0 for r in current for name in names}
+    assert len(rows) == 80 and Counter(found) == expected
+    for row in current:
+        total = expected[row["region"], "Total", "leads"]
+        assert row["lead_share"] == pytest.approx(row["leads"] / total if total else 0)
+        assert (row["ad_spend"] is None) == (row["queries"] is None) == (row["source_group"] != "Total")
+
+
+def test_the_breakdown_counts_the_headline_leads(spark, data_dir, leads, is_headline):
+    consultants = {row["member_id"]: row["consultant_id"] for row in sql_rows(data_dir, "roster")}
+    consultants.pop(None, None)
+    met = {r["contact_id"]: consultants.get(r["calendar_id"]) for r in sql_rows(data_dir, "lead_cohort")}
+    expected, counted = Counter(), list(filter(is_headline, leads))
+    for lead in counted:
+        source = group_of(lead["refined_source"], **{"Paid Social": "Paid Social"})
+        is_lost = (lead["status"] or "").lower() == "lost"
+        for section, label in (("source", source), ("consultant", met[lead["contact_id"]])):
+            for place, figure in enumerate((1, is_lost, lead["appt_booked"], lead["appt_showed"])):
+                expected.update({(section, name, place): figure for name in (label, "Total") if label})
+
+    rows = tuples(queries.lead_breakdown(spark, data_dir))
+    assert Counter({(*row[:2], place): row[2 + place] for row in rows for place in range(4)}) == expected
+    assert [row[6] for row in rows] == pytest.approx([row[2] / len(counted) for row in rows])
+    assert {row[1] for row in rows} >= set(consultants.values())
+
+
+def test_the_management_report_splits_one_cohort_per_grain(spark, data_dir):
+    rows = dicts(management_period_report(spark, data_dir).sort("period_start"))
+    spans = {name: [r for r in rows if r["grain"] == name] for name in {r["grain"] for r in rows}}
+    assert {name: (len(own), own[0]["period_start"], own[0]["period_end"]) for name, own in spans.items()} == {
+        "day": (14, date(2026, 7, 23), date(2026, 7, 23)),
+        "week": (8, date(2026, 6, 13), date(2026, 6, 19)),
+        "month": (6, date(2026, 3, 1), date(2026, 3, 31)),
+        "quarter": (4, date(2025, 10, 1), date(2025, 12, 31)),
+        "year": (2, date(2025, 1, 1), date(2025, 12, 31)),
+    }
+    assert {own[-1]["period_end"] for own in spans.values()} == {TODAY}
+
+    wh, weeks = open_feeds(spark, data_dir), Period(date(2026, 6, 13), TODAY)
+    fresh = list(filter(is_fresh, dicts(detail.lead_detail(wh, weeks, TODAY))))
+    ads, converted = sql_rows(data_dir, "daily_ad_rows"), dicts(contact_conversions(wh, weeks))
+    for week in spans["week"]:
+        first, last = week["period_start"], week["period_end"]
+        own = [lead for lead in fresh if first <= lead["lead_date"] <= last]
+        paid = [lead for lead in own if lead["refined_source"] == "Paid Social"]
+        assert (week["paid_leads"], week["organic_leads"]) == (len(paid), len(own) - len(paid))
+        assert week["paid_booked"] == sum(lead["appt_booked"] for lead in paid)
+        assert week["paid_showed"] + week["organic_showed"] == sum(lead["appt_showed"] for lead in own)
+        spend = sum(ad["spend"] for ad in ads if first <= ad["report_date"] <= last)
+        assert week["ad_spend"] == spend * Decimal("1.52")
+        types = Counter(row["conv_type"] for row in converted if first <= row["changed_date"] <= last)
+        assert (week["coes"], week["pocs"]) == (types["COE"], types["POC"])

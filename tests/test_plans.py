@@ -13,7 +13,7 @@ from funnelhouse.model import catalog, tables
 from funnelhouse.plans.registry import REPORTS
 from funnelhouse.session import run_together
 from funnelhouse.sources.feeds import Feeds
-from tests.support.compare import physical_plan
+from tests.support.compare import physical_plan, subtrees
 from tests.support.landing import JULY, TODAY
 
 REQUEST = Request(["custom"], TODAY, JULY)
@@ -36,17 +36,6 @@ def plan_of(spark, messy_dir):
     return lambda name: physical_plan(run_report(open_feeds(spark, messy_dir), name, REQUEST))
 
 
-def subtrees(plan: str, node: str) -> list[str]:
-    """The text of every subtree under a node of this name."""
-    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
-    found = []
-    for start, (depth, line) in enumerate(lines):
-        if line[depth:].startswith(node):
-            ends = (n for n in range(start + 1, len(lines)) if lines[n][0] <= depth)
-            found.append("\n".join(text for _, text in lines[start : next(ends, len(lines))]))
-    return found
-
-
 def scanned(plan: str) -> list[str]:
     return re.findall(r"FileScan .*?/(\w+)\.parquet\]", plan)
 
@@ -79,12 +68,21 @@ def test_only_the_needed_columns_and_feeds_are_read(plan_of):
     assert "ReadSchema: struct<seq:bigint,id:string,source:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["source_scorecard", "booking_trend_overlay", "tier_lead_metrics"])
+@pytest.mark.parametrize(
+    "name", ["source_scorecard", "executive_kpis", "booking_trend_overlay", "tier_lead_metrics"]
+)
 def test_lead_reports_read_each_crm_feed_once_for_all_periods(plan_of, name):
     feeds = [feed for feed in scanned(plan_of(name)) if re.match("crm_(?!catalog)", feed)]
     assert len(feeds) == len(set(feeds)) == 6
 
 
+@pytest.mark.parametrize("name", ["source_scorecard", "executive_kpis", "business_review"])
+def test_leads_are_added_up_before_they_meet_their_ad_account(plan_of, name):
+    by_campaign = subtrees(plan_of(name), "Exchange hashpartitioning(campaign_key")
+    (leads,) = (shuffled for shuffled in by_campaign if "crm_contacts" in shuffled)
+    assert "HashAggregate" in leads.splitlines()[1]
+
+
 def test_the_timeline_reads_the_messages_once(spark, messy_dir):
     plan = physical_plan(open_feeds(spark, messy_dir).stage_observations)
     assert scanned(plan).count("crm_messages") == 1
@@ -98,3 +96,17 @@ def test_the_period_reaches_the_scan_of_a_stored_table(spark, messy_dir, store):
     wh = load(Feeds(spark, messy_dir), store, [tables.APPOINTMENTS])
     plan = physical_plan(run_report(wh, "daily_bookings", REQUEST))
     assert "GreaterThanOrEqual(date_added," in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "specs"),
+    [
+        ("ad_daily_trend", [tables.AD_DAILY]),
+        ("web_daily_trend", tables.WEB_REPORTS),
+        ("follower_activity", [tables.MESSAGES, tables.OPPORTUNITIES]),
+    ],
+)
+def test_stored_reports_open_only_the_months_they_need(spark, messy_dir, store, name, specs):
+    wh = load(Feeds(spark, messy_dir), store, [*specs, tables.CATALOG])
+    scans = [s for s in subtrees(physical_plan(run_report(wh, name, REQUEST)), "FileScan") if specs[0].name in s]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*2026-06-01", scan) for scan in scans)

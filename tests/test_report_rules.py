@@ -10,13 +10,17 @@ import pytest
 
 from funnelhouse import open_feeds
 from funnelhouse.functions.classes import REGIONS
+from funnelhouse.model.ads import MESSENGER_LEAD
 from funnelhouse.model.regional import RegionalWarehouse
 from funnelhouse.plans.ads import campaigns, delivery
-from funnelhouse.plans.funnels import steps
+from funnelhouse.plans.funnels import history, steps
+from funnelhouse.plans.leads.scorecards import source_scorecard
 from funnelhouse.plans.revenue import gateway
+from funnelhouse.plans.revenue.conversions import conversions_by_office, enrolment_detail
 from funnelhouse.plans.reviews import cards, periodic
 from funnelhouse.plans.staff import activity, consultants
 from funnelhouse.plans.web import leads
+from funnelhouse.session import run_together
 from funnelhouse.sources import feeds
 from tests.support.compare import sql_rows, tuples
 from tests.support.landing import JULY, JUNE, TODAY, at
@@ -143,3 +147,32 @@ def test_a_regional_view_holds_that_regions_contacts_and_ads(spark, messy_dir, r
     spend = delivery.ad_scorecard(wh, JULY.with_prior()).where("account_label = 'All'")
     own = [r for r in sql_rows(messy_dir, "ad_scorecard") if r["account_label"] == region]
     assert tuples(spend, "tag", "spend") == sorted((row["tag"], row["spend"]) for row in own)
+
+
+def test_the_regions_add_up_to_the_whole(spark, sample_dir):
+    def figures(wh) -> Counter:
+        rows = tuples(source_scorecard(wh, JULY, TODAY), "source_group", "leads", "booked", "showed")
+        return Counter({(row[0], place): row[place] for row in rows for place in (1, 2, 3)})
+
+    whole = open_feeds(spark, sample_dir)
+    views = [whole, *(RegionalWarehouse(whole, region) for region in REGIONS)]
+    overall, *regional = run_together(spark, figures, views)
+    assert sum(regional, Counter()) == overall and overall["Paid Leads", 1]
+
+
+def test_detail_lists_hold_all_that_their_summaries_count(spark, messy_dir):
+    wh = open_feeds(spark, messy_dir)
+    offices = steps.fresh_cohort_funnel(wh, JULY).where("section = 'office'")
+    for rows, summary, figure in [
+        (history.history_funnel_detail(wh, JULY), history.history_funnel(wh, JULY), "leads"),
+        (enrolment_detail(wh, JULY), conversions_by_office(wh, JULY), "conversions"),
+        (steps.fresh_cohort_bookings(wh, JULY), offices, "contacts"),
+    ]:
+        assert rows.count() == sum(count for (count,) in tuples(summary, figure)) > 0
+
+
+def test_a_campaign_with_only_messenger_leads_is_in_the_mix(landing):
+    for name, actions in (("Chat", [{"action_type": MESSENGER_LEAD, "value": "2"}]), ("Idle", [])):
+        landing.ad_day(name, "2026-07-01", "1.00", grain="window", date_stop=TODAY, actions=actions)
+    mix = delivery.ad_lead_type_mix(landing.warehouse())
+    assert tuples(mix, "campaign_name", "messenger_leads", "total_leads") == [("Chat", 2, 0)]
