@@ -19,6 +19,7 @@ UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe label noembed noframes noscript object script select
     style svg template textarea title video""".split()
 )
+LAYOUT_TAGS = frozenset("center div form table td tr".split())
 # Elements that a page may leave out altogether.
 IMPLIED_TAGS = frozenset("html head body thead tbody tfoot".split())
 # The open elements, besides a paragraph, that a start tag ends.
@@ -26,17 +27,25 @@ ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}} | {
     tag: set(pair) for pair in (("dd", "dt"), ("td", "th")) for tag in pair
 }
 
+# Classes such as "has-sidebar" or "tag-social" do not say what the element is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|tag|category)[-_]\S*|\S*-(?:open|closed)(?!\S))")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A chain of elements from the root. Siblings with the same tag and names share one."""
+    """A chain of elements from the root. Siblings with the same tag and names share one.
+
+    Where a chain `is_bare`, without any name or telling tag, only their order sets the parts of a
+    page apart, so there each container has a path of its own.
+    """
 
     tag: str
     names: frozenset[str]
     parent: TagPath | None = field(repr=False)
+    is_bare: bool = True
+    elements: int = 0
 
 
 @dataclass(frozen=True)
@@ -90,12 +99,12 @@ class _Reader(HTMLParser):
 
         outer, given = self.stack[-1], {name: value or "" for name, value in attrs}
         naming = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        names = frozenset(part.lower() for part in _NAME_PART.findall(naming))
+        names = frozenset(part.lower() for part in _NAME_PART.findall(_STATE_CLASS.sub("", naming)))
         hides = tag in UNSEEN_TAGS or "hidden" in given or given.get("aria-hidden") == "true"
         hides |= bool(_HIDING_STYLE.search(given.get("style", "")))
         path = outer.path
         if tag in BLOCK_TAGS:
-            path = self.paths.setdefault((tag, names, path), TagPath(tag, names, path))
+            path = self.path_below(path, tag, names)
         else:
             hides |= bool(names & self.hiding_names) and not self.open_tags["pre"]
         is_link = outer.is_link or (tag == "a" and "href" in given)
@@ -124,6 +133,13 @@ class _Reader(HTMLParser):
         # Browsers read `<![...` as a comment, whereas the base class raises on unknown keywords.
         return self.parse_bogus_comment(start, report)
 
+    def path_below(self, parent: TagPath, tag: str, names: frozenset[str]) -> TagPath:
+        is_bare = parent.is_bare and not names and tag in LAYOUT_TAGS
+        key = (parent, tag, names, len(self.paths) if is_bare else None)
+        path = self.paths.setdefault(key, TagPath(tag, names, parent, is_bare))
+        path.elements += 1
+        return path
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append(Block(self.stack[-1].path, text, min(self.link_chars, len(text))))

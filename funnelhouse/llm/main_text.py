@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ from funnelhouse.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 
 # The tags, and the words in class, id and role, by which authors mark the parts of a page.
 CONTENT_TAGS = frozenset("article main".split())
-CONTENT_NAMES = frozenset("article body content entry main post story".split())
+ARTICLE_NAMES = frozenset("article entry post story".split())
+CONTENT_NAMES = ARTICLE_NAMES | frozenset("body content main".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
@@ -38,8 +39,9 @@ PUNCTUATION = re.compile("[.,;:!?،؟।。，、；：！？]")
 
 # The share of a path's ratios that reaches beyond the part of the page it stands in.
 SPILL = 0.2
-# The weight of text outside the marked content, on a page that marks some.
-OUTSIDE_WEIGHT = 0.02
+# The weights of text inside a content tag and inside a content name; other text weighs 1.
+TAGGED_WEIGHT = 50
+NAMED_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "html") -> DataFrame:
@@ -66,13 +68,13 @@ def main_text(html: str, threshold: float) -> str:
     lengths, marks = (_smooth(paths, ratios) for ratios in _ratios(blocks, weights))
     fused = {path: math.sqrt(lengths[path] * marks[path]) for path in paths}
     needed = threshold * max(fused.values())
+    chosen = [at for at, block in enumerate(blocks) if fused[block.path] >= needed]
 
-    def is_content(path: TagPath) -> bool:
-        # A headline often stands above the part that holds the paragraphs.
-        is_headline = path.tag == "h1" and weights[path] == 1
-        return fused[path] >= needed * (SPILL if is_headline else 1)
-
-    return "\n".join(block.text for block in blocks if is_content(block.path))
+    # The headline often stands above the part that holds the paragraphs.
+    headlines = [at for at, block in enumerate(blocks) if block.path.tag == "h1"]
+    if chosen and set(headlines).isdisjoint(chosen):
+        chosen = [at for at in headlines if at < chosen[0]][-1:] + chosen
+    return "\n".join(blocks[at].text for at in chosen)
 
 
 def _is_link_list(block: Block) -> bool:
@@ -80,7 +82,7 @@ def _is_link_list(block: Block) -> bool:
 
 
 def _weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
-    """What the markup says of each path: 0 for furniture, less than 1 outside marked content."""
+    """What the markup says of each path: 0 for furniture, more than 1 for marked content."""
     chars, has_headline = defaultdict(int), set()
     for block in blocks:
         chars[block.path] += len(block.text) - block.link_chars
@@ -89,20 +91,20 @@ def _weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
         if path.tag in ("h1", "main") or path in has_headline:
             has_headline.add(path.parent)
 
-    furniture, content = set(), set()
+    weights = {paths[0]: 1}
     for path in paths[1:]:
-        if path.parent in content or path.tag in CONTENT_TAGS or path.names & CONTENT_NAMES:
-            content.add(path)
-        is_header = (path.tag == "header" or path.names & HEADER_NAMES) and path not in content
-        is_marked = is_header or path.tag == "form" or path.names & FURNITURE_NAMES
-        # Layouts wrap whole pages in a form, or in a class such as "has-sidebar".
-        is_wrapper = path in has_headline and 2 * chars[path] > chars[paths[0]]
-        if path.parent in furniture or path.tag in FURNITURE_TAGS or is_marked and not is_wrapper:
-            furniture.add(path)
-
-    content -= furniture
-    outside = OUTSIDE_WEIGHT if any(block.path in content for block in blocks) else 1
-    return {path: 0 if path in furniture else 1 if path in content else outside for path in paths}
+        own = NAMED_WEIGHT if path.names & CONTENT_NAMES else 1
+        outer = weights[path.parent]
+        is_header = path.tag == "header" or path.names & HEADER_NAMES
+        is_page_header = is_header and outer == 1 and not path.names & ARTICLE_NAMES
+        is_marked = is_page_header or path.tag == "form" or path.names & FURNITURE_NAMES
+        # Some layouts wrap the whole page in a form, or in a class such as "sidebar-left".
+        is_wrapper = path in has_headline and 2 * chars[path] > chars[paths[0]] and not is_header
+        if not outer or path.tag in FURNITURE_TAGS or is_marked and not is_wrapper:
+            weights[path] = 0
+        else:
+            weights[path] = max(outer, TAGGED_WEIGHT if path.tag in CONTENT_TAGS else own)
+    return weights
 
 
 def _ratios(blocks: list[Block], weights: dict[TagPath, float]) -> tuple[dict, dict]:
@@ -121,14 +123,24 @@ def _ratios(blocks: list[Block], weights: dict[TagPath, float]) -> tuple[dict, d
 def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
     """Let paths borrow from their neighbours in the tree.
 
-    A ratio rises undiminished to the element around the text and fades from there on; everything
-    below an element inherits what reached it. Headings, lists and tables thus score like the
-    paragraphs they stand among.
+    A ratio rises undiminished to the part of the page that holds the text, and fades from there
+    on. Everything below an element inherits what reached it, so headings, lists and tables score
+    like the paragraphs they stand among.
     """
+    in_article, with_text = set(), Counter(path.parent for path in ratios)
+    for path in paths[1:]:
+        parent = path.parent
+        if parent in in_article or parent.tag == "article" or parent.names & ARTICLE_NAMES:
+            in_article.add(path)
+
+    def is_within_part(path: TagPath) -> bool:
+        is_one_of_many = path.elements > 1 or path.is_bare and with_text[path.parent] > 2
+        is_paragraph = path.tag in ("div", "section") and is_one_of_many and path.parent != paths[0]
+        return path.tag in TEXT_TAGS or path in in_article or is_paragraph
+
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        is_within_part = path.tag in TEXT_TAGS or (path.tag, path.parent.tag) == ("section", "article")
-        rising = max(smoothed[path] * (1 if is_within_part else SPILL), 0.0)
+        rising = smoothed[path] * (1 if is_within_part(path) else SPILL)
         smoothed[path.parent] = max(smoothed[path.parent], rising)
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent])

@@ -30,6 +30,14 @@ LAYOUTS = {
         <div class="ad-slot">Buy boats, now.</div></div><div id="side">Weather: fine.</div></div>""",
     "no hints": f"""<div>{LINKS}</div><div class="a">Sign up today, it is free.</div>
         <div class="b"><h1>Harbour open</h1>{BODY}</div><div class="c"><p>Contact us.</p></div>""",
+    "bare containers": f"""<div><h1>The Paper</h1>{LINKS}</div><div><p>We use cookies.</p></div>
+        <div><div><h1>Harbour open</h1>{BODY}</div><div><p>Weather: fine.</p></div></div>""",
+    "paragraphs as containers": f"""<div>Sign up, now.</div><div><h1>Harbour open</h1>
+        {re.sub("(</?)(p|h2)>", r"\1div>", BODY)}</div><div>Since 1901.</div>""",
+    "article in parts": f"""<div class="main-bar">Hello.</div><div class="post comments-open">
+        <h1>Harbour open</h1><div class="lead">{FIRST}</div><section><h2>What next</h2>
+        <table><tr><td>Paint<td>Lights</table></section><div class="rest"><p>{SECOND}</div>
+        <div class="share">Share this, please.</div></div><div class="comment">{CHATTER}</div>""",
     "table in a form": f"""<form><table><tr><td class="l">{LINKS}<td><h1>Harbour open</h1>{BODY}
         <tr><td class="z">Since 1901.</table><label>Search</label><input></form>""",
 }
