@@ -56,7 +56,7 @@ def campaign_key(name: ColumnLike) -> Column:
 
 
 def campaign_letters(name: ColumnLike) -> Column:
-    """The name's letters and digits in lower case. Unlike in `campaign_key`, escapes leave theirs."""
+    """The name's letters and digits in lower case, those of its escapes included."""
     return F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
 
 

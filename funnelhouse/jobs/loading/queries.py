@@ -85,14 +85,15 @@ def warehouse_scheduled_runs(
     """Run the scheduled load up to each of the `cuts`, then twice over everything.
 
     Returns, per `run_no`, the rows it was first to see and what the warehouse held after it. Each
-    run goes on where the last one ended, so an outage loses nothing and the last run writes nothing.
+    run goes on where the last one ended, so an outage loses nothing.
     """
     landing, store = Feeds(spark, data_dir), Store.at(spark, store_dir)
     pulled = sorted({spec.feed for spec in PULLED_TABLES} - {feeds.CATALOG})
     parts = [summaries.first_sightings(landing, pulled, cuts).selectExpr("run_no", "true new_rows")]
     for run_no, cut in enumerate([*cuts, None, None], start=1):
         refresh(landing, store, CatchUp(cut), CRM_HISTORY, PULLED_TABLES)
-        parts.append(add_up([], *summaries.stored_figures(store)).withColumn("run_no", F.lit(run_no)))
+        figures = add_up([], *summaries.stored_figures(store))
+        parts.append(figures.withColumn("run_no", F.lit(run_no)))
     runs = add_up(["run_no"], *parts)
     return runs.withColumns({name: money(name) for name in ("won_value", "ad_spend")})
 

@@ -45,8 +45,8 @@ def first_sightings(landing: Feeds, feed_names: Iterable[str], cuts: Sequence[da
     """One row per landed row, repeats aside, with the first `run_no` whose cut is past its pull."""
     later = ((F.col("pulled_at") >= midnight(cut)).cast("int") for cut in cuts)
     run_no = sum(later, F.lit(1)).alias("run_no")
-    rows = stack(*(landing.read(f).select(F.lit(f).alias("feed"), "seq", run_no) for f in feed_names))
-    return rows.groupBy("feed", "seq").agg(F.min("run_no").alias("run_no"))
+    rows = (landing.read(f).select(F.lit(f).alias("feed"), "seq", run_no) for f in feed_names)
+    return stack(*rows).groupBy("feed", "seq").agg(F.min("run_no").alias("run_no"))
 
 
 def table_versions(store: Store, specs: Iterable[TableSpec]) -> dict[str, int]:

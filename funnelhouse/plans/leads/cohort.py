@@ -33,6 +33,7 @@ def cohorts(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> Data
             {"created_date": local_day("date_added"), "submitted_date": local_day("submitted_at")}
         )
     )
+    has_entered = F.expr("is_created OR is_resubmitted OR booked_in_range")
     members = (
         for_each_period(contacts, periods)
         .withColumns(
@@ -43,7 +44,7 @@ def cohorts(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> Data
                 "booking": F.expr("coalesce(period_bookings[tag], last_booking)"),
             }
         )
-        .withColumn("is_lead", is_person & F.expr("is_created OR is_resubmitted OR booked_in_range"))
+        .withColumn("is_lead", is_person & has_entered)
         .where(F.col("is_lead") | F.expr(extras.keep))
     )
 

@@ -58,7 +58,7 @@ def regional_lead_scorecard(
 
 
 def lead_breakdown(wh: Warehouse, period: Period) -> DataFrame:
-    """The scorecard's leads by source, and the booked ones by consultant, with shares and totals."""
+    """The scorecard's leads by source, and the booked ones by consultant, with their totals."""
     figures = {
         "leads": F.lit(True),
         "lost_leads": has_status("lost"),

@@ -3,7 +3,8 @@ WITH tracked AS (
     SELECT s.contact_id, nullif(f.form_name, '') AS form_name, lower(f.referrer) AS r,
            lower(f.url_source) AS u, s.channel, c.attribution_campaign,
            coalesce(nullif(form_campaign, ''), url_campaign_text, stored_campaign) AS tagged,
-           [lower(form_campaign), lower(f.url_campaign), lower(c.attribution_campaign)] AS campaigns,
+           [lower(form_campaign), lower(f.url_campaign), lower(c.attribution_campaign)]
+               AS campaigns,
            [lower(c.first_medium), lower(c.latest_medium), lower(f.url_medium)] AS mediums
     FROM contact_signals s
     JOIN load_contacts c USING (contact_id)

@@ -58,8 +58,8 @@ def _conversion_day() -> Column:
 
 def conversion_count(period: Period) -> Column:
     """Aggregate over a contact's deals: of how many types any converted in the period."""
-    is_inside = period.has_day(_conversion_day())
-    return sum(ever((_conversion_type() == name) & is_inside).cast("int") for name in ("COE", "POC"))
+    type_inside = F.when(period.has_day(_conversion_day()), _conversion_type())
+    return sum(ever(type_inside == name).cast("int") for name in ("COE", "POC"))
 
 
 def has_converted(period: Period) -> Column:

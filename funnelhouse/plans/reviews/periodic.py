@@ -62,8 +62,9 @@ def business_review(
 ) -> DataFrame:
     """Paid, organic and consultant results per bucket, from one cohort over the whole period."""
     start = f"{grain}_start"
+    organic_group = F.when(~is_paid_lead(), source_group())
     leads = wh.catalog.with_consultant(attributed_leads(wh, period.alone())).withColumns(
-        {start: bucket_start("lead_date", grain), "organic": F.when(~is_paid_lead(), source_group())}
+        {start: bucket_start("lead_date", grain), "organic": organic_group}
     )
     counts = lead_totals(wh, leads, [start, "organic", "consultant_id"], **_lead_counts())
     blocks = named(paid="account_label", organic="organic", consultant="consultant_id")
@@ -103,8 +104,9 @@ def management_period_report(
     spans = {name: Period.last(count, grain, today) for name, (grain, count) in views.items()}
 
     def place(day: str) -> list[Column]:
-        starts = [(F.col("tag") == name, bucket_start(day, view[0])) for name, view in views.items()]
-        return named(grain="tag", period_start=first_fit(starts))
+        tag = F.col("tag")
+        starts = [(tag == name, bucket_start(day, grain)) for name, (grain, _) in views.items()]
+        return named(grain=tag, period_start=first_fit(starts))
 
     leads = attributed_leads(wh.with_complete_attribution(), spans).where(is_fresh_lead())
     by_kind = {

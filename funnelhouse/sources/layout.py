@@ -96,7 +96,7 @@ def write_base(spec: TableSpec, rows: DataFrame, path: str, buckets: int) -> Non
 def read(spark: SparkSession, spec: TableSpec, path: str, buckets: int) -> DataFrame:
     """A segment's rows with `key_hash` and, if it is a base with `buckets`, its partitions."""
     partitions = list(spec.partitions()) if buckets else []
-    columns = ", ".join([spec.columns, *(f"{name} {_PARTITION_TYPES[name]}" for name in partitions)])
+    columns = spec.columns + "".join(f", {name} {_PARTITION_TYPES[name]}" for name in partitions)
     if buckets <= 1:
         rows = spark.read.schema(columns).parquet(path)
         return rows.withColumn("key_hash", F.xxhash64(spec.whole_key()))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
@@ -267,9 +268,13 @@ def is_headline(data_dir):
 
 def test_scorecards_can_use_the_complete_ladder(spark, data_dir, leads, is_headline):
     wh = open_feeds(spark, data_dir).with_complete_attribution()
-    expected = sorted((lead["contact_id"], lead["refined_source"]) for lead in filter(is_headline, leads))
+    expected = sorted(
+        (lead["contact_id"], lead["refined_source"]) for lead in filter(is_headline, leads)
+    )
     assert tuples(attribution.headline_leads(wh, JULY), "contact_id", "lead_source") == expected
-    figures = dict(tuples(queries.executive_kpis_complete(spark, data_dir), "metric", "current_value"))
+    figures = dict(
+        tuples(queries.executive_kpis_complete(spark, data_dir), "metric", "current_value")
+    )
     assert figures["leads"] == len(expected)
 
 
@@ -306,7 +311,9 @@ def test_outcomes_split_the_real_leads(spark, data_dir, leads):
 
 def group_of(source: str, **more: str) -> str:
     renamed = {"Social media": "Social Media", "Referral": "Referrals", **more}
-    return renamed.get(source, source if source in ("Organic Search", "Walk-in", "Direct") else "Others")
+    return renamed.get(
+        source, source if source in ("Organic Search", "Walk-in", "Direct") else "Others"
+    )
 
 
 def test_the_regional_scorecard_counts_the_detail_rows(spark, data_dir, leads, is_headline):
@@ -332,28 +339,37 @@ def test_the_regional_scorecard_counts_the_detail_rows(spark, data_dir, leads, i
     rows = dicts(queries.regional_lead_scorecard(spark, data_dir))
     names = {name for _, _, name in expected}
     current = [row for row in rows if row["tag"] == "current"]
-    found = {(r["region"], r["source_group"], name): r[name] or 0 for r in current for name in names}
+    found = {
+        (r["region"], r["source_group"], name): r[name] or 0 for r in current for name in names
+    }
     assert len(rows) == 80 and Counter(found) == expected
     for row in current:
         total = expected[row["region"], "Total", "leads"]
         assert row["lead_share"] == pytest.approx(row["leads"] / total if total else 0)
-        assert (row["ad_spend"] is None) == (row["queries"] is None) == (row["source_group"] != "Total")
+        assert (row["ad_spend"] is None) == (row["queries"] is None) == (
+            row["source_group"] != "Total"
+        )
 
 
 def test_the_breakdown_counts_the_headline_leads(spark, data_dir, leads, is_headline):
     consultants = {row["member_id"]: row["consultant_id"] for row in sql_rows(data_dir, "roster")}
     consultants.pop(None, None)
-    met = {r["contact_id"]: consultants.get(r["calendar_id"]) for r in sql_rows(data_dir, "lead_cohort")}
+    cohort = sql_rows(data_dir, "lead_cohort")
+    met = {row["contact_id"]: consultants.get(row["calendar_id"]) for row in cohort}
     expected, counted = Counter(), list(filter(is_headline, leads))
     for lead in counted:
         source = group_of(lead["refined_source"], **{"Paid Social": "Paid Social"})
         is_lost = (lead["status"] or "").lower() == "lost"
         for section, label in (("source", source), ("consultant", met[lead["contact_id"]])):
             for place, figure in enumerate((1, is_lost, lead["appt_booked"], lead["appt_showed"])):
-                expected.update({(section, name, place): figure for name in (label, "Total") if label})
+                expected.update(
+                    {(section, name, place): figure for name in (label, "Total") if label}
+                )
 
     rows = tuples(queries.lead_breakdown(spark, data_dir))
-    assert Counter({(*row[:2], place): row[2 + place] for row in rows for place in range(4)}) == expected
+    assert Counter(
+        {(*row[:2], place): row[2 + place] for row in rows for place in range(4)}
+    ) == expected
     assert [row[6] for row in rows] == pytest.approx([row[2] / len(counted) for row in rows])
     assert {row[1] for row in rows} >= set(consultants.values())
 
@@ -361,7 +377,8 @@ def test_the_breakdown_counts_the_headline_leads(spark, data_dir, leads, is_head
 def test_the_management_report_splits_one_cohort_per_grain(spark, data_dir):
     rows = dicts(management_period_report(spark, data_dir).sort("period_start"))
     spans = {name: [r for r in rows if r["grain"] == name] for name in {r["grain"] for r in rows}}
-    assert {name: (len(own), own[0]["period_start"], own[0]["period_end"]) for name, own in spans.items()} == {
+    ends = itemgetter("period_start", "period_end")
+    assert {name: (len(own), *ends(own[0])) for name, own in spans.items()} == {
         "day": (14, date(2026, 7, 23), date(2026, 7, 23)),
         "week": (8, date(2026, 6, 13), date(2026, 6, 19)),
         "month": (6, date(2026, 3, 1), date(2026, 3, 31)),
@@ -379,8 +396,12 @@ def test_the_management_report_splits_one_cohort_per_grain(spark, data_dir):
         paid = [lead for lead in own if lead["refined_source"] == "Paid Social"]
         assert (week["paid_leads"], week["organic_leads"]) == (len(paid), len(own) - len(paid))
         assert week["paid_booked"] == sum(lead["appt_booked"] for lead in paid)
-        assert week["paid_showed"] + week["organic_showed"] == sum(lead["appt_showed"] for lead in own)
+        assert week["paid_showed"] + week["organic_showed"] == sum(
+            lead["appt_showed"] for lead in own
+        )
         spend = sum(ad["spend"] for ad in ads if first <= ad["report_date"] <= last)
         assert week["ad_spend"] == spend * Decimal("1.52")
-        types = Counter(row["conv_type"] for row in converted if first <= row["changed_date"] <= last)
+        types = Counter(
+            row["conv_type"] for row in converted if first <= row["changed_date"] <= last
+        )
         assert (week["coes"], week["pocs"]) == (types["COE"], types["POC"])

@@ -108,5 +108,6 @@ def test_the_period_reaches_the_scan_of_a_stored_table(spark, messy_dir, store):
 )
 def test_stored_reports_open_only_the_months_they_need(spark, messy_dir, store, name, specs):
     wh = load(Feeds(spark, messy_dir), store, [*specs, tables.CATALOG])
-    scans = [s for s in subtrees(physical_plan(run_report(wh, name, REQUEST)), "FileScan") if specs[0].name in s]
+    plan = physical_plan(run_report(wh, name, REQUEST))
+    scans = [scan for scan in subtrees(plan, "FileScan") if specs[0].name in scan]
     assert scans and all(re.search(r"PartitionFilters: \[[^]]*2026-06-01", scan) for scan in scans)

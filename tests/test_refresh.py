@@ -150,7 +150,9 @@ def test_nothing_is_derived_or_reported_from_a_table_that_never_loaded(landing,
     assert {(s.name,) for s in (tables.CONTACTS, tables.BRIDGE, tables.DAILY_KPIS)} <= set(failed)
     assert store.table(tables.DAILY_KPIS).version == 0
     with pytest.raises(TableNotLoadedError, match="fact_contacts"):
-        run_report(open_store(store.spark, store.folder), "contact_source_classes", Request([], TODAY))
+        run_report(
+            open_store(store.spark, store.folder), "contact_source_classes", Request([], TODAY)
+        )
 
     file.write_bytes(sound)
     assert tables.BRIDGE.name not in refresh(source, store, CatchUp(), JULY, specs)

@@ -151,7 +151,9 @@ def test_a_regional_view_holds_that_regions_contacts_and_ads(spark, messy_dir, r
 
 def test_the_regions_add_up_to_the_whole(spark, sample_dir):
     def figures(wh) -> Counter:
-        rows = tuples(source_scorecard(wh, JULY, TODAY), "source_group", "leads", "booked", "showed")
+        rows = tuples(
+            source_scorecard(wh, JULY, TODAY), "source_group", "leads", "booked", "showed"
+        )
         return Counter({(row[0], place): row[place] for row in rows for place in (1, 2, 3)})
 
     whole = open_feeds(spark, sample_dir)

@@ -162,7 +162,9 @@ def test_large_deltas_are_brought_to_the_buckets_of_the_base(
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", 0)
     table, ids = store.table(LINKS), spark.range(300).selectExpr("id n", "string(nullif(id, 0)) id")
-    table.replace(ids.selectExpr("id", "IF(n = 1, NULL, 'old') value", "5L seq"), size=3 * layout.BUCKET_BYTES)
+    table.replace(
+        ids.selectExpr("id", "IF(n = 1, NULL, 'old') value", "5L seq"), size=3 * layout.BUCKET_BYTES
+    )
     table.upsert(ids.where("n < 200").selectExpr("id", "'new' value", "IF(n % 2 = 0, 6L, 4L) seq"))
     if is_new_session:
         for known in spark.catalog.listTables(pattern="links_*"):

@@ -49,7 +49,9 @@ def pay(landing: Landing, contact: str, when: str, amount: int, **fields) -> Non
 
 def test_source_scorecard(landing):
     landing.ad_day("Spring Intake", "2026-07-01", "1.00")
-    for name, campaign in (("won", "spring%20intake"), ("gone", "Spring Intake"), ("untraced", "Old")):
+    for name, campaign in (
+        ("won", "spring%20intake"), ("gone", "Spring Intake"), ("untraced", "Old")
+    ):
         landing.contact(name)
         landing.form(name, campaign=campaign)
     landing.deal("won", status="WON")
@@ -169,7 +171,9 @@ def test_opportunity_breakdown(landing):
     landing.appointment("a", "2026-07-11", "2026-07-12", "showed")
     landing.deal("a", "Appointment Booked", assigned_to="u_bo")
     landing.deal("a", pipeline="L2C-Skills")
-    for stage, owner in (("Appointment Booked", "u_ada"), ("Appointment Booked", "u_bo"), ("New Lead", "u_bo")):
+    for stage, owner in (
+        ("Appointment Booked", "u_ada"), ("Appointment Booked", "u_bo"), ("New Lead", "u_bo")
+    ):
         landing.deal("b", stage, assigned_to=owner)
 
     assert run(opportunity_breakdown, landing) == [
@@ -185,7 +189,9 @@ def test_opportunity_breakdown(landing):
 def test_gateway_balance(landing):
     def entry(name: str, description: str | None, amount: int, when="2026-07-31T14:00", **fields):
         created = int(at(when).timestamp())
-        return {"id": name, "description": description, "amount": amount, "created": created, **fields}
+        return {
+            "id": name, "description": description, "amount": amount, "created": created, **fields
+        }
 
     landing.page("balance", entry("e1", "Replaced - x", 1), entry("e0", "Ada - x", 1, "2026-08-01"))
     landing.page(
@@ -208,7 +214,9 @@ def test_gateway_balance(landing):
 
 def test_uploaded_reports(landing):
     landing.file("wide_report", "Metric,May\nReplaced,1", "a")
-    landing.file("wide_report", 'Metric,May,Jun,Jul\n\nSpend,n/a," $1,000",1500,9\nRate,0%,-2.5%', "a")
+    landing.file(
+        "wide_report", 'Metric,May,Jun,Jul\n\nSpend,n/a," $1,000",1500,9\nRate,0%,-2.5%', "a"
+    )
     landing.file("wide_report", "Period,Leads\r\nMay,8\r\nJun,1e3\r\nJul,+2", "b")
     assert run(exchange.compare_uploaded_reports, landing) == [
         ("a", 1, 2, "Spend", "Jun", 1000, 100),
@@ -221,7 +229,9 @@ def test_uploaded_reports(landing):
 
 
 def test_outside_list(landing):
-    lines = [" A@example.com ,Ada", "a@example.com, ADA", "b@example.com", "b@example.com,Bo", ",Cy"]
+    lines = [
+        " A@example.com ,Ada", "a@example.com, ADA", "b@example.com", "b@example.com,Bo", ",Cy"
+    ]
     landing.file("outside_list", "\n".join(lines), "list")
     landing.contact("a1", email="a@example.com")
     landing.contact("a2", email="A@EXAMPLE.COM")
@@ -237,7 +247,9 @@ def test_outside_list(landing):
 
 
 def test_outside_list_sources(landing, tmp_path, caplog):
-    lines = ["A@example.com ,Ada", " \t", "asks-0@example.com", ",Bo", "old@example.com", "a@example.com"]
+    lines = [
+        "A@example.com ,Ada", " \t", "asks-0@example.com", ",Bo", "old@example.com", "a@example.com"
+    ]
     landing.file("outside_list", "\n".join(lines), "list")
     landing.contact("a1", email="a@example.com")
     landing.contact("a2", email="A@example.com")
@@ -256,9 +268,13 @@ def test_outside_list_sources(landing, tmp_path, caplog):
         ("list", 4, "old@example.com", None, "Not found", "Not found", None),
         ("list", 5, *paid),
     ]
-    lists, missing = (landing.spark.read.csv(f"{tmp_path}/out/{n}", header=True) for n in ("lists", "not_found"))
+    lists, missing = (
+        landing.spark.read.csv(f"{tmp_path}/out/{n}", header=True) for n in ("lists", "not_found")
+    )
     assert len(lists.columns) == 15
-    assert tuples(lists, "line_no", "email", "owner", "source")[0] == ("1", "A@example.com ", "Ada", paid[2])
+    assert tuples(lists, "line_no", "email", "owner", "source")[0] == (
+        "1", "A@example.com ", "Ada", paid[2]
+    )
     assert tuples(missing) == [("old@example.com",)]
     assert "2 lines in bucket Paid Leads" in caplog.text
 
