@@ -1,6 +1,6 @@
 """NumPy views of Arrow data, for the work inside a task.
 
-A *ragged* array is a flat array of values with `bounds`: row `i` is `values[bounds[i]:bounds[i+1]]`.
+A *ragged* array is flat `values` with `bounds`: row `i` is `values[bounds[i] : bounds[i + 1]]`.
 """
 
 from __future__ import annotations

@@ -30,7 +30,7 @@ _RENDERED = """text string, n_turns long, n_messages long, n_merged long, n_rela
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What stands before and after each message, and between merged turns. The default is ChatML."""
+    """What stands around each message and between merged turns. The default is ChatML."""
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
@@ -62,7 +62,7 @@ def format_chats(
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         role.alias("role"),
-        frames.text_of("text").alias("text"),
+        F.make_valid_utf8(frames.text_of("text")).alias("text"),
     )
     # In a struct, a null id groups and joins like any other.
     rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
@@ -90,7 +90,7 @@ def _gather(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def _cut_into_parts(rows: DataFrame, part_turns: int, costs: Costs) -> DataFrame:
-    """The `turns` of each `part`, and the states at its `entry` and, but for the last, its `end`."""
+    """The `turns` of each `part`, its `entry` state and, but for the last, its `end` state."""
 
     @F.arrow_udf("array<array<double>>")
     def transfer_costs(roles: pa.Array) -> pa.Array:
@@ -105,19 +105,13 @@ def _cut_into_parts(rows: DataFrame, part_turns: int, costs: Costs) -> DataFrame
     part = F.floor((F.col("number") - 1) / part_turns).alias("part")
     parts = frames.materialize(_gather(numbered, "chat", part))
 
-    priced = parts.select("chat", F.struct("part", transfer_costs("turns.role").alias("costs")).alias("p"))
-    chains = priced.groupBy("chat").agg(F.sort_array(F.collect_list("p"))["costs"].alias("costs"))
-    states = F.col("states")
-    borders = chains.withColumn("states", border_states("costs")).select(
-        "chat",
-        F.inline(
-            F.transform(
-                states,
-                lambda entry, at: F.struct(
-                    at.alias("part"), entry.alias("entry"), F.get(states, at + 1).alias("end")
-                ),
-            )
-        ),
+    priced = parts.withColumn("costs", transfer_costs("turns.role"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"]
+    chains = priced.groupBy("chat").agg(in_order.alias("costs"))
+    borders = (
+        chains.select("chat", border_states("costs").alias("states"))
+        .select("*", F.posexplode("states").alias("part", "entry"))
+        .selectExpr("chat", "part", "entry", "get(states, part + 1) AS end")
     )
     return parts.join(borders, ["chat", "part"])
 

@@ -83,7 +83,8 @@ def repair(
 
 
 def _best_end(totals: dict[str, float], costs: Costs) -> str:
-    return min(reversed(STATES), key=lambda end: totals[end] + costs.insert * len(closing_turns(end)))
+    closed = {end: cost + costs.insert * len(closing_turns(end)) for end, cost in totals.items()}
+    return min(reversed(closed), key=closed.get)
 
 
 def _search(roles: Sequence[str | None], entry: str, costs: Costs) -> tuple[dict, list[dict]]:

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import named
 from funnelhouse.llm import frames
 from funnelhouse.llm.tiles import into_tiles
 from funnelhouse.operators.components import connected_components
@@ -52,11 +53,8 @@ def group_near_vectors(
     node = F.when(is_usable, F.unhex(F.concat(*halves)))
 
     usable = vectors.select(node.alias("node"), vector.alias("vector"), F.col(vec_id).alias("id"))
-    distinct = frames.materialize(
-        usable.dropna(subset="node")
-        .groupBy("node")
-        .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("id"))
-    )
+    merged = named(vector=F.first("vector"), copies=F.count("*"), id=F.min("id"))
+    distinct = frames.materialize(usable.dropna(subset="node").groupBy("node").agg(*merged))
     bits = max(1, math.ceil(math.log2(max(distinct.count(), 1) / BUCKET_ROWS)))
     hashed = _hash(distinct.drop("id"), bits, tables_needed(min_cosine, recall, bits), seed)
     found = frames.materialize(_verify(frames.materialize(hashed), min_cosine, block_rows))

@@ -14,7 +14,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
     table td th tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe label noembed noframes noscript object script select
     style svg template textarea title video""".split()
@@ -28,7 +30,9 @@ ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}} | {
 }
 
 # Classes such as "has-sidebar" or "tag-social" do not say what the element is.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|tag|category)[-_]\S*|\S*-(?:open|closed)(?!\S))")
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|tag|category)[-_]\S*|\S*-(?:open|closed)(?!\S))"
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import named
 from funnelhouse.llm import frames, voronoi
 from funnelhouse.llm.shards import Shards, keyed_texts
 from funnelhouse.llm.shingles import profile_documents
@@ -82,8 +83,9 @@ def _first_regions(candidates: DataFrame) -> DataFrame:
     """`region` and `node`, such that any two nodes with a common probe share a region."""
     nodes = candidates.select("node", "oddness", "probes").dropDuplicates(["node"])
     # One number that orders nodes by oddness, then at random, and names the pivot's region.
-    merit = F.shiftleft(F.floor(F.col("oddness") * 1_000), 52) + F.shiftrightunsigned(F.xxhash64("node"), 12)
+    oddness = F.shiftleft(F.floor(F.col("oddness") * 1_000), 52)
+    merit = oddness + F.shiftrightunsigned(F.xxhash64("node"), 12)
     probes = nodes.select("node", merit.alias("merit"), F.explode("probes").alias("probe"))
-    pivots = probes.groupBy("probe").agg(F.min("merit").alias("region"), F.count("*").alias("holders"))
+    pivots = probes.groupBy("probe").agg(*named(region=F.min("merit"), holders=F.count("*")))
     shared = frames.materialize(pivots.where("holders > 1").drop("holders"))
     return probes.join(shared, "probe").select("region", "node").distinct()

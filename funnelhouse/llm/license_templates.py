@@ -67,7 +67,9 @@ NOTICES = (
         "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]",
     ),
     Template("epl mention", "epl", "under the [Eclipse Public License]"),
-    Template("boost notice", "bsl-1.0", "Distributed under the [Boost Software License, Version 1.0]"),
+    Template(
+        "boost notice", "bsl-1.0", "Distributed under the [Boost Software License, Version 1.0]"
+    ),
     Template(
         "unlicense text",
         "unlicense",

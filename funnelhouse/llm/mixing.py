@@ -53,7 +53,8 @@ class Mix:
     def texts(self) -> DataFrame:
         """The input rows, once for each epoch that takes them.
 
-        The text at which a source's last block ends is cut after the last word taken.
+        The text at which a source's last block ends is cut after the last word taken. Rows that
+        agree in id, source and text stand in for each other.
         """
         key, words, size = (frames.spare_name(self.inputs, n) for n in ("key", "words", "size"))
         draws = self.schedule.groupBy("row", "epoch").agg(F.sum("words").alias(words))
@@ -117,16 +118,11 @@ def mix_sources(
     same_source = F.col("source").eqNullSafe(F.col("name"))
     documents = sized.join(sources.withColumnRenamed("source", "name"), same_source)
     slots = _slots(sources, budget, round(budget / block_size))
-    schedule = _blocks(documents, block_size, max_epochs, seed).join(
-        slots, ["source_number", "block"]
-    )
-    return Mix(
-        documents.select("row", "key", "doc_id", "source", "size", "source_size", "target"),
-        schedule.select("slot", "offset", "row", "doc_id", "source", "epoch", "first_word", "words"),
-        docs,
-        key,
-        text,
+    blocks = _blocks(documents, block_size, max_epochs, seed)
+    schedule = blocks.join(slots, ["source_number", "block"]).select(
+        "slot", "offset", "row", "doc_id", "source", "epoch", "first_word", "words"
     )
+    return Mix(documents.select(*sized.columns, "source_size", "target"), schedule, docs, key, text)
 
 
 def _targets(sized: DataFrame, weight: Column, budget_ratio: float, max_epochs: int) -> DataFrame:

@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelhouse.functions.columns import named
 from funnelhouse.llm import arrays, frames
 
 SHARD_BYTES = 2 << 20
+# Shards are made smaller, down to this size, if that gives every shuffle partition one.
+MIN_SHARD_BYTES = 128 << 10
 SHARDS_PER_TASK = 8
 # A row that is repeated more often than this is reduced to two copies before it is dealt.
 MAX_ROW_COPIES = 16
@@ -39,7 +42,8 @@ class Shards:
     @classmethod
     def deal(cls, rows: DataFrame, total_bytes: int, *identity: str) -> Shards:
         """Deal rows out by a hash of their `identity`, so that a rerun task gets the same ones."""
-        least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        least = min(partitions, total_bytes // MIN_SHARD_BYTES + 1)
         count = max(math.ceil(total_bytes / SHARD_BYTES), least)
         shard = F.pmod(F.xxhash64(*identity), F.lit(count)).cast("int")
         return cls(rows.withColumn("shard", shard), count, max(count // SHARDS_PER_TASK, least))
@@ -64,8 +68,8 @@ def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int
         F.col(doc_id).alias("id"),
         frames.text_of(text).alias("text"),
     )
-    rows = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("b"))
-    most_copies, total_bytes = rows.agg(F.max("n"), F.sum("b")).fillna(0).first()
+    rows = texts.groupBy("key").agg(*named(copies=F.count("*"), size=F.max(F.octet_length("text"))))
+    most_copies, total_bytes = rows.agg(F.max("copies"), F.sum("size")).fillna(0).first()
     if most_copies > MAX_ROW_COPIES:
         copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
         texts = texts.groupBy(texts.columns).count().withColumn("copy", copy).select(texts.columns)
@@ -88,7 +92,8 @@ def with_corpus_counts(
     ranges = shards.count
 
     def send(rows: pa.Table) -> pa.Table:
-        values, counts = np.unique(_shorten(fingerprints(rows), ranges, sent_as), return_counts=True)
+        shortened = _shorten(fingerprints(rows), ranges, sent_as)
+        values, counts = np.unique(shortened, return_counts=True)
         in_range = _range_of(values, ranges)
         starts = arrays.run_starts(in_range)
         bounds = np.append(starts, len(values))
@@ -146,7 +151,7 @@ def _shorten(values: np.ndarray, ranges: int, sent_as: type) -> np.ndarray:
     """Make fingerprints equal that will look equal to their range."""
     if sent_as is np.uint64:
         return values
-    lowest_in_range = ((_range_of(values, ranges) << 32) + np.uint64(ranges - 1)) // np.uint64(ranges)
+    lowest_in_range = ((_range_of(values, ranges) << 32) + (ranges - 1)) // ranges
     return lowest_in_range << 32 | values.astype(sent_as)
 
 

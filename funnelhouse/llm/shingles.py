@@ -62,7 +62,8 @@ def profile_documents(shards: Shards, width: int, percent: int) -> DataFrame:
             own = slice(bounds[row], bounds[row + 1])
             sets[row] = hashes[own].view(np.int64)
             nodes[row] = xxhash.xxh3_128_digest(sets[row].tobytes())
-            probes[row] = sets[row][np.argsort(holders[own], stable=True)[unique[row] : prefix[row]]]
+            rarest_first = np.argsort(holders[own], stable=True)
+            probes[row] = sets[row][rarest_first[unique[row] : prefix[row]]]
         return pa.table(
             {
                 "key": rows["key"],
@@ -85,7 +86,7 @@ def profile_documents(shards: Shards, width: int, percent: int) -> DataFrame:
 def _word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks()))
     encoded = pieces.flatten().cast(pa.binary()).dictionary_encode()
-    distinct, indices = encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
+    distinct, indices = np.asarray(encoded.dictionary), encoded.indices.to_numpy()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[indices]
     return hashes[indices[is_word]], arrays.bounds_of(is_word)[pieces.offsets.to_numpy()]

@@ -7,11 +7,14 @@ them, and the windows of those that share a rank are merged into the spans to re
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import first_fit, named
 from funnelhouse.llm import arrays, frames, suffix_sampling
 from funnelhouse.llm.prefix_doubling import Ladder, repeated_suffixes
 from funnelhouse.llm.shards import Shards, keyed_texts
@@ -51,8 +54,12 @@ def find_repeats(
 
 def remaining_bytes(text: Column, repeats: Column) -> Column:
     """The UTF-8 bytes of a non-null `text` outside its `repeats`, concatenated."""
-    pieces = _between(text, repeats)
-    return F.concat_ws("", F.transform(pieces, lambda piece: piece.cast("string"))).cast("binary")
+    return _outside(text, repeats, lambda data, at, step: at).cast("binary")
+
+
+def remaining_text(text: Column, repeats: Column) -> Column:
+    """Like `remaining_bytes`, but a character that a span cuts through goes as a whole."""
+    return _outside(text, repeats, _character_start)
 
 
 def remove_repeats(
@@ -62,37 +69,54 @@ def remove_repeats(
 
     A character that a span cuts through goes as a whole. Rows without repeats stay as they are.
     """
-    body, repeats = (frames.spare_name(docs, stem) for stem in ("body", "repeats"))
-    narrow = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias(body))
-    marked = find_repeats(narrow, min_bytes, "id", body).select("row.*", F.col("repeats").alias(repeats))
-
-    def whole_characters(piece: Column) -> Column:
-        return F.btrim(F.make_valid_utf8(piece.cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
-
-    rest = F.concat_ws("", F.transform(_between(F.col(text), F.col(repeats)), whole_characters))
-    is_untouched = F.size(repeats) == 0
+    wrapped = docs.select(*named(row=F.struct("*"), doc_id=doc_id, text=text))
+    repeats = frames.spare_name(docs, "repeats")
+    marked = find_repeats(wrapped, min_bytes).select("row.*", F.col("repeats").alias(repeats))
+    is_untouched, rest = F.size(repeats) == 0, remaining_text(F.col(text), F.col(repeats))
     cut = frames.computed_once(marked, text, F.when(is_untouched, F.col(text)).otherwise(rest))
     return cut.where(is_untouched | (F.col(text) != "")).drop(repeats)
 
 
-def _between(text: Column, repeats: Column) -> Column:
-    data = text.cast("binary")
+def _outside(
+    text: Column, repeats: Column, snap: Callable[[Column, Column, int], Column]
+) -> Column:
+    """The stretches between the spans, each end moved inwards by `snap`."""
     starts = F.array_prepend(repeats["end"], 0)
-    ends = F.array_append(repeats["start"], F.length(data).cast("long"))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+    ends = F.array_append(repeats["start"], F.octet_length(text).cast("long"))
+
+    def stretches(data: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            first = snap(data, start, 1)
+            return F.substring(data, first + 1, snap(data, end, -1) - first).cast("string")
+
+        return F.concat_ws("", F.zip_with(starts, ends, stretch))
+
+    return frames.bind(text.cast("binary"), stretches)
+
+
+def _character_start(data: Column, at: Column, step: int) -> Column:
+    """The nearest offset from `at` on, in the direction of `step`, that is inside no character."""
+
+    def is_inside(offset: Column) -> Column:
+        return F.substring(data, offset + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+    offsets = [at + step * distance for distance in range(4)]
+    return first_fit([(~is_inside(offset), offset) for offset in offsets], at)
 
 
 def _chunks(texts: DataFrame, window: int) -> DataFrame:
     """`key`, `start` and `bytes` of pieces that hold each window of each text exactly once."""
-    data = F.col("text").cast("binary")
     starts = F.sequence(F.lit(0), F.octet_length("text") - window, F.lit(CHUNK_WINDOWS))
 
-    def chunk(start: Column) -> Column:
-        piece = F.substring(data, start + 1, CHUNK_WINDOWS + window - 1)
-        return F.struct(start.cast("long").alias("start"), piece.alias("bytes"))
+    def chunks(data: Column) -> Column:
+        def chunk(start: Column) -> Column:
+            piece = F.substring(data, start + 1, CHUNK_WINDOWS + window - 1)
+            return F.struct(*named(start=start.cast("long"), bytes=piece))
+
+        return F.transform(starts, chunk)
 
     long_enough = texts.where(F.octet_length("text") >= window)
-    return long_enough.select("key", F.inline(F.transform(starts, chunk)))
+    return long_enough.select("key", F.inline(frames.bind(F.col("text").cast("binary"), chunks)))
 
 
 def _spans_in_regions(regions: Shards, repeated: DataFrame, window: int) -> DataFrame:
@@ -124,6 +148,6 @@ def _merge(spans: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps = spans.withColumn("follows_gap", F.col("start") > reach)
     runs = gaps.withColumn("run", F.count_if("follows_gap").over(in_order))
-    merged = runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    merged = runs.groupBy("key", "run").agg(*named(start=F.min("start"), end=F.max("end")))
     in_list = F.sort_array(F.collect_list(F.struct("start", "end")))
     return merged.groupBy("key").agg(in_list.alias("repeats"))

@@ -58,8 +58,8 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.slabs(batch["text"], SLAB_BYTES):
-                _, bounds = tokenizer.encode(batch["text"][rows])
-                yield pa.record_batch({"digest": batch["digest"][rows], "n_tokens": np.diff(bounds)})
+                counts = np.diff(tokenizer.encode(batch["text"][rows])[1])
+                yield pa.record_batch({"digest": batch["digest"][rows], "n_tokens": counts})
 
     frames.expose_package(texts.sparkSession)
     return texts.mapInArrow(count, "digest binary, n_tokens long")

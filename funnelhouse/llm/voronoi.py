@@ -12,7 +12,6 @@ are kept to connect what all links would: a region that is already connected is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tiles import into_tiles
+from funnelhouse.operators.totals import stack
 
 PIVOTS = 8
 # A split must leave at most this share of a region's pairs to be worth its copies.
@@ -30,6 +30,8 @@ TOLERANCE = 1e-9
 # A member takes up this much of a task's room even if it has fewer shingles.
 MIN_MEMBER_LOAD = 500
 
+_MEMBER = ("node", "oddness", "shingles")
+
 
 def link_regions(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     """Links (`node`, `neighbour`) that connect all members of a region that are `percent` alike.
@@ -59,12 +61,9 @@ def link_regions(members: DataFrame, percent: int, task_load: int) -> DataFrame:
         return pa.table([tile["node"].take(end) for end in pairs.T], ["node", "neighbour"])
 
     tile = ["region", "low", "high"]
-    every_tile = reduce(DataFrame.union, (rows.select(*tile, *_MEMBER, "is_settled") for rows in tiles))
+    every_tile = stack(*(rows.select(*tile, *_MEMBER, "is_settled") for rows in tiles))
     found = every_tile.groupBy(tile).applyInArrow(link_tile, "node binary, neighbour binary")
-    return reduce(DataFrame.union, links, found)
-
-
-_MEMBER = ("node", "oddness", "shingles")
+    return stack(found, *links)
 
 
 def _window(percent: int) -> float:
@@ -103,7 +102,7 @@ def _place(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
         members.join(chosen, ["region", "node"])
         .groupBy("region", "blocks")
         .agg(F.sort_array(F.collect_list(F.struct("cell", "node", "shingles"))).alias("pivots"))
-        .select("region", "pivots", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("salt"))
+        .selectExpr("region", "pivots", "explode(sequence(0, blocks - 1)) AS salt")
     )
     salted = members.join(large.select("region", "blocks"), "region").withColumn(
         "salt", F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -114,21 +113,20 @@ def _place(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
         link = F.when(100 * shared >= percent * either, pivot["node"])
         return F.struct((1 - shared / either).alias("distance"), link.alias("link"))
 
-    overlaps = F.transform(
-        "pivots", lambda pivot: F.size(F.array_intersect("shingles", pivot["shingles"])).cast("long")
-    )
+    overlaps = F.expr("transform(pivots, p -> bigint(size(array_intersect(shingles, p.shingles))))")
     measured = frames.computed_once(
         salted.join(pivots, ["region", "salt"]), "to", F.zip_with("pivots", overlaps, measure)
     )
     distances = F.col("to.distance")
     nearest = F.array_min(distances)
     up_to_own = F.sequence(F.lit(0), F.array_position(distances, nearest) - 1)
+    cells = F.filter(up_to_own, lambda cell: distances[cell] <= nearest + _window(percent))
     return measured.select(
         "region",
         *_MEMBER,
         F.array_compact("to.link").alias("linked_pivots"),
         F.col("to.link")[0].isNotNull().alias("is_settled"),
-        F.filter(up_to_own, lambda cell: distances[cell] <= nearest + _window(percent)).alias("cells"),
+        cells.alias("cells"),
     )
 
 

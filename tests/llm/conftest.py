@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from funnelhouse.llm import shards
+
 
 @pytest.fixture(autouse=True)
-def few_partitions(configure):
+def few_partitions(configure, monkeypatch):
     """Enough partitions to have borders between them, and few enough to start little Python."""
     configure({"spark.sql.shuffle.partitions": "3"})
+    monkeypatch.setattr(shards, "MIN_SHARD_BYTES", 1)

@@ -21,7 +21,11 @@ def table(spark, rows):
 
 
 def logs(spark, patterns: list[str]):
-    turns = [(n, at, ROLES[role], str(at)) for n, own in enumerate(patterns) for at, role in enumerate(own)]
+    turns = [
+        (conv_id, turn, ROLES[role], str(turn))
+        for conv_id, pattern in enumerate(patterns)
+        for turn, role in enumerate(pattern)
+    ]
     return table(spark, turns)
 
 
@@ -33,14 +37,20 @@ def least_cost(pattern: str, costs: Costs) -> int:
         for (written, cost), role in product(before.items(), "sua"):
             cost += 0 if role == given else costs.assign if given == "?" else costs.relabel
             options = [(written + gap + role, cost + costs.insert * len(gap)) for gap in gaps]
-            for spelled, total in options + [(written, cost + costs.merge)] * written.endswith(role):
+            for spelled, total in options + [
+                (written, cost + costs.merge)
+            ] * written.endswith(role):
                 offers[spelled] = min(total, offers.get(spelled, total))
-    closed = ((own + gap, cost + costs.insert * len(gap)) for own, cost in offers.items() for gap in gaps)
+    closed = (
+        (own + gap, cost + costs.insert * len(gap)) for own, cost in offers.items() for gap in gaps
+    )
     return min(cost for spelled, cost in closed if LEGAL.fullmatch(spelled))
 
 
 def test_each_kind_of_edit(spark):
-    rows = sorted(format_chats(logs(spark, ["sua", "uua", "aua", "uasa", "u?u?", "s"]), TERSE).collect())
+    rows = sorted(
+        format_chats(logs(spark, ["sua", "uua", "aua", "uasa", "u?u?", "s"]), TERSE).collect()
+    )
     assert [(row.text, row.n_merged, row.n_relabelled, row.n_inserted) for row in rows] == [
         ("<s:0><u:1><a:2>", 0, 0, 0),
         ("<u:0+1><a:2>", 1, 0, 0),
@@ -69,7 +79,9 @@ def test_a_conversation_in_parts_costs_what_it_costs_whole(spark):
         own = [part for part in parts if part.conv_id == row.conv_id]
         text = "".join(part.text for part in own)
         assert sum(part.cost for part in own) == row.cost
-        assert re.fullmatch(r"(<.:[\d+]*>)+", text) and LEGAL.fullmatch("".join(re.findall("<(.)", text)))
+        assert re.fullmatch(r"(<.:[\d+]*>)+", text) and LEGAL.fullmatch(
+            "".join(re.findall("<(.)", text))
+        )
         assert re.findall(r"\d+", text) == [str(turn) for turn in range(row.n_turns)]
 
 
@@ -79,7 +91,9 @@ def test_odd_rows_and_columns(spark):
     rows += [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, 1, "narrator", long)]
     turns = with_clashing_columns(table(spark, rows), "part", "chat", "cost")
     result = {row.conv_id: row for row in format_chats(turns, TERSE).collect()}
-    assert {key: row.text for key, row in result.items()} == {1: "<u:><a:last>", None: f"<u:a+b><a:{long}>"}
+    assert {key: row.text for key, row in result.items()} == {
+        1: "<u:><a:last>", None: f"<u:a+b><a:{long}>"
+    }
     assert [result[1].text[start:end] for start, end in result[1].assistant_spans] == ["last"]
     assert format_chats(turns.limit(0)).collect() == []
 

@@ -25,13 +25,17 @@ def test_links_and_groups_equal_brute_force(spark, block_rows):
     crowd = rng.normal(size=16) + rng.normal(size=(80, 16)) * 0.3
     angles = np.arange(12) * 0.4
     chain = np.pad(np.c_[np.cos(angles), np.sin(angles)], ((0, 0), (0, 14)))
-    matrix = rng.permutation(np.r_[crowd, crowd[:9], 3 * crowd[:4], chain, rng.normal(size=(60, 16))])
+    matrix = rng.permutation(
+        np.r_[crowd, crowd[:9], 3 * crowd[:4], chain, rng.normal(size=(60, 16))]
+    )
 
     vectors = table(spark, enumerate(matrix.tolist()))
     rows = sorted(group_near_vectors(vectors, recall=1 - 1e-7, block_rows=block_rows).collect())
     is_close = close_pairs(matrix)
     assert [row.n_links for row in rows] == is_close.sum(axis=1).tolist()
-    assert [row.component_id for row in rows] == smallest_reachable(range(len(rows)), np.argwhere(is_close))
+    assert [row.component_id for row in rows] == smallest_reachable(
+        range(len(rows)), np.argwhere(is_close)
+    )
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
@@ -49,7 +53,9 @@ def test_recall_holds_at_the_threshold_and_nothing_below_it_links(spark, monkeyp
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (20, [1e300, 1e300]), (None, [1e-300, 1e-300]), (21, [1.0] * 3)]
-    vectors = with_clashing_columns(table(spark, [*enumerate(unusable), *usable]), "kept", "n_links")
+    vectors = with_clashing_columns(
+        table(spark, [*enumerate(unusable), *usable]), "kept", "n_links"
+    )
     result = group_near_vectors(vectors).collect()
     found = sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in result), key=str)
     expected = [(n, 0, n, True) for n in [*range(12), 21]] + [(20, 2, 20, True)] * 2

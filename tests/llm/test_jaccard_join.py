@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import pytest
 
-from funnelhouse.llm import voronoi
+from funnelhouse import plain_sql
+from funnelhouse.llm import queries, voronoi
 from funnelhouse.llm.jaccard_join import JaccardJoin
 from tests.llm.support import (
     documents,
@@ -32,7 +34,9 @@ def alike(sets: list[set], percent: int = 80) -> list[tuple[int, int]]:
 def tangled_corpus() -> list[str | None]:
     """Crowds on both sides of the threshold, a long chain, and documents that share a passage."""
     rng = random.Random(9)
-    texts = [None, "", " ", "A b", "a\tB\n", "É b", "é b", "a b c d e", "a b c d e f", "x " * 9, "x " * 5]
+    texts = [
+        None, "", " ", "A b", "a\tB\n", "É b", "é b", "a b c d e", "a b c d e f", "x " * 9, "x " * 5
+    ]
     for words, edits, copies in [(100, 1, 60), (100, 2, 40), (60, 1, 20), (3_000, 30, 3)]:
         base = prose(rng, words)
         texts += [base, base.upper(), *(edited(rng, base, edits) for _ in range(copies))]
@@ -59,8 +63,11 @@ def test_one_wide_region_is_split_without_losing_a_link(spark, task_load):
     starts = [1_000 * rng.randrange(6) + rng.randrange(120) for _ in range(260)]
     sets = [set(range(start, start + 100)) for start in starts]
     rows = [(0, bytes(divmod(n, 256)), rng.random(), sorted(own)) for n, own in enumerate(sets)]
-    members = spark.createDataFrame(rows, "region long, node binary, oddness double, shingles array<long>")
-    links = [tuple(map(int.from_bytes, link)) for link in voronoi.link_regions(members, 92, task_load).collect()]
+    members = spark.createDataFrame(
+        rows, "region long, node binary, oddness double, shingles array<long>"
+    )
+    found = voronoi.link_regions(members, 92, task_load).collect()
+    links = [tuple(map(int.from_bytes, link)) for link in found]
     true_links = alike(sets, 92)
     assert {tuple(sorted(link)) for link in links if link[0] != link[1]} <= set(true_links)
     assert smallest_reachable(range(260), links) == smallest_reachable(range(260), true_links)
@@ -84,3 +91,10 @@ def test_odd_rows_and_columns(spark):
     assert found == {(5, 1, 5): 3, (None, 1, 5): 1, (None, 0, None): 1}
     assert kept_clashing_columns(result)
     assert JaccardJoin().group(docs.limit(0)).collect() == []
+
+
+def test_sample_groups_equal_their_plain_sql(spark, sample_dir):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+    expected = connection.sql(plain_sql.statement("near_duplicate_groups")).fetchall()
+    assert sorted(queries.near_duplicate_groups(spark, sample_dir).collect()) == sorted(expected)

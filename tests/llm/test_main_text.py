@@ -27,7 +27,8 @@ LAYOUTS = {
         <aside>{CHATTER}</aside><footer>All rights reserved.</footer>""",
     "classes": f"""<div class="cookieBanner">We use cookies, as all do.</div>
         <div class="wrap has-sidebar"><h1>Harbour open</h1><div class="txt">{BODY}
-        <div class="ad-slot">Buy boats, now.</div></div><div id="side">Weather: fine.</div></div>""",
+        <div class="ad-slot">Buy boats, now.</div></div>
+        <div id="side">Weather: fine.</div></div>""",
     "no hints": f"""<div>{LINKS}</div><div class="a">Sign up today, it is free.</div>
         <div class="b"><h1>Harbour open</h1>{BODY}</div><div class="c"><p>Contact us.</p></div>""",
     "bare containers": f"""<div><h1>The Paper</h1>{LINKS}</div><div><p>We use cookies.</p></div>
@@ -52,7 +53,7 @@ def test_the_article_is_found_in_any_layout(layout):
     "page, text",
     [
         ("<p>Fish &amp; chips,\n\t caf&eacute; &#x41;&lt;b&gt;.</p>", "Fish & chips, café A<b>."),
-        ("<p>One <b>bo</b>ld <a href=x>link</a>.<p><b>Two.<br><p>Three.", "One bold link.\nTwo.\nThree."),
+        ("<p>A <b>bo</b>ld <a href=x>link</a>.<p><b>Two.<br><p>End.", "A bold link.\nTwo.\nEnd."),
         ('<title>T</title><script>a="</p>"</script><style>p{}</style><!-- c --><p>Kept.', "Kept."),
         ("<p hidden>No.</p><p style='display: none'>No.</p><p>Yes.", "Yes."),
         ("No markup at all.", "No markup at all."),
@@ -69,7 +70,7 @@ def test_long_and_deeply_nested_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "Deep.", 0.5) == "Deep."
 
 
-FRAGMENTS = "<p> </p> <div </div> <![x <!-- --> <li> <h1> </h2> <a href> <script> &# ; > < x . \0".split(" ")
+FRAGMENTS = "<p> </p> <div </div> <![x <!-- --> <li> <h1> </h2> <a> <script> &# ; > < x . \0".split()
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -96,5 +97,7 @@ def test_sample_pages_give_their_article_element(spark, sample_dir):
 
     pages = queries.read_table(spark, sample_dir, "pages").collect()
     found = {row.page_id: row for row in queries.page_texts(spark, sample_dir).collect()}
-    assert {key: row.text for key, row in found.items()} == {p.page_id: article(p.html) for p in pages}
+    assert {key: row.text for key, row in found.items()} == {
+        p.page_id: article(p.html) for p in pages
+    }
     assert all(row.n_chars == len(row.text) for row in found.values())

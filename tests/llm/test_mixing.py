@@ -18,7 +18,9 @@ def uneven_corpus() -> list[tuple]:
     rng = random.Random(14)
     sources = rng.choices(["B", "a", "b", "é", "", None], weights=[1, 9, 3, 20, 2, 4], k=400)
     rows = [(n, source, prose(rng, rng.randrange(60))) for n, source in enumerate(sources)]
-    return rows + [(None, "a", "same row")] * 20 + [(1, "silent", None), (2, "b", prose(rng, 5_000))]
+    return rows + [(None, "a", "same row")] * 20 + [
+        (1, "silent", None), (2, "b", prose(rng, 5_000))
+    ]
 
 
 def reshared_targets(sizes: dict) -> dict:
@@ -42,9 +44,13 @@ def test_sources_reach_their_targets_and_reruns_agree(spark, monkeypatch):
     targets = reshared_targets(sizes)
 
     result = queries.planned_mix(table(spark, rows)).taken().collect()
-    assert Counter(row[:3] for row in result) == Counter((*row[:2], len(words_of(row[2]))) for row in rows)
+    assert Counter(row[:3] for row in result) == Counter(
+        (*row[:2], len(words_of(row[2]))) for row in rows
+    )
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 8 for source, target in targets.items())
@@ -58,7 +64,9 @@ def test_every_stretch_of_the_schedule_holds_the_weights(spark, monkeypatch):
     mix = mix_sources(table(spark, uneven_corpus()), weight, 0.25, max_epochs=2, block_size=10)
     filled, owner = Counter(), {}
     for piece in mix.schedule.sort("slot", "offset").collect():
-        assert (piece.offset, piece.source) == (filled[piece.slot], owner.setdefault(piece.slot, piece.source))
+        assert (piece.offset, piece.source) == (
+            filled[piece.slot], owner.setdefault(piece.slot, piece.source)
+        )
         filled[piece.slot] += piece.words
     assert set(filled.values()) == {10} and list(filled) == list(range(len(filled)))
     order = list(owner.values())
@@ -84,5 +92,7 @@ def test_mixed_texts_hold_the_words_taken(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "a", " ")]])
 def test_a_corpus_without_words(spark, rows):
     mix = queries.planned_mix(table(spark, rows))
-    assert [(row.size, row.target, row.taken) for row in mix.taken().collect()] == [(0, 0, 0)] * len(rows)
+    assert [
+        (row.size, row.target, row.taken) for row in mix.taken().collect()
+    ] == [(0, 0, 0)] * len(rows)
     assert mix.texts().collect() == []

@@ -16,7 +16,9 @@ def write_tables(spark, folder, texts: list[tuple]) -> None:
     rows = [(n, text, None, f"s{(n or 0) % 3}", len(text or "")) for n, text in texts]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, 1, 0) for n in range(0, 40, 2)] + [(None, None, None)]
-    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):

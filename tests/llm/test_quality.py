@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import queries
 from funnelhouse.llm.quality import LikelihoodRatio, fit_likelihood_ratio, judge_quality
-from tests.llm.support import documents, kept_clashing_columns, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    documents,
+    kept_clashing_columns,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 NEUTRAL = LikelihoodRatio((0,))
 
@@ -56,7 +62,9 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     listed = documents(spark, [(0, ""), (1, ""), (1, ""), (None, ""), (99, "")])
     model = fit_likelihood_ratio(docs, listed, pseudo_count=1)
     expected = [sum(map(ratio.get, ngrams(text))) / len(ngrams(text)) for text in texts]
-    assert [row.score for row in judge_quality(docs, model).collect()] == pytest.approx(expected, abs=1e-4)
+    assert [
+        row.score for row in judge_quality(docs, model).collect()
+    ] == pytest.approx(expected, abs=1e-4)
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):

@@ -14,7 +14,9 @@ from tests.llm.support import documents, edited, kept_clashing_columns, prose, w
 
 def brute_force(texts: list[str | None], window: int) -> list[list[tuple[int, int]]]:
     corpus = [(text or "").encode() for text in texts]
-    counts = Counter(data[at : at + window] for data in corpus for at in range(len(data) - window + 1))
+    counts = Counter(
+        data[at : at + window] for data in corpus for at in range(len(data) - window + 1)
+    )
     found = []
     for data in corpus:
         spans = []
@@ -27,17 +29,23 @@ def brute_force(texts: list[str | None], window: int) -> list[list[tuple[int, in
 
 
 def tangled_corpus(seed: int, window: int) -> list[str | None]:
-    """Near copies, overlapping cuts of one passage, periodic texts and repeats of border lengths."""
+    """Near copies, overlapping cuts of a passage, periodic texts and repeats of border lengths."""
     rng = random.Random(seed)
     base, passage = prose(rng, 400), prose(rng, 200).replace("w", "é")
-    texts = [None, "", "x" * (window - 1), "y" * window, "z" * (window + 1), "ab " * window, base, base]
+    texts = [
+        None, "", "x" * (window - 1), "y" * window, "z" * (window + 1), "ab " * window, base, base
+    ]
     texts += [edited(rng, base, rng.randrange(1, 12)) for _ in range(25)]
     for _ in range(60):
         start = rng.randrange(len(passage) - window)
-        texts.append(prose(rng, 9) + passage[start : start + rng.randrange(2 * window)] + prose(rng, 9))
+        texts.append(
+            prose(rng, 9) + passage[start : start + rng.randrange(2 * window)] + prose(rng, 9)
+        )
     for length in range(window - 2, window + 40):
         shared = prose(rng, window)[:length]
-        texts += [f"<{shared}>{prose(rng, 3)}", rng.choice(["", "["]) + shared + rng.choice(["", "]"])]
+        texts += [
+            f"<{shared}>{prose(rng, 3)}", rng.choice(["", "["]) + shared + rng.choice(["", "]"])
+        ]
     return [*texts, "".join(rng.choices("ab", k=3_000)), f"{passage[::-1]}|{passage[::-1]}"]
 
 
@@ -71,7 +79,9 @@ def test_digests_of_the_sample_corpus_equal_brute_force(spark, sample_dir):
             del rest[start:end]
         digest = hashlib.sha256(rest).hexdigest()
         expected[doc.doc_id] = (len(data), len(data) - len(rest), len(spans), digest)
-    assert {row[0]: row[1:] for row in queries.repeated_passages(spark, sample_dir).collect()} == expected
+    assert {
+        row[0]: row[1:] for row in queries.repeated_passages(spark, sample_dir).collect()
+    } == expected
 
 
 def test_removal_leaves_valid_text_and_handles_odd_rows(spark):
@@ -85,7 +95,9 @@ def test_removal_leaves_valid_text_and_handles_odd_rows(spark):
 
 
 def test_bytes_of_a_cut_character_count_in_the_digest(spark):
-    cut = spark.sql("SELECT 'aébèc' AS text, array(named_struct('start', 2L, 'end', 5L)) AS repeats")
+    cut = spark.sql(
+        "SELECT 'aébèc' AS text, array(named_struct('start', 2L, 'end', 5L)) AS repeats"
+    )
     rest = cut.select(suffix_dedup.remaining_bytes(cut.text, cut.repeats)).first()[0]
     assert rest == b"a\xc3\xa8c"
 

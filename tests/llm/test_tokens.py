@@ -14,7 +14,9 @@ from funnelhouse.llm.tokenizer import Tokenizer
 from tests.llm.support import documents, kept_clashing_columns, library_ids, with_clashing_columns
 
 AWKWARD = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "́", "'s", "'"]
-AWKWARD += ["a", "The", "12", "!", "é", "ΟΣ", "İ", "漢", "😀", "<|endoftext|>", "<|startoftext|>"]
+AWKWARD += [
+    "a", "The", "12", "!", "~", "é", "ΟΣ", "İ", "漢", "😀", "<|endoftext|>", "<|startoftext|>"
+]
 
 
 @pytest.mark.parametrize("name", [queries.COUNTING_VOCABULARY, queries.PACKING_VOCABULARY])
@@ -35,11 +37,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, name
 
 def test_counts_are_cached_per_text_and_tokenizer(spark, tmp_path):
     cache = str(tmp_path / "cache")
-    rows = [(1, None), (2, ""), (None, "Hello there"), (None, "Hello there"), (3, "so on " * 50_000)]
+    rows = [
+        (1, None), (2, ""), (None, "Hello there"), (None, "Hello there"), (3, "so on " * 50_000)
+    ]
     first = Tokenizer.named(queries.COUNTING_VOCABULARY, word_local=True)
     second = Tokenizer.named("piece_bpe_32k.model")
 
-    for file, some, entries in [(first, rows, 3), (first, [*rows, (4, "New")], 4), (second, rows, 7)]:
+    for file, some, entries in [
+        (first, rows, 3), (first, [*rows, (4, "New")], 4), (second, rows, 7)
+    ]:
         docs = with_clashing_columns(documents(spark, some), "n_tokens")
         result = count_tokens(docs, file, cache).collect()
         sizes = map(len, library_ids(file, [text for _, text in some]))
@@ -49,7 +55,9 @@ def test_counts_are_cached_per_text_and_tokenizer(spark, tmp_path):
 
 
 def test_a_warm_cache_is_not_written_to(spark, tmp_path):
-    docs, file = documents(spark, [(1, "Hello there")]), Tokenizer.named(queries.COUNTING_VOCABULARY)
+    docs, file = documents(spark, [(1, "Hello there")]), Tokenizer.named(
+        queries.COUNTING_VOCABULARY
+    )
     assert count_tokens(docs.limit(0), file, str(tmp_path / "cache")).collect() == []
     count_tokens(docs, file, str(tmp_path / "cache"))
     written = sorted(tmp_path.rglob("*"))
@@ -61,6 +69,7 @@ def test_sample_counts_equal_the_library(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").collect()
     encoded = library_ids(Tokenizer.named(queries.COUNTING_VOCABULARY), [doc.text for doc in docs])
     expected = [
-        (doc.doc_id, len(doc.text.encode()), len(ids), len(ids) > 1024) for doc, ids in zip(docs, encoded)
+        (doc.doc_id, len(doc.text.encode()), len(ids), len(ids) > 1024)
+        for doc, ids in zip(docs, encoded)
     ]
     assert sorted(queries.token_counts(spark, sample_dir).collect()) == sorted(expected)
