@@ -1,9 +1,10 @@
 """Judge documents by fixed rules and by their likeness to trusted text, in Spark SQL alone.
 
 The likeness is the importance weight of Xie et al., "Data Selection for Language Models via
-Importance Resampling" (2023). Words and word pairs are hashed into a fixed number of buckets, and
-one multinomial over them is fitted to trusted documents, another to the whole corpus. A document's
-score is its log-likelihood ratio per n-gram. Fitting shuffles only bucket counts; scoring, nothing.
+Importance Resampling" (2023). Tokens, which are words and runs of symbols, and their pairs are
+hashed into a fixed number of buckets. One multinomial over these is fitted to trusted documents,
+another to the whole corpus, and a document's score is its log-likelihood ratio per n-gram. Fitting
+shuffles only bucket counts, and scoring nothing.
 """
 
 from __future__ import annotations
@@ -31,15 +32,15 @@ class LikelihoodRatio:
 
     steps: tuple[int, ...]
 
-    def score(self, word_hashes: Column) -> Column:
+    def score(self, hashes: Column) -> Column:
         """The mean log-ratio of a text's n-grams, and 0 if it has none."""
         table = F.split(F.lit(",".join(map(str, self.steps))), ",").cast("array<long>")
         total = F.aggregate(
-            _ngram_hashes(word_hashes),
+            _ngram_hashes(hashes),
             F.lit(0).cast("long"),
             lambda so_far, ngram: so_far + table[_bucket(ngram, len(self.steps))],
         )
-        return total * NAT_STEP / F.greatest(2 * F.size(word_hashes) - 1, F.lit(1))
+        return total * NAT_STEP / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
 
 def fit_likelihood_ratio(
@@ -63,9 +64,9 @@ def fit_likelihood_ratio(
     marked = docs.select(F.col(doc_id).alias("id"), frames.text_of(text).alias("text")).join(
         F.broadcast(sample), "id", "left"
     )
-    hashed = frames.computed_once(marked, "words", _word_hashes(frames.split_words(F.col("text"))))
+    hashed = frames.computed_once(marked, "tokens", _hashes(_tokens(F.col("text"))))
     counts = (
-        hashed.select("trusted", F.explode(_ngram_hashes(F.col("words"))).alias("ngram"))
+        hashed.select("trusted", F.explode(_ngram_hashes(F.col("tokens"))).alias("ngram"))
         .groupBy(_bucket(F.col("ngram"), buckets))
         .agg(F.count("trusted"), F.count("*"))
         .collect()
@@ -80,7 +81,7 @@ def fit_likelihood_ratio(
 
 
 def judge_quality(
-    docs: DataFrame, model: LikelihoodRatio, min_score: float = -0.05, text: str = "text"
+    docs: DataFrame, model: LikelihoodRatio, min_score: float = -0.4, text: str = "text"
 ) -> DataFrame:
     """Add the measures of each document and the verdict on it.
 
@@ -91,30 +92,30 @@ def judge_quality(
     - `base_failed`: it has under ten words, or over a fifth of them are repeated.
     - `score`: nats per n-gram by which trusted text explains it better than the corpus does.
     - `kept`: it has not failed, and `score` is at least `min_score`. Good text in a mostly good
-      corpus scores about 0, so the default lies a little below.
+      corpus scores about 0 and junk below -1; the default lies between.
 
     A null text is empty: all its counts are 0 and it fails. Texts are read whole, and equal texts
     get equal verdicts. Every row stays, and no rows give no rows.
     """
-    words, hashes, windows, measures = (
-        frames.spare_name(docs, stem) for stem in ("words", "hashes", "windows", "measures")
-    )
+    stems = ("words", "hashes", "windows", "symbols", "measures")
+    words, hashes, windows, symbols, measures = spare = [frames.spare_name(docs, s) for s in stems]
     body = frames.text_of(text)
-    rows = frames.computed_once(docs, words, frames.split_words(body))
-    rows = frames.computed_once(rows, hashes, _word_hashes(F.col(words)))
+    rows = frames.computed_once(docs, symbols, F.regexp_count(body, F.lit(SYMBOLS)))
+    rows = frames.computed_once(rows, words, frames.split_words(body))
+    rows = frames.computed_once(rows, hashes, _hashes(F.col(words)))
     rows = frames.computed_once(rows, windows, _window_hashes(F.col(hashes), REPEAT_WINDOW))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(frames.WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)),
+        "n_symbols": F.col(symbols),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(F.col(windows)),
     }
     fields = [count.cast("long").alias(name) for name, count in counts.items()]
-    rows = frames.computed_once(
-        rows, measures, F.struct(*fields, model.score(F.col(hashes)).alias("score"))
-    )
+    tokens = F.when(F.col(symbols) > 0, _hashes(_tokens(body))).otherwise(F.col(hashes))
+    score = frames.bind(tokens, model.score).alias("score")
+    rows = frames.computed_once(rows, measures, F.struct(*fields, score))
 
     found = F.col(measures)
     too_repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"]
@@ -125,22 +126,26 @@ def judge_quality(
         "score": found["score"],
     }
     judged = rows.withColumns({name: found[name] for name in counts} | verdict)
-    return judged.drop(words, hashes, windows, measures)
+    return judged.drop(*spare)
+
+
+def _tokens(text: Column) -> Column:
+    return frames.split_words(F.regexp_replace(text, f"{SYMBOLS}+", " $0 "))
 
 
-def _word_hashes(words: Column) -> Column:
+def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _window_hashes(word_hashes: Column, width: int) -> Column:
-    firsts = F.slice(word_hashes, 1, F.greatest(F.size(word_hashes) - (width - 1), F.lit(0)))
+def _window_hashes(hashes: Column, width: int) -> Column:
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (width - 1), F.lit(0)))
     return F.transform(
-        firsts, lambda first, at: F.xxhash64(first, *(word_hashes[at + n] for n in range(1, width)))
+        firsts, lambda first, at: F.xxhash64(first, *(hashes[at + n] for n in range(1, width)))
     )
 
 
-def _ngram_hashes(word_hashes: Column) -> Column:
-    return F.concat(word_hashes, _window_hashes(word_hashes, 2))
+def _ngram_hashes(hashes: Column) -> Column:
+    return F.concat(hashes, _window_hashes(hashes, 2))
 
 
 def _bucket(ngram_hash: Column, buckets: int) -> Column:
@@ -163,6 +168,5 @@ def _repeated_words(windows: Column) -> Column:
         return F.aggregate(new_words, F.lit(0), lambda so_far, more: so_far + more)
 
     placed = F.transform(windows, lambda hash, at: F.struct(hash.alias("hash"), at.alias("start")))
-    # Mapping over an array of one value gives that value a name without computing it again.
-    total = F.transform(F.transform(F.array(F.sort_array(placed)), repeated_starts), covered)[0]
+    total = frames.bind(frames.bind(F.sort_array(placed), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(0)
