@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,6 +31,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The working tables written so far by the innermost `tidily` that is running.
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,9 +74,27 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_run_folder(spark, "rows")
     rows.write.parquet(path)
+    _working_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidily(
+    build: Callable[[], DataFrame], write: Callable[[DataFrame], DataFrame] = cut_lineage
+) -> DataFrame:
+    """`write(build())`, after which the tables that `cut_lineage` made for `build` are removed."""
+    made: list[str] = []
+    outer = _working_tables.set(made)
+    try:
+        rows = build()
+    finally:
+        _working_tables.reset(outer)
+    result = write(rows)
+    for path in made:
+        file_system, location = files.resolve(rows.sparkSession, path)
+        file_system.delete(location, True)
+    return result
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system and from its root."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -26,13 +26,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """Path, bytes and time of the last change, by which to recognise an unchanged input."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return path, size(spark, path), file_system.getFileStatus(location).getModificationTime()
 
 
@@ -40,15 +40,15 @@ def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     """Whether the frame is read from files that together are no larger than `max_bytes`."""
     paths, total = rows.inputFiles(), 0
     for path in paths:
-        file_system, location = _resolve(rows.sparkSession, path, is_uri=True)
+        file_system, location = resolve(rows.sparkSession, path, is_uri=True)
         total += file_system.getFileStatus(location).getLen()
         if total > max_bytes:
             return False
     return bool(paths)
 
 
-def _resolve(spark: SparkSession, path: str, is_uri: bool = False):
-    # PySpark has no file-system API of its own, so this goes to Hadoop's through the JVM.
+def resolve(spark: SparkSession, path: str, is_uri: bool = False):
+    """Hadoop's file system and path objects, since PySpark has no such API of its own."""
     jvm = spark._jvm
     location = getattr(jvm, "org.apache.hadoop.fs.Path")(jvm.java.net.URI(path) if is_uri else path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from funnelhouse.session import cut_lineage, new_run_folder, run_together, shared_folder
+from funnelhouse.session import cut_lineage, new_run_folder, run_together, shared_folder, tidily
+from funnelhouse.sources import files
 
 
 def unconfigured_session(master: str) -> Mock:
@@ -41,3 +42,14 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert run_together(spark, lambda n: spark.range(n).count(), range(12)) == list(range(12))
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_working_tables_go_once_the_result_is_written(spark):
+    given, working = cut_lineage(spark.range(5)), []
+
+    def build():
+        working.append(cut_lineage(given.where("id > 1")))
+        return working[0].where("id < 4")
+
+    assert tidily(build).count() == 2 and given.count() == 5
+    assert not any(files.exists(spark, path) for path in working[0].inputFiles())
