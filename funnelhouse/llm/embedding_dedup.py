@@ -53,15 +53,11 @@ def group_near_vectors(
     node = F.when(is_usable, F.unhex(F.concat(*halves)))
 
     usable = vectors.select(node.alias("node"), vector.alias("vector"), F.col(vec_id).alias("id"))
-    merged = named(vector=F.first("vector"), copies=F.count("*"), id=F.min("id"))
-    distinct = frames.materialize(usable.dropna(subset="node").groupBy("node").agg(*merged))
-    bits = max(1, math.ceil(math.log2(max(distinct.count(), 1) / BUCKET_ROWS)))
-    hashed = _hash(distinct.drop("id"), bits, tables_needed(min_cosine, recall, bits), seed)
-    found = frames.materialize(_verify(frames.materialize(hashed), min_cosine, block_rows))
+    groups = _group(usable.dropna(subset="node"), min_cosine, recall, block_rows, seed)
 
     # Rows without a usable vector match nothing, so their id spreads them over the tasks.
     key = F.ifnull(node, frames.row_key(vec_id))
-    grouped = frames.attach(vectors, key, _summarise(distinct, found)).withColumns(
+    grouped = frames.attach(vectors, key, groups).withColumns(
         {"n_links": F.ifnull("n_links", F.lit(0)), "component_id": F.ifnull("component_id", vec_id)}
     )
     return grouped.withColumn("kept", F.col(vec_id).eqNullSafe(F.col("component_id")))
@@ -73,6 +69,18 @@ def tables_needed(min_cosine: float, recall: float, bits: int) -> int:
     return math.ceil(math.log(1 - recall, missed)) if missed else 1
 
 
+@frames.materialized
+def _group(
+    usable: DataFrame, min_cosine: float, recall: float, block_rows: int, seed: int
+) -> DataFrame:
+    merged = named(vector=F.first("vector"), copies=F.count("*"), id=F.min("id"))
+    distinct = frames.materialize(usable.groupBy("node").agg(*merged))
+    bits = max(1, math.ceil(math.log2(max(distinct.count(), 1) / BUCKET_ROWS)))
+    hashed = _hash(distinct.drop("id"), bits, tables_needed(min_cosine, recall, bits), seed)
+    found = _verify(frames.materialize(hashed), min_cosine, block_rows)
+    return _summarise(distinct, frames.materialize(found))
+
+
 def _scaled_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as rows, each scaled by a power of two so that no square overflows."""
     matrix = np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)

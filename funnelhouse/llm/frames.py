@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import partial, wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.session import cut_lineage
+from funnelhouse.session import cut_lineage, tidily
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -70,6 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step write its result, and then remove the working tables that it wrote on the way."""
+
+    @wraps(step)
+    def run(*arguments) -> DataFrame:
+        return tidily(partial(step, *arguments), materialize)
+
+    return run
+
+
 def total_before(
     rows: DataFrame, key: str, band: Column, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:

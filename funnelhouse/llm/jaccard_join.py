@@ -55,6 +55,7 @@ class JaccardJoin:
         keyed = docs.withColumn(key, frames.row_key(self.doc_id, self.text))
         return keyed.dropDuplicates([key]).join(firsts, key, "semi").drop(key)
 
+    @frames.materialized
     def _groups(self, docs: DataFrame) -> DataFrame:
         """One row per row `key`, with `n_shingles`, `component_id` and `is_first` in its group."""
         shards = Shards.deal(*keyed_texts(docs, self.doc_id, self.text), "key")

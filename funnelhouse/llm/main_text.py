@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
         return pa.array([main_text(page.as_py(), threshold) for page in markup], pa.string())
 
     frames.expose_package(pages.sparkSession)
-    return pages.withColumn("text", extract(frames.text_of(html)))
+    return pages.withColumn("text", extract(F.make_valid_utf8(frames.text_of(html))))
 
 
 def main_text(html: str, threshold: float) -> str:

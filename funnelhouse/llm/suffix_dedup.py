@@ -39,15 +39,7 @@ def find_repeats(
     """
     if min_bytes < suffix_sampling.GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {suffix_sampling.GRAM_BYTES}")
-    texts, total_bytes = keyed_texts(docs, doc_id, text)
-    chunks = Shards.deal(_chunks(texts, min_bytes), total_bytes, "key", "start")
-    regions = suffix_sampling.candidate_regions(chunks, min_bytes)
-
-    ladder = Ladder.up_to(min_bytes, SEED_BYTES)
-    suffixes = suffix_sampling.suffixes_to_rank(regions, ladder)
-    repeated = repeated_suffixes(suffixes, ladder, regions.tasks)
-
-    spans = frames.materialize(_merge(_spans_in_regions(regions, repeated, min_bytes)))
+    spans = _repeated_spans(*keyed_texts(docs, doc_id, text), min_bytes)
     marked = frames.attach(docs, frames.row_key(doc_id, text), spans)
     return marked.withColumn("repeats", F.ifnull("repeats", F.array()))
 
@@ -77,6 +69,17 @@ def remove_repeats(
     return cut.where(is_untouched | (F.col(text) != "")).drop(repeats)
 
 
+@frames.materialized
+def _repeated_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
+    """The `repeats` of each `key` that has any."""
+    chunks = Shards.deal(_chunks(texts, window), total_bytes, "key", "start")
+    regions = suffix_sampling.candidate_regions(chunks, window)
+    ladder = Ladder.up_to(window, SEED_BYTES)
+    suffixes = suffix_sampling.suffixes_to_rank(regions, ladder)
+    repeated = repeated_suffixes(suffixes, ladder, regions.tasks)
+    return _merge(_spans_in_regions(regions, repeated, window))
+
+
 def _outside(
     text: Column, repeats: Column, snap: Callable[[Column, Column, int], Column]
 ) -> Column:
