@@ -44,12 +44,11 @@ def planned_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, weight, MIX_BUDGET_RATIO, MIX_MAX_EPOCHS)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a CRC of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of at most one sequence that the documents give, with a CRC of their `ids`."""
     tokenizer = Tokenizer.named(PACKING_VOCABULARY, word_local=True)
     pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(checked, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +108,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, packed into as few sequences of 4,096 tokens as possible."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in as few sequences of 4,096 tokens as possible."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
