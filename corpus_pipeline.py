@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import frames, queries
 from funnelhouse.llm.jaccard_join import JaccardJoin
+from funnelhouse.llm.packing import pack_pieces
 from funnelhouse.llm.suffix_dedup import remove_repeats
 
 
@@ -37,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
-    return queries.packing_manifest(docs)
+    """The token ids of every piece of every document, with their place in a training sequence."""
+    return pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
