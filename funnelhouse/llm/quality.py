@@ -64,9 +64,8 @@ def fit_likelihood_ratio(
     marked = docs.select(F.col(doc_id).alias("id"), frames.text_of(text).alias("text")).join(
         F.broadcast(sample), "id", "left"
     )
-    hashed = frames.computed_once(marked, "tokens", _hashes(_tokens(F.col("text"))))
     counts = (
-        hashed.select("trusted", F.explode(_ngram_hashes(F.col("tokens"))).alias("ngram"))
+        _ngram_rows(frames.computed_once(marked, "tokens", _tokens(F.col("text"))))
         .groupBy(_bucket(F.col("ngram"), buckets))
         .agg(F.count("trusted"), F.count("*"))
         .collect()
@@ -148,6 +147,17 @@ def _ngram_hashes(hashes: Column) -> Column:
     return F.concat(hashes, _window_hashes(hashes, 2))
 
 
+def _ngram_rows(docs: DataFrame) -> DataFrame:
+    """The `_ngram_hashes` of `tokens`, one `ngram` a row. Unlike lambdas, this is compiled."""
+    token, before = F.xxhash64("token"), F.xxhash64(F.get("tokens", F.col("at") - 1))
+    return (
+        docs.select("*", F.posexplode("tokens").alias("at", "token"))
+        .withColumns({"token": token, "before": before})
+        .selectExpr("*", "posexplode(array(token, xxhash64(before, token))) AS (reach, ngram)")
+        .where("reach <= at")
+    )
+
+
 def _bucket(ngram_hash: Column, buckets: int) -> Column:
     return F.pmod(ngram_hash, F.lit(buckets))
 
