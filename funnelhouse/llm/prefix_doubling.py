@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import named
 from funnelhouse.llm import arrays, frames
 
 
@@ -52,13 +54,16 @@ def repeated_suffixes(suffixes: DataFrame, ladder: Ladder, tasks: int) -> DataFr
     pairs = suffixes.withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(len(ladder.seed_offsets()) // 2 - 1)))
     ).selectExpr("seeds[2 * part] AS rank", "seeds[2 * part + 1] AS next", "position", "part")
-    ranks = _rerank(pairs, tasks)
     for _ in ladder.lengths[2:]:
-        ranks = _rerank(_pair_up(ranks, tasks), tasks)
+        pairs = frames.materialize(_pair_up(_rerank(pairs, tasks), tasks))
+        if pairs.isEmpty():
+            return pairs.select("position")
 
-    # At most two ranks per sorted partition are at a border, which bounds the broadcast.
-    lone = ranks.where("rank < 0").groupBy("rank").count().where("count = 1")
-    return ranks.join(F.broadcast(lone), "rank", "anti").select("position")
+    ranks = frames.materialize(_rerank(pairs, tasks).drop("part"))
+    # The runs at the borders of batches were kept without knowing whether they go on.
+    borders = ranks.where("rank < 0").groupBy("rank")
+    lone = borders.agg(*named(position=F.min("position"), size=F.count("*"))).where("size = 1")
+    return ranks.select("position").join(frames.materialize(lone), "position", "anti")
 
 
 def _pair_up(ranks: DataFrame, tasks: int) -> DataFrame:
@@ -82,9 +87,8 @@ def _rerank(pairs: DataFrame, tasks: int) -> DataFrame:
     """
     order = ["rank", "next", "position", "part"]
     in_order = pairs.repartitionByRange(tasks, *order).sortWithinPartitions("rank", "next")
-    numbered = in_order.select(*order, F.spark_partition_id().alias("task"))
     frames.expose_package(pairs.sparkSession)
-    return frames.materialize(numbered.mapInArrow(_name_runs, "position long, part int, rank long"))
+    return in_order.mapInArrow(_name_runs, "position long, part int, rank long")
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,15 +97,16 @@ def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A run's rank is its place in the sorted order. The first and last run of a batch may go on
     beyond it, so they are kept under a negative rank that follows from the pair alone.
     """
-    rows_before = 0
+    rows_before = TaskContext.get().partitionId() << 36
     for batch in batches:
         rank, following = (batch[name].to_numpy().view(np.uint64) for name in ("rank", "next"))
         starts = arrays.run_starts(rank, following)
         sizes = np.diff(starts, append=len(batch))
-        names = (batch["task"][0].as_py() << 36) + rows_before + starts
+        names = rows_before + starts
         borders = starts[[0, -1]]
         from_pair = arrays.scramble(arrays.scramble(rank[borders]) + following[borders])
         names[[0, -1]] = (from_pair | np.uint64(1 << 63)).view(np.int64)
-        ranked = batch.select(["position", "part"]).append_column("rank", pa.array(names.repeat(sizes)))
+        ranks = pa.array(names.repeat(sizes))
+        ranked = batch.select(["position", "part"]).append_column("rank", ranks)
         yield ranked.filter(((sizes > 1) | (names < 0)).repeat(sizes))
         rows_before += len(batch)

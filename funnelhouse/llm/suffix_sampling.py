@@ -88,17 +88,19 @@ def suffixes_to_rank(regions: Shards, ladder: Ladder) -> DataFrame:
 
         lasts = segments.firsts + segments.sizes - 1
         ends_region = np.isin(lasts + window, segments.bounds)
-        sparse = np.union1d(segments.firsts[is_inside & segments.opens], lasts[is_inside & ends_region])
+        openers = segments.firsts[is_inside & segments.opens]
+        sparse = np.union1d(openers, lasts[is_inside & ends_region])
         dense = arrays.expand_ranges(segments.firsts[is_dense], segments.sizes[is_dense])
         starts = np.concatenate([sparse, dense])
 
         seed_starts = np.add.outer(starts, seed_offsets).ravel()
         seeds = segments.fingerprint(seed_starts, seed_starts + seed_bytes).view(np.int64)
+        bounds = np.arange(len(starts) + 1) * len(seed_offsets)
         owner = np.searchsorted(segments.bounds, starts, side="right") - 1
         return pa.table(
             {
                 "position": rows["position"].to_numpy()[owner] + starts - segments.bounds[owner],
-                "seeds": pa.ListArray.from_arrays(np.arange(len(starts) + 1) * len(seed_offsets), seeds),
+                "seeds": pa.ListArray.from_arrays(bounds, seeds),
             }
         )
 
@@ -168,14 +170,15 @@ def _minimizer_runs(
     lowest = grams * np.uint64(_BASE)
     lowest &= np.uint64(0xFFFFFFFF << 32)
     lowest |= np.arange(len(grams), dtype=np.uint64)
-    covered, wanted = 1, window - GRAM_BYTES + 1
+    spare, covered, wanted = np.empty_like(lowest), 1, window - GRAM_BYTES + 1
     while covered < wanted:
         shift = min(covered, wanted - covered)
-        lowest = np.minimum(lowest[:-shift], lowest[shift:])
+        lowest, spare = np.minimum(lowest[:-shift], lowest[shift:], spare[:-shift]), lowest[:-shift]
         covered += shift
 
     first_crossing = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    cuts = np.unique(np.concatenate([arrays.run_starts(lowest), bounds, first_crossing]))
+    cuts = np.sort(np.concatenate([arrays.run_starts(lowest), bounds, first_crossing]))
+    cuts = cuts[arrays.run_starts(cuts)]
     firsts, ends = cuts[:-1], cuts[1:]
     fits = firsts < first_crossing[np.searchsorted(bounds, firsts, side="right") - 1]
     return firsts[fits], ends[fits], lowest[firsts[fits]].astype(np.uint32).astype(np.int64)
