@@ -81,10 +81,10 @@ def best_conversation(wh: Warehouse, preferred: Sequence[str] = SOCIAL_CHANNELS)
     return _latest(threads, by, ("channel", "last_message_type"))
 
 
-def submission_history(wh: Warehouse) -> DataFrame:
+def submission_history(wh: Warehouse, **more: Column) -> DataFrame:
     """How many `submissions` a contact ever made, and when the last was (`last_submitted_at`)."""
     return per_contact(
-        wh.submissions, submissions=F.count("*"), last_submitted_at=F.max("submitted_at")
+        wh.submissions, submissions=F.count("*"), last_submitted_at=F.max("submitted_at"), **more
     )
 
 
@@ -95,15 +95,17 @@ def payment_history(wh: Warehouse) -> DataFrame:
     )
 
 
-def recent_leads(wh: Warehouse, period: Period) -> DataFrame:
+def recent_leads(wh: Warehouse, period: Period, **over_submissions: Column) -> DataFrame:
     """Contacts who were added, or made their latest submission, on a local day of the period.
 
-    Adds `submission_history`, `lead_date`, `is_created` and `is_revived` to the contact.
+    Adds `submission_history`, `lead_date`, `is_created` and `is_revived` to the contact, and any
+    further aggregates `over_submissions`.
     """
     added, submitted = local_day("date_added"), local_day("last_submitted_at")
     is_created = flag(period.has_local("date_added"))
     is_resubmitted = flag(period.has_local("last_submitted_at"))
-    leads = attach(wh.contacts, submission_history(wh)).where(is_created | is_resubmitted)
+    history = submission_history(wh, **over_submissions)
+    leads = attach(wh.contacts, history).where(is_created | is_resubmitted)
     return leads.withColumns(
         {
             "lead_date": F.when(is_created, added).otherwise(submitted),
