@@ -63,7 +63,7 @@ class JaccardJoin:
         # Documents with equal sets are one node from here on.
         candidates = profiles.dropna(subset="node")
         sets = candidates.select("node", "oddness", "shingles").dropDuplicates(["node"])
-        members = frames.materialize(_first_regions(candidates).join(sets, "node"))
+        members = frames.materialize(_first_regions(candidates, self.percent).join(sets, "node"))
         links = frames.materialize(voronoi.link_regions(members, self.percent, self.task_load))
         components = frames.materialize(connected_components(links).select("node", "component"))
 
@@ -80,13 +80,21 @@ class JaccardJoin:
         )
 
 
-def _first_regions(candidates: DataFrame) -> DataFrame:
-    """`region` and `node`, such that any two nodes with a common probe share a region."""
-    nodes = candidates.select("node", "oddness", "probes").dropDuplicates(["node"])
+def _first_regions(candidates: DataFrame, percent: int) -> DataFrame:
+    """`region` and `node`, such that any two linked nodes share a region."""
+    nodes = candidates.select("node", "n_shingles", "oddness", "probes").dropDuplicates(["node"])
     # One number that orders nodes by oddness, then at random, and names the pivot's region.
     oddness = F.shiftleft(F.floor(F.col("oddness") * 1_000), 52)
     merit = oddness + F.shiftrightunsigned(F.xxhash64("node"), 12)
-    probes = nodes.select("node", merit.alias("merit"), F.explode("probes").alias("probe"))
-    pivots = probes.groupBy("probe").agg(*named(region=F.min("merit"), holders=F.count("*")))
+    size = F.col("n_shingles")
+    # Against a larger set, even all the shingles that others hold too would not be enough.
+    largest_partner = F.round(size * (1 - F.col("oddness"))) * (100 + percent) / percent - size
+    probes = nodes.select(
+        "node", size, *named(merit=merit, largest=largest_partner, probe=F.explode("probes"))
+    )
+    pivots = probes.groupBy("probe").agg(
+        *named(region=F.min("merit"), smallest=F.min(size), holders=F.count("*"))
+    )
     shared = frames.materialize(pivots.where("holders > 1").drop("holders"))
-    return probes.join(shared, "probe").select("region", "node").distinct()
+    hopeful = probes.join(shared, "probe").where("smallest <= ceil(largest)")
+    return hopeful.select("region", "node").distinct()

@@ -27,8 +27,9 @@ PIVOTS = 8
 USEFUL_SPLIT = 0.75
 # Widens every window beyond any rounding error.
 TOLERANCE = 1e-9
-# A member takes up this much of a task's room even if it has fewer shingles.
-MIN_MEMBER_LOAD = 500
+# Besides being bounded in shingles, blocks are made as small as this while they are few.
+BLOCK_MEMBERS = 128
+FEW_BLOCKS = 16
 
 _MEMBER = ("node", "oddness", "shingles")
 
@@ -72,8 +73,9 @@ def _window(percent: int) -> float:
 
 def _blocks(task_load: int, is_counted: Column) -> Column:
     """Into how many blocks the counted members of a region must be dealt."""
-    load = F.when(is_counted, F.greatest(F.size("shingles"), F.lit(MIN_MEMBER_LOAD))).otherwise(0)
-    return F.least(F.ceil(F.sum(load) / task_load), F.count_if(is_counted))
+    members, load = F.count_if(is_counted), F.sum(F.when(is_counted, F.size("shingles")))
+    by_members = F.least(F.ceil(members / BLOCK_MEMBERS), F.lit(FEW_BLOCKS))
+    return F.least(F.greatest(F.ceil(load / task_load), by_members), members)
 
 
 def _large_regions(members: DataFrame, task_load: int, level: int) -> DataFrame:
@@ -94,28 +96,23 @@ def _large_regions(members: DataFrame, task_load: int, level: int) -> DataFrame:
 def _place(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
     """Measure the members of large regions against their pivots.
 
-    Adds `linked_pivots`, `is_settled` (linked to the first pivot) and `cells`: the member's own
-    cell, and those whose window it lies in.
+    Adds `linked_pivots`, `is_settled` (linked to the first pivot, or to a pivot that is) and
+    `cells`: the member's own cell, and those whose window it lies in.
     """
     chosen = large.select("region", "blocks", F.posexplode("pivots").alias("cell", "node"))
+    from_first = _measure(F.expr("pivots[0].shingles"), percent)
     pivots = (
         members.join(chosen, ["region", "node"])
         .groupBy("region", "blocks")
         .agg(F.sort_array(F.collect_list(F.struct("cell", "node", "shingles"))).alias("pivots"))
-        .selectExpr("region", "pivots", "explode(sequence(0, blocks - 1)) AS salt")
+        .withColumn("core", F.array_compact(from_first["link"]))
+        .selectExpr("region", "pivots", "core", "explode(sequence(0, blocks - 1)) AS salt")
     )
     salted = members.join(large.select("region", "blocks"), "region").withColumn(
         "salt", F.pmod(F.xxhash64("node"), F.col("blocks"))
     )
-
-    def measure(pivot: Column, shared: Column) -> Column:
-        either = F.size("shingles").cast("long") + F.size(pivot["shingles"]) - shared
-        link = F.when(100 * shared >= percent * either, pivot["node"])
-        return F.struct((1 - shared / either).alias("distance"), link.alias("link"))
-
-    overlaps = F.expr("transform(pivots, p -> bigint(size(array_intersect(shingles, p.shingles))))")
     measured = frames.computed_once(
-        salted.join(pivots, ["region", "salt"]), "to", F.zip_with("pivots", overlaps, measure)
+        salted.join(pivots, ["region", "salt"]), "to", _measure(F.col("shingles"), percent)
     )
     distances = F.col("to.distance")
     nearest = F.array_min(distances)
@@ -125,11 +122,24 @@ def _place(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
         "region",
         *_MEMBER,
         F.array_compact("to.link").alias("linked_pivots"),
-        F.col("to.link")[0].isNotNull().alias("is_settled"),
+        F.arrays_overlap(F.array_compact("to.link"), "core").alias("is_settled"),
         cells.alias("cells"),
     )
 
 
+def _measure(shingles: Column, percent: int) -> Column:
+    """For each of the `pivots`, its `distance` from the set and, if linked, its node as `link`."""
+
+    def measure(pivot: Column, common: Column) -> Column:
+        shared = F.size(common).cast("long")
+        either = F.size(shingles) - shared + F.size(pivot["shingles"])
+        link = F.when(100 * shared >= percent * either, pivot["node"])
+        return F.struct((1 - shared / either).alias("distance"), link.alias("link"))
+
+    overlaps = F.transform("pivots", lambda pivot: F.array_intersect(shingles, pivot["shingles"]))
+    return F.zip_with("pivots", overlaps, measure)
+
+
 def _judge_splits(placed: DataFrame, task_load: int) -> DataFrame:
     """Per region: whether its cells are worth joining alone, and else the blocks for its tiles."""
     pairs_left = sum(F.count_if(F.array_contains("cells", cell)) ** 2 for cell in range(PIVOTS))

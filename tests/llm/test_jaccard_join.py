@@ -47,7 +47,7 @@ def tangled_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("task_load", [500_000, 4_000])
+@pytest.mark.parametrize("task_load", [500_000, 800])
 def test_groups_equal_brute_force(spark, task_load):
     texts = tangled_corpus()
     sets = [shingles(text) for text in texts]
@@ -57,7 +57,7 @@ def test_groups_equal_brute_force(spark, task_load):
     assert [row.component_id for row in rows] == smallest_reachable(range(len(sets)), alike(sets))
 
 
-@pytest.mark.parametrize("task_load", [500_000, 12_000])
+@pytest.mark.parametrize("task_load", [500_000, 2_400])
 def test_one_wide_region_is_split_without_losing_a_link(spark, task_load):
     rng = random.Random(10)
     starts = [1_000 * rng.randrange(6) + rng.randrange(120) for _ in range(260)]
