@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from importlib import metadata
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +21,11 @@ from funnelhouse.llm import arrays
 
 # Callers encode this many bytes of text at a time.
 SLAB_BYTES = 4 << 20
-# A worker forgets the words it has seen when they become more than this.
+# When a worker knows more words than this, it forgets the half that it has needed least.
 REMEMBERED_WORDS = 1_000_000
-TEXTS_PER_CALL = 4_096
+WORDS_PER_CALL = 256
+# A rare word of one token, which is put between the words that are encoded in one call.
+DIVIDER = " ~"
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of non-null `texts` as a ragged array."""
         if not self.word_local:
-            encoded = _encode_each(self.path, texts)
+            encoded = pa.array(_load(self.path)(_decoded(texts)), pa.list_(pa.uint32()))
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
         words, first_words = _cut_before_spaces(texts)
         words = words.dictionary_encode()
@@ -65,25 +68,46 @@ class _WordMemory:
     """The ids of the words that this worker has encoded so far."""
 
     def __init__(self, path: str):
-        self.path = path
-        self._forget()
-
-    def _forget(self) -> None:
+        self.encode = _load(path)
+        self.divider = self.encode([DIVIDER])[0]
         self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self.uses = np.zeros(0, np.int32)
 
     def ids_of(self, distinct_words: pa.Array) -> pa.ListArray:
         if len(self.words) > REMEMBERED_WORDS:
-            self._forget()
+            kept = np.argsort(self.uses)[-REMEMBERED_WORDS // 2 :]
+            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+            self.uses = self.uses[kept] // 2
         asked = pc.index_in(self.words, distinct_words).fill_null(-1).to_numpy()
         places = np.full(len(distinct_words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new_words = distinct_words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new_words))
-        new_ids = _encode_each(self.path, new_words)
+
+        starts = range(0, len(new_words), WORDS_PER_CALL)
+        new_ids = [self._encode_words(new_words.slice(at, WORDS_PER_CALL)) for at in starts]
         self.words = pa.concat_arrays([self.words, new_words])
-        self.ids = pa.concat_arrays([self.ids, new_ids])
+        self.ids = pa.concat_arrays([self.ids, *new_ids])
+        self.uses = np.pad(self.uses + (asked >= 0), (0, len(new_words)))
         return self.ids.take(places)
 
+    def _encode_words(self, new_words: pa.Array) -> pa.ListArray:
+        """Encode the words as one text, which halves the cost, unless they cannot be told apart.
+
+        A text's first word has no space before it, and so is always encoded alone.
+        """
+        words = _decoded(new_words)
+        is_spaced = np.array([word.startswith(" ") and not word[-1].isspace() for word in words])
+        joined = "".join(word + DIVIDER for word in compress(words, is_spaced))
+        ids = np.array(self.encode([joined])[0], np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self.divider))
+        if len(self.divider) != 1 or len(ends) != is_spaced.sum():
+            return pa.array(self.encode(words), self.ids.type)
+        bounds = np.r_[0, ends - np.arange(len(ends))]
+        together = pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+        alone = pa.array(self.encode(list(compress(words, ~is_spaced))), self.ids.type)
+        return pa.concat_arrays([alone, together]).take(is_spaced.argsort(stable=True).argsort())
+
 
 @lru_cache(maxsize=1)
 def _word_memory(path: str) -> _WordMemory:
@@ -99,16 +123,16 @@ def _load(path: str) -> Callable[[list[str]], list[list[int]]]:
     model = tokenizers.Tokenizer.from_file(path)
     model.no_truncation()
     model.no_padding()
-    return lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(text: str) -> list[int]:
+        return model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    return lambda texts: list(map(encode, texts))
 
 
-def _encode_each(path: str, texts: pa.Array) -> pa.ListArray:
-    encode, id_lists = _load(path), pa.list_(pa.uint32())
-    parts = [pa.array([], id_lists)]
-    for start in range(0, len(texts), TEXTS_PER_CALL):
-        some = texts.slice(start, TEXTS_PER_CALL).cast(pa.binary()).to_pylist()
-        parts.append(pa.array(encode([text.decode(errors="replace") for text in some]), id_lists))
-    return pa.concat_arrays(parts)
+def _decoded(texts: pa.Array) -> list[str]:
+    data = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in data]
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
