@@ -10,6 +10,7 @@ length and joins them to their places. The packing is thus global, not one per p
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -23,9 +24,6 @@ from pyspark.sql.types import StructType
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tokenizer import SLAB_BYTES, Tokenizer
 
-# Pieces of one length are numbered in bands of about this many.
-BAND_ROWS = 10_000
-
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -86,7 +84,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"Every piece must hold from 1 to {capacity} tokens")
 
-    bands = max(histogram.values(), default=0) // BAND_ROWS + 1
+    # Neither the pieces in a band nor the bands of a length are then many.
+    bands = math.isqrt(max(histogram.values(), default=1))
     band = F.pmod("draw", F.lit(bands))
     numbered = frames.total_before(stored, "length", band, ["draw"], F.lit(1), "number")
 

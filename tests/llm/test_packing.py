@@ -53,8 +53,7 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
     assert len(plan) <= 4 * 512
 
 
-def test_sequences_hold_every_document_exactly(spark, monkeypatch):
-    monkeypatch.setattr(packing, "BAND_ROWS", 7)
+def test_sequences_hold_every_document_exactly(spark):
     rng, file = random.Random(13), Tokenizer.named(queries.PACKING_VOCABULARY, word_local=True)
     rows = [(n, prose(rng, rng.randrange(20))) for n in range(100)] + [(None, "twice over")] * 30
     rows += [(100, None), (101, "a " * 63), (102, "a " * 64), (103, prose(rng, 2_000))]
