@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import named
 from funnelhouse.llm import frames
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -177,6 +178,6 @@ def _repeated_words(windows: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda so_far, more: so_far + more)
 
-    placed = F.transform(windows, lambda hash, at: F.struct(hash.alias("hash"), at.alias("start")))
+    placed = F.transform(windows, lambda window, at: F.struct(*named(hash=window, start=at)))
     total = frames.bind(frames.bind(F.sort_array(placed), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(0)

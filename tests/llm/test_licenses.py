@@ -1,3 +1,5 @@
+"""The documents here are made up for the tests, and their notices are altered on purpose."""
+
 from __future__ import annotations
 
 import random
