@@ -74,9 +74,11 @@ class CatchUp(Scope):
         if sum(day.older for day in days) == rows_since:
             rows = rows.where(is_new)
 
-        first_day = max([first_day, *(day.day.toordinal() - OVERLAP_DAYS for day in days)])
-        rows_since = sum(day.rows for day in days if day.day.toordinal() >= first_day)
-        return Batch(rows, (max([last_seq, *(day.seq for day in days)]), first_day, rows_since))
+        pulled = {day.day.toordinal(): day.rows for day in days if day.day}
+        first_day = max(first_day, max(pulled, default=0) - OVERLAP_DAYS)
+        rows_since = sum(count for day, count in pulled.items() if day >= first_day)
+        last_seq = max([last_seq, *(day.seq or 0 for day in days)])
+        return Batch(rows, (last_seq, first_day, rows_since))
 
 
 @dataclass(frozen=True)

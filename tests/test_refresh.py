@@ -19,7 +19,7 @@ from funnelhouse.jobs.loading.scopes import CatchUp, DateRange, Full, Incrementa
 from funnelhouse.jobs.upkeep import writeback
 from funnelhouse.model import tables
 from funnelhouse.session import run_together
-from funnelhouse.sources import feeds
+from funnelhouse.sources import feeds, layout
 from funnelhouse.sources.feeds import Feeds
 from funnelhouse.sources.store import Store, Table, TableNotLoadedError
 from tests.support.compare import assert_same_rows, dicts, sql_rows, tuples
@@ -36,6 +36,19 @@ def loaded(spark, messy_dir, tmp_path_factory) -> Store:
     return store
 
 
+def test_bucketed_tables_take_loads_like_any_other(spark, messy_dir, store, monkeypatch):
+    monkeypatch.setattr(layout, "buckets_for", lambda size: 2)
+    specs = [tables.AD_DAILY, tables.AD_WINDOWS, tables.FORMS, tables.WEB_REPORTS[0]]
+    load(Feeds(spark, messy_dir), store, specs, Full(before=date(2026, 7, 15)))
+    # A new session knows none of the tables.
+    for known in spark.catalog.listTables(pattern="fact_*"):
+        spark.sql(f"DROP TABLE {known.name}")
+    wh, whole = load(Feeds(spark, messy_dir), store, specs, CatchUp()), open_feeds(spark, messy_dir)
+    for spec in specs:
+        assert_same_rows(dicts(wh.table(spec)), dicts(whole.table(spec)))
+    assert_same_rows(dicts(wh.ad_days(JULY)), dicts(whole.ad_days(JULY)))
+
+
 def test_a_run_without_new_rows_writes_nothing(spark, messy_dir, loaded):
     before = sorted(Path(loaded.folder).glob("*/*"))
     assert refresh(Feeds(spark, messy_dir), loaded, CatchUp(), CRM_HISTORY) == {}
