@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     moves: list[DataFrame] = []
     while not moves or not edges.isEmpty():
-        hubs = cut_lineage(skew.hot_keys(edges, "node"))
+        hubs = skew.hot_keys(edges, "node")
         targets = cut_lineage(_choose_targets(edges, hubs, seed=len(moves)))
         edges = cut_lineage(_contract(edges, targets, hubs))
         moves.append(targets)
