@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.jobs.loading import derived
-from funnelhouse.jobs.loading.scopes import Scope
+from funnelhouse.jobs.loading.scopes import Batch, Scope
 from funnelhouse.model import tables
 from funnelhouse.model.catalog import Catalog
 from funnelhouse.model.tables import FeedTable
@@ -47,8 +48,9 @@ def refresh(
     it was, is listed in `LOAD_FAILURES` and stops no other step; but nothing is derived from a
     table that has never been loaded. Running again after any stop is safe.
     """
+    load_table = partial(_load_table, landing, store, scope, _batches(landing, scope))
     stages = [
-        {spec.name: partial(_load_table, landing, store, scope, spec) for spec in specs},
+        {spec.name: partial(load_table, spec) for spec in specs},
         {
             tables.TIMELINE.name: partial(derived.refresh_timeline, store),
             tables.BRIDGE.name: partial(derived.refresh_bridge, store),
@@ -66,14 +68,30 @@ def load(
     landing: Feeds, store: Store, specs: Sequence[FeedTable], scope: Scope | None = None
 ) -> StoredWarehouse:
     """Load just these tables, side by side, and raise if any of them fails."""
-    run_together(store.spark, partial(_load_table, landing, store, scope or Scope()), specs)
+    scope = scope or Scope()
+    load_table = partial(_load_table, landing, store, scope, _batches(landing, scope))
+    run_together(store.spark, load_table, specs)
     return StoredWarehouse(store)
 
 
-def _load_table(landing: Feeds, store: Store, scope: Scope, spec: FeedTable) -> None:
+def _batches(landing: Feeds, scope: Scope) -> Callable[..., Batch]:
+    """Work out a feed's batch once for all of its tables that stand at the same mark."""
+    locks = {feed: Lock() for feed in feeds.SCHEMAS}
+    planned = cache(lambda feed, mark: scope.batch(feed, landing.read(feed), mark))
+
+    def batch_of(feed: str, mark: tuple[int, ...]) -> Batch:
+        with locks[feed]:
+            return planned(feed, mark)
+
+    return batch_of
+
+
+def _load_table(
+    landing: Feeds, store: Store, scope: Scope, batch_of: Callable[..., Batch], spec: FeedTable
+) -> None:
     table = store.table(spec)
     starts_anew = scope.replaces_tables or not table.version
-    raw, mark = scope.batch(spec.feed, landing.read(spec.feed), table.built_from)
+    raw, mark = batch_of(spec.feed, table.built_from)
     if not starts_anew and raw.isEmpty():
         return
     rows = spec.build(raw, lambda: Catalog(landing.read(feeds.CATALOG)))
