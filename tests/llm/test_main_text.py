@@ -70,11 +70,11 @@ def test_long_and_deeply_nested_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "Deep.", 0.5) == "Deep."
 
 
-FRAGMENTS = "<p> </p> <div </div> <![x <!-- --> <li> <h1> </h2> <a> <script> &# ; > < x . \0".split()
+SCRAPS = "<p> </p> <div </div> <![x <!-- --> <li> <h1> </h2> <a> <script> &# ; > < x . \0".split()
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(SCRAPS), max_size=25).map("".join))
 def test_no_markup_is_too_broken(page):
     text = main_text(page, 0.5)
     assert text == text.strip()
