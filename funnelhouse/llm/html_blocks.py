@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -21,7 +22,7 @@ UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe label noembed noframes noscript object script select
     style svg template textarea title video""".split()
 )
-LAYOUT_TAGS = frozenset("center div form table td tr".split())
+LAYOUT_TAGS = frozenset("center div form main table td tr".split())
 # Elements that a page may leave out altogether.
 IMPLIED_TAGS = frozenset("html head body thead tbody tfoot".split())
 # The open elements, besides a paragraph, that a start tag ends.
@@ -34,6 +35,7 @@ _STATE_CLASS = re.compile(
     r"(?<!\S)(?:(?:has|no|with|tag|category)[-_]\S*|\S*-(?:open|closed)(?!\S))"
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NUMBER = re.compile(r"\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -41,8 +43,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class TagPath:
     """A chain of elements from the root. Siblings with the same tag and names share one.
 
-    Where a chain `is_bare`, without any name or telling tag, only their order sets the parts of a
-    page apart, so there each container has a path of its own.
+    Containers must also agree in the numbers in their names, as "col-8" and "col-4" do not. Where
+    a chain `is_bare`, without any name or telling tag, only their order sets the parts of a page
+    apart, so there each container has a path of its own.
     """
 
     tag: str
@@ -80,6 +83,18 @@ def read_blocks(html: str, hiding_names: frozenset[str]) -> tuple[list[TagPath],
     return [reader.stack[0].path, *reader.paths.values()], reader.blocks
 
 
+def totals_below(
+    paths: list[TagPath], blocks: list[Block], measure: Callable[[Block], int]
+) -> Counter[TagPath]:
+    """For each path, the sum of `measure` over its own blocks and those of all paths below it."""
+    totals = Counter()
+    for block in blocks:
+        totals[block.path] += measure(block)
+    for path in reversed(paths[1:]):
+        totals[path.parent] += totals[path]
+    return totals
+
+
 class _Reader(HTMLParser):
     def __init__(self, hiding_names: frozenset[str]):
         super().__init__()
@@ -108,7 +123,8 @@ class _Reader(HTMLParser):
         hides |= bool(_HIDING_STYLE.search(given.get("style", "")))
         path = outer.path
         if tag in BLOCK_TAGS:
-            path = self.path_below(path, tag, names)
+            numbers = tuple(_NUMBER.findall(naming)) if tag in LAYOUT_TAGS | {"section"} else ()
+            path = self.path_below(path, tag, names, numbers)
         else:
             hides |= bool(names & self.hiding_names) and not self.open_tags["pre"]
         is_link = outer.is_link or (tag == "a" and "href" in given)
@@ -137,9 +153,11 @@ class _Reader(HTMLParser):
         # Browsers read `<![...` as a comment, whereas the base class raises on unknown keywords.
         return self.parse_bogus_comment(start, report)
 
-    def path_below(self, parent: TagPath, tag: str, names: frozenset[str]) -> TagPath:
+    def path_below(
+        self, parent: TagPath, tag: str, names: frozenset[str], numbers: tuple[str, ...]
+    ) -> TagPath:
         is_bare = parent.is_bare and not names and tag in LAYOUT_TAGS
-        key = (parent, tag, names, len(self.paths) if is_bare else None)
+        key = (parent, tag, names, len(self.paths) if is_bare else numbers)
         path = self.paths.setdefault(key, TagPath(tag, names, parent, is_bare))
         path.elements += 1
         return path

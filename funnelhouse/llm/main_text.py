@@ -10,13 +10,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.llm import frames
-from funnelhouse.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from funnelhouse.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks, totals_below
 
 # The tags, and the words in class, id and role, by which authors mark the parts of a page.
 CONTENT_TAGS = frozenset("article main".split())
@@ -42,6 +43,11 @@ SPILL = 0.2
 # The weights of text inside a content tag and inside a content name; other text weighs 1.
 TAGGED_WEIGHT = 50
 NAMED_WEIGHT = 4
+# Further factors for the part of the page that holds the headline, and for comments and teasers.
+HEADED_WEIGHT = 3
+RECORD_WEIGHT = 0.25
+# No byline, date line or site motto is taken to be longer than this.
+BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "html") -> DataFrame:
@@ -64,14 +70,17 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
 def main_text(html: str, threshold: float) -> str:
     paths, blocks = read_blocks(html, FURNITURE_NAMES)
     weights = _weights(paths, blocks)
-    blocks = [block for block in blocks if weights[block.path] and not _is_link_list(block)]
-    lengths, marks = (_smooth(paths, ratios) for ratios in _ratios(blocks, weights))
+    blocks = [block for block in blocks if weights[block.path]]
+    weights = _weigh_layout(paths, blocks, weights)
+    blocks = [block for block in blocks if not _is_link_list(block)]
+    inner = _inner_paths(paths, blocks)
+    lengths, marks = (_smooth(paths, inner, ratios) for ratios in _ratios(blocks, weights))
     fused = {path: math.sqrt(lengths[path] * marks[path]) for path in paths}
     needed = threshold * max(fused.values())
     chosen = [at for at, block in enumerate(blocks) if fused[block.path] >= needed]
 
     # The headline often stands above the part that holds the paragraphs.
-    headlines = [at for at, block in enumerate(blocks) if block.path.tag == "h1"]
+    headlines = [at for at, block in enumerate(blocks) if _is_headline(block)]
     if chosen and set(headlines).isdisjoint(chosen):
         chosen = [at for at in headlines if at < chosen[0]][-1:] + chosen
     return "\n".join(blocks[at].text for at in chosen)
@@ -81,13 +90,29 @@ def _is_link_list(block: Block) -> bool:
     return block.path.tag not in HEADINGS | {"p"} and 3 * block.link_chars > 2 * len(block.text)
 
 
+def _is_headline(block: Block) -> bool:
+    """A top heading that is mostly a link is taken for the site's name."""
+    return block.path.tag == "h1" and 2 * block.link_chars < len(block.text)
+
+
+def _is_prose(block: Block) -> bool:
+    return block.path.tag not in HEADINGS and len(block.text) - block.link_chars > BYLINE_CHARS
+
+
+def _is_byline(block: Block) -> bool:
+    """Whether the block could open a comment or a teaser: a name, a date or a linked title."""
+    is_label = block.path.tag == "div" and not PUNCTUATION.match(block.text[-1])
+    return not _is_prose(block) and (is_label or block.link_chars > 0)
+
+
 def _weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
     """What the markup says of each path: 0 for furniture, more than 1 for marked content."""
-    chars, has_headline = defaultdict(int), set()
-    for block in blocks:
-        chars[block.path] += len(block.text) - block.link_chars
+    chars = totals_below(paths, blocks, lambda block: len(block.text) - block.link_chars)
+    has_headline = set()
+    if not any(map(_is_headline, blocks)):
+        opening = takewhile(lambda block: not _is_prose(block), blocks)
+        has_headline = {block.path for block in opening if block.path.tag == "h2"}
     for path in reversed(paths[1:]):
-        chars[path.parent] += chars[path]
         if path.tag in ("h1", "main") or path in has_headline:
             has_headline.add(path.parent)
 
@@ -107,6 +132,54 @@ def _weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
     return weights
 
 
+def _weigh_layout(
+    paths: list[TagPath], blocks: list[Block], weights: dict[TagPath, float]
+) -> dict[TagPath, float]:
+    """Adjust `weights` by the page's arrangement, which matters most where names say nothing."""
+    headlines, prose, bylines = (
+        totals_below(paths, blocks, test) for test in (_is_headline, _is_prose, _is_byline)
+    )
+    headed, records = _headed_parts(paths, headlines, prose, bylines), _records(paths, bylines)
+    adjusted = dict(weights)
+    for path in paths[1:]:
+        if path in headed or path.parent in headed:
+            headed.add(path)
+            adjusted[path] *= HEADED_WEIGHT
+        elif path.parent in records:
+            records.add(path)
+            adjusted[path] = adjusted[path.parent]
+        elif path in records and not headlines[path]:
+            # Beside a headed part, a teaser gains nothing from being tagged as an article.
+            adjusted[path] = RECORD_WEIGHT * weights[path.parent if headed else path]
+        else:
+            records.discard(path)
+    return adjusted
+
+
+def _headed_parts(
+    paths: list[TagPath], headlines: Counter, prose: Counter, bylines: Counter
+) -> set[TagPath]:
+    """The smallest parts with both a headline and prose, and the part that follows a mere lead."""
+    with_both = {path for path in paths[1:] if headlines[path] and prose[path]}
+    headed, previous = with_both - {path.parent for path in with_both}, {}
+    leads = {path for path in headed if prose[path] == 1}
+    for path in filter(prose.get, paths[1:]):
+        if previous.get(path.parent) in leads and bylines[path] < prose[path]:
+            headed.add(path)
+        previous[path.parent] = path
+    return headed
+
+
+def _records(paths: list[TagPath], bylines: Counter) -> set[TagPath]:
+    """Likely comments and teasers: three or more like siblings, each with a byline or a few."""
+    kinds = defaultdict(list)
+    for path in paths[1:]:
+        if path.elements <= bylines[path] <= 4 * path.elements:
+            kinds[path.parent, path.tag, path.names].append(path)
+    lists = (alike for alike in kinds.values() if sum(path.elements for path in alike) > 2)
+    return set().union(*lists)
+
+
 def _ratios(blocks: list[Block], weights: dict[TagPath, float]) -> tuple[dict, dict]:
     """Each path's text length and punctuation: the geometric mean of total and total per block."""
     by_path = defaultdict(list)
@@ -120,27 +193,35 @@ def _ratios(blocks: list[Block], weights: dict[TagPath, float]) -> tuple[dict, d
     return lengths, marks
 
 
-def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Let paths borrow from their neighbours in the tree.
-
-    A ratio rises undiminished to the part of the page that holds the text, and fades from there
-    on. Everything below an element inherits what reached it, so headings, lists and tables score
-    like the paragraphs they stand among.
-    """
-    in_article, with_text = set(), Counter(path.parent for path in ratios)
+def _inner_paths(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
+    """The paths that arrange text within a part of the page, rather than form a part."""
+    sizes = totals_below(paths, blocks, lambda block: 1)
+    single_blocks = Counter((path.parent, path.names) for path in paths if sizes[path] == 1)
+    in_article, inner = set(), set()
     for path in paths[1:]:
         parent = path.parent
         if parent in in_article or parent.tag == "article" or parent.names & ARTICLE_NAMES:
             in_article.add(path)
+        is_one_of_many = sizes[path] == 1 and single_blocks[parent, path.names] > 2
+        is_repeated = path.elements > 1 or is_one_of_many
+        is_paragraph = path.tag in ("div", "section") and is_repeated and parent != paths[0]
+        if path.tag in TEXT_TAGS or is_paragraph:
+            inner.add(path)
+    return inner | in_article
 
-    def is_within_part(path: TagPath) -> bool:
-        is_one_of_many = path.elements > 1 or path.is_bare and with_text[path.parent] > 2
-        is_paragraph = path.tag in ("div", "section") and is_one_of_many and path.parent != paths[0]
-        return path.tag in TEXT_TAGS or path in in_article or is_paragraph
 
+def _smooth(
+    paths: list[TagPath], inner: set[TagPath], ratios: dict[TagPath, float]
+) -> dict[TagPath, float]:
+    """Let paths borrow from their neighbours in the tree.
+
+    A ratio rises undiminished to the part of the page that holds the text, and fades from there
+    on. Everything below an element inherits what reached it, so headings, lists and tables score
+    like the paragraphs they stand among.
+    """
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        rising = smoothed[path] * (1 if is_within_part(path) else SPILL)
+        rising = smoothed[path] * (1 if path in inner else SPILL)
         smoothed[path.parent] = max(smoothed[path.parent], rising)
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent])

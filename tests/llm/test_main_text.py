@@ -19,6 +19,9 @@ BODY = f"<p>{FIRST}</p><h2>What next</h2><ul><li>Paint<li>Lights</ul><p>{SECOND}
 ARTICLE = "\n".join(["Harbour open", FIRST.strip(), "What next", "Paint", "Lights", SECOND.strip()])
 LINKS = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News, views and more.</a></li></ul>"
 CHATTER = "<p>I was there, and it is true. Well done, all of you! It took long, though.</p>" * 12
+NOTICE = "We use cookies, as all sites do, to count our readers. By reading on, you agree."
+THREAD = "<div><div><a href='/u'>Sam</a> today</div><p>I was there, and it is true. Bravo!</div>"
+TEASER = "<h4><a href='/t'>Bridge shut</a></h4><p>The old bridge, built in 1901, shuts for a month."
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Paper</h1></header><nav>{LINKS}</nav><main><article><header>
@@ -41,6 +44,28 @@ LAYOUTS = {
         <div class="share">Share this, please.</div></div><div class="comment">{CHATTER}</div>""",
     "table in a form": f"""<form><table><tr><td class="l">{LINKS}<td><h1>Harbour open</h1>{BODY}
         <tr><td class="z">Since 1901.</table><label>Search</label><input></form>""",
+    "numbered columns": f"""<div class="row"><div class="col-8"><h1>Harbour open</h1>{BODY}</div>
+        <div class="col-4"><p>{NOTICE}</p></div></div>""",
+    "numbered paragraphs": f"""<div>{NOTICE}</div><div><h1>Harbour open</h1>
+        <div id="p1">{FIRST}</div><div id="p2">What next</div><div id="p3">Paint</div>
+        <div id="p4">Lights</div><div id="p5">{SECOND}</div></div>""",
+    "wrapped paragraphs": f"""<div><p>{NOTICE}</div><div><h1>Harbour open</h1>
+        {BODY.replace("<p>", "<div><p>").replace("</p>", "</p></div>")}</div>""",
+    "unnamed comments": f"<div><h1>Harbour open</h1>{BODY}</div><div>{THREAD * 200}</div>",
+    "unnamed teasers": f"""<div><h1>Harbour open</h1>{BODY}</div>
+        <ul>{f"<li>{TEASER}</li>" * 40}</ul>""",
+    "teasers tagged as articles": f"""<div><h1>Harbour open</h1>{BODY}</div>
+        <div>{f"<article>{TEASER}</article>" * 6}</div>""",
+    "comments beside the article": f"""<main><div><h1>Harbour open</h1>{BODY}</div>
+        <section>{THREAD * 30}</section></main>""",
+    "lead beside the headline": f"""<div class="top"><h1>Harbour open</h1><p>{FIRST}</div>
+        <div class="rest">{BODY.partition("</p>")[2]}</div><div class="end">Since 1901.</div>""",
+    "site name as headline": f"""<div><h1><a href="/">The Paper</a></h1><p>{NOTICE}</div>
+        <div><h2>Harbour open</h2>{BODY}</div>""",
+    "bare sections": f"""<div><section><h1>Harbour open</h1>
+        {BODY.replace("<h2>", "</section><section><h2>")}</section></div><div>{NOTICE}</div>""",
+    "lesser headline in a wrapper": f"""<div class="page sidebar-left"><div class="content">
+        <h2>Harbour open</h2>{BODY}</div><div class="sidebar"><p>{NOTICE}</div></div>""",
 }
 
 
