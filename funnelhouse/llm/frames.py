@@ -75,8 +75,8 @@ def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step write its result, and then remove the working tables that it wrote on the way."""
 
     @wraps(step)
-    def run(*arguments) -> DataFrame:
-        return tidily(partial(step, *arguments), materialize)
+    def run(*arguments, **options) -> DataFrame:
+        return tidily(partial(step, *arguments, **options), materialize)
 
     return run
 

@@ -18,6 +18,7 @@ from funnelhouse.llm import frames, voronoi
 from funnelhouse.llm.shards import Shards, keyed_texts
 from funnelhouse.llm.shingles import profile_documents
 from funnelhouse.operators.components import connected_components
+from funnelhouse.operators.totals import add_up
 
 
 @dataclass(frozen=True)
@@ -43,27 +44,31 @@ class JaccardJoin:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")
 
-    def group(self, docs: DataFrame) -> DataFrame:
-        """Add `n_shingles`, and `component_id`: the smallest id that a chain of links reaches."""
-        groups = self._groups(docs).select("key", "n_shingles", "component_id")
+    def group(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Add `n_shingles`, and `component_id`: the smallest id that a chain of links reaches.
+
+        `count_links` also adds `n_links`, the other rows linked directly. Groups need only enough
+        links to connect them, whereas exact counts cost quadratic work in a large, loose group.
+        """
+        groups = self._groups(docs, count_links).drop("is_first")
         return frames.attach(docs, frames.row_key(self.doc_id, self.text), groups)
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each group, that with the smallest id, and one of each repeated row."""
         key = frames.spare_name(docs, "key")
-        firsts = self._groups(docs).where("is_first").select(F.col("key").alias(key))
+        groups = self._groups(docs, count_links=False)
+        firsts = groups.where("is_first").select(F.col("key").alias(key))
         keyed = docs.withColumn(key, frames.row_key(self.doc_id, self.text))
         return keyed.dropDuplicates([key]).join(firsts, key, "semi").drop(key)
 
     @frames.materialized
-    def _groups(self, docs: DataFrame) -> DataFrame:
-        """One row per row `key`, with `n_shingles`, `component_id` and `is_first` in its group."""
+    def _groups(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """One row per row `key`, with the columns of `group` and `is_first` in its group."""
         shards = Shards.deal(*keyed_texts(docs, self.doc_id, self.text), "key")
         profiles = frames.materialize(profile_documents(shards, self.width, self.percent))
         # Documents with equal sets are one node from here on.
-        candidates = profiles.dropna(subset="node")
-        sets = candidates.select("node", "oddness", "shingles").dropDuplicates(["node"])
-        members = frames.materialize(_first_regions(candidates, self.percent).join(sets, "node"))
+        regions = _first_regions(profiles.dropna(subset="node"), self.percent)
+        members = frames.materialize(regions.join(_distinct_sets(profiles), "node"))
         links = frames.materialize(voronoi.link_regions(members, self.percent, self.task_load))
         components = frames.materialize(connected_components(links).select("node", "component"))
 
@@ -75,9 +80,33 @@ class JaccardJoin:
         )
         first = F.min(F.struct(F.isnull("id").alias("has_no_id"), "id", "key")).alias("first")
         firsts = frames.materialize(placed.groupBy("component").agg(first))
-        return placed.join(firsts, "component").selectExpr(
+        groups = placed.join(firsts, "component").selectExpr(
             "key", "n_shingles", "first.id AS component_id", "first.key = key AS is_first"
         )
+        if not count_links:
+            return groups
+        counts = self._link_counts(docs, profiles, components)
+        return groups.join(counts, "key", "left").fillna({"n_links": 0})
+
+    def _link_counts(
+        self, docs: DataFrame, profiles: DataFrame, components: DataFrame
+    ) -> DataFrame:
+        """`n_links` of each row `key` that has shingles, counted within its component."""
+        repeats = docs.groupBy(frames.row_key(self.doc_id, self.text).alias("key")).count()
+        nodes = profiles.where("n_shingles > 0").selectExpr("key", "ifnull(node, key) AS node")
+        rows = frames.materialize(nodes.distinct().join(repeats, "key"))
+        copies = frames.materialize(rows.groupBy("node").agg(F.sum("count").alias("copies")))
+
+        regions = copies.join(components.withColumnRenamed("component", "region"), "node")
+        members = frames.materialize(regions.join(_distinct_sets(profiles), "node"))
+        links = voronoi.count_links(members, self.percent, self.task_load)
+        totals = add_up(["node"], links, copies.selectExpr("node", "copies - 1 AS links"))
+        return rows.join(frames.materialize(totals), "node").selectExpr("key", "links AS n_links")
+
+
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    candidates = profiles.dropna(subset="node")
+    return candidates.select("node", "oddness", "shingles").dropDuplicates(["node"])
 
 
 def _first_regions(candidates: DataFrame, percent: int) -> DataFrame:

@@ -1,0 +1,12 @@
+-- The distinct five-word shingles of each document. A shorter text is one shingle.
+WITH split AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+)
+SELECT DISTINCT doc_id,
+       unnest([array_to_string(words[n:n + 4], ' ')
+               FOR n IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+FROM split WHERE len(words) > 0

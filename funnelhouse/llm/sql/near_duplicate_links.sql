@@ -1,0 +1,4 @@
+-- uses: near_duplicate_groups, similar_documents
+SELECT doc_id, n_shingles, component_id, count(*) FILTER (other_id != doc_id) AS n_links
+FROM near_duplicate_groups LEFT JOIN similar_documents USING (doc_id)
+GROUP BY doc_id, n_shingles, component_id

@@ -1,0 +1,9 @@
+-- uses: document_shingles
+-- Every pair with a common shingle is compared, in both orders and each document with itself.
+WITH sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM document_shingles
+)
+SELECT a.doc_id, b.doc_id AS other_id
+FROM sized a JOIN sized b USING (shingle)
+GROUP BY a.doc_id, b.doc_id, a.size, b.size
+HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))

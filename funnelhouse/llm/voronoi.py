@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tiles import into_tiles
-from funnelhouse.operators.totals import stack
+from funnelhouse.operators.totals import add_up, stack
 
 PIVOTS = 8
 # A split must leave at most this share of a region's pairs to be worth its copies.
@@ -67,6 +67,46 @@ def link_regions(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     return stack(found, *links)
 
 
+def count_links(members: DataFrame, percent: int, task_load: int) -> DataFrame:
+    """Each `node` with `links`: the `copies` of the other members that are `percent` alike.
+
+    `members` are as for `link_regions`, with their `copies`, but each lies in one region only.
+    Those within half the radius of the region's pivot all link with each other, by the triangle
+    inequality, and are only added up. The rest meet the whole region in tiles, which return counts
+    and never pairs.
+    """
+
+    def count_in_tile(key: tuple, tile: pa.Table) -> pa.Table:
+        _, low, high = (part.as_py() for part in key)
+        blocks, copies = (tile[name].to_numpy() for name in ("block", "copies"))
+        sides = (np.flatnonzero(blocks == block) for block in (low, high))
+        links = _TaskJoin(tile, percent).count(*sides, copies)
+        return pa.table({"node": tile["node"], "links": links})
+
+    frames.expose_package(members.sparkSession)
+    placed = frames.materialize(_settle_around_pivot(members, percent))
+    regions = placed.groupBy("region").agg(
+        F.sum(F.when(F.col("is_settled"), F.col("copies"))).alias("settled_copies"),
+        *_open_and_settled_blocks(task_load),
+    )
+    sized = placed.join(frames.materialize(regions), "region")
+    certain = sized.where("is_settled").selectExpr("node", "settled_copies - copies AS links")
+    tiles = _tile(sized).groupBy("region", "low", "high")
+    measured = tiles.applyInArrow(count_in_tile, "node binary, links long")
+    return add_up(["node"], certain, measured)
+
+
+def _settle_around_pivot(members: DataFrame, percent: int) -> DataFrame:
+    """Add `is_settled`: the member is within half the radius of its region's least odd one."""
+    best = members.groupBy("region").agg(F.min(F.struct("oddness", "node"))["node"].alias("node"))
+    pivots = members.join(best, ["region", "node"]).selectExpr("region", "shingles AS pivot")
+    shared = F.size(F.array_intersect("shingles", "pivot")).cast("long")
+    measured = members.join(frames.materialize(pivots), "region").withColumn("shared", shared)
+    either = F.size("shingles") - F.col("shared") + F.size("pivot")
+    is_settled = 200 * F.col("shared") >= (100 + percent) * either
+    return measured.withColumn("is_settled", is_settled).drop("pivot", "shared")
+
+
 def _window(percent: int) -> float:
     return 2 * (1 - percent / 100) + TOLERANCE
 
@@ -145,6 +185,12 @@ def _judge_splits(placed: DataFrame, task_load: int) -> DataFrame:
     pairs_left = sum(F.count_if(F.array_contains("cells", cell)) ** 2 for cell in range(PIVOTS))
     return placed.groupBy("region").agg(
         (pairs_left <= USEFUL_SPLIT * F.count("*") ** 2).alias("is_useful"),
+        *_open_and_settled_blocks(task_load),
+    )
+
+
+def _open_and_settled_blocks(task_load: int) -> tuple[Column, Column]:
+    return (
         _blocks(task_load, ~F.col("is_settled")).alias("open_blocks"),
         _blocks(task_load, F.col("is_settled")).alias("settled_blocks"),
     )
@@ -176,7 +222,7 @@ class _TaskJoin:
         while regions:
             region = regions.pop()
             pivots, distances = [], []
-            shingles = self.shingles[arrays.expand_ranges(self.bounds[region], self.sizes[region])]
+            shingles = self._shingles_of(region)
             while len(pivots) < PIVOTS and len(choice := self._open_members(region, pivots)):
                 pivots.append(choice[len(pivots) * len(choice) // PIVOTS])
                 shared, either = self._overlaps(pivots[-1], region, shingles)
@@ -187,6 +233,21 @@ class _TaskJoin:
                 is_left = ~np.isin(region, pivots)
                 regions += self._split(region[is_left], np.array(distances)[:, is_left])
 
+    def count(self, left: np.ndarray, right: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """For each member, the `copies` linked to it on the other side. The sides may be one."""
+        links, shingles = np.zeros(len(copies), np.int64), self._shingles_of(right)
+        is_one_block = np.array_equal(left, right)
+        for member in left:
+            shared, either = self._overlaps(member, right, shingles)
+            linked = right[100 * shared >= self.percent * either]
+            linked = linked[linked > member] if is_one_block else linked
+            links[member] += copies[linked].sum()
+            links[linked] += copies[member]
+        return links
+
+    def _shingles_of(self, members: np.ndarray) -> np.ndarray:
+        return self.shingles[arrays.expand_ranges(self.bounds[members], self.sizes[members])]
+
     def _open_members(self, region: np.ndarray, pivots: list[int]) -> np.ndarray:
         """The members outside the largest component. Every missing link has an end among them."""
         rest = np.setdiff1d(region, pivots, assume_unique=True)

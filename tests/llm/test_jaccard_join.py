@@ -57,6 +57,29 @@ def test_groups_equal_brute_force(spark, task_load):
     assert [row.component_id for row in rows] == smallest_reachable(range(len(sets)), alike(sets))
 
 
+@pytest.mark.parametrize("task_load", [500_000, 2_000])
+def test_link_counts_equal_brute_force(spark, task_load):
+    rows = list(enumerate(tangled_corpus()))
+    rows += rows[:20] + [(None, "one row, many times")] * 30 + [(-1, None)] * 3
+    links = Counter(end for link in alike([shingles(text) for _, text in rows]) for end in link)
+    docs = with_clashing_columns(documents(spark, rows), "n_links")
+    result = JaccardJoin(task_load=task_load).group(docs, count_links=True).collect()
+    found = Counter((row.doc_id, row.n_links) for row in result)
+    assert found == Counter((doc_id, links[at]) for at, (doc_id, _) in enumerate(rows))
+    assert kept_clashing_columns(result)
+
+
+def test_two_sets_at_half_the_radius_from_their_pivot_are_linked(spark):
+    # 0.1 from the first, and 0.2 from each other; the last is just too far from the second.
+    sets = [range(100), range(10, 100), range(90), range(89)]
+    rows = [(0, bytes([n]), float(n), list(own), 10**n) for n, own in enumerate(sets)]
+    members = spark.createDataFrame(
+        rows, "region long, node binary, oddness double, shingles array<long>, copies long"
+    )
+    counted = voronoi.count_links(members, 80, 500_000).sort("node").collect()
+    assert [row.links for row in counted] == [1_110, 101, 1_011, 101]
+
+
 @pytest.mark.parametrize("task_load", [500_000, 2_400])
 def test_one_wide_region_is_split_without_losing_a_link(spark, task_load):
     rng = random.Random(10)
@@ -91,10 +114,12 @@ def test_odd_rows_and_columns(spark):
     assert found == {(5, 1, 5): 3, (None, 1, 5): 1, (None, 0, None): 1}
     assert kept_clashing_columns(result)
     assert JaccardJoin().group(docs.limit(0)).collect() == []
+    assert JaccardJoin().group(docs.limit(0), count_links=True).collect() == []
 
 
-def test_sample_groups_equal_their_plain_sql(spark, sample_dir):
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.near_duplicate_links])
+def test_sample_groups_equal_their_plain_sql(spark, sample_dir, query):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-    expected = connection.sql(plain_sql.statement("near_duplicate_groups")).fetchall()
-    assert sorted(queries.near_duplicate_groups(spark, sample_dir).collect()) == sorted(expected)
+    expected = connection.sql(plain_sql.statement(query.__name__)).fetchall()
+    assert sorted(query(spark, sample_dir).collect()) == sorted(expected)
