@@ -25,6 +25,9 @@ SHARD_BYTES = 2 << 20
 # Shards are made smaller, down to this size, if that gives every shuffle partition one.
 MIN_SHARD_BYTES = 128 << 10
 SHARDS_PER_TASK = 8
+# A shuffle has a block for each pair of tasks, so beyond this many, tasks take more shards instead.
+# They hold one shard in memory at a time either way.
+MAX_TASKS = 50_000
 # A row that is repeated more often than this is reduced to two copies before it is dealt.
 MAX_ROW_COPIES = 16
 
@@ -46,7 +49,8 @@ class Shards:
         least = min(partitions, total_bytes // MIN_SHARD_BYTES + 1)
         count = max(math.ceil(total_bytes / SHARD_BYTES), least)
         shard = F.pmod(F.xxhash64(*identity), F.lit(count)).cast("int")
-        return cls(rows.withColumn("shard", shard), count, max(count // SHARDS_PER_TASK, least))
+        tasks = max(min(count // SHARDS_PER_TASK, MAX_TASKS), least)
+        return cls(rows.withColumn("shard", shard), count, tasks)
 
 
 @dataclass(frozen=True)
