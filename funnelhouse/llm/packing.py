@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tokenizer import SLAB_BYTES, Tokenizer
 
+# The pieces of a length are dealt onto this many piles, which are then used one after the other.
+PILES = 16
+
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -74,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     `pieces` need `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length is an
     error. Their other columns are carried along. Pieces of equal length are dealt in the order of
-    a hash, so reruns agree. No pieces give no rows.
+    a hash, so reruns agree. The copies of a repeated document lie a pile apart, and so share no
+    sequence once a pile outlasts one. No pieces give no rows.
     """
     carried = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64("doc_id", "piece").alias("draw")
@@ -90,7 +94,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     numbered = frames.total_before(stored, "length", band, ["draw"], F.lit(1), "number")
 
     plan = pieces.sparkSession.createDataFrame(_places(histogram, capacity))
-    nth = F.col("number") - F.col("first_number")
+    pile = F.col("number") % PILES
+    pile_start = pile * F.expr(f"stock DIV {PILES}") + F.least(pile, F.col("stock") % PILES)
+    nth = pile_start + F.expr(f"number DIV {PILES}") - F.col("first_number")
     placed = numbered.join(F.broadcast(plan), "length").where((nth >= 0) & (nth < F.col("pieces")))
     return placed.withColumn("nth", nth).selectExpr(
         "piece.*",
@@ -158,14 +164,15 @@ def fullest_combination(stock: Mapping[int, int], lengths: list[int], room: int)
 
 
 def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """For each length in each combination: which of its numbered pieces go there, and where."""
-    names = ["length", "first_number", "pieces", "per_sequence", "first_sequence", "first_offset"]
+    """For each length in each combination: which pieces of its `stock` go there, and where."""
+    names = "length stock first_number pieces per_sequence first_sequence first_offset".split()
     rows, dealt, sequence = [], Counter(), 0
     for combination, times in plan_sequences(histogram, capacity):
         offset = 0
         for length, copies in sorted(combination.items(), reverse=True):
-            rows.append((length, dealt[length], copies * times, copies, sequence, offset))
-            dealt[length] += copies * times
+            stock, pieces = histogram[length], copies * times
+            rows.append((length, stock, dealt[length], pieces, copies, sequence, offset))
+            dealt[length] += pieces
             offset += copies * length
         sequence += times
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)

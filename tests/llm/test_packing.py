@@ -85,6 +85,14 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens(spark, sa
     assert filled_sequences(rows, 4096) <= math.ceil(sum(row.length for row in rows) / 4096) + 1
 
 
+def test_the_copies_of_a_document_go_to_distant_sequences(spark):
+    rows = [(doc_id, 0, 5) for doc_id in range(205)] * 2
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    placed = packing.pack_pieces(pieces, 10).sort("doc_id", "sequence_id").collect()
+    assert filled_sequences(placed, 10) == 205
+    assert min(b.sequence_id - a.sequence_id for a, b in zip(placed[::2], placed[1::2])) > 10
+
+
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
     pieces = spark.createDataFrame([(1, 0, 11)], "doc_id long, piece int, length long")
     assert packing.pack_pieces(pieces.limit(0), 10).collect() == []
