@@ -8,7 +8,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from importlib import metadata
-from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -33,9 +32,9 @@ class Tokenizer:
     """A `tokenizers` (.json) or SentencePiece (.model) file, at the same path on every machine.
 
     Texts get no begin, end or padding tokens and are never truncated. Set `word_local` only if
-    the ids of a text are the ids of its words, each with the space before it, one after another.
-    That holds for the usual byte-level and word-end BPE. Each distinct word is then encoded once
-    per worker, which is many times faster.
+    the ids of a text are the ids of its words, each with the space or line feed before it, one
+    after another. That holds for word-end BPE, and for byte-level BPE that joins no white space to
+    what precedes it. Each distinct word is then encoded once per worker, many times faster.
     """
 
     path: str
@@ -84,29 +83,34 @@ class _WordMemory:
         new_words = distinct_words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new_words))
 
-        starts = range(0, len(new_words), WORDS_PER_CALL)
-        new_ids = [self._encode_words(new_words.slice(at, WORDS_PER_CALL)) for at in starts]
         self.words = pa.concat_arrays([self.words, new_words])
-        self.ids = pa.concat_arrays([self.ids, *new_ids])
+        self.ids = pa.concat_arrays([self.ids, self._encode_words(new_words)])
         self.uses = np.pad(self.uses + (asked >= 0), (0, len(new_words)))
         return self.ids.take(places)
 
-    def _encode_words(self, new_words: pa.Array) -> pa.ListArray:
-        """Encode the words as one text, which halves the cost, unless they cannot be told apart.
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text, which halves the cost, unless they cannot be told apart.
 
         A text's first word has no space before it, and so is always encoded alone.
         """
-        words = _decoded(new_words)
-        is_spaced = np.array([word.startswith(" ") and not word[-1].isspace() for word in words])
-        joined = "".join(word + DIVIDER for word in compress(words, is_spaced))
-        ids = np.array(self.encode([joined])[0], np.uint32)
+        data, bounds = arrays.unpack(words)
+        is_plain = _is_gap(data[bounds[:-1]]) & _ends_word(data, bounds[1:])
+        is_plain &= ~np.asarray(pc.match_substring(words, DIVIDER.strip()))
+        data, bounds = arrays.unpack(
+            pc.binary_join_element_wise(words.filter(is_plain), b"", DIVIDER.encode())
+        )
+        texts = arrays.pack(data, np.append(bounds[:-1:WORDS_PER_CALL], bounds[-1]))
+        ids = self._encode_each(texts).flatten().to_numpy()
         ends = np.flatnonzero(np.isin(ids, self.divider))
-        if len(self.divider) != 1 or len(ends) != is_spaced.sum():
-            return pa.array(self.encode(words), self.ids.type)
+        if len(self.divider) != 1 or len(ends) != is_plain.sum():
+            return self._encode_each(words)
         bounds = np.r_[0, ends - np.arange(len(ends))]
         together = pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
-        alone = pa.array(self.encode(list(compress(words, ~is_spaced))), self.ids.type)
-        return pa.concat_arrays([alone, together]).take(is_spaced.argsort(stable=True).argsort())
+        alone = self._encode_each(words.filter(~is_plain))
+        return pa.concat_arrays([alone, together]).take(is_plain.argsort(stable=True).argsort())
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(self.encode(_decoded(texts)), self.ids.type)
 
 
 @lru_cache(maxsize=1)
@@ -138,14 +142,25 @@ def _decoded(texts: pa.Array) -> list[str]:
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the number of words before each text and after the last.
 
-    A run of white space is never cut. Outside ASCII, white space starts with the UTF-8 byte C2
-    (two bytes long) or E1 to E3 (three bytes long).
+    A run of white space is never cut.
     """
     data, bounds = arrays.unpack(texts)
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    ends_word = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    gaps = np.flatnonzero(_is_gap(data))
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[spaces[ends_word]] = is_cut[bounds] = True
+    is_cut[gaps[_ends_word(data, gaps)]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return arrays.pack(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly no white space.
+
+    Outside ASCII, white space starts with the UTF-8 byte C2 (two bytes long) or E1 to E3 (three).
+    """
+    padded = np.pad(data, (3, 0))
+    last, second_last, third_last = (padded[3 - back :][places] for back in (1, 2, 3))
+    return (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
