@@ -128,12 +128,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
-def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `near_duplicate_groups`, with the number of documents that each is directly like."""
-    grouped = JaccardJoin().group(read_table(spark, data_dir, "documents"), count_links=True)
-    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
     taken = planned_mix(read_table(spark, data_dir, "documents")).taken()
