@@ -1,9 +1,10 @@
 """Mix sources to target weights along a low-discrepancy schedule, in Spark SQL alone.
 
-Each source's documents are shuffled, once per epoch, laid end to end and cut into blocks of equal
-size. The mix is a row of slots. Slot `n` belongs to the source in whose share of the unit interval
-the fractional part of `n` times the golden ratio lies, and a source's k-th slot takes its k-th
-block. Every stretch of slots, however short, thus holds the sources in nearly their proportions.
+Each source's documents are shuffled, once per epoch, laid end to end up to its target and cut into
+blocks of equal size, with a shorter one for the rest. The mix is a row of slots, one per block.
+Slot `n` has as its point the fractional part of `n` times the golden ratio. In the order of these
+points, each source gets as many slots as it has blocks, and its k-th slot takes its k-th block.
+Every stretch of slots, however short, thus holds the sources in nearly their shares of the blocks.
 
 Only ids and sizes are shuffled, and a large source is spread over many tasks.
 """
@@ -21,10 +22,8 @@ from pyspark.sql import functions as F
 from funnelhouse.llm import frames
 
 GOLDEN_FRACTION = Decimal("0.618033988749894848")
-# A source misses its target by a few blocks, so a small mix gets smaller blocks.
-MIN_SLOTS = 1 << 16
-# The unit interval is cut into this many cells, which makes finding a slot's source an equi-join.
-CELLS = 4_096
+# Ranked slots are cut into cells of this many, which makes finding a slot's source an equi-join.
+CELL_SLOTS = 1_024
 # Documents and slots are summed and numbered in bands of about this many.
 BAND_ROWS = 10_000
 
@@ -95,7 +94,8 @@ def mix_sources(
     `weight` is an expression over `source`, `source_size` and `source_number` (from 0 by code
     point, null last). Sources share the budget by weight, but none gets more than `max_epochs`
     times its size; the excess goes to the others, by weight again. A weight that is null or not
-    positive leaves the source out.
+    positive leaves the source out. Every source gives its target, rounded up to a whole word,
+    however small it is; `block_size` only says how finely the sources are interleaved.
 
     The null source is a source like any other. A null or empty text has size 0 and is never
     taken; a long one spans several blocks. Every row is a document of its own, also if it is
@@ -112,12 +112,10 @@ def mix_sources(
         )
     )
     sources = frames.materialize(_targets(sized, weight, budget_ratio, max_epochs))
-    budget = sources.agg(F.sum("target")).first()[0] or 0.0
-    block_size = max(1, min(block_size, int(budget // MIN_SLOTS)))
 
     same_source = F.col("source").eqNullSafe(F.col("name"))
     documents = sized.join(sources.withColumnRenamed("source", "name"), same_source)
-    slots = _slots(sources, budget, round(budget / block_size))
+    slots = _slots(sources, block_size)
     blocks = _blocks(documents, block_size, max_epochs, seed)
     schedule = blocks.join(slots, ["source_number", "block"]).select(
         "slot", "offset", "row", "doc_id", "source", "epoch", "first_word", "words"
@@ -151,27 +149,40 @@ def _targets(sized: DataFrame, weight: Column, budget_ratio: float, max_epochs:
     return levelled.withColumn("target", F.least(limit, level * F.col("weight"))).drop("level")
 
 
-def _slots(sources: DataFrame, budget: float, count: int) -> DataFrame:
+def _slots(sources: DataFrame, block_size: int) -> DataFrame:
     """Each `slot` with its `source_number` and, as `block`, its rank among that source's slots."""
-    by_number = Window.orderBy("source_number")
-    shares = (
-        sources.where(F.col("target") > 0)
-        .select("source_number", (F.sum("target").over(by_number) / budget).alias("upper"))
-        .withColumn("lower", F.lag("upper", default=0.0).over(by_number))
+    blocks = F.expr(f"(ceil(target) + {block_size - 1}) DIV {block_size}")
+    count = sources.agg(F.sum(blocks)).first()[0] or 0
+    upper = F.sum(blocks).over(Window.orderBy("source_number"))
+    shares = sources.where(F.col("target") > 0).select(
+        "source_number", (upper - blocks).alias("lower"), upper.alias("upper")
     )
-    first_cell, last_cell = (F.floor(F.col(end) * CELLS) for end in ("lower", "upper"))
-    cells = shares.withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
-
-    point = ((F.col("id").cast("decimal(18, 0)") * GOLDEN_FRACTION) % 1).cast("double")
-    points = sources.sparkSession.range(count).select(
-        F.col("id").alias("slot"), point.alias("point"), F.floor(point * CELLS).alias("cell")
+    own_cells = F.expr(f"sequence(lower DIV {CELL_SLOTS}, (upper - 1) DIV {CELL_SLOTS})")
+    cells = shares.withColumn("cell", F.explode(own_cells))
+
+    band_rows = max(BAND_ROWS, math.isqrt(count))
+    owned = (
+        _ranked_slots(sources.sparkSession, count, math.ceil(count / band_rows))
+        .withColumn("cell", F.expr(f"rank DIV {CELL_SLOTS}"))
+        .join(cells, "cell")
+        .where("lower <= rank AND rank < upper")
     )
-    owned = points.join(cells, "cell").where("lower <= point AND point < upper")
-    band = F.floor(F.col("slot") / max(BAND_ROWS, math.isqrt(count)))
+    band = F.floor(F.col("slot") / band_rows)
     slots = owned.select("slot", "source_number")
     return frames.total_before(slots, "source_number", band, ["slot"], F.lit(1), "block")
 
 
+def _ranked_slots(spark: SparkSession, count: int, bands: int) -> DataFrame:
+    """Each `slot` below `count` with the `rank` of its golden-ratio point, from 0."""
+    point = (F.col("id").cast("decimal(18, 0)") * GOLDEN_FRACTION) % 1
+    points = spark.range(count).select(
+        F.lit(0).alias("mix"), F.col("id").alias("slot"), point.cast("double").alias("point")
+    )
+    band = F.floor(F.col("point") * bands)
+    ranked = frames.total_before(points, "mix", band, ["point", "slot"], F.lit(1), "rank")
+    return ranked.select("slot", "rank")
+
+
 def _blocks(documents: DataFrame, block_size: int, max_epochs: int, seed: int) -> DataFrame:
     """The parts of documents that make up each `block` of each source's shuffled stream."""
     draws = (
@@ -184,11 +195,13 @@ def _blocks(documents: DataFrame, block_size: int, max_epochs: int, seed: int) -
     laid_out = frames.total_before(
         draws, "source_number", band, ["draw", "key", "row"], F.col("size"), "start"
     )
+    stop = F.least(F.col("start") + F.col("size"), F.ceil("target"))
+    wanted = laid_out.withColumn("stop", stop).where("start < stop")
 
-    blocks = F.expr(f"sequence(start DIV {block_size}, (start + size - 1) DIV {block_size})")
+    blocks = F.expr(f"sequence(start DIV {block_size}, (stop - 1) DIV {block_size})")
     block_start = F.col("block") * block_size
     first = F.greatest("start", block_start)
-    end = F.least(F.col("start") + F.col("size"), block_start + block_size)
-    return laid_out.withColumn("block", F.explode(blocks)).withColumns(
+    end = F.least("stop", block_start + block_size)
+    return wanted.withColumn("block", F.explode(blocks)).withColumns(
         {"offset": first - block_start, "first_word": first - F.col("start"), "words": end - first}
     )

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -58,8 +59,36 @@ def test_sources_reach_their_targets_and_reruns_agree(spark, monkeypatch):
     assert Counter(again) == Counter(result)
 
 
-def test_every_stretch_of_the_schedule_holds_the_weights(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MIN_SLOTS", 1)
+def test_sources_smaller_than_a_block_reach_their_targets_in_a_large_mix(spark):
+    rng, rare = random.Random(15), [None, *(f"rare{n}" for n in range(39))]
+    rows = [(n, source, prose(rng, 400)) for n, source in enumerate(rare)]
+    docs = table(spark, [*rows, (40, "large", prose(rng, 100_000))])
+    # Many epochs make a mix of 139,200,000 words, of which 695.9 are due to each rare source.
+    weight = weights_by_name({"large": 200_000}, default=1)
+    mix = mix_sources(docs, weight, 1_200, max_epochs=1_500, block_size=2_048)
+    taken = {row.source: row.taken for row in mix.taken().collect()}
+    assert taken == dict.fromkeys(rare, 696) | {"large": 139_172_166}
+    texts = mix.texts().where("doc_id < 40").collect()
+    assert Counter((row.source, len(words_of(row.text))) for row in texts) == Counter(
+        (source, words) for source in rare for words in (400, 296)
+    )
+
+
+@pytest.mark.parametrize("block_size", [7, 2_048])
+def test_a_source_fills_whole_blocks_and_one_for_the_rest(spark, monkeypatch, block_size):
+    monkeypatch.setattr(mixing, "BAND_ROWS", 25)
+    sizes = {"a": 1, "b": 2_047, "c": 2_048, "d": 2_049, None: 7_000}
+    docs = table(spark, [(size, source, "w " * size) for source, size in sizes.items()])
+    mix = mix_sources(docs, weights_by_name({}, default=1), block_size=block_size)
+    pieces = mix.schedule.sort("slot").collect()
+    assert [piece.slot for piece in pieces] == list(range(len(pieces)))
+    for source, size in sizes.items():
+        assert [(p.first_word, p.words) for p in pieces if p.source == source] == [
+            (first, min(block_size, size - first)) for first in range(0, size, block_size)
+        ]
+
+
+def test_every_stretch_of_the_schedule_holds_the_weights(spark):
     weight = weights_by_name({"é": 3, None: 1})
     mix = mix_sources(table(spark, uneven_corpus()), weight, 0.25, max_epochs=2, block_size=10)
     filled, owner = Counter(), {}
@@ -68,7 +97,11 @@ def test_every_stretch_of_the_schedule_holds_the_weights(spark, monkeypatch):
             filled[piece.slot], owner.setdefault(piece.slot, piece.source)
         )
         filled[piece.slot] += piece.words
-    assert set(filled.values()) == {10} and list(filled) == list(range(len(filled)))
+    assert list(filled) == list(range(len(filled)))
+    for source, target in mix.documents.select("source", "target").distinct().collect():
+        assert [words for slot, words in filled.items() if owner[slot] == source] == [
+            min(10, left) for left in range(math.ceil(target), 0, -10)
+        ]
     order = list(owner.values())
     assert set(order) == {"é", None}
     assert all(abs(order[at : at + 40].count(None) - 10) <= 2 for at in range(len(order) - 40))
