@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from funnelhouse.llm import chat_repair, frames
 from funnelhouse.llm.chat_repair import ASSISTANT, START, SYSTEM, USER, Costs
 from funnelhouse.operators.ranking import number_rows
+from funnelhouse.session import expose_package
 
 # The names that public chat data sets give to each role.
 ROLE_NAMES = {
@@ -55,7 +56,7 @@ def format_chats(
     is empty, and no text is cut. Rows with a null `conv_id` are one conversation. Other columns
     are ignored, and no rows give no rows.
     """
-    frames.expose_package(turns.sparkSession)
+    expose_package(turns.sparkSession)
     name = F.lower(F.trim("role"))
     role = F.coalesce(*(F.when(name.isin(*names), role) for role, names in ROLE_NAMES.items()))
     turn = F.struct(

@@ -20,6 +20,7 @@ from funnelhouse.functions.columns import named
 from funnelhouse.llm import frames
 from funnelhouse.llm.tiles import into_tiles
 from funnelhouse.operators.components import connected_components
+from funnelhouse.session import expose_package
 
 # Tables get as many hyperplanes as bring the mean bucket down to this size.
 BUCKET_ROWS = 256
@@ -101,7 +102,7 @@ def _hash(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
             patterns[lengths == length] = signs.reshape(-1, tables, bits) @ (1 << np.arange(bits))
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * tables, patterns.ravel())
 
-    frames.expose_package(vectors.sparkSession)
+    expose_package(vectors.sparkSession)
     return vectors.withColumn("buckets", sign_patterns("vector"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import frames
 from funnelhouse.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks, totals_below
+from funnelhouse.session import expose_package
 
 # The tags, and the words in class, id and role, by which authors mark the parts of a page.
 CONTENT_TAGS = frozenset("article main".split())
@@ -63,7 +64,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
     def extract(markup: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py(), threshold) for page in markup], pa.string())
 
-    frames.expose_package(pages.sparkSession)
+    expose_package(pages.sparkSession)
     return pages.withColumn("text", extract(F.make_valid_utf8(frames.text_of(html))))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tokenizer import SLAB_BYTES, Tokenizer
+from funnelhouse.session import expose_package
 
 # The pieces of a length are dealt onto this many piles, which are then used one after the other.
 PILES = 16
@@ -50,7 +51,7 @@ def cut_into_pieces(
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
 
-    frames.expose_package(docs.sparkSession)
+    expose_package(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc_id"), frames.text_of(text).alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *added]))

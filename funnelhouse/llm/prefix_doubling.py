@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.columns import named
 from funnelhouse.llm import arrays, frames
+from funnelhouse.session import expose_package
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def _rerank(pairs: DataFrame, tasks: int) -> DataFrame:
     """
     order = ["rank", "next", "position", "part"]
     in_order = pairs.repartitionByRange(tasks, *order).sortWithinPartitions("rank", "next")
-    frames.expose_package(pairs.sparkSession)
+    expose_package(pairs.sparkSession)
     return in_order.mapInArrow(_name_runs, "position long, part int, rank long")
 
 

@@ -2,24 +2,32 @@
 
 Exploding a corpus into one row per fingerprint and joining the counts back would shuffle many times
 its size. Here documents are dealt into small shards. A shard sends its distinct fingerprints with
-their counts, packed into one array per range of values; each range adds up what it got and answers
-in the same order. A fingerprint that a third of all documents hold thus travels once per shard.
+their counts, packed into arrays, to the ranges of values that they fall in; each range adds up what
+it got and answers in the same order. A fingerprint that a third of all documents hold thus travels
+once per shard.
+
+There are as many ranges as shards, so one parcel for each pair would grow with the square of the
+corpus. Parcels instead cross a butterfly network: each hop sets one digit of the range's number and
+merges what meets on the way. No node sends or gets more than `FAN_OUT` parcels in a hop.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelhouse.functions.columns import named
 from funnelhouse.llm import arrays, frames
+from funnelhouse.session import expose_package
 
 SHARD_BYTES = 2 << 20
 # Shards are made smaller, down to this size, if that gives every shuffle partition one.
@@ -30,8 +38,12 @@ SHARDS_PER_TASK = 8
 MAX_TASKS = 50_000
 # A row that is repeated more often than this is reduced to two copies before it is dealt.
 MAX_ROW_COPIES = 16
+# Keeps a parcel at several kilobytes. Three hops then serve 250 TB of text.
+FAN_OUT = 512
 
 _MAX_COUNT = np.iinfo(np.uint32).max
+_PARCEL = "sender int, receiver int, values binary, counts binary"
+_ANSWER = "sender int, receiver int, counts binary, is_first binary"
 
 
 @dataclass(frozen=True)
@@ -53,6 +65,13 @@ class Shards:
         return cls(rows.withColumn("shard", shard), count, tasks)
 
 
+class Weighted(NamedTuple):
+    """Fingerprints of which each stands for several occurrences."""
+
+    values: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class Tally:
     """Per fingerprint of a shard: its count in the corpus, and whether this is its first place."""
@@ -61,6 +80,71 @@ class Tally:
     is_first: np.ndarray
 
 
+@dataclass(frozen=True)
+class Hop:
+    """The step that sets the digit worth `stride` of a node's number to that of a value's range."""
+
+    ranges: int
+    base: int
+    stride: int
+    value_type: type
+    count_type: type
+
+    def parcels(self, node: int, values: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """What a node sends of its distinct `values`, which are in ascending order."""
+        digits = (_range_of(values, self.ranges) // self.stride % self.base).astype(np.int32)
+        starts = arrays.run_starts(digits)
+        bounds = np.append(starts, len(values))
+        return pa.table(
+            {
+                "sender": np.full(len(starts), node, np.int32),
+                "receiver": node + (digits[starts] - node // self.stride % self.base) * self.stride,
+                "values": arrays.pack(values.astype(self.value_type), bounds),
+                "counts": arrays.pack(self.saturated(counts), bounds),
+            }
+        )
+
+    def opened(self, parcels: pa.Table) -> Weighted:
+        values, _ = arrays.unpack(parcels["values"], self.value_type)
+        return Weighted(values, arrays.unpack(parcels["counts"], self.count_type)[0])
+
+    def answers(self, parcels: pa.Table, tally_of: Callable[[Weighted], Tally]) -> pa.Table:
+        """One answer to each parcel that a node got. The lowest sender has the first place."""
+        parcels = parcels.sort_by("sender")
+        tally = tally_of(self.opened(parcels))
+        _, bounds = arrays.unpack(parcels["counts"], self.count_type)
+        return pa.table(
+            {
+                "sender": parcels["sender"],
+                "receiver": parcels["receiver"],
+                "counts": arrays.pack(tally.counts, bounds),
+                "is_first": arrays.pack(tally.is_first, bounds),
+            }
+        )
+
+    def tally(self, values: np.ndarray, answers: pa.Table) -> Tally:
+        """Spread the answers to a node's parcels over the values that it made them from."""
+        in_order = answers.sort_by("receiver")
+        group, is_first_here = _groups(values)
+        counts, _ = arrays.unpack(in_order["counts"], self.count_type)
+        is_first_node, _ = arrays.unpack(in_order["is_first"], np.bool_)
+        return Tally(counts[group], is_first_node[group] & is_first_here)
+
+    def saturated(self, counts: np.ndarray) -> np.ndarray:
+        return counts.clip(max=np.iinfo(self.count_type).max).astype(self.count_type)
+
+
+def route(shards: int, sent_as: type = np.uint64, count_type: type = np.uint32) -> list[Hop]:
+    """The fewest hops that lead from every shard to at least as many ranges."""
+    hops = next(count for count in itertools.count(1) if FAN_OUT**count >= shards)
+    base = next(base for base in itertools.count(1) if base**hops >= shards)
+    # Until the last hop a value has to carry its range with it.
+    return [
+        Hop(base**hops, base, base**digit, np.uint64 if digit else sent_as, count_type)
+        for digit in reversed(range(hops))
+    ]
+
+
 def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
     """`key`, `id` and `text` of the documents, and their size in bytes.
 
@@ -72,79 +156,79 @@ def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int
         F.col(doc_id).alias("id"),
         frames.text_of(text).alias("text"),
     )
-    rows = texts.groupBy("key").agg(*named(copies=F.count("*"), size=F.max(F.octet_length("text"))))
-    most_copies, total_bytes = rows.agg(F.max("copies"), F.sum("size")).fillna(0).first()
-    if most_copies > MAX_ROW_COPIES:
-        copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
-        texts = texts.groupBy(texts.columns).count().withColumn("copy", copy).select(texts.columns)
-    return texts, total_bytes
+    sizes = named(copies=F.count("*"), size=F.max(F.octet_length("text")))
+    rows = frames.materialize(texts.groupBy("key").agg(*sizes))
+    # Once written, this list has a known size, and Spark broadcasts it if that is small.
+    repeated = frames.materialize(rows.where(F.col("copies") > MAX_ROW_COPIES).select("key"))
+    twice = texts.join(repeated, "key", "semi").distinct().selectExpr("*", "explode(array(1, 2))")
+    reduced = texts.join(repeated, "key", "anti").union(twice.select(texts.columns))
+    return reduced, rows.agg(F.sum("size")).first()[0] or 0
 
 
 def with_corpus_counts(
     shards: Shards,
-    fingerprints: Callable[[pa.Table], np.ndarray],
+    fingerprints: Callable[[pa.Table], np.ndarray | Weighted],
     decide: Callable[[pa.Table, Callable[[np.ndarray], Tally]], pa.Table],
     schema: StructType | str,
     sent_as: type,
+    count_up_to: int = _MAX_COUNT,
 ) -> DataFrame:
     """Count the 64-bit `fingerprints` of all shards, then let each shard `decide` on its rows.
 
     `decide` gets the rows and a function that turns the same fingerprints, in any order, into
     their tally. With `sent_as=np.uint32` only the range and the low half of a fingerprint travel,
-    so a count may be too high, but never too low.
+    so a count may be too high. It is never too low, but may stop rising at `count_up_to`.
     """
-    ranges = shards.count
+    hops = route(shards.count, sent_as, np.min_scalar_type(count_up_to).type)
+    first = hops[0]
 
     def send(rows: pa.Table) -> pa.Table:
-        shortened = _shorten(fingerprints(rows), ranges, sent_as)
-        values, counts = np.unique(shortened, return_counts=True)
-        in_range = _range_of(values, ranges)
-        starts = arrays.run_starts(in_range)
-        bounds = np.append(starts, len(values))
-        return pa.table(
-            {
-                "sender": pa.repeat(rows["shard"][0], len(starts)),
-                "range": in_range[starts].astype(np.int32),
-                "values": arrays.pack(values.astype(sent_as), bounds),
-                "counts": arrays.pack(counts.astype(np.uint32), bounds),
-            }
-        )
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by("sender")
-        values, bounds = arrays.unpack(parcels["values"], sent_as)
-        group, is_first = _groups(values)
-        totals = np.bincount(group, arrays.unpack(parcels["counts"], np.uint32)[0])
-        return pa.table(
-            {
-                "sender": parcels["sender"],
-                "range": parcels["range"],
-                "counts": arrays.pack(totals.clip(max=_MAX_COUNT).astype(np.uint32)[group], bounds),
-                "is_first": arrays.pack(is_first, bounds),
-            }
-        )
+        found = fingerprints(rows)
+        if isinstance(found, Weighted):
+            distinct = _added_up(_shorten(found.values, first.ranges, sent_as), found.weights)
+        else:
+            distinct = np.unique(_shorten(found, first.ranges, sent_as), return_counts=True)
+        return first.parcels(rows["shard"][0].as_py(), *distinct)
 
     def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
         def tally(asked: np.ndarray) -> Tally:
-            in_order = answers.sort_by("range")
-            group, is_first_here = _groups(_shorten(asked, ranges, sent_as))
-            counts, _ = arrays.unpack(in_order["counts"], np.uint32)
-            is_first_shard, _ = arrays.unpack(in_order["is_first"], np.bool_)
-            return Tally(counts[group], is_first_shard[group] & is_first_here)
+            return first.tally(_shorten(asked, first.ranges, sent_as), answers)
 
         return decide(rows, tally)
 
-    frames.expose_package(shards.rows.sparkSession)
+    expose_package(shards.rows.sparkSession)
     # Both passes read this one shuffle.
-    by_shard = shards.rows.repartition(shards.tasks, "shard").groupBy("shard")
-    parcels = by_shard.applyInArrow(send, "sender int, range int, values binary, counts binary")
-    answers = (
-        parcels.repartition(shards.tasks, "range")
-        .groupBy("range")
-        .applyInArrow(add_up, "sender int, range int, counts binary, is_first binary")
-    )
-    by_sender = answers.repartition(shards.tasks, "sender").groupBy("sender")
-    return by_shard.cogroup(by_sender).applyInArrow(receive, schema)
+    by_shard = _grouped(shards.rows, "shard", shards.tasks)
+    answers = _answers(by_shard.applyInArrow(send, _PARCEL), hops, shards.tasks)
+    return by_shard.cogroup(answers).applyInArrow(receive, schema)
+
+
+def _answers(parcels: DataFrame, hops: Sequence[Hop], tasks: int) -> GroupedData:
+    """Carry the parcels of the first hop through the others, and their answers back by sender."""
+    hop, *later = hops
+
+    def add_up(got: pa.Table) -> pa.Table:
+        def totals(held: Weighted) -> Tally:
+            group, is_first = _groups(held.values)
+            return Tally(hop.saturated(np.bincount(group, held.weights))[group], is_first)
+
+        return hop.answers(got, totals)
+
+    def pass_on(got: pa.Table) -> pa.Table:
+        return later[0].parcels(got["receiver"][0].as_py(), *_added_up(*hop.opened(got)))
+
+    def pass_back(got: pa.Table, answers: pa.Table) -> pa.Table:
+        return hop.answers(got, lambda held: later[0].tally(held.values, answers))
+
+    by_receiver = _grouped(parcels, "receiver", tasks)
+    if not later:
+        return _grouped(by_receiver.applyInArrow(add_up, _ANSWER), "sender", tasks)
+    onward = _answers(by_receiver.applyInArrow(pass_on, _PARCEL), later, tasks)
+    return _grouped(by_receiver.cogroup(onward).applyInArrow(pass_back, _ANSWER), "sender", tasks)
+
+
+def _grouped(rows: DataFrame, node: str, tasks: int) -> GroupedData:
+    return rows.repartition(tasks, node).groupBy(node)
 
 
 def _range_of(values: np.ndarray, ranges: int) -> np.ndarray:
@@ -159,6 +243,11 @@ def _shorten(values: np.ndarray, ranges: int, sent_as: type) -> np.ndarray:
     return lowest_in_range << 32 | values.astype(sent_as)
 
 
+def _added_up(values: np.ndarray, weights: np.ndarray) -> Weighted:
+    distinct, group = np.unique(values, return_inverse=True)
+    return Weighted(distinct, np.bincount(group, weights))
+
+
 def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's rank among the distinct values, and whether it is the first of its kind."""
     distinct, group = np.unique(values, return_inverse=True)

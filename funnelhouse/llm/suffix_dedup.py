@@ -39,7 +39,7 @@ def find_repeats(
     """
     if min_bytes < suffix_sampling.GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {suffix_sampling.GRAM_BYTES}")
-    spans = _repeated_spans(*keyed_texts(docs, doc_id, text), min_bytes)
+    spans = _repeated_spans(docs, min_bytes, doc_id, text)
     marked = frames.attach(docs, frames.row_key(doc_id, text), spans)
     return marked.withColumn("repeats", F.ifnull("repeats", F.array()))
 
@@ -70,8 +70,9 @@ def remove_repeats(
 
 
 @frames.materialized
-def _repeated_spans(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, window: int, doc_id: str, text: str) -> DataFrame:
     """The `repeats` of each `key` that has any."""
+    texts, total_bytes = keyed_texts(docs, doc_id, text)
     chunks = Shards.deal(_chunks(texts, window), total_bytes, "key", "start")
     regions = suffix_sampling.candidate_regions(chunks, window)
     ladder = Ladder.up_to(window, SEED_BYTES)

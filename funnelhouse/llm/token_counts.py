@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tokenizer import SLAB_BYTES, Tokenizer
+from funnelhouse.session import expose_package
 from funnelhouse.sources import files
 
 CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
@@ -61,5 +62,5 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 counts = np.diff(tokenizer.encode(batch["text"][rows])[1])
                 yield pa.record_batch({"digest": batch["digest"][rows], "n_tokens": counts})
 
-    frames.expose_package(texts.sparkSession)
+    expose_package(texts.sparkSession)
     return texts.mapInArrow(count, "digest binary, n_tokens long")

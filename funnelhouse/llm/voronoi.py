@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tiles import into_tiles
 from funnelhouse.operators.totals import add_up, stack
+from funnelhouse.session import expose_package
 
 PIVOTS = 8
 # A split must leave at most this share of a region's pairs to be worth its copies.
@@ -40,7 +41,7 @@ def link_regions(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     `members` have `region`, `node`, `oddness` and `shingles`. No task gets much more than twice
     `task_load` shingles.
     """
-    frames.expose_package(members.sparkSession)
+    expose_package(members.sparkSession)
     tiles, links, level = [], [], 0
     while True:
         large = frames.materialize(_large_regions(members, task_load, level))
@@ -83,7 +84,7 @@ def count_links(members: DataFrame, percent: int, task_load: int) -> DataFrame:
         links = _TaskJoin(tile, percent).count(*sides, copies)
         return pa.table({"node": tile["node"], "links": links})
 
-    frames.expose_package(members.sparkSession)
+    expose_package(members.sparkSession)
     placed = frames.materialize(_settle_around_pivot(members, percent))
     regions = placed.groupBy("region").agg(
         F.sum(F.when(F.col("is_settled"), F.col("copies"))).alias("settled_copies"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import duckdb
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse import plain_sql
 from funnelhouse.llm.tokenizer import Tokenizer
 
 # Names that the operators use for their own working columns.
@@ -61,3 +63,10 @@ def library_ids(file: Tokenizer, texts: list[str | None]) -> list[list[int]]:
         return sentencepiece.SentencePieceProcessor(file.path).encode([t or "" for t in texts])
     model = tokenizers.Tokenizer.from_file(file.path)
     return [model.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def sql_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of a plain SQL statement over the documents in a folder, in order."""
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    return sorted(connection.sql(plain_sql.statement(name)).fetchall())

@@ -4,10 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import duckdb
 import pytest
 
-from funnelhouse import plain_sql
 from funnelhouse.llm import queries, voronoi
 from funnelhouse.llm.jaccard_join import JaccardJoin
 from tests.llm.support import (
@@ -16,6 +14,7 @@ from tests.llm.support import (
     kept_clashing_columns,
     prose,
     smallest_reachable,
+    sql_rows,
     with_clashing_columns,
     words_of,
 )
@@ -118,7 +117,5 @@ def test_odd_rows_and_columns(spark):
 
 
 def test_sample_groups_equal_their_plain_sql(spark, sample_dir):
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-    expected = connection.sql(plain_sql.statement("near_duplicate_groups")).fetchall()
-    assert sorted(queries.near_duplicate_groups(spark, sample_dir).collect()) == sorted(expected)
+    expected = sql_rows(sample_dir, "near_duplicate_groups")
+    assert sorted(queries.near_duplicate_groups(spark, sample_dir).collect()) == expected

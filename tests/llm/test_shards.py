@@ -1,8 +1,24 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import numpy as np
 import pytest
 
-from funnelhouse.llm.shards import MAX_TASKS, SHARD_BYTES, Shards
+from funnelhouse.llm import arrays
+from funnelhouse.llm import shards as shards_module
+from funnelhouse.llm.shards import (
+    FAN_OUT,
+    MAX_TASKS,
+    SHARD_BYTES,
+    Shards,
+    Weighted,
+    keyed_texts,
+    route,
+    with_corpus_counts,
+)
+from tests.llm.support import documents
 
 
 @pytest.mark.parametrize(
@@ -14,3 +30,40 @@ def test_shards_stay_small_and_tasks_few(spark, configure, total_bytes, partitio
     shards = Shards.deal(spark.range(1), total_bytes, "id")
     assert shards.count * SHARD_BYTES >= total_bytes
     assert shards.tasks == tasks
+
+
+@pytest.mark.parametrize("shards", [1, 408, 513, 4_080, 40_800, 408_000, 50_000_000])
+def test_the_parcels_per_shard_stay_bounded(shards):
+    hops = route(shards)
+    assert shards <= hops[0].ranges <= 1.1 * shards
+    assert len(hops) <= 3 and all(hop.base <= FAN_OUT for hop in hops)
+
+
+@pytest.mark.parametrize("fan_out, sent_as", [(11, np.uint32), (4, np.uint64), (3, np.uint32)])
+def test_counts_are_the_same_over_any_number_of_hops(spark, monkeypatch, fan_out, sent_as):
+    monkeypatch.setattr(shards_module, "FAN_OUT", fan_out)
+    rng = random.Random(3)
+    rows = [(rng.randrange(11), int(rng.paretovariate(0.3)) % 999, n % 3 + 1) for n in range(900)]
+    totals = Counter(value for _, value, weight in rows for _ in range(weight))
+
+    def fingerprints(table):
+        values = arrays.scramble(table["value"].to_numpy().astype(np.uint64))
+        return Weighted(values, table["weight"].to_numpy())
+
+    def decide(table, tally):
+        found = tally(fingerprints(table).values)
+        table = table.select(["value"]).append_column("total", [found.counts.astype(np.int64)])
+        return table.append_column("is_first", [found.is_first])
+
+    shards = Shards(spark.createDataFrame(rows, "shard int, value long, weight long"), 11, 2)
+    schema = "value long, total long, is_first boolean"
+    found = with_corpus_counts(shards, fingerprints, decide, schema, sent_as).collect()
+    assert len(found) == len(rows) and all(row.total == totals[row.value] for row in found)
+    assert sorted(row.value for row in found if row.is_first) == sorted(totals)
+
+
+def test_only_heavily_repeated_rows_are_reduced(spark):
+    docs = documents(spark, [(1, "often")] * 17 + [(2, "rarely")] * 16 + [(3, None)])
+    texts, total_bytes = keyed_texts(docs, "doc_id", "text")
+    assert Counter(row.id for row in texts.collect()) == {1: 2, 2: 16, 3: 1}
+    assert total_bytes == len("often") + len("rarely")
