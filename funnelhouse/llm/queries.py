@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.llm import frames, mixing, packing, quality, suffix_dedup
+from funnelhouse.llm.character_models import CharacterModels, labelled_samples
 from funnelhouse.llm.chat import format_chats
+from funnelhouse.llm.collocations import best_per_language, mine_collocations
 from funnelhouse.llm.embedding_dedup import group_near_vectors
 from funnelhouse.llm.jaccard_join import JaccardJoin
 from funnelhouse.llm.license_templates import NAMES
 from funnelhouse.llm.licenses import scan_licenses
 from funnelhouse.llm.main_text import extract_main_text
+from funnelhouse.llm.secret_scan import RANDOM, RULES, find_secrets
 from funnelhouse.llm.token_counts import count_tokens
 from funnelhouse.llm.tokenizer import Tokenizer
 from funnelhouse.session import new_run_folder
@@ -27,6 +30,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_RATIO = 1.5
 MIX_MAX_EPOCHS = 2
 
+PHRASES_PER_LANGUAGE = 2_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -137,3 +142,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation in ChatML, with its roles put into a legal order by the cheapest edits."""
     return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document as `spans` of the form kind:start:end.
+
+    The counts and `base_sha256` cover only what the rules find, and not the random strings that the
+    character models add.
+    """
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda secret: secret["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    by_rules = F.filter("secrets", lambda secret: secret["kind"] != RANDOM.kind)
+    return find_secrets(docs, CharacterModels.fit(labelled_samples(docs))).select(
+        "doc_id",
+        *(count(rule.kind) for rule in RULES),
+        F.sha2(listed(by_rules), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best.
+
+    `a` is a phrase's count, `l` and `r` are those of its two parts, and `n` that of all words.
+    """
+    scored = mine_collocations(read_table(spark, data_dir, "documents"))
+    return best_per_language(scored, PHRASES_PER_LANGUAGE).selectExpr(
+        "lang", "bigint(rank) AS rank", "phrase",
+        "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score",
+    )
