@@ -1,7 +1,8 @@
 """Marketing and sales-funnel analytics on Spark: a warehouse, its loads and its reports."""
 
 from funnelhouse.model.warehouse import Warehouse, open_feeds, open_store
+from funnelhouse.operators.periods import PeriodTable
 from funnelhouse.periods import Period
 from funnelhouse.session import build_session
 
-__all__ = ["Period", "Warehouse", "build_session", "open_feeds", "open_store"]
+__all__ = ["Period", "PeriodTable", "Warehouse", "build_session", "open_feeds", "open_store"]

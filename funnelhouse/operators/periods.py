@@ -1,50 +1,175 @@
-"""Assign rows to reporting periods, which may overlap."""
+"""Assign rows to reporting periods, which may overlap.
+
+Periods come in two forms. A few listed ones, such as a month and the one before it, become literals
+of the plan and cost no join. A `PeriodTable` holds any number of them as rows: it is joined through
+an index from each day to the periods that hold it, so a row meets only its own periods and the plan
+is the same for four periods as for four thousand.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnLike, as_column
+from funnelhouse.functions.columns import ColumnLike, as_column, named, sql_literal
+from funnelhouse.operators.skew import replicated_join
 from funnelhouse.operators.totals import one_row
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period, Periods, tagged
+
+# The index is broadcast if the periods together have no more days than this.
+MAX_BROADCAST_DAYS = 500_000
 
 _PERIOD_LIST = "array<struct<tag string, since date, until date>>"
 
+# Stands in for the span of no periods. Whatever lies in it is in no period all the same.
+_ANY_DAY = Period(date(2000, 1, 1), date(2000, 1, 1))
+
+
+@dataclass(frozen=True)
+class PeriodTable:
+    """Periods as `rows` (`tag`, `since`, `until`), the `span` of all and their `days` added up."""
+
+    rows: DataFrame
+    span: Period
+    days: int
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, periods: AnyPeriods | DataFrame | Iterable[Period]
+    ) -> PeriodTable:
+        """Periods in any form as a table. Those without a tag are tagged with their range."""
+        if isinstance(periods, PeriodTable):
+            return periods
+        if isinstance(periods, DataFrame):
+            return cls._from_rows(periods)
+        return cls._from_list(spark, periods if isinstance(periods, Mapping) else tagged(periods))
+
+    def holding(self, rows: DataFrame, day: ColumnLike, name: str) -> DataFrame:
+        """Add the column `name`: the list, which may be empty, of periods that hold the `day`."""
+        dated = rows.withColumn("_day", as_column(day))
+        index = self._index.toDF("_day", name)
+        if self.days <= MAX_BROADCAST_DAYS:
+            joined = dated.join(F.broadcast(index), "_day", "left")
+        else:
+            joined = replicated_join(dated, index, "_day", rows.columns[0], "left")
+        return joined.withColumn(name, F.ifnull(name, F.array())).drop("_day")
+
+    @cached_property
+    def _index(self) -> DataFrame:
+        days = self.rows.withColumn("day", F.explode(F.sequence("since", "until")))
+        return days.groupBy("day").agg(F.collect_list(F.struct("tag", "since", "until")))
+
+    @classmethod
+    def _from_list(cls, spark: SparkSession, periods: Periods) -> PeriodTable:
+        listed = [f"({sql_literal(tag)}, '{p.since}', '{p.until}')" for tag, p in periods.items()]
+        values = spark.sql(f"VALUES {', '.join(listed or ['(NULL, NULL, NULL)'])}").dropna()
+        rows = values.selectExpr("string(col1) tag", "date(col2) since", "date(col3) until")
+        return cls(rows, span_of(periods), sum(period.days for period in periods.values()))
+
+    @classmethod
+    def _from_rows(cls, given: DataFrame) -> PeriodTable:
+        tag = "string(tag)" if "tag" in given.columns else "date(since) || '..' || date(until)"
+        rows = given.selectExpr(f"{tag} tag", "date(since) since", "date(until) until").distinct()
+        faults, days, *ends = rows.selectExpr(
+            "count(*) - count(DISTINCT IF(since <= until, tag, NULL))",
+            "sum(datediff(until, since) + 1)",
+            "min(since)",
+            "max(until)",
+        ).first()
+        if faults:
+            raise ValueError(f"{faults} periods lack an end or a tag of their own, or end too soon")
+        return cls(rows, Period(*ends) if days else _ANY_DAY, days or 0)
+
+
+AnyPeriods = Periods | PeriodTable
+
+
+def span_of(periods: AnyPeriods) -> Period:
+    """The days from the first period's start to the last one's end."""
+    if isinstance(periods, PeriodTable):
+        return periods.span
+    return Period.covering(periods.values()) if periods else _ANY_DAY
+
+
+def period_rows(spark: SparkSession, periods: AnyPeriods) -> DataFrame:
+    """One row per period: `tag`, `since` and `until`."""
+    if isinstance(periods, PeriodTable):
+        return periods.rows
+    return for_each_period(one_row(spark), periods)
+
+
+def tag_periods(rows: DataFrame, day: ColumnLike, periods: AnyPeriods) -> DataFrame:
+    """Every row once per period that holds its `day`, with its `tag`, `since` and `until`."""
+    # Unlike the test per period, the overall range is pushed down towards the scan.
+    rows = rows.where(span_of(periods).has_day(day))
+    return for_likely_periods(rows, periods, [day]).where(in_own_period(day))
+
+
+def for_likely_periods(
+    rows: DataFrame, periods: AnyPeriods, days: Sequence[ColumnLike], *lists: str
+) -> DataFrame:
+    """Every row once per period that holds one of its `days` or is in one of its `lists`.
+
+    Of listed periods a row gets all, so the caller still has to test them.
+    """
+    if not isinstance(periods, PeriodTable):
+        return for_each_period(rows, periods)
+    held = [f"_periods_{n}" for n in range(len(days))]
+    for day, name in zip(days, held):
+        rows = periods.holding(rows, day, name)
+    met = F.concat(*held, *(F.ifnull(name, F.array()) for name in lists))
+    has_repeats = len(held) + len(lists) > 1
+    return rows.select("*", F.inline(F.array_distinct(met) if has_repeats else met)).drop(*held)
+
+
+def greatest_by_period(
+    rows: DataFrame, key: str, day: Column, periods: AnyPeriods, value: Column, **overall: Column
+) -> DataFrame:
+    """Per `key`: the greatest of each `overall` column, and `by_tag` that of `value` per period.
+
+    `periods` lists at least those in which the key has a row.
+    """
+    greatest = named(**{name: F.max(column) for name, column in overall.items()})
+    if not isinstance(periods, PeriodTable):
+        by_tag = per_period(periods, lambda period: F.max(F.when(period.has_day(day), value)))
+        return rows.groupBy(key).agg(*greatest, *named(by_tag=by_tag, periods=_listed(periods)))
+
+    inside = periods.holding(rows, day, "_period").withColumn("_period", F.explode_outer("_period"))
+    parts = inside.groupBy(key, "_period").agg(*greatest, F.max(value).alias("_value"))
+    entry = F.when(F.isnotnull("_period"), F.struct("_period.tag", "_value"))
+    return parts.groupBy(key).agg(
+        *named(**{name: F.max(name) for name in overall}),
+        *named(by_tag=F.map_from_entries(F.collect_list(entry)), periods=F.collect_list("_period")),
+    )
+
 
 def for_each_period(rows: DataFrame, periods: Periods) -> DataFrame:
-    """Every row once per period, with that period's `tag`, `since` and `until`."""
-    entries = [F.struct(F.lit(tag), F.lit(p.since), F.lit(p.until)) for tag, p in periods.items()]
-    return rows.select("*", F.inline(F.array(*entries).cast(_PERIOD_LIST)))
+    """Every row once per listed period, with that period's `tag`, `since` and `until`."""
+    return rows.select("*", F.inline(_listed(periods)))
 
 
 def in_own_period(day: ColumnLike) -> Column:
-    """Whether `day` lies in the period that `for_each_period` gave the row."""
+    """Whether `day` lies in the period that the row was given."""
     return as_column(day).between(F.col("since"), F.col("until"))
 
 
 def per_period(periods: Periods, value: Callable[[Period], Column]) -> Column:
-    """A map from each period's tag to its `value`, which may be an aggregate."""
+    """A map from each listed period's tag to its `value`, which may be an aggregate."""
     tags = F.lit(list(periods)).cast("array<string>")
     return F.map_from_arrays(tags, F.array(*map(value, periods.values())))
 
 
-def tag_periods(rows: DataFrame, day: ColumnLike, periods: Periods) -> DataFrame:
-    """Every row once per period that holds its `day`."""
-    if periods:
-        # Unlike the test per period, the overall range is pushed down towards the scan.
-        rows = rows.where(Period.covering(periods.values()).has_day(day))
-    return for_each_period(rows, periods).where(in_own_period(day))
-
-
-def period_rows(spark: SparkSession, periods: Periods) -> DataFrame:
-    """One row per period: `tag`, `since` and `until`."""
-    return for_each_period(one_row(spark), periods)
-
-
 def day_rows(spark: SparkSession, period: Period, name: str) -> DataFrame:
     """One row per day of the period, in the column `name`."""
     days = F.sequence(F.lit(period.since), F.lit(period.until))
     return one_row(spark).select(F.explode(days).alias(name))
+
+
+def _listed(periods: Periods) -> Column:
+    entries = [F.struct(F.lit(tag), F.lit(p.since), F.lit(p.until)) for tag, p in periods.items()]
+    return F.array(*entries).cast(_PERIOD_LIST)

@@ -129,7 +129,7 @@ def opens(grain: str, day: date) -> bool:
     return firsts[grain]
 
 
-# Periods by tag. Reports that take several evaluate them all in one pass over the data.
+# A few periods by tag. Reports that take several evaluate them all in one pass over the data.
 Periods = Mapping[str, Period]
 
 

@@ -13,9 +13,9 @@ from funnelhouse.functions.numbers import converted, money, ratio
 from funnelhouse.functions.text import or_else
 from funnelhouse.model.ads import mark_latest_windows
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import tag_periods
+from funnelhouse.operators.periods import AnyPeriods, span_of, tag_periods
 from funnelhouse.operators.totals import add_up, and_total, one_row
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period
 
 # The campaign objectives that are meant to bring leads.
 LEAD_OBJECTIVES = ("OUTCOME_LEADS", "LEAD_GENERATION", "OUTCOME_SALES", "CONVERSIONS", "LEADS")
@@ -42,10 +42,10 @@ def _with_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def ad_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
+def ad_scorecard(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Delivery per period and account, and the same for campaigns with a lead objective."""
     is_for_leads = F.col("objective").isin(*LEAD_OBJECTIVES)
-    days = tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
+    days = tag_periods(wh.ad_days(span_of(periods)), "report_date", periods)
     rows = _labelled(wh, days).select(
         "tag", "spend", "impressions", "clicks",
         *named(

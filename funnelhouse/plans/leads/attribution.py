@@ -13,9 +13,10 @@ from funnelhouse.functions.identity import is_reachable
 from funnelhouse.functions.text import or_else
 from funnelhouse.functions.tracking import campaign_key
 from funnelhouse.model.warehouse import Warehouse
+from funnelhouse.operators.periods import AnyPeriods
 from funnelhouse.operators.skew import replicated_join
 from funnelhouse.operators.totals import add_up
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period
 from funnelhouse.plans.ads.accounts import campaign_accounts
 from funnelhouse.plans.leads.ladders import by_complete_ladder, by_core_ladder
 from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras
@@ -31,7 +32,7 @@ SOURCE_GROUPS = {
 }
 
 
-def attributed_leads(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
+def attributed_leads(wh: Warehouse, periods: AnyPeriods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """The cohorts with all signals and a `lead_source`, by the ladder that `wh` is opened with."""
     by_ladder = by_complete_ladder if wh.complete_attribution else by_core_ladder
     return by_ladder(wh, periods, extras)

@@ -11,12 +11,12 @@ from funnelhouse.functions.columns import first_fit, flag
 from funnelhouse.functions.dates import LOCAL, local_day, midnight
 from funnelhouse.functions.identity import is_auto_responder
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import for_each_period, in_own_period
-from funnelhouse.periods import Period, Periods
+from funnelhouse.operators.periods import AnyPeriods, for_likely_periods, in_own_period, span_of
+from funnelhouse.periods import Period
 from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras, all_signals
 
 
-def cohorts(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
+def cohorts(wh: Warehouse, periods: AnyPeriods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """One row per period `tag` and lead, with all its signals. All periods share one pass.
 
     A revival goes by the contact's latest submission ever, so a later form moves a lead out of an
@@ -25,17 +25,16 @@ def cohorts(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> Data
     that `extras` keep.
     """
     is_person = ~is_auto_responder("contact_name")
-    was_active = _was_active(Period.covering(periods.values())) if periods else F.lit(False)
     contacts = (
         all_signals(wh, periods, extras)
-        .where(is_person & was_active | F.expr(extras.keep))
+        .where(is_person & _was_active(span_of(periods)) | F.expr(extras.keep))
         .withColumns(
             {"created_date": local_day("date_added"), "submitted_date": local_day("submitted_at")}
         )
     )
     has_entered = F.expr("is_created OR is_resubmitted OR booked_in_range")
     members = (
-        for_each_period(contacts, periods)
+        for_likely_periods(contacts, periods, ["created_date", "submitted_date"], "booking_periods")
         .withColumns(
             {
                 "is_created": flag(in_own_period("created_date")),

@@ -14,8 +14,9 @@ from funnelhouse.functions.numbers import or_zero, ratio
 from funnelhouse.functions.stages import has_status
 from funnelhouse.functions.text import is_filled
 from funnelhouse.model.warehouse import Warehouse
+from funnelhouse.operators.periods import AnyPeriods
 from funnelhouse.operators.totals import add_up, and_total
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period
 from funnelhouse.plans.leads.attribution import headline_totals, is_real_lead, lead_totals
 from funnelhouse.plans.leads.cohort import is_upcoming
 from funnelhouse.plans.leads.ladders import by_complete_ladder
@@ -53,7 +54,7 @@ def lead_detail(wh: Warehouse, period: Period, today: date) -> DataFrame:
     )
 
 
-def lead_drilldown(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
+def lead_drilldown(wh: Warehouse, periods: AnyPeriods, today: date) -> DataFrame:
     """Headline leads by detailed source; social ones also by platform, paid ones by campaign."""
     source = F.col("lead_source")
     dimensions = {

@@ -37,8 +37,8 @@ from funnelhouse.functions.tracking import (
     is_organic_medium,
 )
 from funnelhouse.model.warehouse import Warehouse
+from funnelhouse.operators.periods import AnyPeriods
 from funnelhouse.operators.skew import replicated_join
-from funnelhouse.periods import Periods
 from funnelhouse.plans.ads.accounts import delivered_campaigns
 from funnelhouse.plans.leads.cohort import cohorts
 from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras, all_signals
@@ -122,7 +122,7 @@ def stated_source(event_source: ColumnLike) -> Column:
     return F.when(source == V.DIRECT_TRAFFIC, V.DIRECT).otherwise(source)
 
 
-def by_core_ladder(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
+def by_core_ladder(wh: Warehouse, periods: AnyPeriods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """The cohorts with all signals and a `lead_source`: hard evidence first, hints after."""
     lead = Evidence()
     from_listing = is_listing_campaign("campaign")
@@ -141,7 +141,7 @@ def by_core_ladder(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS)
     return _with_source(cohorts(wh, periods, extras), ladder)
 
 
-def by_complete_ladder(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
+def by_complete_ladder(wh: Warehouse, periods: AnyPeriods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """Like `by_core_ladder`, with the further evidence and the bookings' status and title."""
     extras = replace(
         extras,

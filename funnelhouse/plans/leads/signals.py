@@ -8,19 +8,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ever, flag
+from funnelhouse.functions.columns import flag
+from funnelhouse.functions.dates import local_day
 from funnelhouse.functions.numbers import or_zero
 from funnelhouse.functions.stages import has_known_stage, in_pipeline
 from funnelhouse.functions.text import first_filled, mentions
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import per_period
-from funnelhouse.periods import Period, Periods
+from funnelhouse.operators.periods import AnyPeriods, greatest_by_period
 from funnelhouse.plans.per_contact import (
     DEAL_STATE,
     attach,
     best_conversation,
     latest_submission,
     per_contact,
+    with_contact,
 )
 from funnelhouse.vocabulary import QUERY_HANDLING
 
@@ -31,7 +32,7 @@ class Extras:
 
     `form` names expressions over the latest submission and `booking` columns of the appointments;
     `deals` and `payments` name aggregates over the contact's own. A contact who is no lead of a
-    period is kept for it all the same if `keep` holds.
+    listed period is kept for it all the same if `keep` holds.
     """
 
     form: Mapping[str, Column] = field(default_factory=dict)
@@ -53,11 +54,11 @@ def lead_submissions(wh: Warehouse) -> DataFrame:
     return wh.named_submissions.where(counts)
 
 
-def all_signals(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) -> DataFrame:
+def all_signals(wh: Warehouse, periods: AnyPeriods, extras: Extras = NO_EXTRAS) -> DataFrame:
     """Contacts with their latest lead submission, bookings, channel, sales deal and payments.
 
-    `last_booking` is the valid appointment booked last, and `period_bookings` maps each period's
-    tag to the one booked last within it.
+    `last_booking` is the valid appointment booked last, and `period_bookings` maps the tag of each
+    of the `booking_periods` to the one booked last within it.
     """
     # Joining to the contacts applies any region filter, once and after the reductions.
     facts = wh.whole
@@ -79,19 +80,19 @@ def all_signals(wh: Warehouse, periods: Periods, extras: Extras = NO_EXTRAS) ->
     )
 
 
-def _bookings(wh: Warehouse, periods: Periods, details: Sequence[str]) -> DataFrame:
+def _bookings(wh: Warehouse, periods: AnyPeriods, details: Sequence[str]) -> DataFrame:
     usual = ("date_added", "appointment_id", "calendar_id", "outcome", "start_time")
     booking = F.struct(*usual, *details)
-
-    def last_within(period: Period) -> Column:
-        return F.max(F.when(period.has_local("date_added"), booking))
-
-    return per_contact(
-        wh.valid_appointments,
-        last_booking=F.max(booking),
-        period_bookings=per_period(periods, last_within),
-        walked_in=ever(mentions("title", "walk-in", "walk in")),
+    bookings = greatest_by_period(
+        with_contact(wh.valid_appointments),
+        "contact_id",
+        local_day("date_added"),
+        periods,
+        booking,
+        last_booking=booking,
+        walked_in=flag(mentions("title", "walk-in", "walk in")),
     )
+    return bookings.withColumnsRenamed({"by_tag": "period_bookings", "periods": "booking_periods"})
 
 
 def _deals(wh: Warehouse, more: Mapping[str, Column]) -> DataFrame:

@@ -132,6 +132,7 @@ REPORTS: dict[str, Report] = {
         periodic.management_period_report,
         periodic.consultant_enrolments,
         periodic.tier_lead_metrics,
+        periodic.trailing_lead_metrics,
         periodic.booking_trend_overlay,
         periodic.period_figures,
         periodic.goal_tracking,

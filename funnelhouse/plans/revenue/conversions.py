@@ -19,8 +19,8 @@ from funnelhouse.functions.stages import (
 from funnelhouse.functions.text import first_filled, or_else
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.latest import latest_per_key
-from funnelhouse.operators.periods import tag_periods
-from funnelhouse.periods import Period, Periods
+from funnelhouse.operators.periods import AnyPeriods, tag_periods
+from funnelhouse.periods import Period
 from funnelhouse.plans.per_contact import (
     DEAL_STATE,
     active_deal,
@@ -67,7 +67,7 @@ def has_converted(period: Period) -> Column:
     return ever(_conversion_type().isNotNull() & period.has_day(_conversion_day()))
 
 
-def conversions(wh: Warehouse, periods: Periods) -> DataFrame:
+def conversions(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Per period, known contact and `conv_type`, the last conversion inside that period."""
     deals = (
         with_contact(wh.deals)

@@ -12,6 +12,7 @@ from funnelhouse.functions.stages import has_status
 from funnelhouse.functions.text import first_filled, is_filled, mentions
 from funnelhouse.functions.tracking import decoded
 from funnelhouse.model.warehouse import Warehouse
+from funnelhouse.operators.periods import AnyPeriods
 from funnelhouse.operators.totals import add_up, share_of_total
 from funnelhouse.periods import Period
 from funnelhouse.plans.leads.ladders import CAMPAIGN_ESCAPES, TOUCH_SOURCES, stated_source
@@ -36,7 +37,7 @@ def conversion_detail(wh: Warehouse, period: Period) -> DataFrame:
     )
 
 
-def sourced_conversions(wh: Warehouse, periods: Periods) -> DataFrame:
+def sourced_conversions(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Each period's conversions with their contact, its `source` and the `source_detail`."""
     form = latest_submission(
         wh.named_submissions,

@@ -14,9 +14,9 @@ from funnelhouse.functions.stages import in_pipeline
 from funnelhouse.functions.text import filled_or, is_filled, is_one_of
 from funnelhouse.functions.tracking import campaign_of
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import tag_periods
+from funnelhouse.operators.periods import AnyPeriods, span_of, tag_periods
 from funnelhouse.operators.totals import share_of_total
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period
 from funnelhouse.plans.per_contact import attach, latest_submission, newest_deal, with_contact
 
 # The pipelines of each service line.
@@ -27,9 +27,9 @@ SERVICE_LINES = {
 }
 
 
-def net_payments(wh: Warehouse, periods: Periods) -> DataFrame:
+def net_payments(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """`revenue` and `last_payment_date` per contact and period `tag`, by UTC day."""
-    span = Period.covering(periods.values())
+    span = span_of(periods)
     payments = with_contact(wh.succeeded_payments).where(span.has_utc("created_at"))
     day = utc_day("created_at")
     return (

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
@@ -20,9 +20,15 @@ from funnelhouse.functions.dates import bucket_start
 from funnelhouse.functions.numbers import converted, exact, ratio
 from funnelhouse.functions.stages import at_or_past
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import period_rows, tag_periods
+from funnelhouse.operators.periods import (
+    AnyPeriods,
+    PeriodTable,
+    day_rows,
+    period_rows,
+    tag_periods,
+)
 from funnelhouse.operators.totals import add_up
-from funnelhouse.periods import Period, Periods, tagged
+from funnelhouse.periods import Period, tagged
 from funnelhouse.plans.leads.attribution import (
     attributed_leads,
     headline_totals,
@@ -152,15 +158,16 @@ def consultant_enrolments(wh: Warehouse, period: Period, grain: str = "week") ->
     )
 
 
-def period_lead_metrics(wh: Warehouse, periods: Iterable[Period]) -> DataFrame:
-    """Fresh leads, bookings and shows, with the cohort worked out separately for each period."""
-    by_tag, keys = tagged(periods), ["since", "until"]
-    leads = attributed_leads(wh, by_tag).where(is_fresh_lead())
-    totals = add_up(
-        keys,
-        period_rows(wh.spark, by_tag).select(*keys),
-        leads.select(*keys, *named(**_lead_counts())),
-    )
+def period_lead_metrics(wh: Warehouse, periods: DataFrame | Iterable[Period]) -> DataFrame:
+    """Fresh leads, bookings and shows, with the cohort worked out separately for each period.
+
+    `periods` may be any number, also as a table of `since` and `until`, and may overlap.
+    """
+    keys = ["since", "until"]
+    ranges = periods.select(keys) if isinstance(periods, DataFrame) else periods
+    table = PeriodTable.of(wh.spark, ranges)
+    leads = attributed_leads(wh, table).where(is_fresh_lead())
+    totals = add_up(keys, table.rows.select(keys), leads.select(*keys, *named(**_lead_counts())))
     return totals.withColumnsRenamed({"since": "period_start", "until": "period_end"}).withColumns(
         {"booking_rate": ratio("booked", "leads"), "show_rate": ratio("showed", "booked")}
     )
@@ -171,6 +178,15 @@ def tier_lead_metrics(wh: Warehouse, period: Period) -> DataFrame:
     return period_lead_metrics(wh, period.split("tier"))
 
 
+def trailing_lead_metrics(wh: Warehouse, period: Period, days: int = 7) -> DataFrame:
+    """For each day of the period, `period_lead_metrics` of the `days` that end with it.
+
+    This is no moving sum of daily figures: a lead who enters on two of the days counts once.
+    """
+    ends = day_rows(wh.spark, period, "until")
+    return period_lead_metrics(wh, ends.withColumn("since", F.date_sub("until", days - 1)))
+
+
 def booking_trend_overlay(wh: Warehouse, period: Period) -> DataFrame:
     """Bookings and shows by day, week and month, the prior period shifted onto the current one."""
     shift = F.datediff(F.lit(period.since), "since")
@@ -182,18 +198,21 @@ def booking_trend_overlay(wh: Warehouse, period: Period) -> DataFrame:
     return add_up(["grain", "bucket_start", "tag"], rows)
 
 
-def period_figures(wh: Warehouse, periods: Periods, exchange_rate: Decimal) -> DataFrame:
+def period_figures(
+    wh: Warehouse, periods: AnyPeriods | DataFrame, exchange_rate: Decimal
+) -> DataFrame:
     """The main figures of each period. Leads here include contacts who only booked."""
     extras = Extras(deals={"visa_booked": ever(at_or_past(V.VISA, V.VISA_BOOKED_ORDER))})
-    ads = tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
-    leads = attributed_leads(wh, periods, extras).where(is_real_lead())
+    table = PeriodTable.of(wh.spark, periods)
+    ads = tag_periods(wh.ad_days(table.span), "report_date", table)
+    leads = attributed_leads(wh, table, extras).where(is_real_lead())
     kinds = named(leads=F.lit(True), paid_leads=is_paid_lead(), organic_leads=~is_paid_lead())
     keys = ["tag", "since", "until"]
     totals = add_up(
         keys,
-        period_rows(wh.spark, periods),
+        table.rows,
         leads.select(*keys, *kinds, "booked", "showed", "visa_booked"),
-        conversions(wh, periods).selectExpr(*keys, "conv_type = 'COE' AS coes"),
+        conversions(wh, table).selectExpr(*keys, "conv_type = 'COE' AS coes"),
         ads.selectExpr(*keys, "spend AS ad_spend"),
     )
     return totals.withColumn("ad_spend", converted("ad_spend", exchange_rate))

@@ -50,6 +50,11 @@ def period_lead_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return periodic.period_lead_metrics(open_feeds(spark, data_dir), tiers)
 
 
+def trailing_lead_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, bookings and shows of the last seven days, as of every day of the closed months."""
+    return periodic.trailing_lead_metrics(open_feeds(spark, data_dir), CLOSED_MONTHS)
+
+
 def booking_trend_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report month's bookings and shows, with those of the prior period laid over them."""
     return periodic.booking_trend_overlay(open_feeds(spark, data_dir), REPORT_MONTH)

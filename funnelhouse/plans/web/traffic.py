@@ -9,10 +9,10 @@ from funnelhouse.functions.classes import region
 from funnelhouse.functions.columns import ColumnLike, as_column, named
 from funnelhouse.functions.numbers import or_zero, ratio
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import tag_periods
+from funnelhouse.operators.periods import AnyPeriods, span_of, tag_periods
 from funnelhouse.operators.ranking import top_k
 from funnelhouse.operators.totals import add_up, stack
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period
 from funnelhouse.vocabulary import NONE
 
 # The site events that count as a step towards becoming a lead.
@@ -58,10 +58,10 @@ def _rows(wh: Warehouse, period: Period, condition: Column) -> DataFrame:
     return wh.web_days(period).where(condition)
 
 
-def web_scorecard(wh: Warehouse, periods: Periods) -> DataFrame:
+def web_scorecard(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Traffic, engagement, key events and search totals for each period that has data."""
     site = ("sessions", "engaged_sessions", "total_users", "active_users")
-    rows = tag_periods(wh.web_days(*periods.values()), "report_date", periods).select(
+    rows = tag_periods(wh.web_days(span_of(periods)), "report_date", periods).select(
         "tag",
         *_only(_is_report("daily"), **{name: name for name in site}),
         *_only(_is_key_event(), key_events="event_count"),

@@ -27,8 +27,12 @@ def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    return _connection(data_dir).sql(statement).to_arrow_table()
+
+
 def sql_table(data_dir: str, name: str) -> pa.Table:
-    return _connection(data_dir).sql(plain_sql.statement(name)).to_arrow_table()
+    return run_sql(data_dir, plain_sql.statement(name))
 
 
 def sql_rows(data_dir: str, name: str) -> list[dict]:

@@ -49,7 +49,7 @@ def test_no_report_pairs_rows_runs_python_or_broadcasts_what_grows(spark, messy_
         assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan), name
         for broadcast in subtrees(plan, "BroadcastExchange"):
             is_top_k = "TakeOrderedAndProject" in "".join(broadcast.splitlines()[:4])
-            assert is_top_k or set(scanned(broadcast)) == {"crm_catalog"}, (name, broadcast)
+            assert is_top_k or set(scanned(broadcast)) <= {"crm_catalog"}, (name, broadcast)
 
 
 def test_a_large_catalog_is_not_broadcast(monkeypatch, plan_of):
