@@ -1,4 +1,4 @@
-"""Look-up joins that spread a hot key over many tasks.
+"""Look-up joins in which a hot key does not end up in one task.
 
 Most reports reduce each side to one row per key before they join, and need nothing from here.
 These joins serve results that keep every row of the large side. Adaptive execution cannot help
@@ -46,6 +46,23 @@ def salted_join(
     return salted_rows.join(copies, [key, "_salt"], how).drop("salts", "_salt")
 
 
+def heavy_hitter_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None = None
+) -> DataFrame:
+    """Left join to a `lookup` with one row per key, shuffling only the rows of uncommon keys.
+
+    The look-up rows of the `hot` keys are broadcast. Rows with such a key, matched or not, and rows
+    without a key are answered where they are. `hot` may be an estimate: a key that it misses only
+    takes the longer way. Both ways read the shuffles below `rows`, which Spark writes once.
+    """
+    keys = (hot_keys(rows, key) if hot is None else hot).select(key, F.lit(True).alias("_is_hot"))
+    answers = keys.join(lookup, key, "left").orderBy(key).limit(MAX_HOT_KEYS)
+    marked = rows.join(F.broadcast(answers), key, "left")
+    is_answered = F.isnull(key) | F.isnotnull("_is_hot")
+    tail = marked.where(~is_answered).select(rows.columns).join(lookup, key, "left")
+    return marked.where(is_answered).drop("_is_hot").unionByName(tail)
+
+
 def replicated_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str, salts: int = 16
 ) -> DataFrame:

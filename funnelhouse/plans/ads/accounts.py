@@ -1,14 +1,19 @@
-"""Which ad account a campaign name belongs to."""
+"""Which ad account a campaign name belongs to, and how leads are joined to their campaign."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.tracking import campaign_key
+from funnelhouse.functions.columns import each_of
+from funnelhouse.functions.tracking import CAMPAIGN_ESCAPES, campaign_key, campaign_of, decoded
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.latest import first_per_key
+from funnelhouse.operators.skew import heavy_hitter_join, hot_keys
 from funnelhouse.operators.totals import stack
+from funnelhouse.sources import files
 
 
 def delivered_campaigns(wh: Warehouse) -> DataFrame:
@@ -27,6 +32,27 @@ def campaign_accounts(wh: Warehouse) -> DataFrame:
     return best.select("campaign_key", "origin", "account_id", "account_label")
 
 
+def look_up_campaigns(
+    wh: Warehouse, leads: DataFrame, campaigns: DataFrame, key: str, key_of: Callable[[str], Column]
+) -> DataFrame:
+    """Add to `leads` the columns of `campaigns`, joined on the `key` that `key_of` makes of a name.
+
+    Most leads have no campaign or one of a few evergreen ones, and their rows are wide. Where the
+    campaigns are too many to broadcast, only the leads of the lesser ones are shuffled.
+    """
+    if files.fits_broadcast(campaigns):
+        return leads.join(F.broadcast(campaigns), key, "left")
+    popular = hot_keys(_mentions(wh.whole).select(key_of("name").alias(key)), key)
+    return heavy_hitter_join(leads, campaigns, key, popular)
+
+
+def _mentions(wh: Warehouse) -> DataFrame:
+    """Every campaign `name` on a submission or a contact, from which a lead may get its own."""
+    on_form = each_of("campaign", "url_campaign", decoded("url_campaign", CAMPAIGN_ESCAPES))
+    on_contact = each_of("attribution_campaign", campaign_of("stored_source"))
+    return wh.submissions.select(on_form.alias("name")).union(wh.contacts.select(on_contact))
+
+
 def _keyed(campaigns: DataFrame, origin: str) -> DataFrame:
     key = campaign_key("campaign_name").alias("campaign_key")
     keyed = campaigns.select(key, F.lit(origin).alias("origin"), "account_id", "seq")

@@ -14,10 +14,9 @@ from funnelhouse.functions.text import or_else
 from funnelhouse.functions.tracking import campaign_key
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import AnyPeriods
-from funnelhouse.operators.skew import replicated_join
 from funnelhouse.operators.totals import add_up
 from funnelhouse.periods import Period
-from funnelhouse.plans.ads.accounts import campaign_accounts
+from funnelhouse.plans.ads.accounts import campaign_accounts, look_up_campaigns
 from funnelhouse.plans.leads.ladders import by_complete_ladder, by_core_ladder
 from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras
 
@@ -88,7 +87,7 @@ def lead_attribution(wh: Warehouse, period: Period) -> DataFrame:
 def headline_leads(wh: Warehouse, period: Period) -> DataFrame:
     """The leads that scorecards count: fresh ones, and if paid, traceable to an ad account."""
     fresh = attributed_leads(wh, period.alone()).where(is_fresh_lead()).withColumns(_ad_traits())
-    traced = replicated_join(fresh, _accounts(wh), "campaign_key", "contact_id", "left")
+    traced = look_up_campaigns(wh, fresh, _accounts(wh), "campaign_key", campaign_key)
     return traced.where(_is_traceable()).select(
         "contact_id", "lead_date", "lead_source",
         source_group().alias("source_group"),

@@ -29,6 +29,7 @@ from funnelhouse.functions.columns import (
 from funnelhouse.functions.dates import local_day
 from funnelhouse.functions.text import first_filled, is_filled, is_one_of, mentions, non_empty
 from funnelhouse.functions.tracking import (
+    CAMPAIGN_ESCAPES,
     came_from,
     campaign_letters,
     campaign_of,
@@ -38,8 +39,7 @@ from funnelhouse.functions.tracking import (
 )
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import AnyPeriods
-from funnelhouse.operators.skew import replicated_join
-from funnelhouse.plans.ads.accounts import delivered_campaigns
+from funnelhouse.plans.ads.accounts import delivered_campaigns, look_up_campaigns
 from funnelhouse.plans.leads.cohort import cohorts
 from funnelhouse.plans.leads.signals import NO_EXTRAS, Extras, all_signals
 
@@ -52,9 +52,6 @@ SEARCH_SITES = (
 # Those of them that send their whole domain as utm_source.
 ASSISTANTS = ("chatgpt", "perplexity", "gemini")
 
-# The escapes that ad links use inside a campaign name.
-CAMPAIGN_ESCAPES = {"%7C": "|", "%2F": "/", "%2B": "+", "%20": " ", "+": " "}
-
 # Sources of a marketing touch, lower-cased.
 TOUCH_SOURCES = {
     "paid social": V.PAID_SOCIAL,
@@ -204,7 +201,7 @@ def _with_further_evidence(wh: Warehouse, contacts: DataFrame) -> DataFrame:
     )
     running = delivered_campaigns(wh).where(is_filled("campaign_name"))
     names = running.select(*named(letters=campaign_letters("campaign_name"), ran_as_ad=F.lit(True)))
-    return replicated_join(contacts, names.distinct(), "letters", "contact_id", "left")
+    return look_up_campaigns(wh, contacts, names.distinct(), "letters", campaign_letters)
 
 
 def _with_source(leads: DataFrame, ladder: Steps) -> DataFrame:

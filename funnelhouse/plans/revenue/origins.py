@@ -10,12 +10,12 @@ from funnelhouse.functions.classes import PAID_CLASS, WEBSITE_CLASSES
 from funnelhouse.functions.columns import first_fit, if_any, named, translated
 from funnelhouse.functions.stages import has_status
 from funnelhouse.functions.text import first_filled, is_filled, mentions
-from funnelhouse.functions.tracking import decoded
+from funnelhouse.functions.tracking import CAMPAIGN_ESCAPES, decoded
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import AnyPeriods
 from funnelhouse.operators.totals import add_up, share_of_total
 from funnelhouse.periods import Period
-from funnelhouse.plans.leads.ladders import CAMPAIGN_ESCAPES, TOUCH_SOURCES, stated_source
+from funnelhouse.plans.leads.ladders import TOUCH_SOURCES, stated_source
 from funnelhouse.plans.per_contact import (
     DEAL_STATE,
     SOCIAL_CHANNELS,

@@ -47,6 +47,11 @@ def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     return bool(paths)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all the files behind the frame are within the session's limit for a broadcast."""
+    return reads_at_most(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
 def resolve(spark: SparkSession, path: str, is_uri: bool = False):
     """Hadoop's file system and path objects, since PySpark has no such API of its own."""
     jvm = spark._jvm

@@ -75,6 +75,17 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue().replace(WHITE_SPACE, "<white space>")
 
 
+def shuffled_rows(collected: DataFrame, column: str) -> list[int]:
+    """The rows that went into each shuffle on a column, if run without adaptive execution."""
+    counts, nodes = [], [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.simpleString(5).startswith(f"Exchange hashpartitioning({column}#"):
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return counts
+
+
 def subtrees(plan: str, node: str) -> list[str]:
     """The text of every subtree under a node of this name."""
     lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]

@@ -16,7 +16,7 @@ from funnelhouse.operators.latest import current_records, earliest_per_key, late
 from funnelhouse.operators.temporal import asof_join, nearest_join
 from funnelhouse.operators.totals import add_up
 from funnelhouse.session import cut_lineage
-from tests.support.compare import tuples
+from tests.support.compare import shuffled_rows, tuples
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -82,6 +82,28 @@ def test_keys_beyond_the_hot_list_still_join(spark, chance, eager_salting, monke
     assert tuples(skew.salted_join(rows, lookup, "k", "id")) == tuples(rows.join(lookup, "k"))
 
 
+@pytest.mark.parametrize("guess", [None, [], ["k1", "unused", "unknown"]])
+def test_a_heavy_hitter_join_is_a_left_join_whichever_keys_are_thought_hot(
+    spark, chance, configure, eager_salting, guess
+):
+    configure(SHUFFLED_JOINS)
+    rows = spark.createDataFrame([(skewed_key(chance), n) for n in range(600)], "k string, id int")
+    lookup = spark.createDataFrame([("hot", 1), ("k1", 2), ("unused", 3), (None, 4)], ["k", "v"])
+    hot = None if guess is None else spark.createDataFrame(zip(guess), "k string")
+    joined = skew.heavy_hitter_join(rows, lookup, "k", hot)
+    assert tuples(joined) == tuples(rows.join(lookup, "k", "left"))
+
+
+def test_rows_with_a_hot_key_or_none_are_not_shuffled(spark, configure, eager_salting):
+    configure(SHUFFLED_JOINS | {"spark.sql.adaptive.enabled": "false"})
+    keys = ["hot"] * 300 + ["hot, but unknown"] * 200 + [None] * 100 + ["rare", "stray"]
+    rows = spark.createDataFrame(zip(keys), "k string")
+    lookup = spark.createDataFrame([("hot", 1), ("rare", 2)], ["k", "v"])
+    joined = skew.heavy_hitter_join(rows, lookup, "k")
+    assert len(joined.collect()) == len(keys)
+    assert max(shuffled_rows(joined, "k")) < 20
+
+
 def test_row_numbers_run_on_across_the_slices_of_a_hot_key(spark, chance, configure):
     configure(SHUFFLED_JOINS)
     data = [(skewed_key(chance) or "z", chance.choice([1, 1, 1, 2, None]), n) for n in range(900)]

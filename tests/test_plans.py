@@ -13,7 +13,7 @@ from funnelhouse.model import catalog, tables
 from funnelhouse.plans.registry import REPORTS
 from funnelhouse.session import run_together
 from funnelhouse.sources.feeds import Feeds
-from tests.support.compare import physical_plan, subtrees
+from tests.support.compare import physical_plan, shuffled_rows, subtrees
 from tests.support.landing import JULY, TODAY
 
 REQUEST = Request(["custom"], TODAY, JULY)
@@ -83,6 +83,23 @@ def test_leads_are_added_up_before_they_meet_their_ad_account(plan_of, name):
     assert "HashAggregate" in leads.splitlines()[1]
 
 
+@pytest.mark.parametrize(
+    ("name", "key"), [("lead_detail", "letters"), ("headline_leads", "campaign_key")]
+)
+def test_leads_with_the_dominant_campaign_or_none_are_not_shuffled_for_it(
+    landing, eager_salting, name, key
+):
+    for n, campaign in enumerate(["Evergreen"] * 40 + [None] * 30 + ["Spring"]):
+        landing.contact(f"c{n}")
+        landing.form(f"c{n}", source="Referral", campaign=campaign)
+    for campaign in ("Evergreen", "Spring"):
+        landing.ad_day(campaign, "2026-07-01", "1.00")
+    leads = run_report(landing.warehouse(), name, REQUEST)
+    assert len(leads.collect()) == 71
+    assert 0 < max(shuffled_rows(leads, key)) <= 2
+    assert scanned(physical_plan(leads)).count("crm_appointments") == 1
+
+
 def test_the_timeline_reads_the_messages_once(spark, messy_dir):
     plan = physical_plan(open_feeds(spark, messy_dir).stage_observations)
     assert scanned(plan).count("crm_messages") == 1
