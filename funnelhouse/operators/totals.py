@@ -1,4 +1,4 @@
-"""Totals over several sources, zero-filling and shares."""
+"""Totals over several sources, subtotals, cross tables and shares."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
-from funnelhouse.functions.columns import ColumnLike, as_column, first_fit
+from funnelhouse.functions.columns import ColumnLike, named
 from funnelhouse.functions.numbers import ratio
 
 
@@ -44,7 +44,10 @@ def each_label(labels: Iterable[str]) -> Column:
 
 
 def and_total(label: ColumnLike, total: str) -> Column:
-    """Generator: the row under its own label, and once more under the label of the total."""
+    """Generator: the row under its own label, and once more under the label of the total.
+
+    Only for labels from a fixed list that lacks `total`. Any others need `with_totals`.
+    """
     return F.explode(F.array(label, F.lit(total)))
 
 
@@ -53,13 +56,54 @@ def share_of_total(measure: ColumnLike) -> Column:
     return ratio(measure, F.sum(measure).over(Window.partitionBy()))
 
 
-def crosstab_cells(
-    value: ColumnLike, headings: Mapping[str, Sequence[str]], rest: str, measure: ColumnLike
-) -> list[Column]:
-    """One column per heading, and `rest`; the row's `measure` goes under the one for its value.
-
-    Summed with `add_up`, these make a zero-filled matrix with fixed columns.
+def with_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    total: str,
+    per: Sequence[str] = (),
+    measures: Mapping[str, Column] | None = None,
+    ratios: Mapping[str, tuple[str, str]] | None = None,
+) -> DataFrame:
+    """Group by the text `keys`, with a subtotal for each prefix of them, within each group `per`.
+
+    `level` counts the keys that a row is totalled over. These read `total`, and a real label of
+    that name stays a row of its own. `measures` are aggregates, worked out anew on every level, so
+    distinct counts stay true; without them all other columns are added up as in `add_up`. Each of
+    the `ratios` divides one measure by another.
+    """
+    grouping = [*per, *keys]
+    sums = [_total(field) for field in rows.schema if field.name not in grouping]
+    levels = [grouping[: len(grouping) - level] for level in range(len(keys) + 1)]
+    totals = rows.groupingSets(levels, *grouping).agg(
+        F.bit_count(F.grouping_id()).alias("level"), *(named(**measures) if measures else sums)
+    )
+    labels = {
+        key: F.when(F.col("level") > place, total).otherwise(F.col(key))
+        for place, key in enumerate(reversed(keys))
+    }
+    return totals.withColumns(labels | {name: ratio(*of) for name, of in (ratios or {}).items()})
+
+
+def crosstab(
+    rows: DataFrame, lines: DataFrame, heading: Column, headings: Sequence[str], measure: Column
+) -> DataFrame:
+    """A zero-filled matrix of any aggregate: one column per heading, and one for their `total`.
+
+    It has a row for each key in `lines` or `rows`, and one without a key that `is_total`. Margins
+    are aggregated from the rows and not from the cells, so they are true for distinct counts too.
+    Rows whose `heading` is not listed count nowhere.
     """
-    value, measure = as_column(value), as_column(measure)
-    heading = first_fit([(value.isin(*values), name) for name, values in headings.items()], rest)
-    return [F.when(heading == name, measure).alias(name) for name in (*headings, rest)]
+    keys = lines.columns
+    listed = rows.withColumn("_heading", heading).where(F.col("_heading").isin(*headings))
+    cells_and_margins = [[*keys, "_heading"], keys, ["_heading"], []]
+    cells = listed.groupingSets(cells_and_margins, *keys, "_heading").agg(
+        *named(is_total=F.grouping(keys[0]) == 1, _value=measure)
+    )
+    filled = stack(
+        cells.fillna({"_heading": "total"}),
+        lines.withColumn("is_total", F.lit(False)),
+        one_row(rows.sparkSession).withColumn("is_total", F.lit(True)),
+    )
+    columns = [*headings, "total"]
+    matrix = filled.groupBy(*keys, "is_total").pivot("_heading", columns).sum("_value")
+    return matrix.withColumns({name: F.zeroifnull(F.col(f"`{name}`")) for name in columns})

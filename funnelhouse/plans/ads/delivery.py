@@ -14,7 +14,7 @@ from funnelhouse.functions.text import or_else
 from funnelhouse.model.ads import mark_latest_windows
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import AnyPeriods, span_of, tag_periods
-from funnelhouse.operators.totals import add_up, and_total, one_row
+from funnelhouse.operators.totals import add_up, one_row, with_totals
 from funnelhouse.periods import Period
 
 # The campaign objectives that are meant to bring leads.
@@ -47,15 +47,14 @@ def ad_scorecard(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     is_for_leads = F.col("objective").isin(*LEAD_OBJECTIVES)
     days = tag_periods(wh.ad_days(span_of(periods)), "report_date", periods)
     rows = _labelled(wh, days).select(
-        "tag", "spend", "impressions", "clicks",
+        "tag", "account_label", "spend", "impressions", "clicks",
         *named(
-            account_label=and_total("account_label", V.ALL),
             leads="result_leads",
             objective_spend=F.when(is_for_leads, F.col("spend")),
             objective_leads=F.when(is_for_leads, F.col("result_leads")),
         ),
     )
-    return _with_rates(add_up(["tag", "account_label"], rows)).select(
+    return _with_rates(with_totals(rows, ["account_label"], V.ALL, per=["tag"])).select(
         "tag", "account_label", "spend", "impressions", "clicks", "leads", "ctr", "cpl",
         *named(
             objective_spend=money("objective_spend"),

@@ -15,7 +15,7 @@ from funnelhouse.functions.stages import has_status
 from funnelhouse.functions.text import is_filled
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import AnyPeriods
-from funnelhouse.operators.totals import add_up, and_total
+from funnelhouse.operators.totals import add_up, with_totals
 from funnelhouse.periods import Period
 from funnelhouse.plans.leads.attribution import headline_totals, is_real_lead, lead_totals
 from funnelhouse.plans.leads.cohort import is_upcoming
@@ -97,8 +97,8 @@ def inquiry_channels(wh: Warehouse, period: Period) -> DataFrame:
     totals = lead_totals(wh, leads, ["query_channel", "lead_source"], **figures)
     is_counted = F.col("is_headline") | (F.col("lead_source") == V.QUERIES)
     inquiries = totals.where(is_counted & is_filled("query_channel"))
-    channel = and_total("query_channel", V.TOTAL).alias("channel")
-    return add_up(["channel"], inquiries.select(channel, *figures))
+    by_channel = inquiries.selectExpr("query_channel AS channel", *figures)
+    return with_totals(by_channel, ["channel"], V.TOTAL).drop("level")
 
 
 def lead_outcomes(wh: Warehouse, period: Period, today: date) -> DataFrame:

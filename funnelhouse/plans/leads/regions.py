@@ -15,7 +15,7 @@ from funnelhouse.functions.numbers import converted, or_zero, ratio
 from funnelhouse.functions.stages import has_status
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.periods import period_rows, tag_periods
-from funnelhouse.operators.totals import add_up, and_total, each_label, one_row, stack
+from funnelhouse.operators.totals import add_up, and_total, each_label, one_row, stack, with_totals
 from funnelhouse.periods import Period, Periods
 from funnelhouse.plans.leads.attribution import (
     SOURCE_GROUPS,
@@ -74,14 +74,14 @@ def lead_breakdown(wh: Warehouse, period: Period) -> DataFrame:
         headline_totals(wh, leads, list(sections), **figures)
         .unpivot(list(figures), list(sections), "section", "label")
         .dropna(subset="label")
-        .withColumn("label", and_total("label", V.TOTAL))
     )
     labels = stack(
-        one_row(wh.spark).select(*named(section=each_label(sections), label=F.lit(V.TOTAL))),
+        one_row(wh.spark).select(each_label(sections).alias("section")),
         wh.catalog.consultants().selectExpr("'consultant' AS section", "consultant_id AS label"),
     )
     all_leads = F.max("leads").over(Window.partitionBy())
-    totals = add_up(["section", "label"], counts, labels)
+    levels = with_totals(stack(counts, labels), ["label"], V.TOTAL, per=["section"])
+    totals = levels.dropna(subset="label").drop("level")
     return totals.withColumn("lead_share", ratio("leads", all_leads))
 
 

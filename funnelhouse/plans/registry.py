@@ -126,6 +126,7 @@ REPORTS: dict[str, Report] = {
         activity.staff_reach_approx,
         credit.opportunity_credit_matrix,
         credit.opportunity_breakdown,
+        credit.pipeline_status_matrix,
         cards.executive_cards_by_region,
         cards.performance_extremes,
         periodic.business_review,

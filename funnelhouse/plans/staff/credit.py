@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
-from funnelhouse.functions.columns import named
-from funnelhouse.functions.stages import has_known_stage, in_pipeline
+from funnelhouse.functions.columns import first_fit, named
+from funnelhouse.functions.stages import at_stage, has_known_stage, has_status, in_pipeline
 from funnelhouse.functions.text import mentions
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.totals import add_up, and_total, crosstab_cells
+from funnelhouse.operators.totals import crosstab, with_totals
 from funnelhouse.periods import Period
 from funnelhouse.plans.funnels.history import TEAM_PIPELINES, new_deals_with_origin
 from funnelhouse.plans.leads.attribution import attributed_leads, is_real_lead, source_group
 from funnelhouse.plans.per_contact import attach, per_contact
 
+STATUSES = ("open", "won", "lost", "abandoned")
+
 # The columns of the credit matrix, and the stages under each.
 CREDIT_STAGES = {
     "new_lead": (V.NEW_LEAD,),
@@ -51,10 +53,26 @@ def opportunity_credit_matrix(wh: Warehouse, period: Period) -> DataFrame:
     follows = wh.opportunities.withColumn("user_id", F.explode(in_team("follower_ids")))
     credits = attach(deals, per_contact(follows, on_contact=F.collect_set("user_id"))).select(
         F.expr("explode(IF(size(on_deal) > 0, on_deal, on_contact)) AS user_id"),
+        "stage_name",
         "total_opps",
-        *crosstab_cells("stage_name", CREDIT_STAGES, "later_stage", "total_opps"),
     )
-    return add_up(["user_id"], credits, members)
+    under = [(at_stage(*stages), name) for name, stages in CREDIT_STAGES.items()]
+    headings = [*CREDIT_STAGES, "later_stage"]
+    heading = first_fit(under, headings[-1])
+    matrix = crosstab(credits, members, heading, headings, F.sum("total_opps"))
+    return matrix.where("NOT is_total").selectExpr("user_id", "total AS total_opps", *headings)
+
+
+def pipeline_status_matrix(wh: Warehouse, period: Period) -> DataFrame:
+    """The people behind the period's new deals, by pipeline and status.
+
+    Someone with several deals counts once in each cell and once in each margin, so the margins are
+    smaller than the sums of their cells. The row that `is_total` covers all pipelines.
+    """
+    deals = wh.deals.where(period.has_local("created_at"))
+    status = first_fit([(has_status(name), name) for name in STATUSES], "other")
+    pipelines = wh.catalog.of_kind("pipeline").selectExpr("name AS pipeline_name")
+    return crosstab(deals, pipelines, status, [*STATUSES, "other"], F.count_distinct("contact_id"))
 
 
 def opportunity_breakdown(wh: Warehouse, period: Period) -> DataFrame:
@@ -78,10 +96,16 @@ def opportunity_breakdown(wh: Warehouse, period: Period) -> DataFrame:
         .join(deals, "contact_id")
         .unpivot(facts, sections, "section", "label")
         .where("label IS NOT NULL")
-        .withColumn("label", and_total("label", V.TOTAL))
-    )
-    per_lead = add_up(["contact_id", "section", "label"], labelled).selectExpr(
-        "section", "label", "true AS contacts", "deals AS opportunities",
-        "deals - 1 AS duplicates", "booked > 0 AS booked", "showed > 0 AS showed",
     )
-    return add_up(["section", "label"], per_lead)
+
+    def contacts(condition: Column) -> Column:
+        return F.count_distinct(F.when(condition, F.col("contact_id")))
+
+    measures = {
+        "contacts": F.count_distinct("contact_id"),
+        "opportunities": F.sum("deals"),
+        "duplicates": F.sum("deals") - F.count_distinct("contact_id"),
+        "booked": contacts(F.col("booked")),
+        "showed": contacts(F.col("showed")),
+    }
+    return with_totals(labelled, ["label"], V.TOTAL, ["section"], measures).drop("level")

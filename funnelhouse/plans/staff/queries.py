@@ -92,3 +92,8 @@ def opportunity_credit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """New contacts' deals by source and consultant, first deals apart from duplicates."""
     return credit.opportunity_breakdown(open_feeds(spark, data_dir), REPORT_MONTH)
+
+
+def pipeline_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct people behind the report month's new deals, by pipeline and status."""
+    return credit.pipeline_status_matrix(open_feeds(spark, data_dir), REPORT_MONTH)

@@ -14,7 +14,7 @@ from funnelhouse.operators import components, ranking, skew
 from funnelhouse.operators.compare import Metric, as_double, compare_periods, passes
 from funnelhouse.operators.latest import current_records, earliest_per_key, latest_per_key
 from funnelhouse.operators.temporal import asof_join, nearest_join
-from funnelhouse.operators.totals import add_up
+from funnelhouse.operators.totals import add_up, crosstab, with_totals
 from funnelhouse.session import cut_lineage
 from tests.support.compare import shuffled_rows, tuples
 
@@ -57,6 +57,33 @@ def test_add_up_is_a_zero_filled_full_join_of_totals(spark):
     assert tuples(add_up(["k"], flags, amounts, keys)) == expected
 
 
+def test_every_level_has_its_own_ratio_and_a_real_total_stays_apart(spark):
+    data = [("a", "Total", 10, 1), ("a", None, 30, 3), ("a", "x", 20, 0), ("Total", "x", 6, 2)]
+    rows = spark.createDataFrame(data, "account string, campaign string, spend int, leads int")
+    totals = with_totals(rows, ["account", "campaign"], "Total", ratios={"cpl": ("spend", "leads")})
+    assert tuples(totals, "level", "account", "campaign", "spend", "cpl") == [
+        (0, "Total", "x", 6, 3), (0, "a", "Total", 10, 10), (0, "a", "x", 20, None),
+        (0, "a", None, 30, 10),
+        (1, "Total", "Total", 6, 3), (1, "a", "Total", 60, 15),
+        (2, "Total", "Total", 66, 11),
+    ]
+
+
+def test_the_margins_of_a_crosstab_count_everyone_once(spark):
+    data = [("ada", "won", 1), ("ada", "won", 1), ("ada", "lost", 1), ("bo", "won", 1)]
+    data += [("bo", "won", 2), (None, "lost", 3), ("bo", "unlisted", 4), ("bo", None, 5)]
+    rows = spark.createDataFrame(data, "owner string, status string, contact int")
+    owners = spark.createDataFrame([("ada",), ("idle",)], "owner string")
+    people = F.count_distinct("contact")
+    assert tuples(crosstab(rows, owners, F.col("status"), ["won", "lost", "open"], people)) == [
+        ("ada", False, 1, 1, 0, 1),
+        ("bo", False, 2, 0, 0, 2),
+        ("idle", False, 0, 0, 0, 0),
+        (None, False, 0, 1, 0, 1),
+        (None, True, 2, 2, 0, 3),
+    ]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("join", [skew.salted_join, skew.replicated_join])
 def test_salting_changes_no_row_and_spreads_the_hot_key(
