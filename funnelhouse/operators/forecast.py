@@ -1,20 +1,27 @@
 """Least-squares forecasts for any number of series at once.
 
-The model is a straight line plus one offset per phase of a season. Its fit has a closed form in
-sums, so it runs as ordinary aggregates and no series is ever gathered in one Python process.
+The model is a trend plus one offset per phase of a season. The fit of a straight trend has a closed
+form in sums, so it runs as ordinary aggregates. A trend that may bend is searched for series by
+series on the executors; a series has one row per step, so the calendar bounds its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelhouse.functions.columns import named
+from funnelhouse.operators.trend import fit_trend
+from funnelhouse.session import expose_package
 
 MAX_HORIZON = 24
 MIN_POINTS = 4
+USUAL_BENDS = 3
 
 # Smaller values are rounding noise around zero, or negative, which no count or amount can be.
 _SMALLEST_VALUE = 1e-6
@@ -34,15 +41,21 @@ def fill_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def forecast(series: DataFrame, keys: Sequence[str], horizon: int, season: int = 1) -> DataFrame:
+def forecast(
+    series: DataFrame, keys: Sequence[str], horizon: int, season: int = 1, bends: int = 0
+) -> DataFrame:
     """Continue each series (`keys`, whole `step`, `value`) for `horizon` steps after its last.
 
     Returns the keys, `step`, the `points` fitted, the `forecast` and a 95% prediction band from
     `lower_bound` to `upper_bound`, none below 0. A series with fewer than `MIN_POINTS`, or
-    shorter than two seasons, gives no rows.
+    shorter than two seasons, gives no rows. The trend may have up to so many `bends`.
     """
-    if not 1 <= horizon <= MAX_HORIZON:
-        raise ValueError(f"The horizon must be 1 to {MAX_HORIZON} steps, not {horizon}")
+    _check(horizon)
+    if bends:
+        projected = project(series, keys, horizon, season, bends)
+        future = projected.where(F.isnull("actual") & (F.col("points") >= 2 * season))
+        band = ("predicted AS forecast", "lower_bound", "upper_bound")
+        return future.selectExpr(*keys, "step", "points", *band)
 
     steps_ahead = F.sequence(F.col("last_step") + 1, F.col("last_step") + horizon)
     ahead = (
@@ -65,6 +78,59 @@ def forecast(series: DataFrame, keys: Sequence[str], horizon: int, season: int =
     )
 
 
+def project(
+    series: DataFrame,
+    keys: Sequence[str],
+    horizon: int,
+    season: int | Column = 1,
+    bends: int = USUAL_BENDS,
+) -> DataFrame:
+    """Fit each series (`keys`, whole `step`, `value`) with a trend that may bend, and continue it.
+
+    Returns the history and the `horizon` steps after it: the keys, `step`, the `points` fitted,
+    the `actual` value if there is one, the `trend`, and the `predicted` value with a 95% band from
+    `lower_bound` to `upper_bound`. The last three are at least 0. Steps may have gaps, and a null
+    value is one. A series with fewer than `MIN_POINTS` gives no rows. `season` may depend on keys.
+    """
+    _check(horizon)
+
+    def continued(key: tuple, points: pd.DataFrame) -> pd.DataFrame:
+        if len(points) < MIN_POINTS:
+            return pd.DataFrame()
+        steps, values = (points.sort_values("step")[name].to_numpy() for name in ("step", "value"))
+        wanted = np.append(steps, steps[-1] + np.arange(1, horizon + 1))
+        fit = fit_trend(steps, values, wanted, points["season"].iloc[0], bends)
+        margin = _t_quantile(fit.freedom) * fit.error
+        return pd.DataFrame(
+            dict(zip(keys, key))
+            | {
+                "step": wanted,
+                "points": len(steps),
+                "actual": pd.array([*values, *[None] * horizon], "Float64"),
+                "trend": fit.trend,
+                "predicted": fit.estimate.clip(min=0),
+                "lower_bound": (fit.estimate - margin).clip(min=0),
+                "upper_bound": (fit.estimate + margin).clip(min=0),
+            }
+        )
+
+    expose_package(series.sparkSession)
+    points = series.dropna(subset=["step", "value"]).select(
+        *keys, "step", *named(value=F.col("value").cast("double"), season=F.lit(season))
+    )
+    figures = StructType.fromDDL(
+        """points int, actual double, trend double, predicted double, lower_bound double,
+        upper_bound double"""
+    )
+    schema = StructType([*points.select(*keys, "step").schema, *figures])
+    return points.groupBy(*keys).applyInPandas(continued, schema)
+
+
+def _check(horizon: int) -> None:
+    if not 1 <= horizon <= MAX_HORIZON:
+        raise ValueError(f"The horizon must be 1 to {MAX_HORIZON} steps, not {horizon}")
+
+
 def _fit(series: DataFrame, keys: Sequence[str], season: int) -> DataFrame:
     """One row per series and phase: the phase's means, and the slope and noise they all share."""
     whole = Window.partitionBy(*keys)
@@ -95,8 +161,8 @@ def _fit(series: DataFrame, keys: Sequence[str], season: int) -> DataFrame:
     )
 
 
-def _t_quantile(freedom: Column) -> Column:
-    return sum(term / F.pow(freedom, power) for power, term in enumerate(_T_SERIES))
+def _t_quantile(freedom: Column | int) -> Column | float:
+    return sum(term / freedom**power for power, term in enumerate(_T_SERIES))
 
 
 def _clipped(value: Column) -> Column:

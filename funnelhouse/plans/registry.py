@@ -140,6 +140,7 @@ REPORTS: dict[str, Report] = {
         forecasts.forecast_daily_metrics,
         forecasts.forecast_period_figures,
         forecasts.forecast_campaign_weekly,
+        forecasts.planning_projection,
     )
 }
 

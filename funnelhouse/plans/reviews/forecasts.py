@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import named
+from funnelhouse.functions.columns import first_fit, named
 from funnelhouse.functions.dates import local_day
 from funnelhouse.functions.numbers import or_zero
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.forecast import fill_gaps, forecast
+from funnelhouse.operators.forecast import fill_gaps, forecast, project
 from funnelhouse.operators.totals import add_up, and_total, stack
 from funnelhouse.periods import Period
 from funnelhouse.plans.reviews.periodic import period_figures
 
+# The grains that planning looks at, and how many completed periods of each it learns from.
+PLANNING_HISTORY = {"day": 29, "week": 11}
+
 _BAND = ("forecast", "lower_bound", "upper_bound")
 
 
 def forecast_daily_metrics(
-    wh: Warehouse, period: Period, horizon: int = 14, weekly_pattern: bool = True
+    wh: Warehouse, period: Period, horizon: int = 14, weekly_pattern: bool = True, bends: int = 0
 ) -> DataFrame:
     """Daily leads and bookings per source class for the days after `period`, and the `actual`.
 
-    Each series is learned from the period's days alone, as a trend and, unless turned off, a
-    `weekly_pattern`. That takes a period of two weeks or more.
+    Each series is learned from the period's days alone, as a trend with up to so many `bends` and,
+    unless turned off, a `weekly_pattern`. That takes a period of two weeks or more.
     """
     season = _week_in(period) if weekly_pattern else 1
     keys = ["segment", "metric"]
@@ -41,7 +45,7 @@ def forecast_daily_metrics(
     series = add_up(["segment", "step"], daily).unpivot(
         ["segment", "step"], ["leads", "bookings"], "metric", "value"
     )
-    ahead = forecast(fill_gaps(series.where(in_training), keys), keys, horizon, season)
+    ahead = forecast(fill_gaps(series.where(in_training), keys), keys, horizon, season, bends)
     return ahead.join(series, [*keys, "step"], "left").select(
         *keys,
         *named(forecast_date=F.date_add(F.lit(period.since), "step"), actual=or_zero("value")),
@@ -101,6 +105,47 @@ def forecast_period_figures(
         horizon,
         season=_week_in(period) if grain == "day" else 1,
     )
-    calendar = Period(buckets[0].since, period.until + timedelta(days=366 * horizon)).split(grain)
-    starts = F.lit([bucket.since for bucket in calendar[: len(buckets) + horizon]])
-    return ahead.select("metric", F.get(starts, "step").alias("period_start"), "points", *_BAND)
+    start = _start_of_step(Period.covering(buckets), grain, horizon)
+    return ahead.select("metric", start.alias("period_start"), "points", *_BAND)
+
+
+def planning_projection(
+    wh: Warehouse,
+    today: date,
+    exchange_rate: Decimal,
+    history: Mapping[str, int] = PLANNING_HISTORY,
+    horizon: int = 3,
+) -> DataFrame:
+    """The `period_figures` of recent periods, and where a trend that may bend takes them next.
+
+    `history` names each grain, and how many periods completed before `today` are learned from.
+    Each has its own cohort. One without leads is taken for an outage and left out. Days also get
+    an offset per weekday.
+    """
+    if not history or min(history.values()) < 1:
+        raise ValueError("The history needs a grain, and at least one past period of each")
+    past = {
+        grain: Period.last(count + 1, grain, today).split(grain)[:-1]
+        for grain, count in history.items()
+    }
+    periods = {f"{grain}/{n}": period for grain in past for n, period in enumerate(past[grain])}
+    figures = period_figures(wh, periods, exchange_rate).where("leads > 0").drop("since", "until")
+    series = figures.unpivot("tag", None, "metric", "value").selectExpr(
+        "split_part(tag, '/', 1) AS grain", "metric", "int(split_part(tag, '/', 2)) step", "value"
+    )
+    season = F.when(F.col("grain") == "day", 7).otherwise(1)
+    starts = [
+        (F.col("grain") == grain, _start_of_step(Period.covering(buckets), grain, horizon))
+        for grain, buckets in past.items()
+    ]
+    return project(series, ["grain", "metric"], horizon, season).select(
+        "grain", "metric", first_fit(starts).alias("period_start"),
+        "actual", "trend", "predicted", "lower_bound", "upper_bound",
+    )
+
+
+def _start_of_step(history: Period, grain: str, horizon: int) -> Column:
+    """The first day of bucket number `step`, counted from the first of the history."""
+    buckets = history.split(grain)
+    later = Period(buckets[-1].since, history.until + timedelta(days=366 * horizon)).split(grain)
+    return F.get(F.lit([bucket.since for bucket in buckets + later[1 : horizon + 1]]), "step")

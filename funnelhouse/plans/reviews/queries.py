@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.defaults import (
@@ -85,3 +88,18 @@ def forecast_daily_metrics(spark: SparkSession, data_dir: str, horizon: int = 14
 def forecast_campaign_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's spend and leads for the three weeks after its last."""
     return forecasts.forecast_campaign_weekly(open_feeds(spark, data_dir), TODAY)
+
+
+def planning_projection(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    history: Mapping[str, int] = forecasts.PLANNING_HISTORY,
+    horizon: int = 3,
+) -> DataFrame:
+    """The eight planning figures of recent days and weeks, continued along a trend that may bend.
+
+    `history` gives the number of past periods for each grain.
+    """
+    wh = open_feeds(spark, data_dir)
+    return forecasts.planning_projection(wh, today, EXCHANGE_RATE, history, horizon)

@@ -46,7 +46,9 @@ def test_no_report_pairs_rows_runs_python_or_broadcasts_what_grows(spark, messy_
     wh = open_feeds(spark, messy_dir)
     reports = run_together(spark, lambda name: run_report(wh, name, REQUEST), REPORTS)
     for name, plan in zip(REPORTS, map(physical_plan, reports)):
-        assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan), name
+        assert not re.search("Cartesian|NestedLoop|Python", plan), name
+        # Only the search for a trend's bends leaves the JVM, with one short series at a time.
+        assert ("Pandas" in plan) == (name == "planning_projection")
         for broadcast in subtrees(plan, "BroadcastExchange"):
             is_top_k = "TakeOrderedAndProject" in "".join(broadcast.splitlines()[:4])
             assert is_top_k or set(scanned(broadcast)) <= {"crm_catalog"}, (name, broadcast)
