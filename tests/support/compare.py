@@ -75,12 +75,13 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue().replace(WHITE_SPACE, "<white space>")
 
 
-def shuffled_rows(collected: DataFrame, column: str) -> list[int]:
-    """The rows that went into each shuffle on a column, if run without adaptive execution."""
+def shuffled_rows(collected: DataFrame, key: str, carrying: str) -> list[int]:
+    """The rows of each shuffle on `key` that carries a column, without adaptive execution."""
     counts, nodes = [], [collected._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
-        if node.simpleString(5).startswith(f"Exchange hashpartitioning({column}#"):
+        is_on_key = node.simpleString(5).startswith(f"Exchange hashpartitioning({key}#")
+        if is_on_key and carrying in node.schema().fieldNames():
             counts.append(node.metrics().apply("shuffleRecordsWritten").value())
         nodes += map(node.children().apply, range(node.children().size()))
     return counts

@@ -124,11 +124,11 @@ def test_a_heavy_hitter_join_is_a_left_join_whichever_keys_are_thought_hot(
 def test_rows_with_a_hot_key_or_none_are_not_shuffled(spark, configure, eager_salting):
     configure(SHUFFLED_JOINS | {"spark.sql.adaptive.enabled": "false"})
     keys = ["hot"] * 300 + ["hot, but unknown"] * 200 + [None] * 100 + ["rare", "stray"]
-    rows = spark.createDataFrame(zip(keys), "k string")
+    rows = spark.createDataFrame(enumerate(keys), "id int, k string")
     lookup = spark.createDataFrame([("hot", 1), ("rare", 2)], ["k", "v"])
     joined = skew.heavy_hitter_join(rows, lookup, "k")
     assert len(joined.collect()) == len(keys)
-    assert max(shuffled_rows(joined, "k")) < 20
+    assert shuffled_rows(joined, "k", carrying="id") == [2]
 
 
 def test_row_numbers_run_on_across_the_slices_of_a_hot_key(spark, chance, configure):

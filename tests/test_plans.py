@@ -98,7 +98,7 @@ def test_leads_with_the_dominant_campaign_or_none_are_not_shuffled_for_it(
         landing.ad_day(campaign, "2026-07-01", "1.00")
     leads = run_report(landing.warehouse(), name, REQUEST)
     assert len(leads.collect()) == 71
-    assert 0 < max(shuffled_rows(leads, key)) <= 2
+    assert shuffled_rows(leads, key, carrying="contact_id") == [1]
     assert scanned(physical_plan(leads)).count("crm_appointments") == 1
 
 
