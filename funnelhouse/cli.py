@@ -20,10 +20,10 @@ from funnelhouse.model.regional import RegionalWarehouse
 from funnelhouse.model.warehouse import StoredWarehouse, open_feeds, open_store
 from funnelhouse.periods import PRESETS, Period
 from funnelhouse.plans.registry import REPORTS
-from funnelhouse.session import build_session
+from funnelhouse.session import build_session, run_together
 from funnelhouse.sources import feeds
 from funnelhouse.sources.feeds import Feeds
-from funnelhouse.sources.store import Store
+from funnelhouse.sources.store import Store, Table
 from funnelhouse.streaming.ingest import Ingest
 
 
@@ -60,6 +60,13 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(options: argparse.Namespace) -> int:
+    """Rewrite each table as one batch, so that reports read it without a shuffle."""
+    store = Store(build_session(), options.store)
+    run_together(store.spark, Table.compact, map(store.table, tables.UPSERTED_TABLES))
+    return 0
+
+
 def _upkeep(options: argparse.Namespace) -> int:
     """After a load, write the CRM's source updates, the refetch list and the audit to the store."""
     landing, store = _places(options)
@@ -129,6 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--backfill", action="store_true", help="accept restatements of any age")
 
+    command = commands.add_parser("compact", help=_compact.__doc__)
+    command.set_defaults(run=_compact)
+    command.add_argument("--store", required=True, help="the folder of warehouse tables")
+
     command = commands.add_parser("upkeep", parents=[loading], help=_upkeep.__doc__)
     command.set_defaults(run=_upkeep)
     command.add_argument("--backfill", action="store_true", help="also correct older contacts")

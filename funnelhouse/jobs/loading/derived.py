@@ -1,35 +1,27 @@
-"""Upkeep of the tables that are derived from other tables.
-
-Each notes the versions of the stored tables that it reflects. A refresh applies only what changed
-after those, and so can be stopped, repeated or skipped at any point.
-"""
+"""Upkeep of the stage timeline, the ad-lead bridge and the daily rollups."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.jobs.loading.addresses import AddressIndex
+from funnelhouse.jobs.loading.increments import Increment, catch_up
 from funnelhouse.model import bridge, rollup, tables
 from funnelhouse.model.timeline import stage_timeline
 from funnelhouse.model.warehouse import StoredWarehouse, Warehouse
+from funnelhouse.operators.latest import first_per_key
 from funnelhouse.operators.totals import stack
 from funnelhouse.periods import Period
-from funnelhouse.sources.layout import TableSpec
+from funnelhouse.session import cut_lineage, run_together
 from funnelhouse.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
-# What the running update has to work out again. Once written, such a list has a known size, and
-# Spark broadcasts it if that is small.
-STALE_CONTACTS = TableSpec(
-    name="work_stale_contacts", key=("contact_id",), columns="contact_id string"
-)
-STALE_LEADS = TableSpec(name="work_stale_leads", key=("lead_id",), columns=tables.AD_LEADS.columns)
-
 
 class BridgeCoverage(NamedTuple):
     matched: int
@@ -39,7 +31,6 @@ class BridgeCoverage(NamedTuple):
 def link_ad_leads(wh: Warehouse, store: Store) -> BridgeCoverage:
     """Upsert the link of every ad lead in `wh`. A lead that no longer matches loses its link."""
     table = store.table(tables.BRIDGE)
-    table.compact()
     table.upsert(bridge.match_ad_leads(wh.ad_leads, wh.contacts))
     return _report_coverage(table)
 
@@ -48,25 +39,27 @@ def write_daily_kpis(wh: Warehouse, store: Store, period: Period) -> None:
     """Work the period's days out from `wh`, and upsert them with the time of the refresh."""
     table = store.table(tables.DAILY_KPIS)
     table.upsert(_stamped(wh.daily_kpis(period)))
-    table.compact()
 
 
 def refresh_bridge(store: Store) -> None:
     """Match the changed ad leads again, and those with an address of a changed contact."""
-    leads, contacts = (store.table(spec).loaded() for spec in (tables.AD_LEADS, tables.CONTACTS))
+    leads, contacts = AddressIndex.of_ad_leads(store), AddressIndex.of_contacts(store)
+    run_together(store.spark, AddressIndex.refresh, [leads, contacts])
     target = store.table(tables.BRIDGE)
 
     def rebuild() -> DataFrame:
-        return bridge.match_ad_leads(leads.read(), contacts.read())
-
-    def update(changed_leads: DataFrame, changed_contacts: DataFrame) -> DataFrame:
-        touched = bridge.sharing_an_address(leads.read(), changed_contacts)
-        work_list = store.table(STALE_LEADS)
-        work_list.replace(stack(changed_leads.where("sign > 0").drop("sign"), touched).distinct())
-        stale = work_list.read()
-        return bridge.match_ad_leads(stale, bridge.sharing_an_address(contacts.read(), stale))
-
-    if _catch_up(target, [leads, contacts], (), rebuild, update, sized_like=leads):
+        return bridge.match_holders(leads.source.read(), contacts.table.read())
+
+    def update(of_leads: Increment, of_contacts: Increment) -> DataFrame:
+        entries = stack(leads.table.spec.newest(of_leads.rows()), leads.look_up(of_contacts.rows()))
+        best = first_per_key(entries, ["lead_id"], "is_held IS NULL").drop("address")
+        # A lead with only withdrawn entries has lost all its addresses.
+        held = {name: F.when(F.col("is_held"), F.col(name)) for name in ("email", "phone_key")}
+        # Once written, such a list has a known size, and Spark broadcasts it if that is small.
+        stale = cut_lineage(best.withColumns(held))
+        return bridge.match_holders(stale, contacts.look_up(stale.select(bridge.each_address())))
+
+    if catch_up(target, [leads.table, contacts.table], (), rebuild, update):
         _report_coverage(target)
 
 
@@ -85,11 +78,12 @@ def refresh_daily_kpis(store: Store, period: Period | None = None) -> None:
         current = [source.read() for source in sources]
         return _stamped(rollup.daily_kpis(period, *figures(F.lit(1), current)))
 
-    def update(*changes: DataFrame) -> DataFrame:
+    def update(*increments: Increment) -> DataFrame:
+        changes = [increment.moves() for increment in increments]
         before = target.read().drop("cpl", "refreshed_at")
         return _stamped(rollup.daily_kpis(period, before, *figures(F.col("sign"), changes)))
 
-    _catch_up(target, sources, (catalog.stage_checksum(), *_as_numbers(period)), rebuild, update)
+    catch_up(target, sources, (catalog.stage_checksum(), *_as_numbers(period)), rebuild, update)
 
 
 def refresh_daily_crm(store: Store, period: Period | None = None) -> None:
@@ -104,11 +98,11 @@ def refresh_daily_crm(store: Store, period: Period | None = None) -> None:
     def rebuild() -> DataFrame:
         return rollup.sum_by_day(period, *(figures[s.spec](s.read(), F.lit(1)) for s in sources))
 
-    def update(*changes: DataFrame) -> DataFrame:
-        moves = (of(changed, F.col("sign")) for of, changed in zip(figures.values(), changes))
+    def update(*increments: Increment) -> DataFrame:
+        moves = (figures[new.source.spec](new.moves(), F.col("sign")) for new in increments)
         return rollup.sum_by_day(period, target.read(), *moves)
 
-    _catch_up(target, sources, _as_numbers(period), rebuild, update)
+    catch_up(target, sources, _as_numbers(period), rebuild, update)
 
 
 def refresh_timeline(store: Store) -> None:
@@ -119,29 +113,28 @@ def refresh_timeline(store: Store) -> None:
     def rebuild() -> DataFrame:
         return stage_timeline(events.read(), catalog.with_stage(deals.read()))
 
-    def update(changed_events: DataFrame, changed_deals: DataFrame) -> DataFrame:
-        work_list = store.table(STALE_CONTACTS)
-        work_list.replace(_touched_contacts(changed_events, changed_deals, deals))
-        stale = work_list.read()
+    def update(new_events: Increment, new_deals: Increment) -> DataFrame:
+        stale = cut_lineage(_touched_contacts(new_events.moves(), new_deals.moves(), deals))
 
         # Any stored version may be the one that ties a record to a stale contact.
         is_stale = F.col("contact_id").isin(stale)
-        deal_ids = deals.history().where(is_stale).select("opportunity_id")
-        event_ids = events.history().where(is_stale | F.col("opportunity_id").isin(deal_ids))
-        own_deals = catalog.with_stage(deals.read_keys(deal_ids))
-        days = stage_timeline(events.read_keys(event_ids), own_deals)
+        deal_ids = deals.versions().where(is_stale).select("opportunity_id")
+        logged = events.versions().where(events.spec.in_partitions_for(None))
+        event_ids = logged.where(is_stale | F.col("opportunity_id").isin(deal_ids))
+        own_deals = catalog.with_stage(deals.spec.current(deals.versions_of(deal_ids)))
+        days = stage_timeline(events.spec.current(events.versions_of(event_ids)), own_deals)
         # A contact with no days left keeps an empty row, which withdraws the stored ones.
         return stale.join(days, "contact_id", "left")
 
     target, settings = store.table(tables.TIMELINE), (catalog.stage_checksum(),)
-    _catch_up(target, [events, deals], settings, rebuild, update, sized_like=deals)
+    catch_up(target, [events, deals], settings, rebuild, update)
 
 
 def _touched_contacts(
     changed_events: DataFrame, changed_deals: DataFrame, deals: Table
 ) -> DataFrame:
     """An event touches its own contact and, by deciding where it began, that of its deal."""
-    moved = deals.history().join(changed_events, "opportunity_id", "left_semi")
+    moved = deals.versions().join(changed_events, "opportunity_id", "left_semi")
     ids = stack(*(rows.select("contact_id") for rows in (changed_events, changed_deals, moved)))
     return ids.dropna().distinct()
 
@@ -158,29 +151,3 @@ def _stamped(days: DataFrame) -> DataFrame:
 
 def _as_numbers(period: Period | None) -> tuple[int, int]:
     return (period.since.toordinal(), period.until.toordinal()) if period else (0, 0)
-
-
-def _catch_up(
-    target: Table,
-    sources: Sequence[Table],
-    settings: tuple[int, ...],
-    rebuild: Callable[[], DataFrame],
-    update: Callable[..., DataFrame],
-    sized_like: Table | None = None,
-) -> bool:
-    """Upsert `update(changes of each source)` if they are known, else write `rebuild()`.
-
-    `settings` stand for all else that the target depends on. If they differ, it is rebuilt too.
-    `sized_like` is a source that it grows with. Returns whether there was anything to do.
-    """
-    wanted, reflected = (*(source.version for source in sources), *settings), target.built_from
-    if reflected == wanted:
-        return False
-    changes = [source.changes_since(version) for source, version in zip(sources, reflected)]
-    are_known = changes and all(rows is not None for rows in changes)
-    if are_known and reflected[len(sources) :] == settings:
-        target.compact()
-        target.upsert(update(*changes), built_from=wanted)
-    else:
-        target.replace(rebuild(), wanted, size=sized_like.size if sized_like else 0)
-    return True

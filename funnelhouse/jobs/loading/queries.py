@@ -105,9 +105,11 @@ def warehouse_incremental_refresh(
     landing, store = Feeds(spark, data_dir), Store.at(spark, store_dir)
     specs, recent = tables.fed_by(*feeds.CRM), Incremental(TODAY)
     load(landing, store, specs, Full(before=recent.since))
-    before = summaries.table_versions(store, specs)
+    before = summaries.last_batches(store, specs)
+    stored = summaries.stored_records(store, feeds.CRM)
     load(landing, store, specs, recent)
-    return summaries.merge_counts(store, feeds.CRM, before)
+    loaded = summaries.loaded_records(store, feeds.CRM, before)
+    return summaries.merge_counts(stored, loaded, feeds.CRM)
 
 
 def warehouse_window_backfill(
@@ -115,11 +117,24 @@ def warehouse_window_backfill(
 ) -> DataFrame:
     """Reload the report month of the CRM and ad-lead feeds, and list the records loaded."""
     store, specs = Store.at(spark, store_dir), tables.fed_by(*BACKFILL_FEEDS)
-    before = summaries.table_versions(store, specs)
+    before = summaries.last_batches(store, specs)
     load(Feeds(spark, data_dir), store, specs, DateRange(REPORT_MONTH))
     return summaries.loaded_records(store, BACKFILL_FEEDS, before)
 
 
+def load_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the CRM's records, the ad tables and the rollup, and return what these loads saw.
+
+    Missing ids, broken sums, negative values and each feed's last pull are counted while the rows
+    are written, so unlike `warehouse_audit` this reads nothing a second time.
+    """
+    store, main_tables = Store.at(spark, store_dir), (tables.RECORD_TABLES[f][0] for f in feeds.CRM)
+    specs = [*main_tables, *tables.fed_by(feeds.AD_INSIGHTS), *tables.TRAFFIC_REPORTS]
+    load(Feeds(spark, data_dir), store, [tables.CATALOG, *specs], Full())
+    derived.refresh_daily_kpis(store, CRM_HISTORY)
+    return summaries.last_findings(store, [*specs, tables.DAILY_KPIS])
+
+
 def sync_tags_and_followers(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.jobs.loading import derived
@@ -16,10 +16,11 @@ from funnelhouse.model import tables
 from funnelhouse.model.catalog import Catalog
 from funnelhouse.model.tables import FeedTable
 from funnelhouse.model.warehouse import StoredWarehouse
+from funnelhouse.operators.observe import Watch
 from funnelhouse.operators.totals import one_row
 from funnelhouse.periods import Period
 from funnelhouse.session import run_together
-from funnelhouse.sources import feeds, files
+from funnelhouse.sources import feeds
 from funnelhouse.sources.feeds import Feeds
 from funnelhouse.sources.layout import TableSpec
 from funnelhouse.sources.store import Store
@@ -74,6 +75,16 @@ def load(
     return StoredWarehouse(store)
 
 
+def watched_rows(
+    spec: FeedTable, raw: DataFrame, open_catalog: Callable[[], Catalog]
+) -> tuple[DataFrame, list[Watch]]:
+    """The table's rows for a batch. A feed's main table also audits the raw rows on their way."""
+    if spec not in tables.RECORD_TABLES.get(spec.feed, ())[:1]:
+        return spec.build(raw, open_catalog), []
+    landed = Watch(spec.feed, raw, [feeds.id_rule(spec.feed)])
+    return spec.build(landed.rows, open_catalog), [landed]
+
+
 def _batches(landing: Feeds, scope: Scope) -> Callable[..., Batch]:
     """Work out a feed's batch once for all of its tables that stand at the same mark."""
     locks = {feed: Lock() for feed in feeds.SCHEMAS}
@@ -90,20 +101,13 @@ def _load_table(
     landing: Feeds, store: Store, scope: Scope, batch_of: Callable[..., Batch], spec: FeedTable
 ) -> None:
     table = store.table(spec)
-    starts_anew = scope.replaces_tables or not table.version
-    raw, mark = batch_of(spec.feed, table.built_from)
-    if not starts_anew and raw.isEmpty():
-        return
-    rows = spec.build(raw, lambda: Catalog(landing.read(feeds.CATALOG)))
-    # The catalog always lands whole.
-    if starts_anew or spec.feed == feeds.CATALOG:
-        table.replace(rows, mark, size=files.size(store.spark, landing.path(spec.feed)))
-    else:
-        # Compacting first leaves this batch as a delta, for the derived tables to pick up.
-        table.compact()
-        table.upsert(rows, mark)
-    if spec.warning and (count := table.last_write().where(spec.warning.condition).count()):
-        log.warning("%d %s; see %s", count, spec.warning.text, table.folder)
+    starts_anew = scope.replaces_tables or not table.batches
+    raw, mark = batch_of(spec.feed, table.mark)
+    if starts_anew or not raw.isEmpty():
+        # The catalog always lands whole.
+        write = table.replace if starts_anew or spec.feed == feeds.CATALOG else table.upsert
+        rows, watches = watched_rows(spec, raw, lambda: Catalog(landing.read(feeds.CATALOG)))
+        write(rows, mark, *watches)
 
 
 def _run_steps(
@@ -123,9 +127,9 @@ def _run_steps(
 
 def _log_failures(store: Store, failures: Mapping[str, Exception]) -> None:
     table = store.table(LOAD_FAILURES)
-    if not failures and table.built_from == (0,):
+    if not failures and table.mark == (0,):
         return
     entries = [F.struct(F.lit(name), F.lit(str(error))) for name, error in failures.items()]
     listed = F.array(*entries).cast("array<struct<table_name string, error string>>")
     rows = one_row(store.spark).select(F.inline(listed), F.current_timestamp().alias("failed_at"))
-    table.replace(rows, built_from=(len(failures),))
+    table.replace(rows, mark=(len(failures),))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.dates import midnight
 from funnelhouse.model import tables
 from funnelhouse.model.tables import RECORD_TABLES
+from funnelhouse.operators.observe import Finding
 from funnelhouse.operators.totals import add_up, each_label, one_row, stack
 from funnelhouse.sources.feeds import Feeds
 from funnelhouse.sources.layout import TableSpec
-from funnelhouse.sources.store import Store
+from funnelhouse.sources.store import Store, Table
 
 
 def table_sizes(store: Store, specs: Sequence[TableSpec]) -> DataFrame:
@@ -49,28 +50,24 @@ def first_sightings(landing: Feeds, feed_names: Iterable[str], cuts: Sequence[da
     return stack(*rows).groupBy("feed", "seq").agg(F.min("run_no").alias("run_no"))
 
 
-def table_versions(store: Store, specs: Iterable[TableSpec]) -> dict[str, int]:
-    """The version of each table now, to tell afterwards what a load added."""
-    return {spec.name: store.table(spec).version for spec in specs}
+def last_batches(store: Store, specs: Iterable[TableSpec]) -> dict[str, int]:
+    """The last batch of each table now, to tell afterwards what a load added."""
+    return {spec.name: store.table(spec).last_batch for spec in specs}
 
 
-def merge_counts(store: Store, feed_names: Sequence[str], before: Mapping[str, int]) -> DataFrame:
-    """Per feed, the records inserted, replaced and kept since the table versions `before`.
+def last_findings(store: Store, specs: Iterable[TableSpec]) -> DataFrame:
+    """What the last load of each table found, per `subject`: its feed, or the table itself."""
+    last = [f"{name}/{batch}" for name, batch in last_batches(store, specs).items()]
+    is_last = F.concat_ws("/", "table_name", "batch").isin(last)
+    return store.findings().where(is_last).select(*Finding._fields)
 
-    Only the records written since are compared; all others are merely counted.
-    """
-    keys = ["feed", "record_id"]
-    stored = stack(
-        *(
-            _records(feed, spec, store.table(spec).as_of(before[spec.name]).read())
-            for feed in feed_names
-            for spec in RECORD_TABLES[feed]
-        )
-    )
-    batch = loaded_records(store, feed_names, before).withColumnRenamed("seq", "new_seq")
+
+def merge_counts(stored: DataFrame, loaded: DataFrame, feed_names: Sequence[str]) -> DataFrame:
+    """Per feed, what the `loaded_records` inserted, replaced and kept of the `stored_records`."""
+    keys, batch = ["feed", "record_id"], loaded.withColumnRenamed("seq", "new_seq")
     totals = add_up(
         ["feed"],
-        one_row(store.spark).select(each_label(feed_names).alias("feed")),
+        one_row(stored.sparkSession).select(each_label(feed_names).alias("feed")),
         stored.selectExpr("feed", "true AS rows_before"),
         batch.selectExpr("feed", "true AS offered"),
         stored.join(batch, keys).selectExpr("feed", "true AS known", "new_seq > seq AS replaced"),
@@ -81,15 +78,27 @@ def merge_counts(store: Store, feed_names: Sequence[str], before: Mapping[str, i
     )
 
 
+def stored_records(store: Store, feed_names: Sequence[str]) -> DataFrame:
+    """`feed`, `record_id` and `seq` of the records as stored now, whatever is loaded later."""
+    return _records(store, feed_names, Table.read)
+
+
 def loaded_records(store: Store, feed_names: Sequence[str], before: Mapping[str, int]) -> DataFrame:
-    """`feed`, `record_id` and `seq` of what was written since the table versions `before`."""
-    parts = []
-    for feed in feed_names:
-        for spec in RECORD_TABLES[feed]:
-            written = store.table(spec).history().where(F.col("written_in") > before[spec.name])
-            parts.append(_records(feed, spec, spec.without_withdrawals(written)))
-    return stack(*parts)
+    """`feed`, `record_id` and `seq` of what the one load since the batches `before` wrote."""
 
+    def written(table: Table) -> DataFrame:
+        rows = table.spec.without_withdrawals(table.last_write())
+        return rows if table.last_batch > before[table.spec.name] else rows.limit(0)
 
-def _records(feed: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(f"'{feed}' AS feed", f"{spec.key[0]} AS record_id", "seq")
+    return _records(store, feed_names, written)
+
+
+def _records(
+    store: Store, feed_names: Sequence[str], rows_of: Callable[[Table], DataFrame]
+) -> DataFrame:
+    parts = [
+        rows_of(store.table(spec)).selectExpr(f"'{feed}' feed", f"{spec.key[0]} record_id", "seq")
+        for feed in feed_names
+        for spec in RECORD_TABLES[feed]
+    ]
+    return stack(*parts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from funnelhouse.functions.columns import each_fit, named
 from funnelhouse.functions.stages import has_known_stage
 from funnelhouse.model.bridge import match_ad_leads
 from funnelhouse.model.catalog import Catalog
+from funnelhouse.model.tables import AD_WINDOWS, DAILY_KPIS
 from funnelhouse.model.warehouse import Warehouse
+from funnelhouse.operators.observe import Rule
 from funnelhouse.operators.totals import each_label, one_row, stack
 from funnelhouse.periods import Period
 from funnelhouse.sources import feeds
@@ -30,24 +34,15 @@ def audit(landing: Feeds, wh: Warehouse, history: Period | None = None) -> DataF
     """Per table and rule, the rows `checked`, the `violations` and the feed's `last_pulled`."""
     return stack(
         _key_checks(landing, wh),
-        _sum_checks(
-            "daily_kpi_rollup",
-            wh.daily_kpis(history),
-            lead_identity=F.expr("total_leads != paid_leads + organic_leads"),
-            negative_value=F.least("ad_spend", "value_added", "won_value") < 0,
-        ),
-        _sum_checks(
-            "load_ad_windows",
-            wh.ad_windows,
-            lead_identity=F.expr("total_leads != form_leads + pixel_leads + pixel_custom"),
-        ),
+        _sum_checks("daily_kpi_rollup", wh.daily_kpis(history), DAILY_KPIS.rules),
+        _sum_checks("load_ad_windows", wh.ad_windows, AD_WINDOWS.rules),
     )
 
 
-def _sum_checks(table_name: str, rows: DataFrame, **violated: Column) -> DataFrame:
-    counts = {rule: F.count_if(condition) for rule, condition in violated.items()}
+def _sum_checks(table_name: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    counts = {rule.name: F.count_if(F.expr(rule.broken_if)) for rule in rules}
     totals = rows.agg(*named(table_name=F.lit(table_name), checked=F.count("*"), **counts))
-    return totals.unpivot(["table_name", "checked"], list(violated), "rule", "violations")
+    return totals.unpivot(["table_name", "checked"], list(counts), "rule", "violations")
 
 
 def _key_checks(landing: Feeds, wh: Warehouse) -> DataFrame:

@@ -106,13 +106,13 @@ def source_corrections(wh: Warehouse) -> DataFrame:
 def sync_sources(wh: Warehouse, store: Store, period: Period) -> DataFrame:
     """Write `source_updates` as the current change table, and return that."""
     table = store.table(SOURCE_UPDATES)
-    table.replace(source_updates(wh, period), built_from=(period.until.toordinal(),))
+    table.replace(source_updates(wh, period), mark=(period.until.toordinal(),))
     return table.read()
 
 
 def days_to_sync(store: Store, today: date) -> Period:
     """The days up to `today` that overlap the last sync, however long ago that was."""
-    synced = map(date.fromordinal, store.table(SOURCE_UPDATES).built_from)
+    synced = map(date.fromordinal, store.table(SOURCE_UPDATES).mark)
     return Period(Incremental(min([today, *synced])).since, today)
 
 
@@ -123,7 +123,7 @@ def backfill_sources(wh: Warehouse, store: Store) -> DataFrame:
     that has finished closes its log, so the next one judges every contact anew.
     """
     changes, done = store.table(SOURCE_CORRECTIONS), store.table(CORRECTIONS_DONE)
-    if done.built_from == _UNFINISHED:
+    if done.mark == _UNFINISHED:
         changes.upsert(source_corrections(wh).join(done.read(), "contact_id", "left_anti"))
         done.upsert(changes.last_write(), _UNFINISHED)
     else:

@@ -10,15 +10,20 @@ from funnelhouse.operators.skew import salted_join
 
 
 def match_ad_leads(ad_leads: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Every lead with the contact that has its e-mail, else its phone, else null.
+    """Every lead with the contact that has its e-mail, else its phone, else null."""
+    return match_holders(ad_leads, contacts.select("contact_id", "date_added", each_address()))
+
+
+def match_holders(ad_leads: DataFrame, holders: DataFrame) -> DataFrame:
+    """`match_ad_leads`, given one row per `address` and contact.
 
     Of several contacts the newest is taken. They are reduced to that one before the join, so a
     placeholder address shared by many leads and many contacts causes no fan-out.
     """
-    holders = contacts.select("contact_id", "date_added", _match_keys())
-    owners = latest_per_key(holders.where("key IS NOT NULL"), ["key"], "date_added", "contact_id")
-    tries = ad_leads.select("*", _match_keys())
-    matches = salted_join(tries, owners.drop("attempt"), "key", spread_by="lead_id", how="left")
+    known = holders.select("address", "contact_id", "date_added").dropna(subset="address")
+    owners = latest_per_key(known, ["address"], "date_added", "contact_id")
+    tries = ad_leads.select("*", each_address())
+    matches = salted_join(tries, owners, "address", spread_by="lead_id", how="left")
 
     best = first_per_key(matches, ["lead_id"], "contact_id IS NULL", "attempt")
     return best.withColumn("attempt", F.expr("IF(contact_id IS NULL, NULL, attempt)")).selectExpr(
@@ -29,13 +34,7 @@ def match_ad_leads(ad_leads: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def sharing_an_address(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The leads or contacts that have the e-mail or phone of one of the `others`, maybe twice."""
-    keys = others.select(_match_keys())
-    return rows.select("*", _match_keys()).join(keys, "key", "semi").drop("attempt", "key")
-
-
-def _match_keys() -> Column:
-    """Generator: the `key` to try first, the e-mail, as `attempt` 0 and then the phone as 1."""
-    keys = F.expr("array(lower(nullif(email, '')) || ':email', phone_key || ':phone')")
-    return F.posexplode(keys).alias("attempt", "key")
+def each_address() -> Column:
+    """Generator: the `address` to try first, the e-mail, as `attempt` 0 and then the phone as 1."""
+    addresses = F.expr("array(lower(nullif(email, '')) || ':email', phone_key || ':phone')")
+    return F.posexplode(addresses).alias("attempt", "address")

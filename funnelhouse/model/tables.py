@@ -4,24 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.model import ads, contacts, crm, gateway, web
 from funnelhouse.model.catalog import Catalog
+from funnelhouse.operators.observe import Rule
 from funnelhouse.sources import feeds, pages
 from funnelhouse.sources.layout import TableSpec
 
 
-class LoadWarning(NamedTuple):
-    """Rows that a load stores all the same, but counts in the log."""
-
-    condition: str
-    text: str
-
-
 @dataclass(frozen=True, kw_only=True)
 class FeedTable(TableSpec):
     """A table that any batch of one feed's raw rows can be turned into and upserted to."""
@@ -29,7 +22,6 @@ class FeedTable(TableSpec):
     feed: str
     normalise: Callable[..., DataFrame]
     needs_catalog: bool = False
-    warning: LoadWarning | None = None
 
     def build(self, raw: DataFrame, open_catalog: Callable[[], Catalog]) -> DataFrame:
         """The table's rows for a batch, withdrawals included."""
@@ -215,12 +207,16 @@ AD_WINDOWS = FeedTable(
         video_p95 bigint, seq bigint""",
     feed=feeds.AD_INSIGHTS,
     normalise=ads.window_delivery,
+    rules=(Rule("lead_identity", "total_leads != form_leads + pixel_leads + pixel_custom"),),
 )
+
+_AD_LEAD_COLUMNS = """ad_id string, campaign_id string, form_id string, lead_created timestamp,
+    email string, phone string, phone_key string"""
+
 AD_LEADS = FeedTable(
     name="fact_ad_leads",
     key=("lead_id",),
-    columns="""lead_id string, ad_id string, campaign_id string, form_id string,
-        lead_created timestamp, email string, phone string, phone_key string, seq bigint""",
+    columns=f"lead_id string, {_AD_LEAD_COLUMNS}, seq bigint",
     feed=feeds.AD_LEADS,
     normalise=crm.ad_leads,
 )
@@ -239,7 +235,7 @@ SEARCH_ADS = FeedTable(
         seq bigint""",
     feed=feeds.LANDED_FILES,
     normalise=ads.search_delivery,
-    warning=LoadWarning("spend IS NULL", "search ad costs are out of range"),
+    rules=(Rule("out_of_range", "spend IS NULL", "search ad costs are out of range"),),
 )
 CHARGES = FeedTable(
     name="fact_gateway_charges",
@@ -249,7 +245,7 @@ CHARGES = FeedTable(
         seq bigint""",
     feed=feeds.LANDED_FILES,
     normalise=gateway.charges,
-    warning=LoadWarning("amount + net IS NULL", "charges have an amount out of range"),
+    rules=(Rule("out_of_range", "amount + net IS NULL", "charges have an amount out of range"),),
 )
 LEDGER = FeedTable(
     name="fact_gateway_ledger",
@@ -260,7 +256,7 @@ LEDGER = FeedTable(
         description string, source_id string, seq bigint""",
     feed=feeds.LANDED_FILES,
     normalise=gateway.ledger,
-    warning=LoadWarning("gross + fee + net IS NULL", "ledger entries have an amount out of range"),
+    rules=(Rule("out_of_range", "gross + fee + net IS NULL", "ledger amounts are out of range"),),
 )
 UNREADABLE_PAGES = FeedTable(
     name="log_unreadable_pages",
@@ -268,7 +264,7 @@ UNREADABLE_PAGES = FeedTable(
     columns="feed string, file_name string, seq bigint, pulled_at timestamp, problem string",
     feed=feeds.LANDED_FILES,
     normalise=pages.unreadable_pages,
-    warning=LoadWarning("true", "landed pages could not be read"),
+    rules=(Rule("unreadable", "true", "landed pages could not be read"),),
 )
 
 
@@ -339,6 +335,23 @@ BRIDGE = TableSpec(
         ad_id string, campaign_id string, form_id string, lead_created timestamp,
         contact_created timestamp""",
 )
+
+
+def _address_index(name: str, record_id: str, columns: str) -> TableSpec:
+    """One row per address and record, with what matching needs to know of the record."""
+    return TableSpec(
+        name=name,
+        key=("address", record_id),
+        content="is_held",
+        partitioned_by=("part",),
+        sorted_by="address",
+        columns=f"address string, {record_id} string, {columns}, is_held boolean, part int",
+    )
+
+
+CONTACT_ADDRESSES = _address_index("index_contact_addresses", "contact_id", "date_added timestamp")
+LEAD_ADDRESSES = _address_index("index_lead_addresses", "lead_id", _AD_LEAD_COLUMNS)
+
 AD_SPEND = TableSpec(
     name="agg_ad_spend",
     key=("network", "campaign_id", "report_date"),
@@ -357,4 +370,13 @@ DAILY_KPIS = TableSpec(
     columns=f"""{_CRM_FIGURES}, initials_requested bigint, paid_count bigint, coe_voe bigint,
         ad_spend decimal(18,2), web_sessions bigint, web_active_users bigint,
         search_clicks bigint, search_impressions bigint, cpl double, refreshed_at timestamp""",
+    rules=(
+        Rule("lead_identity", "total_leads != paid_leads + organic_leads"),
+        Rule("negative_value", "least(ad_spend, value_added, won_value) < 0"),
+    ),
+)
+
+# The tables that loads add batches to, and that are therefore worth compacting.
+UPSERTED_TABLES = (
+    *FEED_TABLES, TIMELINE, BRIDGE, CONTACT_ADDRESSES, LEAD_ADDRESSES, DAILY_CRM, DAILY_KPIS
 )

@@ -90,8 +90,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def tidily(
-    build: Callable[[], DataFrame], write: Callable[[DataFrame], DataFrame] = cut_lineage
-) -> DataFrame:
+    build: Callable[[], DataFrame], write: Callable[[DataFrame], Result] = cut_lineage
+) -> Result:
     """`write(build())`, after which the tables that `cut_lineage` made for `build` are removed."""
     made: list[str] = []
     outer = _working_tables.set(made)

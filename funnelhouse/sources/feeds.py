@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.text import non_empty
+from funnelhouse.operators.observe import Rule
 
 CATALOG = "crm_catalog"
 CONTACTS = "crm_contacts"
@@ -92,8 +92,18 @@ SCHEMAS = {
 
 
 def record_id(feed: str) -> Column:
-    """The id of a CRM or ad-lead row. Some payments carry theirs in a second field."""
-    return F.coalesce(non_empty("id"), "alt_id") if feed == PAYMENTS else F.col("id")
+    """The id of a CRM or ad-lead row."""
+    return F.expr(_id_of(feed))
+
+
+def id_rule(feed: str) -> Rule:
+    """A row without an id is no record, and is lost to the load."""
+    return Rule("id_missing", f"{_id_of(feed)} IS NULL")
+
+
+def _id_of(feed: str) -> str:
+    """Some payments carry their id in a second field."""
+    return "coalesce(nullif(id, ''), alt_id)" if feed == PAYMENTS else "id"
 
 
 @dataclass(frozen=True)

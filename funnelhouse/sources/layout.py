@@ -1,23 +1,17 @@
-"""How a stored table is declared, and how Spark partitions, buckets and sorts its files."""
+"""How a stored table is declared: its columns, its key, and how its files are partitioned."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from funnelhouse.functions.columns import sql_literal
 from funnelhouse.functions.dates import utc_day
+from funnelhouse.operators.observe import Rule
 from funnelhouse.periods import DAY, Period
-from funnelhouse.sources import files
-
-BUCKET_BYTES = 256 << 20
-# The most that Spark allows by default.
-MAX_BUCKETS = 100_000
 
 _PARTITION_TYPES = {"withdrawn": "boolean", "month": "date"}
 
@@ -26,11 +20,12 @@ _PARTITION_TYPES = {"withdrawn": "boolean", "month": "date"}
 class TableSpec:
     """A table's name, declared `columns` and the `key` whose rows are replaced together.
 
-    If there is a `seq` column, the highest one wins whenever it arrives; otherwise the last write
+    If there is a `seq` column, the highest one wins whenever it arrives; otherwise the last batch
     wins. A key is emptied by writing a withdrawal for it: a row whose `content` column is null.
 
-    A base keeps its withdrawals in a partition of their own, and is partitioned by the month of
-    `dated_by`. Its files are in the order of `sorted_by`, so a filter on that skips most of each.
+    Each batch keeps its withdrawals in a partition of their own, and is partitioned by the month of
+    `dated_by` and by the columns `partitioned_by`. Its files are in the order of `sorted_by`, so a
+    filter on that skips most of each. The `rules` are checked while a batch is written.
     """
 
     name: str
@@ -38,23 +33,39 @@ class TableSpec:
     columns: str
     content: str | None = None
     dated_by: str | None = None
+    partitioned_by: tuple[str, ...] = ()
     sorted_by: str | None = None
+    rules: tuple[Rule, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def without_withdrawals(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull(self.content)) if self.content else rows
+    @cached_property
+    def stored_columns(self) -> str:
+        """The declared columns, and those that only name a partition."""
+        partitions = (f"{name} {_PARTITION_TYPES[name]}" for name in self.partitions())
+        return ", ".join([self.columns, "batch int", *partitions])
+
+    @property
+    def has_seq(self) -> bool:
+        return "seq" in self.schema.names
+
+    def is_newest(self, *among: str) -> Column:
+        """Whether a stored row is of the winning version of its key, or of its key and `among`."""
+        age = ["seq", "batch"] if self.has_seq else ["batch"]
+        return F.rank().over(Window.partitionBy(*self.key, *among).orderBy(*map(F.desc, age))) == 1
 
-    def whole_key(self) -> Column:
-        """The key as one value, in which nulls compare as equal."""
-        return F.struct(*self.key)
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The declared columns of each key's winning version, which may be a withdrawal."""
+        winners = versions.withColumn("_is_newest", self.is_newest()).where("_is_newest")
+        return winners.select(self.schema.names)
 
-    def has_key(self, key: Column) -> Column:
-        """A join condition for a read segment that leaves its rows in their buckets."""
-        # As an equality, the key would become a second join key and force a shuffle.
-        return (F.col("key_hash") == F.xxhash64(key)) & self.whole_key().between(key, key)
+    def current(self, versions: DataFrame) -> DataFrame:
+        return self.without_withdrawals(self.newest(versions))
+
+    def without_withdrawals(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull(self.content)) if self.content else rows
 
     def partitions(self) -> dict[str, Column]:
         partitions = {"withdrawn": F.isnull(self.content)} if self.content else {}
@@ -65,60 +76,8 @@ class TableSpec:
         return partitions
 
     def in_partitions_for(self, period: Period | None) -> Column:
-        """Whether a base row's partition may hold current rows of the UTC or local days."""
+        """Whether a row's partition may hold current rows of the period's UTC or local days."""
         is_wanted = ~F.col("withdrawn") if self.content else F.lit(True)
         if period and self.dated_by:
             is_wanted &= F.col("month").between((period.since - DAY).replace(day=1), period.until)
         return ~is_wanted.eqNullSafe(False)
-
-
-def buckets_for(size: int) -> int:
-    return min(max(math.ceil(size / BUCKET_BYTES), 1), MAX_BUCKETS)
-
-
-def write_delta(spec: TableSpec, rows: DataFrame, path: str) -> None:
-    _writer(rows.to(spec.schema)).save(path)
-
-
-def write_base(spec: TableSpec, rows: DataFrame, path: str, buckets: int) -> None:
-    partitions, order = spec.partitions(), [spec.sorted_by] if spec.sorted_by else []
-    rows = rows.to(spec.schema).withColumns(partitions)
-    if buckets == 1:
-        rows = rows.sortWithinPartitions(*partitions, *order) if order else rows
-        _writer(rows).partitionBy(*partitions).save(path)
-        return
-    hashed = rows.withColumn("key_hash", F.xxhash64(spec.whole_key()))
-    writer = _writer(hashed.repartition(buckets, "key_hash")).partitionBy(*partitions)
-    writer = writer.bucketBy(buckets, "key_hash").sortBy(order or ["key_hash"])
-    writer.saveAsTable(_catalog_name(spec, path), path=files.qualified(rows.sparkSession, path))
-
-
-def read(spark: SparkSession, spec: TableSpec, path: str, buckets: int) -> DataFrame:
-    """A segment's rows with `key_hash` and, if it is a base with `buckets`, its partitions."""
-    partitions = list(spec.partitions()) if buckets else []
-    columns = spec.columns + "".join(f", {name} {_PARTITION_TYPES[name]}" for name in partitions)
-    if buckets <= 1:
-        rows = spark.read.schema(columns).parquet(path)
-        return rows.withColumn("key_hash", F.xxhash64(spec.whole_key()))
-
-    # Spark knows buckets only through its catalog, which a new session may have to be told again.
-    name = _catalog_name(spec, path)
-    if not spark.catalog.tableExists(name):
-        partitioned = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} (key_hash bigint, {columns}) USING parquet
-            {partitioned} CLUSTERED BY (key_hash) INTO {buckets} BUCKETS
-            LOCATION {sql_literal(files.qualified(spark, path))}"""
-        )
-    if partitions:
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    return marked.format("parquet")
-
-
-def _catalog_name(spec: TableSpec, path: str) -> str:
-    return f"{spec.name}_{path.rpartition('-')[2]}"

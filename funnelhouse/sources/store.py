@@ -1,59 +1,68 @@
-"""Keyed Parquet tables that take upserts without being rewritten.
+"""The warehouse as plain partitioned Parquet tables.
 
-A table is a folder of numbered segments: a base with all rows, then one delta per upsert. An
-upsert writes only its batch, and a read joins the deltas to the base, which Spark has partitioned
-and bucketed so that it is never shuffled. A segment counts once Spark has put its _SUCCESS marker
-there, so a stopped write changes nothing. Nothing is overwritten or removed.
+A load appends its rows as the partition `batch=<n>`, and then notes that batch in the small table
+`log_loads`. Only noted batches are read, so a stopped load changes nothing. A window picks each
+key's current rows, and compaction writes these as one new full batch. Nothing is overwritten.
 
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import math
-import re
-import uuid
+import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.totals import one_row, stack
+from funnelhouse.operators.observe import Finding, Watch
+from funnelhouse.operators.totals import one_row
 from funnelhouse.periods import Period
 from funnelhouse.session import new_run_folder
-from funnelhouse.sources import files, layout
+from funnelhouse.sources import files
 from funnelhouse.sources.layout import TableSpec
 
-# More deltas than this are merged with each other.
-MAX_DELTAS = 8
+log = logging.getLogger(__name__)
 
-# They are folded into a new base only once they come to this share of its bytes.
-REWRITE_SHARE = 0.25
+# An upsert first compacts a table with this many batches: a day of loads every ten minutes.
+MAX_BATCHES = 144
 
-# Up to this size on disk, the keys of the deltas are broadcast instead of shuffled to the base.
-MAX_BROADCAST_BYTES = 32 << 20
-
-_SEGMENT_NAME = re.compile(r"(\d+)-(base|delta)(\d*)((?:\.\d+)*)-[0-9a-f]+")
+# One row per `table_name` and `batch`. A full batch replaces all earlier ones, and the `mark` is
+# the loader's note of how far it has come.
+LOADS = "log_loads"
+_LOAD_COLUMNS = """is_full boolean, mark array<bigint>, findings array<struct<
+    subject string, rule string, checked bigint, violations bigint, last_pulled bigint>>"""
 
 
 class TableNotLoadedError(LookupError):
     """A table is needed that has never been written."""
 
 
-class Segment(NamedTuple):
-    """The outcome of the last `writes` up to `version`; a base has `buckets` and holds them all.
+@dataclass(frozen=True)
+class Store:
+    """A folder of tables."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None) -> Store:
+        """The store in `folder`, or without one a new store in the session's shared folder."""
+        return cls(spark, folder or new_run_folder(spark, "store"))
 
-    `built_from` is the writer's note of how far its sources are reflected.
-    """
+    def table(self, spec: TableSpec) -> Table:
+        loads = f"{self.folder}/{LOADS}/table_name={spec.name}"
+        return Table(self.spark, f"{self.folder}/{spec.name}", loads, spec)
 
-    version: int
-    writes: int
-    buckets: int
-    built_from: tuple[int, ...]
-    path: str
+    def findings(self) -> DataFrame:
+        """What each load so far saw of its rows: one row per `table_name`, `batch` and rule."""
+        columns = f"{_LOAD_COLUMNS}, loaded_at timestamp, table_name string, batch int"
+        loads = self.spark.read.schema(columns).parquet(f"{self.folder}/{LOADS}")
+        found = loads.select("table_name", "batch", "loaded_at", F.inline("findings"))
+        return found.withColumn("last_pulled", F.timestamp_micros("last_pulled"))
 
 
 @dataclass(frozen=True)
@@ -62,194 +71,140 @@ class Table:
 
     spark: SparkSession
     folder: str
+    loads_folder: str
     spec: TableSpec
-    last_version: float = math.inf
-
-    def as_of(self, version: int) -> Table:
-        """The table as it was after that many writes, for reading."""
-        return dataclasses.replace(self, last_version=version)
 
-    def loaded(self) -> Table:
-        """The table itself, unless it has never been written and would only seem empty."""
-        if not self.version:
-            raise TableNotLoadedError(f"Nothing has been loaded into {self.folder}")
-        return self
+    @property
+    def batches(self) -> list[int]:
+        """The last full batch and all later ones."""
+        return [load.batch for load in self._loads()]
 
     @property
-    def version(self) -> int:
-        """The number of writes so far."""
-        return next((segment.version for segment in self._segments()), 0)
+    def last_batch(self) -> int:
+        return max(self.batches, default=0)
 
     @property
-    def built_from(self) -> tuple[int, ...]:
-        """The note left by the last write."""
-        return next((segment.built_from for segment in self._segments()), ())
+    def mark(self) -> tuple[int, ...]:
+        """The note left by the last load."""
+        return next((tuple(load.mark) for load in self._loads()[-1:]), ())
 
     @property
     def size(self) -> int:
-        """The bytes of the live segments."""
-        return self._bytes(self._segments())
+        return sum(files.size(self.spark, self._path(batch)) for batch in self.batches)
+
+    def loaded(self) -> Table:
+        """The table itself, unless it has never been written and would only seem empty."""
+        if not self.batches:
+            raise TableNotLoadedError(f"Nothing has been loaded into {self.folder}")
+        return self
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The current rows. With a `period`, those of other months may be left out."""
-        segments = self._segments()
-        rows = self._merged(segments, period) if segments else self._scan(segments)
-        return self.spec.without_withdrawals(rows).select(self.spec.schema.names)
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys, without merging any others."""
-        rows = self._newest(self._versions_of(keys, self._segments()))
-        return self.spec.without_withdrawals(rows).drop("written_in")
-
-    def history(self) -> DataFrame:
-        """All rows of the live segments, replaced ones too, and the version `written_in`."""
-        return self._scan(self._segments())
+        batches, is_wanted = self.batches, self.spec.in_partitions_for(period)
+        rows = self._scan(batches)
+        if len(batches) < 2:
+            wanted = rows.where(is_wanted).select(self.spec.schema.names)
+            return self.spec.without_withdrawals(wanted)
+
+        is_later = F.col("batch") > batches[0]
+        rivals = rows.where(is_wanted | is_later)
+        if self.spec.has_seq and self.spec.partitions():
+            # The other rows matter only if they beat a version that arrived out of order.
+            oldest = rows.where(is_later).agg(F.min("seq")).scalar()
+            rivals = rivals.union(rows.where(~is_wanted & ~is_later & (F.col("seq") > oldest)))
+        return self.spec.current(rivals)
+
+    def versions(self, after: int = 0) -> DataFrame:
+        """All stored rows with their `batch`, or those written `after` a batch."""
+        return self._scan([batch for batch in self.batches if batch > after])
+
+    def versions_of(self, keys: DataFrame) -> DataFrame:
+        """All stored rows of some keys."""
+        key = F.struct(*self.spec.key)
+        return self.versions().join(keys.select(key.alias("_key")), key == F.col("_key"), "semi")
 
     def last_write(self) -> DataFrame:
-        """The rows of the newest segment alone, withdrawals included."""
-        return self._scan(self._segments()[:1]).drop("written_in")
-
-    def changes_since(self, version: int) -> DataFrame | None:
-        """The rows that left (`sign` -1) and entered (+1) the table after `version`.
+        """The rows of the last batch alone, withdrawals included."""
+        return self._scan(self.batches[-1:]).select(self.spec.schema.names)
 
-        None if that state has since been replaced or merged with later writes.
-        """
-        segments, key = self._segments(), self.spec.key
-        later = [segment for segment in segments if segment.version > version]
-        if any(segment.buckets or segment.version - segment.writes < version for segment in later):
-            return None
-        rows = (
-            self._versions_of(self._scan(later), segments)
-            .withColumn("_old", F.col("written_in") <= version)
-            .withColumn("_now", self._place(*key) == 1)
-            .withColumn("_before", F.col("_old") & (self._place(*key, "_old") == 1))
-            .selectExpr(*self.spec.schema.names, "int(_now) - int(_before) AS sign")
-        )
-        return self.spec.without_withdrawals(rows.where("sign != 0"))
-
-    def upsert(self, rows: DataFrame, built_from: Sequence[int] = ()) -> None:
+    def upsert(self, rows: DataFrame, mark: Sequence[int] = (), *sources: Watch) -> None:
         """Replace the whole rows of the batch's keys and leave all other keys alone.
 
         Columns that the batch lacks become null, and columns that the table lacks are dropped.
+        The findings of the `sources` that the rows are made from are noted with the table's own.
         """
-        if version := self.version:
-            layout.write_delta(self.spec, rows, self._new_path(version + 1, "delta1", built_from))
-        else:
-            self.replace(rows, built_from)
-
-    def replace(self, rows: DataFrame, built_from: Sequence[int] = (), size: int = 0) -> None:
-        """Make `rows` the whole table. Their rough `size` in bytes sets the number of buckets."""
-        self._write_base(rows, self.version + 1, built_from, size or self.size)
-
-    def compact(self, max_deltas: int = MAX_DELTAS) -> None:
-        """If there are over `max_deltas`, merge the newest of them, or all into a new base."""
-        segments = self._segments()
-        if len(segments) - 1 <= max_deltas:
-            return
-        *sizes, base_size = (self._bytes([segment]) for segment in segments)
-        version, built_from = segments[0].version, segments[0].built_from
-        # Withdrawals are kept either way: an older version of their key may still arrive.
-        if sum(sizes) >= REWRITE_SHARE * base_size:
-            rows = self._newest(self._scan(segments))
-            self._write_base(rows, version, built_from, base_size + sum(sizes))
-            return
-        # A delta is rewritten only together with as many newer bytes, and so only a few times.
-        count = next((n for n in range(2, len(sizes)) if sizes[n] > sum(sizes[:n])), len(sizes))
-        path = self._new_path(version, f"delta{version - segments[count].version}", built_from)
-        layout.write_delta(self.spec, self._newest(self._scan(segments[:count])), path)
-
-    def superseded_folders(self) -> list[str]:
-        """Segments that others have taken in, which a retention job may remove."""
-        live = self._segments()
-        return [s.path for s in self._listed() if live and s < live[0] and s not in live]
-
-    def _write_base(self, rows: DataFrame, version: int, note: Sequence[int], size: int) -> None:
-        buckets = layout.buckets_for(size)
-        layout.write_base(self.spec, rows, self._new_path(version, f"base{buckets}", note), buckets)
-
-    def _new_path(self, version: int, kind: str, built_from: Sequence[int]) -> str:
-        note = "".join(f".{number}" for number in built_from)
-        return f"{self.folder}/{version:08d}-{kind}{note}-{uuid.uuid4().hex[:12]}"
-
-    def _listed(self) -> list[Segment]:
-        """Every segment folder, finished or not, newest first."""
-        segments = []
-        for name in files.child_names(self.spark, self.folder):
-            if match := _SEGMENT_NAME.fullmatch(name):
-                version, count = int(match[1]), int(match[3] or 1)
-                writes, buckets = (version, count) if match[2] == "base" else (count, 0)
-                note = tuple(map(int, match[4].split(".")[1:]))
-                segments.append(Segment(version, writes, buckets, note, f"{self.folder}/{name}"))
-        return sorted(segments, reverse=True)
-
-    def _segments(self) -> list[Segment]:
-        """The finished segments that together hold every write once, newest first."""
-        live, wanted = [], self.last_version
-        for segment in self._listed():
-            if segment.version <= wanted and files.exists(self.spark, f"{segment.path}/_SUCCESS"):
-                live.append(segment)
-                wanted = segment.version - segment.writes
-        return live
-
-    def _open(self, segment: Segment) -> DataFrame:
-        rows = layout.read(self.spark, self.spec, segment.path, segment.buckets)
-        return rows.withColumn("written_in", F.lit(segment.version))
-
-    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        if not segments:
-            nothing = one_row(self.spark).limit(0).to(self.spec.schema)
-            return nothing.withColumn("written_in", F.lit(0))
-        return self._stack(*map(self._open, segments))
-
-    def _stack(self, *parts: DataFrame) -> DataFrame:
-        return stack(*(part.select(*self.spec.schema.names, "written_in") for part in parts))
-
-    def _merged(self, segments: Sequence[Segment], period: Period | None) -> DataFrame:
-        """The base rows that no delta beats, and the newest delta rows that the base does not."""
-        deltas, base = segments[:-1], self._open(segments[-1])
-        wanted = base.where(self.spec.in_partitions_for(period))
-        if not deltas:
-            return wanted
-        written, has_seq = self._scan(deltas), "seq" in self.spec.schema.names
-        key, seq = self.spec.whole_key(), F.col("seq") if has_seq else F.lit(0)
-        heads = written.groupBy(key.alias("_key")).agg(F.max(seq).alias("_seq"))
-        is_small = self._bytes(deltas) <= MAX_BROADCAST_BYTES
-        heads = heads.hint("broadcast" if is_small else "shuffle_hash")
-        same_key, batch = self.spec.has_key(F.col("_key")), self._newest(written)
-        if has_seq:
-            newer = base.join(heads, same_key & (seq > F.col("_seq")), "semi")
-            batch = batch.join(newer.select(key.alias("_key")), key == F.col("_key"), "anti")
-        return self._stack(wanted.join(heads, same_key & (seq <= F.col("_seq")), "anti"), batch)
-
-    def _versions_of(self, keys: DataFrame, segments: Sequence[Segment]) -> DataFrame:
-        wanted = keys.select(self.spec.whole_key().alias("_key"))
-        same_key = self.spec.has_key(F.col("_key"))
-        parts = (self._open(segment).join(wanted, same_key, "semi") for segment in segments)
-        return self._stack(self._scan([]), *parts)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("_place", self._place(*self.spec.key))
-        return placed.where("_place = 1").drop("_place")
-
-    def _bytes(self, segments: Sequence[Segment]) -> int:
-        return sum(files.size(self.spark, segment.path) for segment in segments)
-
-    def _place(self, *group: str) -> Column:
-        age = ["seq", "written_in"] if "seq" in self.spec.schema.names else ["written_in"]
-        return F.rank().over(Window.partitionBy(*group).orderBy(*map(F.desc, age)))
+        if len(self.batches) >= MAX_BATCHES:
+            self.compact()
+        self._append(rows, mark, sources, is_full=not self.batches)
 
+    def replace(self, rows: DataFrame, mark: Sequence[int] = (), *sources: Watch) -> None:
+        """Make `rows` the whole table."""
+        self._append(rows, mark, sources, is_full=True)
 
-@dataclass(frozen=True)
-class Store:
-    """A folder of tables."""
+    def compact(self) -> None:
+        """Rewrite the table as one batch, which is read without a shuffle."""
+        if len(self.batches) > 1:
+            # Withdrawals are kept: an older version of their key may still arrive.
+            self.replace(self.spec.newest(self.versions()), self.mark)
 
-    spark: SparkSession
-    folder: str
-
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> Store:
-        """The store in `folder`, or without one a new store in the session's shared folder."""
-        return cls(spark, folder or new_run_folder(spark, "store"))
-
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec)
+    def superseded_folders(self) -> list[str]:
+        """The partitions before the last full batch, which a retention job may remove."""
+        first = min(self.batches, default=0)
+        return [
+            f"{folder}/batch={batch}"
+            for folder in (self.folder, self.loads_folder)
+            for batch in self._partitions_in(folder)
+            if batch < first
+        ]
+
+    def _append(
+        self, rows: DataFrame, mark: Sequence[int], sources: Sequence[Watch], is_full: bool
+    ) -> None:
+        spec, batch = self.spec, max(self._partitions_in(self.folder), default=0) + 1
+        own = Watch(spec.name, rows.to(spec.schema), spec.rules)
+        partitions = [*spec.partitions(), *spec.partitioned_by]
+        placed = own.rows.withColumns(spec.partitions())
+        if spec.sorted_by:
+            placed = placed.sortWithinPartitions(*partitions, spec.sorted_by)
+        placed.write.parquet(self._path(batch), partitionBy=partitions)
+
+        findings = [finding for watch in (own, *sources) for finding in watch.findings()]
+        self._note(batch, is_full, mark, findings)
+        for rule, finding in zip(spec.rules, findings):
+            if rule.warning and finding.violations:
+                log.warning("%d %s; see %s", finding.violations, rule.warning, self.folder)
+
+    def _note(
+        self, batch: int, is_full: bool, mark: Sequence[int], findings: Sequence[Finding]
+    ) -> None:
+        load = {"is_full": is_full, "mark": mark, "findings": [f._asdict() for f in findings]}
+        row = F.inline(F.array(F.from_json(F.lit(json.dumps(load)), _LOAD_COLUMNS)))
+        noted = one_row(self.spark).select(row, F.current_timestamp().alias("loaded_at"))
+        noted.write.parquet(f"{self.loads_folder}/batch={batch}")
+
+    def _loads(self) -> Sequence[Row]:
+        if not files.exists(self.spark, self.loads_folder):
+            return ()
+        return _loads_since_full(self.spark, files.signature(self.spark, self.loads_folder))
+
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.stored_columns)
+        if not batches:
+            return reader.parquet()
+        return reader.option("basePath", self.folder).parquet(*map(self._path, batches))
+
+    def _partitions_in(self, folder: str) -> list[int]:
+        names = (name.partition("=") for name in files.child_names(self.spark, folder))
+        return sorted(int(value) for column, _, value in names if column == "batch")
+
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/batch={batch}"
+
+
+@lru_cache(maxsize=1_024)
+def _loads_since_full(spark: SparkSession, signature: tuple[str, int, int]) -> Sequence[Row]:
+    """A table's loads are read again only once their folder has changed."""
+    folder, _, _ = signature
+    noted = spark.read.schema("is_full boolean, mark array<bigint>, batch int").parquet(folder)
+    loads = sorted(noted.coalesce(1).collect(), key=lambda load: load.batch)
+    return loads[max((n for n, load in enumerate(loads) if load.is_full), default=0) :]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelhouse.jobs.loading.refresh import watched_rows
 from funnelhouse.jobs.loading.scopes import NO_LOOKBACK, Lookback
 from funnelhouse.model.tables import FeedTable
 from funnelhouse.model.warehouse import StoredWarehouse
@@ -65,9 +66,6 @@ class Ingest:
     def _upsert(self, spec: FeedTable, batch: DataFrame) -> None:
         raw = batch.where(F.isnotnull(spec.feed)).select(f"{spec.feed}.*")
         table = self.store.table(spec)
-        if table.version and raw.isEmpty():
-            return
-        # Compacting first leaves this batch as a delta, for the derived tables to pick up.
-        table.compact()
-        rows = spec.build(raw, lambda: StoredWarehouse(self.store).catalog)
-        table.upsert(rows, table.built_from)
+        if not table.batches or not raw.isEmpty():
+            rows, watches = watched_rows(spec, raw, lambda: StoredWarehouse(self.store).catalog)
+            table.upsert(rows, table.mark, *watches)

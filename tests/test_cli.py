@@ -29,6 +29,9 @@ def test_load_stream_upkeep_and_report(landing, store, tmp_path):
     landing.write()
     assert main(["stream", *places]) == 0
 
+    assert main(["compact", *places[2:]]) == 0
+    assert len(store.table(DAILY_KPIS).batches) == 1
+
     days = tuples(store.table(DAILY_KPIS).read(), "kpi_date", "total_leads")
     assert days[:2] + days[-1:] == [
         (date(2023, 12, 30), 1), (date(2023, 12, 31), 0), (date(2026, 7, 10), 3)

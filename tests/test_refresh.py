@@ -18,8 +18,9 @@ from funnelhouse.jobs.loading.refresh import LOAD_FAILURES, load, refresh
 from funnelhouse.jobs.loading.scopes import CatchUp, DateRange, Full, Incremental
 from funnelhouse.jobs.upkeep import writeback
 from funnelhouse.model import tables
+from funnelhouse.operators.observe import Watch
 from funnelhouse.session import run_together
-from funnelhouse.sources import feeds, layout
+from funnelhouse.sources import feeds
 from funnelhouse.sources.feeds import Feeds
 from funnelhouse.sources.store import Store, Table, TableNotLoadedError
 from tests.support.compare import assert_same_rows, dicts, sql_rows, tuples
@@ -36,17 +37,10 @@ def loaded(spark, messy_dir, tmp_path_factory) -> Store:
     return store
 
 
-def test_bucketed_tables_take_loads_like_any_other(spark, messy_dir, store, monkeypatch):
-    monkeypatch.setattr(layout, "buckets_for", lambda size: 2)
-    specs = [tables.AD_DAILY, tables.AD_WINDOWS, tables.FORMS, tables.WEB_REPORTS[0]]
-    load(Feeds(spark, messy_dir), store, specs, Full(before=date(2026, 7, 15)))
-    # A new session knows none of the tables.
-    for known in spark.catalog.listTables(pattern="fact_*"):
-        spark.sql(f"DROP TABLE {known.name}")
-    wh, whole = load(Feeds(spark, messy_dir), store, specs, CatchUp()), open_feeds(spark, messy_dir)
-    for spec in specs:
-        assert_same_rows(dicts(wh.table(spec)), dicts(whole.table(spec)))
+def test_reads_of_one_month_follow_the_loads(spark, messy_dir, loaded):
+    wh, whole = open_store(spark, loaded.folder), open_feeds(spark, messy_dir)
     assert_same_rows(dicts(wh.ad_days(JULY)), dicts(whole.ad_days(JULY)))
+    assert_same_rows(dicts(wh.messages_in(JULY)), dicts(whole.messages_in(JULY)))
 
 
 def test_a_run_without_new_rows_writes_nothing(spark, messy_dir, loaded):
@@ -96,7 +90,7 @@ def test_scheduled_runs_catch_up_after_an_outage(landing, store):
         (3, 4, 2, 1, 1, 2, 0, 1, 1, 1, 70, 4, 8),
         (4, 0, 2, 1, 1, 2, 0, 1, 1, 1, 70, 4, 8),
     ]
-    assert store.table(tables.PAYMENTS).version == 1
+    assert store.table(tables.PAYMENTS).last_batch == 1
 
 
 def test_an_incremental_load_gives_the_tables_of_a_full_one(spark, messy_dir, loaded):
@@ -161,7 +155,7 @@ def test_nothing_is_derived_or_reported_from_a_table_that_never_loaded(landing,
     refresh(source, store, CatchUp(), JULY, specs)
     failed = tuples(store.table(LOAD_FAILURES).read(), "table_name")
     assert {(s.name,) for s in (tables.CONTACTS, tables.BRIDGE, tables.DAILY_KPIS)} <= set(failed)
-    assert store.table(tables.DAILY_KPIS).version == 0
+    assert store.table(tables.DAILY_KPIS).last_batch == 0
     with pytest.raises(TableNotLoadedError, match="fact_contacts"):
         run_report(
             open_store(store.spark, store.folder), "contact_source_classes", Request([], TODAY)
@@ -203,6 +197,37 @@ def test_an_absurd_amount_is_reported_and_stops_no_load(landing, store, caplog):
     assert "1 charges have an amount out of range" in caplog.text
 
 
+def test_each_load_notes_missing_ids_negative_values_and_freshness(landing, store):
+    landing.contact(None, pulled_at=at("2026-08-02"))
+    landing.record(feeds.PAYMENTS, id="", alt_id="p1")
+    landing.record(feeds.PAYMENTS, id="")
+    landing.deal("c1", monetary_value=Decimal(-5))
+    found = queries.load_audit(store.spark, landing.write(), store.folder).where("violations > 0")
+    assert tuples(found) == [
+        ("agg_daily_kpis", "negative_value", CRM_HISTORY.days, 1, None),
+        ("crm_contacts", "id_missing", 1, 1, at("2026-08-02")),
+        ("crm_payments", "id_missing", 2, 1, at("2026-08-01")),
+    ]
+
+    landing.record(feeds.PAYMENTS, pulled_at=at("2026-08-04"))
+    load(landing.feeds(), store, [tables.PAYMENTS], CatchUp())
+    later = store.findings().where("batch = 2")
+    assert tuples(later, "checked", "violations", "last_pulled") == [(1, 0, at("2026-08-04"))]
+
+
+def test_watched_rows_are_not_read_a_second_time(spark, store):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(_) -> list[tuple]:
+        passes.add(1)
+        return [("a",), (None,), ("a",)]
+
+    raw = spark.sparkContext.parallelize([0], 1).mapPartitions(counted).toDF("id string")
+    watch = Watch("feed", raw, [feeds.id_rule(feeds.CONTACTS)])
+    store.table(tables.USERS).replace(watch.rows.dropna().distinct().toDF("user_id"), (), watch)
+    assert (tuples(store.findings(), "checked", "violations"), passes.value) == ([(3, 1)], 1)
+
+
 def test_a_lead_that_no_longer_matches_loses_its_link(landing, store):
     landing.contact("c1")
     for address in ("C1@example.com", "nobody@example.com"):
@@ -235,7 +260,7 @@ def test_updating_derived_tables_equals_rebuilding_them(spark, tmp_path, store):
         (tables.TIMELINE, "stage_timeline"), (tables.DAILY_CRM, "stream_daily_kpis")
     ):
         table, expected = store.table(spec), sql_rows(folder, name)
-        assert table.version == 3 and table.superseded_folders() == []
+        assert table.last_batch == 3 and table.superseded_folders() == []
         assert_same_rows(dicts(table.read().select(*expected[0])), expected)
 
 
@@ -245,7 +270,7 @@ def test_the_timeline_is_left_alone_until_a_source_or_a_stage_name_changes(landi
     timeline = store.table(tables.TIMELINE)
     derived.refresh_timeline(store)
     derived.refresh_timeline(store)
-    assert timeline.version == 1
+    assert timeline.last_batch == 1
 
     renamed = small_catalog()[0]
     renamed["stages"][0]["name"] = "Fresh"
@@ -261,10 +286,10 @@ def test_a_stopped_source_backfill_resumes_to_the_same_table(landing, store, mon
     landing.form("c1", campaign="Spring")
     replace = Table.replace
 
-    def stop_before_closing(table: Table, rows, built_from=()) -> None:
-        if table.spec is writeback.CORRECTIONS_DONE and not built_from:
+    def stop_before_closing(table: Table, rows, mark=()) -> None:
+        if table.spec is writeback.CORRECTIONS_DONE and not mark:
             raise InterruptedError
-        replace(table, rows, built_from)
+        replace(table, rows, mark)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "replace", stop_before_closing)

@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from funnelhouse.sources import layout
+from funnelhouse.jobs.loading.increments import Increment, catch_up
 from funnelhouse.sources import store as store_module
 from funnelhouse.sources.layout import TableSpec
-from tests.support.compare import physical_plan, subtrees, tuples
+from tests.support.compare import physical_plan, tuples
 from tests.support.landing import JULY, JUNE
 
 RECORDS = TableSpec(name="records", key=("id",), columns="id string, value string, seq bigint")
@@ -35,7 +35,7 @@ def large_table(spark, store):
 
 def test_a_table_that_was_never_written_is_empty(store):
     table = store.table(RECORDS)
-    assert table.version == 0
+    assert table.batches == []
     assert table.read().columns == ["id", "value", "seq"]
     assert table.read().count() == 0
 
@@ -51,9 +51,10 @@ def test_the_highest_seq_wins_whole_whenever_it_arrives(store, rows):
 def test_without_seq_the_last_write_wins(store, rows):
     table = store.table(UNORDERED)
     table.upsert(rows(("a", "first", 9)))
+    earlier = table.read()
     table.upsert(rows(("a", "second", 1)))
     assert tuples(table.read()) == [("a", "second")]
-    assert tuples(table.as_of(1).read()) == [("a", "first")]
+    assert tuples(earlier) == [("a", "first")]
 
 
 def test_empty_and_repeated_batches_change_nothing(store, rows):
@@ -74,7 +75,7 @@ def test_all_links_of_a_parent_are_replaced_and_stay_withdrawn(store, rows):
     first = rows(("a", "x", 1), ("a", "y", 1), ("b", "x", 1), ("c", "x", 1))
     table.upsert(first)
     table.upsert(rows(("a", "z", 2), ("b", None, 2)))
-    table.compact(max_deltas=0)
+    table.compact()
     table.upsert(first)
     assert tuples(table.read()) == [("a", "z", 2), ("c", "x", 1)]
 
@@ -95,23 +96,35 @@ def test_a_write_that_stops_loses_nothing_and_can_be_repeated(store, rows, write
 def test_files_of_an_unfinished_write_are_not_read(store, rows):
     table = store.table(RECORDS)
     table.upsert(rows(("a", "stored", 1)))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    rows(("a", "half", 2)).write.options(**unmarked).parquet(f"{table.folder}/00000002-base-abc")
+    rows(("a", "half", 2)).write.parquet(f"{table.folder}/batch=2")
     assert tuples(table.read()) == [("a", "stored", 1)]
+    table.upsert(rows(("b", "later", 3)))
+    assert tuples(table.read()) == [("a", "stored", 1), ("b", "later", 3)]
 
 
-def test_compaction_waits_until_due_and_keeps_rows_and_version(store, rows):
+def test_any_parquet_reader_sees_the_batches_as_partitions(spark, store, rows):
+    table = store.table(RECORDS)
+    for seq in (1, 2):
+        table.upsert(rows(("a", "v", seq)), mark=(seq,))
+    assert tuples(spark.read.parquet(table.folder), "batch", "seq") == [(1, 1), (2, 2)]
+    loads = spark.read.parquet(f"{store.folder}/{store_module.LOADS}")
+    assert tuples(loads, "table_name", "batch", "is_full", "mark") == [
+        ("records", 1, True, [1]), ("records", 2, False, [2])
+    ]
+
+
+def test_compaction_keeps_rows_and_mark_and_spares_reads_the_shuffle(store, rows):
     table = store.table(RECORDS)
     for seq in range(3):
-        table.upsert(rows(("a", "v", seq), (f"k{seq}", "v", seq)), built_from=(seq, 7))
+        table.upsert(rows(("a", "v", seq), (f"k{seq}", "v", seq)), mark=(seq, 7))
     before = tuples(table.read())
-
-    table.compact(max_deltas=2)
     assert table.superseded_folders() == []
-    table.compact(max_deltas=1)
-    assert (tuples(table.read()), table.version, table.built_from) == (before, 3, (2, 7))
+
+    for _ in range(2):
+        table.compact()
+    assert (tuples(table.read()), table.batches, table.mark) == (before, [4], (2, 7))
     assert "Exchange" not in physical_plan(table.read())
-    assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
+    assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 6
 
 
 def test_a_whole_table_is_written_in_its_declared_order(store, rows):
@@ -120,61 +133,40 @@ def test_a_whole_table_is_written_in_its_declared_order(store, rows):
     assert [row.value for row in table.read().collect()] == ["x", "y", "z"]
 
 
-def test_a_small_delta_is_merged_without_shuffling_the_base(large_table, rows):
+def test_a_null_key_is_a_key_like_any_other(large_table, rows):
     large_table.upsert(rows(("1", "new", 6), ("2", "older", 4), (None, "new", 6)).coalesce(1))
-    current = large_table.read()
-    assert "BroadcastHashJoin" in physical_plan(current) and "LeftAnti" in physical_plan(current)
-    assert current.count() == 5000
-    assert tuples(current.where("seq != 5")) == [("1", "new", 6), (None, "new", 6)]
+    assert large_table.read().count() == 5000
+    assert tuples(large_table.read().where("seq != 5")) == [("1", "new", 6), (None, "new", 6)]
 
 
-def test_changes_list_what_left_and_what_entered(large_table, rows):
+def test_an_increment_lists_what_left_and_what_entered(large_table, rows):
     large_table.upsert(rows(("1", "new", 6), ("2", "older", 4), ("x", "new", 1)).coalesce(1))
     large_table.upsert(rows(("1", "newest", 7)).coalesce(1))
-    changes = tuples(large_table.changes_since(1), "id", "seq", "sign")
+    changes = tuples(Increment(large_table, seen=1).moves(), "id", "seq", "sign")
     assert changes == [("1", 5, -1), ("1", 7, 1), ("x", 1, 1)]
-    assert large_table.changes_since(3).count() == 0
+    assert Increment(large_table, seen=3).moves().count() == 0
+
+
+def test_a_derived_table_is_rebuilt_only_once_its_source_was_rewritten(store, large_table, rows):
+    target = store.table(UNORDERED)
 
+    def refreshed() -> bool:
+        return catch_up(target, [large_table], (), large_table.read, Increment.rows)
 
-def test_changes_are_not_listed_across_a_merge_or_a_new_base(large_table, rows):
-    for seq in (6, 7):
-        large_table.upsert(rows(("1", "new", seq)).coalesce(1))
-    large_table.compact(max_deltas=1)
-    assert large_table.changes_since(2) is None
-    assert tuples(large_table.changes_since(1), "seq", "sign") == [(5, -1), (7, 1)]
-    large_table.replace(large_table.read().limit(0))
-    assert large_table.changes_since(3) is None
+    assert refreshed() and not refreshed()
+    large_table.upsert(rows(("1", "new", 6)).coalesce(1))
+    assert refreshed() and target.batches == [1, 2]
+    large_table.compact()
+    assert refreshed() and target.batches == [3]
+    assert tuples(target.read()) == tuples(large_table.read().drop("seq"))
 
 
-def test_thirty_empty_or_tiny_batches_never_rewrite_the_base(spark, large_table):
-    for n in range(30):
-        large_table.compact()
+def test_upserts_compact_a_table_once_it_has_too_many_batches(spark, large_table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_BATCHES", 5)
+    for n in range(6):
         large_table.upsert(spark.range(n, n + n % 2, 1, 1).selectExpr("string(id) id", "6L seq"))
-    assert len(list(Path(large_table.folder).glob("*-base*"))) == 1
-    assert len({Path(file).parent for file in large_table.history().inputFiles()}) <= 10
-    assert tuples(large_table.read().groupBy("seq").count()) == [(5, 4985), (6, 15)]
-
-
-@pytest.mark.parametrize("is_new_session", [False, True])
-def test_large_deltas_are_brought_to_the_buckets_of_the_base(
-    spark, store, configure, monkeypatch, is_new_session
-):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(store_module, "MAX_BROADCAST_BYTES", 0)
-    table, ids = store.table(LINKS), spark.range(300).selectExpr("id n", "string(nullif(id, 0)) id")
-    table.replace(
-        ids.selectExpr("id", "IF(n = 1, NULL, 'old') value", "5L seq"), size=3 * layout.BUCKET_BYTES
-    )
-    table.upsert(ids.where("n < 200").selectExpr("id", "'new' value", "IF(n % 2 = 0, 6L, 4L) seq"))
-    if is_new_session:
-        for known in spark.catalog.listTables(pattern="links_*"):
-            spark.sql(f"DROP TABLE {known.name}")
-
-    assert tuples(table.read().groupBy("value").count()) == [("new", 100), ("old", 199)]
-    plan = physical_plan(table.read())
-    assert plan.count("Bucketed: true") == 2
-    for shuffled in subtrees(plan, "Exchange"):
-        assert "Bucketed: true" not in shuffled or "LeftSemi" in shuffled
+    assert large_table.batches == [6, 7, 8]
+    assert tuples(large_table.read().groupBy("seq").count()) == [(5, 4997), (6, 3)]
 
 
 def test_a_record_whose_date_moves_to_another_month_appears_once(spark, store):
@@ -186,7 +178,8 @@ def test_a_record_whose_date_moves_to_another_month_appears_once(spark, store):
         assert tuples(table.read()) == [(1, july, 2), (2, may, 9), (3, None, 1)]
         assert tuples(table.read(JULY).where(JULY.has_day("day")), "id") == [(1,)]
         assert tuples(table.read(JUNE).where(F.col("day") == may), "id") == [(2,)]
-        table.compact(max_deltas=0)
+        assert re.search(r"PartitionFilters: \[[^]]*month", physical_plan(table.read(JULY)))
+        table.compact()
 
 
 def test_reads_skip_the_partition_of_withdrawals(store, rows):

@@ -38,7 +38,7 @@ def test_a_feed_in_one_file_is_replayed_in_batches_and_resumes_after_a_stop(land
     source, table = landing.feeds(), store.table(tables.OPPORTUNITIES)
 
     def stop_in_second_batch(_) -> None:
-        if table.version == 2:
+        if table.last_batch == 2:
             raise InterruptedError
 
     ingest = Ingest(store, [table.spec], after_batch=[stop_in_second_batch])
@@ -47,7 +47,7 @@ def test_a_feed_in_one_file_is_replayed_in_batches_and_resumes_after_a_stop(land
     replay(source, ingest)
     replay(source, ingest)
     # Only the batch that was stopped has been written twice.
-    assert (table.version, table.read().count()) == (BATCHES + 1, 60)
+    assert (table.last_batch, table.read().count()) == (BATCHES + 1, 60)
 
 
 def test_a_batch_leaves_the_tables_of_other_feeds_unwritten(landing, store, catch_up):
@@ -55,7 +55,7 @@ def test_a_batch_leaves_the_tables_of_other_feeds_unwritten(landing, store, catc
     for contact in ("c1", "c2", "c3"):
         landing.deal(contact)
         catch_up(ingest)
-    assert [store.table(spec).version for spec in ingest.specs] == [3, 1]
+    assert [store.table(spec).last_batch for spec in ingest.specs] == [3, 1]
 
 
 def test_a_stop_between_facts_and_rollup_doubles_nothing(landing, store, catch_up):
