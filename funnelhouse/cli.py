@@ -11,18 +11,22 @@ from decimal import Decimal
 from funnelhouse import defaults
 from funnelhouse.functions.classes import REGIONS
 from funnelhouse.functions.dates import UTC
+from funnelhouse.jobs.exchange import uploads
 from funnelhouse.jobs.exchange.requests import Request, serve
-from funnelhouse.jobs.loading import derived, scopes
+from funnelhouse.jobs.loading import derived, intake, scopes
 from funnelhouse.jobs.loading.refresh import load, refresh
 from funnelhouse.jobs.upkeep import audit, refetch, writeback
 from funnelhouse.model import tables
 from funnelhouse.model.regional import RegionalWarehouse
-from funnelhouse.model.warehouse import StoredWarehouse, open_feeds, open_store
+from funnelhouse.model.warehouse import StoredWarehouse, Warehouse, open_feeds, open_store
 from funnelhouse.periods import PRESETS, Period
 from funnelhouse.plans.registry import REPORTS
 from funnelhouse.session import build_session, run_together
 from funnelhouse.sources import feeds
+from funnelhouse.sources.deliveries import KNOWN_FEEDS
+from funnelhouse.sources.exports import export
 from funnelhouse.sources.feeds import Feeds
+from funnelhouse.sources.sheets import read_sheets
 from funnelhouse.sources.store import Store, Table
 from funnelhouse.streaming.ingest import Ingest
 
@@ -60,6 +64,14 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
+def _intake(options: argparse.Namespace) -> int:
+    """Take in JSON pages and CSV uploads from a file or folder, and set the bad ones aside."""
+    accounts = intake.take_in(Store(build_session(), options.store), options.path, options.feed)
+    for status, count in sorted(accounts.groupBy("status").count().collect()):
+        print(f"{status:14}{count}")
+    return 0
+
+
 def _compact(options: argparse.Namespace) -> int:
     """Rewrite each table as one batch, so that reports read it without a shuffle."""
     store = Store(build_session(), options.store)
@@ -76,16 +88,14 @@ def _upkeep(options: argparse.Namespace) -> int:
         writeback.backfill_sources(wh, store)
     refetch.write_refetch_list(wh, store, today)
     store.table(audit.FINDINGS).replace(audit.audit(landing, wh))
+    if options.feed_format == "json":
+        intake.set_aside_broken_lines(landing, store)
     return 0
 
 
 def _report(options: argparse.Namespace) -> int:
     """Export reports by name, each to its own new folder under --out."""
-    spark = build_session()
-    if options.store:
-        wh = open_store(spark, options.store)
-    else:
-        wh = open_feeds(spark, options.landing, options.feed_format)
+    wh = _warehouse(options)
     if options.complete_attribution:
         wh = wh.with_complete_attribution()
     if options.region:
@@ -95,6 +105,23 @@ def _report(options: argparse.Namespace) -> int:
     return 1 if serve(wh, options.names, request, options.out, options.format).errors else 0
 
 
+def _reconcile(options: argparse.Namespace) -> int:
+    """Check the e-mail lists in a CSV file or folder against the CRM."""
+    wh = _warehouse(options)
+    lines = read_sheets(wh.spark, options.path)
+    if options.sources:
+        uploads.export_list_sources(wh, lines, options.sources, options.out)
+    else:
+        uploads.export_reconciliation(wh, lines, options.out)
+    return 0
+
+
+def _compare(options: argparse.Namespace) -> int:
+    """Turn the wide reports in a CSV file or folder into metric and period rows."""
+    export(uploads.compare_reports(read_sheets(build_session(), options.path)), options.out, "csv")
+    return 0
+
+
 def _list(options: argparse.Namespace) -> int:
     """List the reports."""
     for name, report in REPORTS.items():
@@ -107,6 +134,12 @@ def _places(options: argparse.Namespace) -> tuple[Feeds, Store]:
     return Feeds(spark, options.landing, options.feed_format), Store(spark, options.store)
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    if options.store:
+        return open_store(build_session(), options.store)
+    return open_feeds(build_session(), options.landing, options.feed_format)
+
+
 def _period(text: str) -> Period:
     since, _, until = text.partition("..")
     return Period(date.fromisoformat(since), date.fromisoformat(until))
@@ -124,6 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--landing", required=True, help="the folder of raw feeds")
     loading.add_argument("--store", required=True, help="the folder of warehouse tables")
 
+    reading = argparse.ArgumentParser(add_help=False, parents=[shared])
+    source = reading.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help="read loaded tables")
+    source.add_argument("--landing", help="read the raw feeds")
+    reading.add_argument("--out", required=True)
+
     command = commands.add_parser("refresh", parents=[loading], help=_refresh.__doc__)
     command.set_defaults(run=_refresh)
     scope = command.add_mutually_exclusive_group()
@@ -136,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--backfill", action="store_true", help="accept restatements of any age")
 
+    command = commands.add_parser("intake", help=_intake.__doc__)
+    command.set_defaults(run=_intake)
+    command.add_argument("path")
+    command.add_argument("--store", required=True, help="the folder of warehouse tables")
+    command.add_argument("--feed", choices=KNOWN_FEEDS, help="without it, a subfolder per feed")
+
     command = commands.add_parser("compact", help=_compact.__doc__)
     command.set_defaults(run=_compact)
     command.add_argument("--store", required=True, help="the folder of warehouse tables")
@@ -144,13 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_upkeep)
     command.add_argument("--backfill", action="store_true", help="also correct older contacts")
 
-    command = commands.add_parser("report", parents=[shared], help=_report.__doc__)
+    command = commands.add_parser("report", parents=[reading], help=_report.__doc__)
     command.set_defaults(run=_report)
     command.add_argument("names", nargs="+", metavar="NAME")
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--store", help="read loaded tables")
-    source.add_argument("--landing", help="read the raw feeds")
-    command.add_argument("--out", required=True)
     command.add_argument("--format", choices=("json", "csv"), default="json")
     command.add_argument("--preset", action="append", choices=PRESETS)
     command.add_argument("--range", type=_period, metavar="SINCE..UNTIL")
@@ -158,5 +199,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--complete-attribution", action="store_true", help="use all evidence")
     command.add_argument("--exchange-rate", type=Decimal, default=defaults.EXCHANGE_RATE)
 
+    command = commands.add_parser("reconcile", parents=[reading], help=_reconcile.__doc__)
+    command.set_defaults(run=_reconcile)
+    command.add_argument("path")
+    command.add_argument(
+        "--sources", type=_period, metavar="SINCE..UNTIL", help="add lead sources instead"
+    )
+
+    command = commands.add_parser("compare", help=_compare.__doc__)
+    command.set_defaults(run=_compare)
+    command.add_argument("path")
+    command.add_argument("--out", required=True)
+
     commands.add_parser("list", help=_list.__doc__).set_defaults(run=_list)
     return parser

@@ -13,7 +13,7 @@ from funnelhouse.model.warehouse import open_feeds
 from funnelhouse.periods import PRESETS
 from funnelhouse.session import new_run_folder
 from funnelhouse.sources.feeds import LANDED_FILES, Feeds
-from funnelhouse.sources.sheets import landed_sheets
+from funnelhouse.sources.sheets import OUTSIDE_LIST, WIDE_REPORT, landed_sheets
 
 
 def reconcile_outside_list(
@@ -21,7 +21,7 @@ def reconcile_outside_list(
 ) -> DataFrame:
     """Check hand-kept e-mail lists against the CRM, and write the findings as CSV."""
     wh = open_feeds(spark, data_dir)
-    lists = landed_sheets(wh.landing.read(LANDED_FILES), "outside_list")
+    lists = landed_sheets(wh.landing.read(LANDED_FILES), OUTSIDE_LIST)
     return uploads.export_reconciliation(wh, lists, out_dir or new_run_folder(spark, "lists"))
 
 
@@ -30,7 +30,7 @@ def outside_list_sources(
 ) -> DataFrame:
     """Hand the e-mail lists back as CSV, with each person's source, bucket and platform added."""
     wh = open_feeds(spark, data_dir)
-    lists = landed_sheets(wh.landing.read(LANDED_FILES), "outside_list")
+    lists = landed_sheets(wh.landing.read(LANDED_FILES), OUTSIDE_LIST)
     folder = out_dir or new_run_folder(spark, "list-sources")
     return uploads.export_list_sources(wh, lists, LIST_LEADS, folder)
 
@@ -38,7 +38,7 @@ def outside_list_sources(
 def compare_uploaded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded wide reports as metric and period rows, indexed to their first value."""
     landed_files = Feeds(spark, data_dir).read(LANDED_FILES)
-    return uploads.compare_reports(landed_sheets(landed_files, "wide_report"))
+    return uploads.compare_reports(landed_sheets(landed_files, WIDE_REPORT))
 
 
 def export_contact_sheet(

@@ -1,4 +1,4 @@
-"""Hand-kept lists and reports, given as one row per file (`file_name`, `body`)."""
+"""Hand-kept lists and reports, given as the lines that `landed_sheets` or `read_sheets` yield."""
 
 from __future__ import annotations
 
@@ -23,20 +23,18 @@ from funnelhouse.plans.per_contact import attach, payment_history, per_contact
 from funnelhouse.session import cut_lineage
 from funnelhouse.sources import sheets
 from funnelhouse.sources.exports import export
+from funnelhouse.sources.sheets import LIST_FIELDS
 
 log = logging.getLogger(__name__)
 
-# An outside list has ten fields and no header. Only the first two are compared with the CRM.
-LIST_FIELDS = ("email", "owner", *(f"field_{n}" for n in range(3, 11)))
-
 NOT_FOUND = "Not found"
 
 _PLAIN_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
 
-def reconcile_lists(wh: Warehouse, files: DataFrame) -> DataFrame:
+def reconcile_lists(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Per file and e-mail: its owner there, and what the CRM knows of the newest such contact."""
-    entries = sheets.sheet_rows(files, LIST_FIELDS).withColumns(
+    entries = sheets.sheet_rows(lines, LIST_FIELDS).withColumns(
         {"email": F.lower(trimmed("email")), "owner": trimmed("owner")}
     )
     listed = (
@@ -65,16 +63,16 @@ def reconcile_lists(wh: Warehouse, files: DataFrame) -> DataFrame:
     )
 
 
-def export_reconciliation(wh: Warehouse, files: DataFrame, path: str) -> DataFrame:
+def export_reconciliation(wh: Warehouse, lines: DataFrame, path: str) -> DataFrame:
     """Write `reconcile_lists` as CSV, log what needs a person's attention, and return the rows."""
-    rows = cut_lineage(reconcile_lists(wh, files))
+    rows = cut_lineage(reconcile_lists(wh, lines))
     export(rows, path, "csv")
     totals = rows.selectExpr("count(*)", "count_if(owner_conflict)", "count_if(matches = 0)")
     log.info("Of %d listed e-mails, %d have several owners and %d were not found", *totals.first())
     return rows
 
 
-def lists_with_sources(wh: Warehouse, files: DataFrame, period: Period) -> DataFrame:
+def lists_with_sources(wh: Warehouse, lines: DataFrame, period: Period) -> DataFrame:
     """Every line of the lists, with the source of the newest lead of `period` with its e-mail.
 
     Adds that lead's `contact_id`, its `lead_source`, the scorecard's `bucket` for that, and the
@@ -92,14 +90,14 @@ def lists_with_sources(wh: Warehouse, files: DataFrame, period: Period) -> DataF
     )
     newest = latest_per_key(leads.where("address != ''"), ["address"], "date_added", "contact_id")
 
-    lines = sheets.sheet_rows(files, LIST_FIELDS, skip_spaces=True).withColumns(
+    entries = sheets.sheet_rows(lines, LIST_FIELDS).withColumns(
         {
             "address": F.lower(trimmed("email")),
             "line_no": (F.col("line_no") + 1).cast("long"),
             "line_id": F.xxhash64("file_name", "line_no"),
         }
     )
-    found = salted_join(lines, newest, "address", spread_by="line_id", how="left")
+    found = salted_join(entries, newest, "address", spread_by="line_id", how="left")
     bucket = F.when(source.isin(NOT_FOUND, V.NO_ACTIVITY, V.QUERIES), source)
     return (
         found.withColumn("lead_source", or_else(source, NOT_FOUND))
@@ -108,48 +106,42 @@ def lists_with_sources(wh: Warehouse, files: DataFrame, period: Period) -> DataF
     )
 
 
-def export_list_sources(wh: Warehouse, files: DataFrame, period: Period, folder: str) -> DataFrame:
+def export_list_sources(wh: Warehouse, lines: DataFrame, period: Period, folder: str) -> DataFrame:
     """Write `lists_with_sources` and the e-mails not found as CSV, and log the lines per bucket."""
-    rows = cut_lineage(lists_with_sources(wh, files, period))
+    rows = cut_lineage(lists_with_sources(wh, lines, period))
     place, findings = ("file_name", "line_no"), ("bucket", "platform")
     lists = rows.select(*place, *LIST_FIELDS, F.col("lead_source").alias("source"), *findings)
     export(lists.sort(*place), f"{folder}/lists", "csv")
     missing = rows.where("contact_id IS NULL AND address != ''").selectExpr("address AS email")
     export(missing.distinct(), f"{folder}/not_found", "csv")
-    for bucket, lines in rows.groupBy("bucket").count().collect():
-        log.info("Listed people: %d lines in bucket %s", lines, bucket)
+    for bucket, count in rows.groupBy("bucket").count().collect():
+        log.info("Listed people: %d lines in bucket %s", count, bucket)
     return rows.selectExpr(*place, "address AS email", "contact_id", "lead_source", *findings)
 
 
-def compare_reports(files: DataFrame) -> DataFrame:
+def compare_reports(lines: DataFrame) -> DataFrame:
     """Wide reports as one row per metric and period, `rebased` so that each metric starts at 100.
 
     A report whose first header cell is 'Period' has a line per period; any other, one per metric.
     """
-    lines = (
-        sheets.sheet_lines(files)
-        .where("line_no > 0")
-        .withColumn("header", sheets.written_cells("first_line"))
-        .withColumn("cells", sheets.written_cells("line"))
-        .withColumn("lists_periods", sheets.unquoted(F.get("header", 0)) == "Period")
-        .withColumn("line_label", sheets.unquoted(F.get("cells", 0)))
-    )
     cells = (
-        lines.selectExpr("*", "posexplode(cells) AS (column_no, cell)")
-        .where("column_no > 0 AND column_no < size(header)")
-        .withColumn("column_label", sheets.unquoted(F.get("header", "column_no")))
+        sheets.report_rows(cut_lineage(lines))
+        .selectExpr("*", "header[0] = 'Period' AS lists_periods", "cells[0] AS line_label")
+        .selectExpr("*", "posexplode(cells) AS (column_no, cell)")
+        .where("column_no > 0")
+        .withColumn("column_label", F.get("header", "column_no"))
     )
 
     def oriented(lines_are_periods: str, lines_are_metrics: str) -> Column:
         return F.expr(f"IF(lists_periods, {lines_are_periods}, {lines_are_metrics})")
 
-    figure = trimmed(F.translate(sheets.unquoted(F.col("cell")), ",$%", ""))
+    figure = trimmed(F.translate("cell", ",$%", ""))
     number = F.regexp_substr(figure, F.lit(_PLAIN_NUMBER))
     amounts = cells.select(
         "file_name",
         *named(
-            metric_no=oriented("column_no", "line_no"),
-            period_no=oriented("line_no", "column_no"),
+            metric_no=oriented("column_no", "int(line_no)"),
+            period_no=oriented("int(line_no)", "column_no"),
             metric=oriented("column_label", "line_label"),
             period=oriented("line_label", "column_label"),
             amount=computed_once(number.cast("double")),

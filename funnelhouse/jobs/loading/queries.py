@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.defaults import CRM_HISTORY, REPORT_MONTH, RUN_CUTS, TODAY
 from funnelhouse.functions.numbers import money
-from funnelhouse.jobs.loading import derived, summaries
+from funnelhouse.jobs.loading import derived, intake, summaries
 from funnelhouse.jobs.loading.refresh import load, refresh
 from funnelhouse.jobs.loading.scopes import CatchUp, DateRange, Full, Incremental, PagesOf, Scope
 from funnelhouse.model import ads, tables
@@ -304,3 +304,11 @@ def unreadable_pages(spark: SparkSession, data_dir: str, store_dir: str | None =
     """The JSON pages that gave no records and should be pulled again."""
     wh = load_tables(spark, data_dir, store_dir, tables.UNREADABLE_PAGES)
     return wh.table(tables.UNREADABLE_PAGES)
+
+
+def landed_file_intake(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Take in all landed pages and uploads, and account for every file and its records."""
+    landed_files = Feeds(spark, data_dir).read(feeds.LANDED_FILES)
+    return intake.take_in(Store.at(spark, store_dir), landed_files)

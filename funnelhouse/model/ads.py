@@ -95,13 +95,12 @@ def search_delivery(landed_files: DataFrame) -> DataFrame:
             conversions_value=or_zero("metrics.conversions_value"),
         ),
     )
-    keyed = copies.where("report_date IS NOT NULL AND campaign_id IS NOT NULL")
-    return latest_per_key(keyed, SEARCH_KEY, *COPY_ORDER).drop("position")
+    return latest_per_key(copies, SEARCH_KEY, *COPY_ORDER).drop("position")
 
 
 def campaign_list(landed_files: DataFrame) -> DataFrame:
     """All campaigns of the social network, including those that never ran."""
-    copies = page_records(landed_files, "ad_campaigns").where("id IS NOT NULL")
+    copies = page_records(landed_files, "ad_campaigns")
     return latest_per_key(copies, ["id"], *COPY_ORDER).selectExpr(
         "id AS campaign_id", "name AS campaign_name", "account_id", "seq"
     )

@@ -41,8 +41,7 @@ def ledger(landed_files: DataFrame) -> DataFrame:
 
 
 def _current_copies(landed_files: DataFrame, feed: str) -> DataFrame:
-    copies = page_records(landed_files, feed).where("id IS NOT NULL")
-    return latest_per_key(copies, ["id"], *COPY_ORDER)
+    return latest_per_key(page_records(landed_files, feed), ["id"], *COPY_ORDER)
 
 
 def _units(cents: ColumnLike, less: ColumnLike | None = None) -> Column:

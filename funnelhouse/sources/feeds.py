@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.columns import named
 from funnelhouse.operators.observe import Rule
+from funnelhouse.sources import files
 
 CATALOG = "crm_catalog"
 CONTACTS = "crm_contacts"
@@ -123,6 +125,14 @@ class Feeds:
     def read(self, feed: str) -> DataFrame:
         return self.spark.read.load(self.path(feed), self.file_format, SCHEMAS[feed])
 
+    def broken_lines(self, feed: str) -> DataFrame:
+        """`feed`, `file_name` and each `line` of a JSON feed that is no readable object."""
+        # Spark finds corrupt records only while it parses some field, so `seq` comes along.
+        columns = "seq bigint, line string"
+        rows = self.spark.read.json(self.path(feed), columns, columnNameOfCorruptRecord="line")
+        name = files.name_below(self.spark, self.path(feed), "_metadata.file_path")
+        return rows.select(*named(feed=F.lit(feed), file_name=name), "*").dropna(subset="line")
+
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The files in a feed's folder as a stream, each read once as it lands."""
         # By default Spark would skip a file that is a week older than the newest it has seen.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,6 +25,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The `uri` of a file, or of each below a folder, and when it `changed`, in milliseconds."""
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    found = scan.selectExpr("_metadata.file_path uri", "unix_millis(modificationTime) changed")
+    uris = scan.inputFiles()
+    if found.count() == len(uris):
+        return found
+    # A scan passes over files without any bytes.
+    statuses = ((uri, _status(spark, uri)) for uri in uris)
+    empty = [(uri, status.getModificationTime()) for uri, status in statuses if not status.getLen()]
+    return found.union(spark.createDataFrame(empty, found.schema))
+
+
+def name_below(spark: SparkSession, path: str, uri: str) -> Column:
+    """The column `uri` as a path from the folder `path`, or the name of the file that this is."""
+    depth = len([part for part in qualified(spark, path).split("/") if part])
+    parts = F.array_remove(F.split(uri, "/"), "")
+    own = F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts))
+    return F.url_decode(F.replace(F.array_join(own, "/"), F.lit("+"), F.lit("%2B")))
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     file_system, location = resolve(spark, path)
@@ -40,8 +62,7 @@ def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     """Whether the frame is read from files that together are no larger than `max_bytes`."""
     paths, total = rows.inputFiles(), 0
     for path in paths:
-        file_system, location = resolve(rows.sparkSession, path, is_uri=True)
-        total += file_system.getFileStatus(location).getLen()
+        total += _status(rows.sparkSession, path).getLen()
         if total > max_bytes:
             return False
     return bool(paths)
@@ -57,3 +78,8 @@ def resolve(spark: SparkSession, path: str, is_uri: bool = False):
     jvm = spark._jvm
     location = getattr(jvm, "org.apache.hadoop.fs.Path")(jvm.java.net.URI(path) if is_uri else path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _status(spark: SparkSession, uri: str):
+    file_system, location = resolve(spark, uri, is_uri=True)
+    return file_system.getFileStatus(location)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import first_fit
+from funnelhouse.functions.columns import computed_once, first_fit, flag
+from funnelhouse.functions.dates import parse_iso_date
 
 # The fields read from the records of each paged feed.
 RECORD_SCHEMAS = {
@@ -22,36 +23,71 @@ RECORD_SCHEMAS = {
 # A record's current copy is the last one on the page that landed last.
 COPY_ORDER = ("seq", "position")
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def page_records(landed_files: DataFrame, feed: str) -> DataFrame:
-    """Every copy of every record of `feed`, with its page's `seq` and its `position` there.
 
-    A page that is cut off or has another form gives no records, not even its complete ones.
+def page_entries(landed_files: DataFrame, feed: str) -> DataFrame:
+    """Every `entry` on a page of `feed`, as text and as a `record`, with its `position` there.
+
+    A page that is cut off or has another form gives no entries, not even its complete ones. An
+    entry that is no object, or has a mistyped field, costs no other.
     """
-    records = F.posexplode(_records(RECORD_SCHEMAS[feed])).alias("position", "record")
     pages = landed_files.where(F.col("feed") == feed)
-    return pages.select("seq", records).select("record.*", *COPY_ORDER)
+    entries = pages.select("*", F.posexplode(_entries()).alias("position", "entry")).drop("body")
+    return entries.withColumn("record", computed_once(F.from_json("entry", RECORD_SCHEMAS[feed])))
+
+
+def page_records(landed_files: DataFrame, feed: str) -> DataFrame:
+    """Every copy of every record of `feed` that has a key, with its `seq` and `position`."""
+    keyed = page_entries(landed_files, feed).where(key_problem(feed).isNull())
+    return keyed.select("record.*", *COPY_ORDER)
+
+
+def record_key(feed: str) -> dict[str, Column]:
+    """The fields that tell a `record` from the others of its feed; null where one is unreadable."""
+    if feed != "search_ads":
+        return {"id": F.col("record.id")}
+    day = parse_iso_date("record.segments.date").cast("string")
+    return {"campaign.id": F.col("record.campaign.id"), "segments.date": day}
+
+
+def key_problem(feed: str) -> Column:
+    """Why a `record` has no key; null if it has one."""
+    fields = record_key(feed).items()
+    return first_fit([(value.isNull(), f"no readable {name}") for name, value in fields])
+
+
+def problem() -> Column:
+    """Why a `body` holds no list of records; null if it holds one."""
+    return first_fit(
+        [
+            (F.isnull("body"), "no body"),
+            (~_is_one_value(), "broken JSON"),
+            (F.isnull(_list()), "no record list"),
+        ]
+    )
 
 
 def unreadable_pages(landed_files: DataFrame) -> DataFrame:
     """The pages that hold no list of records, and the `problem` with each."""
-    is_broken = ~_is_one_value() | F.isnull(F.try_parse_json("body"))
-    problem = first_fit(
-        [(F.isnull("body"), "no body"), (is_broken, "broken JSON")], "no record list"
-    )
-    return (
-        landed_files.where(F.col("feed").isin(*RECORD_SCHEMAS) & _records("id string").isNull())
-        .select("feed", "file_name", "seq", "pulled_at", problem.alias("problem"))
-        .distinct()
-    )
+    pages = landed_files.where(F.col("feed").isin(*RECORD_SCHEMAS))
+    judged = pages.withColumn("problem", computed_once(problem())).dropna(subset="problem")
+    return judged.select("feed", "file_name", "seq", "pulled_at", "problem").distinct()
 
 
-def _records(record_schema: str) -> Column:
-    page_schema = f"data array<struct<{record_schema}>>"
-    page = F.from_json("body", page_schema, {"allowSingleQuotes": "false"})
-    return F.when(_is_one_value(), page["data"])
+def _entries() -> Column:
+    return F.when(_is_one_value(), _list())
+
+
+def _list() -> Column:
+    return F.from_json("body", "data array<string>", _STRICT)["data"]
 
 
 def _is_one_value() -> Column:
-    """Spark's parsers stop after the first value. Inside a list, whatever follows it is seen."""
-    return F.json_array_length(F.concat(F.lit("["), "body", F.lit(", 0]"))).eqNullSafe(2)
+    """Spark's parsers stop after the first value. Inside a list, whatever follows it is seen.
+
+    The list must end with the body's own digest, which no body can hold.
+    """
+    digest = F.md5("body")
+    listed = F.concat(F.lit("["), "body", F.lit(', "'), digest, F.lit('"]'))
+    return flag(F.slice(F.from_json(listed, "array<string>", _STRICT), 2, 2) == F.array(digest))

@@ -1,73 +1,173 @@
-"""Hand-made CSV files: ragged lines, quoted line breaks and a different width in every file."""
+"""Hand-made CSV files: ragged lines, quoted line breaks and a different width in every file.
+
+Files from the landing table and files on disk both become *lines*: one row per `file_name` and
+`line_no`, counted from 0 without the blank ones. A quoted line break ends no `line`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.columns import ColumnLike
+from funnelhouse.functions.columns import ColumnLike, computed_once, named
 from funnelhouse.functions.text import or_else, trimmed
 from funnelhouse.operators.latest import current_records
+from funnelhouse.operators.skew import salted_join
+from funnelhouse.sources import files
+
+OUTSIDE_LIST, WIDE_REPORT = "outside_list", "wide_report"
+
+# An outside list has ten fields and no header. Only the first two are compared with the CRM.
+LIST_FIELDS = ("email", "owner", *(f"field_{n}" for n in range(3, 11)))
 
 # A quote is special only at the start of a cell. All repeats are possessive, so matching is
 # linear and needs no stack however long a cell is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _LINE = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
+_STANDARD_LINE = rf'\A(?:(?:"{_QUOTED_TEXT}"|[^",]*+)(?:,|\z))*+\z'
+
+# Whether a stretch of a file that starts outside quotes, or inside them, ends inside them.
+_OUTCOMES = {False: "if_outside", True: "if_inside"}
 
 
 def landed_sheets(landed_files: DataFrame, feed: str) -> DataFrame:
-    """`file_name` and `body` of the last upload of each file of `feed`."""
+    """The lines of the last upload of each file of `feed`."""
     uploads = landed_files.where(F.col("feed") == feed).select("file_name", "body", "seq")
-    return current_records(uploads, "file_name").drop("seq")
+    return sheet_lines(current_records(uploads, "file_name"))
+
+
+def sheet_lines(sheets: DataFrame) -> DataFrame:
+    """The lines of files that are given whole, as `file_name` and `body`."""
+    found = F.regexp_extract_all("body", F.lit(_LINE), 0)
+    lines = F.posexplode(F.filter(found, lambda line: trimmed(line) != "")).alias("line_no", "line")
+    return sheets.select("file_name", lines).repartition("file_name", "line_no")
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name` and `body` of the CSV files at `path`, without any byte-order mark."""
-    return spark.read.text(path, wholetext=True).select(
-        "_metadata.file_name", F.ltrim("value", F.lit("\ufeff")).alias("body")
+    """The lines of a CSV file, or of all files below a folder, named by their path from there.
+
+    A large file is read by many tasks, even if it has quoted line breaks. A task cannot know
+    whether its split starts inside quotes, so it counts the lines for both cases. Chaining these
+    counts, one row per split, then tells each split its case and its first line number.
+
+    A byte-order mark is dropped. A quote that is never closed runs to the file's last line.
+    """
+    in_split = Window.partitionBy("file_name", "split").orderBy("place")
+    pieces = _follow_quotes(_physical_lines(spark, path), in_split)
+    for case, name in _OUTCOMES.items():
+        opens_line = ~_starts_inside(F.lit(case)) & ~F.col("is_blank")
+        pieces = pieces.withColumn(f"lines_{name}", F.count_if(opens_line).over(in_split))
+
+    placed = pieces.join(_split_starts(pieces), ["file_name", "split"])
+    numbered = placed.where(_starts_inside(F.col("case")) | ~F.col("is_blank")).withColumn(
+        "line_no", F.col("lines_before") + _lines_in_case() - 1
     )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
+    line = F.regexp_replace(F.array_join(in_order, ""), r"(?:\r\n?|\n)\z", "")
+    return numbered.groupBy("file_name", "line_no").agg(line.alias("line"))
 
 
-def sheet_lines(sheets: DataFrame, skip_spaces: bool = False) -> DataFrame:
-    """One row per non-empty `line` of each file, with its `line_no` from 0 and the `first_line`.
+def cell_count(line: ColumnLike) -> Column:
+    return F.size(_written_cells(line))
 
-    A quoted line break ends no line. Lines are spread over all tasks, so that one large file is
-    not taken apart by one task alone. `skip_spaces` also leaves out lines of mere white space.
+
+def with_cells(lines: DataFrame, width: int) -> DataFrame:
+    """Add the list of each line's `cells`, padded with '' or cut to `width`.
+
+    Spark's CSV parser reads them. It keeps the quotes of a cell like `"a"b`, which spreadsheets do
+    not, so a line with stray quotes is taken apart by pattern instead.
     """
-    lines = F.regexp_extract_all("body", F.lit(_LINE), 0)
-    if skip_spaces:
-        lines = F.filter(lines, lambda line: trimmed(line) != "")
-    return (
-        sheets.select("file_name", lines.alias("lines"))
-        .withColumn("first_line", F.get("lines", 0))
-        .select("file_name", "first_line", F.posexplode("lines").alias("line_no", "line"))
-        .repartition("file_name", "line_no")
+    fields = ", ".join(f"c{n} string" for n in range(width))
+    parsed = lines.withColumn("cells", computed_once(F.from_csv("line", fields, {"escape": '"'})))
+    lenient = F.concat(F.transform(_written_cells("line"), _unquoted), F.lit([""] * width))
+    cells = F.when(F.col("line").rlike(_STANDARD_LINE), F.array("cells.*")).otherwise(lenient)
+    filled = F.transform(F.slice(cells, 1, width), lambda cell: or_else(cell, ""))
+    return parsed.withColumn("cells", computed_once(filled))
+
+
+def sheet_rows(lines: DataFrame, columns: Sequence[str], header: bool = False) -> DataFrame:
+    """One row per `file_name` and `line_no`, with its cells padded with '' or cut to `columns`."""
+    parsed = with_cells(lines.where(F.col("line_no") >= int(header)), len(columns))
+    cells = (F.get("cells", n).alias(name) for n, name in enumerate(columns))
+    return parsed.select("file_name", "line_no", *cells)
+
+
+def report_rows(lines: DataFrame) -> DataFrame:
+    """The lines after each file's first, with that `header` and as many `cells` as it has.
+
+    `lines` are read several times, first to learn the widest header.
+    """
+    firsts = lines.where("line_no = 0").withColumn("width", cell_count("line"))
+    widest = firsts.agg(F.max("width")).first()[0] or 1
+    headers = with_cells(firsts, widest).selectExpr("file_name", "slice(cells, 1, width) AS header")
+    later = salted_join(lines.where("line_no > 0"), headers, "file_name", spread_by="line_no")
+    return with_cells(later, widest).withColumn("cells", F.slice("cells", 1, F.size("header")))
+
+
+def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` up to and with each line break, its `place` in its `split`, and its outcomes."""
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    ended = F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
+    pieces = scan.select(
+        files.name_below(spark, path, "_metadata.file_path").alias("file_name"),
+        *named(split="_metadata.file_block_start", text=F.explode(ended)),
+    )
+    text = F.col("text")
+    return pieces.withColumns(
+        {
+            "place": F.monotonically_increasing_id(),
+            "is_blank": trimmed(text) == "",
+            "if_outside": text.contains('"') & text.rlike(_ENDS_IN_QUOTES),
+            "if_inside": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
+        }
     )
 
 
-def written_cells(line: ColumnLike) -> Column:
-    """The cells of a line as they are written, quotes included."""
+def _follow_quotes(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add what `_starts_inside` needs to know of all the stretches before each.
+
+    A stretch keeps the state, swaps it, or ends in the same one however it starts. So the state is
+    that of the last `settled` stretch, or else the first, unless it was `swapped` since.
+    """
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.count_if(F.expr("if_outside AND NOT if_inside")).over(before)
+    settles = F.expr("IF(if_outside = if_inside, if_outside != swapped, NULL)")
+    counted = stretches.withColumn("swapped", swaps % 2 == 1)
+    return counted.withColumn("settled", F.last(settles, ignorenulls=True).over(before))
+
+
+def _starts_inside(first_starts_inside: Column) -> Column:
+    return F.coalesce("settled", first_starts_inside) != F.col("swapped")
+
+
+def _split_starts(pieces: DataFrame) -> DataFrame:
+    """Per split its `case`, true if it starts inside quotes, and the file's `lines_before` it."""
+    totals = {}
+    for case, name in _OUTCOMES.items():
+        outcome = F.when(_starts_inside(F.lit(case)), F.col("if_inside"))
+        totals[name] = F.max_by(outcome.otherwise(F.col("if_outside")), "place")
+        totals[f"lines_{name}"] = F.max(f"lines_{name}")
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    splits = _follow_quotes(pieces.groupBy("file_name", "split").agg(*named(**totals)), in_file)
+    lines_before = F.sum(_lines_in_case()).over(in_file) - _lines_in_case()
+    known = splits.withColumn("case", _starts_inside(F.lit(False)))
+    return known.select("file_name", "split", "case", lines_before.alias("lines_before"))
+
+
+def _lines_in_case() -> Column:
+    return F.when(F.col("case"), F.col("lines_if_inside")).otherwise(F.col("lines_if_outside"))
+
+
+def _written_cells(line: ColumnLike) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
 
 
-def unquoted(cell: Column) -> Column:
-    """The text of a written cell."""
+def _unquoted(cell: Column) -> Column:
     parts = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, parts, 2)
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
-
-
-def sheet_rows(
-    sheets: DataFrame, columns: Sequence[str], header: bool = False, skip_spaces: bool = False
-) -> DataFrame:
-    """One row per `file_name` and `line_no`, with its cells padded with '' or cut to `columns`."""
-    lines = sheet_lines(sheets, skip_spaces).where(F.col("line_no") >= int(header))
-    return lines.withColumn("cells", written_cells("line")).select(
-        "file_name",
-        "line_no",
-        *(or_else(unquoted(F.get("cells", n)), "").alias(name) for n, name in enumerate(columns)),
-    )

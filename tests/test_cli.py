@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import csv
 import json
 from datetime import date
 from pathlib import Path
@@ -17,6 +18,10 @@ def exported(folder: Path) -> list[dict]:
     return [json.loads(line) for file in folder.glob("*.json") for line in file.open()]
 
 
+def exported_csv(folder: Path) -> list[dict]:
+    return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.open())]
+
+
 def test_load_stream_upkeep_and_report(landing, store, tmp_path):
     landing.contact("c1", city="VIC")
     landing.contact("veteran", "2023-12-30")
@@ -69,6 +74,28 @@ def test_an_unknown_report_fails_the_run_but_not_the_other_reports(landing, tmp_
     assert periods == {("last_7_days", "prior"), ("last_30_days", "current")}
 
 
+def test_a_csv_file_is_taken_in_reconciled_and_compared_by_its_path(landing, tmp_path, capsys):
+    landing.contact("c1")
+    people, report = tmp_path / "people.csv", tmp_path / "report.csv"
+    people.write_text(" C1@example.com ,Ada\nc1@example.com,Bo\nnobody@example.com\n")
+    report.write_text('Metric,June,July\nSpend,"$1,000",1500\n')
+
+    into_store = ["--feed", "outside_list", "--store", str(tmp_path / "store")]
+    assert main(["intake", str(people), *into_store]) == 0
+    assert capsys.readouterr().out.split() == ["loaded", "1"]
+
+    places = ["--landing", landing.write(), "--out", str(tmp_path / "lists")]
+    assert main(["reconcile", str(people), *places]) == 0
+    assert sorted(list(row.values())[:6] for row in exported_csv(tmp_path / "lists")) == [
+        ["people.csv", "c1@example.com", "Ada", "true", "1", "c1"],
+        ["people.csv", "nobody@example.com", "", "false", "0", ""],
+    ]
+
+    assert main(["compare", str(report), "--out", str(tmp_path / "compared")]) == 0
+    rebased = {row["period"]: row["rebased"] for row in exported_csv(tmp_path / "compared")}
+    assert rebased == {"June": "100.0", "July": "150.0"}
+
+
 def test_every_report_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -23,6 +23,15 @@ from tests.support.landing import at
 ODD_TEXTS = [" lead ", 'a,"b"', "x\r\ny", "x\ry", "x\ny", "back\\slash\\", "#1", "null", "é😀", '"']
 
 
+def by_csv_reader(body: str) -> list[tuple]:
+    return list(enumerate(filter(None, csv.reader(io.StringIO(body, newline="")))))
+
+
+def all_cells(lines) -> list[tuple]:
+    own = F.slice("cells", 1, sheets.cell_count("line")).alias("own")
+    return tuples(sheets.with_cells(lines, 40).select("file_name", "line_no", own))
+
+
 def test_a_page_cut_off_anywhere_gives_no_records(landing):
     body = json.dumps({"data": [{"id": "a", "amount": 1}, {"id": "b"}], "has_more": False})
     for length in range(len(body)):
@@ -34,7 +43,7 @@ def test_a_page_cut_off_anywhere_gives_no_records(landing):
 
 def test_a_page_with_anything_after_it_gives_no_records(landing):
     page = json.dumps({"data": [{"id": "a"}]})
-    tails = ["<html>502", page[:9], page, f",{page}", "]", "}", ","]
+    tails = ["<html>502", page[:9], page, f",{page}", "]", "}", ",", ", 1]", ", 0]"]
     for tail in [*tails, " \n"]:
         landing.file("charges", page + tail)
     landed = landing.feeds().read(feeds.LANDED_FILES)
@@ -53,22 +62,32 @@ def test_any_text_splits_as_pythons_csv_reader_splits_it(spark):
     pieces = ["a", "b ", ",", ",", '"', '""', "\n", "\r\n", "é"]
     bodies = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(1500)]
     files = spark.createDataFrame(list(enumerate(bodies)), ["file_name", "body"])
-    cells = F.transform(sheets.written_cells("line"), sheets.unquoted)
-    rows = sheets.sheet_lines(files).select("file_name", "line_no", cells)
+    expected = [(n, *line) for n, body in enumerate(bodies) for line in by_csv_reader(body)]
+    assert all_cells(sheets.sheet_lines(files)) == expected
 
-    expected = [
-        (n, position, cells)
-        for n, body in enumerate(bodies)
-        for position, cells in enumerate(filter(None, csv.reader(io.StringIO(body, newline=""))))
-    ]
-    assert tuples(rows) == expected
+
+@pytest.mark.parametrize("quotes", [[], ['"x,""y"'], ['"', '""', '"\n\n"', "\r"]])
+def test_a_large_file_is_read_by_many_tasks_and_splits_alike(spark, tmp_path, configure, quotes):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    pieces = ["a", "b c", ",", ",", ",", "\n", "\r\n", "é", "\\", "#", *quotes]
+    bodies = {name: "".join(random.Random(name).choices(pieces, k=2_500)) + "z" for name in "ab"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+
+    spark.sparkContext.setJobGroup(str(tmp_path), "")
+    found = all_cells(sheets.read_sheets(spark, str(tmp_path)))
+    assert found == [(name, *line) for name in bodies for line in by_csv_reader(bodies[name])]
+    tracker = spark.sparkContext.statusTracker()
+    scan = tracker.getJobInfo(min(tracker.getJobIdsForGroup(str(tmp_path))))
+    assert tracker.getStageInfo(scan.stageIds[0]).numTasks > 20
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     cell = 'say "hi", ' * 50_000
     body = '"{}",end'.format(cell.replace('"', '""'))
     files = spark.createDataFrame([("long.csv", body)], ["file_name", "body"])
-    assert tuples(sheets.sheet_rows(files, ["text", "last"]), "text", "last") == [(cell, "end")]
+    rows = sheets.sheet_rows(sheets.sheet_lines(files), ["text", "last"])
+    assert tuples(rows, "text", "last") == [(cell, "end")]
 
 
 def test_sheets_on_disk_are_padded_and_cut_to_the_wanted_columns(spark, tmp_path):
