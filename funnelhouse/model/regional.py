@@ -18,6 +18,10 @@ class RegionalWarehouse(Warehouse):
 
     The catalog and the web reports are not divided by region. Campaigns are looked up in the
     `whole` warehouse, since a lead may have answered an ad of another region's account.
+
+    Reports on people also take their facts from the whole warehouse. They reduce them per contact,
+    and filter once, by joining them to this region's `contacts` or through `in_region`. Only
+    reports that count single records read a `table` that is filtered row by row.
     """
 
     def __init__(self, whole: Warehouse, name: str) -> None:
@@ -31,8 +35,11 @@ class RegionalWarehouse(Warehouse):
     def whole(self) -> Warehouse:
         return self._whole
 
+    def in_region(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.contact_ids, "contact_id", "semi").select(rows.columns)
+
     def table(self, spec: FeedTable, period: Period | None = None) -> DataFrame:
-        rows = self.whole.table(spec, period)
+        rows = self._whole.table(spec, period)
         if spec is tables.CONTACTS:
             return rows.where(region("city") == self.name)
         if "contact_id" in rows.columns:

@@ -39,9 +39,13 @@ class Warehouse(ABC):
 
     @property
     def whole(self) -> Warehouse:
-        """The warehouse that this one is a part of, for look-ups that no filter may narrow."""
+        """The warehouse that this one is a part of, for facts that are narrowed down later."""
         return self
 
+    def in_region(self, rows: DataFrame) -> DataFrame:
+        """Those `rows`, made from `whole` and reduced per contact, that belong to this part."""
+        return rows
+
     @abstractmethod
     def table(self, spec: FeedTable, period: Period | None = None) -> DataFrame:
         """The current rows of one table. With a `period`, those of other months may be left out."""

@@ -93,8 +93,8 @@ def campaign_performance(wh: Warehouse, period: Period, exchange_rate: Decimal)
 
 def campaign_crm_outcomes(wh: Warehouse, period: Period) -> DataFrame:
     """Per campaign label stored in the CRM: its paid leads' deals, and the gap to the network."""
-    shows = per_contact(wh.appointments.where("outcome = 'show'"), showed=F.lit(True))
-    deal = newest_deal(wh.deals, "pipeline_name", "stage_order", "status")
+    shows = per_contact(wh.whole.appointments.where("outcome = 'show'"), showed=F.lit(True))
+    deal = newest_deal(wh.whole.deals, "pipeline_name", "stage_order", "status")
     has_booked = (
         (at_or_past(V.EDUCATION, V.BOOKED_ORDER) & (F.col("stage_order") < V.PARKING_ORDER))
         | at_or_past(V.VISA, V.VISA_BOOKED_ORDER)

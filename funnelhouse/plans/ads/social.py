@@ -42,12 +42,12 @@ def aligned_social_leads(wh: Warehouse, periods: Periods) -> DataFrame:
         for_each_period(wh.contacts.where(_is_social()), periods).select(
             "contact_id", "tag", *named(social=F.lit(True), added=in_own_period(added))
         ),
-        for_each_period(wh.opportunities, periods).select(
+        for_each_period(wh.whole.opportunities, periods).select(
             "contact_id",
             "tag",
             *named(deals=F.lit(True), new=in_own_period(created), old=created < F.col("since")),
         ),
-        tag_periods(wh.forms, utc_day("submitted_at"), periods).selectExpr(
+        tag_periods(wh.whole.forms, utc_day("submitted_at"), periods).selectExpr(
             "contact_id", "tag", "true AS forms"
         ),
     )
@@ -75,7 +75,8 @@ def cost_per_social_deal(wh: Warehouse, periods: Periods) -> DataFrame:
 
     This is the cost per lead by the CRM's count, as a check on the ad network's own.
     """
-    opened = tag_periods(wh.deals.where(in_pipeline(V.EDUCATION)), utc_day("created_at"), periods)
+    in_education = wh.whole.deals.where(in_pipeline(V.EDUCATION))
+    opened = tag_periods(in_education, utc_day("created_at"), periods)
     from_ads = wh.contacts.where(is_one_of("first_source", V.PAID_SOCIAL, "paid_social"))
     deals = add_up(["contact_id", "tag"], opened.selectExpr("contact_id", "tag", "true AS deals"))
     ads = wh.ad_days(*periods.values()).where(F.col("objective").isin(*LEAD_OBJECTIVES))
@@ -92,13 +93,13 @@ def returning_leads(wh: Warehouse, period: Period) -> DataFrame:
     """Per e-mail address with an older deal and a form in the period: old and new campaigns."""
     campaign = F.struct("submitted_at", "submission_id", campaign_with_ad().alias("label"))
     forms = per_contact(
-        wh.forms.where(period.has_utc("submitted_at")),
+        wh.whole.forms.where(period.has_utc("submitted_at")),
         last_form_at=F.max("submitted_at"),
         last_campaign=F.max(F.when(F.isnotnull("campaign"), campaign)),
     )
     came_back = wh.contacts.where(_is_social() & is_filled("email")).join(forms, "contact_id")
     old_campaigns = (
-        with_contact(wh.opportunities.where(F.col("created_at") < midnight(period.since)))
+        with_contact(wh.whole.opportunities.where(F.col("created_at") < midnight(period.since)))
         .groupBy("contact_id", _deal_campaign().alias("old_source"))
         .agg(F.min("created_at").alias("first_deal_at"))
     )
@@ -114,7 +115,7 @@ def returning_leads(wh: Warehouse, period: Period) -> DataFrame:
 
 def opportunity_mix(wh: Warehouse, period: Period) -> DataFrame:
     """The period's new deals of known contacts, broken down by each of seven dimensions."""
-    deals = wh.deals.where(period.has_utc("created_at")).select(
+    deals = wh.whole.deals.where(period.has_utc("created_at")).select(
         "opportunity_id", "contact_id", "status",
         *named(pipeline="pipeline_name", campaign=_deal_campaign()),
     )

@@ -49,9 +49,8 @@ def new_contact_profile(wh: Warehouse, period: Period) -> DataFrame:
 
 def new_contact_detail(wh: Warehouse, period: Period) -> DataFrame:
     """The contacts behind `new_contact_profile`, with their latest source and newest deal."""
-    contacts = attach(
-        _new_contacts(wh, period), submission_labels(wh), newest_deal(wh.deals, *DEAL_STATE)
-    )
+    deal = newest_deal(wh.whole.deals, *DEAL_STATE)
+    contacts = attach(_new_contacts(wh, period), submission_labels(wh.whole), deal)
     return contacts.select(
         "contact_id", "email", "date_added", "source_class", "region", "visa_bucket",
         F.coalesce("submission_label", "latest_source").alias("latest_source"),
@@ -62,19 +61,19 @@ def new_contact_detail(wh: Warehouse, period: Period) -> DataFrame:
 def unified_leads(wh: Warehouse, period: Period) -> DataFrame:
     """Created and revived leads in the marketing team's buckets, with the period's meetings."""
     form = latest_submission(
-        wh.named_submissions.withColumn("submission_label", submission_label()),
+        wh.whole.named_submissions.withColumn("submission_label", submission_label()),
         "kind", "form_name", "campaign", "event_source", "submission_label",
     )
     meetings = per_contact(
-        wh.tracked_appointments.where(period.has_utc("start_time")),
+        wh.whole.tracked_appointments.where(period.has_utc("start_time")),
         showed=ever(F.col("outcome") == "show"),
     )
     leads = attach(
         recent_leads(wh, period).where(~is_auto_responder("contact_name")),
         form,
         meetings,
-        contact_channels(wh),
-        newest_deal(wh.deals, *DEAL_STATE),
+        contact_channels(wh.whole),
+        newest_deal(wh.whole.deals, *DEAL_STATE),
     )
     return leads.select(
         "contact_id", "email", "lead_date", "kind", "form_name", "campaign", "event_source",

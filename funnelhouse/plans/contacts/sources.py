@@ -55,8 +55,9 @@ def submission_labels(wh: Warehouse) -> DataFrame:
 
 def labelled_contacts(wh: Warehouse) -> DataFrame:
     """Contacts whose `latest_source` is the most specific one on record, with its `basis`."""
-    meeting = latest_meeting(wh.tracked_appointments, "calendar_id")
-    contacts = attach(wh.contacts, submission_labels(wh), wh.catalog.with_calendar_name(meeting))
+    meeting = latest_meeting(wh.whole.tracked_appointments, "calendar_id")
+    calendar = wh.catalog.with_calendar_name(meeting)
+    contacts = attach(wh.contacts, submission_labels(wh.whole), calendar)
     bases = {
         "submission": "submission_label",
         "calendar": "calendar_name",
@@ -77,7 +78,8 @@ def contact_latest_source(wh: Warehouse) -> DataFrame:
 
 def contact_channels(wh: Warehouse) -> DataFrame:
     """The most telling conversation channel of everyone who has a conversation."""
-    return best_conversation(wh, PLATFORM_CHANNELS).select("contact_id", "channel")
+    channels = best_conversation(wh.whole, PLATFORM_CHANNELS).select("contact_id", "channel")
+    return wh.in_region(channels)
 
 
 def latest_utm(wh: Warehouse) -> DataFrame:
@@ -92,12 +94,13 @@ def latest_utm(wh: Warehouse) -> DataFrame:
         "session_source": non_empty("session_source"),
         "event_source": non_empty("event_source"),
     }
-    return latest_submission(wh.forms.withColumns(fields), "submission_id", *fields)
+    latest = latest_submission(wh.whole.forms.withColumns(fields), "submission_id", *fields)
+    return wh.in_region(latest)
 
 
 def lead_platform(wh: Warehouse) -> DataFrame:
     """The platform each contact came from: by its latest form, else by its conversations."""
-    form = latest_submission(wh.forms.withColumn("by_form", _form_platform()), "by_form")
+    form = latest_submission(wh.whole.forms.withColumn("by_form", _form_platform()), "by_form")
     channel = F.col("channel")
     by_channel = first_fit(
         [
@@ -106,7 +109,7 @@ def lead_platform(wh: Warehouse) -> DataFrame:
         ],
         V.OTHER_OR_UNKNOWN,
     )
-    contacts = attach(wh.contact_ids, form, contact_channels(wh))
+    contacts = attach(wh.contact_ids, form, contact_channels(wh.whole))
     return contacts.select("contact_id", F.coalesce("by_form", by_channel).alias("platform"))
 
 

@@ -24,7 +24,7 @@ def cohort_drift(wh: Warehouse, period: Period, closed: Period | None = None) ->
     closed = closed or period.prior()
     day = local_day("submitted_at")
     forms = per_contact(
-        lead_submissions(wh),
+        lead_submissions(wh.whole),
         from_date=F.max(F.when(closed.has_local("submitted_at"), day)),
         to_date=F.max(day),
     )
@@ -38,7 +38,7 @@ def cohort_drift(wh: Warehouse, period: Period, closed: Period | None = None) ->
         "'lead_moved' AS drift", "contact_id AS record_id", "contact_id", "from_date", "to_date"
     )
 
-    bookings = wh.valid_appointments.select(
+    bookings = wh.whole.valid_appointments.select(
         "contact_id",
         *named(
             record_id="appointment_id",

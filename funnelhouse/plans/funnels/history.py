@@ -61,17 +61,17 @@ def _history_cohort(wh: Warehouse, period: Period) -> DataFrame:
         (is_one_of("old_stage", *stages) | is_one_of("new_stage", *stages)).alias(name)
         for name, stages in (("pre_sales", PRE_SALES_STAGES), ("paying", PAYING_STAGES))
     ]
-    bookings = wh.valid_appointments.where(period.has_local("date_added"))
+    bookings = wh.whole.valid_appointments.where(period.has_local("date_added"))
     seen = add_up(
         ["contact_id"],
-        wh.deals.select("contact_id", *deals),
-        wh.stage_events.select("contact_id", *events),
+        wh.whole.deals.select("contact_id", *deals),
+        wh.whole.stage_events.select("contact_id", *events),
         bookings.selectExpr("contact_id", "true AS bookings", "outcome = 'show' AS shows"),
     )
     cohort = attach(with_contact(seen).where("selling > 0"), submission_history(wh)).where(
         (F.col("is_new") > 0) | period.has_local("last_submitted_at")
     )
-    return cohort.selectExpr(
+    return wh.in_region(cohort).selectExpr(
         "contact_id",
         "pre_sales > 0 AND is_open > 0 AS presales_open",
         "bookings > 0 AS booked",
@@ -90,8 +90,8 @@ def history_funnel_detail(wh: Warehouse, period: Period) -> DataFrame:
     leads = attach(
         _history_cohort(wh, period),
         wh.contacts,
-        active_deal(wh.deals, *DEAL_STATE, "last_stage_change_at"),
-        latest_meeting(wh.valid_appointments, "calendar_id"),
+        active_deal(wh.whole.deals, *DEAL_STATE, "last_stage_change_at"),
+        latest_meeting(wh.whole.valid_appointments, "calendar_id"),
     )
     return wh.catalog.with_calendar_name(leads).select(
         "contact_id", "contact_name", "email", "phone", *HISTORY_STEPS, *DEAL_STATE,
@@ -131,15 +131,17 @@ def new_lead_outcomes(wh: Warehouse, period: Period) -> DataFrame:
     started = is_first_stage("origin_pipeline", "origin_stage")
     seen = add_up(
         ["contact_id"],
-        wh.stage_events.select("contact_id", entered.alias("new_leads"), *reached("new_stage")),
-        new_deals_with_origin(wh, period).select("contact_id", started.alias("new_leads")),
-        wh.deals.select("contact_id", *reached("stage_name")),
-        wh.appointments.selectExpr(
+        wh.whole.stage_events.select(
+            "contact_id", entered.alias("new_leads"), *reached("new_stage")
+        ),
+        new_deals_with_origin(wh.whole, period).select("contact_id", started.alias("new_leads")),
+        wh.whole.deals.select("contact_id", *reached("stage_name")),
+        wh.whole.appointments.selectExpr(
             "contact_id", "outcome = 'show' AS showed", "outcome = 'noshow' AS no_show"
         ),
     )
     outcomes = ["new_leads", *STAGE_OUTCOMES, "showed", "no_show"]
-    cohort = with_contact(seen).where("new_leads > 0")
+    cohort = with_contact(wh.in_region(seen)).where("new_leads > 0")
     totals = add_up([], cohort.selectExpr("true AS size", *(f"{o} > 0 AS {o}" for o in outcomes)))
     return totals.unpivot("size", outcomes, "outcome", "contacts").select(
         "outcome", "contacts", or_zero(ratio("contacts", "size")).alias("share")

@@ -79,7 +79,7 @@ def _leads_with_milestones(wh: Warehouse, period: Period, today: date) -> DataFr
         & at_stage(V.POST_CONSULTATION, V.INITIAL_REQUESTED, V.INITIAL_RECEIVED, V.COE_RECEIVED)
     ) | (in_pipeline(V.VISA) & at_stage(V.POST_CONSULTATION, V.FEE_REQUESTED, V.FEE_PAID))
     deals = per_contact(
-        wh.deals,
+        wh.whole.deals,
         qualified=ever(at_or_past(V.EDUCATION, V.QUALIFIED_ORDER)),
         link_shared=ever(education_progress(V.LINK_SHARED_ORDER)),
         appointment_stage=ever(education_progress(V.BOOKED_ORDER)),
@@ -87,7 +87,7 @@ def _leads_with_milestones(wh: Warehouse, period: Period, today: date) -> DataFr
         after_meeting=ever(after_meeting),
         enrolled=ever(is_enrolled()),
     )
-    shows = per_contact(wh.appointments.where("outcome = 'show'"), attended=F.lit(True))
+    shows = per_contact(wh.whole.appointments.where("outcome = 'show'"), attended=F.lit(True))
     leads = attach(recent_leads(wh, period), deals, shows, payment_history(wh))
     return leads.withColumn("showed", F.expr("attended OR after_meeting")).withColumns(
         {
@@ -107,10 +107,10 @@ def milestone_flags(wh: Warehouse, period: Period, today: date) -> DataFrame:
 def milestone_detail(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """`milestone_flags` with what is needed to slice them: source, owner and present deal."""
     form = latest_submission(
-        wh.named_submissions.withColumn("submission_label", submission_label()),
+        wh.whole.named_submissions.withColumn("submission_label", submission_label()),
         "kind", "form_name", "campaign", "session_source", "event_source", "submission_label",
     )
-    deal = active_deal(wh.deals, *DEAL_STATE, "created_at", "updated_at")
+    deal = active_deal(wh.whole.deals, *DEAL_STATE, "created_at", "updated_at")
     leads = attach(_leads_with_milestones(wh, period, today), form, deal)
     days_to_stage = F.greatest(F.datediff(utc_day("updated_at"), utc_day("created_at")), F.lit(0))
     return with_owner_office(wh, leads, "assigned_to").select(
@@ -149,9 +149,8 @@ def _in_play(wh: Warehouse, period: Period, deals: DataFrame, **aggregates: Colu
     is_new = flag(period.has_local("created_at")).alias("is_new")
     groups = with_contact(deals.where(has_known_stage())).groupBy("contact_id", is_new)
     totals = attach(groups.agg(*named(**aggregates)), submission_history(wh))
-    return totals.where(F.col("is_new") | period.has_local("last_submitted_at")).select(
-        "contact_id", *aggregates
-    )
+    active = totals.where(F.col("is_new") | period.has_local("last_submitted_at"))
+    return wh.in_region(active).select("contact_id", *aggregates)
 
 
 def intake_summary(wh: Warehouse, period: Period, today: date) -> DataFrame:
@@ -167,7 +166,7 @@ def intake_summary(wh: Warehouse, period: Period, today: date) -> DataFrame:
     in_play = _in_play(
         wh,
         period,
-        wh.deals,
+        wh.whole.deals,
         links=ever(at_or_past(V.EDUCATION, V.LINK_SHARED_ORDER)),
         visas=ever(at_or_past(V.VISA, V.VISA_BOOKED_ORDER)),
         waiting=ever(is_waiting),
@@ -196,7 +195,7 @@ def stage_levels(wh: Warehouse, period: Period) -> DataFrame:
     last_gate = F.max(first_fit(gates, 1)).over(so_far)
     levels = stages.select("pipeline_id", "stage_order", last_gate.alias("level"))
 
-    deals = wh.deals.join(wh.catalog.small(levels), ["pipeline_id", "stage_order"])
+    deals = wh.whole.deals.join(wh.catalog.small(levels), ["pipeline_id", "stage_order"])
     level = F.when(has_status("won"), TOP_LEVEL).otherwise(F.col("level"))
     highest = per_contact(_in_play(wh, period, deals, top=F.max(level)), top=F.max("top"))
     reached = highest.selectExpr("top", "explode(sequence(1, top)) AS level")

@@ -56,7 +56,7 @@ def chained_funnel(wh: Warehouse, period: Period, strict: bool = False) -> DataF
     """
     in_education = in_pipeline(V.EDUCATION)
     deals = per_contact(
-        wh.deals,
+        wh.whole.deals,
         in_education=ever(in_education),
         is_new=ever(in_education & period.has_utc("created_at")),
         link_shared=ever(education_progress(V.LINK_SHARED_ORDER)),
@@ -65,7 +65,7 @@ def chained_funnel(wh: Warehouse, period: Period, strict: bool = False) -> DataF
         handed_on=ever(in_pipeline(V.ADMISSION, V.VISA)),
         enrolled=ever(is_enrolled()),
     )
-    meetings = per_contact(wh.tracked_appointments, showed=ever(F.col("outcome") == "show"))
+    meetings = per_contact(wh.whole.tracked_appointments, showed=ever(F.col("outcome") == "show"))
     cohort = attach(
         of_known_contacts(wh, deals.where("in_education")), submission_history(wh), meetings
     ).where(F.col("is_new") | period.has_local("last_submitted_at"))
@@ -103,17 +103,19 @@ def _fresh_cohort(wh: Warehouse, period: Period) -> DataFrame:
     Each has its education steps, and its `pipelines` and `offices`, which the catalog bounds.
     """
     deals = per_contact(
-        wh.deals,
+        wh.whole.deals,
         is_waiting=ever(in_pipeline(V.EDUCATION) & at_stage(V.NEW_LEAD)),
         pipelines=F.collect_set("pipeline_name"),
         **{step: ever(condition) for step, condition in _education_steps().items()},
     )
-    senders = per_contact(wh.submissions.where(period.has_local("submitted_at")), sent=F.lit(True))
+    recent = wh.whole.submissions.where(period.has_local("submitted_at"))
+    senders = per_contact(recent, sent=F.lit(True))
     offices = per_contact(
-        wh.catalog.with_consultant(wh.tracked_appointments),
+        wh.catalog.with_consultant(wh.whole.tracked_appointments),
         offices=F.collect_set(or_else("office", V.HEAD_OFFICE)),
     )
-    return attach(deals.join(senders, "contact_id", "full").where("is_waiting OR sent"), offices)
+    cohort = attach(deals.join(senders, "contact_id", "full").where("is_waiting OR sent"), offices)
+    return wh.in_region(cohort)
 
 
 def fresh_cohort_funnel(wh: Warehouse, period: Period) -> DataFrame:
@@ -136,7 +138,7 @@ def fresh_cohort_bookings(wh: Warehouse, period: Period) -> DataFrame:
     """The contacts behind the office counts of `fresh_cohort_funnel`, known or not."""
     booked = _fresh_cohort(wh, period).select("contact_id", F.explode("offices").alias("office"))
     campaign = filled_or(campaign_of("stored_source"), V.NO_CAMPAIGN)
-    return attach(booked, wh.contacts, newest_deal(wh.deals, *DEAL_STATE)).select(
+    return attach(booked, wh.contacts, newest_deal(wh.whole.deals, *DEAL_STATE)).select(
         "contact_id", "office", "email", campaign.alias("campaign"), *DEAL_STATE
     )
 

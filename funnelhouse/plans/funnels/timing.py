@@ -43,7 +43,7 @@ QUANTILE_ACCURACY = 10_000
 def _journeys(wh: Warehouse, period: Period) -> DataFrame:
     """The period's leads with the local days of their first booking, show and payment ever."""
     meetings = per_contact(
-        wh.valid_appointments,
+        wh.whole.valid_appointments,
         booked_date=local_day(F.min("date_added")),
         show_date=local_day(F.expr("min(start_time) FILTER (WHERE outcome = 'show')")),
     )
@@ -53,7 +53,7 @@ def _journeys(wh: Warehouse, period: Period) -> DataFrame:
 
 def journey_leads(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """Each lead's days to its first booking, show and payment; negative if that came earlier."""
-    leads = attach(_journeys(wh, period), active_deal(wh.deals, *DEAL_STATE))
+    leads = attach(_journeys(wh, period), active_deal(wh.whole.deals, *DEAL_STATE))
     return leads.select(
         "contact_id", "contact_name", "email", "lead_date", "is_created", "is_revived",
         *DEAL_STATE, money("total_payment").alias("total_payment"),
@@ -84,7 +84,7 @@ def journey_velocity(wh: Warehouse, period: Period) -> DataFrame:
 
 def furthest_stages(wh: Warehouse, period: Period, today: date) -> DataFrame:
     """Per lead and main pipeline, its furthest deal, the days it took and the days since."""
-    deals = wh.deals.where(has_known_stage() & in_pipeline(V.EDUCATION, V.VISA, V.ADMISSION))
+    deals = wh.whole.deals.where(has_known_stage() & in_pipeline(V.EDUCATION, V.VISA, V.ADMISSION))
     furthest = latest_per_key(
         with_contact(deals),
         ["contact_id", "pipeline_name"],

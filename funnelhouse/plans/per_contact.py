@@ -2,7 +2,7 @@
 
 One contact, such as an auto-responder, can hold a large share of any feed. Every fact here is
 reduced on the map side before it is shuffled, and joins between them are one-to-one on the
-partitioning they already share.
+partitioning they already share. Facts that are only ever attached to other rows cover all regions.
 """
 
 from __future__ import annotations
@@ -83,16 +83,14 @@ def best_conversation(wh: Warehouse, preferred: Sequence[str] = SOCIAL_CHANNELS)
 
 def submission_history(wh: Warehouse, **more: Column) -> DataFrame:
     """How many `submissions` a contact ever made, and when the last was (`last_submitted_at`)."""
-    return per_contact(
-        wh.submissions, submissions=F.count("*"), last_submitted_at=F.max("submitted_at"), **more
-    )
+    usual = {"submissions": F.count("*"), "last_submitted_at": F.max("submitted_at")}
+    return per_contact(wh.whole.submissions, **usual, **more)
 
 
 def payment_history(wh: Warehouse) -> DataFrame:
     """A contact's net `total_payment` and the time of the first (`first_paid_at`)."""
-    return per_contact(
-        wh.succeeded_payments, total_payment=money(F.sum("net")), first_paid_at=F.min("created_at")
-    )
+    paid = wh.whole.succeeded_payments
+    return per_contact(paid, total_payment=money(F.sum("net")), first_paid_at=F.min("created_at"))
 
 
 def recent_leads(wh: Warehouse, period: Period, **over_submissions: Column) -> DataFrame:

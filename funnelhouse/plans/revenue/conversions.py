@@ -70,7 +70,7 @@ def has_converted(period: Period) -> Column:
 def conversions(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Per period, known contact and `conv_type`, the last conversion inside that period."""
     deals = (
-        with_contact(wh.deals)
+        with_contact(wh.whole.deals)
         .withColumn("conv_type", _conversion_type())
         .where("conv_type IS NOT NULL")
         .withColumn("changed_date", computed_once(_conversion_day()))
@@ -105,9 +105,9 @@ def with_owner_office(wh: Warehouse, rows: DataFrame, owner_column: str) -> Data
 
 def _credited_enrolments(wh: Warehouse, period: Period) -> DataFrame:
     """Each contact's last enrolment deal updated in the period, with its owner and office."""
-    deals = wh.deals.where(_is_enrolling() & period.has_utc("updated_at"))
+    deals = wh.whole.deals.where(_is_enrolling() & period.has_utc("updated_at"))
     latest = active_deal(deals, "owner_id", "pipeline_name", "stage_name", "updated_at")
-    return with_owner_office(wh, latest, "owner_id")
+    return with_owner_office(wh, wh.in_region(latest), "owner_id")
 
 
 def _is_enrolling() -> Column:
@@ -142,7 +142,7 @@ def enrolments_by_region(wh: Warehouse, period: Period) -> DataFrame:
 
     The office of a consultant who owns such a deal decides, and only then the contact's city.
     """
-    deals = wh.deals.where(is_enrolled() & period.has_utc("created_at"))
+    deals = wh.whole.deals.where(is_enrolled() & period.has_utc("created_at"))
     owned = per_contact(wh.catalog.with_consultant(deals, "owner_id"), office=F.min("office"))
     home = region("city")
     place = F.coalesce("office", F.when(home.isin(MELBOURNE.label, SYDNEY.label), home))

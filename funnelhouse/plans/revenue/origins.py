@@ -29,7 +29,7 @@ from funnelhouse.plans.revenue.conversions import conversions
 
 def conversion_detail(wh: Warehouse, period: Period) -> DataFrame:
     """Each conversion with the contact's source and the calendar of their last meeting."""
-    last_meeting = latest_meeting(wh.valid_appointments, "calendar_id")
+    last_meeting = latest_meeting(wh.whole.valid_appointments, "calendar_id")
     converted = attach(sourced_conversions(wh, period.alone()), last_meeting)
     return wh.catalog.with_calendar_name(converted).select(
         "contact_id", "conv_type", "email", "changed_date", *DEAL_STATE,
@@ -40,10 +40,10 @@ def conversion_detail(wh: Warehouse, period: Period) -> DataFrame:
 def sourced_conversions(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Each period's conversions with their contact, its `source` and the `source_detail`."""
     form = latest_submission(
-        wh.named_submissions,
+        wh.whole.named_submissions,
         "campaign", "event_source", "form_name", "referrer", "url_source", "url_campaign",
     )
-    people = attach(wh.contacts, form, best_conversation(wh))
+    people = attach(wh.contacts, form, best_conversation(wh.whole))
     channel = F.col("channel")
     origin = first_filled(
         "campaign",

@@ -40,12 +40,12 @@ def net_payments(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
 
 
 def _payers(wh: Warehouse, period: Period) -> DataFrame:
-    return net_payments(wh, period.alone()).join(wh.contacts, "contact_id")
+    return net_payments(wh.whole, period.alone()).join(wh.contacts, "contact_id")
 
 
 def revenue_by_payer(wh: Warehouse, period: Period) -> DataFrame:
     """Each known payer of the period, with the source that their latest form or record names."""
-    form = latest_submission(wh.forms, "campaign", "session_source", "event_source")
+    form = latest_submission(wh.whole.forms, "campaign", "session_source", "event_source")
     source_class = F.col("source_class")
 
     def states(*sources: str) -> Column:
@@ -90,7 +90,7 @@ def revenue_by_campaign(wh: Warehouse, period: Period) -> DataFrame:
 
 def revenue_by_service_region(wh: Warehouse, period: Period) -> DataFrame:
     """Payers and net cash by region and by the service line of the payer's newest deal."""
-    deal = newest_deal(wh.deals.where("pipeline_name IS NOT NULL"), "pipeline_name")
+    deal = newest_deal(wh.whole.deals.where("pipeline_name IS NOT NULL"), "pipeline_name")
     service = first_fit(
         [
             (F.isnull("pipeline_name"), "Paid consultations"),

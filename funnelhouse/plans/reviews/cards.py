@@ -26,7 +26,7 @@ from funnelhouse.plans.staff.consultants import consultant_meetings
 def executive_cards_by_region(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
     """Education leads, bookings, shows and conversions per period and region, by UTC day."""
     is_new, in_education = in_own_period(utc_day("created_at")), in_pipeline(V.EDUCATION)
-    deals = for_each_period(wh.deals, periods).where(is_new | in_education)
+    deals = for_each_period(wh.whole.deals, periods).where(is_new | in_education)
     deal_counts = named(
         education_deals=in_education,
         leads=is_new & in_education,
@@ -38,7 +38,7 @@ def executive_cards_by_region(wh: Warehouse, periods: Periods, today: date) -> D
     is_resolved = (F.col("start_time") <= midnight(today)) & F.expr(
         "outcome != 'pending' AND lower(appointment_status) != 'invalid'"
     )
-    bookings = tag_periods(wh.appointments, utc_day("date_added"), periods)
+    bookings = tag_periods(wh.whole.appointments, utc_day("date_added"), periods)
     booking_counts = named(
         bookings=F.lit(True),
         meetings=is_resolved,

@@ -69,8 +69,9 @@ def _outreach(messages: DataFrame) -> DataFrame:
 
 
 def _worked_contacts(wh: Warehouse, period: Period) -> DataFrame:
-    messages = _staff_messages(wh.messages_in(period))
-    return messages.select("contact_id", "user_id").distinct()
+    messages = _staff_messages(wh.whole.messages_in(period))
+    worked = messages.select("contact_id", "user_id").distinct()
+    return wh.in_region(worked)
 
 
 def follower_activity(wh: Warehouse, period: Period) -> DataFrame:
@@ -89,7 +90,7 @@ def follower_activity(wh: Warehouse, period: Period) -> DataFrame:
         lost=has_status("lost") & status_counts,
         open_opps=has_status("open") & status_counts,
     )
-    deals = add_up(["contact_id"], wh.deals.select("contact_id", *flags))
+    deals = add_up(["contact_id"], wh.whole.deals.select("contact_id", *flags))
     worked = _worked_contacts(wh, period).join(deals, "contact_id")
     return add_up(["user_id"], worked.drop("contact_id"))
 
@@ -102,7 +103,7 @@ def follower_activity_detail(wh: Warehouse, period: Period) -> DataFrame:
         per_contact(workers, users=F.count("*"), worked_by=F.array_join(names, ", ")),
         wh.contacts.select("contact_id", "contact_name", "email", "phone"),
     )
-    return salted_join(wh.deals, contacts, "contact_id", spread_by="opportunity_id").select(
+    return salted_join(wh.whole.deals, contacts, "contact_id", spread_by="opportunity_id").select(
         "opportunity_id", "opportunity_name", "contact_id", "contact_name", "email", "phone",
         *DEAL_STATE, "users", "worked_by",
     )
@@ -115,8 +116,8 @@ def staged_activity(
 
     Only contacts whose first education or skills deal is in one of `pipelines` count.
     """
-    work = _outreach(wh.messages_in(period))
-    stages = wh.stage_observations.where(F.col("obs_date") <= period.until)
+    work = _outreach(wh.whole.messages_in(period))
+    stages = wh.whole.stage_observations.where(F.col("obs_date") <= period.until)
     staged = asof_join(
         work.select("contact_id", "day", "user_id").distinct(),
         stages.withColumnRenamed("obs_date", "day"),
@@ -125,11 +126,11 @@ def staged_activity(
     )
     first_deal = "min((created_at IS NULL, created_at, opportunity_id, pipeline_name))"
     origins = per_contact(
-        wh.deals.where(in_pipeline(*OUTREACH_PIPELINES)),
+        wh.whole.deals.where(in_pipeline(*OUTREACH_PIPELINES)),
         origin_pipeline=F.expr(f"{first_deal}.pipeline_name"),
     )
     in_scope = origins.where(F.col("origin_pipeline").isin(*pipelines))
-    return staged.join(in_scope, "contact_id").select(
+    return staged.join(wh.in_region(in_scope), "contact_id").select(
         "user_id", "contact_id", "day", "origin_pipeline",
         classify("stage", STAGE_LABELS, LATER_STAGE).alias("stage_label"),
     )

@@ -52,7 +52,8 @@ def show_rate_benchmark(wh: Warehouse, today: date) -> DataFrame:
 
 
 def _clients(wh: Warehouse) -> DataFrame:
-    return per_contact(wh.deals.where(is_enrolled() | is_visa_booked()), converted=F.lit(True))
+    deals = wh.whole.deals.where(is_enrolled() | is_visa_booked())
+    return per_contact(deals, converted=F.lit(True))
 
 
 def consultant_meetings(wh: Warehouse, period: Period) -> DataFrame:
@@ -122,12 +123,12 @@ def calendar_results(wh: Warehouse, period: Period) -> DataFrame:
     A contact who used two calendars counts in both, payments included, so the rows must not be
     added up. `paid_consultations` is the measure that can be.
     """
-    payments = wh.succeeded_payments.where(period.has_utc("created_at") & (F.col("net") > 0))
+    payments = wh.whole.succeeded_payments.where(period.has_utc("created_at") & (F.col("net") > 0))
     payers = per_contact(
         payments, paid_contacts=F.lit(True), paid_count=F.count("*"), paid_total=F.sum("net")
     )
-    visits = with_contact(on_weekdays(wh.tracked_appointments, period)).select(
+    visits = with_contact(on_weekdays(wh.whole.tracked_appointments, period)).select(
         "contact_id", *named(calendar_id=or_else("calendar_id", V.NONE), contacts=F.lit(True))
     )
-    rows = attach(visits.distinct(), _clients(wh), payers).drop("contact_id")
+    rows = attach(wh.in_region(visits.distinct()), _clients(wh), payers).drop("contact_id")
     return add_up(["calendar_id"], rows).withColumn("paid_total", money("paid_total"))

@@ -34,7 +34,7 @@ def is_online() -> Column:
 
 def known_meeting_counts(wh: Warehouse, period: Period, *keys: str) -> DataFrame:
     """Weekday meetings by status and amount paid, per known contact and `keys`."""
-    rows = on_weekdays(wh.tracked_appointments, period).select(
+    rows = on_weekdays(wh.whole.tracked_appointments, period).select(
         "contact_id", *keys, F.lit(True).alias("appointments"),
         *(is_one_of("appointment_status", status).alias(status) for status in STATUSES),
         *named(paid_count=F.col("amount_paid") > 0, paid_total="amount_paid"),
@@ -52,7 +52,7 @@ def appointment_stats(wh: Warehouse, period: Period) -> DataFrame:
 
 def appointment_detail(wh: Warehouse, period: Period) -> DataFrame:
     """The meetings behind `appointment_stats`, each with its contact and latest source."""
-    meetings = on_weekdays(wh.tracked_appointments, period)
+    meetings = on_weekdays(wh.whole.tracked_appointments, period)
     people = labelled_contacts(wh).select("contact_id", "contact_name", "email", "latest_source")
     return salted_join(meetings, people, "contact_id", spread_by="appointment_id").selectExpr(
         "appointment_id", "contact_id", "calendar_id", "contact_name", "email",
