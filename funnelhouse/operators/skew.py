@@ -18,9 +18,13 @@ MAX_SALTS = 8_192
 MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys too large for one task, each with the number of `salts` to split it into."""
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
+def hot_keys(rows: DataFrame, key: str, size: Column | None = None) -> DataFrame:
+    """The keys too large for one task, each with the number of `salts` to split it into.
+
+    A key's size is its number of rows, or else the aggregate `size`.
+    """
+    size = F.count("*") if size is None else size
+    counts = rows.where(F.isnotnull(key)).groupBy(key).agg(size.alias("count"))
     largest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
     return largest.limit(MAX_HOT_KEYS).select(key, salts.alias("salts"))
