@@ -2,15 +2,17 @@
 
 A conversation too long for one task is cut into parts. Each part reports what it costs from every
 state of the automaton to every other; chaining these small tables fixes the state at each border,
-and the parts are then repaired side by side. The total cost is that of repairing it in one piece.
+and the parts are then repaired side by side and joined. The total cost is that of repairing it in
+one piece.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.llm import chat_repair, frames
@@ -25,8 +27,8 @@ ROLE_NAMES = {
     ASSISTANT: ("assistant", "bot", "gpt", "model"),
 }
 
-_RENDERED = """text string, n_turns long, n_messages long, n_merged long, n_relabelled long,
-    n_inserted long, cost long, assistant_spans array<struct<start: long, end: long>>"""
+_COUNTS = ("n_turns", "n_messages", "n_merged", "n_relabelled", "n_inserted", "n_escaped", "cost")
+_RENDERED = f"text string, {' long, '.join(_COUNTS)} long, starts array<long>, ends array<long>"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,12 @@ class ChatTemplate:
     closing: str = "<|im_end|>\n"
     joiner: str = "\n\n"
 
+    def escaped(self, text: str) -> str:
+        """The text with the first character of each marker in it as a character reference."""
+        for marker in filter(None, (self.opening.partition("{")[0].strip(), self.closing.strip())):
+            text = text.replace(marker, f"&#{ord(marker[0])};{marker[1:]}")
+        return text
+
 
 def format_chats(
     turns: DataFrame,
@@ -46,10 +54,11 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one row per conversation.
 
-    Returns `conv_id`, `part`, the rendered `text`, `n_turns` read and `n_messages` written, the
-    number of edits of each kind with their `cost`, and `assistant_spans`: the code points that a
-    loss mask should cover. `part` is 0 unless a conversation has over `part_turns` rows; its text
-    is then that of its parts in order.
+    Returns `conv_id`, the rendered `text`, `n_turns` read and `n_messages` written, the number of
+    edits of each kind with their `cost`, and `assistant_spans`: the code points that a loss mask
+    should cover, which are each non-empty answer and its closing. `n_escaped` turns held a marker
+    of the template, which is escaped so that no text can forge a turn. `part_turns` only says how
+    many turns one task repairs.
 
     Turns are ordered by `turn`, null last, then by role and text. A row that is repeated counts
     once. Roles are read in any case; a null or unknown one gets whichever fits best. A null text
@@ -70,20 +79,39 @@ def format_chats(
     sizes = rows.groupBy("chat").count()
     long_chats = frames.materialize(sizes.where(F.col("count") > part_turns).select("chat"))
 
-    parts = _gather(rows.join(long_chats, "chat", "anti"), "chat").withColumns(
-        {"part": F.lit(0).cast("long"), "entry": F.lit(START), "end": F.lit(None).cast("string")}
-    )
-    if not long_chats.isEmpty():
-        long_turns = rows.distinct().join(long_chats, "chat", "semi")
-        parts = parts.unionByName(_cut_into_parts(long_turns, part_turns, costs))
-
     @F.arrow_udf(_RENDERED)
     def render(own_turns: pa.Array, entry: pa.Array, end: pa.Array) -> pa.Array:
         arguments = zip(own_turns, entry.to_pylist(), end.to_pylist())
         return pa.array([_render(t.as_py(), *states, template, costs) for t, *states in arguments])
 
-    rendered = parts.withColumn("rendered", render("turns", "entry", "end"))
-    return rendered.select("chat.conv_id", "part", "rendered.*")
+    short = _gather(rows.join(long_chats, "chat", "anti"), "chat")
+    whole = render("turns", F.lit(START), F.lit(None).cast("string"))
+    chats = short.withColumn("rendered", whole).select("chat", "rendered.*")
+    if not long_chats.isEmpty():
+        parts = _cut_into_parts(rows.distinct().join(long_chats, "chat", "semi"), part_turns, costs)
+        rendered = parts.withColumn("rendered", render("turns", "entry", "end"))
+        chats = chats.unionByName(_joined(rendered.select("chat", "part", "rendered.*")))
+
+    # Stretches that touch are of one answer, and one that is only a closing is of an empty answer.
+    starts, ends = F.array_except("starts", "ends"), F.array_except("ends", "starts")
+    answers = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+    spans = F.filter(answers, lambda span: span["end"] - span["start"] > len(template.closing))
+    return chats.select("chat.conv_id", "text", *_COUNTS, spans.alias("assistant_spans"))
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """The rendered parts of each chat as one."""
+    before = F.sum(F.length("text")).over(Window.partitionBy("chat").orderBy("part"))
+    places = ("starts", "ends")
+    shifted = parts.withColumn("shift", before - F.length("text")).withColumns(
+        {name: F.transform(name, lambda place: place + F.col("shift")) for name in places}
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", *places)))
+    return shifted.groupBy("chat").agg(
+        F.array_join(in_order["text"], "").alias("text"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(F.flatten(in_order[name]).alias(name) for name in places),
+    )
 
 
 def _gather(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -125,29 +153,35 @@ def _render(
     messages = []
     for turn, step in zip(turns, steps):
         messages += [(role, "", False) for role in step.inserted]
-        messages.append((step.role, turn["text"], step.is_merged))
+        messages.append((step.role, template.escaped(turn["text"]), step.is_merged))
     if end is None:
         messages += [(role, "", False) for role in chat_repair.closing_turns(steps[-1].role)]
 
-    pieces, spans, length = [], [], 0
+    pieces, speaker = [], entry
     for role, content, is_merged in messages:
-        closing = template.closing if pieces or entry != START else ""
-        lead = template.joiner if is_merged else closing + template.opening.format(role=role)
-        pieces += [lead, content]
-        length += len(lead) + len(content)
-        if role == ASSISTANT and content:
-            spans.append({"start": length - len(content), "end": length})
+        if is_merged:
+            pieces.append((template.joiner, role))
+        else:
+            pieces.append((template.closing if speaker != START else "", speaker))
+            pieces.append((template.opening.format(role=role), None))
+        pieces.append((content, role))
+        speaker = role
+    pieces.append((template.closing if end is None else "", speaker))
+    bounds = [0, *accumulate(len(text) for text, _ in pieces)]
+    masked = [n for n, (text, role) in enumerate(pieces) if text and role == ASSISTANT]
 
     merged, inserted = sum(step.is_merged for step in steps), len(messages) - len(turns)
     changed = [turn["role"] for turn, step in zip(turns, steps) if turn["role"] != step.role]
     relabelling = sum(costs.relabel if role else costs.assign for role in changed)
     return {
-        "text": "".join(pieces) + (template.closing if end is None else ""),
+        "text": "".join(text for text, _ in pieces),
         "n_turns": len(turns),
         "n_messages": len(messages) - merged,
         "n_merged": merged,
         "n_relabelled": len(changed),
         "n_inserted": inserted,
+        "n_escaped": sum(template.escaped(turn["text"]) != turn["text"] for turn in turns),
         "cost": merged * costs.merge + inserted * costs.insert + relabelling,
-        "assistant_spans": spans,
+        "starts": [bounds[n] for n in masked],
+        "ends": [bounds[n + 1] for n in masked],
     }
