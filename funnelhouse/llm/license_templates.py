@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
 class Template:
-    """A wording that stands for `label`. Key phrases, in square brackets, are mandatory."""
+    """A wording that stands for `label`. Key phrases, in square brackets, are mandatory.
+
+    It does not match where any of the phrases `unless` stands in it or right beside it, as these
+    make it the notice of another licence.
+    """
 
     name: str
     label: str
     wording: str
+    unless: tuple[str, ...] = ()
 
 
 # Bare names, which match wherever their words stand in a row.
@@ -22,11 +28,55 @@ NAMES = (
     Template("mit name", "mit", "[MIT License]"),
 )
 
+_OTHER_GPLS = ("Lesser General Public", "Library General Public", "Affero General Public")
+
+# The conditions that a Creative Commons licence may add to attribution, and how they are written.
+_CC_CONDITIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivative", "No Derivatives"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+
+# Common SPDX identifiers, and the label of each.
+_SPDX_LABELS = {
+    "AGPL-3.0": "agpl",
+    "Apache-2.0": "apache-2.0",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "BSL-1.0": "bsl-1.0",
+    "CC0-1.0": "cc0",
+    "EPL": "epl",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "ISC": "isc",
+    "LGPL": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2.0",
+    "Unlicense": "unlicense",
+}
+
+
+def _creative_commons(*conditions: str, further: tuple[str, ...] = ()) -> list[Template]:
+    """The short and the spelled-out names of a licence, unless a `further` condition follows."""
+    label = "-".join(["cc-by", *conditions])
+    short = Template(f"{label} name", label, f"[{label}]", tuple(f"{label}-{c}" for c in further))
+    templates = [short] if conditions else []
+    for words in product(*map(_CC_CONDITIONS.get, conditions)):
+        name = "-".join(["Attribution", *words])
+        longer = tuple(f"{name}-{word}" for more in further for word in _CC_CONDITIONS[more])
+        templates.append(Template(f"cc {name}", label, f"[Creative Commons {name}]", longer))
+    return templates
+
+
 # The telling sentence of each licence's published notice or text.
 NOTICES = (
     Template("apache notice", "apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
-    Template("gpl-2 mention", "gpl-2.0", "under the GNU [General Public License, version 2]"),
-    Template("gpl-3 mention", "gpl-3.0", "under the GNU [General Public License, version 3]"),
+    Template(
+        "gpl-2 mention", "gpl-2.0", "under the GNU [General Public License, version 2]", _OTHER_GPLS
+    ),
+    Template(
+        "gpl-3 mention", "gpl-3.0", "under the GNU [General Public License, version 3]", _OTHER_GPLS
+    ),
     Template(
         "gpl-2 notice",
         "gpl-2.0",
@@ -76,12 +126,15 @@ NOTICES = (
         "This is [free and unencumbered software] released into the [public domain]",
     ),
     Template("cc0 mention", "cc0", "[CC0 1.0] Universal"),
-    Template("cc-by spelled out", "cc-by", "[Creative Commons Attribution]"),
-    Template("cc-by-nc name", "cc-by-nc", "[CC BY-NC]"),
-    Template("cc-by-nd name", "cc-by-nd", "[CC BY-ND]"),
-    Template("cc-by-sa name", "cc-by-sa", "[CC BY-SA]"),
-    Template("cc-by-nc spelled out", "cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
-    Template("cc-by-nd spelled out", "cc-by-nd", "[Creative Commons Attribution-NoDerivatives]"),
-    Template("cc-by-sa spelled out", "cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
+    *_creative_commons(further=("nc", "nd", "sa")),
+    *_creative_commons("nc", further=("nd", "sa")),
+    *_creative_commons("nc", "nd"),
+    *_creative_commons("nc", "sa"),
+    *_creative_commons("nd"),
+    *_creative_commons("sa"),
+    *(
+        Template(f"spdx {identifier}", label, f"[SPDX-License-Identifier: {identifier}]")
+        for identifier, label in _SPDX_LABELS.items()
+    ),
     Template("reservation", "all-rights-reserved", "[All rights reserved]"),
 )

@@ -27,7 +27,8 @@ SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _INDEX_SCHEMA = """map<string, array<struct<
     name: string, label: string, lead: int, anchor_phrase: array<string>, anchor_phrase_at: int,
-    key_phrases: array<string>, postings: array<struct<word: string, at: int, share: double>>>>>"""
+    key_phrases: array<string>, unless: array<string>,
+    postings: array<struct<word: string, at: int, share: double>>>>>"""
 
 
 def scan_licenses(
@@ -41,10 +42,12 @@ def scan_licenses(
 
     A match has `start` (its first word, from 0), `template`, `label` and `score`: the share, by
     IDF, of the template's words that lie within `slack` words of where it expects them. It needs
-    `min_score` and all key phrases, word for word. Case and ASCII punctuation do not matter.
+    `min_score` and all key phrases, word for word, and none of the phrases that rule the template
+    out. Case and ASCII punctuation do not matter.
 
     Matches may overlap, and are ordered by start, then template. Texts are read whole; a null or
-    empty one has no words and no matches. Every row stays, and no rows give no rows.
+    empty one has no words and no matches. Every row stays, and no rows give no rows. Columns
+    named like the added ones are replaced, and all others kept.
     """
     words_of_text = _words(frames.text_of(text))
     vocabulary = sorted({word for template in templates for word in _tokens(template.wording)})
@@ -100,6 +103,7 @@ def _build_index(templates: Sequence[Template], idf: Mapping[str, float]) -> dic
             "anchor_phrase": words[first:end],
             "anchor_phrase_at": first - anchor,
             "key_phrases": [f" {' '.join(words[slice(*phrase)])} " for phrase in phrases],
+            "unless": [f" {' '.join(_tokens(phrase))} " for phrase in template.unless],
             "postings": [
                 {"word": word, "at": at - anchor, "share": idf[word] / total}
                 for at, word in enumerate(words)
@@ -139,10 +143,11 @@ def _verify(words: Column, at: Column, entry: Column, min_score: float, slack: i
     around = stretch(start - slack, F.size(entry["postings"]) + 2 * slack)
     passage = F.concat(F.lit(" "), F.concat_ws(" ", around), F.lit(" "))
     has_key_phrases = F.forall(entry["key_phrases"], lambda key: passage.contains(key))
+    is_another = F.exists(entry["unless"], lambda phrase: passage.contains(phrase))
     match = F.struct(
         F.greatest(start, F.lit(0)).cast("long").alias("start"),
         entry["name"].alias("template"),
         entry["label"].alias("label"),
         score.alias("score"),
     )
-    return F.when(is_anchored & (score >= min_score) & has_key_phrases, match)
+    return F.when(is_anchored & (score >= min_score) & has_key_phrases & ~is_another, match)

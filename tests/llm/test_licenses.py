@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -69,6 +70,41 @@ def test_notices_survive_edits_but_need_their_key_phrases(spark):
     assert scores[2:] == [{"gpl": 1.0}, {"gpl": 1.0}, {}]
 
 
+def test_a_notice_gets_only_the_most_specific_label(spark):
+    notices = {
+        "Licensed under the GNU Lesser General Public License, version 2.1": {"lgpl"},
+        "under the GNU Affero General Public License version 3": {"agpl"},
+        "under the GNU General Public License, version 2": {"gpl", "gpl-2.0"},
+        "Creative Commons Attribution-NonCommercial": {"cc-by-nc"},
+        "Creative Commons Attribution Non-Commercial Share Alike 4.0": {"cc-by-nc-sa"},
+        "Creative Commons Attribution 4.0": {"cc-by"},
+        "CC BY-NC-ND": {"cc-by", "cc-by-nc-nd"},
+        "// SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl"},
+    }
+    rows = scan_licenses(documents(spark, enumerate(notices))).collect()
+    assert {row.text: {match.label for match in row.matches} for row in rows} == notices
+
+
+def test_matches_and_scores_equal_trying_every_alignment(spark):
+    rng, wording = random.Random(2), "a b c d e f".split()
+    texts = [rng.choices("abcdefxy", range(1, 9), k=rng.randrange(40)) for _ in range(300)]
+    idf = {word: math.log(302 / (1 + sum(word in text for text in texts))) for word in wording}
+
+    def matches(words: list[str]) -> list[tuple]:
+        scored = []
+        for start in (at - 2 for at in range(len(words)) if words[at : at + 2] == ["c", "d"]):
+            near = [words[max(start + n - 1, 0) : start + n + 2] for n in range(len(wording))]
+            score = sum(idf[word] for word, around in zip(wording, near) if word in around)
+            scored.append((max(start, 0), round(score / sum(idf.values()), 6)))
+        return sorted(match for match in scored if match[1] >= 0.4)
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    rows = sorted(scan_licenses(docs, [Template("t", "t", "a b [c d] e f")], 0.4, 1).collect())
+    found = [[(match.start, match.score) for match in row.matches] for row in rows]
+    assert found == list(map(matches, texts)) and any(found)
+
+
 def test_odd_rows_and_columns(spark):
     own = [Template("house", "house", "for [internal use] only")]
     rows = [(None, "Internal use only"), (None, "Internal use only"), (1, None)]
