@@ -45,21 +45,26 @@ class TagPath:
 
     Containers must also agree in the numbers in their names, as "col-8" and "col-4" do not. Where
     a chain `is_bare`, without any name or telling tag, only their order sets the parts of a page
-    apart, so there each container has a path of its own.
+    apart, so there each container has a path of its own. `id_names` are the names that only the id
+    gives, which is often just an anchor made from a heading.
     """
 
     tag: str
     names: frozenset[str]
     parent: TagPath | None = field(repr=False)
     is_bare: bool = True
+    id_names: frozenset[str] = frozenset()
     elements: int = 0
 
 
 @dataclass(frozen=True)
 class Block:
+    """A stretch of text, which is the first in an element of each path that it `opens`."""
+
     path: TagPath
     text: str
     link_chars: int
+    opens: tuple[TagPath, ...]
 
 
 @dataclass(frozen=True)
@@ -74,7 +79,7 @@ def read_blocks(html: str, hiding_names: frozenset[str]) -> tuple[list[TagPath],
     """All paths, parents before children, and the non-empty blocks in page order.
 
     The names of an element are the words in its class, id and role. Inline elements are no part
-    of a path; one with a name in `hiding_names` is left out of its block.
+    of a path; one with nothing but `hiding_names` is left out of its block.
     """
     reader = _Reader(hiding_names)
     reader.feed(html)
@@ -95,6 +100,10 @@ def totals_below(
     return totals
 
 
+def _names(naming: str) -> frozenset[str]:
+    return frozenset(part.lower() for part in _NAME_PART.findall(_STATE_CLASS.sub("", naming)))
+
+
 class _Reader(HTMLParser):
     def __init__(self, hiding_names: frozenset[str]):
         super().__init__()
@@ -105,6 +114,7 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.link_chars = 0
+        self.first_empty = 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -118,15 +128,18 @@ class _Reader(HTMLParser):
 
         outer, given = self.stack[-1], {name: value or "" for name, value in attrs}
         naming = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        names = frozenset(part.lower() for part in _NAME_PART.findall(_STATE_CLASS.sub("", naming)))
+        names = _names(naming)
         hides = tag in UNSEEN_TAGS or "hidden" in given or given.get("aria-hidden") == "true"
         hides |= bool(_HIDING_STYLE.search(given.get("style", "")))
         path = outer.path
         if tag in BLOCK_TAGS:
             numbers = tuple(_NUMBER.findall(naming)) if tag in LAYOUT_TAGS | {"section"} else ()
             path = self.path_below(path, tag, names, numbers)
-        else:
-            hides |= bool(names & self.hiding_names) and not self.open_tags["pre"]
+            if "id" in given:
+                path.id_names = names - _names(f"{given.get('class', '')} {given.get('role', '')}")
+            self.first_empty = min(self.first_empty, len(self.stack))
+        elif names and not (self.open_tags["pre"] or self.open_tags["code"]):
+            hides |= names <= self.hiding_names
         is_link = outer.is_link or (tag == "a" and "href" in given)
         self.stack.append(_Open(tag, path, outer.is_hidden or hides, is_link))
         self.open_tags[tag] += 1
@@ -164,5 +177,8 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.blocks.append(Block(self.stack[-1].path, text, min(self.link_chars, len(text))))
+            fresh, link_chars = self.stack[self.first_empty :], min(self.link_chars, len(text))
+            opens = tuple(element.path for element in fresh if element.tag in BLOCK_TAGS)
+            self.blocks.append(Block(self.stack[-1].path, text, link_chars, opens))
+            self.first_empty = len(self.stack)
         self.pieces, self.link_chars = [], 0

@@ -26,11 +26,16 @@ ARTICLE_NAMES = frozenset("article entry post story".split())
 CONTENT_NAMES = ARTICLE_NAMES | frozenset("body content main".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot
-    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond responses share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle adsense advert advertisement adverts banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie disqus footer gdpr masthead modal nav navbar
+    navigation newsletter outbrain pager pagination popup promo signup sponsored subscribe taboola
+    toolbar topbar""".split()
+)
+# These are also common in the topic of an article, or in the name of a wrapper around it.
+DOUBTFUL_NAMES = frozenset(
+    """alert aside cookies copyright disclaimer discussion foot login menu notice recommended
+    related replies reply respond responses share sharing side sidebar social sponsor
+    widget""".split()
 )
 HEADER_NAMES = frozenset("head header".split())
 # Elements that arrange text within a part of the page, rather than divide the page into parts.
@@ -38,15 +43,23 @@ TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 
 # Marks that end a clause or sentence in Latin, Arabic, Indic and East Asian scripts.
 PUNCTUATION = re.compile("[.,;:!?،؟।。，、；：！？]")
+# A label that numbers a part of an article, and is no byline.
+NUMBERING = re.compile(r"(?:day|part|step|tip)?\W*\d+\W*", re.IGNORECASE)
 
 # The share of a path's ratios that reaches beyond the part of the page it stands in.
 SPILL = 0.2
+# The weight of a path's own ratios beside those of its neighbourhood.
+OWN_SHARE = 0.2
 # The weights of text inside a content tag and inside a content name; other text weighs 1.
 TAGGED_WEIGHT = 50
 NAMED_WEIGHT = 4
+# The share of its score that a path keeps if it is named like furniture.
+FURNITURE_SHARE = 0.005
 # Further factors for the part of the page that holds the headline, and for comments and teasers.
 HEADED_WEIGHT = 3
 RECORD_WEIGHT = 0.25
+# The score of one unmarked letter. A page whose best path is below it has nothing but furniture.
+LEAST_SCORE = math.sqrt(2)
 # No byline, date line or site motto is taken to be longer than this.
 BYLINE_CHARS = 60
 
@@ -57,7 +70,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
     Character references are decoded, and white space inside a block becomes one space. A path is
     content if its fused score is at least `threshold` times the page's best; ties all stay. Pages
     are read whole, however long or broken. A null or empty page, or one with nothing but
-    furniture, gives an empty text. Every row stays, and no rows give no rows.
+    furniture, gives an empty text. Every row stays, and no rows give no rows. A column named
+    `text` is replaced, and all others are kept.
     """
 
     @F.arrow_udf("string")
@@ -70,18 +84,27 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
 
 def main_text(html: str, threshold: float) -> str:
     paths, blocks = read_blocks(html, FURNITURE_NAMES)
-    weights = _weights(paths, blocks)
+    in_article = _article_paths(paths)
+    weights, shares = _weights(paths, blocks, in_article)
     blocks = [block for block in blocks if weights[block.path]]
-    weights = _weigh_layout(paths, blocks, weights)
-    blocks = [block for block in blocks if not _is_link_list(block)]
-    inner = _inner_paths(paths, blocks)
-    lengths, marks = (_smooth(paths, inner, ratios) for ratios in _ratios(blocks, weights))
+    unmarked = [block for block in blocks if shares[block.path] == 1]
+    for path in _comment_paths(paths, unmarked):
+        shares[path] = FURNITURE_SHARE
+    weights = _weigh_layout(paths, unmarked, weights)
+
+    plain = [block for block in blocks if not _is_link_list(block)]
+    inner = _inner_paths(paths, plain) | {path for path in paths[1:] if path.parent in in_article}
+    lengths, marks = (_smooth(paths, inner, shares, ratios) for ratios in _ratios(plain, weights))
     fused = {path: math.sqrt(lengths[path] * marks[path]) for path in paths}
-    needed = threshold * max(fused.values())
+    needed = threshold * max(*fused.values(), LEAST_SCORE)
     chosen = [at for at, block in enumerate(blocks) if fused[block.path] >= needed]
 
+    # Outside an article element, mere links are a menu unless they stand among the text.
+    body = [at for at in chosen if not _is_link_list(blocks[at]) or blocks[at].path in in_article]
+    chosen = [at for at in chosen if body and body[0] <= at <= body[-1]]
+
     # The headline often stands above the part that holds the paragraphs.
-    headlines = [at for at, block in enumerate(blocks) if _is_headline(block)]
+    headlines = [at for at, b in enumerate(blocks) if _is_headline(b) and shares[b.path] == 1]
     if chosen and set(headlines).isdisjoint(chosen):
         chosen = [at for at in headlines if at < chosen[0]][-1:] + chosen
     return "\n".join(blocks[at].text for at in chosen)
@@ -106,31 +129,110 @@ def _is_byline(block: Block) -> bool:
     return not _is_prose(block) and (is_label or block.link_chars > 0)
 
 
-def _weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
-    """What the markup says of each path: 0 for furniture, more than 1 for marked content."""
-    chars = totals_below(paths, blocks, lambda block: len(block.text) - block.link_chars)
-    has_headline = set()
-    if not any(map(_is_headline, blocks)):
-        opening = takewhile(lambda block: not _is_prose(block), blocks)
-        has_headline = {block.path for block in opening if block.path.tag == "h2"}
-    for path in reversed(paths[1:]):
-        if path.tag in ("h1", "main") or path in has_headline:
-            has_headline.add(path.parent)
+def _article_paths(paths: list[TagPath]) -> set[TagPath]:
+    """The elements that are tagged or named as an article, and all below them."""
+    found = set()
+    for path in paths[1:]:
+        if path.parent in found or path.tag == "article" or path.names & ARTICLE_NAMES:
+            found.add(path)
+    return found
+
 
-    weights = {paths[0]: 1}
+def _weights(
+    paths: list[TagPath], blocks: list[Block], in_article: set[TagPath]
+) -> tuple[dict[TagPath, float], dict[TagPath, float]]:
+    """What the markup says of each path: a weight for its text, and the share of score it keeps.
+
+    Elements that are furniture by the HTML standard weigh 0. A name only lowers the share.
+    """
+    wrappers = _wrappers(paths, blocks)
+    weights, shares = {paths[0]: 1}, {paths[0]: 1}
     for path in paths[1:]:
-        own = NAMED_WEIGHT if path.names & CONTENT_NAMES else 1
-        outer = weights[path.parent]
+        outer, own = weights[path.parent], NAMED_WEIGHT if path.names & CONTENT_NAMES else 1
         is_header = path.tag == "header" or path.names & HEADER_NAMES
         is_page_header = is_header and outer == 1 and not path.names & ARTICLE_NAMES
-        is_marked = is_page_header or path.tag == "form" or path.names & FURNITURE_NAMES
-        # Some layouts wrap the whole page in a form, or in a class such as "sidebar-left".
-        is_wrapper = path in has_headline and 2 * chars[path] > chars[paths[0]] and not is_header
-        if not outer or path.tag in FURNITURE_TAGS or is_marked and not is_wrapper:
+        is_form = path.tag == "form" and path not in wrappers
+        is_named = _is_named_furniture(path, path in in_article) and path not in wrappers
+        shares[path] = FURNITURE_SHARE if is_named or is_page_header else shares[path.parent]
+        if not outer or path.tag in FURNITURE_TAGS or is_form:
             weights[path] = 0
+        elif shares[path] < 1:
+            weights[path] = 1
         else:
             weights[path] = max(outer, TAGGED_WEIGHT if path.tag in CONTENT_TAGS else own)
-    return weights
+    return weights, shares
+
+
+def _is_named_furniture(path: TagPath, is_in_article: bool) -> bool:
+    """The id of an article, a heading or a section is usually made from its title."""
+    names = path.names
+    if path.tag in TEXT_TAGS - {"ol", "ul"} or path.tag == "article" and len(path.id_names) > 1:
+        names -= path.id_names
+    elif is_in_article and path.tag in ("article", "section"):
+        names -= path.id_names & DOUBTFUL_NAMES
+    return bool(names & FURNITURE_NAMES or names & DOUBTFUL_NAMES)
+
+
+def _wrappers(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
+    """Some layouts wrap the article in a form, or in a class such as "sidebar-left".
+
+    A wrapper holds most of the page's text and its headline. One with a doubtful name may instead
+    hold the first prose after the headline, and most of what is not plainly furniture.
+    """
+    headlines = [block for block in blocks if _is_headline(block)]
+    opening = takewhile(lambda block: not _is_prose(block), [] if headlines else blocks)
+    has_headline = {block.path for block in opening if block.path.tag == "h2"}
+    for path in reversed(paths[1:]):
+        if path.tag in ("h1", "main") or path in has_headline:
+            has_headline.add(path.parent)
+
+    furniture = set()
+    for path in paths[1:]:
+        if path.parent in furniture or path.tag in FURNITURE_TAGS or path.names & FURNITURE_NAMES:
+            furniture.add(path)
+    rest = [block for block in blocks if block.path not in furniture]
+    first = next((at for at, block in enumerate(rest) if _is_headline(block)), 0)
+    lead = next(filter(_is_prose, rest[first:]), None)
+    has_lead = +totals_below(paths, rest, lambda block: block is lead)
+    return has_headline & _holding_most(paths, blocks) | set(has_lead) & _holding_most(paths, rest)
+
+
+def _holding_most(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
+    chars = totals_below(paths, blocks, lambda block: len(block.text) - block.link_chars)
+    return {path for path in paths if 2 * chars[path] > chars[paths[0]]}
+
+
+def _comment_paths(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
+    """Unnamed comments: three or more like siblings, each a byline and more, after all prose."""
+    signed = Counter(path for block in filter(_is_signature, blocks) for path in block.opens)
+    sizes, kinds = totals_below(paths, blocks, lambda block: 1), defaultdict(list)
+    for path, count in signed.items():
+        if path.tag in ("article", "div", "li") and count == path.elements <= sizes[path] / 2:
+            kinds[path.parent, path.tag, path.names].append(path)
+
+    # A thread counts if the prose of the part around it is all that came before, and its own.
+    prose, so_far, before = totals_below(paths, blocks, _is_prose), 0, {paths[0]: 0}
+    for block in blocks:
+        before |= {path: so_far for path in block.opens if path not in before}
+        so_far += _is_prose(block)
+    comments = set()
+    for thread in (alike for alike in kinds.values() if sum(map(signed.get, alike)) > 2):
+        part, start = thread[0], before[thread[0]]
+        while part.parent and before.get(part, start) == start:
+            part = part.parent
+        if 0 < start - before[part] == prose[part] - sum(prose[path] for path in thread):
+            comments.update(thread)
+    for path in paths[1:]:
+        if path.parent in comments:
+            comments.add(path)
+    return comments
+
+
+def _is_signature(block: Block) -> bool:
+    """A short line that is no heading, sentence or number: a name, perhaps with a date."""
+    is_short = block.path.tag not in HEADINGS and len(block.text) <= BYLINE_CHARS
+    is_label = block.text[-1] not in ".!?" and not NUMBERING.fullmatch(block.text)
+    return is_short and (is_label or block.link_chars > 0)
 
 
 def _weigh_layout(
@@ -198,32 +300,33 @@ def _inner_paths(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
     """The paths that arrange text within a part of the page, rather than form a part."""
     sizes = totals_below(paths, blocks, lambda block: 1)
     single_blocks = Counter((path.parent, path.names) for path in paths if sizes[path] == 1)
-    in_article, inner = set(), set()
+    inner = set()
     for path in paths[1:]:
         parent = path.parent
-        if parent in in_article or parent.tag == "article" or parent.names & ARTICLE_NAMES:
-            in_article.add(path)
         is_one_of_many = sizes[path] == 1 and single_blocks[parent, path.names] > 2
         is_repeated = path.elements > 1 or is_one_of_many
         is_paragraph = path.tag in ("div", "section") and is_repeated and parent != paths[0]
         if path.tag in TEXT_TAGS or is_paragraph:
             inner.add(path)
-    return inner | in_article
+    return inner
 
 
 def _smooth(
-    paths: list[TagPath], inner: set[TagPath], ratios: dict[TagPath, float]
+    paths: list[TagPath],
+    inner: set[TagPath],
+    shares: dict[TagPath, float],
+    ratios: dict[TagPath, float],
 ) -> dict[TagPath, float]:
-    """Let paths borrow from their neighbours in the tree.
+    """The weighted mean of each path's own ratio and the best that reaches it through the tree.
 
-    A ratio rises undiminished to the part of the page that holds the text, and fades from there
-    on. Everything below an element inherits what reached it, so headings, lists and tables score
-    like the paragraphs they stand among.
+    A ratio rises undiminished to the part of the page that holds the text, fades from there on,
+    and comes down again to all below. Headings, lists and tables thus score nearly like the
+    paragraphs they stand among. Of both ratios, a path keeps only its share.
     """
-    smoothed = {path: ratios.get(path, 0.0) for path in paths}
+    own = {path: ratios.get(path, 0.0) * shares[path] for path in paths}
+    near = dict(own)
     for path in reversed(paths[1:]):
-        rising = smoothed[path] * (1 if path in inner else SPILL)
-        smoothed[path.parent] = max(smoothed[path.parent], rising)
+        near[path.parent] = max(near[path.parent], near[path] * (1 if path in inner else SPILL))
     for path in paths[1:]:
-        smoothed[path] = max(smoothed[path], smoothed[path.parent])
-    return smoothed
+        near[path] = max(near[path], near[path.parent] * shares[path] / shares[path.parent])
+    return {path: OWN_SHARE * own[path] + (1 - OWN_SHARE) * near[path] for path in paths}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import html
+import math
+import random
 import re
 
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelhouse.llm import queries
-from funnelhouse.llm.main_text import extract_main_text, main_text
+from funnelhouse.llm.main_text import OWN_SHARE, SPILL, extract_main_text, main_text
 from tests.llm.support import kept_clashing_columns, with_clashing_columns
 
 FIRST = "The harbour reopened on Monday, after three weeks of repairs. Ferries run as before. " * 3
@@ -66,6 +68,25 @@ LAYOUTS = {
         {BODY.replace("<h2>", "</section><section><h2>")}</section></div><div>{NOTICE}</div>""",
     "lesser headline in a wrapper": f"""<div class="page sidebar-left"><div class="content">
         <h2>Harbour open</h2>{BODY}</div><div class="sidebar"><p>{NOTICE}</div></div>""",
+    "topic in the article's id": f"""<h1>Harbour open</h1>
+        <article id="chocolate-chip-cookies">{BODY}</article><div id="cookies">{NOTICE}</div>""",
+    "wrapper below the headline": f"""<h1>Harbour open</h1><div class="content-sidebar-wrap">
+        <article>{BODY}</article><div class="sidebar"><p>{NOTICE}</div></div>
+        <div class="comments">{CHATTER * 9}</div>""",
+    "topics in the ids of parts": f"""<article><h1>Harbour open</h1><section id="discussion">
+        <p>{FIRST}</section><h2 id="side-effects">What next</h2><ul><li>Paint<li>Lights</ul>
+        <section id="related-work"><p>{SECOND}</section>
+        <section id="comments">{CHATTER}</section></article>""",
+    "linked cells": f"""<article><h1>Harbour open</h1><p>{FIRST}<h2>What next</h2><table><tr>
+        <td><a href="/p">Paint</a><td><a href="/l">Lights</a></table><p>{SECOND}</article>""",
+    "linked items": f"""<div>{LINKS}<h1>Harbour open</h1>
+        {BODY.replace("<li>", "<li><a href='/x'>")}{LINKS}</div>""",
+    "bare comments in the article": f"<article><h1>Harbour open</h1>{BODY}{THREAD * 5}</article>",
+    "signed comments in the article": f"""<article><h1>Harbour open</h1>{BODY}
+        <ol>{f"<li><p><b>Sam</b> says:</p>{CHATTER}</li>" * 5}</ol></article>""",
+    "services in the article": f"""<article><h1>Harbour open</h1>{BODY}
+        <ins class="adsbygoogle">Buy boats.</ins><div class="adsbygoogle">Buy more, now.</div>
+        <div id="disqus_thread">{CHATTER}</div></article>""",
 }
 
 
@@ -81,6 +102,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>A <b>bo</b>ld <a href=x>link</a>.<p><b>Two.<br><p>End.", "A bold link.\nTwo.\nEnd."),
         ('<title>T</title><script>a="</p>"</script><style>p{}</style><!-- c --><p>Kept.', "Kept."),
         ("<p hidden>No.</p><p style='display: none'>No.</p><p>Yes.", "Yes."),
+        ('<p>At <span class="share-price">41.20</span> now.<span class=ad>Buy.', "At 41.20 now."),
+        (f'<div class="cookie-notice">{NOTICE}</div>', ""),
         ("No markup at all.", "No markup at all."),
         ("<div class=a><p>Tie one.</div><div class=b><p>Tie two.</div>", "Tie one.\nTie two."),
         (f"<nav>{LINKS}</nav><footer>Only furniture, here.</footer>", ""),
@@ -90,6 +113,31 @@ def test_markup_is_read_like_a_browser(page, text):
     assert main_text(page, 0.5) == text
 
 
+@pytest.mark.parametrize("label", ["<div>Step 1</div>", "<p>Why now?</p>", "<h3><a href=x>A</h3>"])
+def test_steps_questions_and_headed_items_are_no_comments(label):
+    page = f"<article><h1>Harbour open</h1>{BODY}{f'<div>{label}<p>{NOTICE}</div>' * 4}</article>"
+    assert main_text(page, 0.5).count(NOTICE) == 4
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.3, 0.5, 0.9])
+def test_pages_without_hints_equal_a_plain_version_of_the_method(threshold):
+    def smoothed(parts: list[list[str]], measure) -> list[float]:
+        own = [(1 + sum(map(measure, part))) / math.sqrt(len(part)) for part in parts]
+        return [OWN_SHARE * ratio + (1 - OWN_SHARE) * max(ratio, SPILL * max(own)) for ratio in own]
+
+    rng = random.Random(threshold)
+    for _ in range(200):
+        parts = [
+            ["x" * rng.randint(1, size) + "," * rng.randrange(9) for _ in range(rng.randint(1, 5))]
+            for size in rng.choices([9, 90, 900], k=4)
+        ]
+        lengths, marks = smoothed(parts, len), smoothed(parts, lambda text: text.count(","))
+        fused = [math.sqrt(length * mark) for length, mark in zip(lengths, marks)]
+        kept = [part for part, score in zip(parts, fused) if score >= threshold * max(fused)]
+        page = "".join(f"<div class={n}><p>{'<p>'.join(ps)}</div>" for n, ps in zip("abcd", parts))
+        assert main_text(page, threshold) == "\n".join(sum(kept, []))
+
+
 def test_long_and_deeply_nested_pages_are_read_whole():
     assert main_text("<p><b>Again, and on." * 20_000, 0.5).count("\n") == 19_999
     assert main_text("<div>" * 20_000 + "Deep.", 0.5) == "Deep."
@@ -125,4 +173,6 @@ def test_sample_pages_give_their_article_element(spark, sample_dir):
     assert {key: row.text for key, row in found.items()} == {
         p.page_id: article(p.html) for p in pages
     }
+    for page in pages:
+        assert main_text(re.sub(' (?:class|id)="[^"]*"', "", page.html), 0.5) == article(page.html)
     assert all(row.n_chars == len(row.text) for row in found.values())
