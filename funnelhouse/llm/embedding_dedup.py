@@ -3,12 +3,14 @@
 Each of several tables files a vector under the signs of its projections on a few random directions.
 Vectors that share a bucket are compared by their exact cosine, and a pair counts only in the first
 table in which it meets. Equal vectors are hashed once, and a large bucket is split into tiles. A
-tile returns link counts and a spanning forest, never its pairs.
+tile returns link counts and a spanning forest, never its pairs. Tables are searched a few at a
+time, so the vectors on disk stay a small multiple of the input however many there are.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,25 @@ from funnelhouse.functions.columns import named
 from funnelhouse.llm import frames
 from funnelhouse.llm.tiles import into_tiles
 from funnelhouse.operators.components import connected_components
+from funnelhouse.operators.skew import salted_join
+from funnelhouse.operators.totals import stack
 from funnelhouse.session import expose_package
 
-# Tables get as many hyperplanes as bring the mean bucket down to this size.
+# Unless told otherwise, tables get as many hyperplanes as bring the mean bucket down to this size.
 BUCKET_ROWS = 256
+TABLES_AT_ONCE = 2
+
+
+@dataclass(frozen=True)
+class _Hyperplanes:
+    bits: int
+    seed: int
+
+    def buckets(self, matrix: np.ndarray, table: int) -> np.ndarray:
+        """Each row's sign pattern in one table."""
+        chance = np.random.default_rng([self.seed, table])
+        signs = matrix @ chance.standard_normal((matrix.shape[1], self.bits)) > 0
+        return signs @ (1 << np.arange(self.bits))
 
 
 def group_near_vectors(
@@ -34,19 +51,28 @@ def group_near_vectors(
     seed: int = 0,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
+    bits: int | None = None,
+    tables: int | None = None,
 ) -> DataFrame:
     """Add `n_links`, `component_id` (the smallest id that links reach) and `kept` to every row.
 
     A pair at exactly `min_cosine` is found with probability `recall`, a closer one more surely,
     and none below it is linked. Cosines are computed in double precision.
 
+    `bits` is the number of hyperplanes per table. Without it, it grows with the number of vectors,
+    which then also decides which borderline pairs are missed. Give it, and a pair's fate depends on
+    no other row. `tables` takes the place of the number that `recall` asks for.
+
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths link. Repeated rows link with each other. `kept`
     says that the row's id is its component's; a null id is never the smallest, and is kept only
-    in a component without any id. No rows give no rows.
+    in a component without any id. No rows give no rows. Columns named like the added ones are
+    replaced, and all others kept.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
+    if bits not in (None, *range(1, 63)) or tables is not None and tables < 1:
+        raise ValueError("bits must be from 1 to 62, and tables at least 1")
     vector = F.col(embedding)
     is_finite = F.forall(vector, lambda x: F.ifnull(F.abs(x) < math.inf, F.lit(False)))
     is_usable = is_finite & F.exists(vector, lambda x: x != 0)
@@ -54,7 +80,8 @@ def group_near_vectors(
     node = F.when(is_usable, F.unhex(F.concat(*halves)))
 
     usable = vectors.select(node.alias("node"), vector.alias("vector"), F.col(vec_id).alias("id"))
-    groups = _group(usable.dropna(subset="node"), min_cosine, recall, block_rows, seed)
+    search = (min_cosine, recall, block_rows, seed, bits, tables)
+    groups = _group(usable.dropna(subset="node"), *search)
 
     # Rows without a usable vector match nothing, so their id spreads them over the tasks.
     key = F.ifnull(node, frames.row_key(vec_id))
@@ -72,14 +99,23 @@ def tables_needed(min_cosine: float, recall: float, bits: int) -> int:
 
 @frames.materialized
 def _group(
-    usable: DataFrame, min_cosine: float, recall: float, block_rows: int, seed: int
+    usable: DataFrame,
+    min_cosine: float,
+    recall: float,
+    block_rows: int,
+    seed: int,
+    bits: int | None,
+    tables: int | None,
 ) -> DataFrame:
     merged = named(vector=F.first("vector"), copies=F.count("*"), id=F.min("id"))
     distinct = frames.materialize(usable.groupBy("node").agg(*merged))
-    bits = max(1, math.ceil(math.log2(max(distinct.count(), 1) / BUCKET_ROWS)))
-    hashed = _hash(distinct.drop("id"), bits, tables_needed(min_cosine, recall, bits), seed)
-    found = _verify(frames.materialize(hashed), min_cosine, block_rows)
-    return _summarise(distinct, frames.materialize(found))
+    bits = bits or max(1, math.ceil(math.log2(max(distinct.count(), 1) / BUCKET_ROWS)))
+    planes, found = _Hyperplanes(bits, seed), []
+    numbers = range(tables or tables_needed(min_cosine, recall, bits))
+    for first in numbers[::TABLES_AT_ONCE]:
+        filed = _file(distinct.drop("id"), planes, numbers[first : first + TABLES_AT_ONCE])
+        found.append(frames.materialize(_verify(filed, planes, min_cosine, block_rows)))
+    return _summarise(distinct, stack(*found))
 
 
 def _scaled_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -89,29 +125,31 @@ def _scaled_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _hash(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
-    """Add `buckets`: the vector's sign pattern in each table."""
+def _file(vectors: DataFrame, planes: _Hyperplanes, tables: range) -> DataFrame:
+    """Every vector once per `table`, with its `bucket` there and its `length`."""
 
     @F.arrow_udf("array<long>")
     def sign_patterns(batch: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(batch).to_numpy()
-        patterns = np.empty((len(batch), tables), np.int64)
+        patterns = np.empty((len(batch), len(tables)), np.int64)
         for length in np.unique(lengths):
-            planes = np.random.default_rng(seed).standard_normal((length, tables * bits))
-            signs = _scaled_matrix(batch.filter(lengths == length)) @ planes > 0
-            patterns[lengths == length] = signs.reshape(-1, tables, bits) @ (1 << np.arange(bits))
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * tables, patterns.ravel())
+            matrix = _scaled_matrix(batch.filter(lengths == length))
+            patterns[lengths == length] = np.transpose([planes.buckets(matrix, t) for t in tables])
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(tables), patterns.ravel())
 
     expose_package(vectors.sparkSession)
-    return vectors.withColumn("buckets", sign_patterns("vector"))
+    filed = vectors.select("*", F.posexplode(sign_patterns("vector")).alias("table", "bucket"))
+    return filed.withColumns({"table": F.col("table") + tables.start, "length": F.size("vector")})
 
 
-def _verify(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _verify(
+    filed: DataFrame, planes: _Hyperplanes, min_cosine: float, block_rows: int
+) -> DataFrame:
     """Per tile and linked `node`: its `links` there, and a `neighbour` in its component."""
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         _, table, _, low, high = (part.as_py() for part in key)
-        left, right = _linked_pairs(tile, table, low, high, min_cosine)
+        left, right = _linked_pairs(tile, planes, table, low, high, min_cosine)
         copies = tile["copies"].to_numpy()
         links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile))
         linked = np.flatnonzero(links)
@@ -124,9 +162,6 @@ def _verify(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
         )
 
     bucket = ["length", "table", "bucket"]
-    filed = hashed.select(
-        "*", F.size("vector").alias("length"), F.posexplode("buckets").alias("table", "bucket")
-    )
     sizes = filed.groupBy(bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     sized = filed.join(frames.materialize(sizes.where("blocks > 1")), bucket, "left")
     blocks = F.ifnull("blocks", F.lit(1))
@@ -137,7 +172,7 @@ def _verify(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
 
 
 def _linked_pairs(
-    tile: pa.Table, table: int, low: int, high: int, min_cosine: float
+    tile: pa.Table, planes: _Hyperplanes, table: int, low: int, high: int, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the close pairs between the two blocks that met in no earlier table."""
     matrix, blocks = _scaled_matrix(tile["vector"]), tile["block"].to_numpy()
@@ -146,8 +181,11 @@ def _linked_pairs(
     is_close = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= min_cosine
     in_left, in_right = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
     left, right = left[in_left], right[in_right]
-    for earlier in np.asarray(pc.list_flatten(tile["buckets"])).reshape(len(tile), -1).T[:table]:
-        is_new = earlier[left] != earlier[right]
+    for earlier in range(table):
+        if not len(left):
+            break
+        buckets = planes.buckets(matrix, earlier)
+        is_new = buckets[left] != buckets[right]
         left, right = left[is_new], right[is_new]
     return left, right
 
@@ -179,4 +217,5 @@ def _summarise(distinct: DataFrame, found: DataFrame) -> DataFrame:
         )
     )
     firsts = frames.materialize(nodes.groupBy("component").agg(F.min("id").alias("component_id")))
-    return nodes.join(firsts, "component").select("key", "n_links", "component_id")
+    placed = salted_join(nodes, firsts, "component", spread_by="key")
+    return placed.select("key", "n_links", "component_id")

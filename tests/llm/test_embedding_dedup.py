@@ -50,6 +50,20 @@ def test_recall_holds_at_the_threshold_and_nothing_below_it_links(spark, monkeyp
     assert sum(links[400:600]) == 0
 
 
+def test_with_given_bits_unrelated_vectors_change_no_link(spark):
+    rng = np.random.default_rng(6)
+    firsts = rng.normal(size=(60, 64))
+    matrix = np.r_[firsts, firsts + rng.normal(size=(60, 64)) * 0.3, rng.normal(size=(2_000, 64))]
+
+    def links(rows: int) -> list[int]:
+        vectors = table(spark, enumerate(matrix[:rows].tolist()))
+        grouped = group_near_vectors(vectors, bits=10, tables=2).where("vec_id < 120")
+        return [row.n_links for row in sorted(grouped.collect())]
+
+    alone = links(120)
+    assert alone == links(len(matrix)) and 0 < sum(alone) < 120
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (20, [1e300, 1e300]), (None, [1e-300, 1e-300]), (21, [1.0] * 3)]
