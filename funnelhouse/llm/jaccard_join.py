@@ -18,6 +18,7 @@ from funnelhouse.llm import frames, voronoi
 from funnelhouse.llm.shards import Shards, keyed_texts
 from funnelhouse.llm.shingles import profile_documents
 from funnelhouse.operators.components import connected_components
+from funnelhouse.operators.skew import hot_keys, salted_join
 from funnelhouse.operators.totals import add_up
 
 
@@ -31,7 +32,7 @@ class JaccardJoin:
     Words end at ASCII white space, and only A to Z are lower-cased. Texts are read whole. One with
     fewer than `width` words is a single shingle; a null text or one without words has none, and
     links with nothing. Repeated rows link like any other copies. A null id is never the smallest.
-    No rows give no rows.
+    No rows give no rows. Columns named like the added ones are replaced, and all others kept.
     """
 
     width: int = 5
@@ -80,7 +81,7 @@ class JaccardJoin:
         )
         first = F.min(F.struct(F.isnull("id").alias("has_no_id"), "id", "key")).alias("first")
         firsts = frames.materialize(placed.groupBy("component").agg(first))
-        groups = placed.join(firsts, "component").selectExpr(
+        groups = salted_join(placed, firsts, "component", spread_by="key").selectExpr(
             "key", "n_shingles", "first.id AS component_id", "first.key = key AS is_first"
         )
         if not count_links:
@@ -124,6 +125,7 @@ def _first_regions(candidates: DataFrame, percent: int) -> DataFrame:
     pivots = probes.groupBy("probe").agg(
         *named(region=F.min("merit"), smallest=F.min(size), holders=F.count("*"))
     )
-    shared = frames.materialize(pivots.where("holders > 1").drop("holders"))
-    hopeful = probes.join(shared, "probe").where("smallest <= ceil(largest)")
-    return hopeful.select("region", "node").distinct()
+    shared = frames.materialize(pivots.where("holders > 1"))
+    common = hot_keys(shared, "probe", F.sum("holders"))
+    met = salted_join(probes, shared, "probe", spread_by="node", hot=common)
+    return met.where("smallest <= ceil(largest)").select("region", "node").distinct()
