@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.llm import frames
@@ -100,6 +100,7 @@ def mix_sources(
     The null source is a source like any other. A null or empty text has size 0 and is never
     taken; a long one spans several blocks. Every row is a document of its own, also if it is
     repeated or its id is null. Reruns with the same `seed` agree, and no rows give an empty mix.
+    Other columns, whatever their names, come back unchanged from `Mix.texts`.
     """
     key = frames.row_key(doc_id, source, text)
     sized = frames.materialize(

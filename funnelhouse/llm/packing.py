@@ -10,6 +10,7 @@ length and joins them to their places. The packing is thus global, not one per p
 
 from __future__ import annotations
 
+import itertools
 import math
 from bisect import bisect_right
 from collections import Counter
@@ -106,15 +107,27 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def with_training_order(placed: DataFrame) -> DataFrame:
+    """Add `training_order`, the step from 0 at which each piece's sequence is to be read.
+
+    Sequence ids follow the length of the pieces. Each step moves on by the golden share of all ids,
+    so any stretch of steps samples them evenly, and holds the sources as the whole mix does.
+    """
+    count = (placed.agg(F.max("sequence_id")).first()[0] or 0) + 1
+    strides = itertools.count(round(count * (math.sqrt(5) - 1) / 2))
+    stride = next(stride for stride in strides if math.gcd(stride, count) == 1)
+    step = F.col("sequence_id").cast("decimal(18,0)") * pow(stride, -1, count) % count
+    return placed.withColumn("training_order", step.cast("long"))
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per `sequence_id` with its `ids`, its `length` and the `offsets` of its pieces."""
+    keys = [name for name in ("sequence_id", "training_order") if name in placed.columns]
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(
-        in_order.alias("pieces"), F.sum("length").alias("length")
-    )
+    sequences = placed.groupBy(keys).agg(in_order.alias("pieces"), F.sum("length").alias("length"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     offsets = F.col("pieces.offset").alias("offsets")
-    return sequences.select("sequence_id", ids.alias("ids"), "length", offsets)
+    return sequences.select(*keys, ids.alias("ids"), "length", offsets)
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:

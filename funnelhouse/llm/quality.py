@@ -95,7 +95,8 @@ def judge_quality(
       corpus scores about 0 and junk below -1; the default lies between.
 
     A null text is empty: all its counts are 0 and it fails. Texts are read whole, and equal texts
-    get equal verdicts. Every row stays, and no rows give no rows.
+    get equal verdicts. Every row stays, and no rows give no rows. Columns named like the added ones
+    are replaced, and all others kept.
     """
     stems = ("words", "hashes", "windows", "symbols", "measures")
     words, hashes, windows, symbols, measures = spare = [frames.spare_name(docs, s) for s in stems]

@@ -35,7 +35,8 @@ def find_repeats(
     are marked, the first included, so repeated rows of that length are marked whole.
 
     Null, empty and short texts have no spans; long ones are searched whole. Ids may be null or
-    repeated. Every row stays, and no rows give no rows.
+    repeated. Every row stays, and no rows give no rows. A column named `repeats` is replaced, and
+    all others are kept.
     """
     if min_bytes < suffix_sampling.GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {suffix_sampling.GRAM_BYTES}")

@@ -29,6 +29,7 @@ def count_tokens(
 
     The only normalisation is that a null text is empty, with no tokens: any other could change a
     count. Texts of any length are encoded whole. Repeated rows all stay, and no rows give no rows.
+    A column named `n_tokens` is replaced, and all others are kept.
     """
     spark, version = docs.sparkSession, tokenizer.version()
     digest = _digest(frames.text_of(text))

@@ -129,3 +129,12 @@ def test_a_corpus_without_words(spark, rows):
         (row.size, row.target, row.taken) for row in mix.taken().collect()
     ] == [(0, 0, 0)] * len(rows)
     assert mix.texts().collect() == []
+
+
+def test_slots_equal_a_plain_golden_ratio_schedule(spark):
+    blocks = {"a": 7, "b": 30, "c": 13}
+    rows = [(None, source, "one two") for source in blocks for _ in range(blocks[source])]
+    mix = mix_sources(table(spark, rows), weights_by_name(blocks), block_size=2)
+    by_point = sorted(range(50), key=lambda slot: slot * (math.sqrt(5) - 1) / 2 % 1)
+    expected = sorted(zip(by_point, (source for _, source, _ in rows)))
+    assert sorted(mix.schedule.select("slot", "source").collect()) == expected

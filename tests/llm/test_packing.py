@@ -98,3 +98,11 @@ def test_no_pieces_and_pieces_that_cannot_fit(spark):
     assert packing.pack_pieces(pieces.limit(0), 10).collect() == []
     with pytest.raises(ValueError, match="from 1 to 10"):
         packing.pack_pieces(pieces, 10)
+
+
+@pytest.mark.parametrize("count", [1, 1_000])
+def test_every_stretch_of_the_training_order_samples_the_sequences_evenly(spark, count):
+    ordered = packing.with_training_order(spark.range(count).toDF("sequence_id")).collect()
+    assert sorted(row.training_order for row in ordered) == list(range(count))
+    met = Counter((row.training_order // 100, row.sequence_id // 100) for row in ordered)
+    assert max(met.values()) - min(met.values()) <= 4

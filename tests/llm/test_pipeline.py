@@ -49,3 +49,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 def test_a_corpus_of_nothing_but_junk_gives_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [(None, None), (1, "")])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.keep_good_documents, {2}),
+        (corpus_pipeline.drop_near_duplicates, {None, 1, 2, 3}),
+        (corpus_pipeline.cut_repeated_passages, {None, 1, 2, 3}),
+        (corpus_pipeline.mix_sources, {2, 3}),
+        (corpus_pipeline.pack_sequences, {None, 1, 2, 3}),
+    ],
+)
+def test_each_stage_takes_null_empty_repeated_and_very_long_texts(spark, tmp_path, stage, kept):
+    long_text = prose(random.Random(17), 200_000)
+    write_tables(spark, tmp_path, [(None, None), (1, ""), (2, long_text), *[(3, "twice")] * 2])
+    docs = with_clashing_columns(spark.read.parquet(f"{tmp_path}/documents.parquet"))
+    assert {row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()} == kept
