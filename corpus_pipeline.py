@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so a lost executor never costs more than the stage in progress.
+
+Every stage reads texts whole, however long, and gives no rows for none. All but the last keep the
+columns that they are given, whatever their names.
 """
 
 from __future__ import annotations
@@ -11,35 +14,53 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import frames, queries
 from funnelhouse.llm.jaccard_join import JaccardJoin
-from funnelhouse.llm.packing import pack_pieces
+from funnelhouse.llm.packing import pack_pieces, with_training_order
 from funnelhouse.llm.suffix_dedup import remove_repeats
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the quality rules, or is unlike the documents labelled as good."""
+    """Drop what fails the quality rules, or is unlike the documents labelled as good.
+
+    A null or empty text fails, and the copies of a repeated row share one verdict.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     judged = queries.judged_documents(rows, queries.read_table(spark, sf_dir, "labels"))
     return judged.where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    One copy of a repeated row stays. A null or empty text is like no other, and a null id is never
+    the smallest.
+    """
     return JaccardJoin().drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice; an emptied document goes."""
+    """Cut out every passage of 200 bytes or more that occurs twice; an emptied document goes.
+
+    Null, empty and short texts stay as they are. Repeated rows repeat each other's passages.
+    """
     return _recount(remove_repeats(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document taken twice is two rows."""
+    """Bring the sources to their target weights. A document taken twice is two rows.
+
+    Null is a source like any other, a null or empty text is never taken, and each copy of a
+    repeated row is a document.
+    """
     return _recount(queries.planned_mix(docs).texts())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with their place in a training sequence."""
-    return pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    """The token ids of every piece of every document, with their place in a training sequence.
+
+    A null or empty text is the end id alone, and each copy of a repeated row is packed. Other
+    columns are ignored. Read the sequences by `training_order`.
+    """
+    return with_training_order(pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS))
 
 
 STAGES = [
