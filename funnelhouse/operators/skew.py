@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.sources import files
+
 # A key is split into one salt per this many rows, up to MAX_SALTS.
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 8_192
@@ -50,6 +52,15 @@ def salted_join(
     return salted_rows.join(copies, [key, "_salt"], how).drop("salts", "_salt")
 
 
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a written `lookup`: by broadcast if its files are small enough, and else salted."""
+    if files.fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
+
+
 def heavy_hitter_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None = None
 ) -> DataFrame:
