@@ -32,6 +32,10 @@ FINDINGS = TableSpec(
 
 def audit(landing: Feeds, wh: Warehouse, history: Period | None = None) -> DataFrame:
     """Per table and rule, the rows `checked`, the `violations` and the feed's `last_pulled`."""
+    wh = wh.sharing(
+        contacts="contact_id email phone_key date_added source_class",
+        opportunities="pipeline_id status monetary_value created_at updated_at",
+    )
     return stack(
         _key_checks(landing, wh),
         _sum_checks("daily_kpi_rollup", wh.daily_kpis(history), DAILY_KPIS.rules),

@@ -13,6 +13,7 @@ from funnelhouse.model import crm, rollup, tables, web
 from funnelhouse.model.catalog import Catalog
 from funnelhouse.model.tables import FeedTable
 from funnelhouse.model.timeline import stage_timeline
+from funnelhouse.operators.sharing import shared
 from funnelhouse.operators.totals import stack
 from funnelhouse.periods import Period
 from funnelhouse.sources import feeds
@@ -37,6 +38,15 @@ class Warehouse(ABC):
         other.complete_attribution = True
         return other
 
+    def sharing(self, **columns: str) -> Warehouse:
+        """The same rows, for a report that uses some tables in several places.
+
+        Each argument names a table and lists the columns used, as in `contacts="contact_id city"`.
+        A table that is worked out from its feed is then scanned and shuffled once for all places.
+        A stored table is left as it is, so that each place's filters still reach its files.
+        """
+        return self
+
     @property
     def whole(self) -> Warehouse:
         """The warehouse that this one is a part of, for facts that are narrowed down later."""
@@ -176,6 +186,15 @@ class FeedWarehouse(Warehouse):
             self._plans[spec.name] = spec.without_withdrawals(rows)
         return self._plans[spec.name]
 
+    def sharing(self, **columns: str) -> Warehouse:
+        other = FeedWarehouse(self.landing)
+        other.complete_attribution, other.catalog = self.complete_attribution, self.catalog
+        for name, used in columns.items():
+            setattr(other, name, shared(getattr(self, name), used.split()))
+        if "contacts" in columns:
+            other.contact_ids = other.contacts.select("contact_id")
+        return other
+
     @cached_property
     def contact_ids(self) -> DataFrame:
         ids = self.landing.read(feeds.CONTACTS).selectExpr("id AS contact_id")

@@ -30,6 +30,20 @@ from funnelhouse.plans.revenue.origins import sourced_conversions
 SCORECARD_GROUPS = {**SOURCE_GROUPS, "Paid Search": SOURCE_GROUPS[V.PAID_SOCIAL]}
 BREAKDOWN_GROUPS = {**SOURCE_GROUPS, V.PAID_SOCIAL: V.PAID_SOCIAL}
 
+# What the scorecard's leads, conversions and campaign look-ups use of the tables that they share.
+_SHARED_COLUMNS = {
+    "contacts": """contact_id contact_name email date_added city source source_class first_source
+        first_medium latest_source latest_medium attribution_campaign stored_source
+        declared_source""",
+    "submissions": """submission_id contact_id kind form_id form_name submitted_at campaign
+        event_source referrer url_source url_medium url_campaign""",
+    "conversations": "conversation_id contact_id channel last_message_type last_message_at",
+    "opportunities": """opportunity_id contact_id pipeline_id stage_id status created_at updated_at
+        last_stage_change_at last_status_change_at""",
+    "ad_daily": "account_id campaign_name seq",
+    "ad_windows": "account_id campaign_name seq",
+}
+
 
 def regional_lead_scorecard(
     wh: Warehouse, period: Period, today: date, exchange_rate: Decimal
@@ -40,7 +54,7 @@ def regional_lead_scorecard(
     Queries, spend and cost per lead are given only in a region's total.
     """
     figures = list(lead_figures(today))
-    totals = _regional_totals(wh, period.with_prior(), today)
+    totals = _regional_totals(wh.sharing(**_SHARED_COLUMNS), period.with_prior(), today)
     is_total = F.col("source_group") == V.TOTAL
     spend = F.when(is_total, converted("spend", exchange_rate))
     regions_leads = F.max("leads").over(Window.partitionBy("tag", "region"))

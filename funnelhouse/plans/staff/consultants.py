@@ -66,6 +66,10 @@ def consultant_matrix(
     wh: Warehouse, period: Period, today: date, slots_per_day: int = V.SLOTS_PER_DAY
 ) -> DataFrame:
     """Every consultant's meetings, use of capacity, conversions and takings, with a rank."""
+    wh = wh.sharing(
+        appointments="""appointment_id contact_id calendar_id appointment_status outcome title
+            start_time date_added"""
+    )
     meetings = wh.catalog.with_calendar_name(consultant_meetings(wh, period)).select(
         "contact_id", "consultant_id", "appointments", "showed", "noshow",
         F.when(is_online(), F.col("appointments")).alias("online"),

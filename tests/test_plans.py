@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -13,10 +14,12 @@ from funnelhouse.model import catalog, tables
 from funnelhouse.plans.registry import REPORTS
 from funnelhouse.session import run_together
 from funnelhouse.sources.feeds import Feeds
-from tests.support.compare import physical_plan, shuffled_rows, subtrees
+from tests.support.compare import assert_same_rows, physical_plan, shuffled_rows, subtrees
 from tests.support.landing import JULY, TODAY
+from tests.support.queries import QUERIES
 
 REQUEST = Request(["custom"], TODAY, JULY)
+AUDITED_TWICE = ("crm_contacts", "crm_opportunities", "crm_appointments", "ad_insights")
 
 
 @pytest.fixture(autouse=True)
@@ -102,6 +105,35 @@ def test_leads_with_the_dominant_campaign_or_none_are_not_shuffled_for_it(
     assert scanned(physical_plan(leads)).count("crm_appointments") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "repeated"),
+    [
+        ("consultant_matrix", {}),
+        ("website_lead_activities", {}),
+        # The spend of two months, and the campaign names of each grain.
+        ("regional_lead_scorecard", {"ad_insights": 3}),
+        # The CRM rows as they landed and as current records, and each grain of the ads.
+        ("warehouse_audit", dict.fromkeys(AUDITED_TWICE, 2)),
+    ],
+)
+def test_the_branches_of_a_report_share_their_scans(spark, messy_dir, name, repeated):
+    scans = Counter(scanned(physical_plan(QUERIES[name](spark, messy_dir))))
+    del scans["crm_catalog"]
+    assert {feed: count for feed, count in scans.items() if count > 1} == repeated
+
+
+@pytest.mark.parametrize(("column", "scans"), [("city", 1), ("email", 2)])
+def test_a_column_that_was_not_shared_costs_a_scan_and_no_rows(spark, messy_dir, column, scans):
+    def branches(wh):
+        ids = wh.contacts.where("contact_id > 'c2'").select("contact_id")
+        return ids.union(wh.contacts.select(column))
+
+    wh = open_feeds(spark, messy_dir)
+    together = branches(wh.sharing(contacts="contact_id city"))
+    assert len(scanned(physical_plan(together))) == scans
+    assert_same_rows(together.toArrow().to_pylist(), branches(wh).toArrow().to_pylist())
+
+
 def test_the_timeline_reads_the_messages_once(spark, messy_dir):
     plan = physical_plan(open_feeds(spark, messy_dir).stage_observations)
     assert scanned(plan).count("crm_messages") == 1
