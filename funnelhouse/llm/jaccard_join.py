@@ -1,9 +1,10 @@
 """Group near-duplicate documents by an exact Jaccard join on word shingles.
 
-The join is the metric-space join in `voronoi`. Pivots alone cannot start it: unrelated documents
-are all at distance 1 from every pivot, so they would all lie in every window. The first regions
-therefore come from the rare shingles in `shingles`. The least odd holder of each is a pivot, and a
-document joins the region of every pivot whose shingle it probes. No link can cross these regions.
+The join is the metric-space join in `voronoi`. It cannot start from the whole corpus as one region:
+unrelated documents are all at distance 1 from every pivot, so each step would part only a few from
+the rest. The rare shingles in `shingles` therefore bound its root regions. The least odd holder of
+each is a pivot, and a document joins the neighbourhood of every pivot whose shingle it probes. No
+link can cross these. A root region is one large neighbourhood or several small ones.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.skew import hot_keys, salted_join
 from funnelhouse.operators.totals import add_up
 
+# Small neighbourhoods share root regions of about this many members, and so one call to Python.
+REGION_MEMBERS = 32
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -68,7 +72,8 @@ class JaccardJoin:
         shards = Shards.deal(*keyed_texts(docs, self.doc_id, self.text), "key")
         profiles = frames.materialize(profile_documents(shards, self.width, self.percent))
         # Documents with equal sets are one node from here on.
-        regions = _first_regions(profiles.dropna(subset="node"), self.percent)
+        neighbours = _neighbourhoods(profiles.dropna(subset="node"), self.percent)
+        regions = _root_regions(frames.materialize(neighbours), self.task_load)
         members = frames.materialize(regions.join(_distinct_sets(profiles), "node"))
         links = frames.materialize(voronoi.link_regions(members, self.percent, self.task_load))
         components = frames.materialize(connected_components(links).select("node", "component"))
@@ -110,8 +115,19 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return candidates.select("node", "oddness", "shingles").dropDuplicates(["node"])
 
 
-def _first_regions(candidates: DataFrame, percent: int) -> DataFrame:
-    """`region` and `node`, such that any two linked nodes share a region."""
+def _root_regions(neighbours: DataFrame, task_load: int) -> DataFrame:
+    """`region` and `node`, with the small neighbourhoods dealt whole into shared regions."""
+    is_large = (F.count("*") > REGION_MEMBERS) | (F.sum("n_shingles") > task_load / REGION_MEMBERS)
+    large = neighbours.groupBy("region").agg(is_large.alias("is_large")).where("is_large")
+    marked = voronoi.with_region_facts(neighbours, frames.materialize(large), "left")
+    # No neighbourhood has a negative number.
+    shared = -1 - F.pmod(F.xxhash64("region"), F.lit(neighbours.count() // REGION_MEMBERS + 1))
+    region = F.when(F.col("is_large"), F.col("region")).otherwise(shared)
+    return marked.select(region.alias("region"), "node").distinct()
+
+
+def _neighbourhoods(candidates: DataFrame, percent: int) -> DataFrame:
+    """`region`, `node` and `n_shingles`, such that any two linked nodes share a region."""
     nodes = candidates.select("node", "n_shingles", "oddness", "probes").dropDuplicates(["node"])
     # One number that orders nodes by oddness, then at random, and names the pivot's region.
     oddness = F.shiftleft(F.floor(F.col("oddness") * 1_000), 52)
@@ -128,4 +144,4 @@ def _first_regions(candidates: DataFrame, percent: int) -> DataFrame:
     shared = frames.materialize(pivots.where("holders > 1"))
     common = hot_keys(shared, "probe", F.sum("holders"))
     met = salted_join(probes, shared, "probe", spread_by="node", hot=common)
-    return met.where("smallest <= ceil(largest)").select("region", "node").distinct()
+    return met.where("smallest <= ceil(largest)").select("region", "node", size).distinct()

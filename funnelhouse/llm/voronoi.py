@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.tiles import into_tiles
+from funnelhouse.operators.skew import sized_join
 from funnelhouse.operators.totals import add_up, stack
 from funnelhouse.session import expose_package
 
@@ -45,13 +46,14 @@ def link_regions(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     tiles, links, level = [], [], 0
     while True:
         large = frames.materialize(_large_regions(members, task_load, level))
-        small = members.join(large.select("region"), "region", "anti")
+        sized = with_region_facts(members, large.select("region", "blocks"), "left")
+        small = sized.where("blocks IS NULL")
         tiles.append(into_tiles(small.withColumn("is_settled", F.lit(False)), F.lit(0), F.lit(1)))
         if large.isEmpty():
             break
-        placed = frames.materialize(_place(members, large, percent))
+        placed = frames.materialize(_place(sized.dropna(subset="blocks"), large, percent))
         links.append(placed.select("node", F.explode("linked_pivots").alias("neighbour")))
-        judged = placed.join(frames.materialize(_judge_splits(placed, task_load)), "region")
+        judged = with_region_facts(placed, frames.materialize(_judge_splits(placed, task_load)))
         tiles.append(_tile(judged.where("open_blocks > 0 AND NOT is_useful")))
         cells = judged.where("open_blocks > 0 AND is_useful").withColumn("cell", F.explode("cells"))
         members = cells.select(F.xxhash64("region", "cell").alias("region"), *_MEMBER)
@@ -90,19 +92,24 @@ def count_links(members: DataFrame, percent: int, task_load: int) -> DataFrame:
         F.sum(F.when(F.col("is_settled"), F.col("copies"))).alias("settled_copies"),
         *_open_and_settled_blocks(task_load),
     )
-    sized = placed.join(frames.materialize(regions), "region")
+    sized = with_region_facts(placed, frames.materialize(regions))
     certain = sized.where("is_settled").selectExpr("node", "settled_copies - copies AS links")
     tiles = _tile(sized).groupBy("region", "low", "high")
     measured = tiles.applyInArrow(count_in_tile, "node binary, links long")
     return add_up(["node"], certain, measured)
 
 
+def with_region_facts(members: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add written `facts`, one row per `region`, without bringing a region into one task."""
+    return sized_join(members, facts, "region", "node", how)
+
+
 def _settle_around_pivot(members: DataFrame, percent: int) -> DataFrame:
     """Add `is_settled`: the member is within half the radius of its region's least odd one."""
     best = members.groupBy("region").agg(F.min(F.struct("oddness", "node"))["node"].alias("node"))
     pivots = members.join(best, ["region", "node"]).selectExpr("region", "shingles AS pivot")
     shared = F.size(F.array_intersect("shingles", "pivot")).cast("long")
-    measured = members.join(frames.materialize(pivots), "region").withColumn("shared", shared)
+    measured = with_region_facts(members, frames.materialize(pivots)).withColumn("shared", shared)
     either = F.size("shingles") - F.col("shared") + F.size("pivot")
     is_settled = 200 * F.col("shared") >= (100 + percent) * either
     return measured.withColumn("is_settled", is_settled).drop("pivot", "shared")
@@ -135,12 +142,12 @@ def _large_regions(members: DataFrame, task_load: int, level: int) -> DataFrame:
 
 
 def _place(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
-    """Measure the members of large regions against their pivots.
+    """Measure the members of large regions, which carry their `blocks`, against their pivots.
 
     Adds `linked_pivots`, `is_settled` (linked to the first pivot, or to a pivot that is) and
     `cells`: the member's own cell, and those whose window it lies in.
     """
-    chosen = large.select("region", "blocks", F.posexplode("pivots").alias("cell", "node"))
+    chosen = large.select("region", F.posexplode("pivots").alias("cell", "node"))
     from_first = _measure(F.expr("pivots[0].shingles"), percent)
     pivots = (
         members.join(chosen, ["region", "node"])
@@ -149,9 +156,7 @@ def _place(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
         .withColumn("core", F.array_compact(from_first["link"]))
         .selectExpr("region", "pivots", "core", "explode(sequence(0, blocks - 1)) AS salt")
     )
-    salted = members.join(large.select("region", "blocks"), "region").withColumn(
-        "salt", F.pmod(F.xxhash64("node"), F.col("blocks"))
-    )
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), F.col("blocks")))
     measured = frames.computed_once(
         salted.join(pivots, ["region", "salt"]), "to", _measure(F.col("shingles"), percent)
     )
@@ -273,9 +278,10 @@ class _TaskJoin:
             yield from ((member, pivot) for member in new[firsts])
 
     def _split(self, region: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
-        """The cells with their windows, or the region as it is if they would save too little."""
+        """The cells with their windows, or the region as it is if their copies save too little."""
         is_up_to_own = np.arange(len(distances))[:, None] <= distances.argmin(axis=0)
         in_cell = is_up_to_own & (distances <= distances.min(axis=0) + _window(self.percent))
-        if (in_cell.sum(axis=1) ** 2).sum() > USEFUL_SPLIT * len(region) ** 2:
+        sizes = in_cell.sum(axis=1)
+        if sizes.sum() > len(region) and (sizes**2).sum() > USEFUL_SPLIT * len(region) ** 2:
             return [region]
         return [region[members] for members in in_cell if members.sum() > 1]

@@ -4,10 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from funnelhouse.llm import queries, voronoi
 from funnelhouse.llm.jaccard_join import JaccardJoin
+from funnelhouse.sources import files
 from tests.llm.support import (
     documents,
     edited,
@@ -68,6 +71,56 @@ def test_link_counts_equal_brute_force(spark, task_load):
     assert kept_clashing_columns(result)
 
 
+def test_salting_the_regions_changes_no_group_or_count(spark, monkeypatch, eager_salting):
+    monkeypatch.setattr(files, "fits_broadcast", lambda rows: False)
+    texts = tangled_corpus()
+    links = alike([shingles(text) for text in texts])
+    docs = documents(spark, enumerate(texts))
+    rows = JaccardJoin(task_load=2_000).group(docs, count_links=True).sort("doc_id").collect()
+    assert [row.component_id for row in rows] == smallest_reachable(range(len(texts)), links)
+    assert [row.n_links for row in rows] == list(np.bincount(np.ravel(links), minlength=len(texts)))
+
+
+def test_production_settings_join_through_cells_windows_and_recursion(spark, tmp_path, monkeypatch):
+    link_regions, split, roots, splits = voronoi.link_regions, voronoi._TaskJoin._split, [], []
+
+    def noting_roots(members, *settings):
+        roots.append(members.selectExpr("*", "false AS is_settled").toArrow())
+        return link_regions(members, *settings)
+
+    def noting_splits(join, region, distances):
+        splits.append(split(join, region, distances))
+        return splits[-1]
+
+    # Excerpts that overlap closely put documents on the borders between cells.
+    road = prose(random.Random(12), 500).split()
+    texts = tangled_corpus() + [" ".join(road[at : at + 94]) for at in range(0, 400, 5)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(voronoi, "link_regions", noting_roots)
+    rows = queries.near_duplicate_groups(spark, str(tmp_path)).sort("doc_id").collect()
+    links = alike([shingles(text) for text in texts])
+    assert [row.component_id for row in rows] == smallest_reachable(range(len(texts)), links)
+
+    # Workers cannot be watched from here, so the regions that they got are joined once more.
+    monkeypatch.setattr(voronoi._TaskJoin, "_split", noting_splits)
+    members, found_in_cells = roots[0].sort_by([("oddness", "ascending"), ("node", "ascending")]), 0
+    for region in members["region"].unique():
+        join = voronoi._TaskJoin(members.filter(pc.field("region") == region), 80)
+        earlier = len(splits)
+        found_in_cells += sum(len(splits) > earlier for _ in join.links())
+    parted = [np.concatenate(cells) for cells in splits if len(cells) > 1]
+    assert found_in_cells and any(len(placed) > len(set(placed)) for placed in parted)
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    words = [f"w{n}" for n in range(300_000)]
+    # Only their ends differ: by a tenth, which links, and by an eighth, which does not.
+    texts = [words, [*words[:270_000], *words[:30_000][::-1]], [*words[:262_500], *words[::-8]]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    rows = JaccardJoin().group(docs).drop("text").sort("doc_id").collect()
+    assert [(row.n_shingles, row.component_id) for row in rows] == [(299_996, n) for n in (0, 0, 2)]
+
+
 def test_two_sets_at_half_the_radius_from_their_pivot_are_linked(spark):
     # 0.1 from the first, and 0.2 from each other; the last is just too far from the second.
     sets = [range(100), range(10, 100), range(90), range(89)]
