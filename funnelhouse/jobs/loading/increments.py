@@ -1,7 +1,8 @@
 """Keep a table in step with the tables that it is derived from.
 
-Its mark holds the last batch of each source that it reflects. A refresh applies only the later
-batches, and so can be stopped, repeated or skipped at any point.
+Its mark holds the last load of each source that it reflects. A refresh applies only the later
+batches, and so can be stopped, repeated or skipped at any point. Compacting a source costs it
+nothing, unless that merges loads which it has not seen yet.
 """
 
 from __future__ import annotations
@@ -50,12 +51,13 @@ def catch_up(
     `settings` stand for all else that the target depends on. If they differ, it is rebuilt too.
     Returns whether there was anything to do.
     """
-    wanted, reflected = (*(source.last_batch for source in sources), *settings), target.mark
+    loads = [source.batch_of_load or {0: 0} for source in sources]
+    wanted, reflected = (*map(max, loads), *settings), target.mark
     if reflected == wanted:
         return False
-    increments = list(map(Increment, sources, reflected))
-    go_on = all(step.seen in (step.source.batches or [0]) for step in increments)
-    if increments and go_on and reflected[len(sources) :] == settings:
+    seen = [batches.get(load) for batches, load in zip(loads, reflected)]
+    if seen and None not in seen and reflected[len(sources) :] == settings:
+        increments = map(Increment, sources, seen)
         tidily(lambda: update(*increments), lambda rows: target.upsert(rows, wanted))
     else:
         target.replace(rebuild(), wanted)

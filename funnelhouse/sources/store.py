@@ -18,7 +18,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.observe import Finding, Watch
+from funnelhouse.operators.observe import Watch
 from funnelhouse.operators.totals import one_row
 from funnelhouse.periods import Period
 from funnelhouse.session import new_run_folder
@@ -31,9 +31,9 @@ log = logging.getLogger(__name__)
 MAX_BATCHES = 144
 
 # One row per `table_name` and `batch`. A full batch replaces all earlier ones, and the `mark` is
-# the loader's note of how far it has come.
+# the loader's note of how far it has come. A compaction notes the last load that it `rewrites`.
 LOADS = "log_loads"
-_LOAD_COLUMNS = """is_full boolean, mark array<bigint>, findings array<struct<
+_LOAD_COLUMNS = """is_full boolean, mark array<bigint>, rewrites int, findings array<struct<
     subject string, rule string, checked bigint, violations bigint, last_pulled bigint>>"""
 
 
@@ -83,6 +83,11 @@ class Table:
     def last_batch(self) -> int:
         return max(self.batches, default=0)
 
+    @property
+    def batch_of_load(self) -> dict[int, int]:
+        """The `batches` by their load. A compaction changes no row, and so is no new load."""
+        return {load.rewrites or load.batch: load.batch for load in self._loads()}
+
     @property
     def mark(self) -> tuple[int, ...]:
         """The note left by the last load."""
@@ -135,17 +140,18 @@ class Table:
         """
         if len(self.batches) >= MAX_BATCHES:
             self.compact()
-        self._append(rows, mark, sources, is_full=not self.batches)
+        self._append(rows, sources, is_full=not self.batches, mark=mark)
 
     def replace(self, rows: DataFrame, mark: Sequence[int] = (), *sources: Watch) -> None:
         """Make `rows` the whole table."""
-        self._append(rows, mark, sources, is_full=True)
+        self._append(rows, sources, is_full=True, mark=mark)
 
     def compact(self) -> None:
         """Rewrite the table as one batch, which is read without a shuffle."""
         if len(self.batches) > 1:
             # Withdrawals are kept: an older version of their key may still arrive.
-            self.replace(self.spec.newest(self.versions()), self.mark)
+            rows = self.spec.newest(self.versions())
+            self._append(rows, (), is_full=True, mark=self.mark, rewrites=max(self.batch_of_load))
 
     def superseded_folders(self) -> list[str]:
         """The partitions before the last full batch, which a retention job may remove."""
@@ -157,9 +163,7 @@ class Table:
             if batch < first
         ]
 
-    def _append(
-        self, rows: DataFrame, mark: Sequence[int], sources: Sequence[Watch], is_full: bool
-    ) -> None:
+    def _append(self, rows: DataFrame, sources: Sequence[Watch], **noted: object) -> None:
         spec, batch = self.spec, max(self._partitions_in(self.folder), default=0) + 1
         own = Watch(spec.name, rows.to(spec.schema), spec.rules)
         partitions = [*spec.partitions(), *spec.partitioned_by]
@@ -169,15 +173,12 @@ class Table:
         placed.write.parquet(self._path(batch), partitionBy=partitions)
 
         findings = [finding for watch in (own, *sources) for finding in watch.findings()]
-        self._note(batch, is_full, mark, findings)
+        self._note(batch, **noted, findings=[finding._asdict() for finding in findings])
         for rule, finding in zip(spec.rules, findings):
             if rule.warning and finding.violations:
                 log.warning("%d %s; see %s", finding.violations, rule.warning, self.folder)
 
-    def _note(
-        self, batch: int, is_full: bool, mark: Sequence[int], findings: Sequence[Finding]
-    ) -> None:
-        load = {"is_full": is_full, "mark": mark, "findings": [f._asdict() for f in findings]}
+    def _note(self, batch: int, **load: object) -> None:
         row = F.inline(F.array(F.from_json(F.lit(json.dumps(load)), _LOAD_COLUMNS)))
         noted = one_row(self.spark).select(row, F.current_timestamp().alias("loaded_at"))
         noted.write.parquet(f"{self.loads_folder}/batch={batch}")
@@ -205,6 +206,6 @@ class Table:
 def _loads_since_full(spark: SparkSession, signature: tuple[str, int, int]) -> Sequence[Row]:
     """A table's loads are read again only once their folder has changed."""
     folder, _, _ = signature
-    noted = spark.read.schema("is_full boolean, mark array<bigint>, batch int").parquet(folder)
+    noted = spark.read.schema(f"{_LOAD_COLUMNS}, batch int").parquet(folder).drop("findings")
     loads = sorted(noted.coalesce(1).collect(), key=lambda load: load.batch)
     return loads[max((n for n, load in enumerate(loads) if load.is_full), default=0) :]

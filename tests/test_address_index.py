@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from funnelhouse.jobs.loading import derived
 from funnelhouse.jobs.loading.addresses import AddressIndex
 from funnelhouse.jobs.loading.refresh import load
@@ -26,7 +28,11 @@ def bridged(landing, store) -> Table:
     return store.table(tables.BRIDGE)
 
 
-def test_bridging_batch_by_batch_equals_a_full_match(landing, store):
+@pytest.mark.parametrize(
+    "compacted",
+    [(), (tables.CONTACTS, tables.AD_LEADS, tables.CONTACT_ADDRESSES, tables.LEAD_ADDRESSES)],
+)
+def test_bridging_batch_by_batch_equals_a_full_match(landing, store, compacted):
     chance = random.Random(4)
 
     def addresses() -> dict[str, str | None]:
@@ -40,6 +46,8 @@ def test_bridging_batch_by_batch_equals_a_full_match(landing, store):
             add_lead(landing, f"l{chance.randrange(60)}", **addresses())
         table, expected = bridged(landing, store), sql_rows(landing.write(), "ad_lead_bridge")
         assert_same_rows(dicts(table.read().select(*expected[0])), expected)
+        for spec in compacted:
+            store.table(spec).compact()
     assert table.batches == [1, 2, 3]
 
 

@@ -156,11 +156,31 @@ def test_a_derived_table_is_rebuilt_only_once_its_source_was_rewritten(store, la
     assert refreshed() and not refreshed()
     large_table.upsert(rows(("1", "new", 6)).coalesce(1))
     assert refreshed() and target.batches == [1, 2]
-    large_table.compact()
+    large_table.replace(large_table.read().where("id != '2'"))
     assert refreshed() and target.batches == [3]
     assert tuples(target.read()) == tuples(large_table.read().drop("seq"))
 
 
+def test_compacting_a_source_rebuilds_only_what_had_fallen_behind(store, rows):
+    source, target = store.table(RECORDS), store.table(UNORDERED)
+
+    def batches_after_refresh() -> list[int]:
+        catch_up(target, [source], (), source.read, Increment.rows)
+        assert tuples(target.read()) == tuples(source.read().drop("seq"))
+        return target.batches
+
+    for seq in (1, 2, 3):
+        source.upsert(rows(("a", f"v{seq}", seq), (f"k{seq}", "v", seq)))
+        assert batches_after_refresh() == list(range(1, seq + 1))
+        source.compact()
+    assert batches_after_refresh() == [1, 2, 3]
+    assert tuples(target.last_write()) == [("a", "v3"), ("k3", "v")]
+
+    source.upsert(rows(("a", "unseen", 4)))
+    source.compact()
+    assert batches_after_refresh() == [4]
+
+
 def test_upserts_compact_a_table_once_it_has_too_many_batches(spark, large_table, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_BATCHES", 5)
     for n in range(6):
