@@ -5,7 +5,9 @@ high as the positive is likely a positive with a wrong label, and is left out (M
 "NV-Retriever", 2024). Scores are exact integers, so the result is the same on every machine.
 
 Anchors and rows are dealt into blocks of bounded size, and a task multiplies one block of anchors
-with one block of rows. It passes on only its best few per anchor, which Spark then merges.
+with one block of rows. It passes on only its best few per anchor, which Spark then merges. Every
+block of anchors needs its own copy of the rows, so a pass takes only a few blocks, and writes its
+result before the next begins. The copies on disk thus stay a fixed multiple of the input.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from funnelhouse.llm import arrays, frames
 from funnelhouse.llm.residues import Residues, primes_for
 from funnelhouse.operators.latest import first_per_key
 from funnelhouse.operators.ranking import top_k
+from funnelhouse.operators.totals import stack
 from funnelhouse.session import expose_package
 
 # A task works out about this many scores at a time, which keeps them in the processor's cache.
@@ -48,7 +51,8 @@ class NegativeMiner:
     Higher scores come first, and of equal ones the smaller id. Positives are other rows with the
     anchor's label. Negatives have another label and from `low_percent` to `high_percent` of their
     positive's score, so a positive that scores below zero gets none. `block_values`, in components,
-    bounds what a task holds; no result depends on it.
+    bounds what a task holds, and `blocks_per_pass` the anchors that are searched at a time; no
+    result depends on either.
 
     A row takes no part if its id, label or vector is null, or any component null or not finite.
     Shorter vectors are padded with zeros. Rows that share an id count once, as the one with the
@@ -62,13 +66,15 @@ class NegativeMiner:
     high_percent: int = 95
     scale: int = 256
     block_values: int = 1 << 20
+    blocks_per_pass: int = 4
     vec_id: str = "vec_id"
     vector: str = "embedding"
     label: str = "label"
 
     def __post_init__(self) -> None:
-        if min(self.positives, self.negatives, self.scale, self.block_values) < 1:
-            raise ValueError("positives, negatives, scale and block_values must be at least 1")
+        for name in ("positives", "negatives", "scale", "block_values", "blocks_per_pass"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
         if not 0 <= self.low_percent < self.high_percent <= 100:
             raise ValueError("low_percent must be below high_percent, and both from 0 to 100")
 
@@ -82,8 +88,17 @@ class NegativeMiner:
         expose_package(embeddings.sparkSession)
         rows = frames.materialize(self._usable(embeddings, is_anchor))
         blocks = self._blocks(rows)
-        pairs = frames.materialize(self._positive_pairs(rows, blocks))
-        return self._triplets(rows, pairs, blocks)
+        passes = math.ceil(blocks.anchors / self.blocks_per_pass)
+        per_pass = blocks._replace(anchors=math.ceil(blocks.anchors / passes))
+        # Another hash than that of the blocks, so that each pass fills all of its blocks.
+        turn = F.when(F.col("is_anchor"), F.pmod(F.hash("id"), F.lit(passes)))
+        found = [self._one_pass(rows.where(turn == n), rows, per_pass) for n in range(passes)]
+        return stack(*found)
+
+    @frames.materialized
+    def _one_pass(self, anchors: DataFrame, rows: DataFrame, blocks: _Blocks) -> DataFrame:
+        pairs = frames.materialize(self._positive_pairs(anchors, rows, blocks))
+        return self._triplets(anchors, rows, pairs, blocks)
 
     def _usable(self, embeddings: DataFrame, is_anchor: Column) -> DataFrame:
         rows = embeddings.select(
@@ -99,9 +114,9 @@ class NegativeMiner:
         per_block = max(self.block_values // (width or 1), 1)
         return _Blocks(*(max(math.ceil(count / per_block), 1) for count in counts))
 
-    def _positive_pairs(self, rows: DataFrame, blocks: _Blocks) -> DataFrame:
-        def search(anchors: pa.Table, others: pa.Table) -> Iterator[list]:
-            tile = _Tile(anchors.sort_by("label"), _sorted(others, "label", "id"), self.scale)
+    def _positive_pairs(self, anchors: DataFrame, rows: DataFrame, blocks: _Blocks) -> DataFrame:
+        def search(block: pa.Table, others: pa.Table) -> Iterator[list]:
+            tile = _Tile(block.sort_by("label"), _sorted(others, "label", "id"), self.scale)
             for strip in tile.strips():
                 span = tile.rows_labelled_like(strip)
                 is_allowed = tile.agree("label", strip, span) & ~tile.agree("id", strip, span)
@@ -111,13 +126,15 @@ class NegativeMiner:
                 yield [anchor_ids.take(anchor), row_ids.take(row), score]
 
         schema = rows.selectExpr("id AS anchor_id", "id AS positive_id", "0L positive_score").schema
-        found = _in_tiles(rows.where("is_anchor"), rows, blocks, search, schema)
+        found = _in_tiles(anchors, rows, blocks, search, schema)
         order = [F.desc("positive_score"), F.col("positive_id")]
         return top_k(found, self.positives, order, per=["anchor_id"])
 
-    def _triplets(self, rows: DataFrame, pairs: DataFrame, blocks: _Blocks) -> DataFrame:
-        def search(anchors: pa.Table, others: pa.Table) -> Iterator[list]:
-            tile = _Tile(anchors, _sorted(others, "id"), self.scale)
+    def _triplets(
+        self, anchors: DataFrame, rows: DataFrame, pairs: DataFrame, blocks: _Blocks
+    ) -> DataFrame:
+        def search(block: pa.Table, others: pa.Table) -> Iterator[list]:
+            tile = _Tile(block, _sorted(others, "id"), self.scale)
             for strip in tile.strips():
                 scores = np.where(tile.agree("label", strip), _RULED_OUT, tile.scores(strip))
                 for owner, windows in _nth_entries(tile.anchors["windows"][strip]):
@@ -146,7 +163,7 @@ class NegativeMiner:
             "anchor_id", "positive_id", "positive_id AS negative_id",
             "positive_score", "positive_score AS negative_score",
         ).schema
-        found = _in_tiles(rows.where("is_anchor").join(windows, "id"), rows, blocks, search, schema)
+        found = _in_tiles(anchors.join(windows, "id"), rows, blocks, search, schema)
         pair, order = ["anchor_id", "positive_id"], [F.desc("negative_score"), F.col("negative_id")]
         return top_k(found, self.negatives, order, per=pair).select(
             *pair, "rank", "negative_id", "positive_score", "negative_score"

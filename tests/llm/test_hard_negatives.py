@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from funnelhouse.llm import hard_negatives
 from funnelhouse.llm.hard_negatives import NegativeMiner
 from funnelhouse.llm.residues import PRIMES, Residues, primes_for
 from tests.llm.support import with_clashing_columns
@@ -71,6 +72,22 @@ def test_triplets_equal_brute_force_in_blocks_of_any_size(spark, block_values, s
     assert sorted(found.collect()) == brute_force(rows, every=5)
 
 
+def test_more_anchors_take_more_passes_and_no_more_copies_of_the_rows(spark, monkeypatch):
+    rng, copies, in_tiles = random.Random(14), [], hard_negatives._in_tiles
+
+    def record(anchors, rows, blocks, *more):
+        copies.append(blocks.anchors)
+        return in_tiles(anchors, rows, blocks, *more)
+
+    monkeypatch.setattr(hard_negatives, "_in_tiles", record)
+    rows = [(n, [rng.random(), rng.random()], n % 3) for n in range(40)]
+    miner = NegativeMiner(block_values=20, blocks_per_pass=2)
+    found = miner.mine(spark.createDataFrame(rows, SCHEMA), F.lit(True))
+    assert sorted(found.collect()) == brute_force(rows, every=1)
+    # Each of the two passes searches once for positives and once for negatives.
+    assert copies == [2, 2, 2, 2]
+
+
 def test_the_window_includes_both_ends_and_ties_go_to_the_smaller_id(spark):
     scores = {"b": 96, "d": 95, "c": 95, "e": 50, "f": 49}
     rows = [("anchor", [1.0], "cat"), ("same", [100.0], "cat"), ("opposite", [-100.0], "cat")]
