@@ -85,7 +85,7 @@ def group_near_vectors(
 
     # Rows without a usable vector match nothing, so their id spreads them over the tasks.
     key = F.ifnull(node, frames.row_key(vec_id))
-    grouped = frames.attach(vectors, key, groups).withColumns(
+    grouped = frames.attach_to_copies(vectors, key, groups).withColumns(
         {"n_links": F.ifnull("n_links", F.lit(0)), "component_id": F.ifnull("component_id", vec_id)}
     )
     return grouped.withColumn("kept", F.col(vec_id).eqNullSafe(F.col("component_id")))
@@ -203,7 +203,7 @@ def _roots(rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _summarise(distinct: DataFrame, found: DataFrame) -> DataFrame:
-    """`n_links` and `component_id` of each distinct vector, under its `key`."""
+    """`n_links`, `component_id` and the `copies` of each distinct vector, under its `key`."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found).select("node", "component")
     nodes = frames.materialize(
@@ -212,10 +212,11 @@ def _summarise(distinct: DataFrame, found: DataFrame) -> DataFrame:
         .selectExpr(
             "node AS key",
             "id",
+            "copies",
             "copies - 1 + ifnull(links, 0) AS n_links",
             "ifnull(component, node) AS component",
         )
     )
     firsts = frames.materialize(nodes.groupBy("component").agg(F.min("id").alias("component_id")))
     placed = salted_join(nodes, firsts, "component", spread_by="key")
-    return placed.select("key", "n_links", "component_id")
+    return placed.select("key", "n_links", "component_id", "copies")

@@ -8,6 +8,7 @@ from functools import partial, wraps
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.operators import skew
 from funnelhouse.session import cut_lineage, tidily
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,6 +59,23 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return keyed.join(results.withColumnRenamed("key", name), name, "left").drop(name)
 
 
+def attach_to_copies(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+    """Like `attach`, for written `results` that also say how many `copies` have each key.
+
+    The results of the most copied keys are broadcast, so these rows are not shuffled and meet in no
+    task, even if they are equal in every column. That takes a second scan if there are such keys.
+    """
+    much_copied = results.where(F.col("copies") > skew.ROWS_PER_SALT)
+    if much_copied.isEmpty():
+        return attach(rows, key, results.drop("copies"))
+    hot = much_copied.orderBy(F.desc("copies"), "key").limit(skew.MAX_HOT_KEYS)
+    name = spare_name(rows, "key")
+    few, every = (some.drop("copies").withColumnRenamed("key", name) for some in (hot, results))
+    keyed = rows.withColumn(name, key).drop(*every.drop(name).columns)
+    rest = keyed.join(F.broadcast(few), name, "anti").join(every, name, "left")
+    return keyed.join(F.broadcast(few), name).union(rest).drop(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and let Spark free the shuffles that led to them."""
     settings = rows.sparkSession.conf

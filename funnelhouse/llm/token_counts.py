@@ -33,8 +33,9 @@ def count_tokens(
     """
     spark, version = docs.sparkSession, tokenizer.version()
     digest = _digest(frames.text_of(text))
-    wanted = frames.materialize(docs.select(digest.alias("digest")).distinct())
-    misses = frames.materialize(wanted.join(_cached(spark, cache_path, version), "digest", "anti"))
+    wanted = frames.materialize(docs.groupBy(digest.alias("digest")).count())
+    known = _cached(spark, cache_path, version)
+    misses = frames.materialize(wanted.select("digest").join(known, "digest", "anti"))
     if not misses.isEmpty():
         texts = docs.select(digest.alias("digest"), frames.text_of(text).alias("text"))
         missing = texts.dropDuplicates(["digest"]).join(misses, "digest", "semi")
@@ -42,9 +43,9 @@ def count_tokens(
         counted.write.partitionBy("tokenizer").parquet(cache_path, mode="append")
 
     # Runs that overlap in time may each have appended the same entry.
-    stored = _cached(spark, cache_path, version).join(wanted, "digest", "semi")
-    counts = stored.groupBy(F.col("digest").alias("key")).agg(F.max("n_tokens").alias("n_tokens"))
-    return frames.attach(docs, digest, frames.materialize(counts))
+    stored = _cached(spark, cache_path, version).join(wanted, "digest")
+    counts = stored.groupBy("digest").max("n_tokens", "count").toDF("key", "n_tokens", "copies")
+    return frames.attach_to_copies(docs, digest, frames.materialize(counts))
 
 
 def _digest(text: Column) -> Column:
