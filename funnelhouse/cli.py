@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 from funnelhouse import defaults
 from funnelhouse.functions.classes import REGIONS
-from funnelhouse.functions.dates import UTC
+from funnelhouse.functions.dates import GRAINS, UTC
 from funnelhouse.jobs.exchange import uploads
 from funnelhouse.jobs.exchange.requests import Request, serve
 from funnelhouse.jobs.loading import derived, intake, scopes
@@ -19,6 +20,7 @@ from funnelhouse.jobs.upkeep import audit, refetch, writeback
 from funnelhouse.model import tables
 from funnelhouse.model.regional import RegionalWarehouse
 from funnelhouse.model.warehouse import StoredWarehouse, Warehouse, open_feeds, open_store
+from funnelhouse.operators.periods import PeriodTable
 from funnelhouse.periods import PRESETS, Period
 from funnelhouse.plans.registry import REPORTS
 from funnelhouse.session import build_session, run_together
@@ -102,6 +104,12 @@ def _report(options: argparse.Namespace) -> int:
         wh = RegionalWarehouse(wh, options.region)
     presets = options.preset or ["custom" if options.range else "last_30_days"]
     request = Request(presets, options.today, options.range, options.exchange_rate)
+    if options.calendar:
+        periods = wh.spark.read.csv(options.calendar, header=True, escape='"')
+        request = replace(request, calendar=PeriodTable.of(wh.spark, periods))
+    elif options.each:
+        buckets = Period.covering(request.periods().values()).split(options.each)
+        request = replace(request, calendar=PeriodTable.of(wh.spark, buckets))
     return 1 if serve(wh, options.names, request, options.out, options.format).errors else 0
 
 
@@ -195,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=("json", "csv"), default="json")
     command.add_argument("--preset", action="append", choices=PRESETS)
     command.add_argument("--range", type=_period, metavar="SINCE..UNTIL")
+    many = command.add_mutually_exclusive_group()
+    many.add_argument("--each", choices=GRAINS, help="cut the preset or range into such periods")
+    many.add_argument("--calendar", metavar="CSV", help="periods with the header tag,since,until")
     command.add_argument("--region", choices=REGIONS)
     command.add_argument("--complete-attribution", action="store_true", help="use all evidence")
     command.add_argument("--exchange-rate", type=Decimal, default=defaults.EXCHANGE_RATE)

@@ -1,4 +1,4 @@
-"""Run reports by name for period presets, and export their results."""
+"""Run reports by name for period presets or a whole calendar, and export their results."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelhouse.defaults import EXCHANGE_RATE
 from funnelhouse.functions.numbers import money
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import period_rows
+from funnelhouse.operators.periods import AnyPeriods, PeriodTable, period_rows
 from funnelhouse.operators.totals import add_up, stack
 from funnelhouse.periods import Period, Periods
 from funnelhouse.plans.registry import UnknownReportError, find_report
@@ -28,18 +28,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Request:
-    """The periods to report on. `custom` is the range that the preset 'custom' stands for."""
+    """The periods to report on. `custom` is the range that the preset 'custom' stands for.
+
+    A `calendar` of any number of periods takes the place of the presets, and its tags that of their
+    names.
+    """
 
     presets: Sequence[str]
     today: date
     custom: Period | None = None
     exchange_rate: Decimal = EXCHANGE_RATE
+    calendar: PeriodTable | None = None
 
     def periods(self) -> Periods:
         return {name: Period.from_preset(name, self.today, self.custom) for name in self.presets}
 
-    def periods_with_prior(self) -> Periods:
+    def periods_with_prior(self) -> AnyPeriods:
         """Each preset's period and the one before it, tagged 'preset/tag'."""
+        if self.calendar:
+            return self.calendar.with_prior()
         return {
             f"{preset}/{tag}": period
             for preset, current in self.periods().items()
@@ -65,6 +72,8 @@ def run_report(wh: Warehouse, name: str, request: Request) -> DataFrame:
     if "periods" in parameters:
         return _split_tag(report(wh, request.periods_with_prior(), **options))
     if "period" in parameters:
+        if request.calendar:
+            raise ValueError(f"{name} takes one period at a time, and so no calendar")
         runs = request.periods().items()
         return stack(*(_under(preset, report(wh, period, **options)) for preset, period in runs))
     return report(wh, **options)
@@ -114,6 +123,6 @@ def _under(preset: str, rows: DataFrame) -> DataFrame:
 
 
 def _split_tag(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "split_part(tag, '/', 1) AS preset", "split_part(tag, '/', 2) AS tag", "* EXCEPT (tag)"
-    )
+    """A calendar's own tags may hold a slash too, so the last one counts."""
+    preset, tag = "regexp_replace(tag, '/[a-z]+$', '')", "split_part(tag, '/', -1)"
+    return rows.selectExpr(f"{preset} AS preset", f"{tag} AS tag", "* EXCEPT (tag)")

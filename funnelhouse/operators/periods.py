@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.columns import ColumnLike, as_column, named, sql_literal
 from funnelhouse.operators.skew import replicated_join
 from funnelhouse.operators.totals import one_row
-from funnelhouse.periods import Period, Periods, tagged
+from funnelhouse.periods import CURRENT, PRIOR, Period, Periods, tagged
 
 # The index is broadcast if the periods together have no more days than this.
 MAX_BROADCAST_DAYS = 500_000
@@ -49,6 +49,14 @@ class PeriodTable:
             return cls._from_rows(periods)
         return cls._from_list(spark, periods if isinstance(periods, Mapping) else tagged(periods))
 
+    def with_prior(self) -> PeriodTable:
+        """Each period as 'tag/current', and the equally long one before it as 'tag/prior'."""
+        current = self.rows.withColumn("tag", F.expr(f"tag || '/{CURRENT}'"))
+        prior = self.rows.selectExpr(
+            f"tag || '/{PRIOR}'", "since - (datediff(until, since) + 1)", "since - 1"
+        )
+        return self._from_rows(current.union(prior))
+
     def holding(self, rows: DataFrame, day: ColumnLike, name: str) -> DataFrame:
         """Add the column `name`: the list, which may be empty, of periods that hold the `day`."""
         dated = rows.withColumn("_day", as_column(day))
@@ -100,7 +108,7 @@ def period_rows(spark: SparkSession, periods: AnyPeriods) -> DataFrame:
     """One row per period: `tag`, `since` and `until`."""
     if isinstance(periods, PeriodTable):
         return periods.rows
-    return for_each_period(one_row(spark), periods)
+    return _for_each_period(one_row(spark), periods)
 
 
 def tag_periods(rows: DataFrame, day: ColumnLike, periods: AnyPeriods) -> DataFrame:
@@ -110,6 +118,20 @@ def tag_periods(rows: DataFrame, day: ColumnLike, periods: AnyPeriods) -> DataFr
     return for_likely_periods(rows, periods, [day]).where(in_own_period(day))
 
 
+def tag_periods_and_overall(rows: DataFrame, day: ColumnLike, periods: AnyPeriods) -> DataFrame:
+    """The rows of `tag_periods`, and every row once more with a null `tag`, `since` and `until`.
+
+    One pass then gives a key's figures within each period and over all time, and the latter need
+    not be repeated for every period.
+    """
+    if isinstance(periods, PeriodTable):
+        likely = periods.holding(rows, day, "_periods")
+    else:
+        likely = rows.withColumn("_periods", _listed(periods))
+    met = likely.select("*", F.inline(F.array_append("_periods", F.lit(None)))).drop("_periods")
+    return met.where(F.isnull("tag") | in_own_period(day))
+
+
 def for_likely_periods(
     rows: DataFrame, periods: AnyPeriods, days: Sequence[ColumnLike], *lists: str
 ) -> DataFrame:
@@ -118,7 +140,7 @@ def for_likely_periods(
     Of listed periods a row gets all, so the caller still has to test them.
     """
     if not isinstance(periods, PeriodTable):
-        return for_each_period(rows, periods)
+        return _for_each_period(rows, periods)
     held = [f"_periods_{n}" for n in range(len(days))]
     for day, name in zip(days, held):
         rows = periods.holding(rows, day, name)
@@ -148,11 +170,6 @@ def greatest_by_period(
     )
 
 
-def for_each_period(rows: DataFrame, periods: Periods) -> DataFrame:
-    """Every row once per listed period, with that period's `tag`, `since` and `until`."""
-    return rows.select("*", F.inline(_listed(periods)))
-
-
 def in_own_period(day: ColumnLike) -> Column:
     """Whether `day` lies in the period that the row was given."""
     return as_column(day).between(F.col("since"), F.col("until"))
@@ -170,6 +187,10 @@ def day_rows(spark: SparkSession, period: Period, name: str) -> DataFrame:
     return one_row(spark).select(F.explode(days).alias(name))
 
 
+def _for_each_period(rows: DataFrame, periods: Periods) -> DataFrame:
+    return rows.select("*", F.inline(_listed(periods)))
+
+
 def _listed(periods: Periods) -> Column:
     entries = [F.struct(F.lit(tag), F.lit(p.since), F.lit(p.until)) for tag, p in periods.items()]
     return F.array(*entries).cast(_PERIOD_LIST)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
@@ -14,10 +14,16 @@ from funnelhouse.functions.stages import in_pipeline
 from funnelhouse.functions.text import filled_or, is_filled, is_one_of, trimmed
 from funnelhouse.functions.tracking import campaign_of, campaign_with_ad
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import for_each_period, in_own_period, period_rows, tag_periods
+from funnelhouse.operators.periods import (
+    AnyPeriods,
+    period_rows,
+    span_of,
+    tag_periods,
+    tag_periods_and_overall,
+)
 from funnelhouse.operators.skew import salted_join
 from funnelhouse.operators.totals import add_up
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period
 from funnelhouse.plans.ads.delivery import LEAD_OBJECTIVES
 from funnelhouse.plans.per_contact import per_contact, with_contact
 
@@ -30,32 +36,17 @@ def _deal_campaign() -> Column:
     return trimmed(campaign_of(filled_or(trimmed("source"), V.NONE)))
 
 
-def aligned_social_leads(wh: Warehouse, periods: Periods) -> DataFrame:
+def aligned_social_leads(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Social leads counted the way the ad network counts them, beside its own figure.
 
     The network counts every form. So beside new deals, this counts old deals whose contact sent
     a form again, and new contacts for whom no deal was opened.
     """
-    added, created = utc_day("date_added"), utc_day("created_at")
-    per_period = add_up(
-        ["contact_id", "tag"],
-        for_each_period(wh.contacts.where(_is_social()), periods).select(
-            "contact_id", "tag", *named(social=F.lit(True), added=in_own_period(added))
-        ),
-        for_each_period(wh.whole.opportunities, periods).select(
-            "contact_id",
-            "tag",
-            *named(deals=F.lit(True), new=in_own_period(created), old=created < F.col("since")),
-        ),
-        tag_periods(wh.whole.forms, utc_day("submitted_at"), periods).selectExpr(
-            "contact_id", "tag", "true AS forms"
-        ),
-    )
-    ads = tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
+    ads = tag_periods(wh.ad_days(span_of(periods)), "report_date", periods)
     totals = add_up(
         ["tag"],
         period_rows(wh.spark, periods).select("tag"),
-        per_period.where("social > 0").selectExpr(
+        _social_activity(wh, periods).selectExpr(
             "tag",
             "new AS opps_in_range",
             "IF(forms > 0, old, 0) AS returning_opps",
@@ -70,7 +61,33 @@ def aligned_social_leads(wh: Warehouse, periods: Periods) -> DataFrame:
     )
 
 
-def cost_per_social_deal(wh: Warehouse, periods: Periods) -> DataFrame:
+def _social_activity(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
+    """Per social contact and period in which they were `added`, sent `forms` or got `new` deals.
+
+    `deals` counts all that the contact has, and `old` those from before the period. Both come from
+    the contact's deals per day, so no deal is paired with a period that does not hold it.
+    """
+    added, created, in_period = utc_day("date_added"), utc_day("created_at"), F.isnotnull("tag")
+    social = tag_periods_and_overall(wh.contacts.where(_is_social()), added, periods)
+    deals = tag_periods_and_overall(wh.whole.opportunities, created, periods)
+    dated = deals.withColumn("since", F.ifnull("since", created))
+    forms = tag_periods(wh.whole.forms, utc_day("submitted_at"), periods)
+    keys = ["contact_id", "tag", "since"]
+    activity = add_up(
+        keys,
+        social.select(*keys, *named(social=F.lit(True), added=in_period)),
+        dated.select(*keys, *named(deals=~in_period, new=in_period)),
+        forms.selectExpr(*keys, "true AS forms"),
+    )
+    by_day = Window.partitionBy("contact_id").orderBy(F.unix_date("since"))
+    all_time = by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.sum(name).over(all_time) for name in ("social", "deals")}
+    totals["old"] = F.sum(F.when(F.isnotnull("since"), F.col("deals"))).over(earlier)
+    return activity.withColumns(totals).where(in_period & (F.col("social") > 0))
+
+
+def cost_per_social_deal(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
     """Spend on lead campaigns per new education deal whose contact first came through an ad.
 
     This is the cost per lead by the CRM's count, as a check on the ad network's own.
@@ -79,7 +96,7 @@ def cost_per_social_deal(wh: Warehouse, periods: Periods) -> DataFrame:
     opened = tag_periods(in_education, utc_day("created_at"), periods)
     from_ads = wh.contacts.where(is_one_of("first_source", V.PAID_SOCIAL, "paid_social"))
     deals = add_up(["contact_id", "tag"], opened.selectExpr("contact_id", "tag", "true AS deals"))
-    ads = wh.ad_days(*periods.values()).where(F.col("objective").isin(*LEAD_OBJECTIVES))
+    ads = wh.ad_days(span_of(periods)).where(F.col("objective").isin(*LEAD_OBJECTIVES))
     totals = add_up(
         ["tag"],
         period_rows(wh.spark, periods).select("tag"),

@@ -75,12 +75,12 @@ def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_lead_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, conversions and cost by region and source, this month and in the prior period."""
     wh = open_feeds(spark, data_dir)
-    return regions.regional_lead_scorecard(wh, REPORT_MONTH, TODAY, EXCHANGE_RATE)
+    return regions.regional_lead_scorecard(wh, REPORT_MONTH.with_prior(), TODAY, EXCHANGE_RATE)
 
 
 def lead_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """That scorecard's leads of the month by source and by the consultant they booked."""
-    return regions.lead_breakdown(open_feeds(spark, data_dir), REPORT_MONTH)
+    return regions.lead_breakdown(open_feeds(spark, data_dir), REPORT_MONTH.alone()).drop("tag")
 
 
 def daily_leads_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:

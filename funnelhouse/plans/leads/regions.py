@@ -14,9 +14,8 @@ from funnelhouse.functions.columns import each_of, named
 from funnelhouse.functions.numbers import converted, or_zero, ratio
 from funnelhouse.functions.stages import has_status
 from funnelhouse.model.warehouse import Warehouse
-from funnelhouse.operators.periods import period_rows, tag_periods
-from funnelhouse.operators.totals import add_up, and_total, each_label, one_row, stack, with_totals
-from funnelhouse.periods import Period, Periods
+from funnelhouse.operators.periods import AnyPeriods, period_rows, span_of, tag_periods
+from funnelhouse.operators.totals import add_up, and_total, each_label, stack, with_totals
 from funnelhouse.plans.leads.attribution import (
     SOURCE_GROUPS,
     headline_totals,
@@ -46,15 +45,15 @@ _SHARED_COLUMNS = {
 
 
 def regional_lead_scorecard(
-    wh: Warehouse, period: Period, today: date, exchange_rate: Decimal
+    wh: Warehouse, periods: AnyPeriods, today: date, exchange_rate: Decimal
 ) -> DataFrame:
-    """Headline leads, conversions and cost by region and source, now and in the prior period.
+    """Headline leads, conversions and cost by period, region and source.
 
     People belong to the region of their city, and spend to the one that its account is named after.
     Queries, spend and cost per lead are given only in a region's total.
     """
     figures = list(lead_figures(today))
-    totals = _regional_totals(wh.sharing(**_SHARED_COLUMNS), period.with_prior(), today)
+    totals = _regional_totals(wh.sharing(**_SHARED_COLUMNS), periods, today)
     is_total = F.col("source_group") == V.TOTAL
     spend = F.when(is_total, converted("spend", exchange_rate))
     regions_leads = F.max("leads").over(Window.partitionBy("tag", "region"))
@@ -71,8 +70,8 @@ def regional_lead_scorecard(
     )
 
 
-def lead_breakdown(wh: Warehouse, period: Period) -> DataFrame:
-    """The scorecard's leads by source, and the booked ones by consultant, with their totals."""
+def lead_breakdown(wh: Warehouse, periods: AnyPeriods) -> DataFrame:
+    """Each period's scorecard leads by source, and the booked ones by consultant, with totals."""
     figures = {
         "leads": F.lit(True),
         "lost_leads": has_status("lost"),
@@ -83,23 +82,25 @@ def lead_breakdown(wh: Warehouse, period: Period) -> DataFrame:
         "source": source_group(groups=BREAKDOWN_GROUPS),
         "consultant": F.col("consultant_id"),
     }
-    leads = wh.catalog.with_consultant(by_complete_ladder(wh, period.alone())).withColumns(sections)
+    leads = wh.catalog.with_consultant(by_complete_ladder(wh, periods)).withColumns(sections)
     counts = (
-        headline_totals(wh, leads, list(sections), **figures)
-        .unpivot(list(figures), list(sections), "section", "label")
+        headline_totals(wh, leads, ["tag", *sections], **figures)
+        .unpivot(["tag", *figures], list(sections), "section", "label")
         .dropna(subset="label")
     )
+    tags = period_rows(wh.spark, periods).select("tag")
+    roster = wh.catalog.consultants().agg(F.collect_list("consultant_id")).scalar()
     labels = stack(
-        one_row(wh.spark).select(each_label(sections).alias("section")),
-        wh.catalog.consultants().selectExpr("'consultant' AS section", "consultant_id AS label"),
+        tags.withColumn("section", each_label(sections)),
+        tags.withColumns({"section": F.lit("consultant"), "label": F.explode(roster)}),
     )
-    all_leads = F.max("leads").over(Window.partitionBy())
-    levels = with_totals(stack(counts, labels), ["label"], V.TOTAL, per=["section"])
+    all_leads = F.max("leads").over(Window.partitionBy("tag"))
+    levels = with_totals(stack(counts, labels), ["label"], V.TOTAL, per=["tag", "section"])
     totals = levels.dropna(subset="label").drop("level")
     return totals.withColumn("lead_share", ratio("leads", all_leads))
 
 
-def _regional_totals(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
+def _regional_totals(wh: Warehouse, periods: AnyPeriods, today: date) -> DataFrame:
     """Zero-filled sums per `tag`, `region` or all regions, and `source_group` or all groups."""
 
     def placed(people: DataFrame, source: str) -> DataFrame:
@@ -117,7 +118,7 @@ def _regional_totals(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
     people = people.withColumn("region", and_total("region", V.ALL))
 
     account = F.col("account_label")
-    ads = tag_periods(wh.ad_days(*periods.values()), "report_date", periods)
+    ads = tag_periods(wh.ad_days(span_of(periods)), "report_date", periods)
     spend = wh.catalog.with_account_label(ads).select(
         "tag", "spend", F.lit(V.TOTAL).alias("source_group"),
         each_of(F.lit(V.ALL), F.when(account.isin(*REGIONS), account)).alias("region"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse import vocabulary as V
@@ -16,17 +16,23 @@ from funnelhouse.functions.numbers import money, ratio
 from funnelhouse.functions.stages import in_pipeline, is_enrolled, is_visa_booked
 from funnelhouse.model.warehouse import Warehouse
 from funnelhouse.operators.latest import first_per_key
-from funnelhouse.operators.periods import for_each_period, in_own_period, period_rows, tag_periods
+from funnelhouse.operators.periods import (
+    AnyPeriods,
+    period_rows,
+    tag_periods,
+    tag_periods_and_overall,
+)
 from funnelhouse.operators.totals import add_up, and_total, each_label, stack
-from funnelhouse.periods import Period, Periods
+from funnelhouse.periods import Period
 from funnelhouse.plans.ads.campaigns import campaign_performance
 from funnelhouse.plans.staff.consultants import consultant_meetings
 
 
-def executive_cards_by_region(wh: Warehouse, periods: Periods, today: date) -> DataFrame:
+def executive_cards_by_region(wh: Warehouse, periods: AnyPeriods, today: date) -> DataFrame:
     """Education leads, bookings, shows and conversions per period and region, by UTC day."""
-    is_new, in_education = in_own_period(utc_day("created_at")), in_pipeline(V.EDUCATION)
-    deals = for_each_period(wh.whole.deals, periods).where(is_new | in_education)
+    is_new, in_education = F.isnotnull("tag"), in_pipeline(V.EDUCATION)
+    dated = tag_periods_and_overall(wh.whole.deals, utc_day("created_at"), periods)
+    deals = dated.where(is_new | in_education)
     deal_counts = named(
         education_deals=in_education,
         leads=is_new & in_education,
@@ -50,8 +56,11 @@ def executive_cards_by_region(wh: Warehouse, periods: Periods, today: date) -> D
         keys, deals.select(*keys, *deal_counts), bookings.select(*keys, *booking_counts)
     )
     regions = wh.contacts.select("contact_id", region("city").alias("region"))
+    all_time = Window.partitionBy("contact_id")
     figures = (
-        contacts.join(regions, "contact_id")
+        contacts.withColumn("education_deals", F.max("education_deals").over(all_time))
+        .dropna(subset="tag")
+        .join(regions, "contact_id")
         .withColumn("region", and_total("region", V.ALL))
         .selectExpr(
             "tag", "region", "leads", "value AS opportunity_value",

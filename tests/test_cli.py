@@ -74,6 +74,28 @@ def test_an_unknown_report_fails_the_run_but_not_the_other_reports(landing, tmp_
     assert periods == {("last_7_days", "prior"), ("last_30_days", "current")}
 
 
+def test_a_report_runs_for_each_week_or_for_a_calendar_file(landing, tmp_path, caplog):
+    for day, spend in (("2026-07-05", "1.00"), ("2026-07-06", "2.00"), ("2026-07-13", "4.00")):
+        landing.ad_day("Spring", day, spend)
+    terms = tmp_path / "terms.csv"
+    terms.write_text("tag,since,until\n26/a,2026-07-06,2026-07-31\nall,2026-01-01,2026-12-31\n")
+
+    def run(out: str, *arguments: str) -> tuple[int, list[tuple]]:
+        status = main(["report", *arguments, "--landing", landing.write(), "--out", out])
+        totals = [r for r in exported(Path(out) / "ad_scorecard") if r["account_label"] == "All"]
+        return status, sorted((row["preset"], row["tag"], row["spend"]) for row in totals)
+
+    weekly = ["--range", "2026-07-06..2026-07-19", "--each", "week"]
+    assert run(f"{tmp_path}/weeks", "ad_scorecard", *weekly) == (0, [
+        ("2026-07-06..2026-07-12", "current", 2), ("2026-07-06..2026-07-12", "prior", 1),
+        ("2026-07-13..2026-07-19", "current", 4), ("2026-07-13..2026-07-19", "prior", 2),
+    ])
+    assert run(f"{tmp_path}/terms", "ad_scorecard", "stage_dwell", "--calendar", str(terms)) == (
+        1, [("26/a", "current", 6), ("26/a", "prior", 1), ("all", "current", 7)]
+    )
+    assert "stage_dwell takes one period at a time" in caplog.text
+
+
 def test_a_csv_file_is_taken_in_reconciled_and_compared_by_its_path(landing, tmp_path, capsys):
     landing.contact("c1")
     people, report = tmp_path / "people.csv", tmp_path / "report.csv"

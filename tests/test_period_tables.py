@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 import re
 from datetime import date, timedelta
@@ -10,11 +11,20 @@ from decimal import Decimal
 import pytest
 
 from funnelhouse import Period, open_feeds, plain_sql
+from funnelhouse.jobs.exchange.requests import Request, run_report
 from funnelhouse.operators import periods as periods_module
-from funnelhouse.operators.periods import PeriodTable, day_rows, tag_periods
+from funnelhouse.operators.periods import (
+    PeriodTable,
+    day_rows,
+    tag_periods,
+    tag_periods_and_overall,
+)
 from funnelhouse.plans.ads.delivery import ad_scorecard
+from funnelhouse.plans.ads.social import aligned_social_leads
 from funnelhouse.plans.leads.cohort import cohorts
+from funnelhouse.plans.registry import REPORTS
 from funnelhouse.plans.reviews.periodic import period_figures, period_lead_metrics
+from funnelhouse.session import run_together
 from tests.support.compare import assert_same_rows, dicts, physical_plan, run_sql, tuples
 from tests.support.landing import JULY, JUNE, TODAY
 
@@ -52,6 +62,58 @@ def test_no_periods_give_no_rows(spark):
         assert tag_periods(rows, "day", PeriodTable.of(spark, none)).count() == 0
 
 
+def test_overall_rows_come_once_beside_those_of_each_period(spark):
+    listed = {"July": JULY, "both": Period.covering([JUNE, JULY])}
+    days = [JULY.since, JUNE.until, TODAY, None]
+    rows = spark.createDataFrame(enumerate(days), "id int, day date")
+    for periods in (listed, PeriodTable.of(spark, listed)):
+        assert tuples(tag_periods_and_overall(rows, "day", periods), "id", "tag") == [
+            (0, "July"), (0, "both"), (0, None), (1, "both"), (1, None), (2, None), (3, None)
+        ]
+
+
+def test_each_period_of_a_table_gets_its_own_prior(spark):
+    table = PeriodTable.of(spark, {"July": JULY, "today": Period(TODAY, TODAY)}).with_prior()
+    assert tuples(table.rows) == [
+        ("July/current", JULY.since, JULY.until),
+        ("July/prior", date(2026, 5, 31), JUNE.until),
+        ("today/current", TODAY, TODAY),
+        ("today/prior", date(2026, 8, 4), date(2026, 8, 4)),
+    ]
+    assert (table.span, table.days) == (Period(date(2026, 5, 31), TODAY), 64)
+
+
+def test_a_period_gives_the_same_rows_among_400_others_as_alone(spark, messy_dir):
+    weeks = {f"{n}/week": Period.ending(TODAY - timedelta(n), 7) for n in range(400)}
+    calendar = PeriodTable.of(spark, {**weeks, "custom": JULY})
+    requests = [Request([], TODAY, calendar=calendar), Request(["custom"], TODAY, JULY)]
+    wh = open_feeds(spark, messy_dir)
+
+    def check(name: str) -> None:
+        among, alone = (run_report(wh, name, request) for request in requests)
+        of_july = [row for row in dicts(among) if row["preset"] not in weeks]
+        assert of_july, name
+        assert_same_rows(of_july, dicts(alone))
+
+    names = [name for name in REPORTS if "periods" in inspect.signature(REPORTS[name]).parameters]
+    assert {"regional_lead_scorecard", "lead_breakdown", "executive_cards_by_region"} < set(names)
+    run_together(spark, check, names)
+
+
+def test_a_deal_is_new_in_its_own_period_and_returns_only_in_later_ones(landing):
+    landing.contact("c1", "2026-07-01", attributions=[{"utm_session_source": "Paid Social"}])
+    landing.contact("c2", "2026-07-03", attributions=[{"utm_session_source": "Paid Social"}])
+    for created in ("2026-07-02", "2026-07-02", "2026-07-04"):
+        landing.deal("c1", created=created)
+    landing.deal("c1", created_at=None)
+    for sent in ("2026-07-01", "2026-07-02", "2026-07-04", "2026-07-05"):
+        landing.form("c1", sent)
+    days = PeriodTable.of(landing.spark, Period.ending(date(2026, 7, 5), 5).split("day"))
+    aligned = aligned_social_leads(landing.warehouse(), days)
+    counts = tuples(aligned, "tag", "opps_in_range", "returning_opps", "contacts_no_opp")
+    assert [row[1:] for row in counts] == [(0, 0, 0), (2, 0, 0), (0, 0, 1), (1, 2, 0), (0, 3, 0)]
+
+
 def test_a_table_gives_the_cohorts_and_totals_that_listed_periods_give(spark, messy_dir):
     wh = open_feeds(spark, messy_dir)
     listed = {"June": JUNE, "July's": JULY, "week": Period.ending(TODAY, 7)}
