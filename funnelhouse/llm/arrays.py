@@ -6,11 +6,15 @@ A *ragged* array is flat `values` with `bounds`: row `i` is `values[bounds[i] :
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A compressed row starts with its plain size, in this many bytes.
+_SIZE_BYTES = 4
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -58,6 +62,34 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
+def compress(values: np.ndarray, bounds: np.ndarray, as_gaps: bool = False) -> pa.Array:
+    """A ragged array of unsigned numbers or flags as one compressed binary per row, without loss.
+
+    Rows that ascend shrink most if they are kept `as_gaps` from each number to the next.
+    """
+    codec, blobs = pa.Codec("zstd"), []
+    for start, end in pairwise(bounds.tolist()):
+        row = values[start:end].copy()
+        if as_gaps:
+            row[1:] -= values[start:end][:-1]
+        # Bytes of the same significance go together, so that the high ones form runs of zeros.
+        plain = row.view(np.uint8).reshape(-1, row.itemsize).tobytes("F")
+        blobs.append(len(plain).to_bytes(_SIZE_BYTES) + codec.compress(plain, asbytes=True))
+    return pa.array(blobs, pa.binary())
+
+
+def decompress(
+    blobs: pa.Array | pa.ChunkedArray, dtype: type, as_gaps: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ragged array of `dtype` that `compress` was given."""
+    codec, width, rows = pa.Codec("zstd"), np.dtype(dtype).itemsize, []
+    for blob in blobs.to_pylist():
+        plain = codec.decompress(blob[_SIZE_BYTES:], int.from_bytes(blob[:_SIZE_BYTES]))
+        row = np.frombuffer(plain, np.uint8).reshape(width, -1).ravel("F").view(dtype)
+        rows.append(row.cumsum(dtype=dtype) if as_gaps else row)
+    return np.concatenate([np.zeros(0, dtype), *rows]), bounds_of(list(map(len, rows)))
+
+
 def slabs(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut the rows into slices of about `size` bytes of text, which bounds working memory."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -1,4 +1,8 @@
-"""Find the phrases whose words belong together, in each language."""
+"""Find the phrases whose words belong together, in each language.
+
+Tables of phrases are always joined by a shuffle. Spark would choose a broadcast by the size of
+their compressed files, but the hash table that the driver then builds can be fifty times as large.
+"""
 
 from __future__ import annotations
 
@@ -59,7 +63,7 @@ def score_phrases(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     )
     known = counts.select(*named(key=_key(F.col("phrase")), found="count"))
     # A common word is a part of very many phrases, and the empty phrase of all.
-    answered = salted_join(asked, known, "key", spread_by="phrase")
+    answered = salted_join(asked, known, "key", spread_by="phrase", always_shuffle=True)
 
     names = ("left_count", "right_count", "n_words")
     phrase = ("lang", "phrase", "count")
@@ -102,7 +106,8 @@ def _not_nested(counts: DataFrame, max_words: int, nested_percent: int) -> DataF
     held = phrases.select("lang", each_of(*inner).alias("phrase"), "count")
     longer = held.groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
     stands_alone = F.isnull("longer") | (100 * F.col("longer") < nested_percent * F.col("count"))
-    return phrases.join(longer, ["lang", "phrase"], "left").where(stands_alone).drop("longer")
+    compared = phrases.join(longer.hint("merge"), ["lang", "phrase"], "left")
+    return compared.where(stands_alone).drop("longer")
 
 
 def _key(phrase: Column) -> Column:

@@ -108,7 +108,10 @@ def frequent_ngrams(
 
     dictionary = chunk_dictionary(texts, max_words - 1, chunk_words)
     schema = "lang string, phrase binary, count long"
-    parts = with_corpus_counts(dictionary, fingerprints, spell_out, schema, np.uint32, min_count)
+    # With several fingerprints to a word, each hop would otherwise take more disk than the corpus.
+    parts = with_corpus_counts(
+        dictionary, fingerprints, spell_out, schema, np.uint32, min_count, compressed=True
+    )
     phrases = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
     return phrases.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 

@@ -89,6 +89,7 @@ class Hop:
     stride: int
     value_type: type
     count_type: type
+    compressed: bool = False
 
     def parcels(self, node: int, values: np.ndarray, counts: np.ndarray) -> pa.Table:
         """What a node sends of its distinct `values`, which are in ascending order."""
@@ -99,26 +100,26 @@ class Hop:
             {
                 "sender": np.full(len(starts), node, np.int32),
                 "receiver": node + (digits[starts] - node // self.stride % self.base) * self.stride,
-                "values": arrays.pack(values.astype(self.value_type), bounds),
-                "counts": arrays.pack(self.saturated(counts), bounds),
+                "values": self._pack(values.astype(self.value_type), bounds, as_gaps=True),
+                "counts": self._pack(self.saturated(counts), bounds),
             }
         )
 
     def opened(self, parcels: pa.Table) -> Weighted:
-        values, _ = arrays.unpack(parcels["values"], self.value_type)
-        return Weighted(values, arrays.unpack(parcels["counts"], self.count_type)[0])
+        values, _ = self._unpack(parcels["values"], self.value_type, as_gaps=True)
+        return Weighted(values, self._unpack(parcels["counts"], self.count_type)[0])
 
     def answers(self, parcels: pa.Table, tally_of: Callable[[Weighted], Tally]) -> pa.Table:
         """One answer to each parcel that a node got. The lowest sender has the first place."""
         parcels = parcels.sort_by("sender")
         tally = tally_of(self.opened(parcels))
-        _, bounds = arrays.unpack(parcels["counts"], self.count_type)
+        _, bounds = self._unpack(parcels["counts"], self.count_type)
         return pa.table(
             {
                 "sender": parcels["sender"],
                 "receiver": parcels["receiver"],
-                "counts": arrays.pack(tally.counts, bounds),
-                "is_first": arrays.pack(tally.is_first, bounds),
+                "counts": self._pack(tally.counts, bounds),
+                "is_first": self._pack(tally.is_first, bounds),
             }
         )
 
@@ -126,21 +127,35 @@ class Hop:
         """Spread the answers to a node's parcels over the values that it made them from."""
         in_order = answers.sort_by("receiver")
         group, is_first_here = _groups(values)
-        counts, _ = arrays.unpack(in_order["counts"], self.count_type)
-        is_first_node, _ = arrays.unpack(in_order["is_first"], np.bool_)
+        counts, _ = self._unpack(in_order["counts"], self.count_type)
+        is_first_node, _ = self._unpack(in_order["is_first"], np.bool_)
         return Tally(counts[group], is_first_node[group] & is_first_here)
 
     def saturated(self, counts: np.ndarray) -> np.ndarray:
         return counts.clip(max=np.iinfo(self.count_type).max).astype(self.count_type)
 
+    def _pack(self, values: np.ndarray, bounds: np.ndarray, as_gaps: bool = False) -> pa.Array:
+        if self.compressed:
+            return arrays.compress(values, bounds, as_gaps)
+        return arrays.pack(values, bounds)
 
-def route(shards: int, sent_as: type = np.uint64, count_type: type = np.uint32) -> list[Hop]:
+    def _unpack(
+        self, blobs: pa.ChunkedArray, dtype: type, as_gaps: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        if self.compressed:
+            return arrays.decompress(blobs, dtype, as_gaps)
+        return arrays.unpack(blobs, dtype)
+
+
+def route(
+    shards: int, sent_as: type = np.uint64, count_type: type = np.uint32, compressed: bool = False
+) -> list[Hop]:
     """The fewest hops that lead from every shard to at least as many ranges."""
     hops = next(count for count in itertools.count(1) if FAN_OUT**count >= shards)
     base = next(base for base in itertools.count(1) if base**hops >= shards)
     # Until the last hop a value has to carry its range with it.
     return [
-        Hop(base**hops, base, base**digit, np.uint64 if digit else sent_as, count_type)
+        Hop(base**hops, base, base**digit, np.uint64 if digit else sent_as, count_type, compressed)
         for digit in reversed(range(hops))
     ]
 
@@ -172,14 +187,16 @@ def with_corpus_counts(
     schema: StructType | str,
     sent_as: type,
     count_up_to: int = _MAX_COUNT,
+    compressed: bool = False,
 ) -> DataFrame:
     """Count the 64-bit `fingerprints` of all shards, then let each shard `decide` on its rows.
 
     `decide` gets the rows and a function that turns the same fingerprints, in any order, into
     their tally. With `sent_as=np.uint32` only the range and the low half of a fingerprint travel,
     so a count may be too high. It is never too low, but may stop rising at `count_up_to`.
+    Parcels and answers that travel `compressed` give the same tally for less disk and more CPU.
     """
-    hops = route(shards.count, sent_as, np.min_scalar_type(count_up_to).type)
+    hops = route(shards.count, sent_as, np.min_scalar_type(count_up_to).type, compressed)
     first = hops[0]
 
     def send(rows: pa.Table) -> pa.Table:

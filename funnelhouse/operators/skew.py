@@ -39,16 +39,20 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    always_shuffle: bool = False,
 ) -> DataFrame:
     """Inner or left join to a `lookup` with one row per key, splitting only the hot keys.
 
     `spread_by` is a column of `rows` that varies within a key, such as its id. Finding the hot
-    keys takes one more pass over the key column, unless `hot` already lists them.
+    keys takes one more pass over the key column, unless `hot` already lists them. With
+    `always_shuffle` neither side is broadcast, however small Spark takes it to be.
     """
     hot = F.broadcast(hot_keys(rows, key) if hot is None else hot)
     salts = F.ifnull("salts", F.lit(1))
     salted_rows = _with_salt(rows.join(hot, key, "left"), key, spread_by, salts)
     copies = _with_every_salt(lookup.join(hot, key, "left"), salts)
+    if always_shuffle:
+        copies = copies.hint("merge")
     return salted_rows.join(copies, [key, "_salt"], how).drop("salts", "_salt")
 
 

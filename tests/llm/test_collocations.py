@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
-from funnelhouse.llm import prefix_free, queries
+from funnelhouse.llm import frames, prefix_free, queries, shards
 from funnelhouse.llm.collocations import best_per_language, mine_collocations, score_phrases
 from tests.llm.support import prose, sql_rows, with_clashing_columns
+from tests.support.compare import physical_plan, subtrees
 
 SCHEMA = "lang string, text string"
 COUNTS = "lang string, phrase string, count long"
@@ -78,6 +79,30 @@ def test_collocations_equal_brute_force(spark, max_words, min_count):
     assert sorted(found.collect()) == brute_force(odd_corpus(), max_words, min_count)
 
 
+def test_collocations_equal_brute_force_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_OUT", 2)
+    found = mine_collocations(spark.createDataFrame(odd_corpus(), SCHEMA).coalesce(2), 3, 4)
+    assert sorted(found.collect()) == brute_force(odd_corpus(), 3, 4)
+
+
+def test_no_table_of_phrases_is_broadcast_however_small_its_files_are(spark, monkeypatch):
+    plans, write = [], frames.cut_lineage
+
+    def record(rows):
+        # Adaptive execution may turn to a broadcast late, so the plan is read after a run.
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frames, "cut_lineage", record)
+    found = mine_collocations(spark.createDataFrame([("en", "new york city. " * 10)], SCHEMA))
+    assert found.collect() == [("en", "new york city", 10, 10, 10, 30, 1_000_000)]
+    joins = re.findall(r"BroadcastHashJoin .*", "\n".join(plans))
+    assert [join for join in joins if "phrase#" in join or "_salt#" in join] == []
+    broadcasts = [tree for plan in plans for tree in subtrees(plan, "BroadcastExchange")]
+    assert broadcasts and all("TakeOrderedAndProject" in tree for tree in broadcasts)
+
+
 def test_a_very_long_text_of_one_word_counts_its_overlaps(spark):
     docs = spark.createDataFrame([("en", "La " * 1_000_000), ("en", "")], SCHEMA)
     assert mine_collocations(docs, min_count=300).collect() == [

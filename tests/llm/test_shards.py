@@ -62,6 +62,24 @@ def test_counts_are_the_same_over_any_number_of_hops(spark, monkeypatch, fan_out
     assert sorted(row.value for row in found if row.is_first) == sorted(totals)
 
 
+@pytest.mark.parametrize("dtype, as_gaps", [(np.uint64, True), (np.uint32, True), (bool, False)])
+@pytest.mark.parametrize("lengths", [[], [0], [1, 0, 5, 2]])
+def test_compression_loses_nothing(dtype, as_gaps, lengths):
+    extremes = np.array([2**64 - 1, 0, 2**64 - 1, 7, 7, 1, 2**63, 0], np.uint64)
+    values, bounds = extremes[: sum(lengths)].astype(dtype), arrays.bounds_of(lengths)
+    back = arrays.decompress(arrays.compress(values, bounds, as_gaps), dtype, as_gaps)
+    assert [each.tolist() for each in back] == [values.tolist(), bounds.tolist()]
+
+
+def test_compressed_parcels_of_a_first_hop_take_under_half_the_space():
+    plain, small = (route(513, np.uint32, np.uint8, compressed)[0] for compressed in (False, True))
+    hashes = arrays.scramble(np.arange(300_000, dtype=np.uint64))
+    values = np.unique(shards_module._shorten(hashes, plain.ranges, np.uint32))
+    parcels = small.parcels(5, values, np.ones(len(values)))
+    assert np.array_equal(small.opened(parcels).values, values)
+    assert 2 * parcels.nbytes < plain.parcels(5, values, np.ones(len(values))).nbytes
+
+
 def test_only_heavily_repeated_rows_are_reduced(spark):
     docs = documents(spark, [(1, "often")] * 17 + [(2, "rarely")] * 16 + [(3, None)])
     texts, total_bytes = keyed_texts(docs, "doc_id", "text")
