@@ -147,13 +147,16 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document as `spans` of the form kind:start:end.
 
-    The counts and `base_sha256` cover only what the rules find, and not the random strings that the
-    character models add.
+    A span is a whole match, so that of an assignment starts at its name. The counts and
+    `base_sha256` cover only what the rules find, and not the random strings that the character
+    models add.
     """
 
+    def span(secret: Column) -> Column:
+        return F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(secrets, span), ",")
 
     def count(kind: str) -> Column:
         of_kind = F.filter("secrets", lambda secret: secret["kind"] == kind)

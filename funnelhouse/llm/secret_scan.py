@@ -32,7 +32,8 @@ class Secret(NamedTuple):
     kind: str
     start: int
     end: int
-    score: float = 0.0
+    score: float
+    match_start: int
 
 
 RULES = (
@@ -58,7 +59,7 @@ MIN_SCORE = 16.0
 SLAB_BYTES = 1 << 20
 
 _SECRETS = pa.list_(
-    pa.struct(zip(Secret._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64())))
+    pa.struct(zip(Secret._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64())))
 )
 
 
@@ -71,6 +72,9 @@ def find_secrets(
     not overlap, and keeps them whatever they score. A run that scores `min_score` is added as
     'random' unless one match of a rule covers it. Spans of different kinds may overlap.
 
+    Each also has `match_start`, where its rule's whole match begins. That is the name of an
+    assignment, whose secret is only the value, and `start` for all other kinds.
+
     Texts are read whole, and a null or empty one has no secrets. Every row stays, repeated ones
     too, and no rows give no rows. A column named `secrets` is replaced; all others are kept.
     """
@@ -121,7 +125,7 @@ def _scanned(
 def _candidates(text: str) -> list[Secret]:
     """The matches of the rules, and the long runs that none of them covers."""
     matches = [
-        Secret(rule.kind, *match.span("value"))
+        Secret(rule.kind, *match.span("value"), score=0.0, match_start=match.start())
         for rule in (*RULES, RANDOM)
         for match in rule.pattern.finditer(text)
         if len(match["value"]) >= rule.min_length
